@@ -1,0 +1,57 @@
+"""Stand-in log files for a planned local run, to try out the analysis before a cluster is paid for."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from loadsweep.functions.lines import PERCENTILE_LABELS
+from loadsweep.functions.numbers import fixed
+
+
+class LatencyModel(NamedTuple):
+    """The latencies of an idle cluster in ms, and what each requested MB/s adds to all of them."""
+
+    average: float
+    maximum: float
+    percentiles: tuple[float, float, float, float]
+    ms_per_mb: float
+
+
+CONSTANT_LATENCY = LatencyModel(average=21.2, maximum=110, percentiles=(5, 35, 65, 70), ms_per_mb=0)
+RISING_LATENCY = LatencyModel(average=15, maximum=50, percentiles=(7, 20, 30, 40), ms_per_mb=0.1)
+
+REPORTS_PER_PRODUCER = 5
+RECORDS_PER_REPORT = 100000
+RECORDS_PER_MB = 1000
+CONSUMED_SHARE = 0.95
+
+
+def _rate(mb_per_sec: str) -> str:
+    return f"concat({fixed(f'{mb_per_sec} * {RECORDS_PER_MB}', 1)}, ' records/sec (', {fixed(mb_per_sec, 2)}, ' MB/sec)')"
+
+
+def log_files(planned_workers: DataFrame, model: LatencyModel = RISING_LATENCY) -> DataFrame:
+    """The `content` of every planned worker's file, as if the producers shared the requested load evenly.
+
+    Unlimited loads have no rate to report, and read as 0.
+    """
+    load = "greatest(requested_mb_per_sec, 0)"
+
+    def latency(idle_ms: float, decimals: int, label: str) -> str:
+        return f"concat({fixed(f'{idle_ms}D + {model.ms_per_mb}D * {load}', decimals)}, ' ms {label}')"
+
+    parts = [
+        f"concat(report_no * {RECORDS_PER_REPORT}, ' records sent')",
+        _rate(f"{load} / num_producers"),
+        latency(model.average, 1, "avg latency"),
+        latency(model.maximum, 1, "max latency"),
+        *(latency(ms, 2, label) for ms, label in zip(model.percentiles, PERCENTILE_LABELS.values(), strict=True)),
+    ]
+    reports = f"transform(sequence(1, {REPORTS_PER_PRODUCER}), report_no -> concat_ws(', ', {', '.join(parts)}))"
+    return planned_workers.selectExpr(
+        "run_id",
+        "file_name",
+        f"IF(role = 'producer', array_join({reports}, char(10)), {_rate(f'{load} * {CONSUMED_SHARE}D')}) AS content",
+    )
