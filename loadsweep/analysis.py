@@ -86,10 +86,15 @@ class Analysis:
         """Every test of every valid sweep."""
         return sweep.expand(self.specs)
 
+    @cached_property
+    def worker_lines(self) -> DataFrame:
+        """The parsed commands, summaries and consumer metrics of each execution."""
+        return workers.worker_lines(self.tables["log_lines"], self.details)
+
     @cached_property
     def streams(self) -> DataFrame:
         """What matters of each execution's log streams: their command, last line and consumer metrics."""
-        return workers.stream_digests(workers.worker_lines(self.tables["log_lines"], self.details))
+        return workers.stream_digests(self.worker_lines)
 
     @cached_property
     def producers(self) -> DataFrame:
@@ -109,7 +114,9 @@ class Analysis:
     @cached_property
     def measured_tests(self) -> DataFrame:
         """Every submitted test with the totals of its producers."""
-        return job_results.measured_tests(self.tables["test_jobs"], self.tables["job_attempts"], self.tables["log_lines"])
+        return job_results.measured_tests(
+            self.tables["test_jobs"], self.tables["job_attempts"], self.tables["log_lines"]
+        )
 
     @cached_property
     def decided_tests(self) -> DataFrame:

@@ -108,7 +108,10 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "results_dir": ("--results", {"help": "folder of the files to read, subfolders included"}),
     "output_dir": ("--output", {"help": "folder under which the results are written"}),
     "as_of": ("--as-of", {"type": _instant, "help": "when running sweeps are taken to end; ISO 8601, UTC by default"}),
-    "ignored": ("--ignore", {"nargs": "*", "choices": PARAMETERS, "metavar": "PARAMETER", "help": "do not group by these"}),
+    "ignored": (
+        "--ignore",
+        {"nargs": "*", "choices": PARAMETERS, "metavar": "PARAMETER", "help": "do not group by these"},
+    ),
     "layout": ("--layout", {"type": _layout, "help": 'chart keys as JSON: {"row_keys": ["num_groups"], ...}'}),
     "before": ("--before", {"help": "SQL condition on workers' parameters, applied before aggregation"}),
     "after": ("--after", {"help": "SQL condition on producer configurations, applied after aggregation"}),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from loadsweep.functions.text import contains, literal, tokens
+from loadsweep.functions.text import all_matches, contains, tokens
 
 # Result columns for the producer settings that analyses group by.
 PRODUCER_SETTINGS = {
@@ -17,8 +17,8 @@ PRODUCER_SETTINGS = {
 
 def setting(props: str, name: str) -> str:
     """The last value given to the setting `name`; null if there is none."""
-    pattern = literal(rf"(?<!\S){re.escape(name)}=(\S*)")
-    return f"try_element_at(regexp_extract_all({props}, {pattern}, 1), -1)"
+    values = all_matches(props, rf"(?<!\S){re.escape(name)}=(\S*)", 1)
+    return f"try_element_at({values}, -1)"
 
 
 def producer_settings(props: str) -> dict[str, str]:

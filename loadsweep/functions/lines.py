@@ -7,27 +7,34 @@ A producer prints a *full report* every few seconds and a *summary* at its end::
     ..., 3 ms 50th, 9 ms 95th, 14 ms 99th, 28 ms 99.9th               summary
 
 A worker's first line is its *command*, and a consumer ends with *metric lines*.
+
+Reading a report takes two steps: one of the patterns here finds it in a line, and `number` cuts
+each figure out of what was found. That costs one regular expression per line, not one per figure.
 """
 
 from __future__ import annotations
 
 import re
 
-from loadsweep.functions.text import contains, extract, literal, matches
+from loadsweep.functions.text import all_matches, contains, extract, first_match, matches
 
-# Numbers are matched possessively and only from their first digit, so that a long run of digits
-# costs one pass instead of one pass per digit.
-_NUMBER = r"(\d++(?:\.\d++)?)"
-_FROM_FIRST_DIGIT = r"(?<!\d)"
-_COMMA = r",\s*+"
-
-# Result columns, and the labels under which the load generator prints them.
-PERCENTILE_LABELS = {
-    "latency_ms_p50": "50th",
-    "latency_ms_p95": "95th",
-    "latency_ms_p99": "99th",
-    "latency_ms_p999": "99.9th",
+# The figures of a report, each with the text that follows it.
+PERCENTILE_UNITS = {
+    "latency_ms_p50": "ms 50th",
+    "latency_ms_p95": "ms 95th",
+    "latency_ms_p99": "ms 99th",
+    "latency_ms_p999": "ms 99.9th",
+}
+UNITS = {
+    "records": "records sent",
+    "records_per_sec": "records/sec",
+    "mb_per_sec": "MB/sec",
+    "latency_ms_avg": "ms avg latency",
+    "latency_ms_max": "ms max latency",
+    **PERCENTILE_UNITS,
 }
+
+# The consumer metrics that are read, each with the name under which it is printed.
 CONSUMER_METRICS = {
     "consumed_bytes": "bytes-consumed-total",
     "consumed_bytes_sec": "bytes-consumed-rate",
@@ -44,51 +51,63 @@ TOO_FEW_MESSAGES_TEXT = "WARNING: Exiting before consuming the expected number o
 # How a producer's closing record announces itself.
 PRODUCER_RECORD_TEXT = '"type": "producer"'
 
-PERCENTILES = {
-    column: rf"{_FROM_FIRST_DIGIT}{_NUMBER} ?ms {re.escape(label)}"
-    for column, label in PERCENTILE_LABELS.items()
-}
-RATE = rf"{_FROM_FIRST_DIGIT}{_NUMBER} records/sec \({_NUMBER} MB/sec\)"
-SHORT_REPORT = rf"{_FROM_FIRST_DIGIT}(\d++) records sent{_COMMA}{RATE}"
-LATENCIES = rf"{_COMMA}{_NUMBER} ms avg latency{_COMMA}{_NUMBER} ms max latency"
-FULL_REPORT = SHORT_REPORT + LATENCIES
-SUMMARY = _COMMA.join([FULL_REPORT, *PERCENTILES.values()])
+# Numbers are matched possessively and only from their first digit, so that a long run of digits
+# costs one pass instead of one pass per digit.
+_NUMBER = r"\d++(?:\.\d++)?+"
+_FROM_FIRST_DIGIT = r"(?<!\d)"
+_COMMA = r",\s*+"
+_RATE = rf"{_NUMBER} records/sec \({_NUMBER} MB/sec\)"
 
-# Where each number lies among the groups of a report or summary.
-RECORDS, RECORDS_PER_SEC, MB_PER_SEC, AVG_LATENCY, MAX_LATENCY, P50, P95, P99, P999 = range(9)
+PERCENTILES = {name: rf"{_FROM_FIRST_DIGIT}{_NUMBER} ?{re.escape(unit)}" for name, unit in PERCENTILE_UNITS.items()}
+RATE = _FROM_FIRST_DIGIT + _RATE
+SHORT_REPORT = rf"{_FROM_FIRST_DIGIT}\d++ records sent{_COMMA}{_RATE}"
+FULL_REPORT = rf"{SHORT_REPORT}{_COMMA}{_NUMBER} ms avg latency{_COMMA}{_NUMBER} ms max latency"
+SUMMARY = _COMMA.join([FULL_REPORT, *PERCENTILES.values()])
 
-_METRIC_PREFIX = "consumer-fetch-manager-metrics:"
-_METRIC_LINE = _METRIC_PREFIX + "(?:" + "|".join(CONSUMER_METRICS.values()) + r"):\{\S+\}"
+_ANY_PERCENTILE = rf"{_FROM_FIRST_DIGIT}{_NUMBER} ?(?:{'|'.join(map(re.escape, PERCENTILE_UNITS.values()))})"
+_METRIC_LINE = rf"consumer-fetch-manager-metrics:(?:{'|'.join(CONSUMER_METRICS.values())}):\{{\S+\}}"
 _SUMMARY_LINE = r"\A\d++ records sent[^\n]*99\.9th"
 
 
+def number(report: str, figure: str, sql_type: str = "double") -> str:
+    """One figure of `UNITS` from a report that a pattern has found; null if the report is too short for it."""
+    unit, opener = UNITS[figure], "(" if figure == "mb_per_sec" else ","
+    digits = f"substring_index(substring_index({report}, '{unit}', 1), '{opener}', -1)"
+    return f"IF({contains(report, unit)}, try_cast({digits} AS {sql_type}), NULL)"
+
+
+def percentiles_in(message: str) -> str:
+    """The percentiles anywhere in a line, gathered into a text from which `number` reads the first of each."""
+    return f"array_join({all_matches(message, _ANY_PERCENTILE)}, ',')"
+
+
+def summary_in(message: str) -> str:
+    """The summary that a line holds, if any."""
+    return f"IF({contains(message, '99.9th')}, {first_match(message, SUMMARY)}, NULL)"
+
+
 def is_command(message: str) -> str:
     """Whether the line starts a producer or a consumer."""
-    producer = contains(message, "producer-perf-test.sh --topic")
-    consumer = contains(message, "consumer-perf-test.sh --topic")
-    return f"({producer} OR {consumer})"
+    tool = "perf-test.sh --topic"
+    either_role = f"{contains(message, f'producer-{tool}')} OR {contains(message, f'consumer-{tool}')}"
+    return f"({contains(message, tool)} AND ({either_role}))"
 
 
 def is_relevant(message: str) -> str:
     """Whether the sweep analysis needs the line: a command, a final report or a consumer metric."""
     summary = f"{contains(message, '99.9th')} AND {matches(message, _SUMMARY_LINE)}"
-    metric = f"{contains(message, _METRIC_PREFIX)} AND {matches(message, _METRIC_LINE)}"
+    metric = f"{contains(message, 'fetch-manager')} AND {matches(message, _METRIC_LINE)}"
     return f"({summary} OR {metric} OR {is_command(message)})"
 
 
 def may_be_progress(message: str) -> str:
     """A cheap test for progress lines; one that passes is such a line if it holds a full report."""
-    return f"({contains(message, ' ms max latency')} AND NOT {contains(message, '50th')})"
-
-
-def summary_text(message: str) -> str:
-    """The summary that a line holds, if any."""
-    return f"IF({contains(message, '99.9th')}, regexp_substr({message}, {literal(SUMMARY)}), NULL)"
+    return f"({contains(message, 'max latency')} AND NOT {contains(message, '50th')})"
 
 
 def command_topic(message: str) -> str:
     """The topic that a command names."""
-    return extract(message, r"--topic\s++(\S++)")
+    return first_match(message, r"--topic\s++(\S++)", 1)
 
 
 def command_role(message: str) -> str:
@@ -103,4 +122,4 @@ def command_timeout_ms(message: str) -> str:
 
 def metric_value(message: str) -> str:
     """The last token of a metric line if it is a plain number; NaN gives null."""
-    return extract(message, rf"\s{_NUMBER}\s*+\z", "double")
+    return extract(message, rf"\s({_NUMBER})\s*+\z", "double")

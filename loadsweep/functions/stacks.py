@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from loadsweep.functions.text import captured, captures, contains, extract
+from loadsweep.functions.text import contains, extract, first_match
 
 # The properties in the order of the name's fields, with their types.
 CLUSTER_PROPERTIES = {
@@ -36,19 +36,11 @@ def _alphanumeric(text: str) -> str:
     return f"regexp_replace({text}, '[^A-Za-z0-9]', '')"
 
 
-def name_fields(stack_name: str) -> str:
-    """The fields of a stack name, to be read with `cluster_properties`."""
-    return captures(stack_name, _STACK_NAME)
-
-
-def cluster_properties(fields: str) -> dict[str, str]:
+def cluster_properties(stack_name: str) -> dict[str, str]:
     """One typed expression per cluster property. Unless the name says so, no throughput is provisioned."""
-    properties = {
-        name: captured(fields, index, sql_type)
-        for index, (name, sql_type) in enumerate(CLUSTER_PROPERTIES.items())
-    }
-    properties["provisioned_throughput"] = f"coalesce({properties['provisioned_throughput']}, 0)"
-    return properties
+    fields = {name: first_match(stack_name, _STACK_NAME, group) for group, name in enumerate(CLUSTER_PROPERTIES, 1)}
+    fields["provisioned_throughput"] = f"concat_ws('', '0', {fields['provisioned_throughput']})"
+    return {name: f"try_cast({field} AS {CLUSTER_PROPERTIES[name]})" for name, field in fields.items()}
 
 
 def size_rank(broker_type: str) -> str:

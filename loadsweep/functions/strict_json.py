@@ -39,9 +39,8 @@ def is_object(value: str) -> str:
 
 
 def as_number(value: str) -> str:
-    """A JSON number as a double; null for any other type."""
-    is_number = f"left(schema_of_variant({value}), 7) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-    return f"IF({is_number}, try_cast({value} AS double), NULL)"
+    """A JSON number as a double; null for any other type, none of which prints as a bare number."""
+    return f"try_cast(to_json({value}) AS double)"
 
 
 def as_integer(value: str, sql_type: str = "bigint", minimum: int | None = None) -> str:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 
 def literal(value: str) -> str:
     """`value` as a SQL string literal."""
@@ -20,27 +18,24 @@ def matches(text: str, pattern: str) -> str:
     return f"regexp_like({text}, {literal(pattern)})"
 
 
-def extract(text: str, pattern: str, sql_type: str = "string") -> str:
-    """The first group of the leftmost match as `sql_type`; null without a match."""
-    return f"try_cast(nullif(regexp_extract({text}, {literal(pattern)}, 1), '') AS {sql_type})"
+def all_matches(text: str, pattern: str, group: int = 0) -> str:
+    """Every match of `pattern` in `text`, or one group of each, from left to right."""
+    return f"regexp_extract_all({text}, {literal(pattern)}, {group})"
 
 
-def captures(text: str, pattern: str) -> str:
-    """All groups of the leftmost match as an array, found in a single pass over `text`.
+def first_match(text: str, pattern: str, group: int = 0) -> str:
+    """The leftmost match, or one group of it; null without a match.
 
-    Read the array with `captured`. No group may match a blank.
+    Unlike `regexp_substr`, this runs the pattern once even inside a conditional expression.
     """
-    groups = len(re.findall(r"(?<!\\)\((?!\?)", pattern))
-    whole_text = literal(rf"(?s)\A(?:.*?{pattern})?.*")
-    groups_only = literal(" ".join(f"${group}" for group in range(1, groups + 1)))
-    return f"split(regexp_replace({text}, {whole_text}, {groups_only}), ' ')"
+    return f"get({all_matches(text, pattern, group)}, 0)"
 
 
-def captured(groups: str, index: int, sql_type: str = "string") -> str:
-    """The group at 0-based `index` of a `captures` array as `sql_type`; null if it did not match."""
-    return f"try_cast(nullif(get({groups}, {index}), '') AS {sql_type})"
+def extract(text: str, pattern: str, sql_type: str) -> str:
+    """The first group of the leftmost match as `sql_type`; null without a match."""
+    return f"try_cast({first_match(text, pattern, 1)} AS {sql_type})"
 
 
 def tokens(text: str) -> str:
     """The white-space-separated tokens of `text`."""
-    return rf"regexp_extract_all({text}, '\\S+', 0)"
+    return all_matches(text, r"\S+")

@@ -7,15 +7,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 
-from loadsweep.functions.text import captures, matches
+from loadsweep.functions.text import extract, matches
 
 DEPLETION_SUFFIX = "--depletion"
 
 _SHORT_NAME_LENGTH = 15
 _FORBIDDEN_CHARACTER = "[^A-Za-z0-9-]"
-_STEM = r"\Atest-id-(\d++)--throughput-series-id-(\d++)"
+_STEM = r"\Atest-id-\d++--throughput-series-id-\d++"
 # One or more `--NAME-POSITION` parts. A name may contain anything, so no repetition is needed,
 # and nested repetition would take exponential time on near misses.
 _PARTS = r"--\S+-\d++"
@@ -37,14 +36,26 @@ def encode_depletion(test_id: str, series_id: str) -> str:
     return f"concat({_stem(test_id, series_id)}, '{DEPLETION_SUFFIX}')"
 
 
-def decode(topic: str, keys: Sequence[str]) -> str:
-    """The `captures` of a test topic: test id, series id, then the position of each of `keys`.
+def is_test_topic(topic: str) -> str:
+    """Whether the whole topic has the form that `encode` gives."""
+    return matches(topic, rf"{_STEM}{_PARTS}\z")
 
-    The topic may name the keys in any order and among others. If one is missing, nothing is captured.
-    """
-    short_names = (re.sub(_FORBIDDEN_CHARACTER, "-", key)[:_SHORT_NAME_LENGTH] for key in keys)
-    positions = "".join(rf"(?=.*?--(?<=\d--){name}-(\d++)(?:--|\z))" for name in short_names)
-    return captures(topic, rf"{_STEM}{positions}{_PARTS}\z")
+
+def decode_test_id(topic: str) -> str:
+    """The test id in a test topic."""
+    return extract(topic, r"\Atest-id-(\d++)", "bigint")
+
+
+def decode_series_id(topic: str) -> str:
+    """The series id in a test topic."""
+    return extract(topic, r"--throughput-series-id-(\d++)", "bigint")
+
+
+def decode_position(topic: str, key: str) -> str:
+    """The option position that a test topic first gives for the spec key `key`; null if it gives none."""
+    part = f"--{re.sub(_FORBIDDEN_CHARACTER, '-', key)[:_SHORT_NAME_LENGTH]}-"
+    # A part follows a digit. Testing that last leaves a literal prefix, which is fast to search for.
+    return extract(topic, rf"{part}(?<=\d{part})(\d++)(?=--|\z)", "int")
 
 
 def is_managed(topic: str) -> str:

@@ -46,7 +46,9 @@ def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first"
     results = materialize(parsed.orderBy(*worker_files.TEST_KEY))
     unreadable = worker_files.unreadable_files(log_files)
     if results.isEmpty():
-        logger.warning("No test results found, so nothing is written; %d files are empty or unreadable", unreadable.count())
+        logger.warning(
+            "No test results found, so nothing is written; %d files are empty or unreadable", unreadable.count()
+        )
         return False
     output.set_aside("unreadable_files", unreadable, by=None)
     output.json("processed_results", results)
@@ -76,7 +78,9 @@ def report_suites(
     output = Output(output_dir)
     runs = materialize(flavors.counted_runs(local_runs))
     results = materialize(worker_files.local_results(log_files, pick))
-    output.set_aside("skipped_flavors", runs.join(results.select("run_id").distinct(), "run_id", "left_anti"), by="flavor")
+    output.set_aside(
+        "skipped_flavors", runs.join(results.select("run_id").distinct(), "run_id", "left_anti"), by="flavor"
+    )
     output.json("flavor_results", results.join(runs, "run_id"), per=["flavor"])
     comparison = materialize(flavors.compare_suites(runs, results, baseline_mb))
     output.table("comparison", flavors.suite_report(comparison))
@@ -84,7 +88,11 @@ def report_suites(
 
 
 def report_suite_folders(
-    spark: SparkSession, results_dir: str, output_dir: str, pick: str = "first", baseline_mb: float = flavors.BASELINE_MB
+    spark: SparkSession,
+    results_dir: str,
+    output_dir: str,
+    pick: str = "first",
+    baseline_mb: float = flavors.BASELINE_MB,
 ) -> None:
     """Compare cluster sizes from folders `SUITE/FLAVOR` of worker logs; see `report_suites`."""
     log_files = folders.read_log_files(spark, results_dir)

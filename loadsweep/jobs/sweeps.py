@@ -23,13 +23,17 @@ from loadsweep.operators import (
 )
 from loadsweep.operators.configurations import Condition
 from loadsweep.plans import specs, sweep
+from loadsweep.session import materialize
 from loadsweep.sources.output import Output
 from loadsweep.sources.stored import KeyedTable
 from loadsweep.sources.tables import Tables
 
 
 def _check_specs(analysis: Analysis, output: Output) -> None:
-    output.set_aside("rejected_specs", specs.validation_report(analysis.specs).where("NOT is_valid").select("execution_id", "problem"))
+    output.set_aside(
+        "rejected_specs",
+        specs.validation_report(analysis.specs).where("NOT is_valid").select("execution_id", "problem"),
+    )
 
 
 def plan_sweeps(tables: Tables, output_dir: str) -> None:
@@ -63,7 +67,7 @@ def report_sweeps(
     _check_specs(analysis, output)
     output.table("execution_details", executions.reusable_details(analysis.details, tables["executions"]))
 
-    analysis.keep("streams")
+    analysis.streams = materialize(workers.stream_digests(analysis.worker_lines, with_line_count=True))
     producers = output.table("producer_stats", workers.with_client_settings(analysis.producers))
     consumers = output.table("consumer_stats", workers.with_client_settings(analysis.consumers))
     output.set_aside("skipped_streams", workers.skipped_streams(analysis.streams, analysis.specs), by="reason")
@@ -131,5 +135,7 @@ def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
     stored.replace("copy", None, tables["executions"])
     updates = tables["execution_updates"]
     described = stored.read().join(updates.select("execution_id").distinct(), "execution_id", "left_semi")
-    stored.replace(f"updates-{uuid.uuid4().hex}", described, executions.apply_updates(described, updates).drop("change"))
+    stored.replace(
+        f"updates-{uuid.uuid4().hex}", described, executions.apply_updates(described, updates).drop("change")
+    )
     return stored.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import summarize
 from loadsweep.operators.facts import SERIES_KEY
 from loadsweep.session import materialize
 

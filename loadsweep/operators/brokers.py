@@ -159,7 +159,9 @@ def load_per_test(
         "under_replicated_max": ("metric = 'UnderReplicatedPartitions'", "max"),
         "shaping_max": ("endswith(metric, 'AllowanceExceeded')", "max"),
     }
-    brokers = _reduce_samples(samples, ["job_id", "broker_id"], {"bytes_in": (f"metric = '{BYTES_IN}'", "avg"), **extremes})
+    brokers = _reduce_samples(
+        samples, ["job_id", "broker_id"], {"bytes_in": (f"metric = '{BYTES_IN}'", "avg"), **extremes}
+    )
     load = summarize(
         brokers,
         ["job_id"],

@@ -17,7 +17,9 @@ _ARRIVAL_ORDER = ["ingested_at", "log_stream", "line_no"]
 
 def arrivals(log_lines: DataFrame, producer_streams: DataFrame) -> DataFrame:
     """The arrival time and throughput of each test's closing records. The steps below ignore repeats of them."""
-    return closing_records(log_lines).join(producer_streams, "log_stream").select("job_id", *_ARRIVAL_ORDER, "mb_per_sec")
+    return closing_records(log_lines).join(producer_streams, "log_stream").select(
+        "job_id", *_ARRIVAL_ORDER, "mb_per_sec"
+    )
 
 
 def completed_tests(records: DataFrame, test_jobs: DataFrame) -> DataFrame:

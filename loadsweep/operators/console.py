@@ -95,7 +95,9 @@ def summary_records(console_lines: DataFrame) -> DataFrame:
         "IF(worker_role = 'consumer', warning_lines, NULL) AS too_few_messages_count",
     )
     values = ", ".join(f"string({name}) AS {name}" for name in fields.columns if name not in WORKER_KEY)
-    return derive(fields, record_json=f"to_json(struct(worker_role AS type, {values}), map('ignoreNullFields', 'true'))")
+    return derive(
+        fields, record_json=f"to_json(struct(worker_role AS type, {values}), map('ignoreNullFields', 'true'))"
+    )
 
 
 def frequent_errors(console_lines: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -98,7 +98,9 @@ def _courses(jobs: DataFrame, job_readings: DataFrame) -> DataFrame:
     """Per job, the poll that `exceeded` its upper threshold and the poll that `ended` it."""
     # A job has at most MAX_POLLS rows, which bounds the window.
     exceeding = "IF(stopped_workers = 0 AND cluster_mb_in > upper_mb, poll_no, NULL)"
-    compared = derive(throughput_polls(jobs, job_readings), exceeded_poll=f"min({exceeding}) OVER (PARTITION BY job_id)")
+    compared = derive(
+        throughput_polls(jobs, job_readings), exceeded_poll=f"min({exceeding}) OVER (PARTITION BY job_id)"
+    )
     judged = derive(
         compared,
         outcome=f"""CASE
@@ -117,7 +119,7 @@ def _courses(jobs: DataFrame, job_readings: DataFrame) -> DataFrame:
 
 
 def outcomes(jobs: DataFrame, job_readings: DataFrame) -> DataFrame:
-    """Whether each job `with_thresholds` has `depleted` the credits, was `aborted` by a stopped worker, or `timed_out`."""
+    """How each job `with_thresholds` ended: `depleted`, `aborted` by a stopped worker, or `timed_out`."""
     return _courses(jobs, job_readings).selectExpr(
         "job_id",
         "ended.outcome",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive
+from loadsweep.frames import derive, join_null_safe
 from loadsweep.functions import clock, lines
 from loadsweep.operators.intervals import join_intervals
 from loadsweep.operators.ordering import block_offsets, number_in_blocks
@@ -50,7 +50,7 @@ def head(log_lines: DataFrame, details: DataFrame, limit: int = 10000) -> DataFr
         minute=clock.period_no("ts", clock.MINUTE),
     )
     early_minutes = block_offsets(distinct, ["execution_id"], "minute").where(f"rows_before < {limit}")
-    early = distinct.join(early_minutes, ["execution_id", "minute"])
+    early = join_null_safe(distinct, early_minutes, ["execution_id", "minute"])
     ranked = number_in_blocks(early, ["execution_id"], "minute", ["ts", "log_stream", "line_no"], "line_rank")
     return ranked.where(f"line_rank <= {limit}").selectExpr(
         "execution_id",

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import stacks
 
 # A fixed default instead of the current time keeps analyses of running sweeps repeatable.
@@ -20,8 +20,7 @@ _REQUERY = "execution_arn IS NOT NULL AND status <=> 'RUNNING'"
 
 def _with_cluster(executions: DataFrame) -> DataFrame:
     stack_name = f"IF(execution_arn IS NULL, saved_stack_name, {stacks.stack_of_arn('execution_arn')})"
-    named = derive(derive(executions, stack_name=stack_name), name_fields=stacks.name_fields("stack_name"))
-    return derive(named, **stacks.cluster_properties("name_fields"))
+    return derive(derive_once(executions, stack_name=stack_name), **stacks.cluster_properties("stack_name"))
 
 
 def clusters(executions: DataFrame) -> DataFrame:

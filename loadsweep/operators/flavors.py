@@ -60,7 +60,9 @@ def compare_campaigns(archived: DataFrame, baseline_mb: float = BASELINE_MB) ->
 
 def counted_runs(local_runs: DataFrame) -> DataFrame:
     """Per suite and known flavor, the `run_id` of its latest run."""
-    return summarize(local_runs.where(_IS_KNOWN), ["suite_id", "flavor"], run_id="max(struct(started_at, run_id)).run_id")
+    return summarize(
+        local_runs.where(_IS_KNOWN), ["suite_id", "flavor"], run_id="max(struct(started_at, run_id)).run_id"
+    )
 
 
 def compare_suites(runs: DataFrame, results: DataFrame, baseline_mb: float = BASELINE_MB) -> DataFrame:
@@ -121,15 +123,13 @@ def recommendations(comparison: DataFrame, key: str = "campaign_id") -> DataFram
 
 def summary_documents(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
     """One nested row per campaign or suite: `flavor_analysis`, `scaling_insights` and `recommendations`."""
+    as_map = "map_from_entries(sort_array(collect_list(struct({}, struct({})))))".format
     config = "struct(producers, num_partitions AS partitions, replication) AS config"
-    analysis = summarize(
-        comparison,
-        [key],
-        flavor_analysis=f"map_from_entries(sort_array(collect_list(struct(flavor, struct({', '.join(_RANGES)}, {config})))))",
-    )
-    step = "struct(concat(from_flavor, '_to_', to_flavor), struct(scaling_factor, description))"
+    analysis = summarize(comparison, [key], flavor_analysis=as_map("flavor", ", ".join([*_RANGES, config])))
     insights = summarize(
-        scaling_insights(comparison, key), [key], scaling_insights=f"map_from_entries(sort_array(collect_list({step})))"
+        scaling_insights(comparison, key),
+        [key],
+        scaling_insights=as_map("concat(from_flavor, '_to_', to_flavor)", "scaling_factor, description"),
     )
     advice = recommendations(comparison, key).selectExpr(
         key,

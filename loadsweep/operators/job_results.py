@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import clock, lines, strict_json
-from loadsweep.functions.text import captured, captures, contains, matches
+from loadsweep.functions.text import contains, first_match, matches
 
 # A cluster that takes in less than this share of the requested load is saturated.
 SATURATION_RATIO = 0.995
@@ -37,30 +37,29 @@ def closing_records(log_lines: DataFrame) -> DataFrame:
 
     `is_readable` says whether a record has both a throughput and a plain number of errors.
     """
-    # JSON may spell any letter of a key as an escape.
-    candidates = log_lines.where(f"{contains('message', 'test_summary')} OR {contains('message', chr(92) + 'u00')}")
-    records = derive(
-        derive_once(candidates, record=strict_json.parse("message")),
-        summary=strict_json.field("record", "test_summary", "string"),
-        errors=strict_json.field("record", "error_count", "string"),
-    ).where(
-        f"{strict_json.field('record', 'type', 'string')} = 'producer' AND summary IS NOT NULL AND errors IS NOT NULL"
+    # The second test is for records that spell part of the key as an escape, as JSON allows.
+    may_be_record = " OR ".join(contains("message", sign) for sign in ("_summary", "\\u00"))
+    documents = derive_once(log_lines.where(may_be_record), record=strict_json.parse("message"))
+    fields = derive_once(
+        documents, **{
+            name: strict_json.field("record", name, "string") for name in ("type", "test_summary", "error_count")
+        }
     )
-    parsed = derive(
-        records,
-        mb_per_sec=captured(captures("summary", lines.SHORT_REPORT), lines.MB_PER_SEC, "double"),
-        numbers=captures("summary", lines.SUMMARY),
+    records = derive(
+        fields.where("type = 'producer' AND test_summary IS NOT NULL AND error_count IS NOT NULL"),
+        report=first_match("test_summary", lines.SHORT_REPORT),
+        summary=first_match("test_summary", lines.SUMMARY),
+        has_plain_count=matches("error_count", r"\A\d+\z"),
     )
-    all_digits = matches("errors", r"\A\d+\z")
-    return parsed.selectExpr(
+    return records.selectExpr(
         "log_stream",
         "line_no",
         "ingested_at",
-        f"mb_per_sec IS NOT NULL AND {all_digits} AS is_readable",
-        "try_cast(errors AS bigint) AS error_count",
-        "mb_per_sec",
-        f"{captured('numbers', lines.P50, 'double')} AS latency_ms_p50",
-        f"{captured('numbers', lines.P99, 'double')} AS latency_ms_p99",
+        "report IS NOT NULL AND has_plain_count AS is_readable",
+        "try_cast(error_count AS bigint) AS error_count",
+        f"{lines.number('report', 'mb_per_sec')} AS mb_per_sec",
+        f"{lines.number('summary', 'latency_ms_p50')} AS latency_ms_p50",
+        f"{lines.number('summary', 'latency_ms_p99')} AS latency_ms_p99",
     ).dropDuplicates(["log_stream", "line_no"])
 
 
@@ -140,16 +139,14 @@ def saturation_or_straggler(measured: DataFrame, threshold: float = SATURATION_R
 def progress_reports(log_lines: DataFrame) -> DataFrame:
     """The reports that producers print while they run, parsed. Repeated lines are still repeated."""
     candidates = log_lines.where(lines.may_be_progress("message"))
-    reports = derive_once(candidates, numbers=captures("message", lines.FULL_REPORT)).where("numbers[0] != ''")
+    reports = derive_once(candidates, report=first_match("message", lines.FULL_REPORT)).where("report IS NOT NULL")
     return reports.selectExpr(
         "log_group",
         "log_stream",
         "line_no",
         "ts",
-        f"{captured('numbers', lines.RECORDS, 'bigint')} AS records",
-        f"{captured('numbers', lines.MB_PER_SEC, 'double')} AS mb_per_sec",
-        f"{captured('numbers', lines.AVG_LATENCY, 'double')} AS latency_ms_avg",
-        f"{captured('numbers', lines.MAX_LATENCY, 'double')} AS latency_ms_max",
+        f"{lines.number('report', 'records', 'bigint')} AS records",
+        *(f"{lines.number('report', name)} AS {name}" for name in ("mb_per_sec", "latency_ms_avg", "latency_ms_max")),
     )
 
 

@@ -112,7 +112,9 @@ def distinct_workers(log_lines: DataFrame) -> DataFrame:
         topics=f"hll_sketch_agg({_TOPIC}, {_SKETCH_BITS})",
     )
     monthly = months.selectExpr("date_format(month, 'yyyy-MM') AS period", "workers", "topics")
-    overall = months.selectExpr("'all' AS period", "hll_union_agg(workers) AS workers", "hll_union_agg(topics) AS topics")
+    overall = months.selectExpr(
+        "'all' AS period", "hll_union_agg(workers) AS workers", "hll_union_agg(topics) AS topics"
+    )
     return monthly.unionByName(overall).selectExpr(
         "period", "hll_sketch_estimate(workers) AS workers", "hll_sketch_estimate(topics) AS topics"
     )

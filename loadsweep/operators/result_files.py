@@ -29,7 +29,11 @@ _FIELD_READERS = {
     "consumer_total_mb_per_sec": strict_json.as_number,
 }
 _REQUIRED_FIELDS = ("test_id", "total_mb_per_sec", "avg_latency_ms_p50", "avg_latency_ms_p99")
-_SUMMARIZED = {"throughput": "total_mb_per_sec", "p50_latency": "avg_latency_ms_p50", "p99_latency": "avg_latency_ms_p99"}
+_SUMMARIZED = {
+    "throughput": "total_mb_per_sec",
+    "p50_latency": "avg_latency_ms_p50",
+    "p99_latency": "avg_latency_ms_p99",
+}
 
 HISTORY_COLUMNS = {
     "run_id": "bigint",
@@ -57,7 +61,9 @@ def _elements(result_files: DataFrame) -> DataFrame:
         "file_name",
         "posexplode_outer(tests) AS (element_no, test)",
     )
-    typed = derive_once(elements, **{name: read(strict_json.field("test", name)) for name, read in _FIELD_READERS.items()})
+    typed = derive_once(
+        elements, **{name: read(strict_json.field("test", name)) for name, read in _FIELD_READERS.items()}
+    )
     bad_fields = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in _REQUIRED_FIELDS)
     return derive(
         typed,
@@ -73,7 +79,9 @@ def load(result_files: DataFrame) -> DataFrame:
 
 def rejected(result_files: DataFrame) -> DataFrame:
     """What `load` sets aside: unreadable files, and elements with the first required field that is bad."""
-    return _elements(result_files).where("problem IS NOT NULL").select("campaign_id", "file_name", "element_no", "problem")
+    return _elements(result_files).where("problem IS NOT NULL").select(
+        "campaign_id", "file_name", "element_no", "problem"
+    )
 
 
 def summary(results: DataFrame, keys: Sequence[str] = ARCHIVE_KEY) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import lines, strict_json
-from loadsweep.functions.text import captured, captures, contains, extract, literal, matches
+from loadsweep.functions.text import contains, extract, first_match, literal, matches
 from loadsweep.operators.ordering import number_rows
 
 TEST_KEY = ("run_id", "test_id")
@@ -29,12 +29,16 @@ _TEST_ID = extract("file_name", r"\Atest-(\d+)", "bigint")
 _IS_PRODUCER = matches("file_name", PRODUCER_FILE)
 _IS_CONSUMER = matches("file_name", CONSUMER_FILE)
 _REPORT_COLUMNS = {
-    "records_sent": (lines.RECORDS, "bigint"),
-    "records_per_sec": (lines.RECORDS_PER_SEC, "double"),
-    "mb_per_sec": (lines.MB_PER_SEC, "double"),
-    "avg_latency_ms": (lines.AVG_LATENCY, "double"),
-    "max_latency_ms": (lines.MAX_LATENCY, "double"),
+    "records_sent": ("records", "bigint"),
+    "records_per_sec": ("records_per_sec", "double"),
+    "mb_per_sec": ("mb_per_sec", "double"),
+    "avg_latency_ms": ("latency_ms_avg", "double"),
+    "max_latency_ms": ("latency_ms_max", "double"),
 }
+# A container's record needs only a full report, then a median, then a p99, with anything in between.
+_LOOSE_SUMMARY = "(?s)({}).*?({}).*?({})".format(
+    lines.FULL_REPORT, lines.PERCENTILES["latency_ms_p50"], lines.PERCENTILES["latency_ms_p99"]
+)
 
 
 def _lines_of(content: str) -> str:
@@ -64,12 +68,16 @@ def _with_producer_report(files: DataFrame, content: str, picks: Sequence[str])
         classified.selectExpr("*", f"explode(array({', '.join(map(literal, picks))})) AS pick"),
         line_no=f"int(coalesce(IF(pick = 'first', {first('full')}, {last('full')}), {last('short')}))",
     )
-    reports = derive(picked, report="file_lines[line_no - 1]", is_full="forms[line_no - 1] = 'full'")
-    numbers = f"IF(is_full, {captures('report', lines.FULL_REPORT)}, {captures('report', lines.SHORT_REPORT)})"
+    line, is_full = "file_lines[line_no - 1]", "forms[line_no - 1] = 'full'"
+    reports = derive(
+        picked,
+        report=f"IF({is_full}, {first_match(line, lines.FULL_REPORT)}, {first_match(line, lines.SHORT_REPORT)})",
+        percentiles=f"IF({is_full}, {lines.percentiles_in(line)}, NULL)",
+    )
     return derive(
-        derive(reports, numbers=numbers),
-        **{name: captured("numbers", index, sql_type) for name, (index, sql_type) in _REPORT_COLUMNS.items()},
-        **{name: f"IF(is_full, {extract('report', form, 'double')}, NULL)" for name, form in lines.PERCENTILES.items()},
+        reports,
+        **{name: lines.number("report", figure, sql_type) for name, (figure, sql_type) in _REPORT_COLUMNS.items()},
+        **{figure: lines.number("percentiles", figure) for figure in lines.PERCENTILES},
     )
 
 
@@ -79,15 +87,15 @@ def _with_consumer_report(files: DataFrame, content: str) -> DataFrame:
     is_timing = f"{contains('line', 'end.ms=')} AND {matches('line', start)} AND {matches('line', end)}"
     found = derive(
         files,
-        rate=captures(content, lines.RATE),
+        rate=first_match(content, lines.RATE),
         timing=f"get(filter({_lines_of(content)}, line -> {is_timing}), 0)",
     )
     return derive(
         found,
-        read_records_per_sec=captured("rate", 0, "double"),
-        read_mb_per_sec=captured("rate", 1, "double"),
+        read_records_per_sec=lines.number("rate", "records_per_sec"),
+        read_mb_per_sec=lines.number("rate", "mb_per_sec"),
         duration_ms=f"{extract('timing', end, 'bigint')} - {extract('timing', start, 'bigint')}",
-        has_consumer_report="coalesce(rate[0] != '' OR timing IS NOT NULL, false)",
+        has_consumer_report="rate IS NOT NULL OR timing IS NOT NULL",
     )
 
 
@@ -184,15 +192,17 @@ def job_log_results(log_files: DataFrame) -> DataFrame:
         log_files.where(matches("file_name", JOB_FILE)),
         record=f"try_element_at(filter({_lines_of('content')}, line -> {is_record}), -1)",
     )
-    summary = strict_json.field("try_parse_json(record)", "test_summary", "string")
-    loose_summary = ".*?".join([lines.FULL_REPORT, lines.PERCENTILES["latency_ms_p50"], lines.PERCENTILES["latency_ms_p99"]])
-    states = derive_once(records, numbers=captures(summary, loose_summary)).selectExpr(
+    summaries = derive(records, summary=strict_json.field("try_parse_json(record)", "test_summary", "string"))
+    parts = {
+        name: first_match("summary", _LOOSE_SUMMARY, group) for group, name in enumerate(("report", "p50", "p99"), 1)
+    }
+    states = derive(summaries, **parts).selectExpr(
         *FILE_KEY,
         f"{_TEST_ID} AS test_id",
-        f"{captured('numbers', lines.MB_PER_SEC, 'double')} AS mb_per_sec",
-        f"{captured('numbers', lines.MAX_LATENCY, 'double')} AS max_latency_ms",
-        f"{captured('numbers', lines.MAX_LATENCY + 1, 'double')} AS latency_ms_p50",
-        f"{captured('numbers', lines.MAX_LATENCY + 2, 'double')} AS latency_ms_p99",
+        f"{lines.number('report', 'mb_per_sec')} AS mb_per_sec",
+        f"{lines.number('report', 'latency_ms_max')} AS max_latency_ms",
+        f"{lines.number('p50', 'latency_ms_p50')} AS latency_ms_p50",
+        f"{lines.number('p99', 'latency_ms_p99')} AS latency_ms_p99",
         "modified_at",
     )
     return summarize(

@@ -11,23 +11,22 @@ from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import client_props, clock, lines, topics
+from loadsweep.functions.line_sets import block_of, count_lines, line_set
 from loadsweep.functions.numbers import megabytes
-from loadsweep.functions.text import captured, captures, contains
+from loadsweep.functions.text import contains
 from loadsweep.operators.execution_logs import assign_to_executions, relevant_lines
 from loadsweep.plans.specs import OPTION_COLUMNS, STANDARD_KEYS, chosen_options, valid_options
 
 STREAM_KEY = ("execution_id", "log_stream")
 WORKER_COLUMNS = (*STREAM_KEY, "test_id", "series_id", *OPTION_COLUMNS, "start_ts", "end_ts")
 
-# In the order in which a summary prints them.
-PRODUCER_MEASURES = (
-    "sent_records",
-    "sent_records_sec",
-    "sent_mb_sec",
-    "latency_ms_avg",
-    "latency_ms_max",
-    *lines.PERCENTILE_LABELS,
-)
+# The column for each figure of a summary.
+PRODUCER_MEASURES = {
+    "sent_records": "records",
+    "sent_records_sec": "records_per_sec",
+    "sent_mb_sec": "mb_per_sec",
+    **{figure: figure for figure in ("latency_ms_avg", "latency_ms_max", *lines.PERCENTILES)},
+}
 CONSUMER_MEASURES = ("consumed_mb", "consumed_mb_sec", "consumed_records", "consumed_records_sec", "records_lag_max")
 
 _HAS_RESULT_LINES = "header.line_no != last_line.line_no"
@@ -50,7 +49,7 @@ def worker_lines(log_lines: DataFrame, details: DataFrame) -> DataFrame:
         f"IF(is_command, {lines.command_role('message')}, NULL) AS role",
         f"IF(is_command, {lines.command_topic('message')}, NULL) AS topic",
         f"IF(is_command, {lines.command_timeout_ms('message')}, NULL) AS timeout_ms",
-        f"{lines.summary_text('message')} AS summary",
+        f"{lines.summary_in('message')} AS summary",
         f"IF(is_command, NULL, {lines.metric_value('message')}) AS value",
         *(
             f"NOT is_command AND {contains('message', name)} AS names_{column}"
@@ -72,30 +71,35 @@ def stream_ends(parsed_lines: DataFrame) -> DataFrame:
     return summarize(parsed_lines, STREAM_KEY, **_ENDS)
 
 
-def stream_digests(parsed_lines: DataFrame) -> DataFrame:
-    """`stream_ends` with the first line per consumer metric and the `line_count`. Unused parts cost nothing."""
-    first_metric_lines = {
+def stream_digests(parsed_lines: DataFrame, with_line_count: bool = False) -> DataFrame:
+    """`stream_ends` with the first line per consumer metric. The distinct `line_count` takes a second shuffle."""
+    first_lines = {
         f"first_{column}": f"min(struct(ts, line_no, value)) FILTER (WHERE names_{column})"
         for column in lines.CONSUMER_METRICS
     }
-    return summarize(parsed_lines, STREAM_KEY, **_ENDS, **first_metric_lines, line_count="count(DISTINCT line_no)")
+    if not with_line_count:
+        return summarize(parsed_lines, STREAM_KEY, **_ENDS, **first_lines)
+    in_blocks = derive(parsed_lines, block=block_of("line_no"))
+    blocks = summarize(in_blocks, [*STREAM_KEY, "block"], **_ENDS, **first_lines, seen=line_set("line_no"))
+    earliest = {name: f"min({name})" for name in first_lines}
+    return summarize(blocks, STREAM_KEY, **_ENDS, **earliest, line_count=count_lines("seen"))
 
 
 def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """Look up the options that each header's topic points at; `is_decoded` says whether all exist."""
-    named = derive_once(streams, topic_fields=topics.decode("header.topic", STANDARD_KEYS))
-    options = chosen_options(lambda key: captured("topic_fields", 2 + STANDARD_KEYS.index(key), "int"))
-    options["consumer_props"] = client_props.normalized(options["consumer_props"])
-    decoded = derive(
-        named.join(valid_options(specs), "execution_id", "left"),
+    positions = {f"at_{key}": topics.decode_position("header.topic", key) for key in STANDARD_KEYS}
+    located = derive_once(streams, on_test_topic=topics.is_test_topic("header.topic"), **positions)
+    options = chosen_options(lambda key: f"at_{key}")
+    return derive(
+        located.join(valid_options(specs), "execution_id", "left"),
         role="header.role",
-        test_id=captured("topic_fields", 0, "bigint"),
-        series_id=captured("topic_fields", 1, "bigint"),
+        test_id=topics.decode_test_id("header.topic"),
+        series_id=topics.decode_series_id("header.topic"),
         start_ts="header.ts",
         end_ts="last_line.ts",
-        **options,
+        is_decoded=" AND ".join(["on_test_topic", *(f"{option} IS NOT NULL" for option in options.values())]),
+        **options | {"consumer_props": client_props.normalized(options["consumer_props"])},
     )
-    return derive(decoded, is_decoded=" AND ".join(f"{column} IS NOT NULL" for column in OPTION_COLUMNS))
 
 
 def worker_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
@@ -110,10 +114,9 @@ def producer_stats(streams: DataFrame, specs: DataFrame) -> DataFrame:
     An interim summary never stands in for an unreadable last one.
     """
     producers = _decode_headers(streams.where(f"header.role = 'producer' AND {_HAS_SUMMARY}"), specs)
-    summaries = derive(producers.where("is_decoded"), numbers=captures("last_line.summary", lines.SUMMARY))
-    return summaries.selectExpr(
+    return producers.where("is_decoded").selectExpr(
         *WORKER_COLUMNS,
-        *(f"{captured('numbers', index, 'double')} AS {name}" for index, name in enumerate(PRODUCER_MEASURES)),
+        *(f"{lines.number('last_line.summary', figure)} AS {name}" for name, figure in PRODUCER_MEASURES.items()),
         f"{clock.seconds_between('start_ts', 'end_ts')} / duration_sec AS duration_ratio",
     )
 
@@ -136,7 +139,7 @@ def consumer_stats(streams: DataFrame, specs: DataFrame) -> DataFrame:
 
 
 def skipped_streams(streams: DataFrame, specs: DataFrame) -> DataFrame:
-    """The streams that give neither producer nor consumer statistics, each with the first reason why."""
+    """Of digests with a line count, those that give no statistics, each with the first reason why."""
     judged = derive(
         _decode_headers(streams, specs),
         reason=f"""CASE

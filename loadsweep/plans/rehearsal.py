@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loadsweep.functions.lines import PERCENTILE_LABELS
+from loadsweep.functions.lines import PERCENTILES, UNITS
 from loadsweep.functions.numbers import fixed
 
 
@@ -29,7 +29,8 @@ CONSUMED_SHARE = 0.95
 
 
 def _rate(mb_per_sec: str) -> str:
-    return f"concat({fixed(f'{mb_per_sec} * {RECORDS_PER_MB}', 1)}, ' records/sec (', {fixed(mb_per_sec, 2)}, ' MB/sec)')"
+    records_per_sec = fixed(f"{mb_per_sec} * {RECORDS_PER_MB}", 1)
+    return f"concat({records_per_sec}, ' records/sec (', {fixed(mb_per_sec, 2)}, ' MB/sec)')"
 
 
 def log_files(planned_workers: DataFrame, model: LatencyModel = RISING_LATENCY) -> DataFrame:
@@ -39,15 +40,15 @@ def log_files(planned_workers: DataFrame, model: LatencyModel = RISING_LATENCY)
     """
     load = "greatest(requested_mb_per_sec, 0)"
 
-    def latency(idle_ms: float, decimals: int, label: str) -> str:
-        return f"concat({fixed(f'{idle_ms}D + {model.ms_per_mb}D * {load}', decimals)}, ' ms {label}')"
+    def latency(idle_ms: float, decimals: int, figure: str) -> str:
+        return f"concat({fixed(f'{idle_ms}D + {model.ms_per_mb}D * {load}', decimals)}, ' {UNITS[figure]}')"
 
     parts = [
         f"concat(report_no * {RECORDS_PER_REPORT}, ' records sent')",
         _rate(f"{load} / num_producers"),
-        latency(model.average, 1, "avg latency"),
-        latency(model.maximum, 1, "max latency"),
-        *(latency(ms, 2, label) for ms, label in zip(model.percentiles, PERCENTILE_LABELS.values(), strict=True)),
+        latency(model.average, 1, "latency_ms_avg"),
+        latency(model.maximum, 1, "latency_ms_max"),
+        *(latency(ms, 2, figure) for ms, figure in zip(model.percentiles, PERCENTILES, strict=True)),
     ]
     reports = f"transform(sequence(1, {REPORTS_PER_PRODUCER}), report_no -> concat_ws(', ', {', '.join(parts)}))"
     return planned_workers.selectExpr(

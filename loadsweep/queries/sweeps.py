@@ -82,7 +82,7 @@ def consumer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def skipped_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worker streams that give no statistics, each with its reason."""
     analysis = Analysis.of(spark, data_dir)
-    return workers.skipped_streams(analysis.streams, analysis.specs)
+    return workers.skipped_streams(workers.stream_digests(analysis.worker_lines, with_line_count=True), analysis.specs)
 
 
 def producer_config_stats(spark: SparkSession, data_dir: str) -> DataFrame:

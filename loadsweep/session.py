@@ -11,21 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results never depend on these settings; they only make the plans run well.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even when the step after the join then needs its own shuffle.
+TUNING = {
+    # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.ui.enabled": "false",
+    # Log text compresses so well that even a small file holds enough parsing for several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; without `master`, spark-submit decides."""
+    """Start a session that prints times in UTC; without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("loadsweep")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply `TUNING`, except for settings that the session's owner has chosen."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -27,7 +27,9 @@ def _read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
     """One row per matching file. Empty files, unreadable ones and those that are not UTF-8 have no `content`."""
     files = (
         spark.read.format("binaryFile")
-        .options(pathGlobFilter=name_pattern, recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
+        .options(
+            pathGlobFilter=name_pattern, recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
+        )
         .load(folder)
     )
     # The scan passes over empty and unreadable files in silence; only its listing knows of them.
@@ -46,7 +48,9 @@ def _read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFram
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Worker logs as `log_files`; each folder is one run."""
-    return _read_texts(spark, folder, "test-*.log").selectExpr("folder AS run_id", "file_name", "modified_at", "content")
+    return _read_texts(spark, folder, "test-*.log").selectExpr(
+        "folder AS run_id", "file_name", "modified_at", "content"
+    )
 
 
 def flavor_runs(log_files: DataFrame) -> DataFrame:

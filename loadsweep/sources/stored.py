@@ -36,7 +36,9 @@ class AppendTable:
     Snapshots are sorted by `order`, so that filters on its first column skip most of their files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, order: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, order: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ) -> None:
         self._spark = spark
         self._path = path
         self._order = list(order)
@@ -94,7 +96,9 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key. Its steps hold only what changed; reading takes each key's latest row."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+    ) -> None:
         super().__init__(spark, path, keys, snapshot_every)
         self._keys = list(keys)
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsweep.session import tune
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
+# Each row of these tables is a whole file, so parsing them costs far more than moving them.
+_WHOLE_FILE_TABLES = ("log_files", "result_files")
+
 
 class Tables:
     """Reads `FOLDER/NAME.parquet`, a file or a folder of files, with its declared schema.
@@ -20,14 +24,14 @@ class Tables:
         unknown = sorted(given.keys() - TABLE_SCHEMAS.keys())
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
+        tune(spark)
         self.spark = spark
         self._folder = folder
         self._tables = given
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-            self._tables[name] = reader.parquet(self._path(f"{name}.parquet"))
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def empty(self, name: str) -> DataFrame:
@@ -44,6 +48,13 @@ class Tables:
         # The file source accepts a single file only if it is named by a pattern.
         return reader.parquet(self._path(f"{{{name}.parquet}}"))
 
+    def _read(self, name: str) -> DataFrame:
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
+        cores = self.spark.sparkContext.defaultParallelism
+        if name in _WHOLE_FILE_TABLES and rows.rdd.getNumPartitions() < cores:
+            return rows.repartition(cores)
+        return rows
+
     def _path(self, child: str) -> str:
         if self._folder is None:
             raise ValueError(f"no data folder to read {child} from")

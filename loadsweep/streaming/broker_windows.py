@@ -53,7 +53,9 @@ class BrokerWindows(IncrementalTable):
     def compute(self, evidence: DataFrame) -> DataFrame:
         on_time = evidence.where("late_ts IS NULL")
         brokers = summarize(on_time, [*self.scope, "metric", "broker_id"], value=f"{self.broker_statistic}(value)")
-        return self.combine_brokers(derive(brokers, window_start=f"timestamp_seconds(window_no * {self.window_seconds})"))
+        return self.combine_brokers(
+            derive(brokers, window_start=f"timestamp_seconds(window_no * {self.window_seconds})")
+        )
 
     def affected_by(self, label: str) -> Selection:
         """Selects the windows that this delivery closes, and closed ones that it adds to."""

@@ -9,7 +9,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive
 from loadsweep.operators import completion, depletion, job_results
 from loadsweep.session import materialize
 from loadsweep.streaming.live_table import IncrementalTable

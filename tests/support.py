@@ -38,7 +38,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries with UTC times, in an order that depends only on their values."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    in_utc = [field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    in_utc = [
+        field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
+        for field in table.schema
+    ]
 
     def order(row: dict) -> tuple:
         exact = [repr(value) for value in row.values() if not isinstance(value, float)]
@@ -72,5 +75,7 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
     """`actual` has the columns, types and rows that the SQL for `name` gives."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql.statement(name))
-        assert actual.dtypes == [(column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)]
+        assert actual.dtypes == [
+            (column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)
+        ]
         assert_same_rows(actual, expected.to_arrow_table())
