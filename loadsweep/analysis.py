@@ -59,7 +59,7 @@ class Analysis:
     @cached_property
     def clusters(self) -> DataFrame:
         """Each execution's stack and cluster properties."""
-        return executions.clusters(self.tables["executions"])
+        return executions.with_cluster(self.tables["executions"]).select("execution_id", *executions.CLUSTER_COLUMNS)
 
     @cached_property
     def cluster_names(self) -> DataFrame:
@@ -71,6 +71,11 @@ class Analysis:
         """Each execution's checked spec."""
         return specs.read_specs(self.tables["executions"])
 
+    @cached_property
+    def specs_with_clusters(self) -> DataFrame:
+        """Each execution's checked spec, carrying its stack and cluster properties."""
+        return specs.read_specs(executions.with_cluster(self.tables["executions"]), executions.CLUSTER_COLUMNS)
+
     @cached_property
     def stop_conditions(self) -> DataFrame:
         """Each execution's stop condition."""
@@ -99,12 +104,12 @@ class Analysis:
     @cached_property
     def producers(self) -> DataFrame:
         """One row per producer with its measures, test options and cluster properties."""
-        return workers.producer_stats(self.streams, self.specs).join(self.clusters, "execution_id")
+        return workers.producer_stats(self.streams, self.specs_with_clusters)
 
     @cached_property
     def consumers(self) -> DataFrame:
         """One row per consumer with its measures, test options and cluster properties."""
-        return workers.consumer_stats(self.streams, self.specs).join(self.clusters, "execution_id")
+        return workers.consumer_stats(self.streams, self.specs_with_clusters)
 
     @cached_property
     def producer_configs(self) -> DataFrame:
@@ -131,7 +136,7 @@ class Analysis:
     @cached_property
     def facts(self) -> DataFrame:
         """Plan, cluster and results of every finished test."""
-        return facts.load_test_facts(self.measured_tests, self.specs, self.clusters)
+        return facts.load_test_facts(self.measured_tests, self.specs_with_clusters)
 
     @cached_property
     def broker_load(self) -> DataFrame:

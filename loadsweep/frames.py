@@ -30,11 +30,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on equally named columns, null matching null; the keys are taken from `left`."""
-    renamed = {key: f"_right_{key}" for key in keys}
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, in which one key may be very frequent, to a `table` with one row per key. Null matches null.
+
+    Spark splits a hot key only if both sides come straight from a shuffle, which a table that was
+    just grouped by `keys` does not. The null-safe comparison is a different join key to Spark, so
+    it shuffles the small side once more and the split stays possible.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
 def explode_range(rows: DataFrame, count: str, name: str, row_key: Sequence[str]) -> DataFrame:

@@ -23,14 +23,14 @@ def plan_local_runs(tables: Tables, output_dir: str) -> None:
     output.set_aside("rejected_specs", local.rejected_specs(analysis.local_specs))
     plan = output.table("plan", analysis.local_plan)
     output.table("load_params", local.load_params(plan))
-    output.table("feasibility", local.feasibility(plan, tables["local_runs"]))
+    output.table("feasibility", local.feasibility(analysis.local_specs))
 
 
 def chart_local_runs(tables: Tables, output_dir: str, pick: str = "first") -> None:
     """Set local results against their plans: write the chart points, and list the files that do not match."""
     analysis, output = Analysis(tables), Output(output_dir)
     results = worker_files.local_results(tables["log_files"], pick)
-    output.table("chart_points", worker_files.chart_points(results, analysis.local_plan))
+    output.table("chart_points", worker_files.chart_points(results, analysis.local_specs))
     planned = local.workers(analysis.local_plan)
     output.set_aside("file_problems", worker_files.reconcile(planned, tables["local_runs"], tables["log_files"]))
 

@@ -40,7 +40,7 @@ def plan_sweeps(tables: Tables, output_dir: str) -> None:
     """Check every sweep's spec, and write the tests of the valid ones with all it takes to submit them."""
     analysis, output = Analysis(tables), Output(output_dir)
     _check_specs(analysis, output)
-    plan = output.table("plan", analysis.plan.select(*sweep.PLAN_COLUMNS, "grid_keys"))
+    plan = output.table("plan", analysis.plan)
     output.table("load_params", sweep.load_params(plan))
     output.table("topic_names", sweep.topic_names(plan))
     output.table("workers", sweep.workers(plan))
@@ -93,7 +93,7 @@ def track_sweeps(tables: Tables, output_dir: str) -> None:
     """
     analysis, output = Analysis(tables), Output(output_dir)
     _check_specs(analysis, output)
-    plan = output.table("plan", analysis.plan.select(*sweep.PLAN_COLUMNS))
+    plan = output.table("plan", analysis.plan)
     analysis.keep("decided_tests")
     output.table("test_results", job_results.online_results(analysis.decided_tests))
     output.table("decisions", control_loop.skip_decisions(analysis.decided_tests))

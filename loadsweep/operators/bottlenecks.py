@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import summarize
+from loadsweep.frames import look_up, summarize
 from loadsweep.operators.facts import SERIES_KEY
 from loadsweep.session import materialize
 
@@ -37,7 +37,7 @@ def diagnose(
     present = [f"IF({column} {limit}, '{name}', NULL)" for name, (column, limit) in signs.items()]
     new = [f"IF(usual_{name}, NULL, {symptom})" for name, symptom in zip(signs, present, strict=True)]
     without_symptom = f"IF(coalesce({', '.join(readings)}) IS NULL, 'no_metrics', 'unexplained')"
-    return tests.where("saturated").join(usual, SERIES_KEY, "left").selectExpr(
+    return look_up(tests.where("saturated"), usual, SERIES_KEY, "left").selectExpr(
         *described,
         *readings,
         f"coalesce(nullif(concat_ws('+', {', '.join(present)}), ''), 'none') AS symptoms",

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import derive, join_null_safe, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props
 from loadsweep.functions.text import literal
 from loadsweep.operators.ordering import number_rows
@@ -98,7 +98,7 @@ def facets(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFram
         "num_rows": rows.selectExpr("count(*)").scalar(),
         "num_columns": columns.select(*layout.column_keys).distinct().selectExpr("count(*)").scalar(),
     }
-    placed = join_null_safe(colors, join_null_safe(columns, rows, layout.row_keys), layout.cell_keys)
+    placed = look_up(colors, look_up(columns, rows, layout.row_keys), layout.cell_keys)
     return placed.selectExpr(
         *layout.series_keys,
         "int(row_no - 1) AS row_index",
@@ -130,7 +130,7 @@ def series(
     # The size rank only orders the colours; the label of the brokers says the same in words.
     named = {key: key for key in layout.color_keys if key != "brokers_type_numeric"}
     label = _tidy(f"concat_ws(' ', {_caption(named)}, metric)")
-    return join_null_safe(ordered, ends, line).selectExpr(
+    return look_up(ordered, ends, line).selectExpr(
         *line,
         "int(point_no) AS point_no",
         "requested_mb_per_sec",
@@ -188,10 +188,10 @@ def axis_ticks(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT, max_int
     )
     regular = axes.selectExpr(*cell, "step_mb", "explode(sequence(0, ceil(axis_mb / step_mb))) AS step_no")
     # Of two equally near ticks, the lower one moves.
-    moved = join_null_safe(ends, axes, cell).selectExpr(
+    moved = look_up(ends, axes, cell).selectExpr(
         *cell, "ceil(tick_mb / step_mb - 0.5) AS step_no", "tick_mb", "series_ending"
     )
-    ticks = derive(join_null_safe(regular, moved, [*cell, "step_no"], "left"), regular_mb="round(step_no * step_mb, 9)")
+    ticks = derive(look_up(regular, moved, [*cell, "step_no"], "left"), regular_mb="round(step_no * step_mb, 9)")
     return ticks.selectExpr(
         *cell, "coalesce(tick_mb, regular_mb) AS tick_mb", "regular_mb", "coalesce(series_ending, 0) AS series_ending"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, derive_once, summarize
+from loadsweep.frames import derive, derive_once, look_up, summarize
 from loadsweep.functions import stop_conditions
 from loadsweep.plans.sweep import PLAN_KEY, locate
 from loadsweep.session import materialize
@@ -41,7 +41,7 @@ def progress(plan: DataFrame, decided: DataFrame, specs: DataFrame) -> DataFrame
     """Mark every planned test as `executed`, `pending`, or `skipped` by an earlier test of its series."""
     jobs = materialize(latest_jobs(decided, specs, "decision").select(*PLAN_KEY, "series_no", "job_id", "decision"))
     cuts = summarize(jobs.where("decision = 'skip'"), _SERIES_KEY, cut_ordinal="min(ordinal)")
-    joined = plan.join(jobs.drop("series_no"), list(PLAN_KEY), "left").join(cuts, _SERIES_KEY, "left")
+    joined = look_up(plan.join(jobs.drop("series_no"), list(PLAN_KEY), "left"), cuts, _SERIES_KEY, "left")
     return derive(
         joined,
         state="""CASE WHEN ordinal > cut_ordinal THEN 'skipped'
@@ -77,7 +77,7 @@ def resume_points(marked: DataFrame) -> DataFrame:
         next_test_index="min_by(test_index, ordinal)",
     )
     counted = summarize(
-        derive(tests.join(halts, "execution_id", "left"), is_left="coalesce(ordinal >= next_ordinal, false)"),
+        derive(look_up(tests, halts, ["execution_id"], "left"), is_left="coalesce(ordinal >= next_ordinal, false)"),
         ["execution_id", "next_ordinal", "next_test_index"],
         tests_done="count_if(NOT is_left AND NOT is_skipped)",
         tests_skipped="count_if(NOT is_left AND is_skipped)",

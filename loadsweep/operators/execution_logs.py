@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, join_null_safe
+from loadsweep.frames import derive
 from loadsweep.functions import clock, lines
 from loadsweep.operators.intervals import join_intervals
-from loadsweep.operators.ordering import block_offsets, number_in_blocks
+from loadsweep.operators.ordering import number_rows
 
 _BUCKET_SECONDS = 6 * clock.HOUR
 
@@ -40,23 +40,12 @@ def extract(log_lines: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def head(log_lines: DataFrame, details: DataFrame, limit: int = 10000) -> DataFrame:
-    """The first `limit` relevant lines of each execution, flagged if the limit cuts others off.
-
-    Lines are counted per minute first, and only the minutes that start below the limit are sorted.
-    """
-    assigned = assign_to_executions(relevant_lines(log_lines), details)
-    distinct = derive(
-        assigned.select("execution_id", "log_stream", "line_no", "ts").distinct(),
-        minute=clock.period_no("ts", clock.MINUTE),
-    )
-    early_minutes = block_offsets(distinct, ["execution_id"], "minute").where(f"rows_before < {limit}")
-    early = join_null_safe(distinct, early_minutes, ["execution_id", "minute"])
-    ranked = number_in_blocks(early, ["execution_id"], "minute", ["ts", "log_stream", "line_no"], "line_rank")
-    return ranked.where(f"line_rank <= {limit}").selectExpr(
-        "execution_id",
-        "int(line_rank) AS line_rank",
-        "log_stream",
-        "line_no",
-        "ts",
-        f"group_rows > {limit} AS truncated",
+    """The first `limit` relevant lines of each execution, flagged if the limit cuts others off."""
+    order = ["ts", "log_stream", "line_no"]
+    distinct = assign_to_executions(relevant_lines(log_lines), details).select("execution_id", *order).distinct()
+    # One line beyond the limit is enough to know of a cut, and bounds the window that looks for it.
+    leading = number_rows(distinct, ["execution_id"], order, "line_rank").where(f"line_rank <= {limit + 1}")
+    flagged = derive(leading, truncated=f"count(*) OVER (PARTITION BY execution_id) > {limit}")
+    return flagged.where(f"line_rank <= {limit}").selectExpr(
+        "execution_id", "int(line_rank) AS line_rank", "log_stream", "line_no", "ts", "truncated"
     )

@@ -13,24 +13,21 @@ from loadsweep.functions import stacks
 # A fixed default instead of the current time keeps analyses of running sweeps repeatable.
 DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
+CLUSTER_COLUMNS = ("stack_name", *stacks.CLUSTER_PROPERTIES)
 DESCRIPTION_COLUMNS = ("execution_arn", "status", "start_ts", "stop_ts", "input", "described_at")
 
 _REQUERY = "execution_arn IS NOT NULL AND status <=> 'RUNNING'"
 
 
-def _with_cluster(executions: DataFrame) -> DataFrame:
+def with_cluster(executions: DataFrame) -> DataFrame:
+    """Add `CLUSTER_COLUMNS`: the execution's stack, and the cluster properties that the stack's name encodes."""
     stack_name = f"IF(execution_arn IS NULL, saved_stack_name, {stacks.stack_of_arn('execution_arn')})"
     return derive(derive_once(executions, stack_name=stack_name), **stacks.cluster_properties("stack_name"))
 
 
-def clusters(executions: DataFrame) -> DataFrame:
-    """Each execution's stack and the cluster properties that the stack's name encodes."""
-    return _with_cluster(executions).select("execution_id", "stack_name", *stacks.CLUSTER_PROPERTIES)
-
-
 def cluster_names(executions: DataFrame, known_stacks: DataFrame) -> DataFrame:
     """The name under which each execution's brokers report metrics, for known stacks."""
-    return clusters(executions).join(known_stacks, "stack_name").select("execution_id", "cluster_name")
+    return with_cluster(executions).join(known_stacks, "stack_name").select("execution_id", "cluster_name")
 
 
 def details(executions: DataFrame, known_stacks: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -39,7 +36,7 @@ def details(executions: DataFrame, known_stacks: DataFrame, as_of: datetime = DE
     An execution that has not stopped ends at `as_of`. Details saved by hand pass through.
     """
     log_groups = known_stacks.select("stack_name", "log_group")
-    resolved = _with_cluster(executions).join(log_groups, "stack_name", "left")
+    resolved = with_cluster(executions).join(log_groups, "stack_name", "left")
     return resolved.withColumn("end_ts", F.coalesce("stop_ts", F.lit(as_of))).selectExpr(
         "execution_id",
         "stack_name",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props, stacks
 from loadsweep.operators.control_loop import latest_jobs
 from loadsweep.operators.job_results import SATURATION_RATIO
@@ -27,15 +27,14 @@ _HELD_EQUAL = (
 )
 
 
-def load_test_facts(
-    measured: DataFrame, specs: DataFrame, clusters: DataFrame, threshold: float = SATURATION_RATIO
-) -> DataFrame:
+def load_test_facts(measured: DataFrame, specs: DataFrame, threshold: float = SATURATION_RATIO) -> DataFrame:
     """Plan, cluster and results of each planned test whose latest job is complete and had a limited load.
 
-    One `threshold` decides `saturated` for all sweeps, whatever their own stop conditions.
+    The `specs` must carry their clusters. One `threshold` decides `saturated` for all sweeps,
+    whatever their own stop conditions.
     """
     jobs = latest_jobs(measured, specs, "mb_per_sec_sum", "sent_ratio", "latency_ms_p50", "latency_ms_p99")
-    finished = jobs.where("sent_ratio IS NOT NULL").join(clusters, "execution_id")
+    finished = jobs.where("sent_ratio IS NOT NULL")
     return derive(finished, **client_props.producer_settings("producer_props")).selectExpr(
         "job_id",
         "execution_id",
@@ -70,7 +69,7 @@ def _series_limits(facts: DataFrame, *carried: str) -> DataFrame:
         first_saturated_mb="min_by(requested_mb_per_sec, ordinal)",
     )
     return summarize(
-        tests.join(first_saturated, SERIES_KEY, "left"),
+        look_up(tests, first_saturated, SERIES_KEY, "left"),
         SERIES_KEY,
         tests="count(*)",
         peak_sent_mb="max(mb_per_sec_sum)",

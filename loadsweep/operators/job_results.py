@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, derive_once, summarize
+from loadsweep.frames import derive, derive_once, look_up, summarize
 from loadsweep.functions import clock, lines, strict_json
 from loadsweep.functions.text import contains, first_match, matches
 
@@ -90,7 +90,7 @@ def measured_tests(test_jobs: DataFrame, job_attempts: DataFrame, log_lines: Dat
         "latency_ms_p99": "try_divide(sum(p99_sum), sum(with_latency))",
     }
     per_job = summarize(
-        producer_streams(test_jobs, job_attempts).join(per_stream, "log_stream"),
+        look_up(producer_streams(test_jobs, job_attempts), per_stream, ["log_stream"]),
         ["job_id"],
         summaries="sum(summaries)",
         is_readable="every(is_readable)",

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props
 from loadsweep.operators.facts import SERIES_KEY
 from loadsweep.session import materialize
@@ -48,6 +48,7 @@ _CATEGORIES = ["broker_type", "in_cluster_encryption", "acks", "security_protoco
 # Hashing needs no list of categories, so it takes unseen values and any number of them.
 _CATEGORY_SLOTS = 256
 _RIDGE = 1e-4
+_TOLERANCE = 1e-3
 
 # Fitting adds partial sums in the order in which tasks finish; rounding hides that noise.
 _DECIMALS = 6
@@ -104,8 +105,10 @@ def stack_latency_effects(facts: DataFrame, passes: int = 10) -> DataFrame:
     for done in range(passes):
         if done and done % _PASSES_PER_CHECKPOINT == 0:
             stacks = materialize(stacks)
-        workloads = summarize(cells.join(stacks, "stack_name"), ["workload"], effect=residual_mean)
-        stacks = summarize(cells.join(workloads, "workload"), ["stack_name"], tests="sum(n)", effect=residual_mean)
+        workloads = summarize(look_up(cells, stacks, ["stack_name"]), ["workload"], effect=residual_mean)
+        stacks = summarize(
+            look_up(cells, workloads, ["workload"]), ["stack_name"], tests="sum(n)", effect=residual_mean
+        )
     return stacks.selectExpr("stack_name", "tests", "exp(effect) AS latency_factor")
 
 
@@ -129,7 +132,7 @@ def forecast_saturation(history: DataFrame, planned: DataFrame) -> DataFrame:
     if history.isEmpty():
         return derive(planned, probability="double(NULL)")
     examples = _with_features(history).selectExpr("features", "double(saturated) AS label")
-    model = LogisticRegression(family="binomial", regParam=_RIDGE).fit(examples)
+    model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE).fit(examples)
     probability = F.round(vector_to_array("probability")[1], _DECIMALS)
     return model.transform(_with_features(planned)).select(*planned.columns, probability.alias("probability"))
 

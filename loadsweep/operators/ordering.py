@@ -12,21 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsweep.frames import join_null_safe, summarize
+from loadsweep.frames import look_up, summarize
 from loadsweep.session import materialize
 
 ROWS_PER_TASK = 1_000_000
 
 
 def block_offsets(rows: DataFrame, group: Sequence[str], block: str, size: str = "count(*)") -> DataFrame:
-    """One row per block with `block_rows`, the group's `rows_before` it, and all `group_rows`."""
-    in_group = Window.partitionBy(*group)
-    return summarize(rows, [*group, block], block_rows=size).withColumns(
-        {
-            "rows_before": F.sum("block_rows").over(in_group.orderBy(block)) - F.col("block_rows"),
-            "group_rows": F.sum("block_rows").over(in_group),
-        }
-    )
+    """One row per block with its `block_rows` and the group's `rows_before` it."""
+    rows_so_far = F.sum("block_rows").over(Window.partitionBy(*group).orderBy(block))
+    sizes = summarize(rows, [*group, block], block_rows=size)
+    return sizes.withColumn("rows_before", rows_so_far - F.col("block_rows"))
 
 
 def number_in_blocks(rows: DataFrame, group: Sequence[str], block: str, order: Sequence[str], name: str) -> DataFrame:
@@ -56,7 +52,7 @@ def number_rows(
     if blocks is None:
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
     offsets = block_offsets(blocks, group, "_block").select(*group, "_block", "rows_before")
-    placed = join_null_safe(blocks, offsets, [*group, "_block"])
+    placed = look_up(blocks, offsets, [*group, "_block"])
     return number_in_blocks(placed, group, "_block", order, name).drop("_block", "rows_before")
 
 
@@ -82,5 +78,5 @@ def with_previous(
         .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*group).orderBy("_block")))
     )
     in_block = F.lag(values).over(Window.partitionBy(*group, "_block").orderBy(*order))
-    linked = join_null_safe(blocks, carried, [*group, "_block"])
+    linked = look_up(blocks, carried, [*group, "_block"])
     return linked.withColumn("previous", F.coalesce(in_block, "_carried")).drop("_block", "_carried")

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, derive_once, summarize
+from loadsweep.frames import derive, derive_once, look_up, summarize
 from loadsweep.functions import lines, strict_json
 from loadsweep.functions.text import contains, extract, first_match, literal, matches
 from loadsweep.operators.ordering import number_rows
+from loadsweep.plans.local import with_swept_options
 
 TEST_KEY = ("run_id", "test_id")
 FILE_KEY = ("run_id", "file_name")
@@ -223,10 +224,10 @@ def unreadable_files(log_files: DataFrame) -> DataFrame:
     return latest_states(states).where("is_unreadable").select(*FILE_KEY)
 
 
-def chart_points(results: DataFrame, plan: DataFrame) -> DataFrame:
+def chart_points(results: DataFrame, specs: DataFrame) -> DataFrame:
     """Latency-versus-throughput curves per run and number of consumer groups, with each test's efficiency."""
     measured = results.select(*TEST_KEY, "total_mb_per_sec", "avg_latency_ms_p50", "avg_latency_ms_p99")
-    planned = measured.join(plan.select(*TEST_KEY, "num_groups", "requested_mb_per_sec"), list(TEST_KEY), "left")
+    planned = with_swept_options(measured, specs)
     # Rounding keeps the order in which rates were added from breaking a tie.
     points = derive(planned, x="round(total_mb_per_sec, 6)")
     return number_rows(points, ["run_id", "num_groups"], ["x", "test_id"], "point_no").selectExpr(
@@ -253,4 +254,4 @@ def reconcile(planned_workers: DataFrame, local_runs: DataFrame, log_files: Data
                 WHEN is_expected IS NULL THEN 'unexpected'
                 WHEN NOT parsed THEN 'unparsed' END AS problem""",
     )
-    return compared.where("problem IS NOT NULL").join(checked_runs, "run_id", "left_semi")
+    return look_up(compared.where("problem IS NOT NULL"), checked_runs, ["run_id"], "left_semi")

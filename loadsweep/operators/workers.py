@@ -15,10 +15,10 @@ from loadsweep.functions.line_sets import block_of, count_lines, line_set
 from loadsweep.functions.numbers import megabytes
 from loadsweep.functions.text import contains
 from loadsweep.operators.execution_logs import assign_to_executions, relevant_lines
+from loadsweep.operators.executions import CLUSTER_COLUMNS
 from loadsweep.plans.specs import OPTION_COLUMNS, STANDARD_KEYS, chosen_options, valid_options
 
 STREAM_KEY = ("execution_id", "log_stream")
-WORKER_COLUMNS = (*STREAM_KEY, "test_id", "series_id", *OPTION_COLUMNS, "start_ts", "end_ts")
 
 # The column for each figure of a summary.
 PRODUCER_MEASURES = {
@@ -91,7 +91,7 @@ def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
     located = derive_once(streams, on_test_topic=topics.is_test_topic("header.topic"), **positions)
     options = chosen_options(lambda key: f"at_{key}")
     return derive(
-        located.join(valid_options(specs), "execution_id", "left"),
+        located.join(derive(valid_options(specs), has_valid_spec="true"), "execution_id", "left"),
         role="header.role",
         test_id=topics.decode_test_id("header.topic"),
         series_id=topics.decode_series_id("header.topic"),
@@ -102,6 +102,12 @@ def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def _described_by(specs: DataFrame) -> list[str]:
+    """The columns that say which worker ran what, with the cluster if the specs carry it."""
+    cluster = [column for column in CLUSTER_COLUMNS if column in specs.columns]
+    return [*STREAM_KEY, "test_id", "series_id", *OPTION_COLUMNS, *cluster, "start_ts", "end_ts"]
+
+
 def worker_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """The role, ids and test options of every stream that starts with a command on a test topic."""
     decoded = _decode_headers(streams, specs).where("is_decoded")
@@ -115,7 +121,7 @@ def producer_stats(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """
     producers = _decode_headers(streams.where(f"header.role = 'producer' AND {_HAS_SUMMARY}"), specs)
     return producers.where("is_decoded").selectExpr(
-        *WORKER_COLUMNS,
+        *_described_by(specs),
         *(f"{lines.number('last_line.summary', figure)} AS {name}" for name, figure in PRODUCER_MEASURES.items()),
         f"{clock.seconds_between('start_ts', 'end_ts')} / duration_sec AS duration_ratio",
     )
@@ -128,7 +134,7 @@ def consumer_stats(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """
     consumers = _decode_headers(streams.where(f"header.role = 'consumer' AND {_HAS_ALL_METRICS}"), specs)
     return consumers.where("is_decoded").selectExpr(
-        *WORKER_COLUMNS,
+        *_described_by(specs),
         f"{megabytes('first_consumed_bytes.value')} AS consumed_mb",
         f"{megabytes('first_consumed_bytes_sec.value')} AS consumed_mb_sec",
         "first_consumed_records.value AS consumed_records",
@@ -144,7 +150,7 @@ def skipped_streams(streams: DataFrame, specs: DataFrame) -> DataFrame:
         _decode_headers(streams, specs),
         reason=f"""CASE
             WHEN line_count = 1 THEN 'single_line'
-            WHEN options IS NULL THEN 'bad_spec'
+            WHEN has_valid_spec IS NULL THEN 'bad_spec'
             WHEN role IS NULL THEN 'no_command'
             WHEN NOT is_decoded THEN 'bad_topic'
             WHEN role = 'producer' AND NOT ({_HAS_SUMMARY}) THEN 'bad_summary'

@@ -9,8 +9,8 @@ from loadsweep.plans.specs import valid_options
 
 
 def _client_options(specs: DataFrame) -> DataFrame:
-    pairs = "zip_with(options.producer_props, options.consumer_props, (p, c) -> struct(p AS producer, c AS consumer))"
-    return valid_options(specs).selectExpr("execution_id", f"posexplode({pairs}) AS (option_no, props)")
+    numbered = valid_options(specs).selectExpr("*", "posexplode(producer_props_options) AS (option_no, producer)")
+    return numbered.selectExpr("execution_id", "option_no", "producer", "consumer_props_options[option_no] AS consumer")
 
 
 def properties(specs: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def properties(specs: DataFrame) -> DataFrame:
     sides = _client_options(specs).selectExpr(
         "execution_id",
         "option_no",
-        "stack(2, 'producer', props.producer, 'consumer', props.consumer) AS (side, text)",
+        "stack(2, 'producer', producer, 'consumer', consumer) AS (side, text)",
     )
     return sides.selectExpr(
         "execution_id",
@@ -33,7 +33,7 @@ def security(specs: DataFrame) -> DataFrame:
     return _client_options(specs).selectExpr(
         "execution_id",
         "option_no",
-        f"{client_props.security_protocol('props.producer')} AS producer_protocol",
-        f"{client_props.security_protocol('props.consumer')} AS consumer_protocol",
-        f"{client_props.without_encryption('props.consumer')} AS consumer_extra_props",
+        f"{client_props.security_protocol('producer')} AS producer_protocol",
+        f"{client_props.security_protocol('consumer')} AS consumer_protocol",
+        f"{client_props.without_encryption('consumer')} AS consumer_extra_props",
     )

@@ -11,9 +11,10 @@ from loadsweep.functions import strict_json
 from loadsweep.functions.numbers import BYTES_PER_MB, floor_div, plain
 from loadsweep.functions.text import extract, literal
 from loadsweep.plans import specs as sweep_specs
-from loadsweep.plans.sweep import enumerate_tests, valid_grids
+from loadsweep.plans.sweep import decode_ordinals, enumerate_tests
 
 PLAN_KEY = ("run_id", "test_id")
+HOST_FACTS = ("cpu_cores", "available_memory_mb", "num_brokers")
 
 # What the local runner assumes for keys that a spec leaves out.
 DEFAULT_BUFFER_MEMORY = 2147483648
@@ -40,11 +41,11 @@ _WORKER_COUNT = f"(num_producers + {CONSUMERS_PER_GROUP}L * num_groups)"
 
 
 def read_specs(local_runs: DataFrame) -> DataFrame:
-    """One row per run with its typed `options` after defaults, and any `problem`. Extra keys are ignored."""
+    """One row per run with its host facts, its options after defaults, and any `problem`. Extra keys are ignored."""
     given = strict_json.field("document", sweep_specs.PARAMETERS_PATH, sweep_specs.OPTION_LISTS_TYPE)
     defaults = f"cast(parse_json({literal(json.dumps(DEFAULT_OPTIONS))}) AS {sweep_specs.OPTION_LISTS_TYPE})"
     standard_keys = ", ".join(map(literal, sweep_specs.STANDARD_KEYS))
-    documents = derive_once(local_runs.select("run_id", "spec"), document=strict_json.parse("spec"))
+    documents = derive_once(local_runs.select("run_id", "spec", *HOST_FACTS), document=strict_json.parse("spec"))
     specs = derive(
         derive(documents, given=given),
         option_lists=f"""map_concat(
@@ -64,12 +65,15 @@ def rejected_specs(specs: DataFrame) -> DataFrame:
     return specs.where("problem IS NOT NULL").select("run_id", "problem")
 
 
+def _tests(specs: DataFrame) -> DataFrame:
+    return derive(enumerate_tests(sweep_specs.valid_grids(specs), "run_id"), test_id="ordinal + 1")
+
+
 def expand(specs: DataFrame) -> DataFrame:
     """The plan: one row per test of every valid spec, numbered from 1 with throughput outermost."""
     buffer_memory = extract("producer_props", r"buffer\.memory=(\d+)", "bigint")
-    return enumerate_tests(valid_grids(specs, ["run_id"]), ["run_id"]).selectExpr(
-        "run_id",
-        "ordinal + 1 AS test_id",
+    return _tests(specs).selectExpr(
+        *PLAN_KEY,
         "requested_mb_per_sec",
         "num_groups",
         "num_producers",
@@ -83,6 +87,18 @@ def expand(specs: DataFrame) -> DataFrame:
     )
 
 
+def with_swept_options(tests: DataFrame, specs: DataFrame) -> DataFrame:
+    """Add the planned load and consumer groups to rows with a `PLAN_KEY`, without expanding the plan.
+
+    Both are null for a test that is in no plan.
+    """
+    on_grid = derive(
+        tests.join(sweep_specs.valid_grids(specs), "run_id", "left"),
+        ordinal="IF(test_id BETWEEN 1 AND plan_size, test_id - 1, NULL)",
+    )
+    return decode_ordinals(on_grid).select(*tests.columns, "requested_mb_per_sec", "num_groups")
+
+
 def load_params(plan: DataFrame) -> DataFrame:
     """The rate, counts, timeout and topic of each test. Every producer is given the full rate."""
     rate = floor_div(f"floor(requested_mb_per_sec * {BYTES_PER_MB})", "record_size_byte")
@@ -99,11 +115,11 @@ def load_params(plan: DataFrame) -> DataFrame:
     )
 
 
-def feasibility(plan: DataFrame, local_runs: DataFrame) -> DataFrame:
+def feasibility(specs: DataFrame) -> DataFrame:
     """Warn of tests that would overload their load host or outnumber the brokers."""
     memory = f"coalesce(available_memory_mb, {ASSUMED_MEMORY_MB})"
     required_memory = f"{MEMORY_PER_PRODUCER_MB}L * num_producers"
-    return plan.join(local_runs, "run_id").selectExpr(
+    return _tests(specs).selectExpr(
         *PLAN_KEY,
         f"{required_memory} AS required_memory_mb",
         f"{_WORKER_COUNT} AS processes",

@@ -12,7 +12,7 @@ Specs are rows like any other, so a faulty one is labelled and never stops the r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -23,6 +23,7 @@ THROUGHPUT_KEY = "cluster_throughput_mb_per_sec"
 PARAMETERS_PATH = "test_specification.parameters"
 OPTION_LISTS_TYPE = "map<string, array<variant>>"
 
+_WORKING_COLUMNS = ("document", "option_lists", "problem")
 _CONDITION_PATH = "test_specification.skip_remaining_throughput"
 _DEPLETION_PATH = "test_specification.depletion_configuration"
 
@@ -40,6 +41,7 @@ OPTION_SOURCES = {
     "duration_sec": ("duration_sec", None),
 }
 OPTION_COLUMNS = tuple(OPTION_SOURCES)
+TYPED_LISTS = {column: f"{column}_options" for column in OPTION_COLUMNS}
 STANDARD_KEYS = tuple(dict.fromkeys(key for key, _ in OPTION_SOURCES.values()))
 
 
@@ -60,16 +62,16 @@ def option_readers() -> dict[str, str]:
 def check_options(specs: DataFrame, readers: Mapping[str, str]) -> DataFrame:
     """Type the raw `option_lists` of each parsed `document`, and name the spec's first `problem`.
 
-    Adds `options`, a struct with one array per option column.
+    Adds `TYPED_LISTS`, one array per option column.
     """
-    typed_lists = ", ".join(
-        f"transform(option_lists['{key}'], option -> {readers[column]}) AS {column}"
+    typed_lists = {
+        TYPED_LISTS[column]: f"transform(option_lists['{key}'], option -> {readers[column]})"
         for column, (key, _) in OPTION_SOURCES.items()
-    )
+    }
     has_all_keys = " AND ".join(f"map_contains_key(option_lists, '{key}')" for key in STANDARD_KEYS)
-    has_bad_option = " OR ".join(f"exists(options.{column}, x -> x IS NULL)" for column in OPTION_COLUMNS)
+    has_bad_option = " OR ".join(f"exists({typed}, x -> x IS NULL)" for typed in typed_lists)
     return derive_once(
-        derive_once(specs, options=f"struct({typed_lists})"),
+        derive_once(specs, **typed_lists),
         problem=f"""CASE
             WHEN document IS NULL THEN 'bad_json'
             WHEN option_lists IS NULL OR NOT ({has_all_keys}) THEN 'missing_key'
@@ -80,31 +82,36 @@ def check_options(specs: DataFrame, readers: Mapping[str, str]) -> DataFrame:
 
 def chosen_options(position_of: Callable[[str], str]) -> dict[str, str]:
     """The option columns of one test, given an expression for each key's position; null out of range."""
-    return {column: f"get(options.{column}, {position_of(key)})" for column, (key, _) in OPTION_SOURCES.items()}
+    return {column: f"get({TYPED_LISTS[column]}, {position_of(key)})" for column, (key, _) in OPTION_SOURCES.items()}
 
 
-def with_grid(specs: DataFrame) -> DataFrame:
+def _with_grid(specs: DataFrame) -> DataFrame:
     """Size the grid that the keys in `grid_keys` span, the first key varying fastest.
 
     A key's entry in `strides` is the number of tests between two of its options, so a test's
-    ordinal and its option positions convert into each other by arithmetic alone.
+    ordinal and its option positions convert into each other by arithmetic alone. `KEY_no` says
+    where each standard key lies in the grid, -1 if it does not.
     """
     product = "aggregate({}, 1L, (product, count) -> try_multiply(product, count))".format
     return derive_once(
         derive(specs, option_counts="transform(grid_keys, key -> size(option_lists[key]))"),
+        **{f"{key}_no": f"int(array_position(grid_keys, '{key}')) - 1" for key in STANDARD_KEYS},
         strides=f"transform(option_counts, (ignored, i) -> {product('slice(option_counts, 1, i)')})",
         plan_size=f"IF(problem IS NULL, {product('option_counts')}, NULL)",
     )
 
 
-def _documents(executions: DataFrame) -> DataFrame:
-    return derive_once(executions.select("execution_id", "input"), document=strict_json.parse("input"))
+def _documents(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    return derive_once(executions.select("execution_id", "input", *carried), document=strict_json.parse("input"))
+
 
+def read_specs(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per execution with its typed option lists, its `grid_keys` in written order, and any `problem`.
 
-def read_specs(executions: DataFrame) -> DataFrame:
-    """One row per execution with its typed `options`, its `grid_keys` in written order, and any `problem`."""
+    The `carried` columns travel on with the options to every test and worker, which saves a join.
+    """
     specs = derive(
-        _documents(executions),
+        _documents(executions, carried),
         option_lists=strict_json.field("document", PARAMETERS_PATH, OPTION_LISTS_TYPE),
         # A variant sorts its keys, so their written order has to come from the text.
         grid_keys=f"json_object_keys(get_json_object(input, '$.{PARAMETERS_PATH}'))",
@@ -113,14 +120,19 @@ def read_specs(executions: DataFrame) -> DataFrame:
 
 
 def valid_options(specs: DataFrame) -> DataFrame:
-    """The `options` of the executions whose spec is valid."""
-    return specs.where("problem IS NULL").select("execution_id", "options")
+    """The id, carried columns and typed option lists of each valid spec."""
+    return specs.where("problem IS NULL").drop(*_WORKING_COLUMNS, "grid_keys")
+
+
+def valid_grids(specs: DataFrame) -> DataFrame:
+    """`valid_options` with what it takes to enumerate the tests."""
+    return _with_grid(specs.where("problem IS NULL")).drop(*_WORKING_COLUMNS)
 
 
 def validation_report(specs: DataFrame) -> DataFrame:
     """Whether each spec is valid; if so its number of tests and whether it depletes credits first."""
     depletes = strict_json.is_set(strict_json.field("document", _DEPLETION_PATH))
-    return with_grid(specs).selectExpr(
+    return _with_grid(specs).selectExpr(
         "execution_id",
         "problem IS NULL AS is_valid",
         "problem",

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, explode_range, summarize
+from loadsweep.frames import derive, derive_once, explode_range, summarize
 from loadsweep.functions import topics
 from loadsweep.functions.numbers import BYTES_PER_MB
-from loadsweep.plans.specs import OPTION_COLUMNS, THROUGHPUT_KEY, chosen_options, with_grid
+from loadsweep.plans.specs import OPTION_COLUMNS, THROUGHPUT_KEY, chosen_options, valid_grids
 
 PLAN_KEY = ("execution_id", "ordinal")
 PLAN_COLUMNS = (*PLAN_KEY, "series_no", "test_index", *OPTION_COLUMNS)
@@ -21,40 +19,31 @@ UNLIMITED_RECORDS = 2147483647
 _WORKER_COUNT = "num_producers + bigint(num_groups) * group_size"
 
 
-def _key_no(key: str) -> str:
-    return f"int(array_position(grid_keys, '{key}')) - 1"
+def _with_options(tests: DataFrame) -> DataFrame:
+    """Look up the options at `test_index`; a key outside the grid stays at its first option."""
+    return derive(tests, **chosen_options(lambda key: f"IF({key}_no < 0, 0, get(test_index, {key}_no))"))
 
 
-def valid_grids(specs: DataFrame, spec_key: Sequence[str]) -> DataFrame:
-    """What it takes to enumerate the tests of each valid spec."""
-    grids = with_grid(specs.where("problem IS NULL"))
-    return grids.select(*spec_key, "options", "grid_keys", "option_counts", "strides", "plan_size")
+def decode_ordinals(tests: DataFrame) -> DataFrame:
+    """Give rows that hold a grid and an `ordinal` their `test_index` and option columns."""
+    index = "zip_with(strides, option_counts, (stride, count) -> int(ordinal div stride % count))"
+    return _with_options(derive_once(tests, test_index=index))
 
 
-def enumerate_tests(grids: DataFrame, spec_key: Sequence[str]) -> DataFrame:
+def enumerate_tests(grids: DataFrame, spec_id: str) -> DataFrame:
     """One row per point of each grid, with its `ordinal`, `test_index` and option columns."""
-    tests = derive(
-        explode_range(grids, "plan_size", "ordinal", spec_key),
-        test_index="zip_with(strides, option_counts, (stride, count) -> int(ordinal div stride % count))",
-    )
-    return _with_options(tests)
-
-
-def _with_options(tests: DataFrame) -> DataFrame:
-    """Look up the options at `test_index`; a key outside the grid stays at its first option."""
-    return derive(tests, **chosen_options(lambda key: f"coalesce(get(test_index, {_key_no(key)}), 0)"))
+    return decode_ordinals(explode_range(grids, "plan_size", "ordinal", [spec_id]))
 
 
 def _with_series(tests: DataFrame) -> DataFrame:
     """Number the throughput series: a new one starts whenever the throughput options wrap around."""
-    throughput = _key_no(THROUGHPUT_KEY)
-    numbered = derive(tests, series_no=f"ordinal div (strides[{throughput}] * option_counts[{throughput}])")
-    return numbered.drop("options", "option_counts", "strides", "plan_size")
+    throughput = f"{THROUGHPUT_KEY}_no"
+    return derive(tests, series_no=f"ordinal div (strides[{throughput}] * option_counts[{throughput}])")
 
 
 def expand(specs: DataFrame) -> DataFrame:
     """The plan: one row per test of every valid spec, with `PLAN_COLUMNS` and the spec's `grid_keys`."""
-    return _with_series(enumerate_tests(valid_grids(specs, ["execution_id"]), ["execution_id"]))
+    return _with_series(enumerate_tests(valid_grids(specs), "execution_id")).select(*PLAN_COLUMNS, "grid_keys")
 
 
 def locate(tests: DataFrame, specs: DataFrame) -> DataFrame:
@@ -64,11 +53,11 @@ def locate(tests: DataFrame, specs: DataFrame) -> DataFrame:
     """
     in_range = "zip_with(test_index, option_counts, (position, count) -> position >= 0 AND position < count)"
     offsets = "zip_with(test_index, strides, (position, stride) -> position * stride)"
-    planned = tests.join(valid_grids(specs, ["execution_id"]), "execution_id").where(
+    planned = tests.join(valid_grids(specs), "execution_id").where(
         f"plan_size IS NOT NULL AND forall({in_range}, fits -> fits)"
     )
     placed = derive(planned, ordinal=f"aggregate({offsets}, 0L, (total, offset) -> total + offset)")
-    return _with_series(_with_options(placed)).drop("grid_keys")
+    return _with_series(_with_options(placed))
 
 
 def _with_load(plan: DataFrame) -> DataFrame:
@@ -130,8 +119,8 @@ def topic_names(plan: DataFrame) -> DataFrame:
 
 def depletion_plan(specs: DataFrame, settings: DataFrame) -> DataFrame:
     """The unlimited load that burns burst credits before each test, for sweeps that give it a timeout."""
-    grids = valid_grids(specs, ["execution_id"]).join(settings.where("timeout_hours IS NOT NULL"), "execution_id")
-    return enumerate_tests(grids, ["execution_id"]).selectExpr(
+    grids = valid_grids(specs).join(settings.where("timeout_hours IS NOT NULL"), "execution_id")
+    return enumerate_tests(grids, "execution_id").selectExpr(
         *PLAN_KEY,
         "test_index",
         f"double({UNLIMITED_RATE}) AS requested_mb_per_sec",

@@ -27,8 +27,7 @@ def local_load_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_feasibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warnings for planned local tests that would overload the load host or outnumber the brokers."""
-    analysis = Analysis.of(spark, data_dir)
-    return local.feasibility(analysis.local_plan, analysis.tables["local_runs"])
+    return local.feasibility(Analysis.of(spark, data_dir).local_specs)
 
 
 def rehearsal_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def job_log_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def local_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency-versus-throughput curves of local runs by consumer groups, with each test's efficiency."""
     analysis = Analysis.of(spark, data_dir)
-    return worker_files.chart_points(analysis.local_results, analysis.local_plan)
+    return worker_files.chart_points(analysis.local_results, analysis.local_specs)
 
 
 def flavor_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:

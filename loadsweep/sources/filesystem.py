@@ -1,4 +1,4 @@
-"""The two questions that need the Hadoop file system directly, on whatever store a path names."""
+"""The few questions that need the Hadoop file system directly, on whatever store a path names."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    filesystem, location = _open(spark, path)
+    return filesystem.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as Spark reports it for the files that it reads: absolute, and with a scheme."""
     filesystem, location = _open(spark, path)

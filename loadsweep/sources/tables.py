@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
+from loadsweep.sources.filesystem import exists
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
 # Each row of these tables is a whole file, so parsing them costs far more than moving them.
@@ -40,6 +41,8 @@ class Tables:
 
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up files as they appear."""
+        if not exists(self.spark, self._path(f"{name}.parquet")):
+            raise FileNotFoundError(f"there is no table {name} in {self._folder}")
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadsweep.analysis import Analysis
-from loadsweep.frames import join_null_safe
+from loadsweep.frames import look_up
 from loadsweep.sources.stored import AppendTable, KeyedTable
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -98,7 +98,7 @@ class IncrementalTable(LiveTable):
         leading = self.scope[0]
         low, high = touched.selectExpr(f"min({leading})", f"max({leading})").first()
         in_range = F.col(leading).between(F.lit(low), F.lit(high))
-        return lambda rows: join_null_safe(rows.where(in_range), touched, self.scope, "left_semi")
+        return lambda rows: look_up(rows.where(in_range), touched, self.scope, "left_semi")
 
     def refresh(self, label: str, select: Selection) -> None:
         """Recompute the selected scopes as one step of `results`."""

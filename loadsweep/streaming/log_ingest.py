@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions import clock
 from loadsweep.operators import log_store
+from loadsweep.sources.filesystem import exists
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 from loadsweep.streaming.live_table import LiveTable
 
@@ -24,30 +24,27 @@ class LogIngest(LiveTable):
 
     source = "log_lines"
 
+    @property
+    def path(self) -> str:
+        """Where the lines are stored."""
+        return f"{self.folder}/lines"
+
     def lines(self) -> DataFrame:
         """The stored lines."""
-        stored = self._stored()
-        return self.spark.createDataFrame([], _STORED_SCHEMA) if stored is None else stored
+        if not exists(self.spark, self.path):
+            return self.spark.createDataFrame([], _STORED_SCHEMA)
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dated = derive(derive(batch, log_day=clock.utc_day("ts")), log_month="trunc(log_day, 'month')")
         fresh = dated.distinct()
-        stored = self._stored()
-        if stored is not None:
+        if exists(self.spark, self.path):
             days = [row.log_day for row in dated.select("log_day").distinct().collect()]
             months = sorted({day.replace(day=1) for day in days})
-            same_days = stored.where(F.col("log_month").isin(months) & F.col("log_day").isin(days))
+            same_days = self.lines().where(F.col("log_month").isin(months) & F.col("log_day").isin(days))
             fresh = fresh.join(same_days, list(log_store.LINE_KEY), "left_anti")
-        in_order = fresh.sortWithinPartitions("log_month", "log_day")
-        in_order.write.mode("append").partitionBy("log_month").parquet(f"{self.folder}/lines")
+        in_order = fresh.select(dated.columns).sortWithinPartitions("log_month", "log_day")
+        in_order.write.mode("append").partitionBy("log_month").parquet(self.path)
 
     def read(self) -> DataFrame:
         return log_store.daily_intake(self.lines())
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.folder}/lines")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None

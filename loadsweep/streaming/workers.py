@@ -49,9 +49,7 @@ class ProducerStats(IncrementalTable):
     def _executions(self) -> DataFrame:
         """What every delivery needs to know about the executions, worked out once."""
         ranges = self.analysis.details.select("execution_id", "log_group", "start_ts", "end_ts")
-        return materialize(
-            ranges.join(self.analysis.specs.select("execution_id", "options", "problem"), "execution_id")
-        )
+        return materialize(ranges.join(self.analysis.specs_with_clusters, "execution_id"))
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         return workers.stream_ends(workers.worker_lines(batch, self._executions))
