@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from loadsweep.analysis import HISTORY_ORIGINS, Analysis
 from loadsweep.jobs import archives, local_runs, operations, sweeps
@@ -75,6 +74,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "track-depletions": sweeps.track_depletions,
     "report-sweeps": sweeps.report_sweeps,
     "study-tests": sweeps.study_tests,
+    "save-details": sweeps.save_details,
     "refresh-executions": sweeps.refresh_executions,
     "plan-local-runs": local_runs.plan_local_runs,
     "chart-local-runs": local_runs.chart_local_runs,
@@ -144,11 +144,7 @@ def _tables(spark: SparkSession, arguments: dict) -> Tables:
     execution_ids = arguments.pop("executions", None)
     if "specs_dir" in arguments:
         return read_spec_files(spark, arguments.pop("specs_dir"))
-    data_dir = arguments.pop("data_dir")
-    tables = Tables(spark, data_dir)
-    if execution_ids is None:
-        return tables
-    return Tables(spark, data_dir, executions=tables["executions"].where(F.col("execution_id").isin(execution_ids)))
+    return Tables(spark, arguments.pop("data_dir"), execution_ids)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -97,7 +97,8 @@ def is_relevant(message: str) -> str:
     """Whether the sweep analysis needs the line: a command, a final report or a consumer metric."""
     summary = f"{contains(message, '99.9th')} AND {matches(message, _SUMMARY_LINE)}"
     metric = f"{contains(message, 'fetch-manager')} AND {matches(message, _METRIC_LINE)}"
-    return f"({summary} OR {metric} OR {is_command(message)})"
+    # All three kinds have an "h" and progress lines have none, so one scan dismisses most of a log.
+    return f"({contains(message, 'h')} AND ({summary} OR {metric} OR {is_command(message)}))"
 
 
 def may_be_progress(message: str) -> str:

@@ -17,6 +17,7 @@ CLUSTER_PROPERTIES = {
     "broker_version": "string",
     "provisioned_throughput": "int",
 }
+# The format of a stack name, with one group per property.
 _STACK_NAME = r"(?<!\S)(\S+)--(\d+)-([a-zA-Z0-9]+)-(\d+)-([tf])-(\d+)(?:-(\d+))?"
 
 

@@ -7,8 +7,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from loadsweep.functions.text import extract, matches
+from loadsweep.functions.text import all_matches, extract, literal, matches
 
 DEPLETION_SUFFIX = "--depletion"
 
@@ -51,11 +52,14 @@ def decode_series_id(topic: str) -> str:
     return extract(topic, r"--throughput-series-id-(\d++)", "bigint")
 
 
-def decode_position(topic: str, key: str) -> str:
-    """The option position that a test topic first gives for the spec key `key`; null if it gives none."""
-    part = f"--{re.sub(_FORBIDDEN_CHARACTER, '-', key)[:_SHORT_NAME_LENGTH]}-"
-    # A part follows a digit. Testing that last leaves a literal prefix, which is fast to search for.
-    return extract(topic, rf"{part}(?<=\d{part})(\d++)(?=--|\z)", "int")
+def decode_positions(topic: str, keys: Sequence[str]) -> str:
+    """For each spec key in `keys`, the option position that a test topic first gives for it, or null."""
+    short_names = [re.sub(_FORBIDDEN_CHARACTER, "-", key)[:_SHORT_NAME_LENGTH] for key in keys]
+    part = rf"--(?<=\d--)({'|'.join(short_names)})-(\d++)(?=--|\z)"
+    found = f"struct({all_matches(topic, part, 1)} AS names, {all_matches(topic, part, 2)} AS positions)"
+    position = "try_cast(get(found.positions, int(array_position(found.names, name)) - 1) AS int)"
+    wanted = f"array({', '.join(map(literal, short_names))})"
+    return f"flatten(transform(array({found}), found -> transform({wanted}, name -> {position})))"
 
 
 def is_managed(topic: str) -> str:

@@ -13,16 +13,17 @@ from loadsweep.sources.output import Output
 from loadsweep.sources.tables import Tables
 
 
-def report_campaigns(files: DataFrame, output_dir: str, baseline_mb: float = flavors.BASELINE_MB) -> None:
-    """Summarise and chart each results file, and compare the flavors of each campaign."""
+def summarize_results(results: DataFrame, output_dir: str) -> None:
+    """From loaded results, write a summary document per file, and a chart point and a line of text per test."""
     output = Output(output_dir)
-    output.set_aside("rejected_results", result_files.rejected(files))
-    results = output.table("results", result_files.load(files))
-
     output.json("file_summaries", result_files.summary(results), per=result_files.ARCHIVE_KEY)
     output.table("chart_points", result_files.chart_points(results))
     output.table("report_lines", result_files.report_lines(results))
 
+
+def compare_flavors(results: DataFrame, output_dir: str, baseline_mb: float = flavors.BASELINE_MB) -> None:
+    """From loaded results, write the comparison of flavors, its two chart tables and a document per campaign."""
+    output = Output(output_dir)
     comparison = output.table("comparison", flavors.compare_campaigns(results, baseline_mb))
     bars = [*result_files.ARCHIVE_KEY, "size_factor"]
     output.table("throughput_chart", comparison.where("charted").select(*bars, "max_throughput", "avg_throughput"))
@@ -30,6 +31,15 @@ def report_campaigns(files: DataFrame, output_dir: str, baseline_mb: float = fla
     output.json("campaign_summaries", flavors.summary_documents(comparison), per=["campaign_id"])
 
 
+def report_campaigns(files: DataFrame, output_dir: str, baseline_mb: float = flavors.BASELINE_MB) -> None:
+    """Load result files, setting aside what cannot be read; then summarise them and compare their flavors."""
+    output = Output(output_dir)
+    output.set_aside("rejected_results", result_files.rejected(files))
+    results = output.table("loaded_results", result_files.load(files))
+    summarize_results(results, output_dir)
+    compare_flavors(results, output_dir, baseline_mb)
+
+
 def report_campaign_folders(
     spark: SparkSession, results_dir: str, output_dir: str, baseline_mb: float = flavors.BASELINE_MB
 ) -> None:

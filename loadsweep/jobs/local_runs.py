@@ -36,7 +36,7 @@ def chart_local_runs(tables: Tables, output_dir: str, pick: str = "first") -> No
 
 
 def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first", containers: bool = False) -> bool:
-    """Write one JSON document and one line of text per test, and a summary per run.
+    """Write one JSON document, one line of text and one chart point per test, and a summary per run.
 
     `pick` chooses each producer's `first` or `last` report; `containers` reads job logs instead of
     producer and consumer files. Without any result, nothing is written and False is returned.
@@ -54,6 +54,7 @@ def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first"
     output.json("processed_results", results)
     output.text("report", result_files.report_lines(results, keys=()), "report_line")
     output.json("summaries", result_files.summary(results, ["run_id"]), per=["run_id"])
+    output.table("chart_points", worker_files.unplanned_chart_points(results))
     return True
 
 

@@ -47,6 +47,12 @@ def plan_sweeps(tables: Tables, output_dir: str) -> None:
     output.table("depletion_plan", sweep.depletion_plan(analysis.specs, analysis.depletion_settings))
 
 
+def save_details(tables: Tables, output_dir: str, as_of: datetime = executions.DEFAULT_AS_OF) -> None:
+    """Save the executions' details for reuse after their stacks are gone; running ones keep their ARN."""
+    details = Analysis(tables, as_of).details
+    Output(output_dir).table("execution_details", executions.reusable_details(details, tables["executions"]))
+
+
 def report_sweeps(
     tables: Tables,
     output_dir: str,
@@ -63,9 +69,11 @@ def report_sweeps(
     to aggregate by their parameters, and `after` the producer configurations to keep. Parameter
     sets in `excluded` are left out of the chart lines only. The log store is read once.
     """
+    keys = configurations.configuration_keys(ignored)
+    layout.check(keys)
     analysis, output = Analysis(tables, as_of), Output(output_dir)
     _check_specs(analysis, output)
-    output.table("execution_details", executions.reusable_details(analysis.details, tables["executions"]))
+    save_details(tables, output_dir, as_of)
 
     analysis.streams = materialize(workers.stream_digests(analysis.worker_lines, with_line_count=True))
     producers = output.table("producer_stats", workers.with_client_settings(analysis.producers))
@@ -77,8 +85,7 @@ def report_sweeps(
         "producer_config_stats", configurations.producer_config_stats(producers.where(before), ignored).where(after)
     )
 
-    point_keys = dict.fromkeys([*configurations.configuration_keys(ignored), *layout.series_keys])
-    output.table("chart_points", charts.points(configs, list(point_keys)))
+    output.table("chart_points", charts.points(configs, list(dict.fromkeys([*keys, *layout.series_keys]))))
     output.table("chart_facets", charts.facets(configs, layout))
     output.table("chart_series", charts.series(configs, layout, charts.REPORT_METRICS, excluded))
     output.table("chart_titles", charts.titles(configs, layout))
@@ -113,8 +120,9 @@ def track_depletions(tables: Tables, output_dir: str) -> None:
 
 
 def study_tests(tables: Tables, output_dir: str) -> None:
-    """Write one row per finished test, and the limits, effects, regressions and bottlenecks found in them."""
+    """Write one row per finished test, the limits, effects and bottlenecks they show, and forecasts for the rest."""
     analysis, output = Analysis(tables), Output(output_dir)
+    analysis.keep("measured_tests")
     tests = output.table("load_test_facts", analysis.facts)
     output.table("sustainable_throughput", facts.sustainable_throughput(tests))
     output.table("broker_size_scaling", facts.broker_size_scaling(tests))
@@ -123,6 +131,7 @@ def study_tests(tables: Tables, output_dir: str) -> None:
     output.table("latency_curves", models.latency_curves(tests))
     output.table("stack_latency_effects", models.stack_latency_effects(tests))
     output.table("bottlenecks", bottlenecks.diagnose(tests, analysis.broker_load))
+    output.table("pending_forecast", models.forecast_pending(tests, analysis.progress, analysis.clusters))
 
 
 def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:

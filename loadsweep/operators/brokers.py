@@ -78,6 +78,35 @@ def _broker_minutes(broker_metrics: DataFrame, series: Mapping[str, tuple[str, s
     )
 
 
+def metric_series(
+    broker_metrics: DataFrame, metric: str, period_seconds: int, per_broker: str, across_brokers: str
+) -> DataFrame:
+    """Any metric as one `value` per cluster and period, with the number of `brokers` that it covers.
+
+    Each broker's samples are reduced by `per_broker`: min, max or avg. `across_brokers` is the SQL
+    aggregate that combines them, such as sum or stddev_pop. Filter the samples to pick clusters or times.
+    """
+    if per_broker not in ("min", "max", "avg"):
+        raise ValueError(f"cannot reduce a broker's samples by {per_broker!r}; choose from min, max, avg")
+    samples = derive(usable_samples(broker_metrics, [metric]), period_start=clock.period_start("ts", period_seconds))
+    period = ["cluster_name", "period_start"]
+    brokers = _reduce_samples(samples, [*period, "broker_id"], {"value": ("true", per_broker)})
+    return summarize(brokers, period, brokers="count(*)", value=f"{across_brokers}(value)")
+
+
+def peak_intake(broker_metrics: DataFrame) -> DataFrame:
+    """Per cluster, its highest and its latest five-minute intake, from which depletion thresholds are chosen."""
+    return summarize(
+        metric_series(broker_metrics, BYTES_IN, 5 * clock.MINUTE, per_broker="max", across_brokers="sum"),
+        ["cluster_name"],
+        periods="count(*)",
+        peak_mb_in=megabytes("max(value)"),
+        peak_start="max_by(period_start, struct(value, period_start))",
+        latest_mb_in=megabytes("max_by(value, period_start)"),
+        latest_start="max(period_start)",
+    )
+
+
 def broker_dashboard(broker_metrics: DataFrame) -> DataFrame:
     """Per broker and minute: throughput, burst balances, CPU, traffic shaping and partition count."""
     minutes = _broker_minutes(broker_metrics, _BROKER_SERIES)

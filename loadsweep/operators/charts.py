@@ -52,6 +52,13 @@ class ChartLayout:
         if len(set(self.series_keys)) < len(self.series_keys):
             raise ValueError("a key can choose only one of row, column and colour")
 
+    def check(self, configuration_keys: Sequence[str]) -> None:
+        """Raise unless configurations that are grouped by these keys can be placed in this layout."""
+        known = {*configuration_keys, *client_props.PRODUCER_SETTINGS, "brokers", "brokers_type_numeric"}
+        missing = [key for key in (*self.series_keys, "requested_mb_per_sec") if key not in known]
+        if missing:
+            raise ValueError(f"the charts need keys that are unknown or ignored: {', '.join(missing)}")
+
     @property
     def cell_keys(self) -> list[str]:
         """What identifies one chart of the grid."""
@@ -141,14 +148,15 @@ def series(
 
 
 def titles(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The title of each chart. A title key on which its configurations differ reads `mixed`."""
+    """The title of each chart. A key on which its configurations differ reads `mixed`; ignored keys are left out."""
+    title_keys = [key for key in layout.title_keys if key in (*configs.columns, *client_props.PRODUCER_SETTINGS)]
     shared = {
         f"title_{key}": f"IF(min({key}) <=> max({key}) AND count({key}) IN (0, count(*)), string(min({key})), 'mixed')"
-        for key in layout.title_keys
+        for key in title_keys
     }
     cells = summarize(_with_settings(configs), layout.cell_keys, configurations="count(*)", **shared)
     title_lines = [
-        _caption({key: f"title_{key}" for key in layout.title_keys}),
+        _caption({key: f"title_{key}" for key in title_keys}),
         _caption({key: key for key in layout.row_keys}),
         _caption({key: key for key in layout.column_keys}),
     ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -121,7 +120,7 @@ def _with_features(tests: DataFrame) -> DataFrame:
     hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
     assembler = VectorAssembler(inputCols=[*numeric, "_categories"], outputCol="features")
     described = derive(derive(tests, **client_props.producer_settings("producer_props")), **numeric)
-    return PipelineModel([hasher, assembler]).transform(described).select(*tests.columns, "features")
+    return assembler.transform(hasher.transform(described)).select(*tests.columns, "features")
 
 
 def forecast_saturation(history: DataFrame, planned: DataFrame) -> DataFrame:
@@ -152,8 +151,21 @@ def forecast_latency(history: DataFrame, planned: DataFrame) -> DataFrame:
     return model.transform(_with_features(planned)).selectExpr(*planned.columns, f"{predicted_ms} AS predicted_ms")
 
 
+def _examples(facts: DataFrame) -> DataFrame:
+    """What forecasts need of finished tests, computed once for the several passes that fitting makes."""
+    return materialize(facts.select("job_id", "created_at", "saturated", "latency_ms_p99", *PLANNED_COLUMNS))
+
+
+def forecast_pending(facts: DataFrame, progress: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Both forecasts for every pending test with a limited load, learned from all finished tests."""
+    history = _examples(facts)
+    pending = progress.where("state = 'pending' AND requested_mb_per_sec > 0").join(clusters, "execution_id")
+    forecasts = forecast_latency(history, forecast_saturation(history, pending))
+    return forecasts.select(*SERIES_KEY, "ordinal", "requested_mb_per_sec", "probability", "predicted_ms")
+
+
 def split_in_time(facts: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The tests submitted before `cutoff` to learn from, and the later ones to check a forecast on."""
-    tests = materialize(facts.select("job_id", "created_at", "saturated", "latency_ms_p99", *PLANNED_COLUMNS))
+    tests = _examples(facts)
     is_past = F.col("created_at") < F.lit(cutoff)
     return tests.where(is_past), tests.where(~is_past)

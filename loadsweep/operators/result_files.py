@@ -94,20 +94,25 @@ def summary(results: DataFrame, keys: Sequence[str] = ARCHIVE_KEY) -> DataFrame:
     )
 
 
-def chart_points(archived: DataFrame) -> DataFrame:
-    """Latency and efficiency points of archived tests, with settings inferred from their test numbers."""
-    # A curve comes from a single file, which was one value in one task, so the window is no larger.
-    curve = "PARTITION BY campaign_id, flavor, consumer_groups ORDER BY total_mb_per_sec, element_no"
-    return derive(archived, consumer_groups=_ASSUMED_GROUPS).selectExpr(
-        *ELEMENT_KEY,
+def with_assumed_settings(results: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The charted columns of results that have no plan, with the settings inferred from their test numbers."""
+    return results.selectExpr(
+        *keys,
         "test_id",
-        "consumer_groups",
-        f"row_number() OVER ({curve}) AS point_no",
+        f"{_ASSUMED_GROUPS} AS consumer_groups",
         *_SUMMARIZED.values(),
         f"IF(test_id > 0, total_mb_per_sec / (test_id * {ASSUMED_STEP_MB}D), 0) AS efficiency",
     )
 
 
+def chart_points(archived: DataFrame) -> DataFrame:
+    """Latency and efficiency points of archived tests, numbered along each curve."""
+    # A curve comes from a single file, which was one value in one task, so the window is no larger.
+    curve = "PARTITION BY campaign_id, flavor, consumer_groups ORDER BY total_mb_per_sec, element_no"
+    points = derive(with_assumed_settings(archived, ELEMENT_KEY), point_no=f"row_number() OVER ({curve})")
+    return points.select(*ELEMENT_KEY, "test_id", "consumer_groups", "point_no", *_SUMMARIZED.values(), "efficiency")
+
+
 def report_lines(results: DataFrame, keys: Sequence[str] = ELEMENT_KEY) -> DataFrame:
     """One line of text per test. Results that never measure consumers get a shorter line."""
     throughput = f"{fixed('total_mb_per_sec', 2)}, ' MB/s'"

@@ -14,6 +14,7 @@ from loadsweep.frames import derive, derive_once, look_up, summarize
 from loadsweep.functions import lines, strict_json
 from loadsweep.functions.text import contains, extract, first_match, literal, matches
 from loadsweep.operators.ordering import number_rows
+from loadsweep.operators.result_files import with_assumed_settings
 from loadsweep.plans.local import with_swept_options
 
 TEST_KEY = ("run_id", "test_id")
@@ -242,6 +243,12 @@ def chart_points(results: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
+def unplanned_chart_points(results: DataFrame) -> DataFrame:
+    """Like `chart_points`, for runs whose spec is not at hand: the usual grid of tests is assumed."""
+    points = with_assumed_settings(results, ["run_id"])
+    return number_rows(points, ["run_id", "consumer_groups"], ["total_mb_per_sec", "test_id"], "point_no")
+
+
 def reconcile(planned_workers: DataFrame, local_runs: DataFrame, log_files: DataFrame) -> DataFrame:
     """The worker files that are `missing`, `unexpected` or `unparsed`. Container runs are left out."""
     container_runs = log_files.where(matches("file_name", JOB_FILE)).select("run_id").distinct()

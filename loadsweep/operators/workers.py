@@ -16,7 +16,7 @@ from loadsweep.functions.numbers import megabytes
 from loadsweep.functions.text import contains
 from loadsweep.operators.execution_logs import assign_to_executions, relevant_lines
 from loadsweep.operators.executions import CLUSTER_COLUMNS
-from loadsweep.plans.specs import OPTION_COLUMNS, STANDARD_KEYS, chosen_options, valid_options
+from loadsweep.plans.specs import OPTION_COLUMNS, STANDARD_KEYS, TYPED_LISTS, chosen_options, valid_options
 
 STREAM_KEY = ("execution_id", "log_stream")
 
@@ -87,18 +87,28 @@ def stream_digests(parsed_lines: DataFrame, with_line_count: bool = False) -> Da
 
 def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """Look up the options that each header's topic points at; `is_decoded` says whether all exist."""
-    positions = {f"at_{key}": topics.decode_position("header.topic", key) for key in STANDARD_KEYS}
-    located = derive_once(streams, on_test_topic=topics.is_test_topic("header.topic"), **positions)
-    options = chosen_options(lambda key: f"at_{key}")
+    located = derive_once(
+        streams,
+        on_test_topic=topics.is_test_topic("header.topic"),
+        positions=topics.decode_positions("header.topic", STANDARD_KEYS),
+    )
+    # Consumer settings that differ only in spacing are the same configuration.
+    consumer_props = TYPED_LISTS["consumer_props"]
+    option_lists = derive(
+        valid_options(specs),
+        has_valid_spec="true",
+        **{consumer_props: f"transform({consumer_props}, props -> {client_props.normalized('props')})"},
+    )
+    options = chosen_options(lambda key: f"positions[{STANDARD_KEYS.index(key)}]")
     return derive(
-        located.join(derive(valid_options(specs), has_valid_spec="true"), "execution_id", "left"),
+        located.join(option_lists, "execution_id", "left"),
         role="header.role",
         test_id=topics.decode_test_id("header.topic"),
         series_id=topics.decode_series_id("header.topic"),
         start_ts="header.ts",
         end_ts="last_line.ts",
         is_decoded=" AND ".join(["on_test_topic", *(f"{option} IS NOT NULL" for option in options.values())]),
-        **options | {"consumer_props": client_props.normalized(options["consumer_props"])},
+        **options,
     )
 
 

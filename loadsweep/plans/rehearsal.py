@@ -34,7 +34,7 @@ def _rate(mb_per_sec: str) -> str:
 
 
 def log_files(planned_workers: DataFrame, model: LatencyModel = RISING_LATENCY) -> DataFrame:
-    """The `content` of every planned worker's file, as if the producers shared the requested load evenly.
+    """Every planned worker's file as a row of `log_files`, as if the producers shared the requested load evenly.
 
     Unlimited loads have no rate to report, and read as 0.
     """
@@ -54,5 +54,6 @@ def log_files(planned_workers: DataFrame, model: LatencyModel = RISING_LATENCY)
     return planned_workers.selectExpr(
         "run_id",
         "file_name",
+        "timestamp_seconds(0) AS modified_at",
         f"IF(role = 'producer', array_join({reports}, char(10)), {_rate(f'{load} * {CONSUMED_SHARE}D')}) AS content",
     )

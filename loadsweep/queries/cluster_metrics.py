@@ -19,6 +19,11 @@ def broker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return brokers.broker_dashboard(Tables(spark, data_dir)["broker_metrics"])
 
 
+def cluster_peak_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's highest and latest five-minute intake, late samples included."""
+    return brokers.peak_intake(Tables(spark, data_dir)["broker_metrics"])
+
+
 def broker_skew_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which a cluster's brokers took uneven shares of the incoming load."""
     return brokers.skew_episodes(Tables(spark, data_dir)["broker_metrics"])

@@ -59,6 +59,13 @@ def latency_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_latency(history, later).select("job_id", "latency_ms_p99", "predicted_ms")
 
 
+def pending_test_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of saturation and the expected p99 of every test that has yet to run."""
+    analysis = Analysis.of(spark, data_dir)
+    analysis.keep("measured_tests")
+    return models.forecast_pending(analysis.facts, analysis.progress, analysis.clusters)
+
+
 def bottleneck_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saturated test with its group of broker symptoms and the resource that probably limited it."""
     analysis = Analysis.of(spark, data_dir)

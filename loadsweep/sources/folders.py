@@ -23,34 +23,37 @@ def _last_part(path: str) -> str:
     return f"substring_index({path}, '/', -1)"
 
 
-def _read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """One row per matching file. Empty files, unreadable ones and those that are not UTF-8 have no `content`."""
+def _file_states(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    """Each matching file as an initial state without `content`, and again with its text if it has any.
+
+    The scan passes over empty and unreadable files in silence. The initial states, which come from
+    its listing, keep them visible. A file that is not UTF-8 has no content either.
+    """
     files = (
         spark.read.format("binaryFile")
-        .options(
-            pathGlobFilter=name_pattern, recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-        )
+        .options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
+        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
         .load(folder)
     )
-    # The scan passes over empty and unreadable files in silence; only its listing knows of them.
-    listed = spark.createDataFrame([(unquote(uri),) for uri in files.inputFiles()], "path string")
-    plain_path = "regexp_replace(path, ':///', ':/')"
-    texts = files.selectExpr("path", "modificationTime AS modified_at", "try_validate_utf8(string(content)) AS content")
-    start_of_id = qualified(spark, folder).rindex("/") + 2
-    found = derive(derive(listed, path=plain_path).join(texts, "path", "left"), path=f"substring(path, {start_of_id})")
-    return derive(
-        found,
-        folder=_parent("path"),
-        file_name=_last_part("path"),
-        modified_at="coalesce(modified_at, timestamp_seconds(0))",
+    listed = spark.createDataFrame(
+        [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string"
     )
+    states = files.selectExpr(
+        "path", "modificationTime AS modified_at", "try_validate_utf8(string(content)) AS content"
+    )
+    initial = listed.selectExpr("path", "timestamp_seconds(-1)", "NULL")
+    named = derive(states.union(initial), path=f"substring(path, {qualified(spark, folder).rindex('/') + 2})")
+    return derive(named, folder=_parent("path"), file_name=_last_part("path"))
+
+
+def _read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
+    return summarize(_file_states(spark, folder, name_pattern), ["path", "folder", "file_name"], content="max(content)")
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Worker logs as `log_files`; each folder is one run."""
-    return _read_texts(spark, folder, "test-*.log").selectExpr(
-        "folder AS run_id", "file_name", "modified_at", "content"
-    )
+    states = _file_states(spark, folder, "test-*.log")
+    return states.selectExpr("folder AS run_id", "file_name", "modified_at", "content")
 
 
 def flavor_runs(log_files: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 Each step is one ordinary Spark write into a new subfolder, and counts only once Spark has marked
 that folder finished. Nothing is ever changed or removed, so a job that stops midway leaves the
 table as it was. A step has a label, which is how a job tells after a restart what it has done.
-Now and then a step is a snapshot of the whole table; readers need no folder older than the last one.
+
+To keep reading cheap, every few folders of equal rank are merged into one of the next rank. A row
+is so rewritten only a logarithmic number of times, however long the table lives.
 """
 
 from __future__ import annotations
@@ -19,115 +21,136 @@ from pyspark.sql.types import StructType
 from loadsweep.frames import derive, summarize
 from loadsweep.sources.filesystem import finished_writes
 
-SNAPSHOT_EVERY = 100
+FOLDERS_PER_MERGE = 16
 
-_SNAPSHOT = "@snapshot"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
 
-class _Step(NamedTuple):
+class _Folder(NamedTuple):
+    """A subfolder `LAST-FIRST-RANDOM-LABEL` with the rows of the steps from `first` to `last`."""
+
+    first: int
+    last: int
     label: str
-    path: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> _Folder:
+        last, first, _, label = name.split("-", 3)
+        return cls(int(first), int(last), label, name)
 
 
 class AppendTable:
     """A table that only grows. It has one writer at a time; others see it as it was when they opened it.
 
-    Snapshots are sorted by `order`, so that filters on its first column skip most of their files.
+    Merged folders are sorted by `order`, so that filters on its first column skip most of their files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, order: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, order: Sequence[str], folders_per_merge: int = FOLDERS_PER_MERGE
     ) -> None:
         self._spark = spark
         self._path = path
         self._order = list(order)
-        self._snapshot_every = snapshot_every
+        self._folders_per_merge = folders_per_merge
         self._schema: StructType | None = None
-        self._steps = [_Step(name.split("-", 2)[2], f"{path}/{name}") for name in finished_writes(spark, path)]
+        self._steps: dict[str, _Folder] = {}
+        self._current: list[_Folder] = []
+        self._superseded: list[_Folder] = []
+        for folder in sorted(map(_Folder.named, finished_writes(spark, path)), key=lambda f: (f.last, -f.first)):
+            self._register(folder)
 
     @property
     def labels(self) -> list[str]:
         """The labels of the finished steps, oldest first."""
-        return [step.label for step in self._steps if step.label != _SNAPSHOT]
+        return list(self._steps)
+
+    @property
+    def superseded_folders(self) -> list[str]:
+        """The folders whose rows have been merged into others, and which the table's owner may expire."""
+        return [f"{self._path}/{folder.name}" for folder in self._superseded]
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add `rows` as one step, unless a step with this label is finished already."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may have only letters, digits, '_', '.' and '-': {label!r}")
-        if label in self.labels:
-            return
-        if len(self._current_steps()) >= self._snapshot_every:
-            self._write(_SNAPSHOT, self._stored_rows().orderBy(*self._order))
-        self._write(label, rows)
+        if label not in self._steps:
+            self._merge_if_due()
+            self._write(self._next_step(), self._next_step(), label, rows)
 
     def read(self) -> DataFrame:
         """The table's rows."""
-        return self._stored_rows()
+        return self._rows_of(self._current)
 
     def read_step(self, label: str) -> DataFrame:
         """The rows that one step wrote."""
-        return self._scan([step for step in self._steps if step.label == label])
-
-    def _stored_rows(self) -> DataFrame:
-        return self._scan(self._current_steps())
+        return self._rows_of([self._steps[label]])
 
-    def _current_steps(self) -> list[_Step]:
-        start = max((n for n, step in enumerate(self._steps) if step.label == _SNAPSHOT), default=0)
-        return self._steps[start:]
+    def _next_step(self) -> int:
+        return self._current[-1].last + 1 if self._current else 0
 
-    def _next_step_no(self) -> int:
-        return int(self._steps[-1].path.rpartition("/")[2].partition("-")[0]) + 1 if self._steps else 0
-
-    def _scan(self, steps: Sequence[_Step]) -> DataFrame:
-        if not steps:
+    def _rows_of(self, folders: Sequence[_Folder]) -> DataFrame:
+        if not folders:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(step.path for step in steps))
+        return reader.parquet(*(f"{self._path}/{folder.name}" for folder in folders))
+
+    def _merge_if_due(self) -> None:
+        newest = self._current[-self._folders_per_merge :]
+        if len(newest) == self._folders_per_merge and len({folder.last - folder.first for folder in newest}) == 1:
+            self._write(newest[0].first, newest[-1].last, "merged", self._rows_of(newest).orderBy(*self._order))
+            self._merge_if_due()
 
-    def _write(self, label: str, rows: DataFrame) -> None:
+    def _write(self, first: int, last: int, label: str, rows: DataFrame) -> None:
         # The random part gives a step that is tried again a folder of its own.
-        path = f"{self._path}/{self._next_step_no():010d}-{uuid.uuid4().hex[:8]}-{label}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        self._steps.append(_Step(label, path))
+        name = f"{last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}-{label}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._path}/{name}")
+        self._register(_Folder.named(name))
         self._schema = rows.schema
 
+    def _register(self, folder: _Folder) -> None:
+        while self._current and self._current[-1].first >= folder.first:
+            self._superseded.append(self._current.pop())
+        self._current.append(folder)
+        if folder.first == folder.last:
+            self._steps[folder.label] = folder
+
 
 class KeyedTable(AppendTable):
     """A table with one row per key. Its steps hold only what changed; reading takes each key's latest row."""
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY
+        self, spark: SparkSession, path: str, keys: Sequence[str], folders_per_merge: int = FOLDERS_PER_MERGE
     ) -> None:
-        super().__init__(spark, path, keys, snapshot_every)
+        super().__init__(spark, path, keys, folders_per_merge)
         self._keys = list(keys)
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        return self._stored_rows().drop("_step", "_deleted")
+        return super().read().where("NOT _deleted").drop("_step", "_deleted")
 
     def replace(self, label: str, old: DataFrame | None, new: DataFrame) -> None:
         """Put `new` in place of `old`, a part of the current rows: insert, update and delete as needed."""
         if old is None:
             changes = derive(new, _deleted="false")
         else:
-            values = f"struct({', '.join(self._value_columns(new))})"
             both = derive(old, _is_new="false").unionByName(derive(new, _is_new="true"))
             compared = summarize(
                 both,
                 self._keys,
-                _old=f"any_value({values}) FILTER (WHERE NOT _is_new)",
-                _new=f"any_value({values}) FILTER (WHERE _is_new)",
+                _old=f"any_value({self._values(new)}) FILTER (WHERE NOT _is_new)",
+                _new=f"any_value({self._values(new)}) FILTER (WHERE _is_new)",
             )
             changes = compared.where("NOT _old <=> _new").selectExpr(*self._keys, "_new.*", "_new IS NULL AS _deleted")
-        self.append(label, changes.selectExpr(*new.columns, "_deleted", f"{self._next_step_no()}L AS _step"))
-
-    def _value_columns(self, rows: DataFrame) -> list[str]:
-        return [column for column in rows.columns if column not in self._keys]
-
-    def _stored_rows(self) -> DataFrame:
-        rows = super()._stored_rows()
-        if len(self._current_steps()) > 1:
-            latest = summarize(rows, self._keys, _row=f"max_by(struct({', '.join(self._value_columns(rows))}), _step)")
-            rows = latest.select(*self._keys, "_row.*").select(*rows.columns)
-        return rows.where("NOT _deleted")
+        self.append(label, changes.selectExpr(*new.columns, "_deleted", f"{self._next_step()}L AS _step"))
+
+    def _values(self, rows: DataFrame) -> str:
+        return f"struct({', '.join(column for column in rows.columns if column not in self._keys)})"
+
+    def _rows_of(self, folders: Sequence[_Folder]) -> DataFrame:
+        """Each key's latest change, deletions included."""
+        changes = super()._rows_of(folders)
+        if len(folders) == 1:
+            return changes
+        latest = summarize(changes, self._keys, _change=f"max_by({self._values(changes)}, _step)")
+        return latest.select(*self._keys, "_change.*").select(*changes.columns)

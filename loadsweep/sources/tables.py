@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
@@ -19,21 +21,33 @@ class Tables:
     any source that Spark reads, or be narrowed beforehand::
 
         Tables(spark, folder, executions=spark.table("sweeps").where("status = 'SUCCEEDED'"))
+
+    With `execution_ids`, only those executions, their updates and their jobs are seen.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **given: DataFrame) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        execution_ids: Sequence[int] | None = None,
+        **given: DataFrame,
+    ) -> None:
         unknown = sorted(given.keys() - TABLE_SCHEMAS.keys())
         if unknown:
             raise ValueError(f"unknown tables: {', '.join(unknown)}")
         tune(spark)
         self.spark = spark
         self._folder = folder
+        self._execution_ids = execution_ids
         self._tables = given
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._read(name)
-        return self._tables[name]
+        rows = self._tables[name]
+        if self._execution_ids is not None and "execution_id" in rows.columns:
+            return rows.where(rows["execution_id"].isin(*self._execution_ids))
+        return rows
 
     def empty(self, name: str) -> DataFrame:
         """No rows, with the table's schema."""

@@ -17,6 +17,12 @@ from loadsweep.streaming.live_table import IncrementalTable, Selection
 logger = logging.getLogger(__name__)
 
 
+def _windows(start: int | None, stop: int | None) -> Selection:
+    """Selects the windows from `start` up to but not including `stop`; None leaves that end open."""
+    bounds = [f"window_no {sign} {bound}" for sign, bound in ((">=", start), ("<", stop)) if bound is not None]
+    return lambda rows: rows.where(" AND ".join(["true", *bounds]))
+
+
 class BrokerWindows(IncrementalTable):
     """Reduces each broker's samples per window, and writes a window when it can no longer change.
 
@@ -62,17 +68,17 @@ class BrokerWindows(IncrementalTable):
         delivery = self._describe(label)
         if delivery.late_samples:
             logger.warning("%s: left out %d late samples", label, delivery.late_samples)
-        earlier = self.evidence.labels[: self.evidence.labels.index(label)]
-        starts = [start for start in (delivery.first_window, self._first_open_window(earlier)) if start is not None]
-        if not starts or delivery.first_open_window is None:
+        if delivery.first_open_window is None:
             return lambda rows: rows.limit(0)
-        return lambda rows: rows.where(f"window_no >= {min(starts)} AND window_no < {delivery.first_open_window}")
+        start = self._first_open_window(self.evidence.labels[: self.evidence.labels.index(label)])
+        if start is not None and delivery.first_window is not None:
+            start = min(start, delivery.first_window)
+        return _windows(start, delivery.first_open_window)
 
     def flush(self) -> DataFrame:
         """Write the windows that are still open, at the end of a feed, and return the result."""
-        first_open = self._first_open_window(self.evidence.labels)
-        if first_open is not None:
-            self.refresh(f"flush-{self.evidence.labels[-1]}", lambda rows: rows.where(f"window_no >= {first_open}"))
+        if labels := self.evidence.labels:
+            self.refresh(f"flush-{labels[-1]}", _windows(self._first_open_window(labels), None))
         return self.read()
 
     def late_samples(self) -> DataFrame:

@@ -41,17 +41,20 @@ class LiveTable(ABC):
         """At the end of a feed, write whatever is being held back, and return the result."""
         return self.read()
 
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Follow the feed, looking for files every `interval`; without one, stop when none is left."""
+    def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Follow any stream of source rows, one batch every `interval`; without one, stop when no row is left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            self.analysis.tables.feed(self.source, files_per_batch)
-            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_no: self.apply(batch, f"batch{batch_no}"))
             .start()
         )
 
+    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        """`follow` the files of the source table."""
+        return self.follow(self.analysis.tables.feed(self.source, files_per_batch), interval)
+
     def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
         """Process all files that are there now, and return the result."""
         self.start(files_per_batch=files_per_batch).awaitTermination()

@@ -1,7 +1,7 @@
 """Broker dashboards and credit depletion."""
 
 from loadsweep.operators import brokers, depletion
-from tests.builders import analysis_of, at, attempt, execution, frame, job, sample, spec
+from tests.builders import MB, analysis_of, at, attempt, execution, frame, job, sample, spec
 from tests.support import tuples
 
 
@@ -20,6 +20,12 @@ def test_dashboards_reduce_each_broker_first_and_count_repeats_once(spark):
     ]
 
 
+def test_any_metric_can_be_rolled_up_to_a_series(spark):
+    rows = [sample(1, 0, 1), sample(1, 0, 1), sample(1, 100, 3), sample(2, 119, 6), sample(1, 120, 9)]
+    series = brokers.metric_series(frame(spark, "broker_metrics", rows), "BytesInPerSec", 120, "avg", "sum")
+    assert tuples(series, "period_start", "brokers", "value") == [(at(0), 2, 8 * MB), (at(120), 1, 9 * MB)]
+
+
 def test_an_even_or_missing_minute_ends_a_skew_episode(spark):
     gaps = {0: 2, 1: 4, 2: 1.5, 3: 2, 5: 2}
     rows = [sample(broker, 60 * minute, broker * gap) for minute, gap in gaps.items() for broker in (1, 2)]

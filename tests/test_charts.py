@@ -66,6 +66,11 @@ def test_the_nearest_tick_moves_onto_each_series_end(configs):
     assert ticks.where("num_groups = 2").isEmpty()
 
 
+def test_a_layout_needs_its_keys():
+    with pytest.raises(ValueError, match="num_groups"):
+        LAYOUT.check(["requested_mb_per_sec"])
+
+
 def test_a_key_cannot_play_two_parts():
     with pytest.raises(ValueError, match="only one"):
         charts.ChartLayout(row_keys=["acks"])

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from loadsweep.analysis import Analysis
 from loadsweep.frames import derive
 from loadsweep.operators import bottlenecks, brokers, configurations, log_store, models, pooled_latency
-from loadsweep.queries import insights, sweeps
+from loadsweep.queries import control, insights, sweeps
 from tests.builders import frame, full_report
 from tests.support import assert_same_rows, tuples
 
@@ -168,6 +169,15 @@ def test_forecasts_take_unknown_values_and_are_null_only_without_history(past_an
         assert latency is None
 
 
+def test_pending_tests_are_forecast_to_saturate_more_often_as_their_load_rises(spark, data_dir):
+    forecast = insights.pending_test_forecast(spark, data_dir)
+    pending = control.sweep_progress(spark, data_dir).where("state = 'pending' AND requested_mb_per_sec > 0")
+    assert tuples(forecast, "execution_id", "ordinal") == tuples(pending, "execution_id", "ordinal")
+    by_load = forecast.groupBy("execution_id", "series_no", "requested_mb_per_sec").avg("probability")
+    for lower, higher in pairwise(tuples(by_load, "*")):
+        assert lower[:2] != higher[:2] or lower[3] <= higher[3]
+
+
 def test_bottlenecks_prefer_symptoms_that_are_new_in_their_series(spark):
     readings = [
         (0, 1, False, 60, 0, 0, 0),

@@ -46,7 +46,7 @@ def test_queries_stay_in_the_jvm_join_on_keys_and_read_the_log_store_once(
     assert not re.search(NEVER, whole_plan)
     assert whole_plan.count("log_lines.parquet") <= 1
 
-    # Pruning nested fields through several generators can leave a plan with dangling references.
+    # Pruning nested fields through several generators can leave a plan that names columns it no longer has.
     session.conf.set("spark.sql.planChangeValidation", "true")
     for columns in (result.columns, [], result.columns[-1:]):
         assert plan_of(result.select(columns), capsys)

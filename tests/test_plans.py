@@ -92,9 +92,9 @@ def test_workers_are_producers_first_then_one_group_after_another(spark):
 def test_topic_names_decode_to_their_option_positions(spark):
     plan = sweeps(spark, spec({"_num_producers": [1, 2, 3], **PARAMETERS, "num_producers": [1, 2]})).plan
     named = sweep.topic_names(plan).join(plan, list(sweep.PLAN_KEY))
-    decoded = ", ".join(topics.decode_position("topic_name", key) for key in PARAMETERS)
+    decoded = topics.decode_positions("topic_name", list(PARAMETERS))
     assert named.where(
-        f"array({decoded}) = slice(test_index, 2, 8) AND {topics.is_managed('topic_name')}"
+        f"{decoded} = slice(test_index, 2, 8) AND {topics.is_managed('topic_name')}"
     ).count() == 12
 
 
@@ -154,7 +154,7 @@ def test_local_loads_round_down_also_below_zero(spark):
 def test_rehearsal_logs_are_complete_and_parse_back_to_their_plan(spark, model, latencies):
     analysis = runs(spark, spec_with(cluster_throughput_mb_per_sec=[16], num_producers=[6]))
     planned = local.workers(analysis.local_plan)
-    files = rehearsal.log_files(planned, model).selectExpr("*", "current_timestamp() AS modified_at")
+    files = rehearsal.log_files(planned, model)
     percentiles = [f"avg_latency_ms_{name}" for name in ("p50", "p95", "p99", "p999")]
     [result] = tuples(
         worker_files.local_results(files),

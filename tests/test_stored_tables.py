@@ -1,5 +1,7 @@
 """Tables that are kept current in atomic steps."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -35,16 +37,19 @@ def test_a_step_that_fails_midway_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read(), "*") == [(1, "a"), (2, "b")]
 
 
-def test_snapshots_bound_what_readers_open(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=3)
-    for n in range(6):
-        table.replace(
-            f"step{n}", table.read() if n else None, pairs(spark, (0, "kept"), (1, str(n)), (10 + n, "brief"))
-        )
+def test_merging_keeps_the_rows_and_bounds_what_readers_open(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], folders_per_merge=2)
+    for n in range(7):
+        rows = pairs(spark, (0, "kept"), (1, str(n)), (10 + n, "brief"))
+        table.replace(f"step{n}", table.read() if n else None, rows)
     reopened = KeyedTable(spark, str(tmp_path), ["k"])
-    assert tuples(reopened.read(), "*") == [(0, "kept"), (1, "5"), (15, "brief")]
-    assert reopened.labels == [f"step{n}" for n in range(6)]
-    assert len({path.rpartition("/")[0] for path in reopened.read().inputFiles()}) <= 3
+    assert tuples(reopened.read(), "*") == [(0, "kept"), (1, "6"), (16, "brief")]
+    assert reopened.labels == [f"step{n}" for n in range(7)]
+    opened = {Path(path).parent.name for path in reopened.read().inputFiles()}
+    assert len(opened) == 3
+    assert {folder.name for folder in tmp_path.iterdir()} - opened == {
+        Path(path).name for path in reopened.superseded_folders
+    }
 
 
 def test_a_label_cannot_lead_out_of_the_folder(spark, tmp_path):
