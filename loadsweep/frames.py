@@ -31,7 +31,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> Dat
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a `table` with one row per key. Null matches null.
+    """Join `rows`, in which one key may be very frequent, to a `table` with few rows per key. Null matches null.
 
     Spark splits a hot key only if both sides come straight from a shuffle, which a table that was
     just grouped by `keys` does not. The null-safe comparison is a different join key to Spark, so

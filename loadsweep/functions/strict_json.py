@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def parse(text: str) -> str:
-    """`text` as a variant; null unless all of it is one JSON value with unique keys.
+    """`text` as a variant; null unless all of it is one JSON value.
 
     Spark stops reading after the first value. To notice what follows it, the text is parsed as
     the first element of an array whose second element must come out as the text's own hash.

@@ -19,16 +19,21 @@ _STEM = r"\Atest-id-\d++--throughput-series-id-\d++"
 # One or more `--NAME-POSITION` parts. A name may contain anything, so no repetition is needed,
 # and nested repetition would take exponential time on near misses.
 _PARTS = r"--\S+-\d++"
+# What surrounds the name in a single part.
+_PART_START, _PART_END = r"--(?<=\d--)", r"-(\d++)(?=--|\z)"
 
 
 def _stem(test_id: str, series_id: str) -> str:
     return f"concat('test-id-', {test_id}, '--throughput-series-id-', {series_id})"
 
 
+def _short_name(key: str) -> str:
+    return f"left(regexp_replace({key}, '{_FORBIDDEN_CHARACTER}', '-'), {_SHORT_NAME_LENGTH})"
+
+
 def encode(test_id: str, series_id: str, keys: str, positions: str) -> str:
     """The topic of a test, from the arrays of its spec's keys and its option positions."""
-    short_name = f"left(regexp_replace(key, '{_FORBIDDEN_CHARACTER}', '-'), {_SHORT_NAME_LENGTH})"
-    parts = f"zip_with({keys}, {positions}, (key, position) -> concat({short_name}, '-', position))"
+    parts = f"zip_with({keys}, {positions}, (key, position) -> concat({_short_name('key')}, '-', position))"
     return f"concat_ws('--', {_stem(test_id, series_id)}, {parts})"
 
 
@@ -55,13 +60,19 @@ def decode_series_id(topic: str) -> str:
 def decode_positions(topic: str, keys: Sequence[str]) -> str:
     """For each spec key in `keys`, the option position that a test topic first gives for it, or null."""
     short_names = [re.sub(_FORBIDDEN_CHARACTER, "-", key)[:_SHORT_NAME_LENGTH] for key in keys]
-    part = rf"--(?<=\d--)({'|'.join(short_names)})-(\d++)(?=--|\z)"
+    part = f"{_PART_START}({'|'.join(short_names)}){_PART_END}"
     found = f"struct({all_matches(topic, part, 1)} AS names, {all_matches(topic, part, 2)} AS positions)"
     position = "try_cast(get(found.positions, int(array_position(found.names, name)) - 1) AS int)"
     wanted = f"array({', '.join(map(literal, short_names))})"
     return f"flatten(transform(array({found}), found -> transform({wanted}, name -> {position})))"
 
 
+def decode_position(topic: str, key: str) -> str:
+    """Like `decode_positions` for one key, which is an expression and so may differ from row to row."""
+    part = f"concat({literal(_PART_START)}, {_short_name(key)}, {literal(_PART_END)})"
+    return f"try_cast(get(regexp_extract_all({topic}, {part}, 1), 0) AS int)"
+
+
 def is_managed(topic: str) -> str:
     """Whether the test rig made the topic, so that its clean-up step may delete it."""
     return matches(topic, rf"{_STEM}(?:{_PARTS}|{DEPLETION_SUFFIX})\z")

@@ -43,7 +43,7 @@ def report_campaigns(files: DataFrame, output_dir: str, baseline_mb: float = fla
 def report_campaign_folders(
     spark: SparkSession, results_dir: str, output_dir: str, baseline_mb: float = flavors.BASELINE_MB
 ) -> None:
-    """Summarise and compare folders of `FLAVOR-results.json` files; see `report_campaigns`."""
+    """Summarise and compare folders of `FLAVOR-results.json` files."""
     report_campaigns(folders.read_result_files(spark, results_dir), output_dir, baseline_mb)
 
 

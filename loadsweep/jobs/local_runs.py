@@ -61,7 +61,7 @@ def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first"
 def process_results_folder(
     spark: SparkSession, results_dir: str, output_dir: str, pick: str = "first", containers: bool = False
 ) -> bool:
-    """Process a folder of worker logs into one row per test; see `process_log_files`."""
+    """Process a folder of worker logs into one row per test."""
     return process_log_files(folders.read_log_files(spark, results_dir), output_dir, pick, containers)
 
 
@@ -95,6 +95,6 @@ def report_suite_folders(
     pick: str = "first",
     baseline_mb: float = flavors.BASELINE_MB,
 ) -> None:
-    """Compare cluster sizes from folders `SUITE/FLAVOR` of worker logs; see `report_suites`."""
+    """Compare cluster sizes from folders `SUITE/FLAVOR` of worker logs."""
     log_files = folders.read_log_files(spark, results_dir)
     report_suites(folders.flavor_runs(log_files), log_files, output_dir, pick, baseline_mb)

@@ -143,7 +143,8 @@ def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
     stored = KeyedTable(tables.spark, Output(output_dir).path("executions"), ["execution_id"])
     stored.replace("copy", None, tables["executions"])
     updates = tables["execution_updates"]
-    described = stored.read().join(updates.select("execution_id").distinct(), "execution_id", "left_semi")
+    updated_ids = updates.select("execution_id").distinct()
+    described = stored.read(lambda rows: rows.join(updated_ids, "execution_id", "left_semi"))
     stored.replace(
         f"updates-{uuid.uuid4().hex}", described, executions.apply_updates(described, updates).drop("change")
     )

@@ -130,24 +130,42 @@ def cluster_dashboard(broker_metrics: DataFrame) -> DataFrame:
     )
 
 
+def _join_adjacent(stretches: DataFrame, within: str) -> DataFrame:
+    """Merge a cluster's stretches of minutes that follow on each other and agree in the expression `within`.
+
+    Along an unbroken chain, the end of a stretch and the total length so far rise together.
+    """
+    length_so_far = "sum(minutes) OVER (PARTITION BY cluster_name, part ORDER BY first_minute)"
+    chained = derive(derive(stretches, part=within), chain=f"first_minute + minutes - {length_so_far}")
+    return summarize(
+        chained,
+        ["cluster_name", "part", "chain"],
+        first_minute="min(first_minute)",
+        minutes="sum(minutes)",
+        peak_stddev="max(peak_stddev)",
+    )
+
+
 def skew_episodes(broker_metrics: DataFrame, limit_mb: float = SKEW_LIMIT_MB) -> DataFrame:
-    """The longest runs of consecutive minutes in which a cluster's incoming load was uneven."""
+    """The longest runs of consecutive minutes in which a cluster's incoming load was uneven.
+
+    Runs are found day by day. Only those that touch midnight meet their cluster's other days.
+    """
     intake = _broker_minutes(broker_metrics, {"bytes_in": _BROKER_SERIES["bytes_in"]})
-    spread = summarize(intake, _CLUSTER_MINUTE, mb_stddev=megabytes("stddev_pop(bytes_in)"))
-    # Minute and rank rise together within a run. A cluster has at most one row per minute of the
-    # calendar here, however many samples it sends, which bounds the window.
-    rank = "row_number() OVER (PARTITION BY cluster_name ORDER BY minute_ts)"
-    runs = derive(
-        spread.where(f"mb_stddev > {limit_mb}"), run=f"{clock.period_no('minute_ts', clock.MINUTE)} - {rank}"
+    spread = summarize(intake, _CLUSTER_MINUTE, peak_stddev=megabytes("stddev_pop(bytes_in)"))
+    skewed = derive(
+        spread.where(f"peak_stddev > {limit_mb}"), first_minute=clock.period_no("minute_ts", clock.MINUTE), minutes="1"
+    )
+    day = clock.DAY // clock.MINUTE
+    daily = _join_adjacent(skewed, within=f"floor(first_minute / {day})")
+    touches_midnight = f"first_minute % {day} = 0 OR (first_minute + minutes) % {day} = 0"
+    return _join_adjacent(daily, within=f"IF({touches_midnight}, NULL, first_minute)").selectExpr(
+        "cluster_name",
+        f"timestamp_seconds(first_minute * {clock.MINUTE}) AS start_ts",
+        f"timestamp_seconds((first_minute + minutes) * {clock.MINUTE}) AS end_ts",
+        "minutes AS skewed_minutes",
+        "peak_stddev",
     )
-    return summarize(
-        runs,
-        ["cluster_name", "run"],
-        start_ts="min(minute_ts)",
-        end_ts=clock.plus_seconds("max(minute_ts)", clock.MINUTE),
-        skewed_minutes="count(*)",
-        peak_stddev="max(mb_stddev)",
-    ).drop("run")
 
 
 def metric_quantiles(broker_metrics: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ class ChartLayout:
 
     def check(self, configuration_keys: Sequence[str]) -> None:
         """Raise unless configurations that are grouped by these keys can be placed in this layout."""
-        known = {*configuration_keys, *client_props.PRODUCER_SETTINGS, "brokers", "brokers_type_numeric"}
+        settings = client_props.PRODUCER_SETTINGS if "producer_props" in configuration_keys else ()
+        known = {*configuration_keys, *settings, "brokers", "brokers_type_numeric"}
         missing = [key for key in (*self.series_keys, "requested_mb_per_sec") if key not in known]
         if missing:
             raise ValueError(f"the charts need keys that are unknown or ignored: {', '.join(missing)}")
@@ -74,15 +75,16 @@ DEFAULT_LAYOUT = ChartLayout()
 
 
 def _with_settings(configs: DataFrame) -> DataFrame:
-    """Make the common producer settings available as layout keys."""
-    props = "producer_props" if "producer_props" in configs.columns else "string(NULL)"
-    return derive(configs, **client_props.producer_settings(props))
+    """Make the common producer settings available as layout keys, unless their text was ignored."""
+    if "producer_props" not in configs.columns:
+        return configs
+    return derive(configs, **client_props.producer_settings("producer_props"))
 
 
-def _caption(values: Mapping[str, str], separator: str = ", ") -> str:
-    """`name=value` for each value that is known."""
-    parts = [f"concat('{name}=', {value})" for name, value in values.items()]
-    return f"nullif(concat_ws({', '.join([literal(separator), *parts])}), '')"
+def _caption(values: Mapping[str, str]) -> str:
+    """`name=value` for each value that is known; null if none is."""
+    parts = ", ".join(f"concat('{name}=', {value})" for name, value in values.items())
+    return f"nullif(concat_ws(', ', {parts or 'NULL'}), '')"
 
 
 def _tidy(text: str) -> str:
@@ -149,12 +151,13 @@ def series(
 
 def titles(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The title of each chart. A key on which its configurations differ reads `mixed`; ignored keys are left out."""
-    title_keys = [key for key in layout.title_keys if key in (*configs.columns, *client_props.PRODUCER_SETTINGS)]
+    described = _with_settings(configs)
+    title_keys = [key for key in layout.title_keys if key in described.columns]
     shared = {
         f"title_{key}": f"IF(min({key}) <=> max({key}) AND count({key}) IN (0, count(*)), string(min({key})), 'mixed')"
         for key in title_keys
     }
-    cells = summarize(_with_settings(configs), layout.cell_keys, configurations="count(*)", **shared)
+    cells = summarize(described, layout.cell_keys, configurations="count(*)", **shared)
     title_lines = [
         _caption({key: f"title_{key}" for key in title_keys}),
         _caption({key: key for key in layout.row_keys}),

@@ -7,15 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from loadsweep.frames import derive, summarize
-from loadsweep.functions import stacks
+from loadsweep.functions import client_props, stacks
 from loadsweep.plans.specs import OPTION_COLUMNS
 
 Measure = tuple[str, str]
 Condition = Column | str
 
 # Everything that describes a test, and the parts that do not make it a different configuration.
-PARAMETERS = (*OPTION_COLUMNS, *stacks.CLUSTER_PROPERTIES, "stack_name", "execution_id", "test_id", "series_id")
-DEFAULT_IGNORED = ("duration_sec", "cluster_id", "stack_name", "execution_id", "test_id", "series_id")
+# Single producer settings need to count only when their whole text, `producer_props`, is ignored.
+_IDS = ("stack_name", "execution_id", "test_id", "series_id")
+PARAMETERS = (*OPTION_COLUMNS, *stacks.CLUSTER_PROPERTIES, *client_props.PRODUCER_SETTINGS, *_IDS)
+DEFAULT_IGNORED = ("duration_sec", "cluster_id", *client_props.PRODUCER_SETTINGS, *_IDS)
 
 STATISTICS = {"sum": "sum", "min": "min", "max": "max", "mean": "avg", "stdev": "stddev_samp", "variance": "var_samp"}
 
@@ -35,7 +37,7 @@ CONSUMER_STATISTICS = (
     *_TIMING,
 )
 
-BROKERS_LABEL = "concat(num_brokers, ' ', broker_type)"
+_BROKERS_LABEL = "concat(num_brokers, ' ', broker_type)"
 
 
 def configuration_keys(ignored: Sequence[str] = DEFAULT_IGNORED) -> list[str]:
@@ -78,7 +80,8 @@ def _per_configuration(
 ) -> DataFrame:
     """Aggregate by configuration. Labels and ratios see an ignored parameter as its representative's."""
     keys = configuration_keys(ignored)
-    groups = aggregate_workers(stats, keys, measures, shown=ignored)
+    described = derive(stats, **client_props.producer_settings("producer_props"))
+    groups = aggregate_workers(described, keys, measures, shown=ignored)
     return groups.selectExpr(*keys, *labels, *(f"{column}_{name}" for column, name in measures), *ratios)
 
 
@@ -89,7 +92,7 @@ def producer_config_stats(producers: DataFrame, ignored: Sequence[str] = DEFAULT
         producers,
         ignored,
         PRODUCER_STATISTICS,
-        labels=[f"{BROKERS_LABEL} AS brokers", f"{stacks.size_rank('broker_type')} AS brokers_type_numeric"],
+        labels=[f"{_BROKERS_LABEL} AS brokers", f"{stacks.size_rank('broker_type')} AS brokers_type_numeric"],
         ratios=[
             "workers / num_producers AS num_tests",
             f"IF(requested_mb_per_sec > 0, {slowest_share}, NULL) AS sent_div_requested_mb_per_sec",
@@ -103,7 +106,7 @@ def consumer_config_stats(consumers: DataFrame, ignored: Sequence[str] = DEFAULT
         consumers,
         ignored,
         CONSUMER_STATISTICS,
-        labels=[f"{BROKERS_LABEL} AS brokers"],
+        labels=[f"{_BROKERS_LABEL} AS brokers"],
         ratios=["try_divide(workers, bigint(num_groups) * group_size) AS num_tests"],
     )
 

@@ -186,7 +186,10 @@ def consumer_group_balance(
         producers="count(*)",
         sent_records="sum(sent_records)",
     )
-    readers = derive(attempts.where("idx >= num_producers"), consumer_group="int((idx - num_producers) div group_size)")
+    readers = derive(
+        attempts.where("idx >= num_producers"),
+        consumer_group="try_cast((bigint(idx) - num_producers) div group_size AS int)",
+    )
     read = summarize(
         readers.join(consumers.select(*stream, "consumed_records", "records_lag_max"), stream),
         ["job_id", "consumer_group", "num_producers", "group_size"],

@@ -14,11 +14,13 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, summarize
-from loadsweep.operators.configurations import BROKERS_LABEL, DEFAULT_IGNORED, configuration_keys
+from loadsweep.frames import derive, look_up, summarize
+from loadsweep.functions.numbers import is_finite
+from loadsweep.session import materialize
 
 # The share of a producer's records at or below each reported latency.
 PERCENTILE_SHARES = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p999": 0.999}
+_REPORTED = [f"latency_ms_{name}" for name in (*PERCENTILE_SHARES, "max")]
 
 # Latencies are placed on a logarithmic scale in steps of 0.1 %. All that is sorted per
 # configuration is its distinct steps, of which there are 15,000 up to a latency of an hour.
@@ -27,67 +29,69 @@ _ROUNDING_SLACK = 1e-9
 
 
 def _density_changes(producers: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per configuration and step: the records exactly there, and the change in records per step."""
-    reported = [f"latency_ms_{name}" for name in (*PERCENTILE_SHARES, "max")]
+    """Per group and step: the records that lie exactly there, and the change in records per step."""
     # A summary gives no minimum; the lower half is taken to start at half the median.
-    knots = ["latency_ms_p50 / 2", *(f"greatest(0, {', '.join(reported[: n + 1])})" for n in range(len(reported)))]
-    steps = {f"knot_{n}": f"bigint(rint(log1p({knot}) * {_STEPS_PER_LOG_UNIT}))" for n, knot in enumerate(knots)}
+    rising = (f"greatest(0, {', '.join(_REPORTED[: n + 1])})" for n in range(len(_REPORTED)))
+    knots = [f"rint(log1p({latency}) * {_STEPS_PER_LOG_UNIT})" for latency in ("latency_ms_p50 / 2", *rising)]
+    shares = [upper - lower for lower, upper in pairwise([0, *PERCENTILE_SHARES.values(), 1])]
     segments = ", ".join(
-        f"struct(knot_{n} AS low, knot_{n + 1} AS high, sent_records * {upper - lower}D AS records, {n} AS segment_no)"
-        for n, (lower, upper) in enumerate(pairwise([0, *PERCENTILE_SHARES.values(), 1]))
+        f"struct({low} AS low, {high} AS high, sent_records * {share}D AS records)"
+        for (low, high), share in zip(pairwise(knots), shares, strict=True)
     )
-    ends = (
-        derive(producers, **steps)
-        .selectExpr(*keys, "sent_records", *reported, f"inline(array({segments}))")
-        .selectExpr("*", "stack(2, low, 1, high, -1) AS (step, direction)")
+    ends = producers.selectExpr(*keys, f"inline(array({segments}))").selectExpr(
+        "*", "stack(2, low, 1, high, -1) AS (step, direction)"
     )
-    once_per_producer = "FILTER (WHERE segment_no = 0 AND direction = 1)"
     return summarize(
         ends,
         [*keys, "step"],
         records_here="sum(IF(high = low AND direction = 1, records, 0))",
         density_change="sum(IF(high = low, 0, direction * records / (high - low)))",
-        producers=f"count(*) {once_per_producer}",
-        sent_records=f"sum(sent_records) {once_per_producer}",
-        **{
-            f"{name}_{statistic}": f"{statistic}(latency_ms_{name}) {once_per_producer}"
-            for name in PERCENTILE_SHARES
-            for statistic in ("min", "max", "sum")
-        },
-        latency_ms_max="max(latency_ms_max)",
     )
 
 
-def pooled_percentiles(producers: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED) -> DataFrame:
-    """Per configuration, `pooled_p50` to `pooled_p999` next to the plain means `mean_p50` to `mean_p999`.
-
-    A pooled percentile always lies between the least and the greatest that a producer reported,
-    so a lone producer's come back unchanged. Producers that sent nothing are left out.
-    """
-    keys = configuration_keys(ignored)
+def _mixture_percentiles(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the records step by step, and note the latency at which each share of them is reached."""
     whole = f"PARTITION BY {', '.join(keys)}"
     ordered = f"{whole} ORDER BY step"
-    densities = derive(
-        _density_changes(producers.where("sent_records > 0"), keys),
+    stretches = derive(
+        changes,
         density=f"greatest(0, sum(density_change) OVER ({ordered}))",
         width=f"coalesce(lead(step) OVER ({ordered}) - step, 0)",
-        total=f"sum(sent_records) OVER ({whole})",
     )
-    swept = derive(densities, reached=f"sum(records_here + density * width) OVER ({ordered})")
+    records = "sum(records_here + density * width)"
+    swept = derive(stretches, reached=f"{records} OVER ({ordered})", total=f"{records} OVER ({whole})")
 
-    def pooled(name: str, share: float) -> str:
-        overshoot = f"coalesce(try_divide(reached - {share} * total, density), width)"
-        crossing = f"step + width - greatest(0, least(width, {overshoot}))"
+    def latency_at(share: float) -> str:
+        steps_too_far = f"coalesce(try_divide(reached - {share} * total, density), width)"
+        crossing = f"step + width - greatest(0, least(width, {steps_too_far}))"
         first_crossing = f"min({crossing}) FILTER (WHERE reached >= {share - _ROUNDING_SLACK}D * total)"
-        return f"greatest(min({name}_min), least(max({name}_max), expm1({first_crossing} / {_STEPS_PER_LOG_UNIT})))"
+        return f"round(expm1({first_crossing} / {_STEPS_PER_LOG_UNIT}), 3)"
+
+    return summarize(swept, keys, **{f"pooled_{name}": latency_at(share) for name, share in PERCENTILE_SHARES.items()})
 
-    percentiles = summarize(
-        swept,
+
+def pooled_percentiles(producers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per `keys`, `pooled_p50` to `pooled_p999` next to the plain means `mean_p50` to `mean_p999`.
+
+    A pooled percentile always lies between the least and the greatest that a producer reported,
+    so a lone producer's come back unchanged. Producers that sent nothing are left out.
+    """
+    figures = ["sent_records", *_REPORTED]
+    is_usable = "sent_records > 0 AND " + is_finite(f"greatest({', '.join(figures)})")
+    summaries = materialize(producers.select(*keys, *figures)).where(is_usable)
+    reported = summarize(
+        summaries,
         keys,
-        producers="sum(producers)",
+        producers="count(*)",
         sent_records="sum(sent_records)",
-        **{f"pooled_{name}": f"round({pooled(name, share)}, 3)" for name, share in PERCENTILE_SHARES.items()},
         latency_ms_max="max(latency_ms_max)",
-        **{f"mean_{name}": f"sum({name}_sum) / sum(producers)" for name in PERCENTILE_SHARES},
+        **{f"{of}_{name}": f"{of}(latency_ms_{name})" for name in PERCENTILE_SHARES for of in ("min", "max", "mean")},
+    )
+    return look_up(reported, _mixture_percentiles(_density_changes(summaries, keys), keys), keys).selectExpr(
+        *keys,
+        "producers",
+        "sent_records",
+        *(f"greatest(min_{name}, least(max_{name}, pooled_{name})) AS pooled_{name}" for name in PERCENTILE_SHARES),
+        "latency_ms_max",
+        *(f"mean_{name}" for name in PERCENTILE_SHARES),
     )
-    return derive(percentiles, brokers=BROKERS_LABEL) if {"num_brokers", "broker_type"} <= set(keys) else percentiles

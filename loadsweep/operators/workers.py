@@ -16,7 +16,14 @@ from loadsweep.functions.numbers import megabytes
 from loadsweep.functions.text import contains
 from loadsweep.operators.execution_logs import assign_to_executions, relevant_lines
 from loadsweep.operators.executions import CLUSTER_COLUMNS
-from loadsweep.plans.specs import OPTION_COLUMNS, STANDARD_KEYS, TYPED_LISTS, chosen_options, valid_options
+from loadsweep.plans.specs import (
+    OPTION_COLUMNS,
+    STANDARD_KEYS,
+    TYPED_LISTS,
+    chosen_options,
+    extra_options,
+    valid_options,
+)
 
 STREAM_KEY = ("execution_id", "log_stream")
 
@@ -124,6 +131,17 @@ def worker_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
     return decoded.select(*STREAM_KEY, "role", "test_id", "series_id", "start_ts", *OPTION_COLUMNS)
 
 
+def extra_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
+    """For each key that a spec adds to the standard ones, the option that each worker's topic points at."""
+    on_test_topics = streams.selectExpr(*STREAM_KEY, "header.topic").where(topics.is_test_topic("topic"))
+    located = derive_once(
+        on_test_topics.join(extra_options(specs), "execution_id"), option_no=topics.decode_position("topic", "spec_key")
+    )
+    return located.where("option_no < size(options)").selectExpr(
+        *STREAM_KEY, "spec_key", "option_no", "options[option_no] AS option_json"
+    )
+
+
 def producer_stats(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per producer whose last line is a summary, with its test's options.
 

@@ -113,10 +113,13 @@ def read_specs(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     specs = derive(
         _documents(executions, carried),
         option_lists=strict_json.field("document", PARAMETERS_PATH, OPTION_LISTS_TYPE),
-        # A variant sorts its keys, so their written order has to come from the text.
-        grid_keys=f"json_object_keys(get_json_object(input, '$.{PARAMETERS_PATH}'))",
     )
-    return check_options(specs, option_readers()).drop("input")
+    # A variant sorts its keys, so their written order has to come from the text.
+    written_keys = f"json_object_keys(get_json_object(input, '$.{PARAMETERS_PATH}'))"
+    ordered = derive(
+        specs, grid_keys=f"array_intersect(concat({written_keys}, map_keys(option_lists)), map_keys(option_lists))"
+    )
+    return check_options(ordered, option_readers()).drop("input")
 
 
 def valid_options(specs: DataFrame) -> DataFrame:
@@ -129,6 +132,13 @@ def valid_grids(specs: DataFrame) -> DataFrame:
     return _with_grid(specs.where("problem IS NULL")).drop(*_WORKING_COLUMNS)
 
 
+def extra_options(specs: DataFrame) -> DataFrame:
+    """One row per valid spec and `spec_key` beyond the standard ones, with its `options` as JSON texts."""
+    lists = specs.where("problem IS NULL").selectExpr("execution_id", "explode(option_lists) AS (spec_key, options)")
+    extra = lists.where(~lists["spec_key"].isin(*STANDARD_KEYS))
+    return derive(extra, options="transform(options, option -> to_json(option))")
+
+
 def validation_report(specs: DataFrame) -> DataFrame:
     """Whether each spec is valid; if so its number of tests and whether it depletes credits first."""
     depletes = strict_json.is_set(strict_json.field("document", _DEPLETION_PATH))

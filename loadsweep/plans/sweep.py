@@ -19,15 +19,18 @@ UNLIMITED_RECORDS = 2147483647
 _WORKER_COUNT = "num_producers + bigint(num_groups) * group_size"
 
 
-def _with_options(tests: DataFrame) -> DataFrame:
-    """Look up the options at `test_index`; a key outside the grid stays at its first option."""
-    return derive(tests, **chosen_options(lambda key: f"IF({key}_no < 0, 0, get(test_index, {key}_no))"))
+def decode_ordinals(tests: DataFrame) -> DataFrame:
+    """Give rows that hold a grid and an `ordinal` their option columns and `test_index`.
+
+    A key outside the grid stays at its first option.
+    """
 
+    def position(key: str) -> str:
+        return f"IF({key}_no < 0, 0, int(ordinal div strides[{key}_no] % option_counts[{key}_no]))"
 
-def decode_ordinals(tests: DataFrame) -> DataFrame:
-    """Give rows that hold a grid and an `ordinal` their `test_index` and option columns."""
+    # The options are picked first, so that their lists are gone before the lambda makes Spark copy each row.
     index = "zip_with(strides, option_counts, (stride, count) -> int(ordinal div stride % count))"
-    return _with_options(derive_once(tests, test_index=index))
+    return derive_once(derive(tests, **chosen_options(position)), test_index=index)
 
 
 def enumerate_tests(grids: DataFrame, spec_id: str) -> DataFrame:
@@ -53,11 +56,12 @@ def locate(tests: DataFrame, specs: DataFrame) -> DataFrame:
     """
     in_range = "zip_with(test_index, option_counts, (position, count) -> position >= 0 AND position < count)"
     offsets = "zip_with(test_index, strides, (position, stride) -> position * stride)"
-    planned = tests.join(valid_grids(specs), "execution_id").where(
-        f"plan_size IS NOT NULL AND forall({in_range}, fits -> fits)"
+    chosen = derive(tests.join(valid_grids(specs), "execution_id"), **chosen_options("get(test_index, {}_no)".format))
+    is_planned = f"plan_size IS NOT NULL AND forall({in_range}, fits -> fits)"
+    placed = derive_once(
+        chosen, ordinal=f"IF({is_planned}, aggregate({offsets}, 0L, (sum, offset) -> sum + offset), NULL)"
     )
-    placed = derive(planned, ordinal=f"aggregate({offsets}, 0L, (total, offset) -> total + offset)")
-    return _with_series(_with_options(placed))
+    return _with_series(placed.where("ordinal IS NOT NULL"))
 
 
 def _with_load(plan: DataFrame) -> DataFrame:

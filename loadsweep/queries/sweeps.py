@@ -58,6 +58,12 @@ def worker_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.worker_params(analysis.streams, analysis.specs)
 
 
+def worker_extra_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's options for the keys that its spec adds to the standard ones, to group results by them."""
+    analysis = Analysis.of(spark, data_dir)
+    return workers.extra_params(analysis.streams, analysis.specs)
+
+
 def producer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and latency of each producer."""
     analysis = Analysis.of(spark, data_dir)
@@ -121,7 +127,8 @@ def top_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over all records of each configuration, next to the means of its producers' own."""
-    return pooled_latency.pooled_percentiles(Analysis.of(spark, data_dir).producers)
+    producers = Analysis.of(spark, data_dir).producers
+    return pooled_latency.pooled_percentiles(producers, configurations.configuration_keys())
 
 
 def chart_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the plans run well.
+# Settings that the operators count on, and that can be applied to a running session.
 TUNING = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Log text compresses so well that even a small file holds enough parsing for several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Of a key that a JSON object repeats, take the last value instead of rejecting the document.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A stream checkpoints in every batch; let Spark drop what is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and streams run the same plans over and over. These two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -24,8 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("loadsweep")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def tune(spark: SparkSession) -> None:

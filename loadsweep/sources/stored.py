@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +21,18 @@ from pyspark.sql.types import StructType
 from loadsweep.frames import derive, summarize
 from loadsweep.sources.filesystem import finished_writes
 
+Selection = Callable[[DataFrame], DataFrame]
+
 FOLDERS_PER_MERGE = 16
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
 
+def everything(rows: DataFrame) -> DataFrame:
+    """The selection that keeps all rows."""
+    return rows
+
+
 class _Folder(NamedTuple):
     """A subfolder `LAST-FIRST-RANDOM-LABEL` with the rows of the steps from `first` to `last`."""
 
@@ -78,9 +85,9 @@ class AppendTable:
             self._merge_if_due()
             self._write(self._next_step(), self._next_step(), label, rows)
 
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        return self._rows_of(self._current)
+    def read(self, select: Selection = everything) -> DataFrame:
+        """The table's rows, or those that `select` keeps."""
+        return self._rows_of(self._current, select)
 
     def read_step(self, label: str) -> DataFrame:
         """The rows that one step wrote."""
@@ -89,11 +96,11 @@ class AppendTable:
     def _next_step(self) -> int:
         return self._current[-1].last + 1 if self._current else 0
 
-    def _rows_of(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _rows_of(self, folders: Sequence[_Folder], select: Selection = everything) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self._path}")
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*(f"{self._path}/{folder.name}" for folder in folders))
+        return select(reader.parquet(*(f"{self._path}/{folder.name}" for folder in folders)))
 
     def _merge_if_due(self) -> None:
         newest = self._current[-self._folders_per_merge :]
@@ -125,9 +132,9 @@ class KeyedTable(AppendTable):
         super().__init__(spark, path, keys, folders_per_merge)
         self._keys = list(keys)
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        return super().read().where("NOT _deleted").drop("_step", "_deleted")
+    def read(self, select: Selection = everything) -> DataFrame:
+        """The table's current rows. `select` may look at the keys only, and is applied before any shuffle."""
+        return super().read(select).where("NOT _deleted").drop("_step", "_deleted")
 
     def replace(self, label: str, old: DataFrame | None, new: DataFrame) -> None:
         """Put `new` in place of `old`, a part of the current rows: insert, update and delete as needed."""
@@ -147,9 +154,9 @@ class KeyedTable(AppendTable):
     def _values(self, rows: DataFrame) -> str:
         return f"struct({', '.join(column for column in rows.columns if column not in self._keys)})"
 
-    def _rows_of(self, folders: Sequence[_Folder]) -> DataFrame:
+    def _rows_of(self, folders: Sequence[_Folder], select: Selection = everything) -> DataFrame:
         """Each key's latest change, deletions included."""
-        changes = super()._rows_of(folders)
+        changes = super()._rows_of(folders, select)
         if len(folders) == 1:
             return changes
         latest = summarize(changes, self._keys, _change=f"max_by({self._values(changes)}, _step)")

@@ -12,7 +12,8 @@ from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.brokers import BYTES_IN, BYTES_OUT, SKEW_LIMIT_MB, usable_samples
-from loadsweep.streaming.live_table import IncrementalTable, Selection
+from loadsweep.sources.stored import Selection
+from loadsweep.streaming.live_table import IncrementalTable
 
 logger = logging.getLogger(__name__)
 

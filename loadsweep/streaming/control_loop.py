@@ -53,7 +53,11 @@ class SaturationAlerts(_ClosingRecords):
 
 
 class DepletionWatch(IncrementalTable):
-    """The transitions of every credit depletion, as far as the samples so far show them."""
+    """The transitions of every credit depletion, as far as the samples so far show them.
+
+    Until samples show that a job has succeeded, its outcome is the one it would have without any
+    more of them: `aborted` or `timed_out`, at a time that may still lie ahead.
+    """
 
     source = "broker_metrics"
     scope = ("job_id",)

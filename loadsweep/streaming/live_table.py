@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadsweep.analysis import Analysis
 from loadsweep.frames import look_up
-from loadsweep.sources.stored import AppendTable, KeyedTable
-
-Selection = Callable[[DataFrame], DataFrame]
+from loadsweep.sources.stored import AppendTable, KeyedTable, Selection, everything
 
 
 class LiveTable(ABC):
@@ -95,7 +93,7 @@ class IncrementalTable(LiveTable):
     def affected_by(self, label: str) -> Selection:
         """Selects the scopes that the delivery `label` has evidence on."""
         if self.evidence.labels == [label]:
-            return lambda rows: rows
+            return everything
         touched = self.evidence.read_step(label).select(*self.scope).distinct()
         # Ids rise over time, so their range lets Parquet statistics skip most stored files.
         leading = self.scope[0]
@@ -105,8 +103,8 @@ class IncrementalTable(LiveTable):
 
     def refresh(self, label: str, select: Selection) -> None:
         """Recompute the selected scopes as one step of `results`."""
-        stored = select(self.results.read()) if self.results.labels else None
-        self.results.replace(label, stored, self.compute(select(self.evidence.read())))
+        stored = self.results.read(select) if self.results.labels else None
+        self.results.replace(label, stored, self.compute(self.evidence.read(select)))
 
     def all_evidence(self) -> DataFrame:
         """The evidence so far; no rows before the first delivery."""

@@ -37,12 +37,15 @@ class LogIngest(LiveTable):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         dated = derive(derive(batch, log_day=clock.utc_day("ts")), log_month="trunc(log_day, 'month')")
-        fresh = dated.distinct()
+        key = list(log_store.LINE_KEY)
+        fresh = dated.dropDuplicates(key)
         if exists(self.spark, self.path):
             days = [row.log_day for row in dated.select("log_day").distinct().collect()]
             months = sorted({day.replace(day=1) for day in days})
             same_days = self.lines().where(F.col("log_month").isin(months) & F.col("log_day").isin(days))
-            fresh = fresh.join(same_days, list(log_store.LINE_KEY), "left_anti")
+            # Probing the stored lines with the batch, which is usually small, spares them a shuffle.
+            known = same_days.join(fresh.select(key), key, "left_semi")
+            fresh = fresh.join(known, key, "left_anti")
         in_order = fresh.select(dated.columns).sortWithinPartitions("log_month", "log_day")
         in_order.write.mode("append").partitionBy("log_month").parquet(self.path)
 

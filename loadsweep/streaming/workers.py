@@ -63,7 +63,7 @@ class ProducerStats(IncrementalTable):
         A delivery is named after its quarter and its number of lines, so a quarter that has grown
         since it was last delivered is delivered again.
         """
-        arrivals = derive(log_lines, quarter=f"date_format({clock.utc_day('ingested_at')}, 'yyyyQQQ')")
+        arrivals = derive(log_lines, quarter=f"trunc({clock.utc_day('ingested_at')}, 'quarter')")
         deliveries = summarize(
             arrivals,
             ["quarter"],
@@ -73,5 +73,5 @@ class ProducerStats(IncrementalTable):
         )
         for quarter, lines, first, last in sorted(deliveries.collect()):
             batch = log_lines.where(f"ingested_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-            self.apply(batch, f"{quarter}-{lines}")
+            self.apply(batch, f"{quarter.year}Q{quarter.month // 3 + 1}-{lines}")
         return self.read()

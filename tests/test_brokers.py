@@ -36,6 +36,18 @@ def test_an_even_or_missing_minute_ends_a_skew_episode(spark):
     ]
 
 
+def test_a_skew_episode_runs_on_across_several_midnights(spark):
+    midnight = 12 * 60
+    minutes = [*range(midnight - 2, midnight + 1443), midnight + 2879, midnight + 4320]
+    rows = [sample(broker, 60 * minute, broker * 2) for minute in minutes for broker in (1, 2)]
+    episodes = brokers.skew_episodes(frame(spark, "broker_metrics", rows))
+    assert tuples(episodes, "start_ts", "skewed_minutes") == [
+        (at(60 * minutes[0]), 1445),
+        (at(60 * minutes[-2]), 1),
+        (at(60 * minutes[-1]), 1),
+    ]
+
+
 def depletions(spark, cases):
     """One depletion per (upper, lower, seconds until a worker stops), on a cluster that peaks in its second minute."""
 

@@ -9,7 +9,7 @@ import pytest
 
 from loadsweep.analysis import Analysis
 from loadsweep.frames import derive
-from loadsweep.operators import bottlenecks, brokers, configurations, log_store, models, pooled_latency
+from loadsweep.operators import bottlenecks, brokers, log_store, models, pooled_latency
 from loadsweep.queries import control, insights, sweeps
 from tests.builders import frame, full_report
 from tests.support import assert_same_rows, tuples
@@ -76,8 +76,7 @@ def test_distinct_workers_are_within_five_percent(spark):
 def pooled(spark, summaries):
     schema = """num_groups int, sent_records double, latency_ms_p50 double, latency_ms_p95 double,
         latency_ms_p99 double, latency_ms_p999 double, latency_ms_max double"""
-    ignored = [name for name in configurations.PARAMETERS if name != "num_groups"]
-    return pooled_latency.pooled_percentiles(frame(spark, schema, summaries), ignored)
+    return pooled_latency.pooled_percentiles(frame(spark, schema, summaries), ["num_groups"])
 
 
 def test_pooled_percentiles_are_near_those_of_the_pooled_records(spark):
@@ -91,7 +90,7 @@ def test_pooled_percentiles_are_near_those_of_the_pooled_records(spark):
     assert row.mean_p50 > 4 * truth[0]
 
 
-def test_pooling_copes_with_lone_flat_and_idle_producers(spark):
+def test_pooling_copes_with_lone_flat_idle_and_absurd_producers(spark):
     lone, flat, instant, idle = (10.0, 3, 9, 14, 28, 30), (30.0, 7, 7, 7, 7, 7), (70.0, 0, 0, 0, 0, 0), (
         0.0,
         50,
@@ -100,7 +99,9 @@ def test_pooling_copes_with_lone_flat_and_idle_producers(spark):
         50,
         50,
     )
-    result = pooled(spark, [(1, *lone), (1, *idle), (None, *flat), (None, *instant), (3, *idle)])
+    result = pooled(
+        spark, [(1, *lone), (1, *idle), (None, *flat), (None, *instant), (3, *idle), (3, *lone[:-1], math.inf)]
+    )
     assert tuples(result, "num_groups", "producers", "pooled_p50", "pooled_p95", "pooled_p99", "pooled_p999") == [
         (None, 2, 0, *[pytest.approx(7, rel=0.001)] * 3),
         (1, 1, 3, 9, 14, 28),

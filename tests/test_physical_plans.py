@@ -73,7 +73,7 @@ def test_a_hot_key_is_split_when_it_is_joined_to_its_own_total(session, capsys):
 
 
 def test_tuning_leaves_chosen_settings_alone(session):
-    chosen, left_open = TUNING
+    chosen, *_, left_open = TUNING
     session.conf.set(chosen, "false")
     tune(session)
     assert (session.conf.get(chosen), session.conf.get(left_open)) == ("false", TUNING[left_open])

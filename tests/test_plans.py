@@ -53,6 +53,12 @@ def test_the_first_written_key_varies_fastest_and_series_follow_the_throughput(s
     assert tuples(plan, "ordinal", "series_no", "requested_mb_per_sec", "replication_factor") == expected
 
 
+def test_a_repeated_key_keeps_its_first_place_and_its_last_options(spark):
+    text = spec().replace('"parameters": {', '"parameters": {"duration_sec": [1], "num_producers": "overridden",')
+    plan = sweeps(spark, text).plan
+    assert tuples(plan, "test_index", "duration_sec") == [([0] * 8, 60), ([0, 0, 1, 0, 0, 0, 0, 0], 60)]
+
+
 def test_locating_an_index_agrees_with_the_expanded_plan(spark):
     analysis = sweeps(spark, spec_with(num_producers=[1, 2, 3], duration_sec=[5, 6]))
     outside = frame(

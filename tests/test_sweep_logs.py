@@ -120,6 +120,17 @@ def test_every_other_stream_is_skipped_with_its_reason(mixed):
     )
 
 
+def test_keys_beyond_the_standard_ones_are_decoded_too(spark):
+    text = spec_with(**{"repeat.of (test)": ["a", {"b": 1}], "zone": [None]})
+    suffixes = {"both": "--repeat-of--test-1--zone-0", "out_of_range": "--zone-1", "neither": ""}
+    lines = [line(name, 1, command(on=topic() + suffix)) for name, suffix in suffixes.items()]
+    analysis = analysis_of(spark, executions=[execution(input=text)], log_lines=lines)
+    assert tuples(workers.extra_params(analysis.streams, analysis.specs).drop("execution_id"), "*") == [
+        ("both", "repeat.of (test)", 1, '{"b":1}'),
+        ("both", "zone", 0, "null"),
+    ]
+
+
 @pytest.fixture(scope="module")
 def two_durations(spark):
     later = execution(2, start_ts=at(4000), stop_ts=at(6000), input=spec_with(duration_sec=[120]))
@@ -140,8 +151,11 @@ def test_configurations_span_executions_and_use_the_slowest_producer(two_duratio
 
 
 def test_ignored_parameters_are_an_argument(two_durations):
-    configs = configurations.producer_config_stats(two_durations.producers, ignored=["test_id", "num_producers"])
-    assert tuples(configs, "duration_sec", "num_tests", "latency_ms_p99_mean") == [(60, 1, 15), (120, 0.5, 30)]
+    configs = configurations.producer_config_stats(two_durations.producers, ignored=["producer_props", "num_producers"])
+    assert tuples(configs, "duration_sec", "acks", "num_tests", "latency_ms_p99_mean") == [
+        (60, "all", 1, 15),
+        (120, "all", 0.5, 30),
+    ]
     with pytest.raises(ValueError, match="colour"):
         configurations.producer_config_stats(two_durations.producers, ignored=["colour"])
 
