@@ -41,9 +41,8 @@ def closing_records(log_lines: DataFrame) -> DataFrame:
     may_be_record = " OR ".join(contains("message", sign) for sign in ("_summary", "\\u00"))
     documents = derive_once(log_lines.where(may_be_record), record=strict_json.parse("message"))
     fields = derive_once(
-        documents, **{
-            name: strict_json.field("record", name, "string") for name in ("type", "test_summary", "error_count")
-        }
+        documents,
+        **{name: strict_json.field("record", name, "string") for name in ("type", "test_summary", "error_count")},
     )
     records = derive(
         fields.where("type = 'producer' AND test_summary IS NOT NULL AND error_count IS NOT NULL"),

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props
+from loadsweep.functions.numbers import is_finite
 from loadsweep.operators.facts import SERIES_KEY
 from loadsweep.session import materialize
 
@@ -31,21 +33,21 @@ PLANNED_COLUMNS = (
 )
 
 # Capacity and latency respond to products of these quantities, so the models take their logarithms.
-_QUANTITIES = {
-    "load": "requested_mb_per_sec",
-    "brokers": "num_brokers",
-    "replicas": "replication_factor",
-    "readers": "num_groups + 1L",
-    "copies_sent": "bigint(replication_factor) + num_groups",
-    "producers": "num_producers",
-    "partitions": "num_partitions",
-    "record_size": "record_size_byte",
-    "batch_size": "try_cast(batch_size AS int)",
-    "linger": "try_cast(linger_ms AS int) + 1L",
-}
-_CATEGORIES = ["broker_type", "in_cluster_encryption", "acks", "security_protocol"]
-# Hashing needs no list of categories, so it takes unseen values and any number of them.
-_CATEGORY_SLOTS = 256
+_QUANTITIES = (
+    "requested_mb_per_sec",
+    "num_brokers",
+    "replication_factor",
+    "num_groups + 1L",
+    "bigint(replication_factor) + num_groups",
+    "num_producers",
+    "num_partitions",
+    "record_size_byte",
+    "try_cast(batch_size AS int)",
+    "try_cast(linger_ms AS int) + 1L",
+)
+_CATEGORIES = ("broker_type", "in_cluster_encryption", "acks", "security_protocol")
+# The most frequent category values get a feature each; rarer and unseen ones count as the baseline.
+_CATEGORY_FEATURES = 1000
 _RIDGE = 1e-4
 _TOLERANCE = 1e-3
 
@@ -111,29 +113,41 @@ def stack_latency_effects(facts: DataFrame, passes: int = 10) -> DataFrame:
     return stacks.selectExpr("stack_name", "tests", "exp(effect) AS latency_factor")
 
 
-def _with_features(tests: DataFrame) -> DataFrame:
-    """Add a `features` vector made from `PLANNED_COLUMNS` alone. An unknown quantity sets a flag of its own."""
-    numeric = {}
-    for name, quantity in _QUANTITIES.items():
-        numeric[f"_log_{name}"] = f"coalesce(ln({quantity}), 0)"
-        numeric[f"_no_{name}"] = f"double(ln({quantity}) IS NULL)"
-    hasher = FeatureHasher(inputCols=_CATEGORIES, outputCol="_categories", numFeatures=_CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numeric, "_categories"], outputCol="features")
-    described = derive(derive(tests, **client_props.producer_settings("producer_props")), **numeric)
-    return assembler.transform(hasher.transform(described)).select(*tests.columns, "features")
+def _with_model_inputs(tests: DataFrame) -> DataFrame:
+    """Add `_numbers` and `_categories`, from `PLANNED_COLUMNS` alone. An unknown quantity sets a flag of its own."""
+    numbers = ", ".join(f"coalesce(ln({value}), 0), double(ln({value}) IS NULL)" for value in _QUANTITIES)
+    categories = ", ".join(f"concat_ws('=', '{name}', {name})" for name in _CATEGORIES)
+    described = derive(tests, **client_props.producer_settings("producer_props"))
+    return described.select(
+        *tests.columns,
+        array_to_vector(F.expr(f"array({numbers})")).alias("_numbers"),
+        F.expr(f"array({categories}) AS _categories"),
+    )
+
+
+def _predict(estimator: Estimator, labelled: DataFrame, planned: DataFrame) -> DataFrame:
+    """Fit `estimator` to the `label` of finished tests, and apply the model to planned ones."""
+    stages = [
+        CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=_CATEGORY_FEATURES),
+        VectorSizeHint(inputCol="_numbers", size=2 * len(_QUANTITIES), handleInvalid="optimistic"),
+        VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features"),
+        estimator,
+    ]
+    return Pipeline(stages=stages).fit(_with_model_inputs(labelled)).transform(_with_model_inputs(planned))
 
 
 def forecast_saturation(history: DataFrame, planned: DataFrame) -> DataFrame:
     """Add to `planned` tests the `probability` of saturation, learned from the finished tests in `history`.
 
-    The model is a logistic regression. Without any history the probability is null.
+    The model is a logistic regression. Without any history the probability is null. The history is
+    read several times, so it should be stored or checkpointed.
     """
     if history.isEmpty():
         return derive(planned, probability="double(NULL)")
-    examples = _with_features(history).selectExpr("features", "double(saturated) AS label")
-    model = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE).fit(examples)
+    estimator = LogisticRegression(family="binomial", regParam=_RIDGE, tol=_TOLERANCE)
+    predicted = _predict(estimator, derive(history, label="double(saturated)"), planned)
     probability = F.round(vector_to_array("probability")[1], _DECIMALS)
-    return model.transform(_with_features(planned)).select(*planned.columns, probability.alias("probability"))
+    return predicted.select(*planned.columns, probability.alias("probability"))
 
 
 def forecast_latency(history: DataFrame, planned: DataFrame) -> DataFrame:
@@ -142,13 +156,13 @@ def forecast_latency(history: DataFrame, planned: DataFrame) -> DataFrame:
     The model is a linear regression of log latency, held within the range of latencies in
     `history`. Without any healthy test in the history the prediction is null.
     """
-    healthy = derive(healthy_tests(history), label="ln(latency_ms_p99)")
+    healthy = derive(healthy_tests(history), label="ln(latency_ms_p99)").where(is_finite("label"))
     low, high = healthy.selectExpr("min(label)", "max(label)").first()
     if low is None:
         return derive(planned, predicted_ms="double(NULL)")
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_with_features(healthy))
+    predicted = _predict(LinearRegression(solver="normal", regParam=_RIDGE), healthy, planned)
     predicted_ms = f"exp(round(greatest({low}D, least({high}D, prediction)), {_DECIMALS}))"
-    return model.transform(_with_features(planned)).selectExpr(*planned.columns, f"{predicted_ms} AS predicted_ms")
+    return predicted.selectExpr(*planned.columns, f"{predicted_ms} AS predicted_ms")
 
 
 def _examples(facts: DataFrame) -> DataFrame:

@@ -12,7 +12,10 @@ from loadsweep.sources.tables import Tables
 
 
 def flavor_results_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per readable test of the archived result files."""
+    """One typed row per readable test of the archived result files.
+
+    `jobs.archives.report_campaign_folders` loads a folder of such files, and reports what it rejects.
+    """
     return Analysis.of(spark, data_dir).archived_results
 
 
@@ -22,12 +25,18 @@ def flavor_results_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per results file, the range and mean of throughput, median latency and tail latency."""
+    """Per results file, the range and mean of throughput, median latency and tail latency.
+
+    `jobs.archives.summarize_results` writes one JSON document per file.
+    """
     return result_files.summary(Analysis.of(spark, data_dir).archived_results)
 
 
 def result_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency and efficiency points of archived tests, with settings inferred from their numbers."""
+    """Latency and efficiency points of archived tests, with settings inferred from their numbers.
+
+    `jobs.archives.summarize_results` writes this table.
+    """
     return result_files.chart_points(Analysis.of(spark, data_dir).archived_results)
 
 
@@ -37,7 +46,10 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flavor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per campaign and flavor: nominal set-up, throughput, latency and scaling efficiency."""
+    """Per campaign and flavor: nominal set-up, throughput, latency and scaling efficiency.
+
+    `jobs.archives.compare_flavors` writes it, with the throughput and scaling chart tables.
+    """
     return Analysis.of(spark, data_dir).campaign_comparison
 
 
@@ -47,7 +59,10 @@ def flavor_scaling_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flavor_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's best flavor and its latency characteristics."""
+    """Each campaign's best flavor and its latency characteristics.
+
+    `jobs.archives.compare_flavors` writes them into one nested document per campaign.
+    """
     return flavors.recommendations(Analysis.of(spark, data_dir).campaign_comparison)
 
 
@@ -63,6 +78,9 @@ def flavor_summary_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def results_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Results from worker files, container logs and archives as one history table."""
+    """Results from worker files, container logs and archives as one history table.
+
+    `jobs.archives.load_history` stores it, one origin at a time.
+    """
     origins = map(Analysis.of(spark, data_dir).history, HISTORY_ORIGINS)
     return reduce(lambda history, more: history.unionByName(more), origins)

@@ -10,12 +10,18 @@ from loadsweep.sources.tables import Tables
 
 
 def cluster_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per cluster and minute: throughput, imbalance, CPU and replication health."""
+    """Per cluster and minute: throughput, imbalance, CPU and replication health.
+
+    `jobs.operations.build_dashboards` writes this table.
+    """
     return brokers.cluster_dashboard(Tables(spark, data_dir)["broker_metrics"])
 
 
 def broker_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per broker and minute: throughput, burst balances, traffic shaping, CPU and partition count."""
+    """Per broker and minute: throughput, burst balances, traffic shaping, CPU and partition count.
+
+    `jobs.operations.build_dashboards` writes this table.
+    """
     return brokers.broker_dashboard(Tables(spark, data_dir)["broker_metrics"])
 
 

@@ -10,12 +10,18 @@ from loadsweep.sources.tables import Tables
 
 
 def online_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether all producers of each test have reported, and if so their total throughput and errors."""
+    """Whether all producers of each test have reported, and if so their total throughput and errors.
+
+    `jobs.sweeps.track_sweeps` writes them; a later run fills in the incomplete ones.
+    """
     return job_results.online_results(Analysis.of(spark, data_dir).measured_tests)
 
 
 def skip_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each sweep's own stop condition decides after every complete test."""
+    """What each sweep's own stop condition decides after every complete test.
+
+    `jobs.sweeps.track_sweeps` writes them and reports invalid conditions.
+    """
     return control_loop.skip_decisions(Analysis.of(spark, data_dir).decided_tests)
 
 
@@ -25,7 +31,10 @@ def invalid_stop_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sweep_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every planned test as executed, skipped after saturation, or pending."""
+    """Every planned test as executed, skipped after saturation, or pending.
+
+    `jobs.sweeps.track_sweeps` writes it, with the plan, results and decisions behind it.
+    """
     return control_loop.progress_report(Analysis.of(spark, data_dir).progress)
 
 

@@ -11,7 +11,10 @@ from loadsweep.sources.tables import Tables
 
 
 def local_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered tests of each local run, with defaults for the options that its spec leaves out."""
+    """The numbered tests of each local run, with defaults for the options that its spec leaves out.
+
+    `jobs.local_runs.plan_local_runs` writes the plan and lists the rejected specs.
+    """
     return Analysis.of(spark, data_dir).local_plan
 
 
@@ -46,28 +49,44 @@ def consumer_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per local test, from each producer's first report."""
+    """One row per local test, from each producer's first report.
+
+    `jobs.local_runs.process_results_folder` does this for a folder of files, and writes JSON.
+    """
     return Analysis.of(spark, data_dir).local_results
 
 
 def local_results_final(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per local test, from each producer's final report, which covers the whole test."""
+    """One row per local test, from each producer's final report, which covers the whole test.
+
+    `jobs.local_runs.process_results_folder` takes this choice as `pick`.
+    """
     return worker_files.local_results(Tables(spark, data_dir)["log_files"], pick="last")
 
 
 def job_log_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per test of container runs."""
+    """One row per test of container runs.
+
+    `jobs.local_runs.process_results_folder` does this for a folder of files, given `containers`.
+    """
     return Analysis.of(spark, data_dir).job_log_results
 
 
 def local_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latency-versus-throughput curves of local runs by consumer groups, with each test's efficiency."""
+    """Latency-versus-throughput curves of local runs by consumer groups, with each test's efficiency.
+
+    `jobs.local_runs.chart_local_runs` writes this table.
+    """
     analysis = Analysis.of(spark, data_dir)
     return worker_files.chart_points(analysis.local_results, analysis.local_specs)
 
 
 def flavor_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each cluster size's raw log files to a comparison of throughput, latency and scaling per suite."""
+    """From each cluster size's raw log files to a comparison of throughput, latency and scaling per suite.
+
+    `jobs.local_runs.report_suite_folders` does this for flavor folders, and writes results and summaries as
+    JSON.
+    """
     analysis = Analysis.of(spark, data_dir)
     runs = flavors.counted_runs(analysis.tables["local_runs"])
     return flavors.suite_report(flavors.compare_suites(runs, analysis.local_results))

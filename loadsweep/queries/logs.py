@@ -9,7 +9,10 @@ from loadsweep.sources.tables import Tables
 
 
 def log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of the log archive: each stream's size, gaps, and first and last line."""
+    """The index of the log archive: each stream's size, gaps, and first and last line.
+
+    `jobs.operations.archive_logs` writes the archive itself, in reading order, with this index.
+    """
     return log_store.stream_index(Tables(spark, data_dir)["log_lines"])
 
 
@@ -29,12 +32,18 @@ def distinct_workers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_output_scrub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Worker output without producers' timeout lines, but for a marker after every 100000."""
+    """Worker output without producers' timeout lines, but for a marker after every 100000.
+
+    `jobs.operations.scrub_output` takes the interval as an argument, and writes the lines in order.
+    """
     return console.scrub(Tables(spark, data_dir)["console_lines"])
 
 
 def worker_summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON record that closes each worker's output: its last line and its counts of trouble."""
+    """The JSON record that closes each worker's output: its last line and its counts of trouble.
+
+    `jobs.operations.scrub_output` writes them as JSON lines.
+    """
     return console.summary_records(Tables(spark, data_dir)["console_lines"])
 
 

@@ -10,12 +10,18 @@ from loadsweep.sources.tables import Tables
 
 
 def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each sweep's spec is valid, its first problem if not, and the size of its grid."""
+    """Whether each sweep's spec is valid, its first problem if not, and the size of its grid.
+
+    `sources.folders.read_spec_files` reads specs from JSON files instead.
+    """
     return specs.validation_report(Analysis.of(spark, data_dir).specs)
 
 
 def sweep_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every test of every valid sweep, in the order in which the control loop runs them."""
+    """Every test of every valid sweep, in the order in which the control loop runs them.
+
+    `jobs.sweeps.plan_sweeps` writes the plan and lists the rejected specs.
+    """
     return Analysis.of(spark, data_dir).plan.select(*sweep.PLAN_COLUMNS)
 
 

@@ -19,18 +19,28 @@ _TIMING = ("start_ts", "end_ts", "duration_ratio")
 
 
 def sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From executions and raw worker logs to the points of every chart: seven metrics per configuration."""
+    """From executions and raw worker logs to the points of every chart: seven metrics per configuration.
+
+    `jobs.sweeps.report_sweeps` takes the as-of time, grouping and filters as arguments, and writes every
+    table on the way.
+    """
     keys = [*configurations.configuration_keys(), "brokers", "acks", "batch_size"]
     return charts.points(Analysis.of(spark, data_dir).producer_configs, keys)
 
 
 def execution_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each execution's stack, log group, time range and cluster properties."""
+    """Each execution's stack, log group, time range and cluster properties.
+
+    `jobs.sweeps.save_details` saves them for reuse.
+    """
     return Analysis.of(spark, data_dir).details
 
 
 def execution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executions after their latest descriptions, with what changed and which are still running."""
+    """The executions after their latest descriptions, with what changed and which are still running.
+
+    `jobs.sweeps.refresh_executions` upserts the same rows into a stored copy.
+    """
     tables = Tables(spark, data_dir)
     return executions.refresh_report(executions.apply_updates(tables["executions"], tables["execution_updates"]))
 
@@ -65,7 +75,10 @@ def worker_extra_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def producer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput and latency of each producer."""
+    """Throughput and latency of each producer.
+
+    `jobs.sweeps.report_sweeps` writes them with all test parameters and cluster properties.
+    """
     analysis = Analysis.of(spark, data_dir)
     return workers.producer_stats(analysis.streams, analysis.specs).select(
         *workers.STREAM_KEY,
@@ -79,14 +92,21 @@ def producer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, rate and lag of each consumer."""
+    """Volume, rate and lag of each consumer.
+
+    `jobs.sweeps.report_sweeps` writes them with all test parameters and cluster properties, and reports the
+    incomplete ones.
+    """
     analysis = Analysis.of(spark, data_dir)
     consumers = workers.consumer_stats(analysis.streams, analysis.specs)
     return consumers.select(*workers.STREAM_KEY, "test_id", "series_id", *workers.CONSUMER_MEASURES, *_TIMING)
 
 
 def skipped_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The worker streams that give no statistics, each with its reason."""
+    """The worker streams that give no statistics, each with its reason.
+
+    `jobs.sweeps.report_sweeps` writes this table.
+    """
     analysis = Analysis.of(spark, data_dir)
     return workers.skipped_streams(workers.stream_digests(analysis.worker_lines, with_line_count=True), analysis.specs)
 

@@ -1,4 +1,4 @@
-"""The few questions that need the Hadoop file system directly, on whatever store a path names."""
+"""The few operations that need the Hadoop file system directly, on whatever store a path names."""
 
 from __future__ import annotations
 
@@ -16,6 +16,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not yet taken, in the same store."""
+    filesystem, location = _open(spark, path)
+    _, new_location = _open(spark, new_path)
+    filesystem.mkdirs(new_location.getParent())
+    if filesystem.exists(new_location) or not filesystem.rename(location, new_location):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` as Spark reports it for the files that it reads: absolute, and with a scheme."""
     filesystem, location = _open(spark, path)

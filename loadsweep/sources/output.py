@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
+
+from loadsweep.sources import filesystem
 
 logger = logging.getLogger(__name__)
 
+EARLIER_RESULTS = "_earlier"
+
 
 class Output:
-    """Writes each result to a subfolder of its own, replacing what an earlier run wrote under that name.
+    """Writes each result to a subfolder of its own, in place of what an earlier run wrote under that name.
 
-    The folder itself is never written over, so it may hold other things, the job's inputs included.
+    Nothing is deleted. What a result replaces is kept in `_earlier/TIME/NAME`, so that a mistaken
+    output folder or a failed run loses no data.
     """
 
     def __init__(self, folder: str) -> None:
@@ -25,7 +31,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps start from there."""
-        _writer(rows).parquet(self.path(name))
+        self._write(name, rows, "parquet")
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def set_aside(self, name: str, rows: DataFrame, by: str | None = "problem") -> None:
@@ -38,16 +44,19 @@ class Output:
 
     def partition(self, name: str, column: str, value: str, rows: DataFrame) -> None:
         """Replace one partition of a Parquet table, even by no rows, and leave the others alone."""
-        _writer(rows.drop(column)).parquet(self.path(f"{name}/{column}={value}"))
+        self._write(f"{name}/{column}={value}", rows.drop(column), "parquet")
 
     def json(self, name: str, rows: DataFrame, per: Sequence[str] = ()) -> None:
         """Write one JSON document per row, in one subfolder per value of the columns `per`."""
-        _writer(rows).partitionBy(*per).json(self.path(name))
+        self._write(name, rows, "json", per)
 
     def text(self, name: str, rows: DataFrame, column: str) -> None:
         """Write the values of `column`, one per line."""
-        _writer(rows.select(column)).text(self.path(name))
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        self._write(name, rows.select(column), "text")
+
+    def _write(self, name: str, rows: DataFrame, file_format: str, per: Sequence[str] = ()) -> None:
+        spark, target = rows.sparkSession, self.path(name)
+        if filesystem.exists(spark, target):
+            now = datetime.now(timezone.utc)
+            filesystem.move(spark, target, self.path(f"{EARLIER_RESULTS}/{now:%Y%m%dT%H%M%S.%f}/{name}"))
+        rows.write.format(file_format).partitionBy(*per).save(target)

@@ -94,9 +94,8 @@ def test_throughput_must_rise_and_then_fall(spark):
     ]
     analysis = depletions(spark, cases)
     jobs = depletion.with_thresholds(analysis.depletion_jobs, analysis.depletion_settings)
-    assert tuples(
-        depletion.outcomes(jobs, analysis.depletion_readings), "job_id", "outcome", "polls", "exceeded_ts"
-    ) == [
+    outcomes = depletion.outcomes(jobs, analysis.depletion_readings)
+    assert tuples(outcomes, "job_id", "outcome", "polls", "exceeded_ts") == [
         (0, "depleted", 2, at(150)),
         (1, "depleted", 7, at(150)),
         (2, "depleted", 3, at(150)),

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from loadsweep.functions.lines import TOO_FEW_MESSAGES_TEXT
 from loadsweep.operators import console
 from tests.builders import at, frame
 from tests.support import assert_same_rows, tuples
@@ -20,9 +21,8 @@ def test_every_nth_distinct_timeout_of_a_flood_becomes_a_marker(spark, interval)
     scrubbed = console.scrub(flood.union(flood.where("line_no % 5 = 0")), interval)
     timeouts = [n for n in range(1, 130000) if n % 3]
     assert tuples(scrubbed.where("is_marker"), "line_no", "message") == [
-        (timeouts[count - 1], f"Filtered {count} TimeoutExceptions.") for count in range(
-            interval, len(timeouts) + 1, interval
-        )
+        (timeouts[count - 1], f"Filtered {count} TimeoutExceptions.")
+        for count in range(interval, len(timeouts) + 1, interval)
     ]
     assert scrubbed.where("NOT is_marker").count() == 129999 - len(timeouts)
 
@@ -48,7 +48,7 @@ def test_summary_records_parse_back_to_their_values(spark):
     ]
     rows += [
         (2, "producer", 1, None),
-        (3, "consumer", 1, console.lines.TOO_FEW_MESSAGES_TEXT),
+        (3, "consumer", 1, TOO_FEW_MESSAGES_TEXT),
         (4, "admin", 1, "error"),
     ]
     records = tuples(console.summary_records(frame(spark, "console_lines", rows)), "worker_id", "record_json")

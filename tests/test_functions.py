@@ -112,9 +112,8 @@ def test_stack_names_come_from_the_second_last_arn_field(spark):
 
 
 def test_size_rank_orders_the_m5_family(spark):
-    assert apply(
-        spark, stacks.size_rank("x"), ["m5large", "m5xlarge", "m512xlarge", "t3small", None]
-    ) == [0, 1, 12, None, None]
+    broker_types = ["m5large", "m5xlarge", "m512xlarge", "t3small", None]
+    assert apply(spark, stacks.size_rank("x"), broker_types) == [0, 1, 12, None, None]
 
 
 def value_of(condition, ratio):

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from loadsweep import cli
+from loadsweep.jobs.sweeps import refresh_executions
 from loadsweep.queries import QUERIES
+from loadsweep.sources.tables import Tables
 from tests.builders import closing_record, full_report, spec, summary
 from tests.support import assert_matches_sql, assert_same_rows, connect, tuples
 
@@ -63,7 +65,7 @@ def test_jobs_write_what_the_queries_return(spark, tiny_data_dir, out, command,
 
 
 def test_a_second_sweep_report_replaces_the_first(spark, tiny_data_dir, out):
-    write_files(out, {"notes.txt": "mine"})
+    write_files(out, {"notes.txt": "mine", "chart_points/draft.txt": "also mine"})
     narrowed = ["--before", "num_groups = 0", "--after", "requested_mb_per_sec > 20", "--as-of", "2026-02-01"]
     regrouped = [
         "--ignore",
@@ -91,12 +93,13 @@ def test_a_second_sweep_report_replaces_the_first(spark, tiny_data_dir, out):
         spark.read.parquet(str(out / "consumer_stats")).columns
     )
     assert (out / "notes.txt").read_text() == "mine"
+    assert [kept.read_text() for kept in out.glob("_earlier/*/chart_points/draft.txt")] == ["also mine"]
 
 
 def test_refreshing_executions_twice_changes_nothing(spark, data_dir, out):
-    tables = cli.Tables(spark, data_dir)
-    once = cli.sweeps.refresh_executions(tables, str(out))
-    twice = cli.sweeps.refresh_executions(tables, str(out))
+    tables = Tables(spark, data_dir)
+    once = refresh_executions(tables, str(out))
+    twice = refresh_executions(tables, str(out))
     assert_same_rows(twice, once)
     expected = QUERIES["execution_refresh"](spark, data_dir).drop("change", "requery")
     assert_same_rows(twice.select(expected.columns), expected)

@@ -72,9 +72,10 @@ def test_locating_an_index_agrees_with_the_expanded_plan(spark):
 
 def test_load_is_shared_by_producers_and_unlimited_when_not_positive(spark):
     text = spec_with(
-        cluster_throughput_mb_per_sec=[16, 0], num_producers=[6], consumer_groups=[
-            {"num_groups": 2, "size": 6}
-        ], duration_sec=[300]
+        cluster_throughput_mb_per_sec=[16, 0],
+        num_producers=[6],
+        consumer_groups=[{"num_groups": 2, "size": 6}],
+        duration_sec=[300],
     )
     assert tuples(sweep.load_params(sweeps(spark, text).plan).drop("execution_id"), "*") == [
         (0, 2796202, 2796202, 2730, 819199, 819199, 18),
@@ -99,9 +100,8 @@ def test_topic_names_decode_to_their_option_positions(spark):
     plan = sweeps(spark, spec({"_num_producers": [1, 2, 3], **PARAMETERS, "num_producers": [1, 2]})).plan
     named = sweep.topic_names(plan).join(plan, list(sweep.PLAN_KEY))
     decoded = topics.decode_positions("topic_name", list(PARAMETERS))
-    assert named.where(
-        f"{decoded} = slice(test_index, 2, 8) AND {topics.is_managed('topic_name')}"
-    ).count() == 12
+    matching = named.where(f"{decoded} = slice(test_index, 2, 8) AND {topics.is_managed('topic_name')}")
+    assert matching.count() == 12
 
 
 def test_client_security_is_case_sensitive(spark):
@@ -124,9 +124,8 @@ def test_local_plans_use_defaults_and_keep_throughput_outermost(spark):
     )
     plan = runs(spark, text).local_plan
     assert tuples(plan, "test_id", "requested_mb_per_sec", "num_groups") == [(1, 8, 0), (2, 8, 2), (3, 4, 0), (4, 4, 2)]
-    assert set(
-        tuples(plan, "num_producers", "duration_sec", "consumer_props", "buffer_memory")
-    ) == {(6, 5, "", 2147483648)}
+    fixed_options = set(tuples(plan, "num_producers", "duration_sec", "consumer_props", "buffer_memory"))
+    assert fixed_options == {(6, 5, "", 2147483648)}
 
 
 def test_a_default_stands_in_only_for_what_is_absent(spark):
@@ -145,9 +144,8 @@ def test_local_loads_round_down_also_below_zero(spark):
     plan = runs(
         spark, spec_with(cluster_throughput_mb_per_sec=[12.5, -1], record_size_byte=[1000], num_producers=[7])
     ).local_plan
-    assert tuples(
-        local.load_params(plan), "test_id", "records_per_sec", "consumer_messages", "num_jobs", "topic_name"
-    ) == [
+    columns = ["test_id", "records_per_sec", "consumer_messages", "num_jobs", "topic_name"]
+    assert tuples(local.load_params(plan), *columns) == [
         (1, 13107, 112345, 13, "perf-test-1-throughput-12.5-consumers-1"),
         (2, -1049, -8992, 13, "perf-test-2-throughput--1-consumers-1"),
     ]

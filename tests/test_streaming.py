@@ -130,9 +130,8 @@ def test_late_lines_add_replace_and_remove_a_producer(spark, tmp_path):
     table = ProducerStats(analysis_of(spark, executions=[execution()]), str(tmp_path))
     assert deliver(table, "a", [line("s", 2, summary(1.0))]).isEmpty()
     assert tuples(deliver(table, "b", [line("s", 1, command())]), "sent_mb_sec") == [(1,)]
-    assert tuples(
-        deliver(table, "c", [line("s", 3, summary(2.0)), line("s", 2, summary(1.0))]), "sent_mb_sec"
-    ) == [(2,)]
+    later_and_repeated = [line("s", 3, summary(2.0)), line("s", 2, summary(1.0))]
+    assert tuples(deliver(table, "c", later_and_repeated), "sent_mb_sec") == [(2,)]
     assert deliver(table, "d", [line("s", 4, "7 records sent, cut short 99.9th")]).isEmpty()
 
 

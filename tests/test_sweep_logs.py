@@ -30,9 +30,8 @@ def test_details_resolve_listed_running_and_saved_executions(spark):
         execution(4, stack="bare3-m5large-800-t-331"),
     ]
     details = analysis_of(spark, executions=rows).details
-    assert tuples(
-        details, "execution_id", "log_group", "end_ts", "requery", "cluster_id", "provisioned_throughput"
-    ) == [
+    columns = ["execution_id", "log_group", "end_ts", "requery", "cluster_id", "provisioned_throughput"]
+    assert tuples(details, *columns) == [
         (1, "logs", at(3600), False, "trial", 0),
         (2, None, executions.DEFAULT_AS_OF, True, "gone--b", 250),
         (3, "kept", at(3600), False, "trial", 0),
@@ -104,9 +103,8 @@ def test_a_producer_is_measured_by_its_last_summary(mixed):
 
 
 def test_a_consumer_is_measured_by_the_first_line_of_each_metric(mixed):
-    assert tuples(
-        mixed.consumers, "log_stream", "consumed_mb", "consumed_records", "records_lag_max", "duration_ratio"
-    ) == [
+    columns = ["log_stream", "consumed_mb", "consumed_records", "records_lag_max", "duration_ratio"]
+    assert tuples(mixed.consumers, *columns) == [
         ("consumer", 8, 900, None, 2),
         ("untimed", 8, 900, 4, None),
     ]
@@ -162,8 +160,11 @@ def test_ignored_parameters_are_an_argument(two_durations):
 
 def test_custom_aggregation_filters_and_shows_a_representative(two_durations):
     groups = configurations.aggregate_workers(
-        two_durations.producers, ["num_groups"], [
-            ("sent_mb_sec", "sum")
-        ], ["duration_sec"], "sent_mb_sec > 4", "workers = 2"
+        two_durations.producers,
+        keys=["num_groups"],
+        measures=[("sent_mb_sec", "sum")],
+        shown=["duration_sec"],
+        before="sent_mb_sec > 4",
+        after="workers = 2",
     )
     assert tuples(groups, "*") == [(1, 2, 120, 9.5)]
