@@ -123,7 +123,10 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "marker_interval": ("--marker-interval", {"type": int, "help": "timeout lines per progress marker"}),
     "interval": ("--interval", {"help": "keep running and look for files this often, such as '1 minute'"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
-    "end_of_feed": ("--end-of-feed", {"action": "store_true", "help": "also write windows that are still open"}),
+    "end_of_feed": (
+        "--end-of-feed",
+        {"action": "store_true", "help": "also write windows and jobs that are still open"},
+    ),
 }
 
 

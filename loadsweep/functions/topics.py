@@ -31,9 +31,14 @@ def _short_name(key: str) -> str:
     return f"left(regexp_replace({key}, '{_FORBIDDEN_CHARACTER}', '-'), {_SHORT_NAME_LENGTH})"
 
 
-def encode(test_id: str, series_id: str, keys: str, positions: str) -> str:
-    """The topic of a test, from the arrays of its spec's keys and its option positions."""
-    parts = f"zip_with({keys}, {positions}, (key, position) -> concat({_short_name('key')}, '-', position))"
+def short_names(keys: str) -> str:
+    """The names under which an array of spec keys appears in topics."""
+    return f"transform({keys}, key -> {_short_name('key')})"
+
+
+def encode(test_id: str, series_id: str, names: str, positions: str) -> str:
+    """The topic of a test, from its spec's `short_names` and its option positions."""
+    parts = f"zip_with({names}, {positions}, (name, position) -> concat(name, '-', position))"
     return f"concat_ws('--', {_stem(test_id, series_id)}, {parts})"
 
 
@@ -59,11 +64,11 @@ def decode_series_id(topic: str) -> str:
 
 def decode_positions(topic: str, keys: Sequence[str]) -> str:
     """For each spec key in `keys`, the option position that a test topic first gives for it, or null."""
-    short_names = [re.sub(_FORBIDDEN_CHARACTER, "-", key)[:_SHORT_NAME_LENGTH] for key in keys]
-    part = f"{_PART_START}({'|'.join(short_names)}){_PART_END}"
+    names = [re.sub(_FORBIDDEN_CHARACTER, "-", key)[:_SHORT_NAME_LENGTH] for key in keys]
+    part = f"{_PART_START}({'|'.join(names)}){_PART_END}"
     found = f"struct({all_matches(topic, part, 1)} AS names, {all_matches(topic, part, 2)} AS positions)"
     position = "try_cast(get(found.positions, int(array_position(found.names, name)) - 1) AS int)"
-    wanted = f"array({', '.join(map(literal, short_names))})"
+    wanted = f"array({', '.join(map(literal, names))})"
     return f"flatten(transform(array({found}), found -> transform({wanted}, name -> {position})))"
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import lines
 from loadsweep.functions.line_sets import block_of, count_lines, line_numbers, line_set
 from loadsweep.functions.text import contains
@@ -42,7 +42,7 @@ def scrub(console_lines: DataFrame, marker_interval: int = MARKER_INTERVAL) -> D
     marked_spans = block_offsets(blocks, ["worker_id"], "span", size=count_lines("timeouts")).where(
         f"(rows_before + block_rows) div {marker_interval} > rows_before div {marker_interval}"
     )
-    unpacked = blocks.join(marked_spans, ["worker_id", "span"]).selectExpr(
+    unpacked = look_up(blocks, marked_spans, ["worker_id", "span"]).selectExpr(
         "worker_id", "span", "rows_before", f"explode({line_numbers('block', 'timeouts')}) AS line_no"
     )
     counted = number_in_blocks(unpacked, ["worker_id"], "span", ["line_no"], "timeout_no")

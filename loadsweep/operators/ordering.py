@@ -17,6 +17,9 @@ from loadsweep.session import materialize
 
 ROWS_PER_TASK = 1_000_000
 
+# Beyond this many, blocks grow instead: Spark samples too few rows to place more borders evenly.
+_MAX_BLOCKS = 50_000
+
 
 def block_offsets(rows: DataFrame, group: Sequence[str], block: str, size: str = "count(*)") -> DataFrame:
     """One row per block with its `block_rows` and the group's `rows_before` it."""
@@ -38,7 +41,7 @@ def _cut_into_blocks(
     largest, total = summarize(rows, group, n="count(*)").selectExpr("max(n)", "sum(n)").first()
     if not largest or largest <= rows_per_task:
         return None
-    ranges = rows.repartitionByRange(total // rows_per_task + 1, *group, *order)
+    ranges = rows.repartitionByRange(min(total // rows_per_task + 1, _MAX_BLOCKS), *group, *order)
     # Range borders come from a sample, so they are frozen before two readers rely on them.
     return materialize(ranges.withColumn("_block", F.spark_partition_id()))
 

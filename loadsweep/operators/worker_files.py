@@ -1,7 +1,7 @@
 """From the log files of a local run to one row per test.
 
-Files are parsed where they are read. Only then is each file's latest state picked, so that
-numbers are shuffled and never file contents.
+Files are parsed first. Only then is each file's latest state picked, so that grouping moves a few
+numbers per file and not its content.
 """
 
 from __future__ import annotations

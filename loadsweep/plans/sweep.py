@@ -45,8 +45,9 @@ def _with_series(tests: DataFrame) -> DataFrame:
 
 
 def expand(specs: DataFrame) -> DataFrame:
-    """The plan: one row per test of every valid spec, with `PLAN_COLUMNS` and the spec's `grid_keys`."""
-    return _with_series(enumerate_tests(valid_grids(specs), "execution_id")).select(*PLAN_COLUMNS, "grid_keys")
+    """The plan: one row per test of every valid spec, with `PLAN_COLUMNS` and the `short_names` of its keys."""
+    grids = derive(valid_grids(specs), short_names=topics.short_names("grid_keys"))
+    return _with_series(enumerate_tests(grids, "execution_id")).select(*PLAN_COLUMNS, "short_names")
 
 
 def locate(tests: DataFrame, specs: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def topic_names(plan: DataFrame) -> DataFrame:
     """The topics of each test. Ordinal and series number serve as ids, so the names are repeatable."""
     return plan.selectExpr(
         *PLAN_KEY,
-        f"{topics.encode('ordinal', 'series_no', 'grid_keys', 'test_index')} AS topic_name",
+        f"{topics.encode('ordinal', 'series_no', 'short_names', 'test_index')} AS topic_name",
         f"{topics.encode_depletion('ordinal', 'series_no')} AS depletion_topic_name",
     )
 

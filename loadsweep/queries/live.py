@@ -47,7 +47,9 @@ def stream_broker_skew_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_depletion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each credit depletion exceeded its threshold, and when and how it ended."""
-    return _new(DepletionWatch, spark, data_dir).catch_up()
+    watch = _new(DepletionWatch, spark, data_dir)
+    watch.catch_up()
+    return watch.flush()
 
 
 def stream_test_completion(spark: SparkSession, data_dir: str) -> DataFrame:

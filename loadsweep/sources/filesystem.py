@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below `path`, which may be a pattern."""
+    filesystem, pattern = _open(spark, path)
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in filesystem.globStatus(pattern))
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not yet taken, in the same store."""
     filesystem, location = _open(spark, path)

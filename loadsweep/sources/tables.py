@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
-from loadsweep.sources.filesystem import exists
+from loadsweep.sources.filesystem import exists, size_in_bytes
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
-# Each row of these tables is a whole file, so parsing them costs far more than moving them.
-_WHOLE_FILE_TABLES = ("log_files", "result_files")
+# Each row of these tables holds a whole document, so parsing them costs far more than moving them.
+_DOCUMENT_TABLES = ("executions", "local_runs", "log_files", "result_files")
+_LEAST_BYTES_PER_TASK = 48 * 1024
+_BYTES_PER_FULL_TASK = 128 * 1024 * 1024
 
 
 class Tables:
@@ -66,11 +68,15 @@ class Tables:
         return reader.parquet(self._path(f"{{{name}.parquet}}"))
 
     def _read(self, name: str) -> DataFrame:
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
+        path = self._path(f"{name}.parquet")
+        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return self._spread(rows, size_in_bytes(self.spark, path)) if name in _DOCUMENT_TABLES else rows
+
+    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
+        """Deal out a table that is too small to give every core a row group, but large enough to be worth it."""
         cores = self.spark.sparkContext.defaultParallelism
-        if name in _WHOLE_FILE_TABLES and rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores)
-        return rows
+        tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_FULL_TASK else rows
 
     def _path(self, child: str) -> str:
         if self._folder is None:

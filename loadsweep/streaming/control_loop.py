@@ -5,13 +5,18 @@ Jobs, attempts and executions are read once, when they are first needed.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from loadsweep.analysis import Analysis
+from loadsweep.functions import clock
 from loadsweep.operators import completion, depletion, job_results
 from loadsweep.session import materialize
-from loadsweep.streaming.live_table import IncrementalTable
+from loadsweep.sources.stored import AppendTable, KeyedTable
+from loadsweep.streaming.live_table import IncrementalTable, LiveTable, matching
 
 
 class _ClosingRecords(IncrementalTable):
@@ -52,28 +57,60 @@ class SaturationAlerts(_ClosingRecords):
         )
 
 
-class DepletionWatch(IncrementalTable):
-    """The transitions of every credit depletion, as far as the samples so far show them.
+class DepletionWatch(LiveTable):
+    """Announces the transitions of every credit depletion.
 
-    Until samples show that a job has succeeded, its outcome is the one it would have without any
-    more of them: `aborted` or `timed_out`, at a time that may still lie ahead.
+    A transition is written once the feed has passed its poll by the five minutes within which
+    samples normally arrive. That also ends the jobs whose own cluster is silent. Samples that come
+    later still count, and correct what was announced.
     """
 
     source = "broker_metrics"
-    scope = ("job_id",)
-    keys = ("job_id", "event")
+
+    def __init__(self, analysis: Analysis, folder: str) -> None:
+        super().__init__(analysis, folder)
+        self.evidence = AppendTable(self.spark, f"{folder}/evidence", ["job_id"])
+        self.results = KeyedTable(self.spark, f"{folder}/results", ["job_id", "event"])
 
     @cached_property
     def _jobs(self) -> DataFrame:
         return materialize(depletion.with_thresholds(self.analysis.depletion_jobs, self.analysis.depletion_settings))
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        # A job whose cluster is silent would never be touched, so each new job gets one blank reading.
-        new_jobs = self._jobs.select("job_id")
-        if self.results.labels:
-            new_jobs = new_jobs.join(self.results.read(), "job_id", "left_anti")
-        return depletion.readings(self._jobs, batch).unionByName(new_jobs, allowMissingColumns=True)
+    def apply(self, batch: DataFrame, label: str) -> None:
+        if label in self.results.labels:
+            return
+        # One row without a job records how far the feed has come.
+        progress = batch.selectExpr(f"{clock.plus_seconds('max(ingested_at)', -clock.ON_TIME_SECONDS)} AS settled_ts")
+        readings = depletion.readings(self._jobs, batch)
+        self.evidence.append(label, readings.unionByName(progress, allowMissingColumns=True))
+        settled = self.evidence.read().where("job_id IS NULL").selectExpr("max(settled_ts)").scalar()
+        running = self._unfinished_jobs().where(F.col("created_at") < settled)
+        touched = self.evidence.read_step(label)
+        self._announce(label, running.select("job_id").union(touched.select("job_id")), F.col("event_ts") <= settled)
+
+    def flush(self) -> DataFrame:
+        """At the end of a feed, give every job its outcome, and return the result."""
+        if not self.results.labels:
+            self.apply(self.analysis.tables.empty(self.source), "start")
+        unfinished = self._unfinished_jobs().select("job_id")
+        if not unfinished.isEmpty():
+            self._announce(f"flush-{uuid.uuid4().hex}", unfinished, F.lit(True))
+        return self.read()
 
-    def compute(self, evidence: DataFrame) -> DataFrame:
-        jobs = self._jobs.join(evidence.select("job_id").distinct(), "job_id", "left_semi")
-        return depletion.transitions(jobs, evidence)
+    def read(self) -> DataFrame:
+        if self.results.labels:
+            return self.results.read()
+        no_readings = depletion.readings(self._jobs, self.analysis.tables.empty(self.source))
+        return depletion.transitions(self._jobs, no_readings).limit(0)
+
+    def _unfinished_jobs(self) -> DataFrame:
+        if not self.results.labels:
+            return self._jobs
+        return self._jobs.join(self.results.read().where("event != 'exceeded'"), "job_id", "left_anti")
+
+    def _announce(self, label: str, job_ids: DataFrame, is_due: Column) -> None:
+        """Work out these jobs' transitions afresh, and store those that are due."""
+        jobs = materialize(self._jobs.join(job_ids.distinct(), "job_id", "left_semi"))
+        select = matching(jobs.select("job_id"))
+        stored = self.results.read(select) if self.results.labels else None
+        self.results.replace(label, stored, depletion.transitions(jobs, self.evidence.read(select)).where(is_due))

@@ -14,6 +14,15 @@ from loadsweep.frames import look_up
 from loadsweep.sources.stored import AppendTable, KeyedTable, Selection, everything
 
 
+def matching(keys: DataFrame) -> Selection:
+    """Selects the rows that agree with a row of `keys` in all its columns."""
+    # Ids rise over time, so their range lets Parquet statistics skip most stored files.
+    leading = keys.columns[0]
+    low, high = keys.selectExpr(f"min({leading})", f"max({leading})").first()
+    in_range = F.col(leading).between(F.lit(low), F.lit(high))
+    return lambda rows: look_up(rows.where(in_range), keys, keys.columns, "left_semi")
+
+
 class LiveTable(ABC):
     """A table in `folder` that follows the input table named by `source`.
 
@@ -94,12 +103,7 @@ class IncrementalTable(LiveTable):
         """Selects the scopes that the delivery `label` has evidence on."""
         if self.evidence.labels == [label]:
             return everything
-        touched = self.evidence.read_step(label).select(*self.scope).distinct()
-        # Ids rise over time, so their range lets Parquet statistics skip most stored files.
-        leading = self.scope[0]
-        low, high = touched.selectExpr(f"min({leading})", f"max({leading})").first()
-        in_range = F.col(leading).between(F.lit(low), F.lit(high))
-        return lambda rows: look_up(rows.where(in_range), touched, self.scope, "left_semi")
+        return matching(self.evidence.read_step(label).select(*self.scope).distinct())
 
     def refresh(self, label: str, select: Selection) -> None:
         """Recompute the selected scopes as one step of `results`."""

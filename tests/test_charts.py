@@ -1,5 +1,8 @@
 """Chart tables, from a handful of made-up configurations."""
 
+import math
+import random
+
 import pytest
 
 from loadsweep.operators import charts
@@ -66,6 +69,30 @@ def test_the_nearest_tick_moves_onto_each_series_end(configs):
     assert ticks.where("num_groups = 2").isEmpty()
 
 
+def ticks_by_search(series_ends):
+    """Try every step size from the finest on, then move ticks one series at a time."""
+    top = max(series_ends)
+    step = next(s for power in range(-3, 6) for f in (1, 2, 2.5, 5) if (s := f * 10**power) * 8 >= top)
+    regular = [n * step for n in range(math.ceil(top / step) + 1)]
+    taken = {min(regular, key=lambda tick: abs(tick - end)) for end in series_ends}
+    return sorted({*regular} - taken | {*series_ends})
+
+
+def test_axis_ticks_match_a_search_over_all_step_sizes(spark):
+    rng = random.Random(4)
+    ends = {chart: [rng.choice([0.25, 1, 64]) * rng.randint(1, 99) for _ in range(3)] for chart in (None, *range(30))}
+    rows = [
+        (chart, "", str(series), float(load))
+        for chart, loads in ends.items()
+        for series, end in enumerate(loads)
+        for load in (-1, end / 2, end, end)
+    ]
+    schema = "num_groups int, producer_props string, brokers string, requested_mb_per_sec double"
+    ticks = tuples(charts.axis_ticks(frame(spark, schema, rows), LAYOUT), "num_groups", "tick_mb")
+    for chart, loads in ends.items():
+        assert [tick for of, tick in ticks if of == chart] == pytest.approx(ticks_by_search(loads))
+
+
 def test_a_layout_needs_its_keys():
     with pytest.raises(ValueError, match="num_groups"):
         LAYOUT.check(["requested_mb_per_sec"])

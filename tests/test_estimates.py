@@ -1,8 +1,9 @@
 """Sketches and models, held to exact answers and to tests that they have not seen."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pytest
@@ -14,6 +15,8 @@ from loadsweep.queries import control, insights, sweeps
 from tests.builders import frame, full_report
 from tests.support import assert_same_rows, tuples
 
+POOLED = ("pooled_p50", "pooled_p95", "pooled_p99", "pooled_p999")
+
 
 def assert_is_quantile(value, share, ordered):
     assert value in ordered
@@ -90,6 +93,16 @@ def test_pooled_percentiles_are_near_those_of_the_pooled_records(spark):
     assert row.mean_p50 > 4 * truth[0]
 
 
+def test_pooled_percentiles_match_a_dense_scan_of_the_mixture(spark):
+    rng = np.random.default_rng(5)
+    summaries = [(n % 6, float(rng.integers(1, 10**6)), *np.cumsum(rng.uniform(1, 80, 5)).tolist()) for n in range(40)]
+    grid, shares = np.linspace(0, 7, 200001), [0.5, 0.95, 0.99, 0.999]
+    for group, *estimates in tuples(pooled(spark, summaries), "num_groups", *POOLED):
+        members = [summary[1:] for summary in summaries if summary[0] == group]
+        below = sum(sent * np.interp(grid, np.log1p([ms[0] / 2, *ms]), [0, *shares, 1]) for sent, *ms in members)
+        assert estimates == pytest.approx(np.expm1(grid[np.searchsorted(below / below[-1], shares)]), rel=0.002)
+
+
 def test_pooling_copes_with_lone_flat_idle_and_absurd_producers(spark):
     lone, flat, instant, idle = (10.0, 3, 9, 14, 28, 30), (30.0, 7, 7, 7, 7, 7), (70.0, 0, 0, 0, 0, 0), (
         0.0,
@@ -102,7 +115,7 @@ def test_pooling_copes_with_lone_flat_idle_and_absurd_producers(spark):
     result = pooled(
         spark, [(1, *lone), (1, *idle), (None, *flat), (None, *instant), (3, *idle), (3, *lone[:-1], math.inf)]
     )
-    assert tuples(result, "num_groups", "producers", "pooled_p50", "pooled_p95", "pooled_p99", "pooled_p999") == [
+    assert tuples(result, "num_groups", "producers", *POOLED) == [
         (None, 2, 0, *[pytest.approx(7, rel=0.001)] * 3),
         (1, 1, 3, 9, 14, 28),
     ]
@@ -179,6 +192,21 @@ def test_pending_tests_are_forecast_to_saturate_more_often_as_their_load_rises(s
         assert lower[:2] != higher[:2] or lower[3] <= higher[3]
 
 
+def diagnose(spark, readings):
+    schema = """job_id bigint, series_no bigint, saturated boolean, cpu_idle_min double, burst_balance_min double,
+        shaping_max double, under_replicated_max double"""
+    rows = frame(spark, schema, readings)
+    tests = derive(
+        rows.select("job_id", "series_no", "saturated"),
+        execution_id="1",
+        broker_type="'m5large'",
+        num_brokers="2",
+        requested_mb_per_sec="40D",
+        sent_ratio="0.5D",
+    )
+    return bottlenecks.diagnose(tests, rows.drop("series_no", "saturated"))
+
+
 def test_bottlenecks_prefer_symptoms_that_are_new_in_their_series(spark):
     readings = [
         (0, 1, False, 60, 0, 0, 0),
@@ -188,18 +216,7 @@ def test_bottlenecks_prefer_symptoms_that_are_new_in_their_series(spark):
         (4, 2, True, 70, None, None, None),
         (5, 2, True, None, None, None, None),
     ]
-    schema = """job_id bigint, series_no bigint, saturated boolean, cpu_idle_min double, burst_balance_min double,
-        shaping_max double, under_replicated_max double"""
-    rows = frame(spark, schema, readings)
-    described = {
-        "execution_id": "1",
-        "broker_type": "'m5large'",
-        "num_brokers": "2",
-        "requested_mb_per_sec": "40D",
-        "sent_ratio": "0.5D",
-    }
-    tests = derive(rows.select("job_id", "series_no", "saturated"), **described)
-    diagnoses = bottlenecks.diagnose(tests, rows.drop("series_no", "saturated"))
+    diagnoses = diagnose(spark, readings)
     assert tuples(diagnoses, "job_id", "symptoms", "suspected_limit") == [
         (1, "burst_credits+network_allowance+replication", "network_allowance"),
         (2, "burst_credits+network_allowance+replication", "burst_credits"),
@@ -208,3 +225,19 @@ def test_bottlenecks_prefer_symptoms_that_are_new_in_their_series(spark):
         (5, "none", "no_metrics"),
     ]
     assert tuples(bottlenecks.summary(diagnoses), "tests", "sent_mb_per_broker_mean") == [(1, 10)] * 5
+
+
+def test_bottlenecks_match_comparing_each_test_with_every_other(spark):
+    def symptoms(cpu_idle, burst, shaping, behind):
+        signs = [cpu_idle is not None and cpu_idle < 10, burst is not None and burst < 5, shaping, behind]
+        return list(compress(["cpu", "burst_credits", "network_allowance", "replication"], signs))
+
+    rng = random.Random(6)
+    readings = [(n, n % 60, rng.random() < 0.7, *rng.choices([None, 0, 5, 10], k=4)) for n in range(300)]
+    expected = []
+    for job_id, series_no, saturated, *values in readings:
+        usual = {name for other in readings if other[1:3] == (series_no, False) for name in symptoms(*other[3:])}
+        fallback = "no_metrics" if values == [None] * 4 else "unexplained"
+        if saturated:
+            expected.append((job_id, min(symptoms(*values), key=lambda name: name in usual, default=fallback)))
+    assert tuples(diagnose(spark, readings), "job_id", "suspected_limit") == expected

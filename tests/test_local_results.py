@@ -5,6 +5,7 @@ import json
 import pytest
 
 from loadsweep.operators import flavors, result_files, worker_files
+from loadsweep.queries import archives
 from tests.builders import at, closing_record, frame, full_report, short_report, summary
 from tests.support import tuples
 
@@ -147,6 +148,16 @@ def test_summary_documents_nest_analysis_insights_and_advice(comparison):
     assert second["scaling_insights"] == {}
 
 
+def test_summary_documents_parse_back_to_the_comparison(spark, data_dir):
+    parsed = [
+        (campaign_id, flavor, analysis["total_tests"], analysis["max_throughput"])
+        for campaign_id, document in archives.flavor_summary_documents(spark, data_dir).collect()
+        for flavor, analysis in json.loads(document)["flavor_analysis"].items()
+    ]
+    compared = archives.flavor_comparison(spark, data_dir)
+    assert sorted(parsed) == tuples(compared, "campaign_id", "flavor", "total_tests", "max_throughput")
+
+
 def test_one_line_of_text_per_flavor(comparison):
     lines = flavors.report_lines(comparison).where("campaign_id = 1 AND flavor = 'small'")
     assert tuples(lines, "report_line") == [

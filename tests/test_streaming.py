@@ -101,6 +101,24 @@ def test_windows_are_written_once_when_no_more_samples_can_be_on_time(spark, tmp
     assert tuples(table.late_samples(), "*") == [("cluster", 1)]
 
 
+def test_depletions_are_announced_as_the_feed_passes_their_polls(spark, tmp_path):
+    thresholds = {"upper_threshold": {"mb_per_sec": 50}, "lower_threshold": {"mb_per_sec": 30}}
+    text = spec(depletion_configuration=thresholds)
+    analysis = analysis_of(
+        spark,
+        executions=[execution(1, input=text), execution(2, stack="silent", input=text)],
+        test_jobs=[job(n, execution_id=min(n, 2), command="deplete-credits") for n in (1, 2, 3)],
+        job_attempts=[attempt(2, stopped_at=at(400))],
+    )
+    watch, columns = DepletionWatch(analysis, str(tmp_path)), ["job_id", "event", "event_ts"]
+    assert watch.read().isEmpty()
+    assert tuples(deliver(watch, "a", [sample(1, 70, 60), sample(1, 419, 20)]), *columns) == [(1, "exceeded", at(120))]
+    late_and_later = [sample(1, 10, 55, delay=700), sample(1, 720, 20)]
+    announced = [(1, "depleted", at(420)), (1, "exceeded", at(60)), (2, "aborted", at(420))]
+    assert tuples(deliver(watch, "b", late_and_later), *columns) == announced
+    assert tuples(watch.flush(), *columns) == [*announced, (3, "timed_out", at(6 * 3600))]
+
+
 def test_a_test_alerts_only_once_all_its_producers_have_reported(spark, tmp_path):
     analysis = analysis_of(
         spark,
