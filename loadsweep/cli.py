@@ -26,6 +26,9 @@ from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, Sat
 from loadsweep.streaming.log_ingest import LogIngest
 from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
 
+# A live table outlasts any fixed end, so by default its running sweeps take all later lines.
+FAR_FUTURE = datetime(9000, 1, 1, tzinfo=timezone.utc)
+
 LIVE_TABLES = {
     "log-ingest": LogIngest,
     "scrub-counters": ScrubCounters,
@@ -55,9 +58,10 @@ def watch(
     interval: str | None = None,
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
+    as_of: datetime = FAR_FUTURE,
 ) -> None:
     """Keep a live table current, resuming where it last stopped."""
-    table = LIVE_TABLES[live_table](Analysis(tables), Output(output_dir).path(live_table))
+    table = LIVE_TABLES[live_table](Analysis(tables, as_of), Output(output_dir).path(live_table))
     table.start(interval, files_per_batch).awaitTermination()
     (table.flush() if end_of_feed else table.read()).show(truncate=60)
 
@@ -76,6 +80,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "study-tests": sweeps.study_tests,
     "save-details": sweeps.save_details,
     "refresh-executions": sweeps.refresh_executions,
+    "refresh-producers": sweeps.refresh_producers,
     "plan-local-runs": local_runs.plan_local_runs,
     "chart-local-runs": local_runs.chart_local_runs,
     "process-results": local_runs.process_results_folder,

@@ -27,6 +27,7 @@ from loadsweep.session import materialize
 from loadsweep.sources.output import Output
 from loadsweep.sources.stored import KeyedTable
 from loadsweep.sources.tables import Tables
+from loadsweep.streaming.workers import ProducerStats
 
 
 def _check_specs(analysis: Analysis, output: Output) -> None:
@@ -141,7 +142,8 @@ def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
     and applying the same updates again changes nothing.
     """
     stored = KeyedTable(tables.spark, Output(output_dir).path("executions"), ["execution_id"])
-    stored.replace("copy", None, tables["executions"])
+    if not stored.exists:
+        stored.replace("copy", None, tables["executions"])
     updates = tables["execution_updates"]
     updated_ids = updates.select("execution_id").distinct()
     described = stored.read(lambda rows: rows.join(updated_ids, "execution_id", "left_semi"))
@@ -149,3 +151,9 @@ def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
         f"updates-{uuid.uuid4().hex}", described, executions.apply_updates(described, updates).drop("change")
     )
     return stored.read()
+
+
+def refresh_producers(tables: Tables, output_dir: str, as_of: datetime = executions.DEFAULT_AS_OF) -> DataFrame:
+    """Merge the quarters of log lines that are new or have grown into a stored producer table, and return it."""
+    producers = ProducerStats(Analysis(tables, as_of), Output(output_dir).path("producers"))
+    return producers.deliver_by_quarter(tables["log_lines"])

@@ -7,7 +7,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
+from loadsweep.jobs.sweeps import refresh_producers
 from loadsweep.session import new_work_folder
+from loadsweep.sources.tables import Tables
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
 from loadsweep.streaming.live_table import LiveTable
@@ -69,7 +71,6 @@ def stream_local_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer table after merging in the log lines quarter by quarter."""
-    producers = _new(ProducerStats, spark, data_dir)
-    return producers.deliver_by_quarter(producers.analysis.tables["log_lines"]).select(
-        *producers.keys, "test_id", "sent_mb_sec", "latency_ms_p50", "latency_ms_p99", "start_ts", "end_ts"
+    return refresh_producers(Tables(spark, data_dir), new_work_folder(spark, "producers")).select(
+        *ProducerStats.keys, "test_id", "sent_mb_sec", "latency_ms_p50", "latency_ms_p99", "start_ts", "end_ts"
     )

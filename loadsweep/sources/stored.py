@@ -67,9 +67,14 @@ class AppendTable:
         for folder in sorted(map(_Folder.named, finished_writes(spark, path)), key=lambda f: (f.last, -f.first)):
             self._register(folder)
 
+    @property
+    def exists(self) -> bool:
+        """Whether any step has been finished."""
+        return bool(self._current)
+
     @property
     def labels(self) -> list[str]:
-        """The labels of the finished steps, oldest first."""
+        """The labels of the finished steps whose folders have not been expired, oldest first."""
         return list(self._steps)
 
     @property

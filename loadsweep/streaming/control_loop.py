@@ -90,7 +90,7 @@ class DepletionWatch(LiveTable):
 
     def flush(self) -> DataFrame:
         """At the end of a feed, give every job its outcome, and return the result."""
-        if not self.results.labels:
+        if not self.results.exists:
             self.apply(self.analysis.tables.empty(self.source), "start")
         unfinished = self._unfinished_jobs().select("job_id")
         if not unfinished.isEmpty():
@@ -98,13 +98,13 @@ class DepletionWatch(LiveTable):
         return self.read()
 
     def read(self) -> DataFrame:
-        if self.results.labels:
+        if self.results.exists:
             return self.results.read()
         no_readings = depletion.readings(self._jobs, self.analysis.tables.empty(self.source))
         return depletion.transitions(self._jobs, no_readings).limit(0)
 
     def _unfinished_jobs(self) -> DataFrame:
-        if not self.results.labels:
+        if not self.results.exists:
             return self._jobs
         return self._jobs.join(self.results.read().where("event != 'exceeded'"), "job_id", "left_anti")
 
@@ -112,5 +112,5 @@ class DepletionWatch(LiveTable):
         """Work out these jobs' transitions afresh, and store those that are due."""
         jobs = materialize(self._jobs.join(job_ids.distinct(), "job_id", "left_semi"))
         select = matching(jobs.select("job_id"))
-        stored = self.results.read(select) if self.results.labels else None
+        stored = self.results.read(select) if self.results.exists else None
         self.results.replace(label, stored, depletion.transitions(jobs, self.evidence.read(select)).where(is_due))

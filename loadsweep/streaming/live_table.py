@@ -107,12 +107,12 @@ class IncrementalTable(LiveTable):
 
     def refresh(self, label: str, select: Selection) -> None:
         """Recompute the selected scopes as one step of `results`."""
-        stored = self.results.read(select) if self.results.labels else None
+        stored = self.results.read(select) if self.results.exists else None
         self.results.replace(label, stored, self.compute(self.evidence.read(select)))
 
     def all_evidence(self) -> DataFrame:
         """The evidence so far; no rows before the first delivery."""
-        return self.evidence.read() if self.evidence.labels else self.reduce(self.analysis.tables.empty(self.source))
+        return self.evidence.read() if self.evidence.exists else self.reduce(self.analysis.tables.empty(self.source))
 
     def read(self) -> DataFrame:
-        return self.results.read() if self.results.labels else self.compute(self.all_evidence())
+        return self.results.read() if self.results.exists else self.compute(self.all_evidence())

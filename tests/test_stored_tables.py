@@ -1,6 +1,7 @@
 """Tables that are kept current in atomic steps."""
 
 from pathlib import Path
+from shutil import copytree, ignore_patterns
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -52,6 +53,17 @@ def test_merging_keeps_the_rows_and_bounds_what_readers_open(spark, tmp_path):
     }
 
 
+def test_superseded_folders_are_not_needed(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "full"), ["k"], folders_per_merge=2)
+    for n in range(3):
+        table.append(f"step{n}", pairs(spark, (n, "v")))
+    superseded = [Path(path).name for path in table.superseded_folders]
+    copytree(tmp_path / "full", tmp_path / "lean", ignore=ignore_patterns(*superseded))
+    lean = AppendTable(spark, str(tmp_path / "lean"), ["k"], folders_per_merge=2)
+    lean.append("step3", pairs(spark, (3, "v")))
+    assert tuples(lean.read(), "k") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_label_cannot_lead_out_of_the_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         AppendTable(spark, str(tmp_path), ["k"]).append("../elsewhere", pairs(spark))
