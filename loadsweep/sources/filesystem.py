@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing `path` is a folder."""
+    filesystem, location = _open(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of all files at or below `path`, which may be a pattern."""
     filesystem, pattern = _open(spark, path)

@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
-from loadsweep.sources.filesystem import exists, size_in_bytes
+from loadsweep.sources.filesystem import exists, is_folder, size_in_bytes
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
 # Each row of these tables holds a whole document, so parsing them costs far more than moving them.
 _DOCUMENT_TABLES = ("executions", "local_runs", "log_files", "result_files")
 _LEAST_BYTES_PER_TASK = 48 * 1024
-_BYTES_PER_FULL_TASK = 128 * 1024 * 1024
+_MOST_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 class Tables:
@@ -57,7 +57,8 @@ class Tables:
 
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up files as they appear."""
-        if not exists(self.spark, self._path(f"{name}.parquet")):
+        path = self._path(f"{name}.parquet")
+        if not exists(self.spark, path):
             raise FileNotFoundError(f"there is no table {name} in {self._folder}")
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
         if files_per_batch:
@@ -65,7 +66,7 @@ class Tables:
         # A file is taken however old it is: backfills keep their modification times.
         reader = reader.option("maxFileAge", "36500d")
         # The file source accepts a single file only if it is named by a pattern.
-        return reader.parquet(self._path(f"{{{name}.parquet}}"))
+        return reader.parquet(path if is_folder(self.spark, path) else self._path(f"{{{name}.parquet}}"))
 
     def _read(self, name: str) -> DataFrame:
         path = self._path(f"{name}.parquet")
@@ -76,7 +77,7 @@ class Tables:
         """Deal out a table that is too small to give every core a row group, but large enough to be worth it."""
         cores = self.spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_FULL_TASK else rows
+        return rows.repartition(tasks) if tasks > 1 and size < cores * _MOST_BYTES_PER_TASK else rows
 
     def _path(self, child: str) -> str:
         if self._folder is None:

@@ -54,7 +54,7 @@ class LiveTable(ABC):
         return (
             feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, batch_no: self.apply(batch, f"batch{batch_no}"))
+            .foreachBatch(self._apply_batch)
             .start()
         )
 
@@ -67,6 +67,11 @@ class LiveTable(ABC):
         self.start(files_per_batch=files_per_batch).awaitTermination()
         return self.read()
 
+    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
+        # A new checkpoint counts its batches from 0 again; its id keeps them from passing as done.
+        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        self.apply(batch, f"batch{batch_no}-{stream_id}")
+
 
 class IncrementalTable(LiveTable):
     """A live table whose rows are recomputed from stored evidence, one `scope` at a time.

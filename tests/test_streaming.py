@@ -1,6 +1,7 @@
 """Live tables end up the same whatever the order of their feed, its batches and their restarts."""
 
 import random
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +76,22 @@ def test_a_shuffled_overlapping_feed_with_a_crash_gives_the_batch_result(spark,
     assert_matches_sql(reopen().flush(), name, tiny_data_dir)
 
 
+def test_a_partitioned_feed_is_followed_even_after_its_checkpoint_is_lost(spark, tmp_path):
+    def add_line(line_no):
+        rows = frame(spark, "console_lines", [(1, "producer", line_no, "error", at(0))])
+        rows.write.mode("append").partitionBy("worker_role").parquet(str(tmp_path / "console_lines.parquet"))
+
+    def catch_up(folder):
+        counters = ScrubCounters(Analysis.of(spark, str(tmp_path)), str(tmp_path / folder)).catch_up()
+        return tuples(counters, "worker_role", "error_lines")
+
+    add_line(1)
+    assert catch_up("live") == [("producer", 1)]
+    copytree(tmp_path / "live", tmp_path / "restored", ignore=ignore_patterns("checkpoint"))
+    add_line(2)
+    assert catch_up("restored") == [("producer", 2)]
+
+
 def deliver(table, label, rows):
     table.apply(frame(table.spark, table.source, rows), label)
     return table.read()
