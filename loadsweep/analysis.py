@@ -12,6 +12,7 @@ from loadsweep.operators import (
     configurations,
     control_loop,
     depletion,
+    execution_logs,
     executions,
     facts,
     flavors,
@@ -94,7 +95,10 @@ class Analysis:
     @cached_property
     def worker_lines(self) -> DataFrame:
         """The parsed commands, summaries and consumer metrics of each execution."""
-        return workers.worker_lines(self.tables["log_lines"], self.details)
+        log_lines = self.tables["log_lines"]
+        if self.tables.execution_ids is not None:
+            log_lines = execution_logs.near_executions(log_lines, self.details)
+        return workers.worker_lines(log_lines, self.details)
 
     @cached_property
     def streams(self) -> DataFrame:

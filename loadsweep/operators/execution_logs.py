@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions import clock, lines
@@ -18,18 +19,35 @@ def relevant_lines(log_lines: DataFrame) -> DataFrame:
     return relevant.select("log_group", "log_stream", "line_no", "ts", "message")
 
 
-def assign_to_executions(log_lines: DataFrame, details: DataFrame) -> DataFrame:
-    """Replace each line's `log_group` with the `execution_id` of every execution that it falls into.
-
-    Times are compared in whole seconds, both ends included.
-    """
-    ranges = details.selectExpr(
+def _ranges(details: DataFrame) -> DataFrame:
+    return details.selectExpr(
         "execution_id",
         "log_group",
         f"{clock.period_start('start_ts', 1)} AS from_ts",
         f"{clock.plus_seconds(clock.period_start('end_ts', 1), 1)} AS to_ts",
     )
-    assigned = join_intervals(log_lines, ranges, "log_group", "from_ts", "to_ts", _BUCKET_SECONDS)
+
+
+def near_executions(log_lines: DataFrame, chosen_details: DataFrame) -> DataFrame:
+    """Narrow the log store to the groups and overall time range of a few hand-picked executions.
+
+    Unlike a join, literal filters reach the scan, which can then skip nearly all files.
+    """
+    groups, start, end = (
+        _ranges(chosen_details)
+        .selectExpr("collect_set(log_group)", "unix_seconds(min(from_ts))", "unix_seconds(max(to_ts))")
+        .first()
+    )
+    in_range = F.col("ts").between(F.timestamp_seconds(F.lit(start)), F.timestamp_seconds(F.lit(end)))
+    return log_lines.where(F.col("log_group").isin(groups) & in_range)
+
+
+def assign_to_executions(log_lines: DataFrame, details: DataFrame) -> DataFrame:
+    """Replace each line's `log_group` with the `execution_id` of every execution that it falls into.
+
+    Times are compared in whole seconds, both ends included.
+    """
+    assigned = join_intervals(log_lines, _ranges(details), "log_group", "from_ts", "to_ts", _BUCKET_SECONDS)
     return assigned.drop("log_group", "from_ts", "to_ts")
 
 

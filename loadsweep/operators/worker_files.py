@@ -38,7 +38,8 @@ _REPORT_COLUMNS = {
     "max_latency_ms": ("latency_ms_max", "double"),
 }
 # A container's record needs only a full report, then a median, then a p99, with anything in between.
-_LOOSE_SUMMARY = "(?s)({}).*?({}).*?({})".format(
+# The groups are atomic: if nothing follows the first report or median, nothing follows a later one.
+_LOOSE_SUMMARY = r"(?s)\A(?>.*?({}))(?>.*?({})).*?({})".format(
     lines.FULL_REPORT, lines.PERCENTILES["latency_ms_p50"], lines.PERCENTILES["latency_ms_p99"]
 )
 

@@ -23,6 +23,8 @@ TUNING = {
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark's default, INT96, has no statistics, so time filters could not skip the files that jobs write.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream checkpoints in every batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and streams run the same plans over and over. These two let them share the compiled code.

@@ -40,15 +40,15 @@ class Tables:
         tune(spark)
         self.spark = spark
         self._folder = folder
-        self._execution_ids = execution_ids
+        self.execution_ids = execution_ids
         self._tables = given
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = self._read(name)
         rows = self._tables[name]
-        if self._execution_ids is not None and "execution_id" in rows.columns:
-            return rows.where(rows["execution_id"].isin(*self._execution_ids))
+        if self.execution_ids is not None and "execution_id" in rows.columns:
+            return rows.where(rows["execution_id"].isin(*self.execution_ids))
         return rows
 
     def empty(self, name: str) -> DataFrame:

@@ -72,6 +72,7 @@ def test_a_job_log_counts_by_its_last_whole_producer_record(spark):
         ),
         "test-1-job-1.log": "\n".join([closing_record(16.0), closing_record(test_summary=full_report())]),
         "test-1-job-2.log": '{"type": "consumer"}',
+        "test-1-job-3.log": closing_record(test_summary=f"{full_report()}, 3 ms 50th " * 3000),
     }
     results = worker_files.job_log_results(log_files(spark, contents))
     assert tuples(results, "num_producers", "total_mb_per_sec") == [(1, 2)]

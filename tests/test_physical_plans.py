@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from loadsweep.analysis import Analysis
 from loadsweep.frames import look_up, summarize
 from loadsweep.queries import QUERIES, live
 from loadsweep.session import TUNING, tune
+from loadsweep.sources.tables import Tables
+from tests.support import tuples
 
 BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != live.__name__]
 NEVER = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
@@ -59,6 +62,17 @@ def test_broker_filters_and_columns_reach_the_scan(session, tiny_data_dir, capsy
     assert "ingested_at" not in plan
 
 
+def test_chosen_executions_narrow_the_scan_of_the_log_store(session, tiny_data_dir, capsys):
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    all_producers = Analysis.of(session, tiny_data_dir).producers
+    chosen = all_producers.first().execution_id
+    producers = Analysis(Tables(session, tiny_data_dir, execution_ids=[chosen])).producers
+    assert re.search(r"PushedFilters: .*EqualTo\(log_group,.*LessThanOrEqual\(ts,", plan_of(producers, capsys))
+    keys = ["execution_id", "log_stream", "sent_mb_sec"]
+    assert tuples(producers, *keys) == tuples(all_producers.where(f"execution_id = {chosen}"), *keys)
+    assert Analysis(Tables(session, tiny_data_dir, execution_ids=[-1])).producers.isEmpty()
+
+
 def test_a_spec_is_parsed_once_however_often_it_is_used(session, tiny_data_dir, capsys):
     assert plan_of(QUERIES["plan_workers"](session, tiny_data_dir), capsys).count("parseJson") == 1
 
