@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Settings that the operators count on, and that can be applied to a running session.
 TUNING = {
@@ -69,7 +70,19 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, so that several readers need not repeat the work."""
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder, so that several readers need not repeat the work.
+
+    With `free_shuffles`, Spark drops the shuffle files of this computation at once, not at some later garbage
+    collection. Nothing needs them any more, since the checkpoint outlives executors.
+    """
+    settings = rows.sparkSession.conf
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if not free_shuffles:
+        return rows.checkpoint()
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return rows.select("*").checkpoint()
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)

@@ -28,6 +28,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in filesystem.globStatus(pattern))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file at a path that is not yet taken."""
+    filesystem, location = _open(spark, path)
+    stream = filesystem.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def move(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a path that is not yet taken, in the same store."""
     filesystem, location = _open(spark, path)
