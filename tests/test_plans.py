@@ -6,8 +6,8 @@ import pytest
 
 from loadsweep.functions import stacks, topics
 from loadsweep.operators import worker_files
-from loadsweep.plans import capacity, clients, local, rehearsal, specs, sweep
-from tests.builders import PARAMETERS, analysis_of, execution, frame, spec, spec_with
+from loadsweep.plans import capacity, clients, local, specs, sweep
+from tests.builders import PARAMETERS, analysis_of, at, execution, frame, spec, spec_with, summary
 from tests.support import assert_same_rows, tuples
 
 
@@ -151,25 +151,25 @@ def test_local_loads_round_down_also_below_zero(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    ("model", "latencies"),
-    [(rehearsal.CONSTANT_LATENCY, (5, 35, 65, 70, 110)), (rehearsal.RISING_LATENCY, (8.6, 21.6, 31.6, 41.6, 51.6))],
-)
-def test_rehearsal_logs_are_complete_and_parse_back_to_their_plan(spark, model, latencies):
-    analysis = runs(spark, spec_with(cluster_throughput_mb_per_sec=[16], num_producers=[6]))
+def test_files_are_reconciled_with_the_planned_workers(spark):
+    no_consumers = [{"num_groups": 0, "size": 1}]
+    text = spec_with(cluster_throughput_mb_per_sec=[16], num_producers=[3], consumer_groups=no_consumers)
+    analysis = runs(spark, text, text)
+    files = [
+        (0, "test-1-producer-0.log", at(0), "still starting"),
+        (0, "test-1-producer-0.log", at(1), summary()),
+        (0, "test-1-producer-1.log", at(0), "crashed"),
+        (0, "test-2-producer-0.log", at(0), summary()),
+        (0, "notes.txt", at(0), ""),
+        (1, "test-1-job-0.log", at(0), ""),
+    ]
     planned = local.workers(analysis.local_plan)
-    files = rehearsal.log_files(planned, model)
-    percentiles = [f"avg_latency_ms_{name}" for name in ("p50", "p95", "p99", "p999")]
-    [result] = tuples(
-        worker_files.local_results(files),
-        "num_consumers",
-        "total_records_sent",
-        "total_mb_per_sec",
-        *percentiles,
-        "max_latency_ms",
-    )
-    assert result == pytest.approx((6, 600000, 16.02, *latencies))
-    assert worker_files.reconcile(planned, analysis.tables["local_runs"], files).isEmpty()
+    problems = worker_files.reconcile(planned, analysis.tables["local_runs"], frame(spark, "log_files", files))
+    assert tuples(problems, "run_id", "file_name", "problem") == [
+        (0, "test-1-producer-1.log", "unparsed"),
+        (0, "test-1-producer-2.log", "missing"),
+        (0, "test-2-producer-0.log", "unexpected"),
+    ]
 
 
 def request(request_id, **columns):
