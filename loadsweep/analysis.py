@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,16 +36,22 @@ class Analysis:
         analysis = Analysis.of(spark, "/data/load-tests")
         analysis.keep("producers")
         analysis.producer_configs.where("num_groups = 2").show()
+
+    A sweep that is still running is taken to end at `as_of`, by default the present.
     """
 
-    def __init__(self, tables: Tables, as_of: datetime = executions.DEFAULT_AS_OF) -> None:
+    def __init__(self, tables: Tables, as_of: datetime | None = None) -> None:
         self.tables = tables
         self.as_of = as_of
 
     @classmethod
-    def of(cls, spark: SparkSession, data_dir: str) -> Analysis:
+    def of(cls, spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Analysis:
         """The analysis of the Parquet tables in `data_dir`."""
-        return cls(Tables(spark, data_dir))
+        return cls(Tables(spark, data_dir), as_of)
+
+    def reopened(self) -> Analysis:
+        """A new analysis of the same inputs, as they are now."""
+        return Analysis(self.tables.reopened(), self.as_of)
 
     def keep(self, *names: str) -> None:
         """Compute the named tables now, once, for everything that is built on them afterwards."""
@@ -55,7 +61,8 @@ class Analysis:
     @cached_property
     def details(self) -> DataFrame:
         """Each execution's stack, log group, time range and cluster properties."""
-        return executions.details(self.tables["executions"], self.tables["stacks"], self.as_of)
+        as_of = self.as_of or datetime.now(timezone.utc)
+        return executions.details(self.tables["executions"], self.tables["stacks"], as_of)
 
     @cached_property
     def clusters(self) -> DataFrame:

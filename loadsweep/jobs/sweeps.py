@@ -48,7 +48,7 @@ def plan_sweeps(tables: Tables, output_dir: str) -> None:
     output.table("depletion_plan", sweep.depletion_plan(analysis.specs, analysis.depletion_settings))
 
 
-def save_details(tables: Tables, output_dir: str, as_of: datetime = executions.DEFAULT_AS_OF) -> None:
+def save_details(tables: Tables, output_dir: str, as_of: datetime | None = None) -> None:
     """Save the executions' details for reuse after their stacks are gone; running ones keep their ARN."""
     details = Analysis(tables, as_of).details
     Output(output_dir).table("execution_details", executions.reusable_details(details, tables["executions"]))
@@ -57,7 +57,7 @@ def save_details(tables: Tables, output_dir: str, as_of: datetime = executions.D
 def report_sweeps(
     tables: Tables,
     output_dir: str,
-    as_of: datetime = executions.DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     ignored: Sequence[str] = configurations.DEFAULT_IGNORED,
     layout: charts.ChartLayout = charts.DEFAULT_LAYOUT,
     before: Condition = "true",
@@ -153,7 +153,7 @@ def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
     return stored.read()
 
 
-def refresh_producers(tables: Tables, output_dir: str, as_of: datetime = executions.DEFAULT_AS_OF) -> DataFrame:
+def refresh_producers(tables: Tables, output_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Merge the quarters of log lines that are new or have grown into a stored producer table, and return it."""
     producers = ProducerStats(Analysis(tables, as_of), Output(output_dir).path("producers"))
     return producers.deliver_by_quarter(tables["log_lines"])

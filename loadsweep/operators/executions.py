@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import stacks
 
-# A fixed default instead of the current time keeps analyses of running sweeps repeatable.
-DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
-
 CLUSTER_COLUMNS = ("stack_name", *stacks.CLUSTER_PROPERTIES)
 DESCRIPTION_COLUMNS = ("execution_arn", "status", "start_ts", "stop_ts", "input", "described_at")
 
@@ -30,7 +27,7 @@ def cluster_names(executions: DataFrame, known_stacks: DataFrame) -> DataFrame:
     return with_cluster(executions).join(known_stacks, "stack_name").select("execution_id", "cluster_name")
 
 
-def details(executions: DataFrame, known_stacks: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def details(executions: DataFrame, known_stacks: DataFrame, as_of: datetime) -> DataFrame:
     """Resolve each execution to its stack, log group, time range and cluster properties.
 
     An execution that has not stopped ends at `as_of`. Details saved by hand pass through.

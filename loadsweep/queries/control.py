@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
 from loadsweep.operators import control_loop, depletion, job_results
+from loadsweep.queries.snapshot import snapshot
 from loadsweep.sources.tables import Tables
 
 
@@ -71,7 +72,7 @@ def throughput_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumer_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each consumer group of each test read as much as the producers sent."""
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     analysis.keep("streams")
     return job_results.consumer_group_balance(
         analysis.tables["test_jobs"], analysis.tables["job_attempts"], analysis.producers, analysis.consumers

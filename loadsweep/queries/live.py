@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
 from loadsweep.jobs.sweeps import refresh_producers
+from loadsweep.queries.snapshot import SNAPSHOT_TIME
 from loadsweep.session import new_work_folder
 from loadsweep.sources.tables import Tables
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
@@ -71,6 +72,6 @@ def stream_local_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def producer_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The producer table after merging in the log lines quarter by quarter."""
-    return refresh_producers(Tables(spark, data_dir), new_work_folder(spark, "producers")).select(
+    return refresh_producers(Tables(spark, data_dir), new_work_folder(spark, "producers"), SNAPSHOT_TIME).select(
         *ProducerStats.keys, "test_id", "sent_mb_sec", "latency_ms_p50", "latency_ms_p99", "start_ts", "end_ts"
     )

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsweep.analysis import Analysis
 from loadsweep.operators import charts, configurations, execution_logs, executions, pooled_latency, workers
+from loadsweep.queries.snapshot import snapshot
 from loadsweep.sources.tables import Tables
 
 # Parameter sets that the standard latency charts leave out.
@@ -25,7 +25,7 @@ def sweep_report(spark: SparkSession, data_dir: str) -> DataFrame:
     table on the way.
     """
     keys = [*configurations.configuration_keys(), "brokers", "acks", "batch_size"]
-    return charts.points(Analysis.of(spark, data_dir).producer_configs, keys)
+    return charts.points(snapshot(spark, data_dir).producer_configs, keys)
 
 
 def execution_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def execution_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.sweeps.save_details` saves them for reuse.
     """
-    return Analysis.of(spark, data_dir).details
+    return snapshot(spark, data_dir).details
 
 
 def execution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,25 +52,25 @@ def execution_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def execution_log_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command, summary and consumer metric lines of each execution."""
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return execution_logs.extract(analysis.tables["log_lines"], analysis.details)
 
 
 def execution_log_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 10000 relevant lines of each execution, showing where a capped log query would cut."""
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return execution_logs.head(analysis.tables["log_lines"], analysis.details)
 
 
 def worker_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's role and test options, recovered from the topic in its command line."""
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return workers.worker_params(analysis.streams, analysis.specs)
 
 
 def worker_extra_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each worker's options for the keys that its spec adds to the standard ones, to group results by them."""
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return workers.extra_params(analysis.streams, analysis.specs)
 
 
@@ -79,7 +79,7 @@ def producer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.sweeps.report_sweeps` writes them with all test parameters and cluster properties.
     """
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return workers.producer_stats(analysis.streams, analysis.specs).select(
         *workers.STREAM_KEY,
         "test_id",
@@ -97,7 +97,7 @@ def consumer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     `jobs.sweeps.report_sweeps` writes them with all test parameters and cluster properties, and reports the
     incomplete ones.
     """
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     consumers = workers.consumer_stats(analysis.streams, analysis.specs)
     return consumers.select(*workers.STREAM_KEY, "test_id", "series_id", *workers.CONSUMER_MEASURES, *_TIMING)
 
@@ -107,24 +107,24 @@ def skipped_streams(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `jobs.sweeps.report_sweeps` writes this table.
     """
-    analysis = Analysis.of(spark, data_dir)
+    analysis = snapshot(spark, data_dir)
     return workers.skipped_streams(workers.stream_digests(analysis.worker_lines, with_line_count=True), analysis.specs)
 
 
 def producer_config_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency and throughput statistics per tested configuration, across all executions."""
-    return Analysis.of(spark, data_dir).producer_configs
+    return snapshot(spark, data_dir).producer_configs
 
 
 def consumer_config_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumed volume, rate and lag per tested configuration, across all executions."""
-    return configurations.consumer_config_stats(Analysis.of(spark, data_dir).consumers)
+    return configurations.consumer_config_stats(snapshot(spark, data_dir).consumers)
 
 
 def custom_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Producers at replication factor 3 by broker type, consumer groups and load, where there are two or more."""
     return configurations.aggregate_workers(
-        Analysis.of(spark, data_dir).producers,
+        snapshot(spark, data_dir).producers,
         keys=["broker_type", "num_groups", "requested_mb_per_sec"],
         measures=[
             ("sent_records", "sum"),
@@ -142,36 +142,36 @@ def custom_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster size, the ten configurations with the highest assured throughput."""
-    return configurations.top_configurations(Analysis.of(spark, data_dir).producer_configs)
+    return configurations.top_configurations(snapshot(spark, data_dir).producer_configs)
 
 
 def pooled_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over all records of each configuration, next to the means of its producers' own."""
-    producers = Analysis.of(spark, data_dir).producers
+    producers = snapshot(spark, data_dir).producers
     return pooled_latency.pooled_percentiles(producers, configurations.configuration_keys())
 
 
 def chart_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row, column and colour of every series in the grid of charts."""
-    return charts.facets(Analysis.of(spark, data_dir).producer_configs).drop("brokers_type_numeric")
+    return charts.facets(snapshot(spark, data_dir).producer_configs).drop("brokers_type_numeric")
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled latency lines of each chart, without the parameter sets in `UNCHARTED`."""
-    configs = Analysis.of(spark, data_dir).producer_configs
+    configs = snapshot(spark, data_dir).producer_configs
     return charts.series(configs, excluded=UNCHARTED).drop("brokers_type_numeric")
 
 
 def chart_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title of each chart: the cluster set-up that its configurations share, and its place in the grid."""
-    return charts.titles(Analysis.of(spark, data_dir).producer_configs)
+    return charts.titles(snapshot(spark, data_dir).producer_configs)
 
 
 def chart_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a chart line would have several points at one throughput."""
-    return charts.duplicate_points(Analysis.of(spark, data_dir).producer_configs).drop("brokers_type_numeric")
+    return charts.duplicate_points(snapshot(spark, data_dir).producer_configs).drop("brokers_type_numeric")
 
 
 def chart_axis_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throughput ticks of each chart, the nearest one moved onto every series' highest tested load."""
-    return charts.axis_ticks(Analysis.of(spark, data_dir).producer_configs)
+    return charts.axis_ticks(snapshot(spark, data_dir).producer_configs)

@@ -41,7 +41,8 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self.execution_ids = execution_ids
-        self._tables = given
+        self._given = given
+        self._tables = dict(given)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -51,6 +52,10 @@ class Tables:
             return rows.where(rows["execution_id"].isin(*self.execution_ids))
         return rows
 
+    def reopened(self) -> Tables:
+        """The same tables, with the files that have come or gone since they were first read."""
+        return Tables(self.spark, self._folder, self.execution_ids, **self._given)
+
     def empty(self, name: str) -> DataFrame:
         """No rows, with the table's schema."""
         return self.spark.createDataFrame([], TABLE_SCHEMAS[name])

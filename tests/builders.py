@@ -17,6 +17,7 @@ from loadsweep.sources.tables import Tables
 MB = 1048576
 STACK = "trial--3-m5large-800-t-331"
 START = datetime(2025, 3, 1, 12, tzinfo=timezone.utc)
+AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
 BELOW_99_PERCENT = {"less-than": ["sent_div_requested_mb_per_sec", 0.99]}
 
 PARAMETERS = {
@@ -52,7 +53,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 def analysis_of(spark: SparkSession, **rows: list) -> Analysis:
     """An analysis over the given rows, with one known stack."""
     rows.setdefault("stacks", [(STACK, "logs", "cluster", at(0))])
-    return Analysis(Tables(spark, **{name: frame(spark, name, given) for name, given in rows.items()}))
+    return Analysis(Tables(spark, **{name: frame(spark, name, given) for name, given in rows.items()}), AS_OF)
 
 
 def spec(parameters: dict | None = None, **sections) -> str:

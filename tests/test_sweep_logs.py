@@ -4,6 +4,7 @@ import pytest
 
 from loadsweep.operators import configurations, execution_logs, executions, workers
 from tests.builders import (
+    AS_OF,
     STACK,
     analysis_of,
     at,
@@ -33,7 +34,7 @@ def test_details_resolve_listed_running_and_saved_executions(spark):
     columns = ["execution_id", "log_group", "end_ts", "requery", "cluster_id", "provisioned_throughput"]
     assert tuples(details, *columns) == [
         (1, "logs", at(3600), False, "trial", 0),
-        (2, None, executions.DEFAULT_AS_OF, True, "gone--b", 250),
+        (2, None, AS_OF, True, "gone--b", 250),
         (3, "kept", at(3600), False, "trial", 0),
         (4, None, at(3600), False, None, 0),
     ]
