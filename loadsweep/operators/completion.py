@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import clock, stop_conditions
 from loadsweep.operators.job_results import closing_records, performance_tests, sent_ratio
-from loadsweep.operators.ordering import number_rows
 
 # How long the control loop waits for records after a test's last worker has stopped.
 GRACE_SECONDS = 30
@@ -24,7 +23,9 @@ def arrivals(log_lines: DataFrame, producer_streams: DataFrame) -> DataFrame:
 
 def completed_tests(records: DataFrame, test_jobs: DataFrame) -> DataFrame:
     """The tests with as many records as producers: when that happened, and the total of just those records."""
-    numbered = number_rows(records.distinct(), ["job_id"], _ARRIVAL_ORDER, "arrival_no")
+    # A producer closes its log once, so the window holds about as many rows as a job has producers.
+    in_order = f"row_number() OVER (PARTITION BY job_id ORDER BY {', '.join(_ARRIVAL_ORDER)})"
+    numbered = derive(records.distinct(), arrival_no=in_order)
     needed = numbered.join(test_jobs.select("job_id", "num_producers"), "job_id").where("arrival_no <= num_producers")
     return summarize(
         needed,

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loadsweep.frames import derive
 from loadsweep.functions import clock, lines
 from loadsweep.operators.intervals import join_intervals
-from loadsweep.operators.ordering import number_rows
 
 _BUCKET_SECONDS = 6 * clock.HOUR
 
@@ -58,12 +57,16 @@ def extract(log_lines: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def head(log_lines: DataFrame, details: DataFrame, limit: int = 10000) -> DataFrame:
-    """The first `limit` relevant lines of each execution, flagged if the limit cuts others off."""
+    """The first `limit` relevant lines of each execution, flagged if the limit cuts others off.
+
+    Every task keeps only its own first lines before the shuffle, for limits below the threshold in `session.TUNING`.
+    """
     order = ["ts", "log_stream", "line_no"]
     distinct = assign_to_executions(relevant_lines(log_lines), details).select("execution_id", *order).distinct()
     # One line beyond the limit is enough to know of a cut, and bounds the window that looks for it.
-    leading = number_rows(distinct, ["execution_id"], order, "line_rank").where(f"line_rank <= {limit + 1}")
+    ranked = derive(distinct, line_rank=f"row_number() OVER (PARTITION BY execution_id ORDER BY {', '.join(order)})")
+    leading = ranked.where(f"line_rank <= {limit + 1}")
     flagged = derive(leading, truncated=f"count(*) OVER (PARTITION BY execution_id) > {limit}")
-    return flagged.where(f"line_rank <= {limit}").selectExpr(
-        "execution_id", "int(line_rank) AS line_rank", "log_stream", "line_no", "ts", "truncated"
+    return flagged.where(f"line_rank <= {limit}").select(
+        "execution_id", "line_rank", "log_stream", "line_no", "ts", "truncated"
     )

@@ -1,8 +1,8 @@
 """Row numbers and predecessors within groups that may be too large for one task.
 
-A window function sends each group to a single task. Here a group is cut into *blocks* that follow
-its order. Blocks are handled independently, and only one small row per block is needed to carry
-counts or values across their borders.
+A window function sends each group to a single task, which is right only where groups are bounded. Here a group is
+cut into *blocks* that follow its order. Blocks are handled independently, and only one small row per block is needed
+to carry counts or values across their borders.
 """
 
 from __future__ import annotations
@@ -15,11 +15,6 @@ from pyspark.sql import functions as F
 from loadsweep.frames import look_up, summarize
 from loadsweep.session import materialize
 
-ROWS_PER_TASK = 1_000_000
-
-# Beyond this many, blocks grow instead: Spark samples too few rows to place more borders evenly.
-_MAX_BLOCKS = 50_000
-
 
 def block_offsets(rows: DataFrame, group: Sequence[str], block: str, size: str = "count(*)") -> DataFrame:
     """One row per block with its `block_rows` and the group's `rows_before` it."""
@@ -34,47 +29,27 @@ def number_in_blocks(rows: DataFrame, group: Sequence[str], block: str, order: S
     return rows.withColumn(name, F.col("rows_before") + F.row_number().over(in_block))
 
 
-def _cut_into_blocks(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], rows_per_task: int
-) -> DataFrame | None:
-    """Rows with a `_block` of about `rows_per_task` rows, or None if every group fits one task."""
-    largest, total = summarize(rows, group, n="count(*)").selectExpr("max(n)", "sum(n)").first()
-    if not largest or largest <= rows_per_task:
-        return None
-    ranges = rows.repartitionByRange(min(total // rows_per_task + 1, _MAX_BLOCKS), *group, *order)
+def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows with a `_block`: one of the ranges into which Spark would cut them for a sort."""
     # Range borders come from a sample, so they are frozen before two readers rely on them.
-    return materialize(ranges.withColumn("_block", F.spark_partition_id()))
+    return materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
 
 
-def number_rows(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending `order`, nulls first, for groups of any size."""
-    rows = materialize(rows)
-    blocks = _cut_into_blocks(rows, group, order, rows_per_task)
-    if blocks is None:
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint"))
+    blocks = _cut_into_blocks(rows, group, order)
     offsets = block_offsets(blocks, group, "_block").select(*group, "_block", "rows_before")
     placed = look_up(blocks, offsets, [*group, "_block"])
     return number_in_blocks(placed, group, "_block", order, name).drop("_block", "rows_before")
 
 
-def with_previous(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Sequence[str],
-    columns: Sequence[str],
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add `previous`, a struct of the preceding row's `columns`, for groups of any size.
 
     `order` must be unique within a group. A group's first row gets null.
     """
-    rows = materialize(rows)
     values = F.struct(*columns)
-    blocks = _cut_into_blocks(rows, group, order, rows_per_task)
-    if blocks is None:
-        return rows.withColumn("previous", F.lag(values).over(Window.partitionBy(*group).orderBy(*order)))
+    blocks = _cut_into_blocks(rows, group, order)
     carried = (
         blocks.groupBy(*group, "_block")
         .agg(F.max_by(values, F.struct(*order)).alias("_carried"))

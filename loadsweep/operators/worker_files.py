@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from loadsweep.frames import derive, derive_once, look_up, summarize
 from loadsweep.functions import lines, strict_json
 from loadsweep.functions.text import contains, extract, first_match, literal, matches
-from loadsweep.operators.ordering import number_rows
 from loadsweep.operators.result_files import with_assumed_settings
 from loadsweep.plans.local import with_swept_options
 
@@ -226,16 +225,20 @@ def unreadable_files(log_files: DataFrame) -> DataFrame:
     return latest_states(states).where("is_unreadable").select(*FILE_KEY)
 
 
+def _place_on_curve(groups: str) -> str:
+    """A test's number along its curve, which holds no more than one host has run one after another."""
+    # Rounding keeps the order in which rates were added from breaking a tie.
+    return f"row_number() OVER (PARTITION BY run_id, {groups} ORDER BY round(total_mb_per_sec, 6), test_id)"
+
+
 def chart_points(results: DataFrame, specs: DataFrame) -> DataFrame:
     """Latency-versus-throughput curves per run and number of consumer groups, with each test's efficiency."""
     measured = results.select(*TEST_KEY, "total_mb_per_sec", "avg_latency_ms_p50", "avg_latency_ms_p99")
     planned = with_swept_options(measured, specs)
-    # Rounding keeps the order in which rates were added from breaking a tie.
-    points = derive(planned, x="round(total_mb_per_sec, 6)")
-    return number_rows(points, ["run_id", "num_groups"], ["x", "test_id"], "point_no").selectExpr(
+    return planned.selectExpr(
         *TEST_KEY,
         "num_groups",
-        "int(point_no) AS point_no",
+        f"{_place_on_curve('num_groups')} AS point_no",
         "requested_mb_per_sec",
         "total_mb_per_sec",
         "avg_latency_ms_p50",
@@ -246,8 +249,7 @@ def chart_points(results: DataFrame, specs: DataFrame) -> DataFrame:
 
 def unplanned_chart_points(results: DataFrame) -> DataFrame:
     """Like `chart_points`, for runs whose spec is not at hand: the usual grid of tests is assumed."""
-    points = with_assumed_settings(results, ["run_id"])
-    return number_rows(points, ["run_id", "consumer_groups"], ["total_mb_per_sec", "test_id"], "point_no")
+    return derive(with_assumed_settings(results, ["run_id"]), point_no=_place_on_curve("consumer_groups"))
 
 
 def reconcile(planned_workers: DataFrame, local_runs: DataFrame, log_files: DataFrame) -> DataFrame:

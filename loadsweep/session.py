@@ -17,6 +17,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Log text compresses so well that even a small file holds enough parsing for several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Trim to the leading rows of each group before the shuffle, also where many of them are wanted.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "10000000",
     # Of a key that a JSON object repeats, take the last value instead of rejecting the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

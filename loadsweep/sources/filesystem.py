@@ -22,12 +22,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below `path`, which may be a pattern."""
-    filesystem, pattern = _open(spark, path)
-    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in filesystem.globStatus(pattern))
-
-
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file at a path that is not yet taken."""
     filesystem, location = _open(spark, path)

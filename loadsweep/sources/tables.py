@@ -7,14 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
-from loadsweep.sources.filesystem import exists, is_folder, size_in_bytes
+from loadsweep.sources.filesystem import exists, is_folder
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
-# Each row of these tables holds a whole document, so parsing them costs far more than moving them.
-_DOCUMENT_TABLES = ("executions", "local_runs", "log_files", "result_files")
-_LEAST_BYTES_PER_TASK = 48 * 1024
-_MOST_BYTES_PER_TASK = 16 * 1024 * 1024
-
 
 class Tables:
     """Reads `FOLDER/NAME.parquet`, a file or a folder of files, with its declared schema.
@@ -74,15 +69,7 @@ class Tables:
         return reader.parquet(path if is_folder(self.spark, path) else self._path(f"{{{name}.parquet}}"))
 
     def _read(self, name: str) -> DataFrame:
-        path = self._path(f"{name}.parquet")
-        rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-        return self._spread(rows, size_in_bytes(self.spark, path)) if name in _DOCUMENT_TABLES else rows
-
-    def _spread(self, rows: DataFrame, size: int) -> DataFrame:
-        """Deal out a table that is too small to give every core a row group, but large enough to be worth it."""
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _MOST_BYTES_PER_TASK else rows
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
 
     def _path(self, child: str) -> str:
         if self._folder is None:

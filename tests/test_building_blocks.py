@@ -12,27 +12,28 @@ from tests.builders import at, frame
 from tests.support import assert_same_rows, tuples
 
 
-@pytest.fixture(scope="module")
-def skewed(spark):
-    """Half of the rows are in the null group, and most of those tie on `x`."""
-    return spark.range(3000).selectExpr(
+@pytest.fixture(scope="module", params=[1, 15])
+def skewed(spark, request):
+    """Half of the rows are in the null group, and most of those tie on `x`. They are cut into one block or many."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", request.param)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session.range(3000).selectExpr(
         "IF(id % 2 = 0, NULL, id % 7) AS g", "IF(id % 10 = 0, hash(id), NULL) AS x", "id"
     )
 
 
-@pytest.mark.parametrize("rows_per_task", [200, 10**6])
-def test_number_rows_matches_a_window(skewed, rows_per_task):
+def test_number_rows_matches_a_window(skewed):
     expected = skewed.selectExpr("*", "bigint(row_number() OVER (PARTITION BY g ORDER BY x, id)) AS n")
-    assert_same_rows(number_rows(skewed, ["g"], ["x", "id"], "n", rows_per_task), expected)
+    assert_same_rows(number_rows(skewed, ["g"], ["x", "id"], "n"), expected)
 
 
 def test_number_rows_without_a_group(skewed):
-    assert number_rows(skewed, [], ["id"], "n", rows_per_task=500).where("n = id + 1").count() == 3000
+    assert number_rows(skewed, [], ["id"], "n").where("n = id + 1").count() == 3000
 
 
-@pytest.mark.parametrize("rows_per_task", [200, 10**6])
-def test_with_previous_matches_a_window(skewed, rows_per_task):
-    linked = with_previous(skewed, ["g"], ["x", "id"], ["id"], rows_per_task).selectExpr("id", "previous.id AS before")
+def test_with_previous_matches_a_window(skewed):
+    linked = with_previous(skewed, ["g"], ["x", "id"], ["id"]).selectExpr("id", "previous.id AS before")
     assert_same_rows(linked, skewed.selectExpr("id", "lag(id) OVER (PARTITION BY g ORDER BY x, id) AS before"))
 
 

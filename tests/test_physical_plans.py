@@ -77,10 +77,9 @@ def test_a_spec_is_parsed_once_however_often_it_is_used(session, tiny_data_dir,
     assert plan_of(QUERIES["plan_workers"](session, tiny_data_dir), capsys).count("parseJson") == 1
 
 
-def test_leaders_are_picked_before_the_shuffle_for_their_rank(session, tiny_data_dir, capsys):
-    assert re.search(
-        r"WindowGroupLimit .* Partial", plan_of(QUERIES["top_configurations"](session, tiny_data_dir), capsys)
-    )
+@pytest.mark.parametrize("name", ["top_configurations", "execution_log_head"])
+def test_leaders_are_picked_before_the_shuffle_for_their_rank(session, tiny_data_dir, capsys, name):
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](session, tiny_data_dir), capsys))
 
 
 def test_a_hot_key_is_split_when_it_is_joined_to_its_own_total(session, capsys):
