@@ -46,8 +46,8 @@ _QUANTITIES = (
     "try_cast(linger_ms AS int) + 1L",
 )
 _CATEGORIES = ("broker_type", "in_cluster_encryption", "acks", "security_protocol")
-# The most frequent category values get a feature each; rarer and unseen ones count as the baseline.
-_CATEGORY_FEATURES = 1000
+# Every category value in the history gets a feature; only unseen ones count as the baseline.
+_ALL_VALUES = 2**31 - 1
 _RIDGE = 1e-4
 _TOLERANCE = 1e-3
 
@@ -128,7 +128,7 @@ def _with_model_inputs(tests: DataFrame) -> DataFrame:
 def _predict(estimator: Estimator, labelled: DataFrame, planned: DataFrame) -> DataFrame:
     """Fit `estimator` to the `label` of finished tests, and apply the model to planned ones."""
     stages = [
-        CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=_CATEGORY_FEATURES),
+        CountVectorizer(inputCol="_categories", outputCol="_indicators", vocabSize=_ALL_VALUES),
         VectorSizeHint(inputCol="_numbers", size=2 * len(_QUANTITIES), handleInvalid="optimistic"),
         VectorAssembler(inputCols=["_numbers", "_indicators"], outputCol="features"),
         estimator,
@@ -160,7 +160,7 @@ def forecast_latency(history: DataFrame, planned: DataFrame) -> DataFrame:
     low, high = healthy.selectExpr("min(label)", "max(label)").first()
     if low is None:
         return derive(planned, predicted_ms="double(NULL)")
-    predicted = _predict(LinearRegression(solver="normal", regParam=_RIDGE), healthy, planned)
+    predicted = _predict(LinearRegression(solver="l-bfgs", regParam=_RIDGE, tol=_TOLERANCE), healthy, planned)
     predicted_ms = f"exp(round(greatest({low}D, least({high}D, prediction)), {_DECIMALS}))"
     return predicted.selectExpr(*planned.columns, f"{predicted_ms} AS predicted_ms")
 
