@@ -16,15 +16,17 @@ from loadsweep.functions import strict_json
 SENT_RATIO_NAME = "sent_div_requested_mb_per_sec"
 
 
-def flatten(condition: str) -> str:
-    """The terms of a condition, given as a variant, level by level; null if no condition is set.
+def flatten(condition: str, pieces: str) -> str:
+    """The terms of a condition of any depth, level by level; null if no condition is set.
 
-    A term that means nothing becomes a null constant, which makes the whole value null.
+    The condition is a variant from the outermost of its document's `pieces`. A term that means nothing
+    becomes a null constant, which makes the whole value null.
     """
-    comparisons = f"regexp_count(to_json({condition}), '-than')"
+    comparisons = f"regexp_count(array_join({pieces}, ''), '[{{]')"
     current = "get(nodes, position)"
     operands = f"coalesce({strict_json.field(current, 'greater-than')}, {strict_json.field(current, 'less-than')})"
-    pair = f"array({strict_json.element(operands, 0)}, {strict_json.element(operands, 1)})"
+    first_two = ", ".join(strict_json.resolved(strict_json.element("list", index), pieces) for index in (0, 1))
+    pair = f"transform(array({strict_json.resolved(operands, pieces)}), list -> array({first_two}))[0]"
     nodes = f"""aggregate(
         sequence(0, 2 * {comparisons}),
         array({condition}),

@@ -6,6 +6,14 @@ whole one. `from_json` and `get_json_object` forgive all of these.
 
 from __future__ import annotations
 
+from loadsweep.functions.text import all_matches
+
+# Spark's parser stops at 1000 levels, so a document that may nest deeper is cut into pieces of fewer.
+_PIECE_LEVELS = 400
+_PIECE_KEY = "__piece__"
+# A string, a bracket, or whatever lies between those.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\[\]{}]|[^"\[\]{}]++'
+
 
 def parse(text: str) -> str:
     """`text` as a variant; null unless all of it is one JSON value.
@@ -18,6 +26,49 @@ def parse(text: str) -> str:
     return element(f"get(filter(array({pair}), pair -> {whole}), 0)", 0)
 
 
+def cut_into_pieces(text: str) -> str:
+    """A document of any depth as an array of texts that are shallow enough to parse, the outermost last.
+
+    A value that is cut out leaves a reference in its place, which `piece_at` follows. Most documents are one piece.
+    """
+
+    def state(depth: str, start: str, unfinished: str, finished: str, at: str = "s.at + length(token)") -> str:
+        return f"""struct({depth} AS depth, {at} AS at, {start} AS start,
+                          {unfinished} AS unfinished, {finished} AS finished)"""
+
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    so_far = f"concat(s.unfinished[0], substring({text}, s.start, s.at - s.start))"
+    suspended = f"concat(array('', {so_far}), slice(s.unfinished, 2, size(s.unfinished)))"
+    outer = f"""concat(s.unfinished[1], '{{"{_PIECE_KEY}":', size(s.finished), '}}')"""
+    resumed = f"concat(array({outer}), slice(s.unfinished, 3, size(s.unfinished)))"
+    return f"""aggregate(
+        {all_matches(text, _TOKEN)},
+        {state("0", "1", "array('')", "cast(array() AS array<string>)", at="1")},
+        (s, token) -> CASE
+            WHEN {opens} AND s.depth > 0 AND s.depth % {_PIECE_LEVELS} = 0
+            THEN {state("s.depth + 1", "s.at", suspended, "s.finished")}
+            WHEN {closes} AND s.depth > 1 AND s.depth % {_PIECE_LEVELS} = 1
+            THEN {state("s.depth - 1", "s.at + 1", resumed, f"array_append(s.finished, concat({so_far}, token))")}
+            ELSE {state(f"s.depth + int({opens}) - int({closes})", "s.start", "s.unfinished", "s.finished")} END,
+        s -> IF(s.depth = 0, array_append(s.finished, concat(s.unfinished[0], substring({text}, s.start))), NULL))"""
+
+
+def parse_pieces(pieces: str) -> str:
+    """The outermost piece as a variant; null unless every piece, and so the whole document, is JSON."""
+    parsed = f"array(transform({pieces}, piece -> {parse('piece')}))"
+    return f"try_element_at(flatten(filter({parsed}, parsed -> forall(parsed, piece -> piece IS NOT NULL))), -1)"
+
+
+def piece_at(value: str, pieces: str) -> str:
+    """The text that was cut out where the variant `value` stands; null if it is an ordinary value."""
+    return f"get(slice({pieces}, 1, size({pieces}) - 1), {field(value, _PIECE_KEY, 'int')})"
+
+
+def resolved(value: str, pieces: str) -> str:
+    """`value`, or what was cut out in its place."""
+    return f"transform(array({value}), own -> coalesce(try_parse_json({piece_at('own', pieces)}), own))[0]"
+
+
 def field(value: str, path: str, sql_type: str = "variant") -> str:
     """The member at a dotted `path`; null if absent. As a variant, a JSON null is not SQL null."""
     return f"try_variant_get({value}, '$.{path}', '{sql_type}')"

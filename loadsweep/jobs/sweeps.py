@@ -31,10 +31,7 @@ from loadsweep.streaming.workers import ProducerStats
 
 
 def _check_specs(analysis: Analysis, output: Output) -> None:
-    output.set_aside(
-        "rejected_specs",
-        specs.validation_report(analysis.specs).where("NOT is_valid").select("execution_id", "problem"),
-    )
+    output.set_aside("rejected_specs", specs.rejected_specs(analysis.specs, "execution_id"))
 
 
 def plan_sweeps(tables: Tables, output_dir: str) -> None:

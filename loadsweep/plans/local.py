@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, derive_once, explode_range
+from loadsweep.frames import derive, explode_range
 from loadsweep.functions import strict_json
 from loadsweep.functions.numbers import BYTES_PER_MB, floor_div, plain
 from loadsweep.functions.text import extract, literal
@@ -45,7 +45,7 @@ def read_specs(local_runs: DataFrame) -> DataFrame:
     given = strict_json.field("document", sweep_specs.PARAMETERS_PATH, sweep_specs.OPTION_LISTS_TYPE)
     defaults = f"cast(parse_json({literal(json.dumps(DEFAULT_OPTIONS))}) AS {sweep_specs.OPTION_LISTS_TYPE})"
     standard_keys = ", ".join(map(literal, sweep_specs.STANDARD_KEYS))
-    documents = derive_once(local_runs.select("run_id", "spec", *HOST_FACTS), document=strict_json.parse("spec"))
+    documents = sweep_specs.with_document(local_runs.select("run_id", "spec", *HOST_FACTS), "spec")
     specs = derive(
         derive(documents, given=given),
         option_lists=f"""map_concat(
@@ -57,12 +57,12 @@ def read_specs(local_runs: DataFrame) -> DataFrame:
     for side in ("producer", "consumer"):
         left_out = f"{strict_json.is_object('option')} AND {strict_json.field('option', side)} IS NULL"
         readers[f"{side}_props"] = f"IF({left_out}, '', {readers[f'{side}_props']})"
-    return sweep_specs.check_options(specs, readers).drop("spec", "given")
+    return sweep_specs.check_options(specs, readers).drop("given")
 
 
 def rejected_specs(specs: DataFrame) -> DataFrame:
     """The runs that get no plan, each with its first problem."""
-    return specs.where("problem IS NOT NULL").select("run_id", "problem")
+    return sweep_specs.rejected_specs(specs, "run_id")
 
 
 def _tests(specs: DataFrame) -> DataFrame:

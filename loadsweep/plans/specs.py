@@ -23,7 +23,10 @@ THROUGHPUT_KEY = "cluster_throughput_mb_per_sec"
 PARAMETERS_PATH = "test_specification.parameters"
 OPTION_LISTS_TYPE = "map<string, array<variant>>"
 
-_WORKING_COLUMNS = ("document", "option_lists", "problem")
+# A variant sorts its keys, so their written order has to come from the text.
+WRITTEN_PARAMETERS = f"get_json_object(try_element_at(pieces, -1), '$.{PARAMETERS_PATH}')"
+
+_WORKING_COLUMNS = ("pieces", "document", "option_lists", "problem")
 _CONDITION_PATH = "test_specification.skip_remaining_throughput"
 _DEPLETION_PATH = "test_specification.depletion_configuration"
 
@@ -101,8 +104,14 @@ def _with_grid(specs: DataFrame) -> DataFrame:
     )
 
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the column `text` by its JSON `pieces` and the parsed `document`, which is null unless it is JSON."""
+    cut = derive_once(rows, pieces=strict_json.cut_into_pieces(text)).drop(text)
+    return derive_once(cut, document=strict_json.parse_pieces("pieces"))
+
+
 def _documents(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    return derive_once(executions.select("execution_id", "input", *carried), document=strict_json.parse("input"))
+    return with_document(executions.select("execution_id", "input", *carried), "input")
 
 
 def read_specs(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -114,12 +123,11 @@ def read_specs(executions: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         _documents(executions, carried),
         option_lists=strict_json.field("document", PARAMETERS_PATH, OPTION_LISTS_TYPE),
     )
-    # A variant sorts its keys, so their written order has to come from the text.
-    written_keys = f"json_object_keys(get_json_object(input, '$.{PARAMETERS_PATH}'))"
+    written_keys = f"json_object_keys({WRITTEN_PARAMETERS})"
     ordered = derive(
         specs, grid_keys=f"array_intersect(concat({written_keys}, map_keys(option_lists)), map_keys(option_lists))"
     )
-    return check_options(ordered, option_readers()).drop("input")
+    return check_options(ordered, option_readers())
 
 
 def valid_options(specs: DataFrame) -> DataFrame:
@@ -151,10 +159,16 @@ def validation_report(specs: DataFrame) -> DataFrame:
     )
 
 
+def rejected_specs(specs: DataFrame, key: str) -> DataFrame:
+    """The specs that get no plan, each with its first problem. A valid one can span more tests than can be numbered."""
+    unplanned = _with_grid(specs).where("plan_size IS NULL")
+    return unplanned.selectExpr(key, "coalesce(problem, 'too_many_tests') AS problem")
+
+
 def stop_condition_terms(executions: DataFrame) -> DataFrame:
     """Each execution's stop condition as `terms`, whether or not the rest of its spec is valid."""
     conditions = derive(_documents(executions), condition=strict_json.field("document", _CONDITION_PATH))
-    return conditions.selectExpr("execution_id", f"{stop_conditions.flatten('condition')} AS terms")
+    return conditions.selectExpr("execution_id", f"{stop_conditions.flatten('condition', 'pieces')} AS terms")
 
 
 def depletion_settings(executions: DataFrame) -> DataFrame:

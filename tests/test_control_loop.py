@@ -106,3 +106,23 @@ def test_a_recovery_after_saturation_is_not_sustainable(spark):
         (1, 1, 5, 10, None),
     ]
     assert tuples(facts.regressions(analysis.facts), "*") == [(3, 0, 1, 0.5, True)]
+
+
+def test_conditions_nest_deeper_than_the_json_parser_reads(spark):
+    def nested(depth, innermost):
+        condition = '{"less-than": [' * depth + innermost + ', 0.5]}' * depth
+        return spec(skip_remaining_throughput="here", note='"[{').replace('"here"', condition)
+
+    texts = [nested(600, "1"), nested(601, "1"), nested(1500, "1"), nested(600, '"x"'), nested(600, "1 1")]
+    ids = range(len(texts))
+    analysis = analysis_of(
+        spark,
+        executions=[execution(n, input=texts[n]) for n in ids],
+        test_jobs=[job(n, execution_id=n) for n in ids],
+        job_attempts=[attempt(n) for n in ids],
+        log_lines=[line(f"s{n}-0", 1, closing_record()) for n in ids],
+    )
+    decisions = dict(tuples(control_loop.skip_decisions(analysis.decided_tests), "job_id", "decision"))
+    assert decisions == {0: "skip", 1: "continue", 2: "skip", 3: "invalid", 4: "continue"}
+    assert tuples(analysis.specs.where("problem IS NOT NULL"), "execution_id", "problem") == [(4, "bad_json")]
+    assert analysis.plan.count() == 8

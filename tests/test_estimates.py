@@ -162,6 +162,20 @@ def test_the_latency_forecast_beats_the_mean_without_seeing_results(past_and_lat
     assert error <= 0.9 * base_error
 
 
+def test_a_rare_category_among_thousands_still_moves_its_forecast(spark):
+    # 5000 made-up broker types with three fast tests each, and one with two slow ones.
+    tests = spark.range(15002, numPartitions=2).selectExpr(
+        "IF(id < 15000, concat('type', id div 3), 'rare') AS broker_type",
+        "IF(id < 15000, 10D + id % 3, 500D) AS latency_ms_p99",
+        "false AS saturated",
+        "'' AS producer_props",
+        "'t' AS in_cluster_encryption",
+    )
+    tests = derive(tests, **{name: "3" for name in models.PLANNED_COLUMNS if name not in tests.columns})
+    forecast = models.forecast_latency(tests, tests.where("broker_type IN ('rare', 'type7')"))
+    assert dict(tuples(forecast, "broker_type", "predicted_ms")) == pytest.approx({"rare": 500, "type7": 11}, rel=0.05)
+
+
 @pytest.mark.parametrize("history_size", [0, 1, 200])
 def test_forecasts_take_unknown_values_and_are_null_only_without_history(past_and_later, history_size):
     history = models.healthy_tests(past_and_later[0]).orderBy("job_id").limit(history_size)

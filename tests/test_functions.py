@@ -138,7 +138,8 @@ def decision_of(condition, ratio):
 
 def assert_decisions(spark, conditions):
     cases = [(condition, ratio) for condition in conditions for ratio in (0.4, 0.5, 1.0, None)]
-    terms = stop_conditions.flatten(strict_json.parse("x"))
+    flattened = stop_conditions.flatten(strict_json.parse_pieces("pieces"), "pieces")
+    terms = f"transform(array({strict_json.cut_into_pieces('x')}), pieces -> {flattened})[0]"
     decision = f"transform(array({terms}), terms -> {stop_conditions.decision('terms', 'ratio')})[0]"
     texts = [(json.dumps(condition), ratio) for condition, ratio in cases]
     assert apply(spark, decision, texts, "x string, ratio double") == [decision_of(*case) for case in cases]

@@ -2,8 +2,6 @@
 
 from itertools import product
 
-import pytest
-
 from loadsweep.functions import stacks, topics
 from loadsweep.operators import worker_files
 from loadsweep.plans import capacity, clients, local, specs, sweep
@@ -172,6 +170,11 @@ def test_files_are_reconciled_with_the_planned_workers(spark):
     ]
 
 
+def test_a_grid_too_large_to_number_is_reported(spark):
+    analysis = sweeps(spark, spec(), spec_with(**{f"switch_{n}": [0, 1] for n in range(63)}), "[")
+    assert tuples(specs.rejected_specs(analysis.specs, "execution_id"), "*") == [(1, "too_many_tests"), (2, "bad_json")]
+
+
 def request(request_id, **columns):
     usual = {
         "name_prefix": "trial--",
