@@ -105,7 +105,7 @@ class Analysis:
         log_lines = self.tables["log_lines"]
         if self.tables.execution_ids is not None:
             log_lines = execution_logs.near_executions(log_lines, self.details)
-        return workers.worker_lines(log_lines, self.details)
+        return workers.worker_lines(workers.parse_lines(log_lines), self.details)
 
     @cached_property
     def streams(self) -> DataFrame:

@@ -72,10 +72,17 @@ def decode_positions(topic: str, keys: Sequence[str]) -> str:
     return f"flatten(transform(array({found}), found -> transform({wanted}, name -> {position})))"
 
 
-def decode_position(topic: str, key: str) -> str:
-    """Like `decode_positions` for one key, which is an expression and so may differ from row to row."""
-    part = f"concat({literal(_PART_START)}, {_short_name(key)}, {literal(_PART_END)})"
-    return f"try_cast(get(regexp_extract_all({topic}, {part}, 1), 0) AS int)"
+def part_of(keys: str, key_no: str) -> str:
+    """Which part of a topic belongs to one of a spec's `keys`: the n-th with its short name, if several share it."""
+    name = _short_name(f"{keys}[{key_no}]")
+    namesakes = f"filter({short_names(f'slice({keys}, 1, {key_no})')}, earlier -> earlier = {name})"
+    return f"struct({name} AS name, size({namesakes}) AS occurrence)"
+
+
+def decode_position(topic: str, part: str) -> str:
+    """The option position that a test topic gives in the `part_of` a key, or null. Both may differ from row to row."""
+    pattern = f"concat({literal(_PART_START)}, {part}.name, {literal(_PART_END)})"
+    return f"try_cast(get(regexp_extract_all({topic}, {pattern}, 1), {part}.occurrence) AS int)"
 
 
 def is_managed(topic: str) -> str:

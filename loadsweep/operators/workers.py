@@ -42,13 +42,10 @@ _HAS_ALL_METRICS = " AND ".join(f"first_{column} IS NOT NULL" for column in line
 _ENDS = {"header": "min(header)", "last_line": "max(last_line)"}
 
 
-def worker_lines(log_lines: DataFrame, details: DataFrame) -> DataFrame:
-    """The relevant lines of each execution, parsed.
-
-    Every line is offered both as its stream's `header` and as its `last_line`.
-    """
+def parse_lines(log_lines: DataFrame) -> DataFrame:
+    """What the relevant lines say as commands, summaries and consumer metrics."""
     relevant = derive(relevant_lines(log_lines), is_command=lines.is_command("message"))
-    parsed = relevant.selectExpr(
+    return relevant.selectExpr(
         "log_group",
         "log_stream",
         "ts",
@@ -57,12 +54,13 @@ def worker_lines(log_lines: DataFrame, details: DataFrame) -> DataFrame:
         f"IF(is_command, {lines.command_topic('message')}, NULL) AS topic",
         f"IF(is_command, {lines.command_timeout_ms('message')}, NULL) AS timeout_ms",
         f"{lines.summary_in('message')} AS summary",
-        f"IF(is_command, NULL, {lines.metric_value('message')}) AS value",
-        *(
-            f"NOT is_command AND {contains('message', name)} AS names_{column}"
-            for column, name in lines.CONSUMER_METRICS.items()
-        ),
+        f"{lines.metric_value('message')} AS value",
+        *(f"{contains('message', name)} AS names_{column}" for column, name in lines.CONSUMER_METRICS.items()),
     )
+
+
+def worker_lines(parsed: DataFrame, details: DataFrame) -> DataFrame:
+    """The parsed lines of each execution, each offered both as its stream's `header` and as its `last_line`."""
     return derive(
         assign_to_executions(parsed, details),
         header="struct(ts, line_no, role, topic, timeout_ms)",
@@ -79,17 +77,29 @@ def stream_ends(parsed_lines: DataFrame) -> DataFrame:
 
 
 def stream_digests(parsed_lines: DataFrame, with_line_count: bool = False) -> DataFrame:
-    """`stream_ends` with the first line per consumer metric. The distinct `line_count` takes a second shuffle."""
+    """`stream_ends` with the first line after the header per consumer metric. A `line_count` takes a second shuffle.
+
+    Which line is the header is not known until a stream has been reduced. Only a command can be a usable header, so
+    the rare commands that name a metric are set apart, and all but the header are let back in afterwards.
+    """
+    flags = [f"names_{column}" for column in lines.CONSUMER_METRICS]
     first_lines = {
-        f"first_{column}": f"min(struct(ts, line_no, value)) FILTER (WHERE names_{column})"
+        f"first_{column}": f"min(struct(ts, line_no, value)) FILTER (WHERE names_{column} AND role IS NULL)"
         for column in lines.CONSUMER_METRICS
     }
-    if not with_line_count:
-        return summarize(parsed_lines, STREAM_KEY, **_ENDS, **first_lines)
-    in_blocks = derive(parsed_lines, block=block_of("line_no"))
-    blocks = summarize(in_blocks, [*STREAM_KEY, "block"], **_ENDS, **first_lines, seen=line_set("line_no"))
-    earliest = {name: f"min({name})" for name in first_lines}
-    return summarize(blocks, STREAM_KEY, **_ENDS, **earliest, line_count=count_lines("seen"))
+    commands = f"""collect_set(struct(struct(ts, line_no, value) AS line, {", ".join(flags)}))
+                   FILTER (WHERE role IS NOT NULL AND ({" OR ".join(flags)}))"""
+    reduced = {**_ENDS, **first_lines, "commands": commands}
+    if with_line_count:
+        in_blocks = derive(parsed_lines, block=block_of("line_no"))
+        blocks = summarize(in_blocks, [*STREAM_KEY, "block"], **reduced, seen=line_set("line_no"))
+        merged = {**{name: f"min({name})" for name in first_lines}, "commands": "flatten(collect_set(commands))"}
+        digests = summarize(blocks, STREAM_KEY, **_ENDS, **merged, line_count=count_lines("seen"))
+    else:
+        digests = summarize(parsed_lines, STREAM_KEY, **reduced)
+    later = "filter(commands, command -> command.names_{} AND command.line.line_no != header.line_no).line".format
+    earliest = {f"first_{name}": f"least(first_{name}, array_min({later(name)}))" for name in lines.CONSUMER_METRICS}
+    return derive(digests, **earliest).drop("commands")
 
 
 def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
@@ -110,6 +120,7 @@ def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
     return derive(
         located.join(option_lists, "execution_id", "left"),
         role="header.role",
+        topic="header.topic",
         test_id=topics.decode_test_id("header.topic"),
         series_id=topics.decode_series_id("header.topic"),
         start_ts="header.ts",
@@ -122,20 +133,26 @@ def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:
 def _described_by(specs: DataFrame) -> list[str]:
     """The columns that say which worker ran what, with the cluster if the specs carry it."""
     cluster = [column for column in CLUSTER_COLUMNS if column in specs.columns]
-    return [*STREAM_KEY, "test_id", "series_id", *OPTION_COLUMNS, *cluster, "start_ts", "end_ts"]
+    return [*STREAM_KEY, "topic", "test_id", "series_id", *OPTION_COLUMNS, *cluster, "start_ts", "end_ts"]
+
+
+def decoded_workers(streams: DataFrame, specs: DataFrame) -> DataFrame:
+    """The role, topic, ids and test options of every stream that starts with a command on a test topic."""
+    return _decode_headers(streams, specs).where("is_decoded").select("role", *_described_by(specs))
 
 
 def worker_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
-    """The role, ids and test options of every stream that starts with a command on a test topic."""
-    decoded = _decode_headers(streams, specs).where("is_decoded")
-    return decoded.select(*STREAM_KEY, "role", "test_id", "series_id", "start_ts", *OPTION_COLUMNS)
+    """The role, ids, start and standard options of the `decoded_workers`."""
+    described = ["role", "test_id", "series_id", "start_ts", *OPTION_COLUMNS]
+    return decoded_workers(streams, specs).select(*STREAM_KEY, *described)
 
 
 def extra_params(streams: DataFrame, specs: DataFrame) -> DataFrame:
     """For each key that a spec adds to the standard ones, the option that each worker's topic points at."""
     on_test_topics = streams.selectExpr(*STREAM_KEY, "header.topic").where(topics.is_test_topic("topic"))
     located = derive_once(
-        on_test_topics.join(extra_options(specs), "execution_id"), option_no=topics.decode_position("topic", "spec_key")
+        on_test_topics.join(extra_options(specs), "execution_id"),
+        option_no=topics.decode_position("topic", "topic_part"),
     )
     return located.where("option_no < size(options)").selectExpr(
         *STREAM_KEY, "spec_key", "option_no", "options[option_no] AS option_json"

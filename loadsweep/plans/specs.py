@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once
-from loadsweep.functions import stop_conditions, strict_json
+from loadsweep.functions import stop_conditions, strict_json, topics
 
 THROUGHPUT_KEY = "cluster_throughput_mb_per_sec"
 PARAMETERS_PATH = "test_specification.parameters"
@@ -141,10 +141,14 @@ def valid_grids(specs: DataFrame) -> DataFrame:
 
 
 def extra_options(specs: DataFrame) -> DataFrame:
-    """One row per valid spec and `spec_key` beyond the standard ones, with its `options` as JSON texts."""
-    lists = specs.where("problem IS NULL").selectExpr("execution_id", "explode(option_lists) AS (spec_key, options)")
-    extra = lists.where(~lists["spec_key"].isin(*STANDARD_KEYS))
-    return derive(extra, options="transform(options, option -> to_json(option))")
+    """One row per valid spec and `spec_key` beyond the standard ones, with its `topic_part` and `options` as JSON."""
+    keys = specs.where("problem IS NULL").selectExpr("*", "posexplode(grid_keys) AS (key_no, spec_key)")
+    return keys.where(~keys["spec_key"].isin(*STANDARD_KEYS)).selectExpr(
+        "execution_id",
+        "spec_key",
+        f"{topics.part_of('grid_keys', 'key_no')} AS topic_part",
+        "transform(option_lists[spec_key], option -> to_json(option)) AS options",
+    )
 
 
 def validation_report(specs: DataFrame) -> DataFrame:

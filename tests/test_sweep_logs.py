@@ -130,6 +130,30 @@ def test_keys_beyond_the_standard_ones_are_decoded_too(spark):
     ]
 
 
+def test_keys_that_share_a_short_name_take_its_parts_in_written_order(spark):
+    text = spec_with(replication_factor_min=[1, 2], replication_factor_max=[4, 5, 6])
+    lines = [line("s", 1, command(on=f"{topic()}--replication-fac-1--replication-fac-2"))]
+    analysis = analysis_of(spark, executions=[execution(input=text)], log_lines=lines)
+    assert tuples(workers.extra_params(analysis.streams, analysis.specs), "spec_key", "option_json") == [
+        ("replication_factor_max", "6"),
+        ("replication_factor_min", "2"),
+    ]
+
+
+@pytest.mark.parametrize("with_line_count", [False, True])
+def test_only_the_header_is_barred_from_naming_a_metric(spark, with_line_count):
+    header, again = (command("consumer", options=f"--timeout 1 --show records-lag-max {lag}") for lag in (5, 77))
+    lines = [
+        *stream("before", header, again, *metric_lines()),
+        *stream("instead", header, *metric_lines()[:4], again),
+        *stream("after", header, *metric_lines(), again),
+        *stream("header_only", header, *metric_lines()[:4]),
+    ]
+    analysis = analysis_of(spark, executions=[execution()], log_lines=lines * 2)
+    consumers = workers.consumer_stats(workers.stream_digests(analysis.worker_lines, with_line_count), analysis.specs)
+    assert tuples(consumers, "log_stream", "records_lag_max") == [("after", 4), ("before", 77), ("instead", 77)]
+
+
 @pytest.fixture(scope="module")
 def two_durations(spark):
     later = execution(2, start_ts=at(4000), stop_ts=at(6000), input=spec_with(duration_sec=[120]))
