@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from loadsweep.llm.arrays import offsets_of, ranges, run_starts
 from loadsweep.llm.joins import unused_name
-from loadsweep.llm.tasks import map_texts, ship_library
+from loadsweep.llm.tasks import map_texts
+from loadsweep.shipping import ship_library
 
 # How the public 50k byte-level vocabularies split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadsweep.frames import look_up
-from loadsweep.llm.tasks import ship_library
 from loadsweep.session import materialize, tune
+from loadsweep.shipping import ship_library
 
 STARS = "node bigint, root bigint"
 LINKS_PER_TASK = 1_000_000

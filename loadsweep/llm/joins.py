@@ -4,37 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, NumericType, StringType, StructField
 
-from loadsweep.session import materialize, tune
-
-BROADCAST_BYTES = 10 * 1024 * 1024
-
-
-def _bytes_of(field: StructField) -> Column:
-    value, kind = F.col(field.name), field.dataType
-    if isinstance(kind, (NumericType, BooleanType)):
-        return F.lit(8)
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = 8 * F.array_size(value).cast("bigint")
-    else:
-        content = F.octet_length(value if isinstance(kind, (StringType, BinaryType)) else value.cast("string"))
-    return 16 + F.coalesce(content, F.lit(0)).cast("bigint")
-
-
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure `table`, and mark it for broadcast if it has at most `limit` bytes.
-
-    A larger table is joined through a shuffle, in which adaptive execution splits hot keys.
-    """
-    tune(table.sparkSession)
-    table = materialize(table)
-    size = table.select(F.sum(reduce(add, map(_bytes_of, table.schema)))).first()[0]
-    return F.broadcast(table) if (size or 0) <= limit else table
+from loadsweep.frames import broadcast_if_small
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:

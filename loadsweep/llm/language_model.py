@@ -27,8 +27,9 @@ from xxhash import xxh3_64_intdigest
 
 from loadsweep.llm.arrays import cell_values, list_cell, offsets_of, run_starts
 from loadsweep.llm.backoff_automaton import END, BackoffAutomaton, NgramModel, Ngrams, is_word, sum_per_text
-from loadsweep.llm.tasks import readable, ship_library, text_slices
+from loadsweep.llm.tasks import readable, text_slices
 from loadsweep.session import materialize
+from loadsweep.shipping import ship_library
 
 BLOCK_BYTES = 4 * 1024 * 1024
 SHARD_NGRAMS = 2_000_000

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from loadsweep.llm.arrays import cell_values, list_cell
 from loadsweep.llm.joins import attach
-from loadsweep.llm.tasks import ship_library
 from loadsweep.llm.vp_tree import VpTree
 from loadsweep.session import materialize
+from loadsweep.shipping import ship_library
 
 # Vector components per shard and per block of queries: 16384 and 4096 vectors of 64 dimensions.
 SHARD_COMPONENTS = 1 << 20

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from loadsweep.frames import BROADCAST_BYTES, broadcast_if_small
 from loadsweep.llm.arrays import cell_values, list_cell
 from loadsweep.llm.bk_tree import BkForest
 from loadsweep.llm.components import STARS, connected_components, contract
-from loadsweep.llm.joins import BROADCAST_BYTES, attach, broadcast_if_small, unused_name
-from loadsweep.llm.tasks import map_texts, ship_library
+from loadsweep.llm.joins import attach, unused_name
+from loadsweep.llm.tasks import map_texts
 from loadsweep.session import materialize
+from loadsweep.shipping import ship_library
 
 _BATCH_BYTES = 4 * 1024 * 1024
 _SHINGLES_AT_ONCE = 65535

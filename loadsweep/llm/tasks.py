@@ -2,37 +2,15 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-import loadsweep
 from loadsweep.llm.arrays import bounded_slices
-from loadsweep.session import new_work_folder
-from loadsweep.sources.filesystem import write_bytes
-
-_ARCHIVE_NAME = "loadsweep-code"
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on every executor, present or future, whether or not it is installed there."""
-    package = Path(loadsweep.__file__).parent
-    # A library that is itself imported from an archive came with the application.
-    if not package.is_dir() or any(_ARCHIVE_NAME in name for name in spark.sparkContext.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{new_work_folder(spark, _ARCHIVE_NAME)}.zip"
-    write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+from loadsweep.shipping import ship_library
 
 
 def readable(text: Column | str) -> Column:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsweep.llm.joins import attach
-from loadsweep.llm.tasks import readable, ship_library
+from loadsweep.llm.tasks import readable
 from loadsweep.session import materialize
+from loadsweep.shipping import ship_library
 
 ALLOW, BLOCK = "allow", "block"
 
