@@ -16,7 +16,7 @@ from loadsweep.sources.tables import Tables
 def summarize_results(results: DataFrame, output_dir: str) -> None:
     """From loaded results, write a summary document per file, and a chart point and a line of text per test."""
     output = Output(output_dir)
-    output.json("file_summaries", result_files.summary(results), per=result_files.ARCHIVE_KEY)
+    output.json("file_summaries", result_files.summary(results))
     output.table("chart_points", result_files.chart_points(results))
     output.table("report_lines", result_files.report_lines(results))
 
@@ -28,7 +28,7 @@ def compare_flavors(results: DataFrame, output_dir: str, baseline_mb: float = fl
     bars = [*result_files.ARCHIVE_KEY, "size_factor"]
     output.table("throughput_chart", comparison.where("charted").select(*bars, "max_throughput", "avg_throughput"))
     output.table("scaling_chart", comparison.select(*bars, "avg_throughput", "scaling_efficiency_pct"))
-    output.json("campaign_summaries", flavors.summary_documents(comparison), per=["campaign_id"])
+    output.json("campaign_summaries", flavors.summary_documents(comparison))
 
 
 def report_campaigns(files: DataFrame, output_dir: str, baseline_mb: float = flavors.BASELINE_MB) -> None:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
+from loadsweep.frames import derive
 from loadsweep.operators import flavors, result_files, worker_files
 from loadsweep.plans import local
 from loadsweep.session import materialize
@@ -36,8 +37,9 @@ def chart_local_runs(tables: Tables, output_dir: str, pick: str = "first") -> No
 
 
 def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first", containers: bool = False) -> bool:
-    """Write one JSON document, one line of text and one chart point per test, and a summary per run.
+    """Write a results file and a summary per run, and one line of text and one chart point per test.
 
+    A run's results are one JSON array, `processed_results/RUN-results.json`, which `report-campaigns` reads.
     `pick` chooses each producer's `first` or `last` report; `containers` reads job logs instead of
     producer and consumer files. Without any result, nothing is written and False is returned.
     """
@@ -51,9 +53,10 @@ def process_log_files(log_files: DataFrame, output_dir: str, pick: str = "first"
         )
         return False
     output.set_aside("unreadable_files", unreadable, by=None)
-    output.json("processed_results", results)
+    documents = result_files.as_documents(results)
+    output.files("processed_results", derive(documents, path=f"concat(run_id, '{result_files.FILE_SUFFIX}')"))
     output.text("report", result_files.report_lines(results, keys=()), "report_line")
-    output.json("summaries", result_files.summary(results, ["run_id"]), per=["run_id"])
+    output.json("summaries", result_files.summary(results, ["run_id"]))
     output.table("chart_points", worker_files.unplanned_chart_points(results))
     return True
 
@@ -65,6 +68,17 @@ def process_results_folder(
     return process_log_files(folders.read_log_files(spark, results_dir), output_dir, pick, containers)
 
 
+def export_suites(runs: DataFrame, results: DataFrame, output_dir: str) -> str:
+    """Write the counted runs' results as `flavor_results/SUITE/FLAVOR-results.json`, and return that folder.
+
+    `report-campaigns` reads it as it is, and takes each suite for a campaign.
+    """
+    output, documents = Output(output_dir), runs.join(result_files.as_documents(results), "run_id")
+    path = f"concat_ws('/', nullif(string(suite_id), ''), concat(flavor, '{result_files.FILE_SUFFIX}'))"
+    output.files("flavor_results", derive(documents, path=path))
+    return output.path("flavor_results")
+
+
 def report_suites(
     local_runs: DataFrame,
     log_files: DataFrame,
@@ -82,10 +96,10 @@ def report_suites(
     output.set_aside(
         "skipped_flavors", runs.join(results.select("run_id").distinct(), "run_id", "left_anti"), by="flavor"
     )
-    output.json("flavor_results", results.join(runs, "run_id"), per=["flavor"])
+    export_suites(runs, results, output_dir)
     comparison = materialize(flavors.compare_suites(runs, results, baseline_mb))
     output.table("comparison", flavors.suite_report(comparison))
-    output.json("summaries", flavors.summary_documents(comparison, "suite_id"), per=["suite_id"])
+    output.json("summaries", flavors.summary_documents(comparison, "suite_id"))
 
 
 def report_suite_folders(

@@ -36,6 +36,15 @@ BASELINE_MB = 50.0
 
 _IS_KNOWN = "flavor IN (" + ", ".join(f"'{name}'" for name in FLAVORS) + ")"
 _RANGES = ("total_tests", "max_throughput", "avg_throughput", "min_p50_latency", "max_p50_latency", "avg_p50_latency")
+_ADVICE = {
+    "flavors": "count(*)",
+    "best_flavor": "max_by(flavor, struct(max_throughput, -size_factor))",
+    "max_throughput_achieved": "max(max_throughput)",
+    "p50_low": "min(min_p50_latency)",
+    "p50_high": "max(max_p50_latency)",
+    "typical_p99_reported": "avg(avg_p50_latency)",
+    "typical_p99": "avg(avg_p99_latency)",
+}
 
 
 def _compare(summaries: DataFrame, keys: list[str], baseline_mb: float) -> DataFrame:
@@ -91,48 +100,48 @@ def suite_report(comparison: DataFrame) -> DataFrame:
     )
 
 
-def scaling_insights(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
-    """How much faster each flavor is than the next smaller one that was tested."""
-    pairs = _with_smaller_flavor(comparison, key).where("smaller_max > 0")
-    factors = pairs.selectExpr(
-        key, "smaller_flavor AS from_flavor", "flavor AS to_flavor", "max_throughput / smaller_max AS scaling_factor"
+def _with_gain(comparison: DataFrame, key: str) -> DataFrame:
+    """Add the `scaling_factor` over the next smaller flavor and its `description`; null unless that sent anything."""
+    factors = derive(
+        _with_smaller_flavor(comparison, key), scaling_factor="IF(smaller_max > 0, max_throughput / smaller_max, NULL)"
     )
     return derive(
-        factors, description=f"concat(to_flavor, ' is ', {fixed('scaling_factor', 2)}, 'x faster than ', from_flavor)"
+        factors, description=f"concat(flavor, ' is ', {fixed('scaling_factor', 2)}, 'x faster than ', smaller_flavor)"
     )
 
 
+def scaling_insights(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
+    """How much faster each flavor is than the next smaller one that was tested."""
+    pairs = _with_gain(comparison, key).where("smaller_max > 0")
+    return pairs.selectExpr(key, "smaller_flavor AS from_flavor", "flavor AS to_flavor", "scaling_factor", "description")
+
+
 def recommendations(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
     """The fastest flavor, the smaller one on a tie, and the latencies seen over all flavors.
 
     Earlier summaries printed the mean p50 under the name of p99. `typical_p99_reported` keeps that
     figure for comparison with them; `typical_p99` is the true one.
     """
-    return summarize(
-        comparison,
-        [key],
-        flavors="count(*)",
-        best_flavor="max_by(flavor, struct(max_throughput, -size_factor))",
-        max_throughput_achieved="max(max_throughput)",
-        p50_low="min(min_p50_latency)",
-        p50_high="max(max_p50_latency)",
-        typical_p99_reported="avg(avg_p50_latency)",
-        typical_p99="avg(avg_p99_latency)",
-    )
+    return summarize(comparison, [key], **_ADVICE)
 
 
 def summary_documents(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
     """One nested row per campaign or suite: `flavor_analysis`, `scaling_insights` and `recommendations`."""
-    as_map = "map_from_entries(sort_array(collect_list(struct({}, struct({})))))".format
+    as_map = "map_from_entries(sort_array(collect_list(struct({}, struct({}))) FILTER (WHERE {})))".format
     config = "struct(producers, num_partitions AS partitions, replication) AS config"
-    analysis = summarize(comparison, [key], flavor_analysis=as_map("flavor", ", ".join([*_RANGES, config])))
-    insights = summarize(
-        scaling_insights(comparison, key),
+    documents = summarize(
+        _with_gain(comparison, key),
         [key],
-        scaling_insights=as_map("concat(from_flavor, '_to_', to_flavor)", "scaling_factor, description"),
+        flavor_analysis=as_map("flavor", ", ".join([*_RANGES, config]), "true"),
+        scaling_insights=as_map(
+            "concat(smaller_flavor, '_to_', flavor)", "scaling_factor, description", "smaller_max > 0"
+        ),
+        **_ADVICE,
     )
-    advice = recommendations(comparison, key).selectExpr(
+    return documents.selectExpr(
         key,
+        "flavor_analysis",
+        "scaling_insights",
         f"""struct(
             best_flavor AS best_performance,
             max_throughput_achieved,
@@ -141,8 +150,6 @@ def summary_documents(comparison: DataFrame, key: str = "campaign_id") -> DataFr
                    concat({fixed("typical_p99_reported", 1)}, ' ms') AS typical_p99_reported
             ) AS latency_characteristics) AS recommendations""",
     )
-    documents = analysis.join(insights, key, "left").join(advice, key)
-    return derive(documents, scaling_insights="coalesce(scaling_insights, map())")
 
 
 def report_lines(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:

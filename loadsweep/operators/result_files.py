@@ -50,6 +50,15 @@ HISTORY_COLUMNS = {
 }
 
 
+def as_documents(results: DataFrame) -> DataFrame:
+    """Per `run_id`, the `content` of its results file: a JSON array of its tests in order, without null fields.
+
+    A document is one value, as it is for every reader of such a file.
+    """
+    fields = ", ".join(["test_id", *(name for name in results.columns if name not in ("run_id", "test_id"))])
+    return summarize(results, ["run_id"], content=f"to_json(sort_array(collect_list(struct({fields}))))")
+
+
 def _elements(result_files: DataFrame) -> DataFrame:
     """One row per array element with its typed fields and any `problem`, and one per unreadable file."""
     files = derive_once(

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
-from loadsweep.operators import flavors, worker_files
+from loadsweep.frames import derive
+from loadsweep.jobs.local_runs import export_suites
+from loadsweep.operators import flavors, result_files, worker_files
 from loadsweep.plans import local
+from loadsweep.session import materialize, new_work_folder
+from loadsweep.sources import folders
 from loadsweep.sources.tables import Tables
 
 
@@ -87,6 +91,36 @@ def flavor_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return flavors.suite_report(flavors.compare_suites(runs, analysis.local_results))
 
 
+def suite_results_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each suite's results written as one JSON file per flavor, with the comparison that reading them back gives.
+
+    The files go to a new work folder; `jobs.local_runs.report_suites` writes them where it is told to.
+    """
+    analysis = Analysis.of(spark, data_dir)
+    runs = flavors.counted_runs(analysis.tables["local_runs"])
+    folder = export_suites(runs, analysis.local_results, new_work_folder(spark, "suites"))
+    suite_of_folder = "bigint(substring_index(campaign_id, '/', -1))"
+    files = materialize(derive(folders.read_result_files(spark, folder), campaign_id=suite_of_folder))
+    figures = derive(
+        flavors.compare_campaigns(result_files.load(files)),
+        suite_id="campaign_id",
+        file_name=f"concat(flavor, '{result_files.FILE_SUFFIX}')",
+    )
+    return figures.join(files, ["campaign_id", "file_name"]).join(runs, ["suite_id", "flavor"]).select(
+        "suite_id",
+        "flavor",
+        "run_id",
+        "file_name",
+        "content",
+        "total_tests",
+        "max_throughput",
+        "avg_throughput",
+        "avg_p50_latency",
+        "avg_p99_latency",
+        "scaling_efficiency_pct",
+    )
+
+
 def missing_worker_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log files of local runs that are missing, unparsed or not in the plan."""
     analysis = Analysis.of(spark, data_dir)

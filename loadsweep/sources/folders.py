@@ -6,14 +6,15 @@ own name on, such as `nightly/small`, which takes the place of the tables' numer
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.frames import derive, summarize
-from loadsweep.sources.filesystem import qualified
+from loadsweep.functions.text import literal
+from loadsweep.sources.file_tree import FileTree
 from loadsweep.sources.tables import Tables
 
+LOG_FILES = "test-*.log"
+
 
 def _parent(path: str) -> str:
     return f"regexp_replace({path}, '/?[^/]+$', '')"
@@ -23,37 +24,23 @@ def _last_part(path: str) -> str:
     return f"substring_index({path}, '/', -1)"
 
 
-def _file_states(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    """Each matching file as an initial state without `content`, and again with its text if it has any.
-
-    The scan passes over empty and unreadable files in silence. The initial states, which come from
-    its listing, keep them visible. A file that is not UTF-8 has no content either.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
-        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load(folder)
-    )
-    listed = spark.createDataFrame(
-        [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string"
-    )
-    states = files.selectExpr(
-        "path", "modificationTime AS modified_at", "try_validate_utf8(string(content)) AS content"
-    )
-    initial = listed.selectExpr("path", "timestamp_seconds(-1)", "NULL")
-    named = derive(states.union(initial), path=f"substring(path, {qualified(spark, folder).rindex('/') + 2})")
-    return derive(named, folder=_parent("path"), file_name=_last_part("path"))
+def located(files: DataFrame, tree: FileTree) -> DataFrame:
+    """Add each file's `folder` id and `file_name`."""
+    own_path = f"concat({literal(tree.name)}, '/', path)"
+    return derive(files, folder=_parent(own_path), file_name=_last_part("path"))
 
 
 def _read_texts(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
-    return summarize(_file_states(spark, folder, name_pattern), ["path", "folder", "file_name"], content="max(content)")
+    """The matching files with their `content`, which is null for empty and unreadable ones."""
+    tree = FileTree.at(spark, folder)
+    return located(tree.read(tree.list(spark, name_pattern)), tree)
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Worker logs as `log_files`; each folder is one run."""
-    states = _file_states(spark, folder, "test-*.log")
-    return states.selectExpr("folder AS run_id", "file_name", "modified_at", "content")
+    return _read_texts(spark, folder, LOG_FILES).selectExpr(
+        "folder AS run_id", "file_name", "timestamp_micros(modified_ns div 1000) AS modified_at", "content"
+    )
 
 
 def flavor_runs(log_files: DataFrame) -> DataFrame:
@@ -69,7 +56,7 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_spec_files(spark: SparkSession, folder: str) -> Tables:
     """Multi-line JSON specs, one per file, as `executions` and `local_runs` that are yet to be started."""
-    files = _read_texts(spark, folder, "*.json")
+    files = derive(_read_texts(spark, folder, "*.json"), path="concat(folder, '/', file_name)")
     unknown_host = (f"int(NULL) AS {fact}" for fact in ("cpu_cores", "available_memory_mb", "num_brokers"))
     return Tables(
         spark,

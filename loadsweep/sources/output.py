@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.sources import filesystem
+from loadsweep.sources.file_tree import FileTree
 
 logger = logging.getLogger(__name__)
 
 EARLIER_RESULTS = "_earlier"
+UNFINISHED_RESULTS = "_unfinished"
 
 
 class Output:
     """Writes each result to a subfolder of its own, in place of what an earlier run wrote under that name.
 
-    Nothing is deleted. What a result replaces is kept in `_earlier/TIME/NAME`, so that a mistaken
-    output folder or a failed run loses no data.
+    A result is written under `_unfinished` and takes its place only when it is complete, so a run that fails leaves
+    the earlier one readable where it was. Nothing is deleted: what is replaced is kept in `_earlier/TIME/NAME`.
     """
 
     def __init__(self, folder: str) -> None:
@@ -31,7 +34,7 @@ class Output:
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps start from there."""
-        self._write(name, rows, "parquet")
+        self._replace(rows.sparkSession, name, rows.write.parquet)
         return rows.sparkSession.read.schema(rows.schema).parquet(self.path(name))
 
     def set_aside(self, name: str, rows: DataFrame, by: str | None = "problem") -> None:
@@ -44,19 +47,30 @@ class Output:
 
     def partition(self, name: str, column: str, value: str, rows: DataFrame) -> None:
         """Replace one partition of a Parquet table, even by no rows, and leave the others alone."""
-        self._write(f"{name}/{column}={value}", rows.drop(column), "parquet")
+        self._replace(rows.sparkSession, f"{name}/{column}={value}", rows.drop(column).write.parquet)
 
-    def json(self, name: str, rows: DataFrame, per: Sequence[str] = ()) -> None:
-        """Write one JSON document per row, in one subfolder per value of the columns `per`."""
-        self._write(name, rows, "json", per)
+    def json(self, name: str, rows: DataFrame) -> None:
+        """Write one JSON document per row and line."""
+        self._replace(rows.sparkSession, name, rows.write.json)
 
     def text(self, name: str, rows: DataFrame, column: str) -> None:
         """Write the values of `column`, one per line."""
-        self._write(name, rows.select(column), "text")
+        self._replace(rows.sparkSession, name, rows.select(column).write.text)
 
-    def _write(self, name: str, rows: DataFrame, file_format: str, per: Sequence[str] = ()) -> None:
-        spark, target = rows.sparkSession, self.path(name)
+    def files(self, name: str, files: DataFrame) -> None:
+        """Write each row's `content` as a file of its own, at its `path` within the result."""
+        spark = files.sparkSession
+
+        def write(folder: str) -> None:
+            FileTree.at(spark, folder).write(files)
+            filesystem.write_bytes(spark, f"{folder}/_SUCCESS", b"")
+
+        self._replace(spark, name, write)
+
+    def _replace(self, spark: SparkSession, name: str, write: Callable[[str], None]) -> None:
+        target, fresh = self.path(name), self.path(f"{UNFINISHED_RESULTS}/{uuid.uuid4().hex}")
+        write(fresh)
         if filesystem.exists(spark, target):
             now = datetime.now(timezone.utc)
             filesystem.move(spark, target, self.path(f"{EARLIER_RESULTS}/{now:%Y%m%dT%H%M%S.%f}/{name}"))
-        rows.write.format(file_format).partitionBy(*per).save(target)
+        filesystem.move(spark, fresh, target)
