@@ -14,21 +14,21 @@ GRACE_SECONDS = 30
 _ARRIVAL_ORDER = ["ingested_at", "log_stream", "line_no"]
 
 
-def arrivals(log_lines: DataFrame, producer_streams: DataFrame) -> DataFrame:
-    """The arrival time and throughput of each test's closing records. The steps below ignore repeats of them."""
-    return closing_records(log_lines).join(producer_streams, "log_stream").select(
-        "job_id", *_ARRIVAL_ORDER, "mb_per_sec"
-    )
+def arrivals(log_lines: DataFrame) -> DataFrame:
+    """The stream, arrival time and throughput of each closing record. The steps below ignore repeats of them."""
+    return closing_records(log_lines).select(*_ARRIVAL_ORDER, "mb_per_sec")
+
 
+def completed_tests(records: DataFrame) -> DataFrame:
+    """The tests with as many records as producers: when that happened, and the total of just those records.
 
-def completed_tests(records: DataFrame, test_jobs: DataFrame) -> DataFrame:
-    """The tests with as many records as producers: when that happened, and the total of just those records."""
+    `records` are `arrivals` with their test's `job_id` and `num_producers`.
+    """
     # A producer closes its log once, so the window holds about as many rows as a job has producers.
     in_order = f"row_number() OVER (PARTITION BY job_id ORDER BY {', '.join(_ARRIVAL_ORDER)})"
     numbered = derive(records.distinct(), arrival_no=in_order)
-    needed = numbered.join(test_jobs.select("job_id", "num_producers"), "job_id").where("arrival_no <= num_producers")
     return summarize(
-        needed,
+        numbered.where("arrival_no <= num_producers"),
         ["job_id"],
         ready_at="max(ingested_at) FILTER (WHERE arrival_no = num_producers)",
         mb_per_sec_sum="IF(count(mb_per_sec) = count(*), sum(mb_per_sec), NULL)",

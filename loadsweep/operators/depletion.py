@@ -18,6 +18,7 @@ from loadsweep.operators.intervals import join_intervals
 POLL_SECONDS = 60
 LOOKBACK_POLLS = 5
 MAX_POLLS = 360
+LAST_POLL_TS = clock.plus_seconds("created_at", f"last_poll * {POLL_SECONDS}")
 
 _POLL_MICROS = POLL_SECONDS * clock.MICROS_PER_SECOND
 _POLL_KEY = ["job_id", "poll_no"]
@@ -53,7 +54,7 @@ def readings(jobs: DataFrame, broker_metrics: DataFrame) -> DataFrame:
 
     Readings of separate parts of the samples can simply be appended to each other.
     """
-    watched = derive(jobs, last_poll_ts=clock.plus_seconds("created_at", f"last_poll * {POLL_SECONDS}"))
+    watched = derive(jobs, last_poll_ts=LAST_POLL_TS)
     samples = join_intervals(
         usable_samples(broker_metrics, [BYTES_IN]), watched, "cluster_name", "created_at", "last_poll_ts", clock.HOUR
     )

@@ -29,6 +29,7 @@ JOB_FILE = r"\Atest-\d+-job-\d+\.log\z"
 _TEST_ID = extract("file_name", r"\Atest-(\d+)", "bigint")
 _IS_PRODUCER = matches("file_name", PRODUCER_FILE)
 _IS_CONSUMER = matches("file_name", CONSUMER_FILE)
+IS_WORKER_FILE = f"{_IS_PRODUCER} OR {_IS_CONSUMER}"
 _REPORT_COLUMNS = {
     "records_sent": ("records", "bigint"),
     "records_per_sec": ("records_per_sec", "double"),
@@ -139,9 +140,9 @@ def consumer_metrics(log_files: DataFrame) -> DataFrame:
     return latest_states(states).drop("modified_at")
 
 
-def parsed_files(log_files: DataFrame, pick: str = "first") -> DataFrame:
+def parsed_files(log_files: DataFrame, pick: str = "first", carried: Sequence[str] = ()) -> DataFrame:
     """The latest state of all producer and consumer files, parsed in one pass, for `results_per_test`."""
-    files = derive(log_files.where(f"{_IS_PRODUCER} OR {_IS_CONSUMER}"), is_producer=contains("file_name", "producer"))
+    files = derive(log_files.where(IS_WORKER_FILE), is_producer=contains("file_name", "producer"))
     producers = _with_producer_report(files, "IF(is_producer, content, NULL)", [pick])
     states = _with_consumer_report(producers, "IF(is_producer, NULL, content)").selectExpr(
         *FILE_KEY,
@@ -152,6 +153,7 @@ def parsed_files(log_files: DataFrame, pick: str = "first") -> DataFrame:
         *lines.PERCENTILES,
         "read_mb_per_sec",
         "modified_at",
+        *carried,
     )
     return latest_states(states)
 

@@ -36,23 +36,17 @@ def stream_scrub_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cluster_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's incoming throughput in five-minute windows, without samples that arrived late."""
-    windows = _new(ClusterThroughput, spark, data_dir)
-    windows.catch_up()
-    return windows.flush()
+    return _new(ClusterThroughput, spark, data_dir).catch_up(end_of_feed=True)
 
 
 def stream_broker_skew_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each minute in which brokers' throughput spread by more than 0.75 MB/s."""
-    alerts = _new(BrokerSkewAlerts, spark, data_dir)
-    alerts.catch_up()
-    return alerts.flush()
+    return _new(BrokerSkewAlerts, spark, data_dir).catch_up(end_of_feed=True)
 
 
 def stream_depletion_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each credit depletion exceeded its threshold, and when and how it ended."""
-    watch = _new(DepletionWatch, spark, data_dir)
-    watch.catch_up()
-    return watch.flush()
+    return _new(DepletionWatch, spark, data_dir).catch_up(end_of_feed=True)
 
 
 def stream_test_completion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, look_up, summarize
+from loadsweep.session import materialize
 from loadsweep.sources.filesystem import finished_writes
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -72,6 +73,11 @@ class AppendTable:
         """Whether any step has been finished."""
         return bool(self._current)
 
+    @property
+    def steps(self) -> int:
+        """The number of finished steps."""
+        return self._current[-1].last + 1 if self._current else 0
+
     @property
     def labels(self) -> list[str]:
         """The labels of the finished steps whose folders have not been expired, oldest first."""
@@ -88,7 +94,7 @@ class AppendTable:
             raise ValueError(f"a label may have only letters, digits, '_', '.' and '-': {label!r}")
         if label not in self._steps:
             self._merge_if_due()
-            self._write(self._next_step(), self._next_step(), label, rows)
+            self._write(self.steps, self.steps, label, rows)
 
     def read(self, select: Selection = everything) -> DataFrame:
         """The table's rows, or those that `select` keeps."""
@@ -98,8 +104,10 @@ class AppendTable:
         """The rows that one step wrote."""
         return self._rows_of([self._steps[label]])
 
-    def _next_step(self) -> int:
-        return self._current[-1].last + 1 if self._current else 0
+    def read_since(self, step: int) -> DataFrame:
+        """The rows written from a finished step on; also some earlier ones if those steps' folders have expired."""
+        own = [folder for folder in self._steps.values() if folder.first >= step]
+        return self._rows_of(own if len(own) == self.steps - step else [f for f in self._current if f.last >= step])
 
     def _rows_of(self, folders: Sequence[_Folder], select: Selection = everything) -> DataFrame:
         if not folders:
@@ -141,6 +149,14 @@ class KeyedTable(AppendTable):
         """The table's current rows. `select` may look at the keys only, and is applied before any shuffle."""
         return super().read(select).where("NOT _deleted").drop("_step", "_deleted")
 
+    def keys_ever_written(self, select: Selection = everything) -> DataFrame:
+        """The keys of the current rows and of deleted ones."""
+        return super().read(select).select(*self._keys)
+
+    def refresh(self, label: str, select: Selection, rows: DataFrame) -> None:
+        """Make `rows` the content of the part of the table that `select` keeps."""
+        self.replace(label, self.read(select) if self.exists else None, rows)
+
     def replace(self, label: str, old: DataFrame | None, new: DataFrame) -> None:
         """Put `new` in place of `old`, a part of the current rows: insert, update and delete as needed."""
         if old is None:
@@ -154,7 +170,7 @@ class KeyedTable(AppendTable):
                 _new=f"any_value({self._values(new)}) FILTER (WHERE _is_new)",
             )
             changes = compared.where("NOT _old <=> _new").selectExpr(*self._keys, "_new.*", "_new IS NULL AS _deleted")
-        self.append(label, changes.selectExpr(*new.columns, "_deleted", f"{self._next_step()}L AS _step"))
+        self.append(label, changes.selectExpr(*new.columns, "_deleted", f"{self.steps}L AS _step"))
 
     def _values(self, rows: DataFrame) -> str:
         return f"struct({', '.join(column for column in rows.columns if column not in self._keys)})"
@@ -166,3 +182,45 @@ class KeyedTable(AppendTable):
             return changes
         latest = summarize(changes, self._keys, _change=f"max_by({self._values(changes)}, _step)")
         return latest.select(*self._keys, "_change.*").select(*changes.columns)
+
+
+class AnnouncedTable:
+    """A table whose rows others act on, such as alerts, and which therefore only ever appends them.
+
+    Each key's first row goes to `announced`, once, and stays there unchanged. If later evidence changes, withdraws
+    or restores it, that is appended to `corrections`. Reading gives the rows with all corrections applied.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+        self.announced = AppendTable(spark, f"{path}/announced", keys)
+        self.corrections = KeyedTable(spark, f"{path}/corrections", keys)
+        self._keys = list(keys)
+
+    @property
+    def exists(self) -> bool:
+        """Whether any step has been finished."""
+        return self.announced.exists
+
+    @property
+    def labels(self) -> list[str]:
+        """The labels of the finished steps, oldest first."""
+        return self.announced.labels
+
+    def read(self, select: Selection = everything) -> DataFrame:
+        """The corrected rows. `select` may look at the keys only."""
+        rows = self.announced.read(select)
+        if not self.corrections.exists:
+            return rows
+        standing = look_up(rows, self.corrections.keys_ever_written(select), self._keys, "left_anti")
+        return standing.unionByName(self.corrections.read(select))
+
+    def refresh(self, label: str, select: Selection, rows: DataFrame) -> None:
+        """Make `rows` the content of the part of the table that `select` keeps.
+
+        Announcing comes last and finishes the step. After a stop before it, the next try finds nothing to correct.
+        """
+        if self.exists and not (known := self.announced.read(select).select(*self._keys)).isEmpty():
+            rows = materialize(rows)
+            self.corrections.replace(label, self.read(select), look_up(rows, known, self._keys, "left_semi"))
+            rows = look_up(rows, known, self._keys, "left_anti")
+        self.announced.append(label, rows)

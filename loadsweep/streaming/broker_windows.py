@@ -6,33 +6,28 @@ import logging
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.brokers import BYTES_IN, BYTES_OUT, SKEW_LIMIT_MB, usable_samples
-from loadsweep.sources.stored import Selection
-from loadsweep.streaming.live_table import IncrementalTable
+from loadsweep.sources.stored import AnnouncedTable, Selection
+from loadsweep.streaming.live_table import IncrementalTable, Progress, matching
 
 logger = logging.getLogger(__name__)
 
 
-def _windows(start: int | None, stop: int | None) -> Selection:
-    """Selects the windows from `start` up to but not including `stop`; None leaves that end open."""
-    bounds = [f"window_no {sign} {bound}" for sign, bound in ((">=", start), ("<", stop)) if bound is not None]
-    return lambda rows: rows.where(" AND ".join(["true", *bounds]))
-
-
 class BrokerWindows(IncrementalTable):
-    """Reduces each broker's samples per window, and writes a window when it can no longer change.
+    """Reduces each broker's samples per window, and announces a window when it can no longer change.
 
     A sample is late by its own arrival time, not by when it is processed. So once the feed shows
     an arrival five minutes after a window's end, everything on time for that window has arrived,
-    and the window is written, once. Should an old file turn up after that, the windows that it
-    changes are corrected instead of its samples being dropped.
+    and the window is written, once. The first window that is still open, the horizon, is stored and
+    never moves back. Should an old file turn up later, the windows that it changes get corrections.
     """
 
+    result_store = AnnouncedTable
     source = "broker_metrics"
     scope = ("window_no", "cluster_name")
 
@@ -64,23 +59,39 @@ class BrokerWindows(IncrementalTable):
             derive(brokers, window_start=f"timestamp_seconds(window_no * {self.window_seconds})")
         )
 
-    def affected_by(self, label: str) -> Selection:
-        """Selects the windows that this delivery closes, and closed ones that it adds to."""
-        delivery = self._describe(label)
-        if delivery.late_samples:
-            logger.warning("%s: left out %d late samples", label, delivery.late_samples)
-        if delivery.first_open_window is None:
-            return lambda rows: rows.limit(0)
-        start = self._first_open_window(self.evidence.labels[: self.evidence.labels.index(label)])
-        if start is not None and delivery.first_window is not None:
-            start = min(start, delivery.first_window)
-        return _windows(start, delivery.first_open_window)
-
-    def flush(self) -> DataFrame:
-        """Write the windows that are still open, at the end of a feed, and return the result."""
-        if labels := self.evidence.labels:
-            self.refresh(f"flush-{labels[-1]}", _windows(self._first_open_window(labels), None))
-        return self.read()
+    def settle(self, end_of_feed: bool = False) -> None:
+        """Announce the windows that the horizon has passed since last time, and correct earlier ones that got samples."""
+        before = self.progress
+        if not self.evidence.exists or (before.evidence == self.evidence.steps and not end_of_feed):
+            return
+        news = self.evidence.read_since(min(before.evidence, self.evidence.steps - 1))
+        settled_until = clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS)
+        passed, oldest, newest, late = news.selectExpr(
+            clock.period_no(settled_until, self.window_seconds),
+            "min(window_no) FILTER (WHERE late_ts IS NULL)",
+            "max(window_no)",
+            "count(late_ts)",
+        ).first()
+        if late and before.evidence < self.evidence.steps:
+            logger.warning("left out %d late samples", late)
+        if end_of_feed and before.horizon is not None:
+            newest = self.evidence.read().where(f"window_no >= {before.horizon}").selectExpr("max(window_no)").first()[0]
+        candidates = (before.horizon, passed, newest + 1 if end_of_feed and newest is not None else None)
+        reached = Progress(self.evidence.steps, horizon=max((no for no in candidates if no is not None), default=None))
+        if reached != before:
+            reopens = None not in (before.horizon, oldest) and oldest < before.horizon
+            select = self._due(before.horizon, reached.horizon, news if reopens else None)
+            self.results.refresh(reached.label, select, self.compute(self.evidence.read(select)))
+
+    def _due(self, start: int | None, stop: int | None, old_news: DataFrame | None) -> Selection:
+        """Selects all windows from `start` up to `stop`, and of the earlier ones those that `old_news` has samples in."""
+        closed = "false" if stop is None else f"window_no < {stop}"
+        if start is not None:
+            closed += f" AND window_no >= {start}"
+        if old_news is None:
+            return lambda rows: rows.where(closed)
+        touched = matching(old_news.where(f"late_ts IS NULL AND window_no < {start}").select(*self.scope).distinct())
+        return lambda rows: rows.where(closed).union(touched(rows))
 
     def late_samples(self) -> DataFrame:
         """Per cluster, the number of distinct samples that were left out for arriving late."""
@@ -90,21 +101,6 @@ class BrokerWindows(IncrementalTable):
     def read(self) -> DataFrame:
         return super().read().drop("window_no")
 
-    def _describe(self, label: str) -> Row:
-        settled_until = clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS)
-        return summarize(
-            self.evidence.read_step(label),
-            [],
-            first_window="min(window_no) FILTER (WHERE late_ts IS NULL)",
-            first_open_window=clock.period_no(settled_until, self.window_seconds),
-            late_samples="count(late_ts)",
-        ).first()
-
-    def _first_open_window(self, labels: Sequence[str]) -> int | None:
-        """The first window that was left open by the last of `labels` to bring any samples."""
-        windows = (self._describe(label).first_open_window for label in reversed(labels))
-        return next((window for window in windows if window is not None), None)
-
 
 class ClusterThroughput(BrokerWindows):
     """Each cluster's incoming MB/s per five minutes: the sum of its brokers' peaks."""

@@ -1,116 +1,111 @@
 """Live tables for the control loop: finished tests, met stop conditions, and credit depletions.
 
-Jobs, attempts and executions are read once, when they are first needed.
+Evidence is kept by log stream or cluster, so it does not matter whether a job is listed before or after it arrives.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import cached_property
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from loadsweep.analysis import Analysis
 from loadsweep.functions import clock
 from loadsweep.operators import completion, depletion, job_results
+from loadsweep.operators.brokers import BYTES_IN, usable_samples
 from loadsweep.session import materialize
-from loadsweep.sources.stored import AppendTable, KeyedTable
-from loadsweep.streaming.live_table import IncrementalTable, LiveTable, matching
+from loadsweep.sources.stored import AnnouncedTable, everything
+from loadsweep.streaming.live_table import ListedTable, Progress, matching, within
 
 
-class _ClosingRecords(IncrementalTable):
+class _ClosingRecords(ListedTable):
     """A table computed from the closing records of each test's producers."""
 
     source = "log_lines"
-    scope = keys = ("job_id",)
-
-    @cached_property
-    def _streams(self) -> DataFrame:
-        tables = self.analysis.tables
-        return materialize(job_results.producer_streams(tables["test_jobs"], tables["job_attempts"]))
+    owner = "job_id"
+    keys = (owner,)
+    evidence_order = ("log_stream",)
+    result_store = AnnouncedTable
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        return completion.arrivals(batch, self._streams)
+        return completion.arrivals(batch)
+
+    def list_owners(self) -> DataFrame:
+        jobs, attempts = self.analysis.tables["test_jobs"], self.analysis.tables["job_attempts"]
+        facts = jobs.select("job_id", "execution_id", "series_id", "requested_mb_per_sec", "num_producers")
+        return job_results.producer_streams(jobs, attempts).join(facts, "job_id")
 
-    def _completed(self, evidence: DataFrame) -> DataFrame:
-        return completion.completed_tests(evidence, self.analysis.tables["test_jobs"])
+    def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
+        return evidence.join(owners.select("job_id", "log_stream", "num_producers"), "log_stream")
 
 
 class CompletedTests(_ClosingRecords):
-    """Stores a test's result as soon as all its producers have reported; reading adds the tests still missing."""
+    """Announces a test's result once all its producers have reported; reading adds the tests still missing."""
 
-    def compute(self, evidence: DataFrame) -> DataFrame:
-        return self._completed(evidence)
+    def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
+        return completion.completed_tests(assigned)
 
     def read(self) -> DataFrame:
-        tables = self.analysis.tables
-        return completion.timeliness(tables["test_jobs"], tables["job_attempts"], self.all_evidence(), super().read())
+        tables, records = self.analysis.tables, self.assign(self.all_evidence(), self.list_owners())
+        return completion.timeliness(tables["test_jobs"], tables["job_attempts"], records, super().read())
 
 
 class SaturationAlerts(_ClosingRecords):
-    """One alert per completed test that meets its sweep's stop condition."""
+    """Announces each completed test that meets its sweep's stop condition."""
 
-    def compute(self, evidence: DataFrame) -> DataFrame:
+    def list_owners(self) -> DataFrame:
+        conditions = self.analysis.stop_conditions.selectExpr("execution_id", "xxhash64(terms) AS condition_hash")
+        return super().list_owners().join(conditions, "execution_id")
+
+    def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
         return completion.saturation_alerts(
-            self._completed(evidence), self.analysis.tables["test_jobs"], self.analysis.stop_conditions
+            completion.completed_tests(assigned), self.analysis.tables["test_jobs"], self.analysis.stop_conditions
         )
 
 
-class DepletionWatch(LiveTable):
-    """Announces the transitions of every credit depletion.
+class DepletionWatch(ListedTable):
+    """Keeps the transitions of every credit depletion current.
 
     A transition is written once the feed has passed its poll by the five minutes within which
     samples normally arrive. That also ends the jobs whose own cluster is silent. Samples that come
-    later still count, and correct what was announced.
+    later still count, and correct what was written.
     """
 
     source = "broker_metrics"
+    owner = "job_id"
+    keys = (owner, "event")
+    evidence_order = ("ts",)
 
-    def __init__(self, analysis: Analysis, folder: str) -> None:
-        super().__init__(analysis, folder)
-        self.evidence = AppendTable(self.spark, f"{folder}/evidence", ["job_id"])
-        self.results = KeyedTable(self.spark, f"{folder}/results", ["job_id", "event"])
-
-    @cached_property
-    def _jobs(self) -> DataFrame:
-        return materialize(depletion.with_thresholds(self.analysis.depletion_jobs, self.analysis.depletion_settings))
-
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.results.labels:
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        # One row without a sample records how far the feed has come.
+        settled_until = clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS)
+        horizon = batch.selectExpr(f"unix_micros({settled_until}) AS horizon")
+        samples = usable_samples(batch, [BYTES_IN]).select("cluster_name", "broker_id", "metric", "ts", "value")
+        return samples.unionByName(horizon, allowMissingColumns=True)
+
+    def list_owners(self) -> DataFrame:
+        return depletion.with_thresholds(self.analysis.depletion_jobs, self.analysis.depletion_settings)
+
+    def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
+        return depletion.readings(owners, within(evidence, owners, "created_at", depletion.LAST_POLL_TS))
+
+    def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
+        return depletion.transitions(owners, assigned)
+
+    def settle(self, end_of_feed: bool = False) -> None:
+        """Work out afresh the jobs that have changed or are still running, and store the transitions that are due."""
+        jobs = self.relist()
+        horizon = self.all_evidence().where("horizon IS NOT NULL").selectExpr("max(horizon)").first()[0]
+        reached = Progress(self.evidence.steps, self.listing.steps, horizon)
+        if reached == self.progress and not end_of_feed:
             return
-        # One row without a job records how far the feed has come.
-        progress = batch.selectExpr(f"{clock.plus_seconds('max(ingested_at)', -clock.ON_TIME_SECONDS)} AS settled_ts")
-        readings = depletion.readings(self._jobs, batch)
-        self.evidence.append(label, readings.unionByName(progress, allowMissingColumns=True))
-        settled = self.evidence.read().where("job_id IS NULL").selectExpr("max(settled_ts)").scalar()
-        running = self._unfinished_jobs().where(F.col("created_at") < settled)
-        touched = self.evidence.read_step(label)
-        self._announce(label, running.select("job_id").union(touched.select("job_id")), F.col("event_ts") <= settled)
-
-    def flush(self) -> DataFrame:
-        """At the end of a feed, give every job its outcome, and return the result."""
-        if not self.results.exists:
-            self.apply(self.analysis.tables.empty(self.source), "start")
-        unfinished = self._unfinished_jobs().select("job_id")
-        if not unfinished.isEmpty():
-            self._announce(f"flush-{uuid.uuid4().hex}", unfinished, F.lit(True))
-        return self.read()
 
-    def read(self) -> DataFrame:
+        def due(rows: DataFrame, ts: str) -> DataFrame:
+            passed = "false" if horizon is None else f"unix_micros({ts}) <= {horizon}"
+            return rows if end_of_feed else rows.where(passed)
+
+        select = everything
         if self.results.exists:
-            return self.results.read()
-        no_readings = depletion.readings(self._jobs, self.analysis.tables.empty(self.source))
-        return depletion.transitions(self._jobs, no_readings).limit(0)
-
-    def _unfinished_jobs(self) -> DataFrame:
-        if not self.results.exists:
-            return self._jobs
-        return self._jobs.join(self.results.read().where("event != 'exceeded'"), "job_id", "left_anti")
-
-    def _announce(self, label: str, job_ids: DataFrame, is_due: Column) -> None:
-        """Work out these jobs' transitions afresh, and store those that are due."""
-        jobs = materialize(self._jobs.join(job_ids.distinct(), "job_id", "left_semi"))
-        select = matching(jobs.select("job_id"))
-        stored = self.results.read(select) if self.results.exists else None
-        self.results.replace(label, stored, depletion.transitions(jobs, self.evidence.read(select)).where(is_due))
+            ended = self.results.read().where("event != 'exceeded'")
+            running = due(jobs.join(ended, "job_id", "left_anti"), "created_at").select("job_id")
+            select = matching(materialize(running.union(self.unsettled(jobs)).distinct()))
+        chosen = select(jobs)
+        transitions = due(self.compute(self.assign(self.all_evidence(), chosen), chosen), "event_ts")
+        self.results.refresh(reached.label + ".end" * end_of_feed, select, transitions)

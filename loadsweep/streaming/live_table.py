@@ -1,17 +1,24 @@
-"""What all live tables share: running the stream, and recomputing only what a batch touches."""
+"""What all live tables share: reading the feed, keeping evidence, and recomputing only what has changed.
+
+A live table works in two steps. It *collects* each batch of the feed into stored evidence, and then *settles*: it
+brings its results up to date with all evidence that they do not reflect yet. Either step can be repeated.
+"""
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadsweep.analysis import Analysis
-from loadsweep.frames import look_up
-from loadsweep.sources.stored import AppendTable, KeyedTable, Selection, everything
+from loadsweep.frames import look_up, summarize
+from loadsweep.session import materialize
+from loadsweep.sources.stored import AnnouncedTable, AppendTable, KeyedTable, Selection, everything
 
 
 def matching(keys: DataFrame) -> Selection:
@@ -19,10 +26,31 @@ def matching(keys: DataFrame) -> Selection:
     # Ids rise over time, so their range lets Parquet statistics skip most stored files.
     leading = keys.columns[0]
     low, high = keys.selectExpr(f"min({leading})", f"max({leading})").first()
-    in_range = F.col(leading).between(F.lit(low), F.lit(high))
+    in_range = F.col(leading).between(F.lit(low), F.lit(high)) | F.col(leading).isNull()
     return lambda rows: look_up(rows.where(in_range), keys, keys.columns, "left_semi")
 
 
+class Progress(NamedTuple):
+    """What results reflect: so many steps of evidence and of the listing, and the feed up to a horizon.
+
+    It is the label of their step, and so is stored in the same atomic write as they are.
+    """
+
+    evidence: int = 0
+    listing: int = 0
+    horizon: int | None = None
+
+    @property
+    def label(self) -> str:
+        """The progress as the label of a step."""
+        return "upto_" + "_".join(str(number) for number in self if number is not None)
+
+    @classmethod
+    def of(cls, labels: Sequence[str]) -> Progress:
+        """The progress of results with these labels."""
+        return cls(*map(int, re.findall(r"_(-?\d+)", labels[-1]))) if labels else cls()
+
+
 class LiveTable(ABC):
     """A table in `folder` that follows the input table named by `source`.
 
@@ -37,87 +65,180 @@ class LiveTable(ABC):
         self.folder = folder
 
     @abstractmethod
-    def apply(self, batch: DataFrame, label: str) -> None:
-        """Merge one delivery of source rows. Applying it again changes nothing."""
+    def collect(self, batch: DataFrame, label: str) -> None:
+        """Store what matters of one delivery of source rows. Collecting it again changes nothing."""
+
+    def settle(self, end_of_feed: bool = False) -> None:
+        """Bring the results up to date. At the end of a feed, nothing is held back for rows that may still come."""
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The result over everything that was delivered so far."""
+        """The result as it was last settled."""
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        """Collect one delivery and settle."""
+        self.collect(batch, label)
+        self.settle()
 
     def flush(self) -> DataFrame:
-        """At the end of a feed, write whatever is being held back, and return the result."""
+        """Settle at the end of a feed, and return the result."""
+        self.settle(end_of_feed=True)
         return self.read()
 
     def follow(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Follow any stream of source rows, one batch every `interval`; without one, stop when no row is left."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._apply_batch)
-            .start()
-        )
-
-    def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """`follow` the files of the source table."""
-        return self.follow(self.analysis.tables.feed(self.source, files_per_batch), interval)
-
-    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
-        """Process all files that are there now, and return the result."""
-        self.start(files_per_batch=files_per_batch).awaitTermination()
+        """Apply any stream of source rows, one batch every `interval`; without one, stop when no row is left."""
+        return self._run(feed, self.apply, interval)
+
+    def catch_up(self, files_per_batch: int | None = None, end_of_feed: bool = False) -> DataFrame:
+        """Collect all files of the source that are there now, settle, and return the result.
+
+        Settling once, at the end, means that the order of these files never causes a correction.
+        """
+        self._run(self.analysis.tables.feed(self.source, files_per_batch), self.collect).awaitTermination()
+        self.settle(end_of_feed)
         return self.read()
 
-    def _apply_batch(self, batch: DataFrame, batch_no: int) -> None:
-        # A new checkpoint counts its batches from 0 again; its id keeps them from passing as done.
-        stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply(batch, f"batch{batch_no}-{stream_id}")
+    def _run(
+        self, feed: DataFrame, step: Callable[[DataFrame, str], None], interval: str | None = None
+    ) -> StreamingQuery:
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            # A new checkpoint counts its batches from 0 again; its id keeps them from passing as done.
+            step(batch, f"batch{batch_no}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}")
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
 
 
-class IncrementalTable(LiveTable):
-    """A live table whose rows are recomputed from stored evidence, one `scope` at a time.
+class EvidenceTable(LiveTable):
+    """A live table that shrinks each batch to the evidence that must be kept, and has one result row per `keys`.
 
-    `reduce` shrinks a batch to the evidence that must be kept. `compute` turns all the evidence of
-    some scopes into their rows, and must not mind evidence that is split or repeated. Only the
-    scopes that a batch touches are recomputed, and only rows that differ are written, so the steps
-    of `results` are also a feed of changes.
+    Evidence depends on the batch alone, never on other tables, and may be split over batches or repeated.
     """
 
-    scope: Sequence[str]
     keys: Sequence[str]
+    evidence_order: Sequence[str]
+    result_store: type[KeyedTable | AnnouncedTable] = KeyedTable
 
     def __init__(self, analysis: Analysis, folder: str) -> None:
         super().__init__(analysis, folder)
-        self.evidence = AppendTable(self.spark, f"{folder}/evidence", self.scope)
-        self.results = KeyedTable(self.spark, f"{folder}/results", self.keys)
+        self.evidence = AppendTable(self.spark, f"{folder}/evidence", self.evidence_order)
+        self.results = self.result_store(self.spark, f"{folder}/results", self.keys)
 
     @abstractmethod
     def reduce(self, batch: DataFrame) -> DataFrame:
         """The evidence in a batch of source rows."""
 
+    @abstractmethod
+    def no_results(self) -> DataFrame:
+        """The result's columns, without rows."""
+
+    @property
+    def progress(self) -> Progress:
+        """What the results reflect."""
+        return Progress.of(self.results.labels)
+
+    def collect(self, batch: DataFrame, label: str) -> None:
+        self.evidence.append(label, self.reduce(batch))
+
+    def all_evidence(self) -> DataFrame:
+        """The evidence so far; no rows before the first delivery."""
+        return self.evidence.read() if self.evidence.exists else self.reduce(self.no_rows())
+
+    def no_rows(self) -> DataFrame:
+        """An empty delivery."""
+        return self.analysis.tables.empty(self.source)
+
+    def read(self) -> DataFrame:
+        return self.results.read() if self.results.exists else self.no_results()
+
+
+class IncrementalTable(EvidenceTable):
+    """A table whose rows follow from the evidence of their `scope` alone. Only touched scopes are recomputed."""
+
+    scope: Sequence[str]
+
+    @property
+    def evidence_order(self) -> Sequence[str]:
+        """Evidence is sorted by scope, by which it is looked up."""
+        return self.scope
+
     @abstractmethod
     def compute(self, evidence: DataFrame) -> DataFrame:
         """The result rows of the scopes in `evidence`."""
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if label in self.results.labels:
+    def no_results(self) -> DataFrame:
+        return self.compute(self.all_evidence()).limit(0)
+
+    def settle(self, end_of_feed: bool = False) -> None:
+        settled = self.progress.evidence
+        if settled == self.evidence.steps:
             return
-        self.evidence.append(label, self.reduce(batch))
-        self.refresh(label, self.affected_by(label))
+        select = matching(self.evidence.read_since(settled).select(*self.scope).distinct()) if settled else everything
+        self.results.refresh(Progress(self.evidence.steps).label, select, self.compute(self.evidence.read(select)))
 
-    def affected_by(self, label: str) -> Selection:
-        """Selects the scopes that the delivery `label` has evidence on."""
-        if self.evidence.labels == [label]:
-            return everything
-        return matching(self.evidence.read_step(label).select(*self.scope).distinct())
 
-    def refresh(self, label: str, select: Selection) -> None:
-        """Recompute the selected scopes as one step of `results`."""
-        stored = self.results.read(select) if self.results.exists else None
-        self.results.replace(label, stored, self.compute(self.evidence.read(select)))
+class ListedTable(EvidenceTable):
+    """A table about owners, such as jobs, that other tables list and that change while the feed runs.
 
-    def all_evidence(self) -> DataFrame:
-        """The evidence so far; no rows before the first delivery."""
-        return self.evidence.read() if self.evidence.exists else self.reduce(self.analysis.tables.empty(self.source))
+    Those tables are read afresh whenever it settles, and a digest per `owner` is stored. So an owner is recomputed
+    both when it gets new evidence and when it appears, changes or disappears, whichever comes first.
+    """
 
-    def read(self) -> DataFrame:
-        return self.results.read() if self.results.exists else self.compute(self.all_evidence())
+    owner: str
+
+    def __init__(self, analysis: Analysis, folder: str) -> None:
+        super().__init__(analysis, folder)
+        self.listing = KeyedTable(self.spark, f"{folder}/listing", [self.owner])
+
+    @abstractmethod
+    def list_owners(self) -> DataFrame:
+        """Distinct rows that say all that results need to know about each owner."""
+
+    @abstractmethod
+    def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
+        """The evidence that belongs to these owners, with its `owner`."""
+
+    @abstractmethod
+    def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
+        """The result rows of these owners."""
+
+    def no_results(self) -> DataFrame:
+        owners = self.list_owners().limit(0)
+        return self.compute(self.assign(self.all_evidence(), owners), owners)
+
+    def settle(self, end_of_feed: bool = False) -> None:
+        self.settle_with(self.relist())
+
+    def relist(self) -> DataFrame:
+        """Read the owners as they are now, and record which have changed."""
+        self.analysis = self.analysis.reopened()
+        owners = materialize(self.list_owners())
+        digests = summarize(owners, [self.owner], digest="bit_xor(xxhash64(string(struct(*))))")
+        total = "bit_xor(digest)"
+        if not self.listing.exists or self.listing.read().selectExpr(total).first() != digests.selectExpr(total).first():
+            self.listing.refresh(f"listing{self.listing.steps}", everything, digests)
+        return owners
+
+    def settle_with(self, owners: DataFrame) -> None:
+        """Settle against what `relist` has returned."""
+        reached = Progress(self.evidence.steps, self.listing.steps)
+        if reached != self.progress:
+            select = matching(materialize(self.unsettled(owners).distinct())) if self.results.exists else everything
+            chosen = select(owners)
+            self.results.refresh(reached.label, select, self.compute(self.assign(self.all_evidence(), chosen), chosen))
+
+    def unsettled(self, owners: DataFrame) -> DataFrame:
+        """The ids, some repeated, of the owners that have changed or got evidence since the results were written."""
+        progress, ids = self.progress, owners.select(self.owner).limit(0)
+        if progress.listing < self.listing.steps:
+            ids = ids.union(self.listing.read_since(progress.listing).select(self.owner))
+        if progress.evidence < self.evidence.steps:
+            ids = ids.union(self.assign(self.evidence.read_since(progress.evidence), owners).select(self.owner))
+        return ids
+
+
+def within(rows: DataFrame, intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """The rows whose `ts` lies in the overall time range of `intervals`, by a filter that skips stored files."""
+    low, high = intervals.selectExpr(f"unix_seconds(min({start}))", f"unix_seconds(max({end})) + 1").first()
+    return rows.where(F.col("ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high))))

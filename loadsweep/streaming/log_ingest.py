@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions import clock
@@ -12,14 +13,25 @@ from loadsweep.sources.filesystem import exists
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 from loadsweep.streaming.live_table import LiveTable
 
-_STORED_SCHEMA = f"{TABLE_SCHEMAS['log_lines']}, log_day date, log_month date"
+_STORED_SCHEMA = f"{TABLE_SCHEMAS['log_lines']}, log_day date"
+_BUCKET_SECONDS = 5 * clock.MINUTE
+_MAX_RANGES = 32
+
+
+def _covering_ranges(buckets: Sequence[int]) -> list[tuple[int, int]]:
+    """A few ranges of seconds that hold all the sorted buckets, parted where the gaps between them are widest."""
+    after_gaps = [n for n in range(1, len(buckets)) if buckets[n] > buckets[n - 1] + 1]
+    cuts = sorted(sorted(after_gaps, key=lambda n: buckets[n - 1] - buckets[n])[: _MAX_RANGES - 1])
+    parts = zip([0, *cuts], [*cuts, len(buckets)])
+    return [(buckets[start] * _BUCKET_SECONDS, (buckets[stop - 1] + 1) * _BUCKET_SECONDS) for start, stop in parts]
 
 
 class LogIngest(LiveTable):
     """Appends the lines that `FOLDER/lines` lacks, however late they come, and reports on them per day.
 
     A batch that is replayed after a stop adds only what its first try did not get to. The table is
-    partitioned by month and sorted by day, so a batch is compared with the days it touches alone.
+    partitioned by day and sorted by time. Copies of a line share their time, so a batch is compared only
+    with the stored lines of the minutes that it touches, and Parquet statistics skip all others.
     """
 
     source = "log_lines"
@@ -35,19 +47,27 @@ class LogIngest(LiveTable):
             return self.spark.createDataFrame([], _STORED_SCHEMA)
         return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        dated = derive(derive(batch, log_day=clock.utc_day("ts")), log_month="trunc(log_day, 'month')")
+    def lines_around(self, batch: DataFrame) -> DataFrame:
+        """The stored lines among which copies of the batch's lines can be."""
+        buckets = sorted(row[0] for row in batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS)).distinct().collect())
+        if not buckets:
+            return self.lines().limit(0)
+        days = sorted({bucket * _BUCKET_SECONDS // clock.DAY for bucket in buckets})
+        same_days = self.lines().where(f"log_day IN ({', '.join(f'date_from_unix_date({day})' for day in days)})")
+        in_range = "ts >= timestamp_seconds({}) AND ts < timestamp_seconds({})".format
+        return same_days.where(" OR ".join(in_range(*bounds) for bounds in _covering_ranges(buckets)))
+
+    def collect(self, batch: DataFrame, label: str) -> None:
         key = list(log_store.LINE_KEY)
-        fresh = dated.dropDuplicates(key)
+        fresh = batch.dropDuplicates(key)
         if exists(self.spark, self.path):
-            days = [row.log_day for row in dated.select("log_day").distinct().collect()]
-            months = sorted({day.replace(day=1) for day in days})
-            same_days = self.lines().where(F.col("log_month").isin(months) & F.col("log_day").isin(days))
             # Probing the stored lines with the batch, which is usually small, spares them a shuffle.
-            known = same_days.join(fresh.select(key), key, "left_semi")
+            known = self.lines_around(batch).join(fresh.select(key), key, "left_semi")
             fresh = fresh.join(known, key, "left_anti")
-        in_order = fresh.select(dated.columns).sortWithinPartitions("log_month", "log_day")
-        in_order.write.mode("append").partitionBy("log_month").parquet(self.path)
+        dated = derive(fresh.select(batch.columns), log_day=clock.utc_day("ts"))
+        # Rebalancing gives a quiet day one file per batch, and splits a busy one over tasks.
+        in_order = dated.hint("rebalance", "log_day").sortWithinPartitions("log_day", "ts")
+        in_order.write.mode("append").partitionBy("log_day").parquet(self.path)
 
     def read(self) -> DataFrame:
         return log_store.daily_intake(self.lines())

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.operators import console, worker_files, workers
-from loadsweep.session import materialize
-from loadsweep.streaming.live_table import IncrementalTable
+from loadsweep.plans import specs
+from loadsweep.streaming.live_table import IncrementalTable, ListedTable, within
 
 
 class ScrubCounters(IncrementalTable):
@@ -39,30 +37,38 @@ class LocalResults(IncrementalTable):
         return worker_files.results_per_test(worker_files.latest_states(evidence))
 
 
-class ProducerStats(IncrementalTable):
-    """One row per producer of a cloud sweep. A late line can add, replace or remove a row."""
+class ProducerStats(ListedTable):
+    """One row per producer of a cloud sweep.
+
+    A late line can add, replace or remove a row, and so can a change in its execution's time range or spec.
+    """
 
     source = "log_lines"
-    scope = keys = workers.STREAM_KEY
+    owner = "execution_id"
+    keys = workers.STREAM_KEY
+    evidence_order = ("ts",)
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        needed = ["log_group", "log_stream", "ts", "line_no", "role", "topic", "timeout_ms", "summary"]
+        return workers.parse_lines(batch).select(*needed)
 
-    @cached_property
-    def _executions(self) -> DataFrame:
-        """What every delivery needs to know about the executions, worked out once."""
+    def list_owners(self) -> DataFrame:
         ranges = self.analysis.details.select("execution_id", "log_group", "start_ts", "end_ts")
-        return materialize(ranges.join(self.analysis.specs_with_clusters, "execution_id"))
+        return ranges.join(specs.valid_options(self.analysis.specs_with_clusters), "execution_id")
 
-    def reduce(self, batch: DataFrame) -> DataFrame:
-        return workers.stream_ends(workers.worker_lines(batch, self._executions))
+    def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
+        return workers.worker_lines(within(evidence, owners, "start_ts", "end_ts"), owners)
 
-    def compute(self, evidence: DataFrame) -> DataFrame:
-        return workers.producer_stats(workers.stream_ends(evidence), self._executions)
+    def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
+        return workers.producer_stats(workers.stream_ends(assigned), derive(owners, problem="NULL"))
 
     def deliver_by_quarter(self, log_lines: DataFrame) -> DataFrame:
         """Apply one delivery per UTC quarter of arrival, in order, passing over those that are done.
 
         A delivery is named after its quarter and its number of lines, so a quarter that has grown
-        since it was last delivered is delivered again.
+        since it was last delivered is delivered again. Executions that have changed are redone in any case.
         """
+        executions = self.relist()
         arrivals = derive(log_lines, quarter=f"trunc({clock.utc_day('ingested_at')}, 'quarter')")
         deliveries = summarize(
             arrivals,
@@ -73,5 +79,7 @@ class ProducerStats(IncrementalTable):
         )
         for quarter, lines, first, last in sorted(deliveries.collect()):
             batch = log_lines.where(f"ingested_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-            self.apply(batch, f"{quarter.year}Q{quarter.month // 3 + 1}-{lines}")
+            self.collect(batch, f"{quarter.year}Q{quarter.month // 3 + 1}-{lines}")
+            self.settle_with(executions)
+        self.settle_with(executions)
         return self.read()

@@ -1,5 +1,6 @@
 """Live tables end up the same whatever the order of their feed, its batches and their restarts."""
 
+import os
 import random
 from shutil import copytree, ignore_patterns
 
@@ -8,14 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadsweep.analysis import Analysis
+from loadsweep.operators import worker_files
+from loadsweep.sources.folders import read_log_files
 from loadsweep.sources.schemas import TABLE_SCHEMAS
+from loadsweep.sources.stored import AnnouncedTable
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
 from loadsweep.streaming.log_ingest import LogIngest
+from loadsweep.streaming.results_folder import ResultsFolder
 from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
 from tests.builders import (
     BELOW_99_PERCENT,
+    STACK,
     analysis_of,
+    arrow,
     at,
     attempt,
     closing_record,
@@ -28,7 +35,7 @@ from tests.builders import (
     spec,
     summary,
 )
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 LIVE_TABLES = {
     "stream_log_ingest": LogIngest,
@@ -66,14 +73,18 @@ def test_a_shuffled_overlapping_feed_with_a_crash_gives_the_batch_result(spark,
 
     pq.write_table(rows.slice(0, third + 20), feed / "1.parquet")
     crashing = reopen()
-    crashing.apply = stop_after(crashing.apply)
+    crashing.collect = stop_after(crashing.collect)
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
         crashing.catch_up()
 
     pq.write_table(rows.slice(third, third + 20), feed / "2.parquet")
     pq.write_table(rows.slice(2 * third), feed / "3.parquet")
     reopen().catch_up(files_per_batch=1)
-    assert_matches_sql(reopen().flush(), name, tiny_data_dir)
+    table = reopen()
+    assert_matches_sql(table.flush(), name, tiny_data_dir)
+    if getattr(table, "result_store", None) is AnnouncedTable:
+        assert_same_rows(table.results.announced.read(), table.results.read())
+        assert not table.results.corrections.exists
 
 
 def test_a_partitioned_feed_is_followed_even_after_its_checkpoint_is_lost(spark, tmp_path):
@@ -114,10 +125,138 @@ def test_windows_are_written_once_when_no_more_samples_can_be_on_time(spark, tmp
     assert deliver(table, "quiet", []).isEmpty()
     assert tuples(deliver(table, "c", [sample(1, 600, 5)]), "window_start", "mb_in") == [(at(0), 3)]
     assert tuples(table.flush(), "window_start", "mb_in") == [(at(0), 3), (at(300), 8), (at(600), 5)]
-    assert sum(table.results.read_step(label).count() for label in table.results.labels) == 3
+    assert table.results.announced.read().count() == 3
+    assert not table.results.corrections.exists
     assert tuples(table.late_samples(), "*") == [("cluster", 1)]
 
 
+def test_an_old_file_corrects_its_own_windows_at_once_and_in_a_table_apart(spark, tmp_path):
+    deliver(ClusterThroughput(analysis_of(spark), str(tmp_path)), "a", [sample(1, t, 1) for t in (0, 300, 600, 5000)])
+    table, recomputed = ClusterThroughput(analysis_of(spark), str(tmp_path)), []
+    compute = table.compute
+    table.compute = lambda evidence: recomputed.append(evidence) or compute(evidence)
+    columns = ["window_start", "brokers", "mb_in"]
+    first_word = [(at(0), 1, 1), (at(300), 1, 1), (at(600), 1, 1)]
+    assert tuples(deliver(table, "old", [sample(2, 10, 5)]), *columns) == [(at(0), 2, 6), *first_word[1:]]
+    assert tuples(table.results.announced.read(), *columns) == first_word
+    assert tuples(table.results.corrections.read(), *columns) == [(at(0), 2, 6)]
+    assert [evidence.count() for evidence in recomputed] == [2]
+
+
+def test_a_skew_alert_is_withdrawn_and_restored_by_corrections(spark, tmp_path):
+    table, columns = BrokerSkewAlerts(analysis_of(spark), str(tmp_path)), ["brokers", "mb_stddev", "slowest_broker"]
+    exactly_at_the_limit = [sample(1, 60, 1), sample(2, 60, 2.5)]
+    uneven = [sample(1, 0, 9), sample(1, 30, 3), sample(2, 0, 1), sample(None, 0, 50), sample(3, 0, 50, delay=301)]
+    assert tuples(deliver(table, "a", [*uneven, *exactly_at_the_limit, sample(1, 900, 1)]), *columns) == [(2, 1, 2)]
+    assert deliver(table, "b", [sample(3, 1, 2), sample(4, 1, 2)]).isEmpty()
+    assert tuples(deliver(table, "c", [sample(5, 1, 12)]), "brokers") == [(5,)]
+    assert tuples(table.results.announced.read(), "direction", "minute_ts", *columns) == [("in", at(0), 2, 1, 2)]
+    corrections = table.results.corrections
+    assert [tuples(corrections.read_step(label), "_deleted") for label in corrections.labels] == [[(True,)], [(False,)]]
+
+
+def add_rows(folder, **tables):
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(exist_ok=True)
+        pq.write_table(arrow(TABLE_SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("kind", "column", "expected"),
+    [
+        (CompletedTests, "state", ["ready"]),
+        (SaturationAlerts, "sent_ratio", [0.5]),
+        (DepletionWatch, "event", ["depleted", "exceeded"]),
+        (ProducerStats, "sent_mb_sec", [5]),
+    ],
+)
+def test_rows_count_even_if_they_arrive_before_their_job_is_listed(spark, tmp_path, kind, column, expected):
+    add_rows(
+        tmp_path,
+        stacks=[(STACK, "logs", "cluster", at(0))],
+        executions=[],
+        test_jobs=[],
+        job_attempts=[],
+        log_lines=[line("s1-0", 1, command()), line("s1-0", 2, summary()), line("s1-0", 3, closing_record(5.0))],
+        broker_metrics=[sample(1, 10, 60), sample(1, 900, 60)],
+    )
+    table = kind(Analysis.of(spark, str(tmp_path)), str(tmp_path / "live"))
+    assert table.catch_up().isEmpty()
+    text = spec(skip_remaining_throughput=BELOW_99_PERCENT, depletion_configuration={"upper_threshold": {"mb_per_sec": 5}})
+    jobs = [job(1), job(2, command="deplete-credits")]
+    add_rows(tmp_path, executions=[execution(input=text)], test_jobs=jobs, job_attempts=[attempt(1)])
+    assert tuples(table.catch_up(), column) == [(value,) for value in expected]
+    settled = table.progress
+    table.catch_up()
+    assert table.progress == settled
+
+
+def test_a_test_is_ready_up_to_exactly_thirty_seconds_after_its_last_worker(spark, tmp_path):
+    attempts = [attempt(1), attempt(2), attempt(3), attempt(4, stopped_at=None)]
+    attempts += [attempt(3, attempt=1, log_stream="retry", stopped_at=at(100))]
+    analysis = analysis_of(spark, test_jobs=[job(n) for n in (1, 2, 3, 4)], job_attempts=attempts)
+    records = [
+        line("s1-0", 1, closing_record(3.0), 60, delay=30),
+        line("s1-0", 2, closing_record(9.0), 60, delay=500),
+        line("s2-0", 1, closing_record(test_summary="cut"), 60, delay=30.000001),
+        line("retry", 1, closing_record(), 60),
+        line("s4-0", 1, closing_record(2.0), 60, delay=9000),
+    ]
+    assert tuples(deliver(CompletedTests(analysis, str(tmp_path)), "a", records * 2), "*") == [
+        (1, 2, at(90), at(90), "ready", 3),
+        (2, 1, at(90.000001), at(90), "late", None),
+        (3, 0, None, at(130), "missing", None),
+        (4, 1, at(9060), None, "ready", 2),
+    ]
+
+
+def test_lines_are_stored_once_and_compared_only_with_their_own_minutes(spark, tmp_path):
+    table, half_a_day = LogIngest(analysis_of(spark), str(tmp_path)), 12 * 3600
+    first = [line("a", 1, "x", 0, delay=300), line("a", 2, None, 4000, delay=300.0019), line("b", 1, "", 8000)]
+    second = [first[0], first[2], line("b", 2, "y", half_a_day)]
+    deliver(table, "first", first * 2)
+    assert tuples(table.lines_around(frame(spark, "log_lines", second)), "log_stream", "line_no") == [("a", 1), ("b", 1)]
+    assert tuples(deliver(table, "second", second), "*") == [
+        ("logs", at(0).date(), 3, 2, 1, 1, 300001),
+        ("logs", at(half_a_day).date(), 1, 1, 0, 0, 1000),
+    ]
+
+
+def test_a_results_folder_is_followed_through_new_changed_and_removed_files(spark, tmp_path, caplog):
+    run = tmp_path / "results" / "small"
+    run.mkdir(parents=True)
+
+    def poll():
+        table = ResultsFolder(analysis_of(spark), str(tmp_path / "live"), str(run.parent))
+        return table, table.catch_up()
+
+    columns = ["test_id", "producer_files", "consumer_files", "rewritten_files", "total_mb_per_sec"]
+    assert poll()[1].isEmpty()
+    contents = {"1-producer-0": summary(1.0), "1-producer-1": "", "2-producer-0": summary(), "3-job-0": summary()}
+    for name, content in contents.items():
+        (run / f"test-{name}.log").write_text(content)
+    assert tuples(poll()[1], *columns) == [(1, 2, 0, 0, 1), (2, 1, 0, 0, 5)]
+    assert "1 files are empty or unreadable" in caplog.text
+
+    (run / "test-1-producer-0.log").write_text(summary(7.0))
+    os.utime(run / "test-1-producer-0.log", (1000, 1000))
+    (run / "test-2-producer-0.log").rename(run / "test-4-consumer-0-0.log")
+    table, tests = poll()
+    assert tuples(tests, *columns) == [(1, 2, 0, 1, 7), (4, 0, 1, 0, None)]
+    assert tuples(table.unreadable_files(), "*") == [("results/small", "test-1-producer-1.log")]
+    in_one_go = worker_files.local_results(read_log_files(spark, str(run.parent)))
+    assert_same_rows(tests.where("num_producers > 0").select(in_one_go.columns), in_one_go)
+    assert poll()[0].evidence.steps == table.evidence.steps == 2
+
+
+def test_any_stream_can_be_followed(spark, tmp_path):
+    add_rows(tmp_path, console_lines=[(1, "producer", 1, "error", at(0))])
+    table = ScrubCounters(Analysis.of(spark, str(tmp_path)), str(tmp_path / "live"))
+    table.follow(table.analysis.tables.feed("console_lines")).awaitTermination()
+    assert tuples(table.read(), "error_lines") == [(1,)]
+
+
 def test_depletions_are_announced_as_the_feed_passes_their_polls(spark, tmp_path):
     thresholds = {"upper_threshold": {"mb_per_sec": 50}, "lower_threshold": {"mb_per_sec": 30}}
     text = spec(depletion_configuration=thresholds)
@@ -173,7 +312,7 @@ def test_late_lines_add_replace_and_remove_a_producer(spark, tmp_path):
 def test_quarters_are_delivered_once_unless_they_have_grown(spark, tmp_path):
     def deliver_all(lines):
         table = ProducerStats(analysis_of(spark, executions=[execution()]), str(tmp_path))
-        return tuples(table.deliver_by_quarter(frame(spark, "log_lines", lines)), "sent_mb_sec"), table.results.labels
+        return tuples(table.deliver_by_quarter(frame(spark, "log_lines", lines)), "sent_mb_sec"), table.evidence.labels
 
     lines = [line("s", 1, command()), line("s", 2, summary(1.0), delay=40 * 86400)]
     assert deliver_all(lines) == deliver_all(lines) == ([(1,)], ["2025Q1-1", "2025Q2-1"])
