@@ -130,9 +130,10 @@ class Analysis:
     @cached_property
     def measured_tests(self) -> DataFrame:
         """Every submitted test with the totals of its producers."""
-        return job_results.measured_tests(
-            self.tables["test_jobs"], self.tables["job_attempts"], self.tables["log_lines"]
-        )
+        jobs, attempts, log_lines = (self.tables[name] for name in ("test_jobs", "job_attempts", "log_lines"))
+        if self.tables.execution_ids is not None:
+            log_lines = job_results.lines_of(log_lines, job_results.producer_streams(jobs, attempts))
+        return job_results.measured_tests(jobs, attempts, log_lines)
 
     @cached_property
     def decided_tests(self) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, derive_once, look_up, summarize
+from loadsweep.frames import broadcast_if_small, derive, derive_once, look_up, summarize
 from loadsweep.functions import clock, lines, strict_json
 from loadsweep.functions.text import contains, first_match, matches
 
@@ -32,6 +32,11 @@ def producer_streams(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame
     return producers.select("job_id", "log_stream").distinct()
 
 
+def lines_of(log_lines: DataFrame, streams: DataFrame) -> DataFrame:
+    """The lines of some `log_stream`s. If those are few, all others are dropped at the scan, before any parsing."""
+    return log_lines.join(broadcast_if_small(streams.select("log_stream").distinct()), "log_stream", "left_semi")
+
+
 def closing_records(log_lines: DataFrame) -> DataFrame:
     """The JSON records with which producers close their logs, parsed and once each.
 

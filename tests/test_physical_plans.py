@@ -9,9 +9,14 @@ from loadsweep.frames import look_up, summarize
 from loadsweep.queries import QUERIES, live
 from loadsweep.session import TUNING, tune
 from loadsweep.sources.tables import Tables
+from loadsweep.streaming.log_ingest import LogIngest
+from tests.builders import frame, line
 from tests.support import tuples
 
-BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != live.__name__]
+# Live tables and the export have to write files before they can be read, so they cannot be planned without running.
+BATCH_QUERIES = [
+    name for name, query in QUERIES.items() if query.__module__ != live.__name__ and name != "suite_results_export"
+]
 NEVER = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
@@ -73,6 +78,27 @@ def test_chosen_executions_narrow_the_scan_of_the_log_store(session, tiny_data_d
     assert Analysis(Tables(session, tiny_data_dir, execution_ids=[-1])).producers.isEmpty()
 
 
+def test_chosen_executions_keep_other_streams_from_being_parsed(session, tiny_data_dir, capsys):
+    all_tests = Analysis.of(session, tiny_data_dir).measured_tests
+    chosen = all_tests.where("state = 'complete'").first().execution_id
+    tests = Analysis(Tables(session, tiny_data_dir, execution_ids=[chosen])).measured_tests
+    assert re.search(r"(?s)parseJson.*BroadcastHashJoin \[log_stream[^\n]*LeftSemi", plan_of(tests, capsys))
+    keys = ["job_id", "state", "sent_ratio"]
+    assert tuples(tests, *keys) == tuples(all_tests.where(f"execution_id = {chosen}"), *keys)
+
+
+def test_the_ingest_probe_pushes_its_days_and_minutes_to_the_scan(session, tmp_path, capsys):
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    table, batch = LogIngest(Analysis(Tables(session)), str(tmp_path)), frame(session, "log_lines", [line("s", 1, "x")])
+    table.apply(batch, "first")
+    pushed = r"PartitionFilters: .*log_day.*PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,"
+    assert re.search(pushed, plan_of(table.lines_around(batch), capsys))
+
+
+def test_summary_documents_read_the_result_files_once(session, tiny_data_dir, capsys):
+    assert plan_of(QUERIES["flavor_summary_documents"](session, tiny_data_dir), capsys).count("FileScan") == 1
+
+
 def test_a_spec_is_parsed_once_however_often_it_is_used(session, tiny_data_dir, capsys):
     assert plan_of(QUERIES["plan_workers"](session, tiny_data_dir), capsys).count("parseJson") == 1
 
