@@ -6,13 +6,14 @@ import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 from loadsweep.analysis import HISTORY_ORIGINS, Analysis
-from loadsweep.jobs import archives, local_runs, operations, sweeps
+from loadsweep.jobs import archives, grid, local_runs, operations, sweeps
 from loadsweep.operators.charts import ChartLayout
 from loadsweep.operators.configurations import PARAMETERS
 from loadsweep.operators.worker_files import PICKS
@@ -24,11 +25,9 @@ from loadsweep.sources.tables import Tables
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
 from loadsweep.streaming.log_ingest import LogIngest
+from loadsweep.streaming.results_folder import ResultsFolder
 from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
 
-# A live table outlasts any fixed end, so by default its running sweeps take all later lines.
-FAR_FUTURE = datetime(9000, 1, 1, tzinfo=timezone.utc)
-
 LIVE_TABLES = {
     "log-ingest": LogIngest,
     "scrub-counters": ScrubCounters,
@@ -55,15 +54,27 @@ def watch(
     tables: Tables,
     live_table: str,
     output_dir: str,
-    interval: str | None = None,
+    results_dir: str | None = None,
+    interval: float | None = None,
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
-    as_of: datetime = FAR_FUTURE,
+    as_of: datetime | None = None,
 ) -> None:
-    """Keep a live table current, resuming where it last stopped."""
-    table = LIVE_TABLES[live_table](Analysis(tables, as_of), Output(output_dir).path(live_table))
-    table.start(interval, files_per_batch).awaitTermination()
-    (table.flush() if end_of_feed else table.read()).show(truncate=60)
+    """Keep a live table current, resuming where it last stopped.
+
+    It follows a table in --data. With --results instead, local-results follows folders of log files.
+    """
+    analysis, folder = Analysis(tables, as_of), Output(output_dir).path(live_table)
+    if results_dir and LIVE_TABLES[live_table] is not LocalResults:
+        raise ValueError("only local-results can follow a results folder")
+    if results_dir:
+        table = ResultsFolder(analysis, f"{folder}-folder", results_dir)
+    else:
+        table = LIVE_TABLES[live_table](analysis, folder)
+    table.catch_up(files_per_batch, end_of_feed).show(truncate=60)
+    while interval:
+        time.sleep(interval)
+        table.catch_up(files_per_batch, end_of_feed)
 
 
 def list_queries() -> None:
@@ -77,6 +88,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "track-sweeps": sweeps.track_sweeps,
     "track-depletions": sweeps.track_depletions,
     "report-sweeps": sweeps.report_sweeps,
+    "report-grid": grid.report_grid,
     "study-tests": sweeps.study_tests,
     "save-details": sweeps.save_details,
     "refresh-executions": sweeps.refresh_executions,
@@ -105,6 +117,8 @@ def _layout(text: str) -> ChartLayout:
     return ChartLayout(**json.loads(text))
 
 
+_PARAMETERS = {"nargs": "+", "metavar": "PARAMETER"}
+
 # How each parameter of a command's function is given on the command line. Defaults are the function's own.
 _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "name": ("name", {"choices": QUERIES, "metavar": "QUERY", "help": "see list-queries"}),
@@ -112,21 +126,27 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
     "results_dir": ("--results", {"help": "folder of the files to read, subfolders included"}),
     "output_dir": ("--output", {"help": "folder under which the results are written"}),
-    "as_of": ("--as-of", {"type": _instant, "help": "when running sweeps are taken to end; ISO 8601, UTC by default"}),
+    "as_of": ("--as-of", {"type": _instant, "help": "when running sweeps are taken to end, if not now; ISO 8601"}),
     "ignored": (
         "--ignore",
         {"nargs": "*", "choices": PARAMETERS, "metavar": "PARAMETER", "help": "do not group by these"},
     ),
+    "also_by": ("--also-by", {**_PARAMETERS, "help": "extra spec keys and client settings to group by"}),
+    "ignored_parameters": ("--ignore", {**_PARAMETERS, "nargs": "*", "help": "do not group by these"}),
+    "row_parameters": ("--rows", {**_PARAMETERS, "help": "what chooses a chart's row"}),
+    "column_parameters": ("--columns", {**_PARAMETERS, "help": "what chooses a chart's column"}),
+    "color_parameters": ("--colors", {**_PARAMETERS, "help": "what chooses a line's colour"}),
+    "targets_mb": ("--targets-mb", {"nargs": "+", "type": int, "help": "loads to size clusters for"}),
     "layout": ("--layout", {"type": _layout, "help": 'chart keys as JSON: {"row_keys": ["num_groups"], ...}'}),
     "before": ("--before", {"help": "SQL condition on workers' parameters, applied before aggregation"}),
-    "after": ("--after", {"help": "SQL condition on producer configurations, applied after aggregation"}),
+    "after": ("--after", {"help": "SQL condition on configurations, applied after aggregation"}),
     "excluded": ("--exclude", {"type": json.loads, "action": "append", "help": "parameter set not to chart, as JSON"}),
     "pick": ("--pick", {"choices": PICKS, "help": "which of a producer's reports counts"}),
     "containers": ("--containers", {"action": "store_true", "help": "read test-N-job-M.log files"}),
     "baseline_mb": ("--baseline-mb", {"type": float, "help": "throughput expected of the smallest flavor"}),
     "origins": ("--origins", {"nargs": "+", "choices": HISTORY_ORIGINS}),
     "marker_interval": ("--marker-interval", {"type": int, "help": "timeout lines per progress marker"}),
-    "interval": ("--interval", {"help": "keep running and look for files this often, such as '1 minute'"}),
+    "interval": ("--interval", {"type": float, "metavar": "SECONDS", "help": "keep running, and poll this often"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
     "end_of_feed": (
         "--end-of-feed",
@@ -139,10 +159,10 @@ def _summary(function: Callable[..., object]) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
-def _add_table_arguments(parser: argparse.ArgumentParser, takes_spec_files: bool) -> None:
-    source = parser.add_mutually_exclusive_group(required=True)
+def _add_table_arguments(parser: argparse.ArgumentParser, command: str) -> None:
+    source = parser.add_mutually_exclusive_group(required=command != "watch")
     source.add_argument("--data", dest="data_dir", help="folder of the input tables")
-    if takes_spec_files:
+    if command.startswith("plan-"):
         source.add_argument("--specs", dest="specs_dir", help="folder of JSON spec files")
     parser.add_argument("--executions", nargs="+", type=int, metavar="ID", help="look at these executions only")
 
@@ -152,7 +172,7 @@ def _tables(spark: SparkSession, arguments: dict) -> Tables:
     execution_ids = arguments.pop("executions", None)
     if "specs_dir" in arguments:
         return read_spec_files(spark, arguments.pop("specs_dir"))
-    return Tables(spark, arguments.pop("data_dir"), execution_ids)
+    return Tables(spark, arguments.pop("data_dir", None), execution_ids)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -165,7 +185,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name == "tables":
-                _add_table_arguments(command, takes_spec_files=name.startswith("plan-"))
+                _add_table_arguments(command, name)
             elif parameter.name != "spark":
                 flag, options = _ARGUMENTS[parameter.name]
                 if flag.startswith("--"):

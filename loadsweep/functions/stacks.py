@@ -49,3 +49,9 @@ def size_rank(broker_type: str) -> str:
     return f"""CASE WHEN {contains(broker_type, "m5large")} THEN 0
                     WHEN {contains(broker_type, "m5xlarge")} THEN 1
                     ELSE {extract(broker_type, "m5([0-9]+)xlarge", "int")} END"""
+
+
+def size_units(broker_type: str) -> str:
+    """How many of the smallest m5 brokers one of this type is worth; null unless it is exactly an m5 type."""
+    multiple = extract(broker_type, r"\Am5([0-9]+)xlarge\z", "double")
+    return f"CASE {broker_type} WHEN 'm5large' THEN 1 WHEN 'm5xlarge' THEN 2 ELSE 2 * {multiple} END"

@@ -17,8 +17,10 @@ from loadsweep.operators import (
     depletion,
     executions,
     facts,
+    failures,
     job_results,
     models,
+    parameters,
     workers,
 )
 from loadsweep.operators.configurations import Condition
@@ -60,28 +62,36 @@ def report_sweeps(
     before: Condition = "true",
     after: Condition = "true",
     excluded: Sequence[Mapping[str, object]] = (),
+    also_by: Sequence[str] = (),
 ) -> None:
     """Turn the executions' raw logs into tables per worker, per configuration and per chart.
 
-    Workers are grouped by all test parameters but the `ignored` ones. `before` picks the workers
-    to aggregate by their parameters, and `after` the producer configurations to keep. Parameter
-    sets in `excluded` are left out of the chart lines only. The log store is read once.
+    Workers are grouped by the standard test parameters but the `ignored` ones, and by any extra spec
+    keys or client settings in `also_by`; a layout knows `consumer.fetch.min.bytes` among those as
+    `by_consumer_fetch_min_bytes`. `before` picks the workers to aggregate, by their columns or by any
+    parameter in `numbers[NAME]` and `texts[NAME]`, and `after` the producer configurations to keep.
+    Parameter sets in `excluded` are left out of the chart lines only. The log store is read once.
     """
-    keys = configurations.configuration_keys(ignored)
+    extra_keys = [parameters.column_name(name) for name in also_by]
+    keys = [*configurations.configuration_keys(ignored), *extra_keys]
     layout.check(keys)
     analysis, output = Analysis(tables, as_of), Output(output_dir)
     _check_specs(analysis, output)
     save_details(tables, output_dir, as_of)
 
     analysis.streams = materialize(workers.stream_digests(analysis.worker_lines, with_line_count=True))
-    producers = output.table("producer_stats", workers.with_client_settings(analysis.producers))
-    consumers = output.table("consumer_stats", workers.with_client_settings(analysis.consumers))
+
+    def described(stats: DataFrame) -> DataFrame:
+        flat = parameters.with_parameters(workers.with_client_settings(stats), analysis.specs)
+        return parameters.with_columns(flat.drop("parameters"), also_by)
+
+    producers = output.table("producer_stats", described(analysis.producers)).where(before)
+    consumers = output.table("consumer_stats", described(analysis.consumers)).where(before)
     output.set_aside("skipped_streams", workers.skipped_streams(analysis.streams, analysis.specs), by="reason")
 
-    output.table("consumer_config_stats", configurations.consumer_config_stats(consumers.where(before), ignored))
-    configs = output.table(
-        "producer_config_stats", configurations.producer_config_stats(producers.where(before), ignored).where(after)
-    )
+    output.table("consumer_config_stats", configurations.consumer_config_stats(consumers, ignored, extra_keys))
+    configs = configurations.producer_config_stats(producers, ignored, extra_keys).where(after)
+    configs = output.table("producer_config_stats", configs)
 
     output.table("chart_points", charts.points(configs, list(dict.fromkeys([*keys, *layout.series_keys]))))
     output.table("chart_facets", charts.facets(configs, layout))
@@ -92,7 +102,7 @@ def report_sweeps(
 
 
 def track_sweeps(tables: Tables, output_dir: str) -> None:
-    """Write each test's result and decision, each sweep's progress, and where it must restart.
+    """Write each test's result and decision, each sweep's progress, where it must restart, and what failed.
 
     Tests whose logs have not all arrived are incomplete; a later run fills them in.
     """
@@ -106,6 +116,8 @@ def track_sweeps(tables: Tables, output_dir: str) -> None:
     progress = control_loop.progress(plan, analysis.decided_tests, analysis.specs)
     output.table("progress", control_loop.progress_report(progress))
     output.table("resume_points", control_loop.resume_points(progress))
+    inputs = (tables[name] for name in ("test_jobs", "job_attempts", "executions", "log_lines"))
+    output.set_aside("failed_tests", failures.report(*inputs), by="role")
 
 
 def track_depletions(tables: Tables, output_dir: str) -> None:
@@ -117,13 +129,14 @@ def track_depletions(tables: Tables, output_dir: str) -> None:
     output.table("depletion_outcomes", depletion.outcomes(jobs, analysis.depletion_readings))
 
 
-def study_tests(tables: Tables, output_dir: str) -> None:
+def study_tests(tables: Tables, output_dir: str, targets_mb: Sequence[int] = facts.TARGET_LOADS_MB) -> None:
     """Write one row per finished test, the limits, effects and bottlenecks they show, and forecasts for the rest."""
     analysis, output = Analysis(tables), Output(output_dir)
     analysis.keep("measured_tests")
     tests = output.table("load_test_facts", analysis.facts)
     output.table("sustainable_throughput", facts.sustainable_throughput(tests))
     output.table("broker_size_scaling", facts.broker_size_scaling(tests))
+    output.table("cluster_sizing", facts.cluster_sizing(tests, targets_mb))
     output.table("setting_effects", facts.setting_effects(tests))
     output.table("regressions", facts.regressions(tests))
     output.table("latency_curves", models.latency_curves(tests))

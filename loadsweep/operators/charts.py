@@ -9,10 +9,10 @@ from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props
-from loadsweep.functions.text import literal
 from loadsweep.operators.ordering import number_rows
 from loadsweep.session import materialize
 
@@ -26,9 +26,6 @@ REPORT_METRICS = (
     "num_tests",
 )
 
-# Parts of labels and titles that only take up room.
-_CLUTTER = r"buffer\.memory=\d*|_mean"
-
 
 @dataclass(frozen=True)
 class ChartLayout:
@@ -87,8 +84,9 @@ def _caption(values: Mapping[str, str]) -> str:
     return f"nullif(concat_ws(', ', {parts or 'NULL'}), '')"
 
 
-def _tidy(text: str) -> str:
-    return f"regexp_replace({text}, {literal(_CLUTTER)}, '')"
+def _shown(rows: DataFrame, keys: Sequence[str]) -> dict[str, str]:
+    """What a caption shows of each key. Of a parameter that is both a number and a text, that is the text."""
+    return {key: f"{key}.text" if isinstance(rows.schema[key].dataType, StructType) else key for key in keys}
 
 
 def points(configs: DataFrame, keys: Sequence[str], metrics: Sequence[str] = REPORT_METRICS) -> DataFrame:
@@ -96,24 +94,31 @@ def points(configs: DataFrame, keys: Sequence[str], metrics: Sequence[str] = REP
     return _with_settings(configs).unpivot(list(keys), list(metrics), "metric", "metric_value")
 
 
-def facets(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """The grid row, grid column and colour of every series, and the size of the grid."""
-    all_series = _with_settings(configs).select(*layout.series_keys).distinct()
-    colors = number_rows(all_series, layout.cell_keys, layout.color_keys, "color_no")
-    cells = colors.select(*layout.cell_keys).distinct()
-    columns = number_rows(cells, layout.row_keys, layout.column_keys, "column_no")
-    rows = number_rows(columns.select(*layout.row_keys).distinct(), [], layout.row_keys, "row_no")
-    grid_size = {
-        "num_rows": rows.selectExpr("count(*)").scalar(),
-        "num_columns": columns.select(*layout.column_keys).distinct().selectExpr("count(*)").scalar(),
-    }
-    placed = look_up(colors, look_up(columns, rows, layout.row_keys), layout.cell_keys)
-    return placed.selectExpr(
+def grid_places(configs: DataFrame, layout: ChartLayout, per: Sequence[str] = ()) -> DataFrame:
+    """Every series with its grid row, its column in that row and its colour in that chart, in one grid `per` value.
+
+    `configs` is read three times, so it should be stored or checkpointed.
+    """
+    row, cell = [*per, *layout.row_keys], [*per, *layout.cell_keys]
+    colors = number_rows(configs.select(*cell, *layout.color_keys).distinct(), cell, layout.color_keys, "color_no")
+    columns = number_rows(configs.select(*cell).distinct(), row, layout.column_keys, "column_no")
+    rows = number_rows(configs.select(*row).distinct(), per, layout.row_keys, "row_no")
+    return look_up(colors, look_up(columns, rows, row), cell).selectExpr(
+        *per,
         *layout.series_keys,
         "int(row_no - 1) AS row_index",
         "int(column_no - 1) AS column_index",
         f"int((color_no - 1) % {layout.palette_size}) AS color_index",
-    ).withColumns(grid_size)
+    )
+
+
+def facets(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """The `grid_places` of every series, and the size of the grid."""
+    all_series = materialize(_with_settings(configs).select(*layout.series_keys).distinct())
+    sizes = {"num_rows": layout.row_keys, "num_columns": layout.column_keys}
+    return grid_places(all_series, layout).withColumns(
+        {name: all_series.select(*keys).distinct().selectExpr("count(*)").scalar() for name, keys in sizes.items()}
+    )
 
 
 def exclude(configs: DataFrame, parameter_sets: Sequence[Mapping[str, object]]) -> DataFrame:
@@ -137,8 +142,8 @@ def series(
     ordered = number_rows(unordered, line, ["requested_mb_per_sec", "metric_value"], "point_no")
     ends = summarize(ordered, line, max_requested_mb="max(requested_mb_per_sec)")
     # The size rank only orders the colours; the label of the brokers says the same in words.
-    named = {key: key for key in layout.color_keys if key != "brokers_type_numeric"}
-    label = _tidy(f"concat_ws(' ', {_caption(named)}, metric)")
+    named = _shown(kept, [key for key in layout.color_keys if key != "brokers_type_numeric"])
+    label = f"concat_ws(' ', {_caption(named)}, replace(metric, '_mean'))"
     return look_up(ordered, ends, line).selectExpr(
         *line,
         "int(point_no) AS point_no",
@@ -160,10 +165,10 @@ def titles(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFram
     cells = summarize(described, layout.cell_keys, configurations="count(*)", **shared)
     title_lines = [
         _caption({key: f"title_{key}" for key in title_keys}),
-        _caption({key: key for key in layout.row_keys}),
-        _caption({key: key for key in layout.column_keys}),
+        _caption(_shown(cells, layout.row_keys)),
+        _caption(_shown(cells, layout.column_keys)),
     ]
-    title = _tidy(f"concat_ws(char(10), {', '.join(title_lines)})")
+    title = f"concat_ws(char(10), {', '.join(title_lines)})"
     return cells.selectExpr(*layout.cell_keys, "configurations", f"{title} AS title")
 
 

@@ -6,9 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props, stacks
+from loadsweep.operators.job_results import SATURATION_RATIO
+from loadsweep.operators.ordering import number_rows
 from loadsweep.plans.specs import OPTION_COLUMNS
+from loadsweep.session import materialize
 
 Measure = tuple[str, str]
 Condition = Column | str
@@ -76,21 +79,29 @@ def aggregate_workers(
 
 
 def _per_configuration(
-    stats: DataFrame, ignored: Sequence[str], measures: Sequence[Measure], labels: Sequence[str], ratios: Sequence[str]
+    stats: DataFrame,
+    ignored: Sequence[str],
+    also_by: Sequence[str],
+    measures: Sequence[Measure],
+    labels: Sequence[str],
+    ratios: Sequence[str],
 ) -> DataFrame:
     """Aggregate by configuration. Labels and ratios see an ignored parameter as its representative's."""
-    keys = configuration_keys(ignored)
+    keys = [*configuration_keys(ignored), *also_by]
     described = derive(stats, **client_props.producer_settings("producer_props"))
     groups = aggregate_workers(described, keys, measures, shown=ignored)
     return groups.selectExpr(*keys, *labels, *(f"{column}_{name}" for column, name in measures), *ratios)
 
 
-def producer_config_stats(producers: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED) -> DataFrame:
-    """Latency and throughput per configuration. The sent ratio is that of the slowest producer."""
+def producer_config_stats(
+    producers: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Latency and throughput per configuration and the columns `also_by`. The sent ratio is the slowest producer's."""
     slowest_share = "sent_mb_sec_min / (requested_mb_per_sec / num_producers)"
     return _per_configuration(
         producers,
         ignored,
+        also_by,
         PRODUCER_STATISTICS,
         labels=[f"{_BROKERS_LABEL} AS brokers", f"{stacks.size_rank('broker_type')} AS brokers_type_numeric"],
         ratios=[
@@ -100,11 +111,14 @@ def producer_config_stats(producers: DataFrame, ignored: Sequence[str] = DEFAULT
     )
 
 
-def consumer_config_stats(consumers: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED) -> DataFrame:
-    """Volume, rate and lag per configuration. Sums run over all its tests."""
+def consumer_config_stats(
+    consumers: DataFrame, ignored: Sequence[str] = DEFAULT_IGNORED, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Volume, rate and lag per configuration and the columns `also_by`. Sums run over all its tests."""
     return _per_configuration(
         consumers,
         ignored,
+        also_by,
         CONSUMER_STATISTICS,
         labels=[f"{_BROKERS_LABEL} AS brokers"],
         ratios=["try_divide(workers, bigint(num_groups) * group_size) AS num_tests"],
@@ -121,3 +135,27 @@ def top_configurations(configs: DataFrame, places: int = 10, ignored: Sequence[s
     return ranked.where(f"place <= {places}").select(
         *configuration_keys(ignored), "brokers", "place", "assured_mb", "latency_ms_p99_mean"
     )
+
+
+def sweet_spots(configs: DataFrame, threshold: float = SATURATION_RATIO) -> DataFrame:
+    """The sustained configurations that no rival beats on both load and p99, each with its `rivals_beaten`.
+
+    Rivals share their brokers, replication and consumer groups. They are never compared in pairs. Whatever comes
+    before an unbeaten configuration, in the order of latency and then falling load, either equals it or has a lower
+    load. So it beats all rivals up to its load, less as many as its place in that order.
+    """
+    rivals = ["brokers", "replication_factor", "num_groups"]
+    sustained = configs.where(f"brokers IS NOT NULL AND round(sent_div_requested_mb_per_sec, 9) >= {threshold}")
+    points = materialize(derive(sustained, latency="round(latency_ms_p99_mean, 6)", ease="-requested_mb_per_sec"))
+    ordered = number_rows(points.select(*rivals, "latency", "ease"), rivals, ["latency", "ease"], "place")
+    loads = summarize(ordered, [*rivals, "ease"], tried="count(*)", best="min(struct(latency, -place AS lead))")
+    # The windows hold one row per distinct load.
+    by_load = f"PARTITION BY {', '.join(rivals)} ORDER BY ease"
+    front = loads.selectExpr(
+        *rivals,
+        "ease",
+        "best.latency",
+        f"min(best.latency) OVER ({by_load} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best_above",
+        f"sum(tried) OVER ({by_load} DESC) + best.lead AS rivals_beaten",
+    ).where("best_above IS NULL OR latency < best_above")
+    return look_up(points, front, [*rivals, "ease", "latency"]).select(*configs.columns, "rivals_beaten")

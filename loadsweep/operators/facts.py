@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, look_up, summarize
@@ -14,6 +16,8 @@ from loadsweep.session import materialize
 
 SERIES_KEY = ["execution_id", "series_no"]
 
+TARGET_LOADS_MB = (50, 120, 300, 600)
+
 COMPARED_SETTINGS = ("acks", "batch_size", "num_partitions", "num_groups")
 _HELD_EQUAL = (
     "execution_id",
@@ -104,6 +108,32 @@ def broker_size_scaling(facts: DataFrame) -> DataFrame:
     return derive(sizes, gain=f"try_divide(mb_per_broker_mean, {smaller})")
 
 
+def cluster_sizing(facts: DataFrame, targets_mb: Sequence[int] = TARGET_LOADS_MB) -> DataFrame:
+    """Per workload and target load, the number of tested clusters that sustain it, and the smallest of them.
+
+    A cluster's capacity is the lower median of what its series sustained. Among equally small clusters the higher
+    capacity wins, and then the one with fewer brokers.
+    """
+    workload, cluster = ["replication_factor", "num_groups", "acks"], ["num_brokers", "broker_type"]
+    limits = _series_limits(facts, *workload, *cluster).select("best.*")
+    capacities = summarize(
+        derive(limits, units=stacks.size_units("broker_type")).where("units IS NOT NULL"),
+        [*workload, *cluster, "units"],
+        capacity_mb="percentile_disc(0.5) WITHIN GROUP (ORDER BY sustainable_mb)",
+        series_count="count(*)",
+    )
+    targets = ", ".join(str(int(target)) for target in sorted(set(targets_mb)))
+    described = [*cluster, "capacity_mb", "series_count"]
+    choices = summarize(
+        capacities.selectExpr("*", f"explode(array({targets})) AS target_mb"),
+        [*workload, "target_mb"],
+        candidates="count_if(capacity_mb >= target_mb)",
+        best=f"""min(struct(num_brokers IS NULL, num_brokers * units, -capacity_mb, {", ".join(described)}))
+                 FILTER (WHERE capacity_mb >= target_mb)""",
+    )
+    return choices.select(*workload, "target_mb", "candidates", *(f"best.{name}" for name in described))
+
+
 def setting_effects(facts: DataFrame) -> DataFrame:
     """For each two values of a setting, the ratios of p99 and throughput between tests alike in all else.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
-from loadsweep.operators import control_loop, depletion, job_results
+from loadsweep.operators import control_loop, depletion, failures, job_results
 from loadsweep.queries.snapshot import snapshot
 from loadsweep.sources.tables import Tables
 
@@ -44,6 +44,15 @@ def sweep_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_loop.resume_points(Analysis.of(spark, data_dir).progress)
 
 
+def failed_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test that lost a worker: which one failed first, when, and what it last printed.
+
+    `jobs.sweeps.track_sweeps` writes this table.
+    """
+    tables = Tables(spark, data_dir)
+    return failures.report(tables["test_jobs"], tables["job_attempts"], tables["executions"], tables["log_lines"])
+
+
 def depletion_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster throughput and broker imbalance, minute by minute, while burst credits are burned."""
     analysis = Analysis.of(spark, data_dir)

@@ -27,6 +27,11 @@ def broker_size_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.broker_size_scaling(Analysis.of(spark, data_dir).facts)
 
 
+def cluster_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest tested cluster that sustains each of four target loads, per workload."""
+    return facts.cluster_sizing(Analysis.of(spark, data_dir).facts)
+
+
 def setting_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How acknowledgements, batch size, partitions and consumer groups change latency and throughput."""
     return facts.setting_effects(Analysis.of(spark, data_dir).facts)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadsweep.operators import charts, configurations, execution_logs, executions, pooled_latency, workers
+from loadsweep.frames import derive, look_up
+from loadsweep.operators import charts, configurations, execution_logs, executions, parameters, pooled_latency, workers
 from loadsweep.queries.snapshot import snapshot
+from loadsweep.session import materialize
 from loadsweep.sources.tables import Tables
 
 # Parameter sets that the standard latency charts leave out.
@@ -15,6 +17,21 @@ UNCHARTED = (
     {"broker_type": None, "replication_factor": 3},
 )
 
+# The grid of `parameter_grid_report`: the parameter whose text chooses a row, column and colour, and what is shown.
+GRID_KEYS = {
+    "row_value": "round_of_measurement",
+    "column_value": "consumer.security.protocol",
+    "color_value": "producer.linger.ms",
+}
+GRID_MEASURES = (
+    ("sent_mb_sec", "min"),
+    ("latency_ms_p50", "mean"),
+    ("latency_ms_p99", "mean"),
+    ("consumed_mb_sec", "sum"),
+    ("records_lag_max", "max"),
+    ("duration_ratio", "max"),
+)
+
 _TIMING = ("start_ts", "end_ts", "duration_ratio")
 
 
@@ -74,6 +91,13 @@ def worker_extra_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.extra_params(analysis.streams, analysis.specs)
 
 
+def flat_test_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spec option, client setting, id and cluster property of each worker as a named number or text."""
+    analysis = snapshot(spark, data_dir)
+    decoded = workers.decoded_workers(analysis.streams, analysis.specs_with_clusters)
+    return parameters.with_parameters(decoded, analysis.specs).selectExpr(*workers.STREAM_KEY, "inline(parameters)")
+
+
 def producer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and latency of each producer.
 
@@ -145,6 +169,36 @@ def top_configurations(spark: SparkSession, data_dir: str) -> DataFrame:
     return configurations.top_configurations(snapshot(spark, data_dir).producer_configs)
 
 
+def configuration_sweet_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cluster size, the sustained configurations that no other beats on both load and tail latency."""
+    return configurations.sweet_spots(snapshot(spark, data_dir).producer_configs).select(
+        *configurations.configuration_keys(), "brokers", "latency_ms_p99_mean", "rivals_beaten"
+    )
+
+
+def parameter_grid_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Producers and consumers grouped by all their parameters, and placed in the grid of charts of `GRID_KEYS`.
+
+    `jobs.grid.report_grid` takes any parameters as keys and filters, and writes the tables and chart points.
+    """
+    analysis = snapshot(spark, data_dir)
+    analysis.keep("streams")
+    producers, consumers = derive(analysis.producers, role="'producer'"), derive(analysis.consumers, role="'consumer'")
+    described = parameters.with_parameters(producers.unionByName(consumers, allowMissingColumns=True), analysis.specs)
+    configs = parameters.configurations(described, GRID_MEASURES, per=["role"])
+    configs = derive(configs, **{column: f"texts['{name}']" for column, name in GRID_KEYS.items()})
+    configs = materialize(configs.drop("numbers", "texts"))
+    places = charts.grid_places(configs, charts.ChartLayout(*([column] for column in GRID_KEYS)), per=["role"])
+    return look_up(configs, places, ["role", *GRID_KEYS]).select(
+        "role",
+        *workers.STREAM_KEY,
+        "workers",
+        "requested_mb_per_sec",
+        *places.columns[1:],
+        *(f"{column}_{statistic}" for column, statistic in GRID_MEASURES),
+    )
+
+
 def pooled_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency percentiles over all records of each configuration, next to the means of its producers' own."""
     producers = snapshot(spark, data_dir).producers

@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from loadsweep.analysis import Analysis
-from loadsweep.frames import derive
+from loadsweep.frames import derive, summarize
 from loadsweep.operators import bottlenecks, brokers, log_store, models, pooled_latency
 from loadsweep.queries import control, insights, sweeps
+from loadsweep.session import materialize
 from tests.builders import frame, full_report
 from tests.support import assert_same_rows, tuples
 
@@ -129,6 +130,25 @@ def test_pooled_percentiles_cover_every_configuration_in_order(spark, data_dir):
     )
 
 
+def test_pooled_percentiles_are_nearer_to_the_recorded_latencies_than_means_are(spark, large_data_dir):
+    histograms = spark.read.parquet(f"{large_data_dir}/record_latencies.parquet").distinct().where("record_count > 0")
+    totals = summarize(histograms, ["job_id", "log_stream"], sent_records="double(sum(record_count))")
+    producers = Analysis.of(spark, large_data_dir).producers.dropDuplicates(["log_stream"])
+    whole = materialize(producers.join(totals, ["log_stream", "sent_records"]))
+    recorded = summarize(
+        histograms.join(whole, "log_stream", "left_semi"), ["job_id"], p99="percentile(latency_ms, 0.99, record_count)"
+    )
+    tests, pooled_error, mean_error = (
+        pooled_latency.pooled_percentiles(whole, ["job_id"])
+        .join(recorded, "job_id")
+        .selectExpr("count(*)", "avg(abs(ln(pooled_p99 / p99)))", "avg(abs(ln(mean_p99 / p99)))")
+        .first()
+    )
+    print(tests, pooled_error, mean_error)
+    assert tests > 100
+    assert pooled_error < min(0.1, mean_error)
+
+
 @pytest.fixture(scope="module")
 def past_and_later(spark, large_data_dir):
     return models.split_in_time(Analysis.of(spark, large_data_dir).facts, insights.FORECAST_FROM)

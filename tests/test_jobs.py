@@ -1,14 +1,37 @@
 """The jobs from end to end, started through the command line. All files written here are made up."""
 
 import json
+from datetime import datetime, timedelta, timezone
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException, SparkRuntimeException
 
 from loadsweep import cli
-from loadsweep.jobs.sweeps import refresh_executions
+from loadsweep.jobs.sweeps import refresh_executions, refresh_producers
 from loadsweep.queries import QUERIES
+from loadsweep.sources.output import Output
+from loadsweep.sources.schemas import TABLE_SCHEMAS
 from loadsweep.sources.tables import Tables
-from tests.builders import closing_record, full_report, spec, summary
+from tests.builders import (
+    STACK,
+    START,
+    analysis_of,
+    arrow,
+    at,
+    closing_record,
+    command,
+    execution,
+    frame,
+    full_report,
+    line,
+    metric_lines,
+    spec,
+    spec_with,
+    stream,
+    summary,
+    topic,
+)
 from tests.support import assert_matches_sql, assert_same_rows, connect, tuples
 
 
@@ -131,12 +154,15 @@ def test_a_results_folder_becomes_json_and_a_rerun_replaces_it(spark, tmp_path,
     }
     folder = write_files(tmp_path / "my results + 100%", contents)
     run("process-results", "--results", folder, "--output", out)
-    [result] = documents(out / "processed_results")
-    assert (result["run_id"], result["total_mb_per_sec"], result["producer_success_rate"]) == (folder.name, 5, 0.5)
+    results_file = out / "processed_results" / f"{folder.name}-results.json"
+    [result] = json.loads(results_file.read_text())
+    assert (result["test_id"], result["total_mb_per_sec"], result["producer_success_rate"]) == (1, 5, 0.5)
+    assert "consumer_success_rate" not in result
+    assert [document["run_id"] for document in documents(out / "summaries")] == [folder.name]
     assert "unreadable_files: 2" in caplog.text
 
     run("process-results", "--results", folder, "--output", out, "--pick", "last")
-    assert [result["total_mb_per_sec"] for result in documents(out / "processed_results")] == [6]
+    assert [result["total_mb_per_sec"] for result in json.loads(results_file.read_text())] == [6]
     run("process-results", "--results", folder, "--output", out, "--containers")
     assert text_lines(out / "report") == ["Test 7: 8.00 MB/s, P50 latency: 3.0ms, P99 latency: 20.0ms"]
 
@@ -160,9 +186,96 @@ def test_flavor_folders_become_a_comparison(spark, tmp_path, out):
         ("nightly", "small", 100, None, False),
     ]
     assert tuples(spark.read.parquet(str(out / "skipped_flavors")), "flavor") == [("medium",)]
-    assert [result["total_mb_per_sec"] for result in documents(out / "flavor_results" / "flavor=large")] == [30]
-    [document] = documents(out / "summaries" / "suite_id=nightly")
-    assert document["recommendations"]["best_performance"] == "large"
+    [result] = json.loads((out / "flavor_results" / "nightly" / "large-results.json").read_text())
+    assert result["total_mb_per_sec"] == 30
+    [document] = documents(out / "summaries")
+    assert (document["suite_id"], document["recommendations"]["best_performance"]) == ("nightly", "large")
+
+    run("report-campaigns", "--results", out, "--output", tmp_path / "again", "--baseline-mb", 10)
+    figures = ["flavor", "total_tests", "max_throughput", "avg_p50_latency", "scaling_efficiency_pct"]
+    assert tuples(spark.read.parquet(str(tmp_path / "again" / "comparison")), *figures) == tuples(comparison, *figures)
+    assert not list(tmp_path.rglob("*=*"))
+
+
+def test_exported_suites_read_back_to_their_own_results(spark, tiny_data_dir):
+    exported = QUERIES["suite_results_export"](spark, tiny_data_dir)
+    report = QUERIES["flavor_suite_report"](spark, tiny_data_dir)
+    shared = [column for column in exported.columns if column in report.columns]
+    assert_same_rows(exported.select(shared), report.select(shared))
+    results = {(row.run_id, row.test_id): row.asDict() for row in QUERIES["local_results"](spark, tiny_data_dir).collect()}
+    for run_id, content in tuples(exported, "run_id", "content"):
+        for test in json.loads(content):
+            known = {name: value for name, value in results[run_id, test["test_id"]].items() if value is not None}
+            assert {"run_id": run_id, **test} == pytest.approx(known)
+
+
+def test_a_failed_rerun_leaves_the_earlier_result_in_place(spark, out):
+    output = Output(str(out))
+    output.table("numbers", spark.range(3))
+    with pytest.raises(SparkRuntimeException, match="lost"):
+        output.table("numbers", spark.range(8, numPartitions=4).selectExpr("IF(id = 7, raise_error('lost'), id) AS id"))
+    assert tuples(spark.read.parquet(output.path("numbers")), "id") == [(0,), (1,), (2,)]
+    assert not (out / "_earlier").exists()
+
+
+def test_named_files_stay_within_their_result(spark, out):
+    with pytest.raises(PythonException, match="leads out"):
+        Output(str(out)).files("documents", frame(spark, "path string, content string", [("../../other.json", "[]")]))
+    assert not (out / "other.json").exists()
+
+
+@pytest.fixture
+def running_sweep(tmp_path):
+    """A sweep that began an hour ago and is still running. Its tests differ only in an extra key."""
+    began = (datetime.now(timezone.utc) - timedelta(hours=1) - START).total_seconds()
+    clients = [{"producer": "acks=all", "consumer": "fetch.min.bytes=9"}]
+    text = spec_with(zone=[10, 9, 11], client_props=clients)
+    outputs = {}
+    for position, p99 in enumerate([30, 50, 70]):
+        outputs[f"p{position}"] = [command(on=f"{topic()}--zone-{position}"), summary(p99=p99)]
+        outputs[f"c{position}"] = [command("consumer", f"{topic()}--zone-{position}"), *metric_lines(lag=p99)]
+    tables = {
+        "stacks": [(STACK, "logs", "cluster", at(0))],
+        "executions": [execution(status="RUNNING", start_ts=at(began), stop_ts=None, input=text)],
+        "log_lines": [
+            line(name, n, message, began + n) for name, said in outputs.items() for n, message in enumerate(said, 1)
+        ],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow(TABLE_SCHEMAS[name], rows), tmp_path / f"{name}.parquet")
+    return tmp_path
+
+
+def test_a_running_sweep_is_reported_up_to_now_and_by_any_parameter(spark, running_sweep, out):
+    chosen = "numbers['zone'] < 11 AND texts['consumer.fetch.min.bytes'] = '9'"
+    options = ["--also-by", "zone", "--before", chosen, "--layout", '{"color_keys": ["by_zone"]}']
+    run("report-sweeps", "--data", running_sweep, "--output", out, *options)
+    lines = spark.read.parquet(str(out / "chart_series")).where("metric = 'latency_ms_p99_mean'")
+    assert tuples(lines, "label", "metric_value") == [("by_zone=10 latency_ms_p99", 30), ("by_zone=9 latency_ms_p99", 50)]
+
+
+def test_the_grid_report_takes_any_parameter_as_key_or_filter(spark, running_sweep, out):
+    axes = ["--rows", "zone", "--columns", "consumer.fetch.min.bytes", "--colors", "broker_type", "unheard.of"]
+    run("report-grid", "--data", running_sweep, "--output", out, *axes, "--after", "numbers['zone'] != 11")
+    for role, metric in [("producer", "latency_ms_p99_mean"), ("consumer", "records_lag_max_max")]:
+        points = spark.read.parquet(str(out / f"{role}_chart_points")).where(f"metric = '{metric}'")
+        assert tuples(points, "row_index", "by_zone.text", "metric_value") == [(0, "9", 50), (1, "10", 30)]
+        texts = spark.read.parquet(str(out / f"{role}_configurations")).first().texts
+        assert (texts["producer.acks"], texts["broker_type"], "cluster_id" in texts) == ("all", "m5large", False)
+    with pytest.raises(ValueError, match="ignored: zone"):
+        run("report-grid", "--data", running_sweep, "--output", out, *axes, "--ignore", "zone")
+
+
+def test_refreshing_producers_redoes_executions_whose_range_or_spec_changed(spark, out):
+    def refresh(as_of, text):
+        running = [execution(status="RUNNING", stop_ts=None, input=text)]
+        tables = analysis_of(spark, executions=running, log_lines=stream("s", command(), summary())).tables
+        return tuples(refresh_producers(tables, str(out), as_of), "num_partitions")
+
+    assert refresh(at(45), spec()) == []
+    assert refresh(at(90), spec()) == [(6,)]
+    assert refresh(at(90), spec_with(num_partitions=[12])) == [(12,)]
+    assert refresh(at(90), "no longer a spec") == []
 
 
 def test_campaign_folders_become_summaries_and_charts(spark, tmp_path, out):
