@@ -44,7 +44,10 @@ def report_grid(
     layout = charts.ChartLayout(*([parameters.column_name(name) for name in names] for names in axes))
     analysis, output = Analysis(tables, as_of), Output(output_dir)
     analysis.keep("streams")
-    roles = {"producer": (analysis.producers, PRODUCER_STATISTICS), "consumer": (analysis.consumers, CONSUMER_STATISTICS)}
+    roles = {
+        "producer": (analysis.producers, PRODUCER_STATISTICS),
+        "consumer": (analysis.consumers, CONSUMER_STATISTICS),
+    }
     for role, (workers, measures) in roles.items():
         described = parameters.with_parameters(workers, analysis.specs)
         configs = parameters.configurations(described, measures, ignored_parameters, before, after)

@@ -113,7 +113,9 @@ def _with_gain(comparison: DataFrame, key: str) -> DataFrame:
 def scaling_insights(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:
     """How much faster each flavor is than the next smaller one that was tested."""
     pairs = _with_gain(comparison, key).where("smaller_max > 0")
-    return pairs.selectExpr(key, "smaller_flavor AS from_flavor", "flavor AS to_flavor", "scaling_factor", "description")
+    return pairs.selectExpr(
+        key, "smaller_flavor AS from_flavor", "flavor AS to_flavor", "scaling_factor", "description"
+    )
 
 
 def recommendations(comparison: DataFrame, key: str = "campaign_id") -> DataFrame:

@@ -89,7 +89,8 @@ def with_parameters(workers: DataFrame, specs: DataFrame) -> DataFrame:
     known = f"""filter(concat({options}, {", ".join(settings)}, array({", ".join(facts)})),
                        p -> p.number_value IS NOT NULL OR p.text_value IS NOT NULL)"""
     joined = workers.join(flat_options(specs), "execution_id")
-    return _with_maps(derive_once(joined, parameters=f"sort_array({_last_of_each(known, 'parameter')})").drop("flat_keys"))
+    described = derive_once(joined, parameters=f"sort_array({_last_of_each(known, 'parameter')})")
+    return _with_maps(described.drop("flat_keys"))
 
 
 def _with_maps(rows: DataFrame) -> DataFrame:

@@ -12,12 +12,21 @@ from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.brokers import BYTES_IN, BYTES_OUT, SKEW_LIMIT_MB, usable_samples
-from loadsweep.sources.stored import AnnouncedTable, Selection
+from loadsweep.sources.stored import AnnouncedTable
 from loadsweep.streaming.live_table import IncrementalTable, Progress, matching
 
 logger = logging.getLogger(__name__)
 
 
+def _latest(*windows: int | None) -> int | None:
+    return max((window for window in windows if window is not None), default=None)
+
+
+def _from(horizon: int | None) -> str:
+    """Whether a window is still open at a horizon. Before there is one, all are."""
+    return "true" if horizon is None else f"window_no >= {horizon}"
+
+
 class BrokerWindows(IncrementalTable):
     """Reduces each broker's samples per window, and announces a window when it can no longer change.
 
@@ -60,38 +69,37 @@ class BrokerWindows(IncrementalTable):
         )
 
     def settle(self, end_of_feed: bool = False) -> None:
-        """Announce the windows that the horizon has passed since last time, and correct earlier ones that got samples."""
+        """Announce the windows that the horizon has passed, and correct the earlier ones that got new samples."""
         before = self.progress
-        if not self.evidence.exists or (before.evidence == self.evidence.steps and not end_of_feed):
-            return
-        news = self.evidence.read_since(min(before.evidence, self.evidence.steps - 1))
-        settled_until = clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS)
-        passed, oldest, newest, late = news.selectExpr(
-            clock.period_no(settled_until, self.window_seconds),
+        horizon, corrected = before.horizon, None
+        if before.evidence < self.evidence.steps:
+            news = self.evidence.read_since(before.evidence)
+            first_open, oldest = self._survey(news)
+            horizon = _latest(horizon, first_open)
+            if None not in (before.horizon, oldest) and oldest < before.horizon:
+                behind = news.where(f"late_ts IS NULL AND window_no < {before.horizon}")
+                corrected = matching(behind.select(*self.scope).distinct())
+        if end_of_feed:
+            still_open = self.all_evidence().where(_from(horizon))
+            horizon = _latest(horizon, still_open.selectExpr("max(window_no) + 1").first()[0])
+
+        def select(rows: DataFrame) -> DataFrame:
+            closed = rows.where(f"{_from(before.horizon)} AND NOT {_from(horizon)}")
+            return closed.union(corrected(rows)) if corrected else closed
+
+        if (reached := Progress(self.evidence.steps, horizon=horizon)) != before:
+            self.results.refresh(reached.label, select, self.compute(self.evidence.read(select)))
+
+    def _survey(self, news: DataFrame) -> tuple[int | None, int | None]:
+        """The first window that new evidence leaves open, and the oldest that it adds to. Warns of late samples."""
+        first_open, oldest, late = news.selectExpr(
+            clock.period_no(clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS), self.window_seconds),
             "min(window_no) FILTER (WHERE late_ts IS NULL)",
-            "max(window_no)",
             "count(late_ts)",
         ).first()
-        if late and before.evidence < self.evidence.steps:
+        if late:
             logger.warning("left out %d late samples", late)
-        if end_of_feed and before.horizon is not None:
-            newest = self.evidence.read().where(f"window_no >= {before.horizon}").selectExpr("max(window_no)").first()[0]
-        candidates = (before.horizon, passed, newest + 1 if end_of_feed and newest is not None else None)
-        reached = Progress(self.evidence.steps, horizon=max((no for no in candidates if no is not None), default=None))
-        if reached != before:
-            reopens = None not in (before.horizon, oldest) and oldest < before.horizon
-            select = self._due(before.horizon, reached.horizon, news if reopens else None)
-            self.results.refresh(reached.label, select, self.compute(self.evidence.read(select)))
-
-    def _due(self, start: int | None, stop: int | None, old_news: DataFrame | None) -> Selection:
-        """Selects all windows from `start` up to `stop`, and of the earlier ones those that `old_news` has samples in."""
-        closed = "false" if stop is None else f"window_no < {stop}"
-        if start is not None:
-            closed += f" AND window_no >= {start}"
-        if old_news is None:
-            return lambda rows: rows.where(closed)
-        touched = matching(old_news.where(f"late_ts IS NULL AND window_no < {start}").select(*self.scope).distinct())
-        return lambda rows: rows.where(closed).union(touched(rows))
+        return first_open, oldest
 
     def late_samples(self) -> DataFrame:
         """Per cluster, the number of distinct samples that were left out for arriving late."""

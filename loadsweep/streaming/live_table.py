@@ -215,8 +215,8 @@ class ListedTable(EvidenceTable):
         self.analysis = self.analysis.reopened()
         owners = materialize(self.list_owners())
         digests = summarize(owners, [self.owner], digest="bit_xor(xxhash64(string(struct(*))))")
-        total = "bit_xor(digest)"
-        if not self.listing.exists or self.listing.read().selectExpr(total).first() != digests.selectExpr(total).first():
+        total = F.bit_xor("digest")
+        if not self.listing.exists or self.listing.read().select(total).first() != digests.select(total).first():
             self.listing.refresh(f"listing{self.listing.steps}", everything, digests)
         return owners
 

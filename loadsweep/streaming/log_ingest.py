@@ -49,7 +49,8 @@ class LogIngest(LiveTable):
 
     def lines_around(self, batch: DataFrame) -> DataFrame:
         """The stored lines among which copies of the batch's lines can be."""
-        buckets = sorted(row[0] for row in batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS)).distinct().collect())
+        touched = batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS)).distinct()
+        buckets = sorted(bucket for (bucket,) in touched.collect())
         if not buckets:
             return self.lines().limit(0)
         days = sorted({bucket * _BUCKET_SECONDS // clock.DAY for bucket in buckets})

@@ -17,7 +17,8 @@ from loadsweep.streaming.live_table import IncrementalTable
 logger = logging.getLogger(__name__)
 
 _VERSION = ("path", "size", "modified_ns")
-_STATES = "run_id string, file_name string, modified_at int, path string, size bigint, modified_ns bigint, content string"
+_STATES = """run_id string, file_name string, modified_at int, path string, size bigint, modified_ns bigint,
+    content string"""
 
 
 class ResultsFolder(IncrementalTable):

@@ -32,7 +32,7 @@ from tests.builders import (
     summary,
     topic,
 )
-from tests.support import assert_matches_sql, assert_same_rows, connect, tuples
+from tests.support import assert_matches_sql, assert_same_rows, connect, records, tuples
 
 
 @pytest.fixture
@@ -53,15 +53,15 @@ def write_files(folder, contents):
 
 
 def text_lines(folder):
-    return [line for part in sorted(folder.rglob("part-*")) for line in part.read_text().split("\n") if line]
+    return [text for part in sorted(folder.rglob("part-*")) for text in part.read_text().split("\n") if text]
 
 
 def documents(folder):
-    return [json.loads(line) for line in text_lines(folder)]
+    return [json.loads(text) for text in text_lines(folder)]
 
 
 @pytest.mark.parametrize(
-    ("command", "expected"),
+    ("job", "expected"),
     [
         (
             "plan-sweeps",
@@ -81,8 +81,8 @@ def documents(folder):
         ("build-dashboards", {"cluster_series": "cluster_dashboard", "broker_series": "broker_dashboard"}),
     ],
 )
-def test_jobs_write_what_the_queries_return(spark, tiny_data_dir, out, command, expected):
-    run(command, "--data", tiny_data_dir, "--output", out)
+def test_jobs_write_what_the_queries_return(spark, tiny_data_dir, out, job, expected):
+    run(job, "--data", tiny_data_dir, "--output", out)
     for table, query in expected.items():
         assert_matches_sql(spark.read.parquet(str(out / table)), query, tiny_data_dir)
 
@@ -129,10 +129,10 @@ def test_refreshing_executions_twice_changes_nothing(spark, data_dir, out):
     assert spark.read.parquet(str(max((out / "executions").iterdir()))).isEmpty()
 
 
-@pytest.mark.parametrize(("command", "key"), [("plan-sweeps", "execution_id"), ("plan-local-runs", "run_id")])
-def test_specs_can_come_from_files_and_a_faulty_one_stops_nothing(spark, tmp_path, out, command, key):
+@pytest.mark.parametrize(("job", "key"), [("plan-sweeps", "execution_id"), ("plan-local-runs", "run_id")])
+def test_specs_can_come_from_files_and_a_faulty_one_stops_nothing(spark, tmp_path, out, job, key):
     folder = write_files(tmp_path / "specs", {"good.json": spec(), "cut.json": spec()[:-5], "empty.json": ""})
-    run(command, "--specs", folder, "--output", out)
+    run(job, "--specs", folder, "--output", out)
     assert tuples(spark.read.parquet(str(out / "plan")), key, "requested_mb_per_sec") == [
         ("specs/good.json", 10),
         ("specs/good.json", 20),
@@ -202,7 +202,7 @@ def test_exported_suites_read_back_to_their_own_results(spark, tiny_data_dir):
     report = QUERIES["flavor_suite_report"](spark, tiny_data_dir)
     shared = [column for column in exported.columns if column in report.columns]
     assert_same_rows(exported.select(shared), report.select(shared))
-    results = {(row.run_id, row.test_id): row.asDict() for row in QUERIES["local_results"](spark, tiny_data_dir).collect()}
+    results = {(row["run_id"], row["test_id"]): row for row in records(QUERIES["local_results"](spark, tiny_data_dir))}
     for run_id, content in tuples(exported, "run_id", "content"):
         for test in json.loads(content):
             known = {name: value for name, value in results[run_id, test["test_id"]].items() if value is not None}
@@ -251,7 +251,8 @@ def test_a_running_sweep_is_reported_up_to_now_and_by_any_parameter(spark, runni
     options = ["--also-by", "zone", "--before", chosen, "--layout", '{"color_keys": ["by_zone"]}']
     run("report-sweeps", "--data", running_sweep, "--output", out, *options)
     lines = spark.read.parquet(str(out / "chart_series")).where("metric = 'latency_ms_p99_mean'")
-    assert tuples(lines, "label", "metric_value") == [("by_zone=10 latency_ms_p99", 30), ("by_zone=9 latency_ms_p99", 50)]
+    labelled = dict(tuples(lines, "label", "metric_value"))
+    assert labelled == {"by_zone=10 latency_ms_p99": 30, "by_zone=9 latency_ms_p99": 50}
 
 
 def test_the_grid_report_takes_any_parameter_as_key_or_filter(spark, running_sweep, out):

@@ -183,7 +183,8 @@ def test_rows_count_even_if_they_arrive_before_their_job_is_listed(spark, tmp_pa
     )
     table = kind(Analysis.of(spark, str(tmp_path)), str(tmp_path / "live"))
     assert table.catch_up().isEmpty()
-    text = spec(skip_remaining_throughput=BELOW_99_PERCENT, depletion_configuration={"upper_threshold": {"mb_per_sec": 5}})
+    thresholds = {"upper_threshold": {"mb_per_sec": 5}}
+    text = spec(skip_remaining_throughput=BELOW_99_PERCENT, depletion_configuration=thresholds)
     jobs = [job(1), job(2, command="deplete-credits")]
     add_rows(tmp_path, executions=[execution(input=text)], test_jobs=jobs, job_attempts=[attempt(1)])
     assert tuples(table.catch_up(), column) == [(value,) for value in expected]
@@ -216,7 +217,8 @@ def test_lines_are_stored_once_and_compared_only_with_their_own_minutes(spark, t
     first = [line("a", 1, "x", 0, delay=300), line("a", 2, None, 4000, delay=300.0019), line("b", 1, "", 8000)]
     second = [first[0], first[2], line("b", 2, "y", half_a_day)]
     deliver(table, "first", first * 2)
-    assert tuples(table.lines_around(frame(spark, "log_lines", second)), "log_stream", "line_no") == [("a", 1), ("b", 1)]
+    compared = table.lines_around(frame(spark, "log_lines", second))
+    assert tuples(compared, "log_stream", "line_no") == [("a", 1), ("b", 1)]
     assert tuples(deliver(table, "second", second), "*") == [
         ("logs", at(0).date(), 3, 2, 1, 1, 300001),
         ("logs", at(half_a_day).date(), 1, 1, 0, 0, 1000),

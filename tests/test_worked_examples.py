@@ -115,7 +115,8 @@ def test_a_depletion_needs_numbers_for_its_upper_threshold_and_timeout(query):
         text = spec(one_load, depletion_configuration={**limits, "approximate_timeout_hours": hours})
         return execution(execution_id, input=text)
 
-    sweeps = [depleting(1, 50, 70, 0.0125), depleting(2, 50, "9", 1), depleting(3, "50", 9, 1), depleting(4, 50, 9, None)]
+    settings = [(50, 70, 0.0125), (50, "9", 1), ("50", 9, 1), (50, 9, None)]
+    sweeps = [depleting(n, *given) for n, given in enumerate(settings, 1)]
     assert tuples(query("depletion_plan", executions=sweeps).drop("test_index"), "*") == [
         (1, 0, -1, 1, 2147483647, 45, 4, 50, 70),
         (2, 0, -1, 1, 2147483647, 3600, 4, 50, None),
@@ -251,9 +252,10 @@ def test_every_kind_of_option_is_flattened_and_later_names_win(query):
 
 def test_the_smallest_cluster_whose_lower_median_suffices_is_recommended(spark):
     schema = """execution_id int, series_no int, ordinal int, saturated boolean, requested_mb_per_sec double,
-        mb_per_sec_sum double, replication_factor int, num_groups int, acks string, num_brokers int, broker_type string"""
-    series = [(3, "m5large", 60), (3, "m5large", 500), (6, "m5large", 130), (3, "m5xlarge", 130), (3, "m54xlarge", 300)]
-    series += [(1, "t3small", 900)]
+        mb_per_sec_sum double, replication_factor int, num_groups int, acks string, num_brokers int,
+        broker_type string"""
+    series = [(3, "m5large", 60), (3, "m5large", 500), (6, "m5large", 130), (3, "m5xlarge", 130)]
+    series += [(3, "m54xlarge", 300), (1, "t3small", 900)]
     rows = [(1, n, 0, False, mb, mb, 3, 0, None, brokers, kind) for n, (brokers, kind, mb) in enumerate(series)]
     assert tuples(facts.cluster_sizing(frame(spark, schema, rows)).drop("replication_factor", "num_groups"), "*") == [
         (None, 50, 4, 3, "m5large", 60, 2),
