@@ -15,6 +15,9 @@ from loadsweep.session import materialize, tune
 BROADCAST_BYTES = 10 * 1024 * 1024
 RANGE_CHUNK = 4096
 
+# What a row costs in a broadcast hash table beyond its values.
+_BYTES_PER_ROW = 64
+
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns."""
@@ -66,7 +69,7 @@ def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_BYTES) -> DataFr
     """
     tune(table.sparkSession)
     table = materialize(table)
-    size = table.select(F.sum(reduce(add, map(_bytes_of, table.schema)))).first()[0]
+    size = table.select(F.sum(reduce(add, map(_bytes_of, table.schema), F.lit(_BYTES_PER_ROW)))).first()[0]
     return F.broadcast(table) if (size or 0) <= limit else table
 
 
