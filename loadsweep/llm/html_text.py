@@ -1,8 +1,8 @@
 """The main text of web pages, found by its line-block distribution.
 
 Stripping the markup leaves a line of text per block, and blank lines where the layout sets parts of the page
-apart. Text lengths are summed over a sliding window of lines. The article begins where that sum first surges, and
-ends where it dives to zero after the last surge.
+apart. Text lengths are summed over a sliding window of lines. A stretch of content begins at the foot of a surge in
+that sum, and ends where it dives to zero. The article runs from the first weighty stretch to the last.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -50,7 +52,8 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
-_LAYOUT_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
+# Labels that describe the page around an element, such as `has-sidebar` or `comments-open`, and not the element.
+_ABOUT_THE_PAGE = re.compile(r"^(?:has|with|no|tag|category|layout)[-_]|[-_](?:open|closed|enabled|layout)$")
 
 # How surely an element holds the article, and what text counts for when another part of the page is surer.
 _CERTAINTY = {"main": 1, "article": 2}
@@ -60,14 +63,14 @@ _MAX_LINK_SHARE = 0.7
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """A sum over `window` lines is a surge if it reaches `surge_chars` and `surge_share` of the page's highest.
+    """A sum over `window` lines is a surge if it reaches `surge_chars`, or is the highest on a page of short lines.
 
-    The highest sum itself always is one, so that short articles are found too.
+    A stretch is weighty if it has `min_share` of the text of the page's heaviest.
     """
 
     window: int = 2
     surge_chars: int = 120
-    surge_share: float = 0.3
+    min_share: float = 0.3
 
 
 class _Element(NamedTuple):
@@ -97,7 +100,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             return True
         if name in ("class", "id", "role"):
-            labels = [label for label in value.strip("\"'").split() if not label.startswith(_LAYOUT_PREFIXES)]
+            labels = [label for label in value.strip("\"'").split() if not _ABOUT_THE_PAGE.search(label)]
             words.update(re.findall("[a-z]+", " ".join(labels)))
     return tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
 
@@ -177,20 +180,25 @@ class _Stripper:
                 break
 
 
+def _stretches(sums: list[float], surge: float) -> Iterator[tuple[int, int]]:
+    """The foot and the dive, both zero sums, around each run of sums that reaches `surge`."""
+    zeros = [start for start, total in enumerate(sums) if not total]
+    return ((foot, dive) for foot, dive in pairwise(zeros) if dive > foot + 1 and max(sums[foot:dive]) >= surge)
+
+
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The lines of one page from the foot of its first surge to the dive after its last."""
+    """The lines of one page from the foot of its first weighty stretch to the dive of its last."""
     window = blocks.window
     lines = _Stripper(window).strip(page)
     surest = max(line.certainty for line in lines)
     lengths = [line.length * (1 if line.certainty == surest else _LESS_SURE_WEIGHT) for line in lines]
     sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
-    peak = max(sums)
-    if not peak:
+    weights = {ends: sum(lengths[slice(*ends)]) for ends in _stretches(sums, min(blocks.surge_chars, max(sums)))}
+    if not weights:
         return ""
-    threshold = min(peak, max(blocks.surge_chars, blocks.surge_share * peak))
-    surges = [start for start, total in enumerate(sums) if total >= threshold]
-    foot = next(start for start in range(surges[0], -1, -1) if not sums[start])
-    dive = sums.index(0, surges[-1])
+    least = blocks.min_share * max(weights.values())
+    weighty = [ends for ends, weight in weights.items() if weight >= least]
+    (foot, _), (_, dive) = weighty[0], weighty[-1]
     # A window that sums to zero although it holds text is a list of links.
     kept = (lines[i].text for i in range(foot + window, dive) if all(sums[i - window + 1 : i + 1]))
     return "\n".join(filter(None, kept))
@@ -203,7 +211,8 @@ def extract_main_text(
 
     Scripts, styles, menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out.
     Null, and a page without an article, give the empty text. Pages are read whole, in linear time and without a
-    shuffle. Equally high surges are all kept, repeated rows stay, and a column named like the output is replaced.
+    shuffle. Equally heavy stretches are all kept. Repeated rows stay, no rows give none, and a column named like the
+    output is replaced.
     """
 
     def extract(texts: pa.Array) -> pa.Array:

@@ -22,6 +22,12 @@ def test_an_unmarked_article_is_found_by_its_surge_and_dive():
     assert main_text(page) == f"Title\n{FIRST}\nShort.\nA source\n{SECOND}\nThe end."
 
 
+def test_unmarked_comments_are_outweighed_by_the_article():
+    comments = "".join(f"<div><div>Reader {n}</div><p>{prose(n, 40)}</p></div>" for n in range(4))
+    page = f'<div class="has-sidebar"><div class="comments-open">{f"<p>{FIRST}" * 4}</div>{comments}</div>'
+    assert main_text(page) == "\n".join([FIRST] * 4)
+
+
 def test_text_between_two_surges_stays_but_a_list_of_links_does_not():
     page = f"<div>Top</div><div>{FIRST}</div><div>Between.</div><div>{MENU}</div><div>{SECOND}</div><div>Bottom</div>"
     assert main_text(page) == f"{FIRST}\nBetween.\n{SECOND}"
@@ -56,13 +62,14 @@ def test_furniture_goes_however_long_and_does_not_cut_the_article(furniture, wra
         ("", ""),
         ("<title>Only a title</title>" + MENU, ""),
         ("plain  text,\n1 < 2", "plain text, 1 < 2"),
-        ('<p title="a>b">un<b>broken</b> &lt;i&gt;&amp;amp; &#233;&#x1F600;&nbsp;x<br>next', "unbroken <i>&amp; é😀 x\nnext"),
+        ('<p title="a>b">un<b>broken</b><br>next', "unbroken\nnext"),
+        ("&lt;i&gt;&amp;amp; &#233;&#x1F600;&nbsp;x", "<i>&amp; é😀 x"),
         (f"<p>&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("</div></p><p>stray<a href='never closed", "stray"),
         ("<article><header><h1>Kept</h1></header>Hi</article><div>Not the article</div>", "Kept\nHi"),
         ("<nav>never closed<main>Still found</main>", "Still found"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_small_and_broken_pages(page, expected):
     assert main_text(page) == expected
