@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,7 @@ def _covering_ranges(buckets: Sequence[int]) -> list[tuple[int, int]]:
     """A few ranges of seconds that hold all the sorted buckets, parted where the gaps between them are widest."""
     after_gaps = [n for n in range(1, len(buckets)) if buckets[n] > buckets[n - 1] + 1]
     cuts = sorted(sorted(after_gaps, key=lambda n: buckets[n - 1] - buckets[n])[: _MAX_RANGES - 1])
-    parts = zip([0, *cuts], [*cuts, len(buckets)])
+    parts = pairwise([0, *cuts, len(buckets)] if buckets else [])
     return [(buckets[start] * _BUCKET_SECONDS, (buckets[stop - 1] + 1) * _BUCKET_SECONDS) for start, stop in parts]
 
 
@@ -41,22 +42,21 @@ class LogIngest(LiveTable):
         """Where the lines are stored."""
         return f"{self.folder}/lines"
 
-    def lines(self) -> DataFrame:
-        """The stored lines."""
-        if not exists(self.spark, self.path):
-            return self.spark.createDataFrame([], _STORED_SCHEMA)
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.path)
+    def lines(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The stored lines. Given some `days`, only their folders are listed."""
+        wanted = [self.path] if days is None else [f"{self.path}/log_day={day}" for day in sorted(days)]
+        folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
+            return self.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
+        return self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.path).parquet(*folders)
 
     def lines_around(self, batch: DataFrame) -> DataFrame:
         """The stored lines among which copies of the batch's lines can be."""
-        touched = batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS)).distinct()
-        buckets = sorted(bucket for (bucket,) in touched.collect())
-        if not buckets:
-            return self.lines().limit(0)
-        days = sorted({bucket * _BUCKET_SECONDS // clock.DAY for bucket in buckets})
-        same_days = self.lines().where(f"log_day IN ({', '.join(f'date_from_unix_date({day})' for day in days)})")
+        touched = batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS), f"string({clock.utc_day('ts')})").distinct()
+        day_of_bucket = dict(touched.collect())
         in_range = "ts >= timestamp_seconds({}) AND ts < timestamp_seconds({})".format
-        return same_days.where(" OR ".join(in_range(*bounds) for bounds in _covering_ranges(buckets)))
+        ranges = [in_range(*bounds) for bounds in _covering_ranges(sorted(day_of_bucket))]
+        return self.lines(set(day_of_bucket.values())).where(" OR ".join(ranges) or "false")
 
     def collect(self, batch: DataFrame, label: str) -> None:
         key = list(log_store.LINE_KEY)

@@ -144,7 +144,6 @@ def test_pooled_percentiles_are_nearer_to_the_recorded_latencies_than_means_are(
         .selectExpr("count(*)", "avg(abs(ln(pooled_p99 / p99)))", "avg(abs(ln(mean_p99 / p99)))")
         .first()
     )
-    print(tests, pooled_error, mean_error)
     assert tests > 100
     assert pooled_error < min(0.1, mean_error)
 
