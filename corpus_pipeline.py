@@ -1,10 +1,15 @@
 """From raw documents to token ids for training: filter, deduplicate, mask, mix and encode.
 
-A stage takes `(spark, docs, sf_dir)` and returns a DataFrame. All but the last return the columns that they got.
+A stage takes `(spark, docs, sf_dir)` and returns a DataFrame. All but the last return the columns that they got,
+whatever these are called, and no documents give no rows.
+
+    spark-submit corpus_pipeline.py --data /data/corpus --output /data/corpus-v1
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +19,41 @@ from loadsweep.llm.pii.examples import planted_examples
 from loadsweep.llm.pii.tagger import Tagger
 from loadsweep.llm.queries import TRAINING_MIX, read_table, usual_tokenizer
 from loadsweep.llm.words import word_count
-from loadsweep.session import new_work_folder
+from loadsweep.session import build_session, new_work_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, with cutoffs certified on the folder's labels."""
+    """Drop the documents that the quality rules reject, with cutoffs certified on the folder's labels.
+
+    Null and empty texts go. Repeated rows share their verdict, and a null language is a stratum like any other.
+    """
     return quality.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays. Null and wordless texts form one group, and rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and keep `n_chars` true to the text."""
+    """Replace personal data by placeholders, and keep `n_chars` true to the text. Null texts stay null."""
     masked = mask_personal_data(docs, Tagger.fit(planted_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents so that each source has its target share of the words."""
+    """Repeat and sample documents so that each source has its target share of the words.
+
+    Repeats keep their id. Null is a source like any other, and a null text has no words.
+    """
     return mixing.mix_sources(docs, word_count("text"), TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number."""
+    """Replace each text by its `token_ids` and their number. A null text has none, and repeated rows stay."""
     encoded = bpe.encode(docs, usual_tokenizer())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
@@ -65,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
