@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsweep.frames import broadcast_if_small
+from loadsweep.session import tune
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -24,8 +25,17 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: s
     """Join `table` to `rows` where its columns equal the expressions in `keys`; null matches null.
 
     The table's row arrives as one struct column, whose name is returned too, so no names can clash.
+    Adaptive execution splits hot keys.
     """
+    tune(rows.sparkSession)
     name = unused_name(rows, "_match")
-    side = broadcast_if_small(table).select(F.struct("*").alias(name))
+    side = table.select(F.struct("*").alias(name))
     condition = reduce(and_, (value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()))
     return rows.join(side, condition, how), name
+
+
+def attach_summary(
+    rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str = "left"
+) -> tuple[DataFrame, str]:
+    """`attach` a table that is usually tiny, such as one row per source. If it measures so, `rows` are not shuffled."""
+    return attach(rows, broadcast_if_small(table), keys, how)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsweep.frames import look_up
-from loadsweep.llm.joins import attach, unused_name
+from loadsweep.llm.joins import attach_summary, unused_name
 from loadsweep.operators.ordering import number_rows
 from loadsweep.session import materialize, tune
 
@@ -96,7 +96,7 @@ def _fractional_epochs(lots: DataFrame, remainders: DataFrame) -> DataFrame:
     ranges = lots.groupBy("source", "range").agg(F.sum("size").alias("size"))
     last_range = _where_remainder_ends(look_up(ranges, remainders, ["source"]), "range").drop("size")
     stops = _where_remainder_ends(look_up(lots, last_range, ["source", "range"]), "draw")
-    others, stop = attach(lots, stops.select("source", "draw", "remainder"), {"source": F.col("source")})
+    others, stop = attach_summary(lots, stops.select("source", "draw", "remainder"), {"source": F.col("source")})
     gap, stop_draw = F.col(stop)["remainder"], F.col(stop)["draw"]
     miss = F.abs(F.col("size") - gap)
     closest = F.min(F.when(miss < gap, F.struct(miss, "draw")))
@@ -131,7 +131,8 @@ def with_copies(
     any other, and a source of size 0 gets no copies. Rows that share an id and source, null included, all count and
     get the same number of copies. No documents give no rows. A column named like the output is replaced.
     """
-    planned, name = attach(docs, plan_mix(docs, size, mix, source_col, id_col), {"source": F.col(source_col)})
+    sources = plan_mix(docs, size, mix, source_col, id_col)
+    planned, name = attach_summary(docs, sources, {"source": F.col(source_col)})
     plan, draw = F.col(name), mix.draw(id_col)
     sampled = F.when((draw < plan["stop_draw"]) | (draw == plan["closing_draw"]), 1).otherwise(0)
     facts = [plan[fact].alias(fact) for fact in ("source_size", "weight", "target")]

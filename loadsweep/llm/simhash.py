@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from loadsweep.frames import BROADCAST_BYTES, broadcast_if_small
+from loadsweep.frames import BROADCAST_BYTES, broadcast_if_small, look_up
 from loadsweep.llm.arrays import cell_values, list_cell
 from loadsweep.llm.bk_tree import BkForest
 from loadsweep.llm.components import STARS, connected_components, contract
-from loadsweep.llm.joins import attach, unused_name
+from loadsweep.llm.joins import attach_summary, unused_name
 from loadsweep.llm.tasks import map_texts
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_library
@@ -115,7 +115,7 @@ def link_fingerprints(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     entries = distinct.select("fingerprint", "id", F.explode(F.array(*cells)).alias("cell"))
 
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / simhash.shard_rows).alias("parts"))
-    entries, hot = attach(entries, sizes.where("parts > 1"), {"cell": F.col("cell")})
+    entries, hot = attach_summary(entries, sizes.where("parts > 1"), {"cell": F.col("cell")})
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce(F.col(hot)["parts"], F.lit(1)))
     entries = entries.withColumn("part", part).drop(hot)
 
@@ -154,8 +154,7 @@ def near_duplicate_groups(
     roots = connected_components(link_fingerprints(distinct, simhash))
     components = distinct.join(roots, F.col("id") == F.col("node"), "left")
     components = components.selectExpr("fingerprint", "coalesce(root, id) AS component_id")
-    grouped, match = attach(printed, components, {"fingerprint": F.col("fingerprint")})
-    return grouped.select("doc_id", "fingerprint", f"{match}.component_id")
+    return look_up(printed, components, ["fingerprint"], "left")
 
 
 def drop_near_duplicates(

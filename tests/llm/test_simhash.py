@@ -76,9 +76,11 @@ def test_linked_fingerprints_share_a_key_at_every_corpus_size(corpus_size):
         assert any(not difference & mask for mask in masks)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**7])
-def test_no_link_is_lost_when_one_cell_holds_everything(spark, broadcast_bytes):
-    values = wandering_fingerprints(500, [bit for bit in range(64) if bit % 4])
+@pytest.mark.parametrize(("broadcast_bytes", "corpus_size"), [(10**7, 500), (0, 10**9)])
+def test_no_link_is_lost_when_one_cell_holds_everything(spark, monkeypatch, broadcast_bytes, corpus_size):
+    masks = simhash.key_masks(3, corpus_size)
+    monkeypatch.setattr(simhash, "key_masks", lambda *_: masks)
+    values = wandering_fingerprints(500, [bit for bit in range(64) if not masks[0] >> bit & 1])
     distinct = frame(spark, "id bigint, fingerprint bigint", list(enumerate(signed(values).tolist())))
     links = simhash.link_fingerprints(distinct, SimHash(shard_rows=120, broadcast_bytes=broadcast_bytes))
     expected = plain_components(dict(enumerate(values)))
