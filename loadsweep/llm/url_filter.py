@@ -146,8 +146,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW, url_col:
     A null URL, or one without `://`, has an empty host and path and fits no rule. Repeated rows stay, no rows give
     none, and columns named like the four outputs are replaced.
     """
-    place = {"host": host_of(url_col), "path": path_of(url_col)}
-    matches = match_rules(rows.select(*(value.alias(name) for name, value in place.items())), rules)
-    judged, match = attach(rows, matches, place)
+    placed = rows.withColumns({"host": host_of(url_col), "path": path_of(url_col)})
+    judged, match = attach(placed, match_rules(placed, rules), {"host": F.col("host"), "path": F.col("path")})
     decision = {"rule": F.col(match)["rule"], "verdict": F.coalesce(F.col(match)["verdict"], F.lit(default))}
-    return judged.withColumns(place | decision).drop(match)
+    return judged.withColumns(decision).drop(match)
