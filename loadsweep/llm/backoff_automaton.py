@@ -38,33 +38,39 @@ class NgramModel:
             raise ValueError("order, prior and pseudo_count must be positive, and max_trust from 0 to 1")
 
 
-def is_word(keys: np.ndarray) -> np.ndarray:
-    """Which n-gram keys are those of single tokens."""
-    return (keys & 1).astype(bool)
+def distinct_ngrams(tokens: np.ndarray, word_hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one length in a stream of tokens that begins with `END`. None reaches from one text into another.
+
+    Returns their sorted 64-bit hashes, the same in every block, and for each position the index of the one that
+    ends there, or -1.
+    """
+    hashes = own = word_hashes[tokens]
+    valid = np.ones(len(tokens), bool)
+    for length in range(2, n + 1):
+        history = np.roll(hashes, 1) * _ODD_MULTIPLIERS[0]
+        hashes = (history ^ (history >> 32)) * _ODD_MULTIPLIERS[1] + own
+        valid = np.append(False, valid[:-1] & ((tokens[:-1] != END) | (length == 2)))
+    ending_at = np.full(len(tokens), -1, np.int32)
+    if n == 1:
+        keys, numbers = np.unique(word_hashes, return_inverse=True)
+        ending_at[:] = numbers[tokens]
+    else:
+        keys, ending_at[valid] = np.unique(hashes[valid], return_inverse=True)
+    return keys, ending_at
 
 
 class Ngrams:
-    """The distinct n-grams in a stream of tokens that begins with `END`. None reaches from one text into another.
+    """All n-grams of a stream up to an order, numbered by length and then by hash.
 
-    `keys` are their sorted 64-bit hashes, the same in every block. `ending_at[n - 1]` gives, for each position,
-    the index in `keys` of the n-gram that ends there, or -1.
+    `ending_at[n - 1]` gives, for each position, the number of the n-gram that ends there, or -1.
     """
 
     def __init__(self, tokens: np.ndarray, word_hashes: np.ndarray, order: int) -> None:
-        hashes, valid = np.empty((order, len(tokens)), np.uint64), np.ones((order, len(tokens)), bool)
-        hashes[0] = word_hashes[tokens] | 1
-        for n in range(1, order):
-            history = np.roll(hashes[n - 1], 1) * _ODD_MULTIPLIERS[0]
-            hashes[n] = ((history ^ (history >> 32)) * _ODD_MULTIPLIERS[1] + hashes[0]) << 1
-            valid[n, 0] = False
-            valid[n, 1:] = valid[n - 1, :-1] & ((tokens[:-1] != END) | (n == 1))
-        self.tokens = tokens
-        self.ending_at = np.full(hashes.shape, -1, np.int32)
-        self.keys, self.ending_at[valid] = np.unique(hashes[valid], return_inverse=True)
-
-    def count(self, positions: np.ndarray) -> np.ndarray:
-        """How often each n-gram ends at the positions in a mask."""
-        return np.bincount(self.ending_at[:, positions].ravel() + 1, minlength=len(self.keys) + 1)[1:]
+        self.tokens, self.ending_at, numbered = tokens, np.empty((order, len(tokens)), np.int32), 0
+        for n in range(order):
+            keys, ending_at = distinct_ngrams(tokens, word_hashes, n + 1)
+            self.ending_at[n] = np.where(ending_at < 0, -1, ending_at + numbered)
+            numbered += len(keys)
 
 
 class BackoffAutomaton:

@@ -3,56 +3,40 @@
 The model keeps every n-gram of every training document, so it is never in one place:
 
 1. Documents are tokenised once, into blocks of bounded size.
-2. Each block sends its distinct n-grams, with their counts in its training documents, to the shards that own them.
-   Shards are ranges of a hash, and even the most frequent n-gram is one entry per block.
-3. Each shard adds up what it got, and answers every block with the totals.
-4. Each block builds the part of the backoff automaton that its own text can reach, and walks through it.
+2. Each block reports its distinct n-grams with their counts in its training documents, and learns their totals in
+   return. This is done for one length of n-gram after the other, so that only one shuffle lies on disk at a time.
+3. Each block builds the part of the backoff automaton that its own text can reach, and walks through it.
 
-Words and n-grams are known by 63 bits of a hash, as is usual for large n-gram models.
+Words and n-grams are known by a 64-bit hash, as is usual for large n-gram models.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from loadsweep.llm.arrays import cell_values, list_cell, offsets_of, run_starts
-from loadsweep.llm.backoff_automaton import END, BackoffAutomaton, NgramModel, Ngrams, is_word, sum_per_text
+from loadsweep.llm import key_counts
+from loadsweep.llm.arrays import cell_values, list_cell, offsets_of
+from loadsweep.llm.backoff_automaton import END, BackoffAutomaton, NgramModel, Ngrams, distinct_ngrams, sum_per_text
 from loadsweep.llm.tasks import readable, text_slices
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_library
 
 BLOCK_BYTES = 4 * 1024 * 1024
-SHARD_NGRAMS = 2_000_000
+SHARD_NGRAMS = 1_000_000
+FAN_OUT = 256
 
-_QUESTIONS = "block bigint, shard bigint, gaps binary, counts binary"
-_ANSWERS = "block bigint, shard bigint, counts binary, tokens bigint, words bigint"
 _SCORES = "in_training boolean, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers. Bytes of equal significance go together, so unused ones cost nothing."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    values[:, : len(planes)] = planes.T
-    return values.view("<u8").ravel()
-
-
 def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: its documents' ids, their tokens as numbers, and the hash of each number's word."""
     for batch in batches:
@@ -69,54 +53,35 @@ def _tokenise(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     "ids": list_cell(docs["doc_id"]),
                     "in_training": list_cell(docs["in_training"]),
                     "size": [len(tokens)],
-                    "tokens": [_pack(tokens)],
+                    "tokens": [key_counts.pack(tokens)],
                     "word_hashes": [np.fromiter(map(xxh3_64_intdigest, spellings), "<u8").tobytes()],
                 }
             )
 
 
-def _open_block(blocks: pa.RecordBatch | pa.Table, row: int, order: int) -> tuple[Ngrams, np.ndarray]:
-    """A block's n-grams, and the number of tokens in each of its documents."""
-    tokens = _unpack(blocks["tokens"][row].as_py()).astype(np.int32)
-    word_hashes = np.frombuffer(blocks["word_hashes"][row].as_py(), "<u8")
-    return Ngrams(tokens, word_hashes, order), np.diff(np.flatnonzero(tokens == END))
+def _open_block(blocks: pa.RecordBatch | pa.Table, row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's tokens, the hashes of its words, and the number of tokens in each of its documents."""
+    tokens = key_counts.unpack(blocks["tokens"][row].as_py()).astype(np.int32)
+    return tokens, np.frombuffer(blocks["word_hashes"][row].as_py(), "<u8"), np.diff(np.flatnonzero(tokens == END))
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block and shard: the gaps between the block's sorted keys there, and their training counts."""
+def _ask(n: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for blocks in batches:
         for row, block in enumerate(blocks["block"].to_pylist()):
-            ngrams, lengths = _open_block(blocks, row, order)
-            counts = ngrams.count(np.append(False, np.repeat(cell_values(blocks, "in_training", row), lengths)))
-            owners = ((ngrams.keys >> 32) * shards >> 32).astype(np.int64)
-            starts = np.flatnonzero(run_starts(owners))
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(starts), block),
-                    "shard": owners[starts],
-                    "gaps": [_pack(np.ediff1d(keys, to_begin=keys[:1])) for keys in np.split(ngrams.keys, starts[1:])],
-                    "counts": [_pack(part) for part in np.split(counts, starts[1:])],
-                }
-            )
+            tokens, word_hashes, lengths = _open_block(blocks, row)
+            keys, ending_at = distinct_ngrams(tokens, word_hashes, n)
+            learned = ending_at[1:][np.repeat(cell_values(blocks, "in_training", row), lengths)]
+            if len(keys):
+                counts = np.bincount(learned[learned >= 0], minlength=len(keys))
+                yield from key_counts.ask(block, keys, counts, shards).to_batches()
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """The corpus-wide counts for each question. The first answer also holds the shard's tokens and distinct words."""
-    asked = [np.cumsum(_unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
-    counts = np.concatenate([_unpack(part) for part in questions["counts"].to_pylist()])
-    keys, which = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(which, counts.view(np.int64)).astype(np.int64)
-    answers = np.split(totals[which], offsets_of(list(map(len, asked)))[1:-1])
-    word_counts, first = totals[is_word(keys)], np.arange(len(asked)) == 0
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "counts": [_pack(answer) for answer in answers],
-            "tokens": first * word_counts.sum(),
-            "words": first * np.count_nonzero(word_counts),
-        }
-    )
+def _count(blocks: DataFrame, n: int, shards: int, fan_out: int) -> DataFrame:
+    """For every block, the training counts of its n-grams of one length."""
+    addressed = min(shards, fan_out)
+    questions = blocks.mapInArrow(partial(_ask, n, addressed), key_counts.QUESTIONS)
+    answers = key_counts.answers(questions, addressed, shards, fan_out)
+    return materialize(answers, free_shuffles=True).withColumn("n", F.lit(n))
 
 
 def score_documents(
@@ -127,6 +92,7 @@ def score_documents(
     text_col: str = "text",
     block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the documents for which `in_training` is true, and score all of them.
 
@@ -135,7 +101,8 @@ def score_documents(
     and with histories), and `train_tokens`.
 
     A null text is empty and has just its end. Repeated rows each count and are each scored, and ids are only passed
-    through. Without training documents every token has probability 1. No documents give no rows.
+    through. Without training documents every token has probability 1. No documents give no rows. The last three
+    parameters only shape the work.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -151,16 +118,17 @@ def score_documents(
     )
     # The checkpoint fixes the blocks' content and numbers, so that answers still fit after a task is repeated.
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    most_ngrams = model.order * (blocks.select(F.sum("size")).first()[0] or 0)
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil(most_ngrams / shard_ngrams))
-    questions = blocks.mapInArrow(partial(_ask, model.order, shards), _QUESTIONS)
-    answers = materialize(questions.groupBy("shard").applyInArrow(_answer, _ANSWERS), free_shuffles=True)
-    tokens, words = answers.selectExpr("coalesce(sum(tokens), 0)", "coalesce(sum(words), 0)").first()
+    all_tokens = blocks.select(F.sum("size")).first()[0] or 0
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(all_tokens / shard_ngrams))
+    counted = [_count(blocks, n, shards, max(2, fan_out)) for n in range(1, model.order + 1)]
+    tokens, words = counted[0].selectExpr("coalesce(sum(occurrences), 0)", "coalesce(sum(kinds), 0)").first()
+    answers = reduce(lambda shorter, longer: shorter.union(longer), counted).select("sender", "n", "shard", "counts")
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        ngrams, lengths = _open_block(block, 0, model.order)
-        counts = np.concatenate([_unpack(part) for part in replies.sort_by("shard")["counts"].to_pylist()])
-        automaton = BackoffAutomaton(ngrams, counts.view(np.int64), tokens, words, model)
+        *stream, lengths = _open_block(block, 0)
+        ngrams = Ngrams(*stream, model.order)
+        counts = key_counts.counts_in(replies.sort_by([("n", "ascending"), ("shard", "ascending")]))
+        automaton = BackoffAutomaton(ngrams, counts, tokens, words, model)
         return pa.table(
             {
                 "doc_id": block["ids"][0].values,
@@ -172,6 +140,6 @@ def score_documents(
             }
         )
 
-    meetings = blocks.groupBy("block").cogroup(answers.select("block", "shard", "counts").groupBy("block"))
+    meetings = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     scored = meetings.applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
     return scored.withColumn("train_tokens", F.lit(tokens).cast("bigint"))

@@ -60,14 +60,14 @@ def test_the_smoothing_gives_a_distribution_after_any_history():
         assert sum(plain.chance(history, token) for token in [*plain.words, b"unknown"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order", [1, 2, 4])
-def test_scores_match_the_plain_model_over_many_blocks_and_shards(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 100), (2, 3), (4, 100)])
+def test_scores_match_the_plain_model_over_many_blocks_shards_and_relays(spark, order, fan_out):
     rng, model = random.Random(order), NgramModel(order)
     rows = list(enumerate([*ODD_TEXTS, *(babble(rng, rng.randrange(30)) for _ in range(150)), babble(rng, 20_000)]))
     rows = sorted([*rows, rows[7], rows[9]], key=lambda row: row[0])
     plain = PlainModel([text for n, text in rows if n % 3], model)
     docs = documents(spark, [(None, "a b"), *rows])
-    scored = score_documents(docs, F.col("doc_id") % 3 != 0, model, block_bytes=600, shard_ngrams=1000)
+    scored = score_documents(docs, F.col("doc_id") % 3 != 0, model, block_bytes=600, shard_ngrams=1000, fan_out=fan_out)
     assert tuples(scored, "doc_id", *SCORES) == [(n, *plain.scores(text)) for n, text in [(None, "a b"), *rows]]
 
 
