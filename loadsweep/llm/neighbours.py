@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsweep.llm.arrays import cell_values, list_cell
-from loadsweep.llm.joins import attach
+from loadsweep.llm.joins import attach_summary
 from loadsweep.llm.vp_tree import VpTree
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_library
@@ -26,6 +26,8 @@ SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 18
 LEAF_SIZE = 256
 RELAXATION = 2.0
+MIN_RECALL = 0.97
+TRIAL_QUERIES = 48
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -42,12 +44,11 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def _deal_out(vectors: DataFrame, components: int) -> DataFrame:
-    """Add the `group` of each vector, out of as many `groups` as its dimension needs to hold `components` each."""
+    """Add the `group` of each vector, out of as many as its dimension needs to hold `components` each."""
     vectors = materialize(vectors)
     needed = vectors.groupBy("dimension").agg(F.ceil(F.sum("dimension") / components).alias("groups"))
-    dealt, match = attach(vectors, needed, {"dimension": F.col("dimension")})
-    groups = F.col(match)["groups"]
-    return dealt.withColumns({"group": F.pmod(F.xxhash64("id"), groups), "groups": groups}).drop(match)
+    dealt, match = attach_summary(vectors, needed, {"dimension": F.col("dimension")})
+    return dealt.withColumn("group", F.pmod(F.xxhash64("id"), F.col(match)["groups"])).drop(match)
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -81,20 +82,39 @@ def build_index(
     return materialize(vectors.groupBy("dimension", "group").applyInArrow(build, columns))
 
 
-def _search_shards(k: int, relaxation: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tolerable(
+    tree: VpTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float, min_recall: float
+) -> float:
+    """`relaxation`, or less of it if on a few of the queries it misses too many of their true neighbours here."""
+    if relaxation == 1 or min_recall == 0:
+        return relaxation
+    trial = np.argsort(ids)[:: -(-len(ids) // TRIAL_QUERIES)]
+
+    def found_with(factor: float) -> set[tuple[int, int]]:
+        return set(zip(*tree.search(ids[trial], queries[trial], k, factor)[:2]))
+
+    true = found_with(1)
+    factors = (relaxation ** (1 / root) for root in (1, 2, 4, 8))
+    return next((factor for factor in factors if len(found_with(factor) & true) >= min_recall * len(true)), 1)
+
+
+def _search_shards(
+    k: int, relaxation: float, min_recall: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, dimension in enumerate(batch["dimension"].to_pylist()):
             ids, vectors, points, shells = (cell_values(batch, name, row) for name in VpTree._fields)
             tree = VpTree(ids, vectors.reshape(-1, dimension), points.reshape(-1, dimension), shells.reshape(-1, 2))
             query_ids, queries = batch["queries"][row].values.flatten()
-            found = tree.search(query_ids.to_numpy(), _matrix(queries), k, relaxation)
+            asked = query_ids.to_numpy(), _matrix(queries), k
+            found = tree.search(*asked, _tolerable(tree, *asked, relaxation, min_recall))
             yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
 
 
 def _once_for_each(rows: DataFrame, others: DataFrame, number: str) -> DataFrame:
     """Repeat each row for every `number` that `others` has in its dimension."""
     highest = others.groupBy("dimension").agg(F.max(number).alias("highest"))
-    repeated, match = attach(rows, highest, {"dimension": F.col("dimension")}, "inner")
+    repeated, match = attach_summary(rows, highest, {"dimension": F.col("dimension")}, "inner")
     return repeated.withColumn(number, F.explode(F.sequence(F.lit(0), F.col(match)["highest"]))).drop(match)
 
 
@@ -103,15 +123,20 @@ def search(
     queries: DataFrame,
     k: int,
     relaxation: float = RELAXATION,
+    min_recall: float = MIN_RECALL,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
     """Each query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
-    A `relaxation` of 1 gives the true neighbours; a higher one skips more of each tree. A query never finds its own
-    id, and only vectors of its own dimension. Ties go to the smaller id, and fewer candidates give fewer rows.
-    Queries are sifted as in `build_index`. An empty side gives no rows, and other columns are ignored.
+    A `relaxation` of 1 gives the true neighbours; a higher one skips more of each tree. What that costs depends on
+    the vectors, above all on how their lengths vary. So each task first tries it on `TRIAL_QUERIES` of its queries,
+    and lowers it until they reach `min_recall`. With a `min_recall` of 0 it is used as given.
+
+    A query never finds its own id, and only vectors of its own dimension. Ties go to the smaller id, and fewer
+    candidates give fewer rows. Queries are sifted as in `build_index`. An empty side gives no rows, and other columns
+    are ignored.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
@@ -123,7 +148,9 @@ def search(
     meeting, tasks = ["dimension", "shard", "block"], int(spark.conf.get("spark.sql.shuffle.partitions"))
     trees = _once_for_each(index, dealt, "block").repartition(tasks, *meeting)
     meetings = trees.join(_once_for_each(blocks, index, "shard").repartition(tasks, *meeting), meeting)
-    found = meetings.mapInArrow(partial(_search_shards, k, relaxation), "query_id bigint, vec_id bigint, score double")
+    found = meetings.mapInArrow(
+        partial(_search_shards, k, relaxation, min_recall), "query_id bigint, vec_id bigint, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

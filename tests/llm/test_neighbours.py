@@ -55,6 +55,17 @@ def test_a_higher_factor_compares_less(monkeypatch):
     assert len(found[0] & found[1]) >= 0.9 * len(found[0])
 
 
+@pytest.mark.parametrize(("dimension", "longest"), [(4, 1), (32, 1), (32, 1000)])
+def test_recall_holds_when_lengths_vary(spark, dimension, longest):
+    rng = np.random.default_rng(3)
+    matrix = (rng.normal(size=(4000, dimension)) * rng.lognormal(0, 0.5, (4000, 1))).astype(np.float32)
+    matrix[1] *= longest
+    rows = frame(spark, EMBEDDINGS, list(enumerate(matrix.tolist())))
+    found = neighbours.search(neighbours.build_index(rows), rows.where("vec_id % 40 = 0"), 20)
+    true = {(query, n) for query, _, n, _ in brute_force(dict(enumerate(matrix)), range(0, 4000, 40), 20)}
+    assert len(true.intersection(tuples(found, "query_id", "vec_id"))) >= 0.9 * len(true)
+
+
 def test_vectors_without_a_direction_take_no_part_and_repeats_count_once(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [*enumerate(useless), (None, [1.0, 1.0]), *[(10, [1.0, 0.0])] * 2, (11, [-2.0, 5.0]), (12, [1.0, 1.0, 1.0])]
