@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsweep.frames import look_up
-from loadsweep.llm.joins import attach
+from loadsweep.llm.joins import attach_summary
 from loadsweep.llm.words import WORD, words_of
 from loadsweep.session import materialize
 
@@ -135,11 +135,11 @@ def text_counts(text: Column | str) -> Column:
 def measure(
     docs: DataFrame, policy: QualityPolicy, stratum_col: str = "lang", id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per document: `doc_id`, `stratum`, `text_hash`, its `text_counts`, `base_failed` and `severity`."""
+    """Per document: `doc_id`, `stratum`, the whole `row` as a struct, its `text_counts`, `base_failed`, `severity`."""
     counted = docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(stratum_col).alias("stratum"),
-        F.xxhash64(text_col).alias("text_hash"),
+        F.struct("*").alias("row"),
         F.inline(F.array(text_counts(text_col))),
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -210,29 +210,35 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
     return look_up(members, best, ["test"]).select("stratum", "pooled", "chosen.*")
 
 
-def assess(docs: DataFrame, labels: DataFrame, policy: QualityPolicy | None = None, **columns: str) -> DataFrame:
-    """`measure` every document, and add its stratum's `cutoff` and whether it is `kept`.
+def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Add each document's `cutoff` and whether it is `kept`.
 
-    Null and empty texts have no words and fail the base rules. Null is a stratum like any other. A stratum with no
-    certified cutoff is held to the base rules alone, and a severity equal to the cutoff passes. Repeated rows each
-    get a verdict but count as one trial. No documents give no rows. `columns` are the names that `measure` takes.
+    Null is a stratum like any other. A stratum with no certified cutoff is held to the base rules alone, and a
+    severity equal to the cutoff passes.
     """
-    policy = policy or QualityPolicy()
-    measured = materialize(measure(docs, policy, **columns))
-    judged, match = attach(measured, calibrate(measured, labels, policy), {"stratum": F.col("stratum")})
+    judged, match = attach_summary(measured, cutoffs.select("stratum", "cutoff"), {"stratum": F.col("stratum")})
     judged = judged.withColumn("cutoff", F.col(match)["cutoff"]).drop(match)
     return judged.withColumn("kept", F.expr("NOT base_failed AND (cutoff IS NULL OR severity <= cutoff)"))
 
 
-def drop_rejected(
-    docs: DataFrame,
-    labels: DataFrame,
-    policy: QualityPolicy | None = None,
-    stratum_col: str = "lang",
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """The rows of `docs` that `assess` keeps, with all their columns."""
-    keys = {"doc_id": F.col(id_col), "stratum": F.col(stratum_col), "text_hash": F.xxhash64(text_col)}
-    verdicts = assess(docs, labels, policy, stratum_col=stratum_col, id_col=id_col, text_col=text_col)
-    return attach(docs, verdicts.where("NOT kept").select(*keys).distinct(), keys, "left_anti")[0]
+def assess(docs: DataFrame, labels: DataFrame, policy: QualityPolicy | None = None, **columns: str) -> DataFrame:
+    """`measure`, `calibrate` and `judge` all documents. `columns` are the names that `measure` takes.
+
+    Null and empty texts have no words and fail the base rules. Repeated rows each get a verdict but count as one
+    trial. No documents give no rows, and other columns are ignored.
+    """
+    policy = policy or QualityPolicy()
+    measured = materialize(measure(docs, policy, **columns).drop("row"))
+    return judge(measured, calibrate(measured, labels, policy))
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame, policy: QualityPolicy | None = None, **columns: str) -> DataFrame:
+    """The rows of `docs` that `assess` would keep, with all their columns.
+
+    The labelled documents are measured first. All are then filtered in one pass, in which no text is shuffled.
+    """
+    policy = policy or QualityPolicy()
+    doc_id = F.col(columns.get("id_col", "doc_id"))
+    labelled, _ = attach_summary(docs, labels.select("doc_id").distinct(), {"doc_id": doc_id}, "left_semi")
+    cutoffs = calibrate(measure(labelled, policy, **columns), labels, policy)
+    return judge(measure(docs, policy, **columns), cutoffs).where("kept").select("row.*")

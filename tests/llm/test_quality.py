@@ -42,7 +42,8 @@ def test_counts_match_plain_counting(spark):
 
 def test_the_binomial_sum_is_exact_even_where_its_terms_underflow(spark):
     cases = [(0, 59), (1, 10), (3, 200), (10, 10), (900, 20_000)]
-    chances = frame(spark, "k bigint, n bigint", cases).withColumn("p", quality.binomial_cdf(F.col("k"), F.col("n"), 0.05))
+    chance = quality.binomial_cdf(F.col("k"), F.col("n"), 0.05)
+    chances = frame(spark, "k bigint, n bigint", cases).withColumn("p", chance)
     exact = [float(Fraction(sum(comb(n, i) * 19 ** (n - i) for i in range(k + 1)), 20**n)) for k, n in cases]
     assert [p for _, p in tuples(chances, "k", "p")] == pytest.approx(exact, rel=1e-9)
 
