@@ -85,8 +85,9 @@ def annotated_examples(
         F.col(spans_col).alias("spans"), F.posexplode(passages).alias("number", "passage")
     )
     offset = F.col("number") * EXAMPLE_CHARS
+    known = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
     inside = F.transform(
-        F.filter("spans", lambda s: s["kind"].isin(*KINDS) & (s["start"] < offset + EXAMPLE_CHARS) & (s["end"] > offset)),
+        F.filter(known, lambda s: (s["start"] < offset + EXAMPLE_CHARS) & (s["end"] > offset)),
         lambda s: F.struct(s["kind"], F.greatest(s["start"] - offset, F.lit(0)), s["end"] - offset),
     )
     label = (F.size(inside) > 0).cast("string")

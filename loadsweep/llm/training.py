@@ -17,6 +17,7 @@ def balanced_sample(rows: DataFrame, label: Column, draw: Column, columns: Seque
     """At most `limit` rows of the text `label` and the `columns`, with about the same quota for every label.
 
     `draw` is a hash of the row. Taking the lowest makes the sample and its order independent of partitioning.
+    Copies share their hash and are taken once, so that no group of them can fill the sample.
     """
     sizes = rows.groupBy(label.alias("label")).count().limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
@@ -26,7 +27,7 @@ def balanced_sample(rows: DataFrame, label: Column, draw: Column, columns: Seque
     size = F.create_map(*(F.lit(value) for name, count in sizes for value in (name, float(count))))[label]
     place = F.pmod(draw, F.lit(1 << 52)) / (1 << 52) * size
     drawn = rows.where(place < limit / len(sizes)).select(F.struct(place, label, *columns).alias("row"))
-    return [row[1:] for (row,) in drawn.orderBy("row").limit(limit).collect()]
+    return [row[1:] for (row,) in drawn.distinct().orderBy("row").limit(limit).collect()]
 
 
 def excerpt(text: Column, draw: Column, length: int) -> Column:

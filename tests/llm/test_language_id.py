@@ -46,6 +46,7 @@ def test_the_sample_is_bounded_balanced_and_blind_to_partitioning(spark):
     kinds = [kind for kind, _ in sample(rows)]
     assert kinds.count("rare") == 30 and 70 < kinds.count("hot") < 130
     assert sample(rows) == sample(rows.repartition(7))
+    assert len(sample(rows.limit(30).withColumn("id", F.lit(1)))) == 1
 
 
 def test_whole_texts_decide_and_those_without_a_letter_are_undetermined(spark, network):

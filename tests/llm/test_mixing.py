@@ -41,7 +41,9 @@ def test_the_sample_meets_its_target_and_depends_on_the_seed_alone(spark):
         return mixing.with_copies(rows, F.col("size"), mix).select("doc_id", "source", "size", "mix.*")
 
     first = mixed(docs, 1)
-    misses = summarize(first, ["source"], miss="abs(sum(size * copies) - max(target))", spread="max(copies) - min(copies)")
+    misses = summarize(
+        first, ["source"], miss="abs(sum(size * copies) - max(target))", spread="max(copies) - min(copies)"
+    )
     assert all(miss <= 5 and spread <= 1 for miss, spread in tuples(misses, "miss", "spread"))
     assert tuples(first, "doc_id", "copies") == tuples(mixed(docs.repartition(5), 1), "doc_id", "copies")
     assert tuples(first, "doc_id", "copies") != tuples(mixed(docs, 2), "doc_id", "copies")
