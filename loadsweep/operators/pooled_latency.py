@@ -2,7 +2,7 @@
 
 The mean of producers' percentiles is no percentile of anything: with one slow producer among ten,
 the true p99 is that producer's p90. Instead, each summary is read as a distribution that passes
-through its reported percentiles and is uniform in log latency between them. The distributions
+through its reported percentiles and is log-normal between them, in short straight pieces. These
 are mixed by record count, and the mixture's percentiles are read off in one sweep over the
 latencies at which its density changes.
 """
@@ -10,7 +10,8 @@ latencies at which its density changes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 
@@ -26,19 +27,35 @@ _REPORTED = [f"latency_ms_{name}" for name in (*PERCENTILE_SHARES, "max")]
 # configuration is its distinct steps, of which there are 15,000 up to a latency of an hour.
 _STEPS_PER_LOG_UNIT = 1000
 _ROUNDING_SLACK = 1e-9
+_PIECES_PER_GAP = 8
+# The normal scores at which the least and the greatest latency are taken to lie.
+_LOWEST_SCORE, _HIGHEST_SCORE = -1.645, 4.5
+
+
+def _pieces() -> list[tuple[int, float, float, float]]:
+    """Per piece: the gap between reported latencies that it lies in, its start and end there, and its share."""
+    normal = NormalDist()
+    scores = [_LOWEST_SCORE, *map(normal.inv_cdf, PERCENTILE_SHARES.values()), _HIGHEST_SCORE]
+    starts = [(gap, n / _PIECES_PER_GAP) for gap in range(len(scores) - 1) for n in range(_PIECES_PER_GAP)]
+    below = [normal.cdf(scores[gap] + start * (scores[gap + 1] - scores[gap])) for gap, start in starts]
+    shares = [upper - lower for lower, upper in pairwise([0, *below[1:], 1])]
+    return [(gap, start, start + 1 / _PIECES_PER_GAP, share) for (gap, start), share in zip(starts, shares)]
 
 
 def _density_changes(producers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and step: the records that lie exactly there, and the change in records per step."""
-    # A summary gives no minimum; the lower half is taken to start at half the median.
-    rising = (f"greatest(0, {', '.join(_REPORTED[: n + 1])})" for n in range(len(_REPORTED)))
-    knots = [f"rint(log1p({latency}) * {_STEPS_PER_LOG_UNIT})" for latency in ("latency_ms_p50 / 2", *rising)]
-    shares = [upper - lower for lower, upper in pairwise([0, *PERCENTILE_SHARES.values(), 1])]
-    segments = ", ".join(
-        f"struct({low} AS low, {high} AS high, sent_records * {share}D AS records)"
-        for (low, high), share in zip(pairwise(knots), shares, strict=True)
+    # A summary gives no minimum; the lower half is taken to mirror the way from the median up to p95.
+    rising = [f"log1p(greatest(0, {', '.join(_REPORTED[: n + 1])}))" for n in range(len(_REPORTED))]
+    knots = ", ".join([f"greatest(0, 2 * {rising[0]} - {rising[1]})", *rising])
+    pieces = ", ".join(starmap("struct({} AS gap, {}D AS start, {}D AS stop, {}D AS share)".format, _pieces()))
+    step_at = f"rint((knots[gap] * (1 - {{0}}) + knots[gap + 1] * {{0}}) * {_STEPS_PER_LOG_UNIT})".format
+    segments = derive(
+        derive(producers, knots=f"array({knots})").selectExpr("*", f"inline(array({pieces}))"),
+        low=step_at("start"),
+        high=step_at("stop"),
+        records="sent_records * share",
     )
-    ends = producers.selectExpr(*keys, f"inline(array({segments}))").selectExpr(
+    ends = segments.selectExpr(
         "*", "stack(2, low, 1, high, -1) AS (step, direction)"
     )
     return summarize(

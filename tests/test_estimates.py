@@ -4,6 +4,7 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 from itertools import compress, pairwise
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -98,9 +99,17 @@ def test_pooled_percentiles_match_a_dense_scan_of_the_mixture(spark):
     rng = np.random.default_rng(5)
     summaries = [(n % 6, float(rng.integers(1, 10**6)), *np.cumsum(rng.uniform(1, 80, 5)).tolist()) for n in range(40)]
     grid, shares = np.linspace(0, 7, 200001), [0.5, 0.95, 0.99, 0.999]
+    scores = [-1.645, *map(NormalDist().inv_cdf, shares), 4.5]
+    places = np.linspace(0, 5, 41)
+    heights = [0, *map(NormalDist().cdf, np.interp(places, range(6), scores)[1:-1]), 1]
+
+    def distribution(ms):
+        knots = np.log1p(ms)
+        return np.interp(grid, np.interp(places, range(6), [max(0, 2 * knots[0] - knots[1]), *knots]), heights)
+
     for group, *estimates in tuples(pooled(spark, summaries), "num_groups", *POOLED):
         members = [summary[1:] for summary in summaries if summary[0] == group]
-        below = sum(sent * np.interp(grid, np.log1p([ms[0] / 2, *ms]), [0, *shares, 1]) for sent, *ms in members)
+        below = sum(sent * distribution(ms) for sent, *ms in members)
         assert estimates == pytest.approx(np.expm1(grid[np.searchsorted(below / below[-1], shares)]), rel=0.002)
 
 
