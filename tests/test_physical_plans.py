@@ -91,7 +91,7 @@ def test_the_ingest_probe_pushes_its_days_and_minutes_to_the_scan(session, tmp_p
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     table, batch = LogIngest(Analysis(Tables(session)), str(tmp_path)), frame(session, "log_lines", [line("s", 1, "x")])
     table.apply(batch, "first")
-    pushed = r"PartitionFilters: .*log_day.*PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,"
+    pushed = r"\(1 paths\)\S*log_day=2025-03-01.*PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,"
     assert re.search(pushed, plan_of(table.lines_around(batch), capsys))
 
 

@@ -44,7 +44,7 @@ def test_reusable_details_outlive_their_stacks(spark):
     analysis = analysis_of(spark, executions=[execution(1), execution(2, status="RUNNING", stop_ts=None)])
     saved = executions.reusable_details(analysis.details, analysis.tables["executions"])
     assert tuples(saved.where("execution_arn IS NOT NULL"), "execution_id") == [(2,)]
-    again = executions.details(saved.select(analysis.tables["executions"].columns), frame(spark, "stacks", []))
+    again = executions.details(saved.select(analysis.tables["executions"].columns), frame(spark, "stacks", []), AS_OF)
     assert_same_rows(again.where("execution_id = 1"), analysis.details.where("execution_id = 1"))
 
 
