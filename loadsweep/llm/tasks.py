@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from loadsweep.llm.arrays import bounded_slices
 from loadsweep.shipping import ship_library
 
+# Spark's batches of up to 64 MB lie in memory several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7800k"
+
 
 def readable(text: Column | str) -> Column:
     """The text as Python can take it: null becomes empty, and broken UTF-8 becomes U+FFFD."""
@@ -28,10 +31,14 @@ def map_texts(
 ) -> Column:
     """The column that `function` computes from `readable` texts, of which it gets `batch_bytes` at a time."""
     ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in text_slices(texts, batch_bytes):
                 yield function(texts[part])
+                # Workers outlive their tasks, and Arrow would hold on to the most that it ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, returns)(readable(text))
