@@ -162,8 +162,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the `near_duplicate_groups`, one row with its smallest id and all columns. Rows without an id stay."""
     groups = near_duplicate_groups(docs, simhash, id_col, text_col)
-    name, doc_id = unused_name(docs, "_first"), F.col(id_col).cast("bigint")
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
+    name, doc_id = unused_name(docs, "_first"), F.col(id_col)
+    first_id = F.col("doc_id").cast(docs.select(doc_id).schema[0].dataType)
+    firsts = groups.where("doc_id = component_id").select(first_id.alias(name)).distinct()
     # The window trims repeated rows before the texts are shuffled, and the join reuses that one shuffle.
     once = docs.where(doc_id.isNotNull()).withColumn(
         name, F.row_number().over(Window.partitionBy(doc_id).orderBy(F.xxhash64(text_col)))
