@@ -74,7 +74,7 @@ class BrokerWindows(IncrementalTable):
         horizon, corrected = before.horizon, None
         if before.evidence < self.evidence.steps:
             news = self.evidence.read_since(before.evidence)
-            first_open, oldest = self._survey(news)
+            first_open, oldest = self._extent(news)
             horizon = _latest(horizon, first_open)
             if None not in (before.horizon, oldest) and oldest < before.horizon:
                 behind = news.where(f"late_ts IS NULL AND window_no < {before.horizon}")
@@ -90,7 +90,7 @@ class BrokerWindows(IncrementalTable):
         if (reached := Progress(self.evidence.steps, horizon=horizon)) != before:
             self.results.refresh(reached.label, select, self.compute(self.evidence.read(select)))
 
-    def _survey(self, news: DataFrame) -> tuple[int | None, int | None]:
+    def _extent(self, news: DataFrame) -> tuple[int | None, int | None]:
         """The first window that new evidence leaves open, and the oldest that it adds to. Warns of late samples."""
         first_open, oldest, late = news.selectExpr(
             clock.period_no(clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS), self.window_seconds),
