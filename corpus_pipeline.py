@@ -33,7 +33,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of repeated rows one stays. Null and wordless texts form one group, and rows without an id all stay.
+    Of repeated rows one stays, and a null id ranks last. Null and wordless texts form one group, and unlike texts
+    that share an id all stay.
     """
     return simhash.drop_near_duplicates(docs)
 

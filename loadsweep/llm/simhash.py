@@ -17,7 +17,7 @@ from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -25,7 +25,7 @@ from loadsweep.frames import BROADCAST_BYTES, broadcast_if_small, look_up
 from loadsweep.llm.arrays import cell_values, list_cell
 from loadsweep.llm.bk_tree import BkForest
 from loadsweep.llm.components import STARS, connected_components, contract
-from loadsweep.llm.joins import attach_summary, unused_name
+from loadsweep.llm.joins import attach_summary
 from loadsweep.llm.tasks import map_texts
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_library
@@ -135,39 +135,57 @@ def link_fingerprints(distinct: DataFrame, simhash: SimHash) -> DataFrame:
     return meetings.mapInArrow(partial(_probe_shards, simhash.max_distance), STARS)
 
 
+def _fingerprints(docs: DataFrame, simhash: SimHash, name: Column, text_col: str) -> DataFrame:
+    """Each row's `name` and `fingerprint`, from one pass over the texts."""
+
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array(map(simhash.fingerprint, texts.cast(pa.large_binary()).to_pylist()), pa.int64())
+
+    column = map_texts(docs.sparkSession, fingerprint, text_col, "bigint", _BATCH_BYTES)
+    return docs.select(name.alias("name"), column.alias("fingerprint"))
+
+
+def _rooted(printed: DataFrame, simhash: SimHash) -> DataFrame:
+    """Each distinct `fingerprint` with its smallest `name`, and the fingerprint that is its group's `root`.
+
+    The graph's nodes are the fingerprints themselves, so ids that are missing or used twice cannot change it.
+    """
+    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("name").alias("name")))
+    roots = connected_components(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), simhash))
+    linked = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
+    return linked.selectExpr("fingerprint", "name", "coalesce(root, fingerprint) AS root")
+
+
 def near_duplicate_groups(
     docs: DataFrame, simhash: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: `doc_id`, `fingerprint`, and the smallest id that links lead to as `component_id`.
 
-    Ids are integers that name one text each; repeated rows each get their row. Null and wordless texts have the
-    fingerprint zero and link like any other. A row without an id links nothing: it joins the group that has its
-    very fingerprint, if there is one. Texts are hashed whole, a stretch at a time. No documents give no rows.
+    Only texts decide the groups, and ids may be of any type that sorts. Repeated rows each get their row, and
+    sharing an id links nothing. A row without an id links like any other; a group with no id at all has a null
+    `component_id`. Null and wordless texts have the fingerprint zero. Texts are hashed whole, a stretch at a time.
+    No documents give no rows.
     """
-
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(map(simhash.fingerprint, texts.cast(pa.large_binary()).to_pylist()), pa.int64())
-
-    column = map_texts(docs.sparkSession, fingerprint, text_col, "bigint", _BATCH_BYTES)
-    printed = materialize(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), column.alias("fingerprint")))
-    distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL"))
-    roots = connected_components(link_fingerprints(distinct, simhash))
-    components = distinct.join(roots, F.col("id") == F.col("node"), "left")
-    components = components.selectExpr("fingerprint", "coalesce(root, id) AS component_id")
-    return look_up(printed, components, ["fingerprint"], "left")
+    printed = materialize(_fingerprints(docs, simhash, F.col(id_col), text_col))
+    rooted = _rooted(printed, simhash)
+    smallest = rooted.groupBy("root").agg(F.min("name").alias("component_id"))
+    components = look_up(rooted, smallest, ["root"]).select("fingerprint", "component_id")
+    return look_up(printed.withColumnRenamed("name", "doc_id"), components, ["fingerprint"], "left")
 
 
 def drop_near_duplicates(
     docs: DataFrame, simhash: SimHash = SimHash(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Of each of the `near_duplicate_groups`, one row with its smallest id and all columns. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, simhash, id_col, text_col)
-    name, doc_id = unused_name(docs, "_first"), F.col(id_col)
-    first_id = F.col("doc_id").cast(docs.select(doc_id).schema[0].dataType)
-    firsts = groups.where("doc_id = component_id").select(first_id.alias(name)).distinct()
+    """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
+
+    The row with the smallest id stays, and one without an id only if its group has no other. Rows that share an id
+    are told apart by their texts, and ties are broken by content, so reruns agree.
+    """
+    doc_id, digest = F.col(id_col), F.unhex(F.sha2(text_col, 256))
+    name = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), digest.alias("digest"))
+    rooted = _rooted(_fingerprints(docs, simhash, name, text_col), simhash)
+    firsts = rooted.groupBy("root").agg(F.min("name").alias("name"))
     # The window trims repeated rows before the texts are shuffled, and the join reuses that one shuffle.
-    once = docs.where(doc_id.isNotNull()).withColumn(
-        name, F.row_number().over(Window.partitionBy(doc_id).orderBy(F.xxhash64(text_col)))
-    )
-    kept = once.where(F.col(name) == 1).drop(name).join(firsts, doc_id == F.col(name), "left_semi")
-    return kept.union(docs.where(doc_id.isNull()))
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.xxhash64(F.col("row").cast("string"))))
+    once = docs.select(name.alias("name"), F.struct("*").alias("row")).withColumn("place", place).where("place = 1")
+    return once.join(firsts, "name", "left_semi").select("row.*")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -100,11 +101,24 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     groups = tuples(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(None, None), (None, 3), (1, 1), (2, 1), (3, 3), (3, 3), (4, 3), (5, 3), (6, 6)]
     kept = simhash.drop_near_duplicates(docs)
-    assert tuples(kept, "doc_id") == [(None,), (None,), (1,), (3,), (6,)]
+    assert tuples(kept, "doc_id") == [(None,), (1,), (3,), (6,)]
     assert kept.columns == docs.columns and keeps_clashing_columns(kept)
     assert simhash.drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_only_texts_decide_what_stays_when_ids_are_shared_or_missing(spark):
+    a, b, c, d = map(prose, range(4))
+    rows = [("x", a), ("y", a), ("y", b), ("y", c), ("z", c), (None, d), (None, d), (None, a)]
+    kept = simhash.drop_near_duplicates(frame(spark, "url string, body string", rows), id_col="url", text_col="body")
+    assert Counter(map(tuple, kept.collect())) == Counter([("x", a), ("y", b), ("y", c), (None, d)])
+
+
+def test_the_same_copy_stays_whatever_the_order_of_the_rows(spark):
+    rows = [(1, prose(1), "xa", source) for source in "abcdef"]
+    forwards, backwards = (documents(spark, order).selectExpr("*", "map(1, 2) AS tags") for order in (rows, rows[::-1]))
+    assert simhash.drop_near_duplicates(forwards).collect() == simhash.drop_near_duplicates(backwards).collect()
+
+
 def test_the_query_matches_comparing_all_documents(spark, data_dir):
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in table(data_dir, "documents")}
     expected = [(n, f"{fingerprints[n]:016x}", root) for n, root in sorted(plain_components(fingerprints).items())]
