@@ -89,10 +89,20 @@ def test_every_row_gets_a_text(spark):
     assert extract_main_text(rows.limit(0)).isEmpty()
 
 
-def test_the_query_returns_the_marked_articles_of_the_sample_pages(spark, data_dir):
-    def article(page):
-        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+def article(page):
+    blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
+def test_line_blocks_alone_find_the_articles_of_the_sample_pages(data_dir):
+    def unmarked(page):
+        boxes = re.sub(r"<(/?)(article|aside|footer|header|main|nav|section)\b", r"<\1div", page)
+        return re.sub(r' (class|id|role)="[^"]*"', "", boxes)
 
+    pages = [row["html"] for row in table(data_dir, "pages")]
+    assert sum(main_text(unmarked(page)) == article(page) for page in pages) >= 0.97 * len(pages)
+
+
+def test_the_query_returns_the_marked_articles_of_the_sample_pages(spark, data_dir):
     texts = sorted((row["page_id"], row["url"], article(row["html"])) for row in table(data_dir, "pages"))
     assert tuples(queries.page_texts(spark, data_dir), "*") == [(*row, len(row[-1])) for row in texts]
