@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.llm.pii.patterns import KINDS, Span, digits_of, pattern_spans
+from loadsweep.llm.pii.patterns import Span, digits_of, is_card, pattern_spans
 from loadsweep.llm.pii.tagger import Tagger
 from loadsweep.llm.tasks import map_texts
 
@@ -17,8 +17,8 @@ _BATCH_BYTES = 2 * 1024 * 1024
 _FINDINGS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
-# The fewest characters and digits that a span of each kind needs for the tagger to be believed.
-_LEAST = {"email": (8, 0), "ip": (12, 4), "card": (13, 13), "phone": (10, 9), "secret": (12, 1)}
+# The fewest characters and digits that a span of these kinds needs for the tagger to be believed.
+_LEAST = {"email": (8, 0), "ip": (12, 4), "phone": (10, 9), "secret": (12, 1)}
 
 
 class Finding(NamedTuple):
@@ -31,12 +31,15 @@ class Finding(NamedTuple):
 
 
 def _is_plausible(kind: str, value: str) -> bool:
-    characters, digits = _LEAST[kind]
+    # The network cannot compute a check digit, and would take every order number of that length for a card.
+    if kind == "card":
+        return is_card(value)
+    characters, digits = _LEAST.get(kind, (1, 0))
     has_sign = kind != "email" or any(sign in value.lower() for sign in ("@", "[at]", "(at)"))
     return len(value) >= characters and len(digits_of(value)) >= digits and has_sign
 
 
-def _combine(text: str, tagged: Sequence[Span]) -> list[Finding]:
+def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str]) -> list[Finding]:
     """Every span of the patterns, and the tagger's plausible ones that touch none of these."""
     findings = [Finding(*span, True) for span in pattern_spans(text)]
     if tagged:
@@ -48,12 +51,12 @@ def _combine(text: str, tagged: Sequence[Span]) -> list[Finding]:
             for kind, start, end in tagged
             if 1 not in taken[start:end] and _is_plausible(kind, text[start:end])
         ]
-    return sorted(findings, key=lambda finding: (KINDS.index(finding.kind), finding.start))
+    return sorted(findings, key=lambda finding: (kinds.index(finding.kind), finding.start))
 
 
 def findings_in(texts: Sequence[str], tagger: Tagger) -> list[list[Finding]]:
-    """The personal data in each text, in the order of `KINDS` and then by start."""
-    return [_combine(text, tagged) for text, tagged in zip(texts, tagger.tag(texts))]
+    """The personal data in each text, in the order of the tagger's kinds and then by start."""
+    return [_combine(text, tagged, tagger.kinds) for text, tagged in zip(texts, tagger.tag(texts))]
 
 
 def masked(text: str, findings: Sequence[Finding]) -> str:
@@ -67,7 +70,7 @@ def masked(text: str, findings: Sequence[Finding]) -> str:
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", output_col: str = "spans") -> DataFrame:
-    """Add an array of each whole text's `Finding`s, in code points, in the order of `KINDS` and then by start.
+    """Add an array of each whole text's `Finding`s, in code points, ordered by the tagger's kinds and by start.
 
     Null and empty texts have none. Spans of patterns of different kinds may overlap, and where a pattern and the
     tagger both find something the pattern wins. Repeated rows stay, and a column named like the output is replaced.

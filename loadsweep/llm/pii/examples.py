@@ -74,18 +74,23 @@ class Example(NamedTuple):
 
 
 def annotated_examples(
-    annotated: DataFrame, limit: int = MAX_EXAMPLES, text_col: str = "text", spans_col: str = "spans"
+    annotated: DataFrame,
+    limit: int = MAX_EXAMPLES,
+    text_col: str = "text",
+    spans_col: str = "spans",
+    kinds: Sequence[str] = KINDS,
 ) -> list[Example]:
     """At most `limit` passages of `EXAMPLE_CHARS` from texts with arrays of (`kind`, `start`, `end`).
 
     Passages with and without a span get equal quotas. Rows whose spans are null are not annotated, and are skipped.
+    Only the given `kinds` count as personal; name further ones here to have the tagger learn them.
     """
     passages = F.regexp_extract_all(readable(text_col), F.lit(f"(?s).{{1,{EXAMPLE_CHARS}}}"), 0)
     cut = annotated.where(F.col(spans_col).isNotNull()).select(
         F.col(spans_col).alias("spans"), F.posexplode(passages).alias("number", "passage")
     )
     offset = F.col("number") * EXAMPLE_CHARS
-    known = F.filter("spans", lambda s: s["kind"].isin(*KINDS))
+    known = F.filter("spans", lambda s: s["kind"].isin(*kinds))
     inside = F.transform(
         F.filter(known, lambda s: (s["start"] < offset + EXAMPLE_CHARS) & (s["end"] > offset)),
         lambda s: F.struct(s["kind"], F.greatest(s["start"] - offset, F.lit(0)), s["end"] - offset),

@@ -40,7 +40,8 @@ def _is_ip(text: str) -> bool:
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
 
 
-def _is_card(text: str) -> bool:
+def is_card(text: str) -> bool:
+    """Whether the digits in a text could be a card number."""
     digits = digits_of(text)
     return 13 <= len(digits) <= 19 and passes_luhn(digits)
 
@@ -55,7 +56,7 @@ def pattern_spans(text: str) -> list[Span]:
     searches = (
         ("email", _EMAIL, bool, "@" in text),
         ("ip", _IP, _is_ip, has_digit),
-        ("card", _CARD, _is_card, has_digit),
+        ("card", _CARD, is_card, has_digit),
         ("phone", _PHONE, _is_phone, has_digit),
     )
     return [

@@ -24,7 +24,7 @@ MARGIN = 24
 _CORE = WINDOW - 2 * MARGIN
 _WINDOWS_AT_ONCE = 768
 _EXAMPLES_PER_STEP = 32
-# Tag 0 is text that is not personal, and tag i is `KINDS[i - 1]`.
+# Tag 0 is text that is not personal, and tag i is the tagger's `kinds[i - 1]`.
 _OUTSIDE = 0
 
 
@@ -34,29 +34,34 @@ def _codes(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Tagger:
-    """The trained network, a few kilobytes."""
+    """The `kinds` of span that it tells apart and the trained network, a few kilobytes."""
 
+    kinds: tuple[str, ...]
     weights: training.Parameters
 
     @classmethod
     def fit(cls, examples: Sequence[Example], hidden: int = 12, steps: int = 600, seed: int = 0) -> Tagger:
-        """Train a network with so many `hidden` units per direction. The same arguments give the same tagger."""
+        """Train a network with so many `hidden` units per direction. The same arguments give the same tagger.
+
+        It learns the usual `KINDS` and any others that the examples mark, such as names or customer numbers.
+        """
         if not examples or any(len(example.text) > EXAMPLE_CHARS for example in examples):
             raise ValueError(f"training needs examples, of {EXAMPLE_CHARS} characters at most")
         codes = _codes("".join(example.text.ljust(EXAMPLE_CHARS) for example in examples)).reshape(-1, EXAMPLE_CHARS)
+        kinds = (*KINDS, *sorted({span.kind for example in examples for span in example.spans} - set(KINDS)))
         tags = np.zeros(codes.shape, np.int8)
         for row, example in enumerate(examples):
             for kind, start, end in example.spans:
-                tags[row, start:end] = KINDS.index(kind) + 1
+                tags[row, start:end] = kinds.index(kind) + 1
         random = np.random.default_rng(seed)
-        weights = network.initial_weights(random, hidden, len(KINDS) + 1)
+        weights = network.initial_weights(random, hidden, len(kinds) + 1)
 
         def gradients() -> training.Parameters:
             rows = random.integers(len(examples), size=_EXAMPLES_PER_STEP)
             return network.gradients(weights, codes[rows].T, tags[rows].T)
 
         training.descend(weights, gradients, steps, rate=0.03)
-        return cls(weights)
+        return cls(kinds, weights)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans in each text, by start. No window holds two texts, so the batch does not affect them."""
@@ -76,7 +81,7 @@ class Tagger:
             changes = np.flatnonzero(run_starts(path))
             bounds = np.minimum(starts[first] - text_starts[row] + np.append(changes, len(path)), sizes[row]).tolist()
             runs = zip(path[changes].tolist(), bounds, bounds[1:])
-            spans[row] += [Span(KINDS[tag - 1], start, end) for tag, start, end in runs if tag and start < end]
+            spans[row] += [Span(self.kinds[tag - 1], start, end) for tag, start, end in runs if tag and start < end]
         return spans
 
     def _findings(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from tests.llm.gradients import assert_gradients
 from tests.support import tuples
 
 UNCHECKABLE = {
-    "card": "1234567812345678",
+    "card": "4539148803436467",
     "phone": "(202) 555-0142",
     "email": "maria [at] example [dot] org",
     "secret": "3f9a1c7e5b2d48f0a6c3e9b17d5f20a4",
@@ -97,7 +97,9 @@ def test_spans_in_unseen_examples_are_found_exactly(tagger):
 def test_a_span_is_whole_wherever_the_windows_meet(tagger, kind):
     value, seam = UNCHECKABLE[kind], WINDOW - 2 * MARGIN
     starts = range(seam - len(value) - 3, seam + 4)
-    texts = [f"{prose(2, 200)[: start - 2]}s {value} {prose(3)}" for start in starts]
+    # The pattern reads on from a card into the year that follows it, and so misses the card.
+    after = f"2031 {prose(3)}" if kind == "card" else prose(3)
+    texts = [f"{prose(2, 200)[: start - 2]}s {value} {after}" for start in starts]
     assert detection.findings_in(texts, tagger) == [[(kind, start, start + len(value), False)] for start in starts]
 
 
@@ -113,6 +115,26 @@ def test_ordinary_text_and_numbers_are_left_alone(tagger):
     assert not any(detection.findings_in(texts, tagger))
 
 
+def test_a_number_with_a_wrong_check_digit_is_no_card(tagger):
+    text = f"{prose(7)} order 4539148803436468 {prose(8)}"
+    assert [span.kind for span in tagger.tag([text])[0]] == ["card"]
+    assert detection.findings_in([text], tagger) == [[]]
+
+
+def test_further_kinds_are_learned_from_annotated_texts(spark):
+    def letter(n):
+        opening, name = f"{prose(n, 1 + n % 4).title()} Dr. ", prose(n + 9000, 2).title()
+        return f"{opening}{name} {prose(n + 5000, 3)}", [("name", len(opening), len(opening) + len(name))]
+
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    annotated = frame(spark, schema, list(map(letter, range(1, 1000))))
+    named = Tagger.fit(examples.annotated_examples(annotated, kinds=["name"]))
+    texts, spans = zip(*map(letter, range(1000, 1200)))
+    found = detection.findings_in(texts, named)
+    assert sum(findings == [(*true, False)] for findings, (true,) in zip(found, spans)) >= 190
+    assert "Dr. [NAME] " in detection.masked(texts[0], found[0])
+
+
 def test_annotated_texts_are_cut_into_examples(spark):
     text = f"{'x' * 75} a@b.example {'y' * 100}"
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
