@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsweep.frames import look_up
-from loadsweep.llm.joins import attach_summary, unused_name
+from loadsweep.frames import broadcast_if_small, look_up
+from loadsweep.llm.joins import attach, attach_summary, unused_name
 from loadsweep.operators.ordering import number_rows
 from loadsweep.session import materialize, tune
 
@@ -22,6 +22,9 @@ Weights = Callable[[DataFrame], DataFrame]
 
 # A source's documents are summed in 2^12 ranges of their draws, and only one range is ever sorted.
 _RANGE_BITS = 12
+# A *lot* is a source's rows with one draw. It is heavy above this share of the source, so under a hundred are.
+_HEAVY_SHARE = 0.01
+_FIRST_DRAW, _LAST_DRAW = -(2**63), 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,8 @@ class Mix:
             raise ValueError("budget must not be negative, and max_epochs must be positive")
 
     def draw(self, id_col: str) -> Column:
-        """A document's place in the seeded order in which its source is sampled."""
-        return F.xxhash64(F.lit(self.seed), id_col)
+        """A document's place in the seeded order in which its source is sampled: by its id, else by its whole row."""
+        return F.xxhash64(F.lit(self.seed), id_col, F.when(F.isnull(id_col), F.struct("*").cast("string")))
 
 
 def listed_weights(table: DataFrame) -> Weights:
@@ -80,6 +83,36 @@ def source_targets(sources: DataFrame, mix: Mix) -> DataFrame:
         level = max(level, (mix.budget * corpus_size - (spent or 0)) / free_weight)
 
 
+def _settle_heavy_lots(lots: DataFrame, remainders: DataFrame) -> DataFrame:
+    """Per source, the `moves` that give its heavy lots a new draw: at the very front if sampled, else at the very end.
+
+    In the middle of the order, one that does not fit would leave a gap that no single document can close. So they are
+    decided first, the largest first, with the chance that any document has, unless only one choice can meet the target.
+    """
+
+    def state(wanted: Column, undecided: Column, moves: Column) -> Column:
+        return F.struct(wanted.alias("wanted"), undecided.alias("undecided"), moves.alias("moves"))
+
+    def decide(so_far: Column, lot: Column) -> Column:
+        wanted, others, moves = so_far["wanted"], so_far["undecided"] - lot["size"], so_far["moves"]
+        excess, lack = F.greatest(lot["size"] - wanted, F.lit(0)), F.greatest(wanted - others, F.lit(0))
+        lucky = (lot["draw"] / 2.0**64 + 0.5) * so_far["undecided"] < wanted
+        taken = F.when(excess == lack, lucky).otherwise(excess < lack)
+        place = F.when(taken, _FIRST_DRAW + F.size(moves)).otherwise(_LAST_DRAW - F.size(moves))
+        still_wanted = F.when(taken, wanted - lot["size"]).otherwise(wanted)
+        return state(still_wanted, others, F.map_concat(moves, F.create_map(lot["draw"], place)))
+
+    heavy = look_up(lots, remainders, ["source"]).where(F.col("size") > _HEAVY_SHARE * F.col("source_size"))
+    largest_first = F.sort_array(F.collect_list(F.struct("size", "draw")), asc=False)
+    listed = heavy.groupBy("source", "source_size", "remainder").agg(largest_first.alias("lots"))
+    start = state(F.col("remainder"), F.col("source_size").cast("double"), F.create_map().cast("map<bigint, bigint>"))
+    return listed.select("source", F.aggregate("lots", start, decide)["moves"].alias("moves"))
+
+
+def _moved(draw: Column, plan: Column) -> Column:
+    return F.coalesce(F.try_element_at(plan["moves"], draw), draw)
+
+
 def _where_remainder_ends(parts: DataFrame, order: str) -> DataFrame:
     """Spend each source's `remainder` on its parts in order; keep the first that does not fit, with what is left."""
     earlier = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
@@ -118,8 +151,13 @@ def plan_mix(docs: DataFrame, size: Column, mix: Mix, source_col: str = "source"
     targets = source_targets(sources, mix).withColumn(
         "whole_epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)")
     )
-    remainders = targets.selectExpr("source", "target - whole_epochs * source_size AS remainder").where("remainder > 0")
-    return look_up(targets, _fractional_epochs(lots, remainders), ["source"], "left")
+    remainders = targets.selectExpr("source", "source_size", "target - whole_epochs * source_size AS remainder")
+    remainders = remainders.where("remainder > 0")
+    moves = broadcast_if_small(_settle_heavy_lots(lots, remainders))
+    lots, match = attach(lots, moves, {"source": F.col("source")})
+    lots = lots.withColumn("draw", _moved(F.col("draw"), F.col(match))).drop(match)
+    epochs = _fractional_epochs(lots, remainders.drop("source_size"))
+    return look_up(look_up(targets, moves, ["source"], "left"), epochs, ["source"], "left")
 
 
 def with_copies(
@@ -127,16 +165,21 @@ def with_copies(
 ) -> DataFrame:
     """Add a struct of the document's `copies` in the mix and its source's `source_size`, `weight` and `target`.
 
-    The result depends only on the ids, sizes and seed. A null or negative size counts as 0, null is a source like
-    any other, and a source of size 0 gets no copies. Rows that share an id and source, null included, all count and
-    get the same number of copies. No documents give no rows. A column named like the output is replaced.
+    The result depends only on the ids, sizes and seed; a row without an id is known by its content. A null or negative
+    size counts as 0, null is a source like any other, and a source of size 0 gets no copies. Rows that share an id and
+    source all count and get the same number of copies. A very long document is never cut, and the others make up for
+    it. No documents give no rows. A column named like the output is replaced.
     """
     sources = plan_mix(docs, size, mix, source_col, id_col)
-    planned, name = attach_summary(docs, sources, {"source": F.col(source_col)})
-    plan, draw = F.col(name), mix.draw(id_col)
+    drawn = unused_name(docs, "_draw")
+    rows = docs.select("*", mix.draw(id_col).alias(drawn))
+    planned, name = attach_summary(rows, sources, {"source": F.col(source_col)})
+    plan = F.col(name)
+    draw = _moved(F.col(drawn), plan)
     sampled = F.when((draw < plan["stop_draw"]) | (draw == plan["closing_draw"]), 1).otherwise(0)
     facts = [plan[fact].alias(fact) for fact in ("source_size", "weight", "target")]
-    return planned.withColumn(output_col, F.struct((plan["whole_epochs"] + sampled).alias("copies"), *facts)).drop(name)
+    copies = (plan["whole_epochs"] + sampled).alias("copies")
+    return planned.withColumn(output_col, F.struct(copies, *facts)).drop(name, drawn)
 
 
 def mix_sources(docs: DataFrame, size: Column, mix: Mix, **columns: str) -> DataFrame:

@@ -49,6 +49,30 @@ def test_the_sample_meets_its_target_and_depends_on_the_seed_alone(spark):
     assert tuples(first, "doc_id", "copies") != tuples(mixed(docs, 2), "doc_id", "copies")
 
 
+def worst_miss(spark, lots, budget):
+    """The largest relative miss among 30 sources that each hold `lots` of (id, size, number of equal rows)."""
+    rows = [
+        (doc_id and 1000 * source + doc_id, str(source), size)
+        for source in range(30)
+        for doc_id, size, repeats in lots
+        for _ in range(repeats)
+    ]
+    docs = frame(spark, "doc_id bigint, source string, size bigint", rows)
+    mixed = mixing.with_copies(docs, F.col("size"), mixing.Mix(mixing.cyclic_weights([1]), budget))
+    misses = summarize(mixed, ["source"], miss="abs(sum(size * mix.copies) / max(mix.target) - 1)")
+    return misses.select(F.max("miss")).first()[0]
+
+
+@pytest.mark.parametrize("budget", [0.15, 0.5, 0.85])
+def test_a_huge_document_and_a_much_repeated_row_do_not_throw_a_source_off(spark, budget):
+    lots = [(1, 3000, 1), (2, 15, 200), *((n, 10, 1) for n in range(3, 403))]
+    assert worst_miss(spark, lots, budget) < 0.005
+
+
+def test_rows_without_an_id_are_sampled_one_by_one(spark):
+    assert worst_miss(spark, [(None, size, 1) for size in range(1, 300)], 0.5) < 0.005
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     rows = [(1, "w w", None, "a"), (1, "w w", None, "a"), (2, None, None, "a"), (3, " ", None, "b")]
     docs = documents(spark, [*rows, (None, "w " * 200_000, None, None)])
