@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.llm.pii.patterns import Span, digits_of, is_card, pattern_spans
+from loadsweep.llm.pii.patterns import PATTERN_KINDS, Span, digits_of, is_card, pattern_spans
 from loadsweep.llm.pii.tagger import Tagger
 from loadsweep.llm.tasks import map_texts
 
@@ -19,6 +20,8 @@ _FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(
 
 # The fewest characters and digits that a span of these kinds needs for the tagger to be believed.
 _LEAST = {"email": (8, 0), "ip": (12, 4), "phone": (10, 9), "secret": (12, 1)}
+# Numbers and the signs between them. No IP address, card or phone number reaches beyond such a run.
+_NUMBER_RUN = re.compile(r"\+?[0-9][0-9 ().+-]*[0-9]")
 
 
 class Finding(NamedTuple):
@@ -39,8 +42,13 @@ def _is_plausible(kind: str, value: str) -> bool:
     return len(value) >= characters and len(digits_of(value)) >= digits and has_sign
 
 
+def _is_new(kind: str, taken: bytearray) -> bool:
+    """Whether a span counts, given which of its characters the patterns took. Part of a secret may read as a card."""
+    return 1 not in taken if kind in PATTERN_KINDS else 0 in taken
+
+
 def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str]) -> list[Finding]:
-    """Every span of the patterns, and the tagger's plausible ones that touch none of these."""
+    """Every span of the patterns, and those of the tagger that are new and plausible."""
     findings = [Finding(*span, True) for span in pattern_spans(text)]
     if tagged:
         taken = bytearray(len(text))
@@ -49,7 +57,7 @@ def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str]) -> list[Fi
         findings += [
             Finding(kind, start, end, False)
             for kind, start, end in tagged
-            if 1 not in taken[start:end] and _is_plausible(kind, text[start:end])
+            if _is_new(kind, taken[start:end]) and _is_plausible(kind, text[start:end])
         ]
     return sorted(findings, key=lambda finding: (kinds.index(finding.kind), finding.start))
 
@@ -59,21 +67,35 @@ def findings_in(texts: Sequence[str], tagger: Tagger) -> list[list[Finding]]:
     return [_combine(text, tagged, tagger.kinds) for text, tagged in zip(texts, tagger.tag(texts))]
 
 
+def _placeholder(kind: str) -> str:
+    return f"[{kind.upper()}]"
+
+
+def _mask_if_personal(run: re.Match) -> str:
+    spans = pattern_spans(run[0])
+    return _placeholder(spans[0].kind) if spans else run[0]
+
+
 def masked(text: str, findings: Sequence[Finding]) -> str:
-    """The text with a placeholder such as `[EMAIL]` for each finding. Findings that overlap share the first's."""
+    """The text with a placeholder such as `[EMAIL]` for each finding. Findings that overlap share the first's.
+
+    A value that ran into its neighbour, and so failed its check, stands free once that is masked. Its whole run of
+    numbers then goes too, so the patterns find nothing in the result.
+    """
     pieces, position = [], 0
     for kind, start, end, _ in sorted(findings, key=lambda finding: (finding.start, -finding.end)):
         if start >= position:
-            pieces += [text[position:start], f"[{kind.upper()}]"]
+            pieces += [text[position:start], _placeholder(kind)]
         position = max(position, end)
-    return "".join([*pieces, text[position:]])
+    return _NUMBER_RUN.sub(_mask_if_personal, "".join([*pieces, text[position:]]))
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", output_col: str = "spans") -> DataFrame:
     """Add an array of each whole text's `Finding`s, in code points, ordered by the tagger's kinds and by start.
 
-    Null and empty texts have none. Spans of patterns of different kinds may overlap, and where a pattern and the
-    tagger both find something the pattern wins. Repeated rows stay, and a column named like the output is replaced.
+    Null and empty texts have none. Spans of different kinds may overlap. Where a pattern and the tagger both find
+    something, the tagger's span stays only if it reaches further and its kind has no pattern. Repeated rows stay, no
+    rows give none, and a column named like the output is replaced.
     """
 
     def find(texts: pa.Array) -> pa.Array:

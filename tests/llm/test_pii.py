@@ -121,6 +121,27 @@ def test_a_number_with_a_wrong_check_digit_is_no_card(tagger):
     assert detection.findings_in([text], tagger) == [[]]
 
 
+def test_masking_leaves_nothing_that_the_patterns_would_find(tagger):
+    values = ["10.0.0.1", "4111 1111 1111 1111", "4222222222222", "+1 (202) 555-0142", "a@b.example"]
+    texts = [f"see {sign.join(row)} now" for row in product(values, repeat=3) for sign in ("", " ", "-", ".")]
+    for text, findings in zip(texts, detection.findings_in(texts, tagger)):
+        result = detection.masked(text, findings)
+        assert not plain_spans(result) and result.startswith("see ") and result.endswith(" now")
+
+
+def test_a_chain_of_values_that_hide_each_other_is_masked_in_linear_time():
+    text = "4111111111111111.10.0.0.1 " * 20_000
+    findings = [detection.Finding(*span, True) for span in patterns.pattern_spans(text)]
+    assert detection.masked(text, findings) == "[CARD].[IP] "
+
+
+def test_a_secret_goes_whole_although_part_of_it_reads_as_a_card(tagger):
+    text = f'{prose(9)} token = "3f9a1c7e5b2d4222222222222c3e9b17d5f20a4b" {prose(10)}'
+    (findings,) = detection.findings_in([text], tagger)
+    assert [(finding.kind, finding.by_pattern) for finding in findings] == [("card", True), ("secret", False)]
+    assert detection.masked(text, findings) == f'{prose(9)} token = "[SECRET]" {prose(10)}'
+
+
 def test_further_kinds_are_learned_from_annotated_texts(spark):
     def letter(n):
         opening, name = f"{prose(n, 1 + n % 4).title()} Dr. ", prose(n + 9000, 2).title()
