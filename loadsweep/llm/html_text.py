@@ -34,6 +34,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _LONG_NUMERIC_REFERENCE = re.compile(r"&#([0-9]{9,})")
+# What only a form around the whole page holds, such as the state field of ASP.NET; or else the next form tag.
+_IN_A_FORM = re.compile(r"""(?P<page><(?:article|main|nav)[\s>]|name=["']?__VIEWSTATE)|</?form\b""", re.IGNORECASE)
 
 # Elements by their part in a page's layout.
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -43,7 +45,7 @@ _LINE_TAGS = _BOX_TAGS | frozenset(
     "summary table td th tr ul".split()
 )
 _SELF_ENDING_TAGS = frozenset("a dd dt li option td th tr".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
+_FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 
 # Words in a class, id or role that mark page furniture. Within an article, a header holds the title and stays.
 _FURNITURE_WORDS = frozenset(
@@ -52,6 +54,13 @@ _FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+# Ids of these elements are often made from a title, such as `related-work`. They mark furniture only if all their
+# other words just name a box.
+_TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
+_BOX_WORDS = frozenset(
+    "area articles bar block bottom box container content left links list main media page posts reader right section "
+    "site slot stories thread top user widget wrapper".split()
+)
 # Labels that describe the page around an element, such as `has-sidebar` or `comments-open`, and not the element.
 _ABOUT_THE_PAGE = re.compile(r"^(?:has|with|no|tag|category|layout)[-_]|[-_](?:open|closed|enabled|layout)$")
 
@@ -101,10 +110,18 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name in ("class", "id", "role"):
             labels = [label for label in value.strip("\"'").split() if not _ABOUT_THE_PAGE.search(label)]
-            words.update(re.findall("[a-z]+", " ".join(labels)))
+            named = set(re.findall("[a-z]+", " ".join(labels)))
+            if not (name == "id" and tag in _TITLED_TAGS and named - _FURNITURE_WORDS - _BOX_WORDS):
+                words |= named
     return tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
 
 
+def _wraps_the_page(page: str, form_start: int) -> bool:
+    """Whether the form that has just started holds the page itself, and not just some fields."""
+    found = _IN_A_FORM.search(page, form_start)
+    return bool(found and found["page"])
+
+
 class _Stripper:
     """Turns a page into lines. Tags need not be closed, and stray closing tags are ignored."""
 
@@ -122,10 +139,11 @@ class _Stripper:
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
             position = markup.end()
+            tag = (markup["tag"] or "").lower()
             if markup["closing"]:
-                self._close(markup["tag"].lower())
-            elif markup["tag"]:
-                self._start(markup["tag"].lower(), markup["attributes"])
+                self._close(tag)
+            elif tag and not (tag == "form" and _wraps_the_page(page, position)):
+                self._start(tag, markup["attributes"])
         self._add_text(page[position:])
         self._end_line()
         return self._lines + self._gap
@@ -161,8 +179,9 @@ class _Stripper:
         elif tag in _LINE_TAGS and tag != "br":
             self._close("p")
         parent = self._open[-1]
+        is_syntax = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
         furniture = tag not in ("html", "body", "main") and (
-            parent.furniture or _is_furniture(tag, attributes, parent.certainty > 0)
+            parent.furniture or (not is_syntax and _is_furniture(tag, attributes, parent.certainty > 0))
         )
         link = parent.link or (tag == "a" and "href" in attributes.lower())
         element = _Element(tag, furniture, link, max(parent.certainty, _CERTAINTY.get(tag, 0)))

@@ -45,6 +45,8 @@ def test_text_between_two_surges_stays_but_a_list_of_links_does_not():
         '<p class="cookie-notice">{}',
         "<div hidden>{}</div>",
         "<footer>{}</footer>",
+        '<section id="related-posts"><p>{}</section>',
+        "<video src=clip.webm>{}</video>",
         '<SCRIPT>let end = "</p>"; // {}</SCRIPT >',
         "<style>{}</style>",
         "<!-- <p>{}</p> -->",
@@ -56,6 +58,21 @@ def test_furniture_goes_however_long_and_does_not_cut_the_article(furniture, wra
     assert main_text(f'<body class="sidebar"><header>{ASIDE}</header>{article}') == f"{FIRST}\nLast."
 
 
+@pytest.mark.parametrize(
+    "content",
+    ["<article><p>{}</article>", "<nav>Home</nav><div><p>{}</div>", '<input name="__VIEWSTATE"><div><p>{}</div>'],
+)
+def test_a_form_around_the_whole_page_does_not_hide_its_article(content):
+    assert main_text(f"<form id=page>{content.format(FIRST)}</form><form><label>{ASIDE}</label></form>") == FIRST
+
+
+def test_anchors_made_from_titles_and_highlighted_code_are_no_furniture():
+    page = f"""<article><h2 id="related-work">Related work</h2><p>{FIRST}</p>
+        <section id="social-history"><p>{SECOND}</p></section>
+        <pre><span class="token comment"># Count from one.</span> n = 1</pre></article>"""
+    assert main_text(page) == f"Related work\n{FIRST}\n{SECOND}\n# Count from one. n = 1"
+
+
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
@@ -75,7 +92,7 @@ def test_small_and_broken_pages(page, expected):
     assert main_text(page) == expected
 
 
-@pytest.mark.parametrize("flood", ["<div>", "</b>", "<", "<a b='", "<!--", "<script ", "&"])
+@pytest.mark.parametrize("flood", ["<div>", "</b>", "<", "<a b='", "<!--", "<script ", "<form>", "&"])
 def test_hostile_pages_take_linear_time(flood):
     assert main_text(f"<p>{FIRST}{flood * 100_000}").startswith(FIRST)
 
