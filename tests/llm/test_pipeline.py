@@ -4,11 +4,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loadsweep.llm import queries
 from tests.builders import arrow
-from tests.llm.corpus import DOCUMENTS, prose, table
+from tests.llm.corpus import CLASHING, DOCUMENTS, ODD_TEXTS, documents, prose, table
 
 STAGES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -48,6 +50,25 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert decoded.to_pylist() == [final_texts[n] for n in encoded["doc_id"].to_pylist()]
 
 
+@pytest.mark.parametrize(
+    ("stage", "rows"),
+    [
+        (corpus_pipeline.filter_quality, 4),
+        (corpus_pipeline.deduplicate, 7),
+        (corpus_pipeline.mask, 11),
+        (corpus_pipeline.mix, 11),
+        (corpus_pipeline.tokenize, 11),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_sifted(spark, tmp_path, stage, rows):
+    own_names = ("row", "name", "place", "kept", "stratum", "draw", "_draw", "moves")
+    docs = documents(spark, [*ODD_TEXTS, *[(10, prose(0))] * 2, (11, prose(1, 30_000)), (None, prose(2)), (None,)])
+    docs = docs.withColumns(dict.fromkeys(own_names, F.lit("mine")))
+    result = stage(spark, docs, write_tables(tmp_path, [], [(10, 1), (None, None)])).collect()
+    assert len(result) == rows
+    assert {row[name] for row in result for name in (*CLASHING, *own_names)} == {"mine"}
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, [], []))
     assert result.isEmpty() and "token_ids" in result.columns
