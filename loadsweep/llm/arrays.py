@@ -43,3 +43,14 @@ def list_cell(values: np.ndarray | pa.Array) -> pa.ListArray:
 def cell_values(rows: pa.RecordBatch | pa.Table, column: str, row: int) -> np.ndarray:
     """The list in one cell."""
     return rows[column][row].values.to_numpy(zero_copy_only=False)
+
+
+def packed_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A binary column whose cells hold the numbers between two offsets. Spark moves these without looking inside."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked_cells(cells: pa.Array | pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
+    """The numbers in each of the `packed_cells`."""
+    return [np.frombuffer(cell, dtype) for cell in cells.to_pylist()]

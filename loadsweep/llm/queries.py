@@ -11,7 +11,19 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsweep.llm import bpe, html_text, language_id, language_model, mixing, neighbours, quality, simhash, url_filter
+from loadsweep.llm import (
+    bpe,
+    html_text,
+    language_id,
+    language_model,
+    lexical_search,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    url_filter,
+)
+from loadsweep.llm.inverted_index import TERM, InvertedIndex
 from loadsweep.llm.pii.detection import find_personal_data
 from loadsweep.llm.pii.examples import planted_examples
 from loadsweep.llm.pii.patterns import PATTERN_KINDS
@@ -21,6 +33,7 @@ from loadsweep.session import materialize, tune
 
 NEIGHBOURS = 20
 QUERY_EVERY = 20
+SEARCH_RESULTS = 20
 TRAINING_MIX = mixing.Mix(mixing.cyclic_weights([5, 2, 1]), budget=1.0, max_epochs=3.0)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
@@ -47,6 +60,27 @@ LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.p
 QUALIFY row_number() OVER (PARTITION BY p.page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
 
+# What `benchmark_matches` returns, in DuckDB SQL that joins every term of every item to every document that has it.
+_TERMS_SQL = f"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '{TERM}')) AS term"""
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS (SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERMS_SQL} FROM documents) GROUP BY ALL),
+totals AS (SELECT count(DISTINCT doc_id) AS docs, sum(tf) AS terms FROM counts),
+weighted AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln((2 * docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS w,
+        75 + 25 * sum(tf) OVER (PARTITION BY doc_id) * docs // terms AS m
+    FROM counts, totals),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS_SQL} FROM benchmark) JOIN weighted USING (term)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= {SEARCH_RESULTS}
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `NAME.parquet` of a data folder."""
@@ -144,3 +178,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     network = language_id.train_language_network(documents.where("NOT held_out"))
     predicted = language_id.identify_languages(documents, network)
     return predicted.selectExpr("doc_id", "held_out", "language.lang AS lang_pred", "language.score")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the twenty documents that match its words best, in which to look for leaks."""
+    index = InvertedIndex.build(read_table(spark, data_dir, "documents"))
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), SEARCH_RESULTS)

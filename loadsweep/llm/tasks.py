@@ -26,13 +26,18 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), limit)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep their batches small unless the session's owner has sized them."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, batch_bytes: int
 ) -> Column:
     """The column that `function` computes from `readable` texts, of which it gets `batch_bytes` at a time."""
-    ship_library(spark)
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+    prepare_workers(spark)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

@@ -34,6 +34,7 @@ def test_the_loss_is_fatal_to_what_only_executors_hold(spark):
         queries.source_mix,
         queries.quality_verdicts,
         queries.language_model_scores,
+        queries.benchmark_matches,
     ],
 )
 def test_lost_work_is_redone_with_the_same_result(spark, tiny_data_dir, query):
