@@ -34,7 +34,7 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str | Column], /, **aggregates: str) -> DataFrame:
     """Group by the columns `keys` and compute the named aggregates."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 

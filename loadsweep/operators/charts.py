@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import client_props
-from loadsweep.operators.ordering import number_rows
+from loadsweep.operators.ordering import nested_ranks, number_rows
 from loadsweep.session import materialize
 
 LATENCY_METRICS = ("latency_ms_p50_mean", "latency_ms_p99_mean")
@@ -95,15 +95,13 @@ def points(configs: DataFrame, keys: Sequence[str], metrics: Sequence[str] = REP
 
 
 def grid_places(configs: DataFrame, layout: ChartLayout, per: Sequence[str] = ()) -> DataFrame:
-    """Every series with its grid row, its column in that row and its colour in that chart, in one grid `per` value.
+    """Every series with its grid row, its column in that row and its colour in that chart, in one grid `per` value."""
+    return _places(configs.select(*per, *layout.series_keys).distinct(), layout, per)
 
-    `configs` is read three times, so it should be stored or checkpointed.
-    """
-    row, cell = [*per, *layout.row_keys], [*per, *layout.cell_keys]
-    colors = number_rows(configs.select(*cell, *layout.color_keys).distinct(), cell, layout.color_keys, "color_no")
-    columns = number_rows(configs.select(*cell).distinct(), row, layout.column_keys, "column_no")
-    rows = number_rows(configs.select(*row).distinct(), per, layout.row_keys, "row_no")
-    return look_up(colors, look_up(columns, rows, row), cell).selectExpr(
+
+def _places(all_series: DataFrame, layout: ChartLayout, per: Sequence[str] = ()) -> DataFrame:
+    levels = {"row_no": layout.row_keys, "column_no": layout.column_keys, "color_no": layout.color_keys}
+    return nested_ranks(all_series, per, levels).selectExpr(
         *per,
         *layout.series_keys,
         "int(row_no - 1) AS row_index",
@@ -116,7 +114,7 @@ def facets(configs: DataFrame, layout: ChartLayout = DEFAULT_LAYOUT) -> DataFram
     """The `grid_places` of every series, and the size of the grid."""
     all_series = materialize(_with_settings(configs).select(*layout.series_keys).distinct())
     sizes = {"num_rows": layout.row_keys, "num_columns": layout.column_keys}
-    return grid_places(all_series, layout).withColumns(
+    return _places(all_series, layout).withColumns(
         {name: all_series.select(*keys).distinct().selectExpr("count(*)").scalar() for name, keys in sizes.items()}
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions.clock import period_no
@@ -11,7 +12,7 @@ SLOTS = 4096
 
 
 def join_intervals(
-    points: DataFrame, intervals: DataFrame, key: str, start: str, end: str, bucket_seconds: int
+    points: DataFrame, intervals: DataFrame, key: str, start: str, end: str, bucket_seconds: int, how: str = "inner"
 ) -> DataFrame:
     """Pair each point with the intervals of the same `key` for which `start <= ts < end`.
 
@@ -19,14 +20,13 @@ def join_intervals(
     one task. Time buckets are made part of the join key instead, which spreads such a key over
     the cluster. Buckets wrap around after `SLOTS`, so that no interval is copied more often than
     that, however long it is. Choose `bucket_seconds` near the usual length of an interval.
+    With `how` as `left`, points that lie in no interval stay.
     """
     first, last = period_no(start, bucket_seconds), period_no(end, bucket_seconds)
     buckets = intervals.where(f"{start} < {end}").selectExpr(
         "*", f"explode(sequence({first}, least({last}, {first} + {SLOTS - 1}))) AS _slot"
     )
-    return (
-        derive(points, _slot=f"pmod({period_no('ts', bucket_seconds)}, {SLOTS})")
-        .join(derive(buckets, _slot=f"pmod(_slot, {SLOTS})"), [key, "_slot"])
-        .where(f"ts >= {start} AND ts < {end}")
-        .drop("_slot")
-    )
+    slotted = derive(points, _slot=f"pmod({period_no('ts', bucket_seconds)}, {SLOTS})")
+    spans = derive(buckets, _span_slot=f"pmod(_slot, {SLOTS})").drop("_slot").withColumnRenamed(key, "_span_key")
+    lies_within = F.expr(f"{key} = _span_key AND _slot = _span_slot AND ts >= {start} AND ts < {end}")
+    return slotted.join(spans, lies_within, how).drop("_slot", "_span_slot", "_span_key")

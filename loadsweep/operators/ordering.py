@@ -1,4 +1,4 @@
-"""Row numbers and predecessors within groups that may be too large for one task.
+"""Row numbers, ranks, predecessors and running totals within groups that may be too large for one task.
 
 A window function sends each group to a single task, which is right only where groups are bounded. Here a group is
 cut into *blocks* that follow its order. Blocks are handled independently, and only one small row per block is needed
@@ -7,12 +7,13 @@ to carry counts or values across their borders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsweep.frames import look_up, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.session import materialize
 
 
@@ -29,7 +30,7 @@ def number_in_blocks(rows: DataFrame, group: Sequence[str], block: str, order: S
     return rows.withColumn(name, F.col("rows_before") + F.row_number().over(in_block))
 
 
-def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def cut_into_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Rows with a `_block`: one of the ranges into which Spark would cut them for a sort."""
     # Range borders come from a sample, so they are frozen before two readers rely on them.
     return materialize(rows.repartitionByRange(*group, *order).withColumn("_block", F.spark_partition_id()))
@@ -37,7 +38,7 @@ def _cut_into_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in ascending `order`, nulls first, for groups of any size."""
-    blocks = _cut_into_blocks(rows, group, order)
+    blocks = cut_into_blocks(rows, group, order)
     offsets = block_offsets(blocks, group, "_block").select(*group, "_block", "rows_before")
     placed = look_up(blocks, offsets, [*group, "_block"])
     return number_in_blocks(placed, group, "_block", order, name).drop("_block", "rows_before")
@@ -49,7 +50,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
     `order` must be unique within a group. A group's first row gets null.
     """
     values = F.struct(*columns)
-    blocks = _cut_into_blocks(rows, group, order)
+    blocks = cut_into_blocks(rows, group, order)
     carried = (
         blocks.groupBy(*group, "_block")
         .agg(F.max_by(values, F.struct(*order)).alias("_carried"))
@@ -58,3 +59,49 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
     in_block = F.lag(values).over(Window.partitionBy(*group, "_block").orderBy(*order))
     linked = look_up(blocks, carried, [*group, "_block"])
     return linked.withColumn("previous", F.coalesce(in_block, "_carried")).drop("_block", "_carried")
+
+
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """Add `NAME_so_far` for each of the `columns`, which hold no nulls: its sum up to and including the row.
+
+    `order` must be unique within a group, which may be of any size.
+    """
+    blocks = cut_into_blocks(rows, group, order)
+    earlier = Window.partitionBy(*group).orderBy("_block")
+    before = F.struct(*((F.sum(name).over(earlier) - F.col(name)).alias(name) for name in columns))
+    sums = summarize(blocks, [*group, "_block"], **{name: f"sum({name})" for name in columns})
+    placed = look_up(blocks, sums.select(*group, "_block", before.alias("_before")), [*group, "_block"])
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    totals = {f"{name}_so_far": F.col("_before")[name] + F.sum(name).over(in_block) for name in columns}
+    return placed.withColumns(totals).drop("_block", "_before")
+
+
+def nested_ranks(rows: DataFrame, group: Sequence[str], levels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add for each level the dense rank, from 1, of its keys among the rows that agree in `group` and all earlier keys.
+
+    One ordering serves all levels. Only the rows that continue what the block before ended with need an offset.
+    """
+    keys = list(dict.fromkeys([*group, *(key for level in levels.values() for key in level)]))
+    blocks = cut_into_blocks(rows, [], keys).repartition("_block")
+    scopes = list(accumulate(levels.values(), lambda outer, level: [*outer, *level], initial=list(group)))
+    for (name, level), scope in zip(levels.items(), scopes):
+        in_block = Window.partitionBy("_block", *scope).orderBy(*level or ["_block"])
+        blocks = blocks.withColumn(name, F.dense_rank().over(in_block).cast("bigint"))
+
+    def agree(columns: Sequence[str], one: str, other: str) -> str:
+        return " AND ".join(["true", *(f"{one}{column} <=> {other}{column}" for column in columns)])
+
+    row = f"struct({', '.join([*keys, *levels])})"
+    ends = summarize(blocks, ["_block"], _first=f"min({row})", _last=f"max({row})")
+    ends = derive(ends, _before="lag(_last) OVER (ORDER BY _block)")
+    offsets, ranks = {}, {}
+    for (name, level), scope in zip(levels.items(), scopes):
+        carried = f"_before.{name} - int({agree(level, '_before.', '_first.')})"
+        continued = F.expr(f"IF(_before IS NOT NULL AND {agree(scope, '_before.', '_first.')}, {carried}, 0)")
+        same_scope = Window.partitionBy(*(f"_first.{key}" for key in scope)).orderBy("_block")
+        offsets[f"_{name}"] = F.sum(continued).over(same_scope)
+        ranks[name] = f"{name} + IF({agree(scope, '', '_first.')}, _{name}, 0)"
+    placed = blocks.join(ends.withColumns(offsets), "_block")
+    return derive(placed, **ranks).select(*rows.columns, *levels)

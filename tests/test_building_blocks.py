@@ -1,13 +1,18 @@
-"""The skew-proof joins, numbering and expansion give what the naive way gives."""
+"""The skew-proof joins, numbering, selection and expansion give what the naive way gives."""
 
 import random
+from fractions import Fraction
+from math import ceil
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadsweep.frames import RANGE_CHUNK, explode_range
+from loadsweep.operators.as_of import join_as_of
 from loadsweep.operators.intervals import SLOTS, join_intervals
-from loadsweep.operators.ordering import number_rows, with_previous
+from loadsweep.operators.ordering import nested_ranks, number_rows, with_previous, with_running_totals
+from loadsweep.operators.quantiles import weighted_quantiles
+from loadsweep.operators.subtotals import summarize_sets
 from tests.builders import at, frame
 from tests.support import assert_same_rows, tuples
 
@@ -32,11 +37,106 @@ def test_number_rows_without_a_group(skewed):
     assert number_rows(skewed, [], ["id"], "n").where("n = id + 1").count() == 3000
 
 
+@pytest.mark.parametrize("group", [["g"], []])
+def test_nested_ranks_match_a_window_per_level(skewed, group):
+    rows = skewed.selectExpr("*", "nullif(id % 3, 1) AS a", "id % 40 AS b")
+    scope = ", ".join([*group, "0"])
+    expected = rows.selectExpr(
+        "*",
+        f"bigint(dense_rank() OVER (PARTITION BY {scope} ORDER BY a)) AS outer_no",
+        "1L AS only_no",
+        f"bigint(dense_rank() OVER (PARTITION BY {scope}, a ORDER BY b, x)) AS inner_no",
+    )
+    assert_same_rows(nested_ranks(rows, group, {"outer_no": ["a"], "only_no": [], "inner_no": ["b", "x"]}), expected)
+
+
 def test_with_previous_matches_a_window(skewed):
     linked = with_previous(skewed, ["g"], ["x", "id"], ["id"]).selectExpr("id", "previous.id AS before")
     assert_same_rows(linked, skewed.selectExpr("id", "lag(id) OVER (PARTITION BY g ORDER BY x, id) AS before"))
 
 
+def test_running_totals_match_a_window(skewed):
+    rows = skewed.selectExpr("*", "id % 5 - 2 AS step")
+    expected = rows.selectExpr("*", "sum(step) OVER (PARTITION BY g ORDER BY x, id) AS step_so_far")
+    assert_same_rows(with_running_totals(rows, ["g"], ["x", "id"], ["step"]), expected)
+
+
+@pytest.mark.parametrize("group", [["g"], []])
+def test_weighted_quantiles_match_sorting_every_copy(skewed, group):
+    rows = skewed.selectExpr("g", "IF(id % 97 = 0, NULL, hash(id) % 400) AS v", "nullif(id % 9 - 2, 3) AS w")
+    shares = {f"q{n}": share for n, share in enumerate([0, 0.001, 0.07, 0.5, 0.999, 1])}
+    copies = {}
+    for row in rows.where("v IS NOT NULL AND w > 0").collect():
+        copies.setdefault(tuple(row[key] for key in group), []).extend([row.v] * row.w)
+
+    def quantiles(values):
+        return (sorted(values)[max(0, ceil(Fraction(str(q)) * len(values)) - 1)] for q in shares.values())
+
+    expected = {(*key, len(values), *quantiles(values)) for key, values in copies.items()}
+    assert set(tuples(weighted_quantiles(rows, group, "v", "w", shares), "*")) == expected
+
+
+def test_quantile_ranks_are_exact_beyond_the_precision_of_doubles(spark):
+    def quantile(weights, share):
+        rows = frame(spark, "v string, w bigint", list(zip("abc", weights)))
+        return tuples(weighted_quantiles(rows, [], "v", "w", {"q": share}), "q")
+
+    assert quantile([7, 93], 0.07) == [("a",)]
+    assert quantile([2**63 - 2, 1, 2**63 - 1], 0.5) == [("b",)]
+    assert quantile([], 0.5) == []
+    with pytest.raises(ValueError, match="share"):
+        quantile([1], 50)
+
+
+@pytest.mark.parametrize("tolerance", [None, 0, 45])
+def test_the_as_of_join_matches_searching_all_samples(skewed, tolerance):
+    rng, keys = random.Random(2), ["hot"] * 6 + ["cold", None]
+    rows = [(n, rng.choice([*keys, "unknown"]), at(rng.randrange(-50, 2000))) for n in range(300)] + [(-1, "hot", None)]
+    samples = [(rng.choice(keys), n % 3, at(rng.randrange(0, 1500, 5)), rng.randrange(3)) for n in range(500)]
+
+    def latest(key, broker, ts):
+        ages = [((ts - when).total_seconds(), v, when) for k, b, when, v in samples if key and (k, b) == (key, broker)]
+        return min((age for age in ages if 0 <= age[0] <= (1e9 if tolerance is None else tolerance)), default=None)
+
+    expected = []
+    for n, key, ts in rows:
+        found = [(n, broker, *match[1:]) for broker in range(3) if ts and (match := latest(key, broker, ts))]
+        expected += found or [(n, None, None, None)]
+    left = frame(skewed.sparkSession, "n int, key string, ts timestamp", rows)
+    twice = [*samples, ("hot", 0, None, 0)] * 2
+    right = frame(skewed.sparkSession, "key string, broker int, ts timestamp, v int", twice)
+    joined = join_as_of(left, right, "key", ["broker"], tolerance)
+    assert tuples(joined, "n", "broker", "v", "sample_ts") == sorted(expected, key=lambda row: row[:2])
+    with pytest.raises(ValueError, match="both sides"):
+        join_as_of(right, right, "key")
+
+
+def test_the_as_of_join_spreads_a_single_key_over_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(40_000, numPartitions=1).selectExpr("'hot' AS key", "timestamp_seconds(id) AS ts")
+    joined = join_as_of(rows, rows.where("unix_seconds(ts) % 30 = 0"), "key", tolerance_seconds=300)
+    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_000 and max(sizes) < 8_000
+
+
+def test_subtotals_are_told_from_null_keys_in_one_scan(spark, capsys):
+    rows = frame(spark, "a string, b int", [("x", 1), ("x", None), (None, None), (None, None)])
+    totals = summarize_sets(rows, [["a", "b"], ["b", "a"], ["b"], []], n="count(*)")
+    assert tuples(totals, "*") == [
+        ([], None, None, 4),
+        (["a", "b"], None, None, 2),
+        (["a", "b"], "x", None, 1),
+        (["a", "b"], "x", 1, 1),
+        (["b"], None, None, 3),
+        (["b"], None, 1, 1),
+    ]
+    totals.explain()
+    assert capsys.readouterr().out.count("Scan") == 1
+    assert summarize_sets(rows.limit(0), [["a"], []], n="count(*)").isEmpty()
+
+
 def test_join_intervals_matches_comparing_every_pair(spark):
     rng = random.Random(1)
     horizon = 3 * SLOTS
