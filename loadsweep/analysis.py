@@ -8,10 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.operators import (
+    broker_state,
     brokers,
     configurations,
     control_loop,
     depletion,
+    exact_latency,
     execution_logs,
     executions,
     facts,
@@ -53,6 +55,13 @@ class Analysis:
         """A new analysis of the same inputs, as they are now."""
         return Analysis(self.tables.reopened(), self.as_of)
 
+    def narrowed(self, condition: str) -> Analysis:
+        """The analysis of just the executions whose `details` meet a SQL condition, and of their jobs."""
+        chosen = self.details.where(condition).select("execution_id")
+        names = [name for name in ("executions", "execution_updates", "test_jobs") if name in self.tables]
+        kept = {name: self.tables[name].join(chosen, "execution_id", "left_semi") for name in names}
+        return Analysis(self.tables.reopened(**kept), self.as_of)
+
     def keep(self, *names: str) -> None:
         """Compute the named tables now, once, for everything that is built on them afterwards."""
         for name in names:
@@ -103,6 +112,8 @@ class Analysis:
     def worker_lines(self) -> DataFrame:
         """The parsed commands, summaries and consumer metrics of each execution."""
         log_lines = self.tables["log_lines"]
+        if self.tables.archive:
+            log_lines = self.tables.archive.during(self.details, "start_ts", "end_ts")
         if self.tables.execution_ids is not None:
             log_lines = execution_logs.near_executions(log_lines, self.details)
         return workers.worker_lines(workers.parse_lines(log_lines), self.details)
@@ -127,13 +138,19 @@ class Analysis:
         """Producer statistics per configuration."""
         return configurations.producer_config_stats(self.producers)
 
+    @cached_property
+    def producer_lines(self) -> DataFrame:
+        """At least the log lines of the tests' producers; fewer others are read if the tests are a chosen few."""
+        archive, log_lines = self.tables.archive, self.tables["log_lines"]
+        if not archive and self.tables.execution_ids is None:
+            return log_lines
+        streams = job_results.producer_streams(self.tables["test_jobs"], self.tables["job_attempts"])
+        return job_results.lines_of(archive.around_streams(streams) if archive else log_lines, streams)
+
     @cached_property
     def measured_tests(self) -> DataFrame:
         """Every submitted test with the totals of its producers."""
-        jobs, attempts, log_lines = (self.tables[name] for name in ("test_jobs", "job_attempts", "log_lines"))
-        if self.tables.execution_ids is not None:
-            log_lines = job_results.lines_of(log_lines, job_results.producer_streams(jobs, attempts))
-        return job_results.measured_tests(jobs, attempts, log_lines)
+        return job_results.measured_tests(self.tables["test_jobs"], self.tables["job_attempts"], self.producer_lines)
 
     @cached_property
     def decided_tests(self) -> DataFrame:
@@ -150,6 +167,24 @@ class Analysis:
         """Plan, cluster and results of every finished test."""
         return facts.load_test_facts(self.measured_tests, self.specs_with_clusters)
 
+    @cached_property
+    def latency_histograms(self) -> DataFrame:
+        """How many records of each producer had each latency."""
+        return exact_latency.histograms(self.tables["record_latencies"])
+
+    @cached_property
+    def reported_latencies(self) -> DataFrame:
+        """The percentiles that the producers of tests with histograms reported."""
+        jobs, attempts = self.tables["test_jobs"], self.tables["job_attempts"]
+        return exact_latency.reported_sums(self.latency_histograms, jobs, attempts, self.producer_lines)
+
+    def progress_with_brokers(self, max_age_seconds: float = broker_state.MAX_SAMPLE_AGE_SECONDS) -> DataFrame:
+        """Every progress line with the state of its cluster's brokers."""
+        jobs, attempts, samples = (self.tables[name] for name in ("test_jobs", "job_attempts", "broker_metrics"))
+        return broker_state.progress_with_brokers(
+            jobs, attempts, self.cluster_names, self.producer_lines, samples, max_age_seconds
+        )
+
     @cached_property
     def broker_load(self) -> DataFrame:
         """What the brokers reported during each test."""

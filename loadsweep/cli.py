@@ -6,7 +6,6 @@ import argparse
 import inspect
 import json
 import logging
-import time
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -14,27 +13,34 @@ from pyspark.sql import SparkSession
 
 from loadsweep.analysis import HISTORY_ORIGINS, Analysis
 from loadsweep.jobs import archives, grid, local_runs, operations, sweeps
+from loadsweep.operators.bursts import GAP_SECONDS
 from loadsweep.operators.charts import ChartLayout
 from loadsweep.operators.configurations import PARAMETERS
 from loadsweep.operators.worker_files import PICKS
 from loadsweep.queries import QUERIES
 from loadsweep.session import build_session
 from loadsweep.sources.folders import read_spec_files
+from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.output import Output
 from loadsweep.sources.tables import Tables
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
+from loadsweep.streaming.load_latency import LoadAndLatency
 from loadsweep.streaming.log_ingest import LogIngest
+from loadsweep.streaming.overdue import OverdueTests
 from loadsweep.streaming.results_folder import ResultsFolder
-from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
+from loadsweep.streaming.workers import ErrorBursts, LocalResults, ProducerStats, ScrubCounters
 
 LIVE_TABLES = {
     "log-ingest": LogIngest,
     "scrub-counters": ScrubCounters,
+    "error-bursts": ErrorBursts,
+    "load-and-latency": LoadAndLatency,
     "cluster-throughput": ClusterThroughput,
     "broker-skew-alerts": BrokerSkewAlerts,
     "depletions": DepletionWatch,
     "completed-tests": CompletedTests,
+    "overdue-tests": OverdueTests,
     "saturation-alerts": SaturationAlerts,
     "local-results": LocalResults,
     "producer-stats": ProducerStats,
@@ -59,6 +65,7 @@ def watch(
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
     as_of: datetime | None = None,
+    gap_seconds: int = GAP_SECONDS,
 ) -> None:
     """Keep a live table current, resuming where it last stopped.
 
@@ -69,12 +76,13 @@ def watch(
         raise ValueError("only local-results can follow a results folder")
     if results_dir:
         table = ResultsFolder(analysis, f"{folder}-folder", results_dir)
+    elif LIVE_TABLES[live_table] is ErrorBursts:
+        table = ErrorBursts(analysis, folder, gap_seconds)
     else:
         table = LIVE_TABLES[live_table](analysis, folder)
     table.catch_up(files_per_batch, end_of_feed).show(truncate=60)
-    while interval:
-        time.sleep(interval)
-        table.catch_up(files_per_batch, end_of_feed)
+    if interval:
+        table.keep_up(interval, files_per_batch)
 
 
 def list_queries() -> None:
@@ -90,6 +98,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "report-sweeps": sweeps.report_sweeps,
     "report-grid": grid.report_grid,
     "study-tests": sweeps.study_tests,
+    "study-latency": sweeps.study_latency,
+    "propose-sweeps": sweeps.propose_sweeps,
     "save-details": sweeps.save_details,
     "refresh-executions": sweeps.refresh_executions,
     "refresh-producers": sweeps.refresh_producers,
@@ -100,6 +110,8 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "report-campaigns": archives.report_campaign_folders,
     "load-history": archives.load_history,
     "archive-logs": operations.archive_logs,
+    "bundle-logs": operations.bundle_logs,
+    "expire-logs": operations.expire_logs,
     "scrub-output": operations.scrub_output,
     "build-dashboards": operations.build_dashboards,
     "watch": watch,
@@ -126,7 +138,7 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "data_dir": ("--data", {"help": "folder of the input tables"}),
     "results_dir": ("--results", {"help": "folder of the files to read, subfolders included"}),
     "output_dir": ("--output", {"help": "folder under which the results are written"}),
-    "as_of": ("--as-of", {"type": _instant, "help": "when running sweeps are taken to end, if not now; ISO 8601"}),
+    "as_of": ("--as-of", {"type": _instant, "help": "the time to take for the present, in ISO 8601"}),
     "ignored": (
         "--ignore",
         {"nargs": "*", "choices": PARAMETERS, "metavar": "PARAMETER", "help": "do not group by these"},
@@ -146,6 +158,13 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "baseline_mb": ("--baseline-mb", {"type": float, "help": "throughput expected of the smallest flavor"}),
     "origins": ("--origins", {"nargs": "+", "choices": HISTORY_ORIGINS}),
     "marker_interval": ("--marker-interval", {"type": int, "help": "timeout lines per progress marker"}),
+    "chosen": ("--chosen", {"help": "SQL condition on the details of the executions to bundle"}),
+    "test_days": ("--test-days", {"type": int, "help": "how long log groups of stacks keep their lines"}),
+    "other_days": ("--other-days", {"type": int, "help": "how long all other log groups keep theirs"}),
+    "steps": ("--steps", {"type": int, "help": "throughputs per new spec"}),
+    "pooled_by": ("--pooled-by", {"nargs": "+", "metavar": "COLUMN", "help": "columns of the test facts"}),
+    "max_age_seconds": ("--max-age", {"type": float, "metavar": "SECONDS", "help": "oldest broker sample to take"}),
+    "gap_seconds": ("--gap", {"type": int, "metavar": "SECONDS", "help": "longest pause within a burst of errors"}),
     "interval": ("--interval", {"type": float, "metavar": "SECONDS", "help": "keep running, and poll this often"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
     "end_of_feed": (
@@ -165,14 +184,21 @@ def _add_table_arguments(parser: argparse.ArgumentParser, command: str) -> None:
     if command.startswith("plan-"):
         source.add_argument("--specs", dest="specs_dir", help="folder of JSON spec files")
     parser.add_argument("--executions", nargs="+", type=int, metavar="ID", help="look at these executions only")
+    if command != "watch":
+        parser.add_argument("--where", help="look only at the executions whose details meet this SQL condition")
+        parser.add_argument("--archive", help="take the log lines from this archive, opening only the days needed")
 
 
 def _tables(spark: SparkSession, arguments: dict) -> Tables:
     """Take the arguments that name the inputs out of `arguments`, and open the inputs."""
-    execution_ids = arguments.pop("executions", None)
+    execution_ids, condition, archive_dir = (arguments.pop(name, None) for name in ("executions", "where", "archive"))
     if "specs_dir" in arguments:
         return read_spec_files(spark, arguments.pop("specs_dir"))
-    return Tables(spark, arguments.pop("data_dir", None), execution_ids)
+    archive = LogArchive(spark, archive_dir) if archive_dir else None
+    if archive and not archive.version:
+        raise FileNotFoundError(f"there is no log archive in {archive_dir}")
+    tables = Tables(spark, arguments.pop("data_dir", None), execution_ids, archive)
+    return Analysis(tables, arguments.get("as_of")).narrowed(condition).tables if condition else tables
 
 
 def build_parser() -> argparse.ArgumentParser:

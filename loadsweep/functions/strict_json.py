@@ -69,6 +69,19 @@ def resolved(value: str, pieces: str) -> str:
     return f"transform(array({value}), own -> coalesce(try_parse_json({piece_at('own', pieces)}), own))[0]"
 
 
+def with_pieces(text: str, pieces: str) -> str:
+    """JSON text that was printed from the outermost of the `pieces`, with all that was cut out put back."""
+    inner = f"reverse(transform(slice({pieces}, 1, size({pieces}) - 1), (piece, n) -> struct(piece, n)))"
+    reference = f"""concat('{{"{_PIECE_KEY}":', cut.n, '}}')"""
+    return f"aggregate({inner}, {text}, (whole, cut) -> replace(whole, {reference}, cut.piece))"
+
+
+def object_text(keys: str, member: str) -> str:
+    """The text of an object with these keys in this order; `member` gives JSON text for each `key` and `key_no`."""
+    members = f"transform({keys}, (key, key_no) -> concat(to_json(cast(key AS variant)), ':', {member}))"
+    return f"concat('{{', array_join({members}, ','), '}}')"
+
+
 def field(value: str, path: str, sql_type: str = "variant") -> str:
     """The member at a dotted `path`; null if absent. As a variant, a JSON null is not SQL null."""
     return f"try_variant_get({value}, '$.{path}', '{sql_type}')"

@@ -2,17 +2,83 @@
 
 from __future__ import annotations
 
-from loadsweep.operators import brokers, console, log_store
+import logging
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame
+
+from loadsweep.analysis import Analysis
+from loadsweep.operators import brokers, bursts, console, load_latency, log_store, post_mortem, retention
+from loadsweep.session import materialize
+from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.output import Output
 from loadsweep.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
+
+def store_lines(tables: Tables, path: str) -> LogArchive:
+    """Make all distinct log lines the content of the archive at `path`."""
+    archive = LogArchive(tables.spark, path)
+    archive.write(log_store.distinct_lines(tables["log_lines"]), replacing=archive.folders)
+    return archive
+
+
+def archive_logs(tables: Tables, output_dir: str, gap_seconds: int = bursts.GAP_SECONDS) -> None:
+    """Preserve all distinct log lines by day in reading order, with lists of their streams, topics and error bursts.
+
+    Other jobs take the folder `lines` as their --archive.
+    """
+    output = Output(output_dir)
+    lines = store_lines(tables, output.path("lines")).read()
+    output.table("stream_index", log_store.stream_index(lines))
+    output.table("topics", log_store.used_topics(lines))
+    output.table("error_bursts", bursts.error_bursts(lines, gap_seconds))
+
 
-def archive_logs(tables: Tables, output_dir: str) -> None:
-    """Preserve all distinct log lines in reading order, with an index of the streams and a list of topics."""
+def bundle_logs(
+    tables: Tables, output_dir: str, chosen: str = post_mortem.BROKE_OFF, as_of: datetime | None = None
+) -> DataFrame:
+    """Bundle the complete raw logs of the sweeps that broke off, and write and return their sizes per day.
+
+    `chosen` may be any SQL condition on the execution details. Only those executions' days of the archive are
+    read. Without an archive, one is first made in the output folder.
+    """
     output = Output(output_dir)
-    archive = output.table("lines", log_store.in_reading_order(tables["log_lines"]))
-    output.table("stream_index", log_store.stream_index(archive))
-    output.table("topics", log_store.used_topics(archive))
+    archive = tables.archive or store_lines(tables, output.path("lines"))
+    details = materialize(Analysis(tables, as_of).details.where(chosen))
+    bundled = output.table("bundles", post_mortem.bundles(archive, details))
+    days = post_mortem.bundle_days(bundled, details, tables["test_jobs"], tables["job_attempts"])
+    return output.table("bundle_days", days)
+
+
+def expire_logs(
+    tables: Tables,
+    output_dir: str,
+    as_of: datetime | None = None,
+    test_days: int = retention.TEST_OUTPUT_DAYS,
+    other_days: int = retention.OTHER_DAYS,
+) -> DataFrame:
+    """Delete the lines that are past their retention from an archive, merge its small files, and report per group.
+
+    Log groups that a stack names keep their lines for `test_days`, all others for `other_days`. Only days that lose
+    some lines or lie in several folders are rewritten, and all changes take effect in one atomic step. No file is
+    removed: `superseded_folders` lists those that the archive has stopped using, for its owner to expire.
+    """
+    archive, output = tables.archive, Output(output_dir)
+    if not archive or not archive.version:
+        raise ValueError("name an existing archive to expire lines from")
+    rule = retention.Retention.of(tables["stacks"], as_of or datetime.now(timezone.utc), test_days, other_days)
+    tallies = materialize(rule.tally(archive.read()))
+    report = output.table("retention", retention.report(tallies))
+    keeps_lines = retention.affected_days(tallies)
+    if stale := {*archive.folders_of(keeps_lines), *archive.fragments()}:
+        rewritten = archive.read(sorted(folder for folder in stale if keeps_lines.get(folder.day, True)))
+        archive.write(rule.judge(rewritten).where("NOT is_expired"), replacing=stale)
+    if superseded := archive.superseded_folders():
+        logger.warning("%d folders can be expired, listed in %s", len(superseded), output.path("superseded_folders"))
+    output.text("superseded_folders", tables.spark.createDataFrame(zip(superseded), "folder string"), "folder")
+    return report
 
 
 def scrub_output(tables: Tables, output_dir: str, marker_interval: int = console.MARKER_INTERVAL) -> None:
@@ -24,9 +90,14 @@ def scrub_output(tables: Tables, output_dir: str, marker_interval: int = console
 
 
 def build_dashboards(tables: Tables, output_dir: str) -> None:
-    """Write the per-minute series of clusters and brokers, the episodes of uneven load, and usual ranges."""
+    """Write the per-minute series of clusters and brokers, the episodes of uneven load, and usual ranges.
+
+    Where there are logs and stacks, each cluster's load is also set beside its latency in sliding windows.
+    """
     output, samples = Output(output_dir), tables["broker_metrics"]
     output.table("cluster_series", brokers.cluster_dashboard(samples))
     output.table("broker_series", brokers.broker_dashboard(samples))
     output.table("skew_episodes", brokers.skew_episodes(samples))
     output.table("metric_quantiles", brokers.metric_quantiles(samples))
+    if "stacks" in tables and (tables.archive or "log_lines" in tables):
+        output.table("load_and_latency", load_latency.load_and_latency(samples, tables["log_lines"], tables["stacks"]))

@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame
 from loadsweep.analysis import Analysis
 from loadsweep.operators import (
     bottlenecks,
+    broker_state,
     charts,
     configurations,
     control_loop,
     depletion,
+    exact_latency,
     executions,
     facts,
     failures,
     job_results,
     models,
     parameters,
+    resource_usage,
+    subtotals,
     workers,
 )
 from loadsweep.operators.configurations import Condition
-from loadsweep.plans import specs, sweep
+from loadsweep.plans import follow_ups, specs, sweep
 from loadsweep.session import materialize
 from loadsweep.sources.output import Output
 from loadsweep.sources.stored import KeyedTable
@@ -102,7 +106,7 @@ def report_sweeps(
 
 
 def track_sweeps(tables: Tables, output_dir: str) -> None:
-    """Write each test's result and decision, each sweep's progress, where it must restart, and what failed.
+    """Write each test's result and decision, each sweep's progress and cost, where it must restart, and what failed.
 
     Tests whose logs have not all arrived are incomplete; a later run fills them in.
     """
@@ -118,6 +122,8 @@ def track_sweeps(tables: Tables, output_dir: str) -> None:
     output.table("resume_points", control_loop.resume_points(progress))
     inputs = (tables[name] for name in ("test_jobs", "job_attempts", "executions", "log_lines"))
     output.set_aside("failed_tests", failures.report(*inputs), by="role")
+    usage = resource_usage.sweep_usage(tables["executions"], tables["test_jobs"], tables["job_attempts"])
+    output.table("resource_usage", usage)
 
 
 def track_depletions(tables: Tables, output_dir: str) -> None:
@@ -137,6 +143,8 @@ def study_tests(tables: Tables, output_dir: str, targets_mb: Sequence[int] = fac
     output.table("sustainable_throughput", facts.sustainable_throughput(tests))
     output.table("broker_size_scaling", facts.broker_size_scaling(tests))
     output.table("cluster_sizing", facts.cluster_sizing(tests, targets_mb))
+    output.table("saturation_rollup", subtotals.saturation_rollup(tests))
+    output.table("saturation_factors", subtotals.saturation_factors(tests))
     output.table("setting_effects", facts.setting_effects(tests))
     output.table("regressions", facts.regressions(tests))
     output.table("latency_curves", models.latency_curves(tests))
@@ -145,6 +153,44 @@ def study_tests(tables: Tables, output_dir: str, targets_mb: Sequence[int] = fac
     output.table("pending_forecast", models.forecast_pending(tests, analysis.progress, analysis.clusters))
 
 
+def study_latency(
+    tables: Tables,
+    output_dir: str,
+    pooled_by: Sequence[str] = subtotals.CLUSTER_HIERARCHY,
+    max_age_seconds: float = broker_state.MAX_SAMPLE_AGE_SECONDS,
+) -> None:
+    """Write exact latency percentiles from the raw histograms, and each progress line with its brokers' state.
+
+    Percentiles are given per test, overall, and for the unsaturated tests by any columns of the test facts.
+    """
+    analysis, output = Analysis(tables), Output(output_dir)
+    analysis.keep("reported_latencies")
+    latencies = analysis.latency_histograms, analysis.reported_latencies
+    output.table("test_percentiles", exact_latency.per_test(*latencies))
+    sustained = analysis.facts.where("NOT saturated")
+    output.table("pooled_percentiles", exact_latency.per_group(*latencies, sustained, pooled_by))
+    output.table("progress_broker_state", analysis.progress_with_brokers(max_age_seconds))
+
+
+def propose_sweeps(tables: Tables, output_dir: str, steps: int = follow_ups.STEPS) -> DataFrame:
+    """Write a spec that narrows down or reaches for the limit of each throughput series, and return their table.
+
+    The folder `specs` gets one document per series, which `plan-sweeps --specs` reads. Each is checked first, and
+    one that could not be planned is listed in `rejected_specs` instead.
+    """
+    analysis, output = Analysis(tables), Output(output_dir)
+    loads = follow_ups.next_loads(facts.sustainable_throughput(analysis.facts), steps)
+    proposed = output.table("follow_ups", follow_ups.follow_up_specs(loads, analysis.specs))
+    documents = proposed.selectExpr(
+        "concat('execution-', execution_id, '/series-', series_no, '.json') AS execution_id", "spec_json AS input"
+    )
+    rejected = materialize(specs.rejected_specs(specs.read_specs(documents), "execution_id"))
+    output.set_aside("rejected_specs", rejected.withColumnRenamed("execution_id", "path"))
+    valid = documents.join(rejected, "execution_id", "left_anti")
+    output.files("specs", valid.selectExpr("execution_id AS path", "input AS content"))
+    return proposed
+
+
 def refresh_executions(tables: Tables, output_dir: str) -> DataFrame:
     """Upsert the execution updates into a stored copy of the executions, and return that copy.
 

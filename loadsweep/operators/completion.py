@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once, summarize
 from loadsweep.functions import clock, stop_conditions
-from loadsweep.operators.job_results import closing_records, performance_tests, sent_ratio
+from loadsweep.operators.job_results import closing_records, performance_tests, producer_attempts, sent_ratio
 
 # How long the control loop waits for records after a test's last worker has stopped.
 GRACE_SECONDS = 30
 
+_DEADLINE = clock.plus_seconds("max(stopped_at)", GRACE_SECONDS)
 _ARRIVAL_ORDER = ["ingested_at", "log_stream", "line_no"]
 
 
@@ -38,7 +39,7 @@ def completed_tests(records: DataFrame) -> DataFrame:
 def timeliness(test_jobs: DataFrame, job_attempts: DataFrame, records: DataFrame, completed: DataFrame) -> DataFrame:
     """Every performance test as `ready` in time, `late`, or still `missing` records."""
     counts = summarize(records.distinct(), ["job_id"], summaries="count(*)")
-    deadlines = summarize(job_attempts, ["job_id"], deadline=clock.plus_seconds("max(stopped_at)", GRACE_SECONDS))
+    deadlines = summarize(job_attempts, ["job_id"], deadline=_DEADLINE)
     tests = performance_tests(test_jobs)
     for known in (counts, completed, deadlines):
         tests = tests.join(known, "job_id", "left")
@@ -52,6 +53,18 @@ def timeliness(test_jobs: DataFrame, job_attempts: DataFrame, records: DataFrame
     )
 
 
+def awaited_streams(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
+    """The tests whose workers have all stopped, with their `deadline` and the number of records `expected`.
+
+    There is a row per `log_stream` with the `producers` that write to it, or one with nulls if a test has none.
+    """
+    ends = summarize(job_attempts, ["job_id"], deadline=_DEADLINE, is_over="count(stopped_at) = count(*)")
+    tests = performance_tests(test_jobs).selectExpr("job_id", "execution_id", "num_producers AS expected")
+    attempts = producer_attempts(test_jobs, job_attempts)
+    streams = summarize(attempts, ["job_id", "log_stream"], producers="collect_list(idx)")
+    return tests.join(ends.where("is_over").drop("is_over"), "job_id").join(streams, "job_id", "left")
+
+
 def saturation_alerts(completed: DataFrame, test_jobs: DataFrame, conditions: DataFrame) -> DataFrame:
     """The completed tests whose sweep's stop condition holds."""
     rated = derive(completed.join(test_jobs, "job_id"), sent_ratio=sent_ratio("mb_per_sec_sum", "requested_mb_per_sec"))

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions import clock, lines
 from loadsweep.operators.intervals import join_intervals
+from loadsweep.sources.pruning import around, matching
 
 _BUCKET_SECONDS = 6 * clock.HOUR
 
@@ -28,17 +28,12 @@ def _ranges(details: DataFrame) -> DataFrame:
 
 
 def near_executions(log_lines: DataFrame, chosen_details: DataFrame) -> DataFrame:
-    """Narrow the log store to the groups and overall time range of a few hand-picked executions.
+    """Narrow the log store to the groups and the hours of some executions.
 
     Unlike a join, literal filters reach the scan, which can then skip nearly all files.
     """
-    groups, start, end = (
-        _ranges(chosen_details)
-        .selectExpr("collect_set(log_group)", "unix_seconds(min(from_ts))", "unix_seconds(max(to_ts))")
-        .first()
-    )
-    in_range = F.col("ts").between(F.timestamp_seconds(F.lit(start)), F.timestamp_seconds(F.lit(end)))
-    return log_lines.where(F.col("log_group").isin(groups) & in_range)
+    in_their_groups = matching(chosen_details.select("log_group").where("log_group IS NOT NULL"))
+    return around(chosen_details, "start_ts", "end_ts")(in_their_groups(log_lines))
 
 
 def assign_to_executions(log_lines: DataFrame, details: DataFrame) -> DataFrame:

@@ -25,11 +25,16 @@ def sent_ratio(sent_mb: str, requested_mb: str) -> str:
     return f"IF({requested_mb} > 0, round({sent_mb} / ({requested_mb}), 9), NULL)"
 
 
-def producer_streams(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
-    """The `log_stream` of each test's producers. Retries ran out of step with the rest and do not count."""
+def producer_attempts(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
+    """The `idx` and `log_stream` of each test's producers. Retries ran out of step with the rest and do not count."""
     first_tries = job_attempts.where("attempt = 0 AND idx >= 0 AND log_stream IS NOT NULL")
     producers = first_tries.join(performance_tests(test_jobs), "job_id").where("idx < num_producers")
-    return producers.select("job_id", "log_stream").distinct()
+    return producers.select("job_id", "idx", "log_stream")
+
+
+def producer_streams(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
+    """The distinct `log_stream`s of each test's `producer_attempts`."""
+    return producer_attempts(test_jobs, job_attempts).drop("idx").distinct()
 
 
 def lines_of(log_lines: DataFrame, streams: DataFrame) -> DataFrame:
@@ -37,8 +42,8 @@ def lines_of(log_lines: DataFrame, streams: DataFrame) -> DataFrame:
     return log_lines.join(broadcast_if_small(streams.select("log_stream").distinct()), "log_stream", "left_semi")
 
 
-def closing_records(log_lines: DataFrame) -> DataFrame:
-    """The JSON records with which producers close their logs, parsed and once each.
+def records_in(log_lines: DataFrame) -> DataFrame:
+    """The JSON records with which producers close their logs, parsed. Repeated lines are still repeated.
 
     `is_readable` says whether a record has both a throughput and a plain number of errors.
     """
@@ -62,9 +67,13 @@ def closing_records(log_lines: DataFrame) -> DataFrame:
         "report IS NOT NULL AND has_plain_count AS is_readable",
         "try_cast(error_count AS bigint) AS error_count",
         f"{lines.number('report', 'mb_per_sec')} AS mb_per_sec",
-        f"{lines.number('summary', 'latency_ms_p50')} AS latency_ms_p50",
-        f"{lines.number('summary', 'latency_ms_p99')} AS latency_ms_p99",
-    ).dropDuplicates(["log_stream", "line_no"])
+        *(f"{lines.number('summary', name)} AS {name}" for name in lines.PERCENTILES),
+    )
+
+
+def closing_records(log_lines: DataFrame) -> DataFrame:
+    """The `records_in` a log, once each."""
+    return records_in(log_lines).dropDuplicates(["log_stream", "line_no"])
 
 
 def measured_tests(test_jobs: DataFrame, job_attempts: DataFrame, log_lines: DataFrame) -> DataFrame:

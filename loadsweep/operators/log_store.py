@@ -11,16 +11,15 @@ from loadsweep.operators.brokers import QUANTILE_ACCURACY
 from loadsweep.operators.job_results import progress_reports
 
 LINE_KEY = ("log_stream", "line_no")
-READING_ORDER = ("log_group", "log_stream", "ts", "line_no")
 
 # 2^14 registers give distinct counts a standard error of 0.8 %.
 _SKETCH_BITS = 14
 _TOPIC = f"IF({lines.is_command('message')}, {lines.command_topic('message')}, NULL)"
 
 
-def in_reading_order(log_lines: DataFrame) -> DataFrame:
-    """All distinct lines, each stream together and in time order. A long stream spans adjacent partitions."""
-    return log_lines.dropDuplicates(list(LINE_KEY)).orderBy(*READING_ORDER)
+def distinct_lines(log_lines: DataFrame) -> DataFrame:
+    """Each line once."""
+    return log_lines.dropDuplicates(list(LINE_KEY))
 
 
 def stream_index(log_lines: DataFrame) -> DataFrame:
@@ -67,10 +66,10 @@ def used_topics(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_intake(distinct_lines: DataFrame) -> DataFrame:
-    """Per log group and UTC day: lines, streams, empty lines, late lines and the longest delay."""
+def daily_intake(stored_lines: DataFrame) -> DataFrame:
+    """Per log group and UTC day of distinct lines: their number, streams, empty lines, late lines and the longest delay."""
     per_stream = summarize(
-        derive(distinct_lines, log_day=clock.utc_day("ts")),
+        derive(stored_lines, log_day=clock.utc_day("ts")),
         ["log_group", "log_day", "log_stream"],
         line_count="count(*)",
         null_messages="count_if(message IS NULL)",

@@ -88,7 +88,7 @@ def chosen_options(position_of: Callable[[str], str]) -> dict[str, str]:
     return {column: f"get({TYPED_LISTS[column]}, {position_of(key)})" for column, (key, _) in OPTION_SOURCES.items()}
 
 
-def _with_grid(specs: DataFrame) -> DataFrame:
+def with_grid(specs: DataFrame) -> DataFrame:
     """Size the grid that the keys in `grid_keys` span, the first key varying fastest.
 
     A key's entry in `strides` is the number of tests between two of its options, so a test's
@@ -137,7 +137,7 @@ def valid_options(specs: DataFrame) -> DataFrame:
 
 def valid_grids(specs: DataFrame) -> DataFrame:
     """`valid_options` with what it takes to enumerate the tests."""
-    return _with_grid(specs.where("problem IS NULL")).drop(*_WORKING_COLUMNS)
+    return with_grid(specs.where("problem IS NULL")).drop(*_WORKING_COLUMNS)
 
 
 def extra_options(specs: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def extra_options(specs: DataFrame) -> DataFrame:
 def validation_report(specs: DataFrame) -> DataFrame:
     """Whether each spec is valid; if so its number of tests and whether it depletes credits first."""
     depletes = strict_json.is_set(strict_json.field("document", _DEPLETION_PATH))
-    return _with_grid(specs).selectExpr(
+    return with_grid(specs).selectExpr(
         "execution_id",
         "problem IS NULL AS is_valid",
         "problem",
@@ -165,7 +165,7 @@ def validation_report(specs: DataFrame) -> DataFrame:
 
 def rejected_specs(specs: DataFrame, key: str) -> DataFrame:
     """The specs that get no plan, each with its first problem. A valid one can span more tests than can be numbered."""
-    unplanned = _with_grid(specs).where("plan_size IS NULL")
+    unplanned = with_grid(specs).where("plan_size IS NULL")
     return unplanned.selectExpr(key, "coalesce(problem, 'too_many_tests') AS problem")
 
 

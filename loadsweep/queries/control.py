@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
-from loadsweep.operators import control_loop, depletion, failures, job_results
+from loadsweep.operators import control_loop, depletion, failures, job_results, resource_usage
 from loadsweep.queries.snapshot import snapshot
 from loadsweep.sources.tables import Tables
 
@@ -53,6 +53,15 @@ def failed_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.report(tables["test_jobs"], tables["job_attempts"], tables["executions"], tables["log_lines"])
 
 
+def sweep_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sweep cost: time spent testing, burning credits and idle, CPU hours, and its peak fleet.
+
+    `jobs.sweeps.track_sweeps` writes this table.
+    """
+    tables = Tables(spark, data_dir)
+    return resource_usage.sweep_usage(tables["executions"], tables["test_jobs"], tables["job_attempts"])
+
+
 def depletion_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster throughput and broker imbalance, minute by minute, while burst credits are burned."""
     analysis = Analysis.of(spark, data_dir)
@@ -79,6 +88,14 @@ def throughput_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_results.throughput_timeline(tables["test_jobs"], tables["job_attempts"], tables["log_lines"])
 
 
+def progress_broker_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every progress line with the last known state of its cluster's brokers, if that is at most five minutes old.
+
+    `jobs.sweeps.study_latency` writes this table, and takes the age as an argument.
+    """
+    return Analysis.of(spark, data_dir).progress_with_brokers()
+
+
 def consumer_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each consumer group of each test read as much as the producers sent."""
     analysis = snapshot(spark, data_dir)

@@ -7,7 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
-from loadsweep.operators import bottlenecks, facts, models
+from loadsweep.jobs.sweeps import propose_sweeps
+from loadsweep.operators import bottlenecks, exact_latency, facts, models, subtotals
+from loadsweep.session import new_work_folder
+from loadsweep.sources.tables import Tables
 
 FORECAST_FROM = datetime(2025, 10, 1, tzinfo=timezone.utc)
 
@@ -22,6 +25,30 @@ def max_sustainable_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.sustainable_throughput(Analysis.of(spark, data_dir).facts)
 
 
+def follow_up_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each throughput series, a spec that is ready to submit and narrows down or reaches for its limit.
+
+    It runs `jobs.sweeps.propose_sweeps` in a new folder, which checks the specs and writes them as documents.
+    """
+    return propose_sweeps(Tables(spark, data_dir), new_work_folder(spark, "follow-ups"))
+
+
+def saturation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tests saturated by broker type, broker count and replication, with subtotals and a grand total."""
+    return subtotals.saturation_rollup(Analysis.of(spark, data_dir).facts)
+
+
+def saturation_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tests saturated by replication, acknowledgements and consumer groups, alone and per broker type."""
+    return subtotals.saturation_factors(Analysis.of(spark, data_dir).facts)
+
+
+def exact_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact record-level latency percentiles per test and overall, beside the means of those that were reported."""
+    analysis = Analysis.of(spark, data_dir)
+    return exact_latency.per_test(analysis.latency_histograms, analysis.reported_latencies)
+
+
 def broker_size_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustainable throughput per broker across broker sizes, under like replication and consumer load."""
     return facts.broker_size_scaling(Analysis.of(spark, data_dir).facts)

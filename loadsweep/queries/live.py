@@ -13,11 +13,13 @@ from loadsweep.session import new_work_folder
 from loadsweep.sources.tables import Tables
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
-from loadsweep.streaming.live_table import LiveTable
+from loadsweep.streaming.live_table import Watcher
+from loadsweep.streaming.load_latency import LoadAndLatency
 from loadsweep.streaming.log_ingest import LogIngest
-from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
+from loadsweep.streaming.overdue import OverdueTests
+from loadsweep.streaming.workers import ErrorBursts, LocalResults, ProducerStats, ScrubCounters
 
-_Table = TypeVar("_Table", bound=LiveTable)
+_Table = TypeVar("_Table", bound=Watcher)
 
 
 def _new(kind: type[_Table], spark: SparkSession, data_dir: str) -> _Table:
@@ -34,6 +36,16 @@ def stream_scrub_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new(ScrubCounters, spark, data_dir).catch_up()
 
 
+def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each worker's error lines folded into bursts without a pause of over thirty seconds, however late they come."""
+    return _new(ErrorBursts, spark, data_dir).catch_up()
+
+
+def stream_load_and_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every minute, each cluster's intake over five minutes beside the latency that its producers reported."""
+    return _new(LoadAndLatency, spark, data_dir).catch_up(end_of_feed=True)
+
+
 def stream_cluster_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's incoming throughput in five-minute windows, without samples that arrived late."""
     return _new(ClusterThroughput, spark, data_dir).catch_up(end_of_feed=True)
@@ -54,6 +66,11 @@ def stream_test_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     return _new(CompletedTests, spark, data_dir).catch_up()
 
 
+def stream_overdue_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alarm for each finished test whose producers had not all reported when the log feed passed its deadline."""
+    return _new(OverdueTests, spark, data_dir).catch_up()
+
+
 def stream_saturation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each completed test that meets its sweep's stop condition."""
     return _new(SaturationAlerts, spark, data_dir).catch_up()

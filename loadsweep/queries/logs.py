@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
+from loadsweep.jobs import operations
 from loadsweep.operators import console, log_store
+from loadsweep.queries.snapshot import SNAPSHOT_TIME
+from loadsweep.session import new_work_folder
 from loadsweep.sources.tables import Tables
 
+EXPIRY_TIMES = (SNAPSHOT_TIME, datetime(2026, 8, 4, 4, tzinfo=timezone.utc))
+
 
 def log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index of the log archive: each stream's size, gaps, and first and last line.
@@ -16,6 +23,25 @@ def log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_store.stream_index(Tables(spark, data_dir)["log_lines"])
 
 
+def sweep_post_mortem(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sweep that broke off and day: the size of its raw logs, and how much came from foreign workers.
+
+    It runs `jobs.operations.bundle_logs` in a new folder, which archives all lines and writes the bundles.
+    """
+    return operations.bundle_logs(Tables(spark, data_dir), new_work_folder(spark, "bundles"), as_of=SNAPSHOT_TIME)
+
+
+def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of two passes of expiry deletes from a new archive of all lines, and keeps, per log group.
+
+    `jobs.operations.expire_logs` makes such a pass over any archive.
+    """
+    folder = new_work_folder(spark, "retention")
+    tables = Tables(spark, data_dir, archive=operations.store_lines(Tables(spark, data_dir), f"{folder}/lines"))
+    first, second = (operations.expire_logs(tables, f"{folder}/{as_of:%Y%m%d}", as_of) for as_of in EXPIRY_TIMES)
+    return first.union(second)
+
+
 def topic_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topics that workers used, telling those that the clean-up step deletes from foreign ones."""
     return log_store.used_topics(Tables(spark, data_dir)["log_lines"])

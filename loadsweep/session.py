@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # Trim to the leading rows of each group before the shuffle, also where many of them are wanted.
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000000",
+    # Check a list of keys against each page's statistics one by one, and not only by its range.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
     # Of a key that a JSON object repeats, take the last value instead of rejecting the document.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -51,6 +54,22 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings for a while. A stream keeps those under which it was started."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -7,13 +7,16 @@ mounted folder, HDFS, S3, GCS or Azure, with the credentials that Arrow finds on
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial, reduce
-from pathlib import PurePosixPath
+from itertools import batched
+from pathlib import Path, PurePosixPath
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,13 +24,41 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from loadsweep.frames import summarize
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_library
 from loadsweep.sources.filesystem import qualified
 
+logger = logging.getLogger(__name__)
+
+# The kinds of entries. The last two are folders that are passed over, each with the words that explain why.
+FILE, FOLDER, HIDDEN, LINKED = "file", "folder", "hidden", "linked"
+_SKIPPED = {HIDDEN: "whose names begin with '_' or '.'", LINKED: "that are further names of other folders"}
+
+ENTRIES = "path string, kind string, size bigint, modified_ns bigint"
+ENTRY_FIELDS = pa.schema({"path": pa.string(), "kind": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
+
 _LOCATION = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
-_ENTRIES = "path string, is_folder boolean, size bigint, modified_ns bigint"
-_ENTRY_FIELDS = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified_ns": pa.int64()})
+
+
+class Entry(NamedTuple):
+    """A file or folder. Only files have a size and a time."""
+
+    path: str
+    kind: str | None
+    size: int | None = None
+    modified_ns: int | None = None
+
+
+def warn_of_skipped(entries: DataFrame, folder: str) -> None:
+    """Say how many folders among the entries of `folder` were passed over, and why."""
+    skipped = entries.where(entries["kind"].isin(*_SKIPPED))
+    for kind, count, example in sorted(summarize(skipped, ["kind"], n="count(*)", example="min(path)").collect()):
+        logger.warning("%s: passed over %d folders %s, such as %s", folder, count, _SKIPPED[kind], example)
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -52,19 +83,22 @@ class FileTree:
         """The folder's own name."""
         return self.location.rpartition("/")[2]
 
-    def list(self, spark: SparkSession, name_pattern: str) -> DataFrame:
-        """The `path`, `size` and `modified_ns` of every file whose name fits a glob pattern.
-
-        The folders of each level are listed side by side. Names that begin with `_` or `.` are passed over.
-        """
+    def survey(self, spark: SparkSession, name_pattern: str) -> DataFrame:
+        """The `entries` of every folder that is not passed over. The folders of each level are listed side by side."""
         folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
         while not levels or not folders.isEmpty():
-            levels.append(materialize(_spread(folders).mapInArrow(partial(self._list, name_pattern), _ENTRIES)))
-            folders = levels[-1].where("is_folder").selectExpr("concat(path, '/') AS path")
-        return reduce(lambda found, more: found.union(more), levels).where("NOT is_folder").drop("is_folder")
+            levels.append(materialize(_spread(folders).mapInArrow(partial(self._list, name_pattern), ENTRIES)))
+            folders = levels[-1].where(f"kind = '{FOLDER}'").selectExpr("concat(path, '/') AS path")
+        return reduce(lambda found, more: found.union(more), levels)
+
+    def list(self, spark: SparkSession, name_pattern: str) -> DataFrame:
+        """The `path`, `size` and `modified_ns` of the files in the `survey`, with a warning of skipped folders."""
+        entries = self.survey(spark, name_pattern)
+        warn_of_skipped(entries, self.location)
+        return entries.where(f"kind = '{FILE}'").drop("kind")
 
     def read(self, files: DataFrame) -> DataFrame:
-        """Add the `content` of each `path`: null if it is empty, gone, forbidden or not UTF-8.
+        """Add the `content` of each `path` with a `size`: null if it is empty, gone, forbidden or not UTF-8.
 
         Any other trouble with the store fails the task, so that Spark tries it again.
         """
@@ -75,28 +109,65 @@ class FileTree:
         written = _spread(files.select("path", "content")).mapInArrow(self._write, "path string")
         written.write.format("noop").mode("append").save()
 
-    def _open(self) -> fs.FileSystem:
+    def open(self) -> fs.FileSystem:
+        """The folder as a file system, for use within a task."""
         scheme, authority, path = _LOCATION.fullmatch(self.location).groups("")
         store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
         return fs.SubTreeFileSystem(root, store)
 
+    def entries(self, store: fs.FileSystem, folder: str, name_pattern: str) -> Iterator[Entry]:
+        """The subfolders of one folder, and its files whose names fit a glob pattern.
+
+        Names that begin with `_` or `.` are `HIDDEN`. A link is `LINKED` if what it leads to is read anyway: a folder
+        within the tree, one that holds the link, or the target of a link beside it with an earlier name.
+        """
+        targets: set[Path] = set()
+        listed = store.get_file_info(fs.FileSelector(folder, allow_not_found=bool(folder)))
+        for info in sorted(listed, key=lambda info: info.base_name):
+            path, is_hidden = folder + info.base_name, _is_hidden(info.base_name)
+            if info.type == fs.FileType.Directory:
+                yield Entry(path, HIDDEN if is_hidden else LINKED if self._is_read_anyway(path, targets) else FOLDER)
+            elif not is_hidden and fnmatchcase(info.base_name, name_pattern):
+                yield Entry(path, FILE, info.size, info.mtime_ns)
+
+    def put(self, store: fs.FileSystem, path: str, content: bytes | pa.Buffer) -> None:
+        """Write one file so that it appears whole."""
+        place = PurePosixPath(path)
+        if place.is_absolute() or ".." in place.parts:
+            raise ValueError(f"{path} leads out of {self.location}")
+        store.base_fs.create_dir(str(store.base_path / place.parent))
+        unfinished = str(place.with_name(f".{uuid.uuid4().hex}"))
+        with store.open_output_stream(unfinished, compression=None) as stream:
+            stream.write(content)
+        store.move(unfinished, path)
+
+    def _is_read_anyway(self, path: str, targets: set[Path]) -> bool:
+        location = _LOCATION.fullmatch(self.location)
+        link = Path(location["path"], path)
+        if location["scheme"] != "file" or not link.is_symlink():
+            return False
+        target = link.resolve()
+        for above in (Path(location["path"], parent).resolve() for parent in PurePosixPath(path).parents):
+            is_within = target.is_relative_to(above) and not any(map(_is_hidden, target.relative_to(above).parts))
+            if is_within or above.is_relative_to(target):
+                return True
+        is_repeated = target in targets
+        targets.add(target)
+        return is_repeated
+
     def _list(self, name_pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = self._open()
-        for batch in batches:
-            for folder in batch["path"].to_pylist():
-                entries = [
-                    (folder + entry.base_name, entry.type == fs.FileType.Directory, entry.size, entry.mtime_ns)
-                    for entry in store.get_file_info(fs.FileSelector(folder, allow_not_found=bool(folder)))
-                    if not entry.base_name.startswith(("_", "."))
-                    and (entry.type == fs.FileType.Directory or fnmatchcase(entry.base_name, name_pattern))
-                ]
-                if entries:
-                    yield pa.record_batch(list(map(list, zip(*entries))), schema=_ENTRY_FIELDS)
+        store = self.open()
+        folders = (folder for batch in batches for folder in batch["path"].to_pylist())
+        entries = (entry for folder in folders for entry in self.entries(store, folder, name_pattern))
+        for some in batched(entries, 4096):
+            yield pa.record_batch(list(map(list, zip(*some))), schema=ENTRY_FIELDS)
 
     def _read(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = self._open()
+        store = self.open()
 
-        def content_of(path: str) -> str | None:
+        def content_of(path: str, size: int | None) -> str | None:
+            if size is None:
+                return None
             try:
                 with store.open_input_stream(path, compression=None) as stream:
                     return stream.readall().decode() or None
@@ -106,17 +177,12 @@ class FileTree:
         for batch in batches:
             for start in range(0, len(batch), 64):
                 files = batch.slice(start, 64)
-                yield files.append_column("content", pa.array(map(content_of, files["path"].to_pylist()), pa.string()))
+                contents = map(content_of, files["path"].to_pylist(), files["size"].to_pylist())
+                yield files.append_column("content", pa.array(contents, pa.string()))
 
     def _write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = self._open()
+        store = self.open()
         for batch in batches:
-            for path, content in zip(map(PurePosixPath, batch["path"].to_pylist()), batch["content"].to_pylist()):
-                if path.is_absolute() or ".." in path.parts:
-                    raise ValueError(f"{path} leads out of {self.location}")
-                store.base_fs.create_dir(str(store.base_path / path.parent))
-                unfinished = str(path.with_name(f".{uuid.uuid4().hex}"))
-                with store.open_output_stream(unfinished, compression=None) as stream:
-                    stream.write(content.encode())
-                store.move(unfinished, str(path))
+            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+                self.put(store, path, content.encode())
             yield batch.select(["path"])

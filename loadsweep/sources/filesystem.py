@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.getFileStatus(location).isDirectory()
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that fit a glob pattern; none if there is no such folder."""
+    filesystem, location = _open(spark, folder)
+    listed = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return sorted(name for name in (entry.getPath().getName() for entry in listed) if fnmatchcase(name, pattern))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _open(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file at a path that is not yet taken."""
     filesystem, location = _open(spark, path)

@@ -20,6 +20,8 @@ TABLE_SCHEMAS = {
     # The log store. Rows with the same stream and line number are copies.
     "log_lines": """log_group string, log_stream string, ts timestamp, line_no bigint, message string,
         ingested_at timestamp""",
+    # A producer's records by latency. Rows with the same stream and latency are copies.
+    "record_latencies": "job_id bigint, log_stream string, latency_ms int, record_count bigint",
     # Broker samples. Rows with the same cluster, broker, metric and time are copies.
     "broker_metrics": """cluster_name string, broker_id bigint, metric string, ts timestamp, value double,
         ingested_at timestamp""",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +21,14 @@ from pyspark.sql.types import StructType
 from loadsweep.frames import derive, look_up, summarize
 from loadsweep.session import materialize
 from loadsweep.sources.filesystem import finished_writes
-
-Selection = Callable[[DataFrame], DataFrame]
+from loadsweep.sources.pruning import Selection, everything
 
 FOLDERS_PER_MERGE = 16
+ROWS_PER_PAGE = 1024
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 
 
-def everything(rows: DataFrame) -> DataFrame:
-    """The selection that keeps all rows."""
-    return rows
-
-
 class _Folder(NamedTuple):
     """A subfolder `LAST-FIRST-RANDOM-LABEL` with the rows of the steps from `first` to `last`."""
 
@@ -51,7 +46,8 @@ class _Folder(NamedTuple):
 class AppendTable:
     """A table that only grows. It has one writer at a time; others see it as it was when they opened it.
 
-    Merged folders are sorted by `order`, so that filters on its first column skip most of their files.
+    Files are sorted by `order`, in small pages, and have Bloom filters on those columns. Looking up a few keys
+    therefore reads a few pages, however large the table is.
     """
 
     def __init__(
@@ -124,7 +120,16 @@ class AppendTable:
     def _write(self, first: int, last: int, label: str, rows: DataFrame) -> None:
         # The random part gives a step that is tried again a folder of its own.
         name = f"{last:010d}-{first:010d}-{uuid.uuid4().hex[:8]}-{label}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(f"{self._path}/{name}")
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
+            "parquet.page.row.count.limit": ROWS_PER_PAGE,
+            "parquet.bloom.filter.adaptive.enabled": True,
+        }
+        for column, kind in rows.select(self._order).dtypes:
+            if kind != "timestamp":
+                options[f"parquet.bloom.filter.enabled#{column}"] = True
+                options[f"parquet.bloom.filter.candidates.number#{column}"] = 8
+        rows.sortWithinPartitions(self._order).write.options(**options).parquet(f"{self._path}/{name}")
         self._register(_Folder.named(name))
         self._schema = rows.schema
 
@@ -136,6 +141,18 @@ class AppendTable:
             self._steps[folder.label] = folder
 
 
+class Snapshots(AppendTable):
+    """Small states of which each stands alone and is read by its label. They are never merged."""
+
+    @property
+    def superseded_folders(self) -> list[str]:
+        """All but the last few, which a job that stopped midway may still need."""
+        return [f"{self._path}/{folder.name}" for folder in self._current[: -self._folders_per_merge]]
+
+    def _merge_if_due(self) -> None:
+        pass
+
+
 class KeyedTable(AppendTable):
     """A table with one row per key. Its steps hold only what changed; reading takes each key's latest row."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.session import tune
 from loadsweep.sources.filesystem import exists, is_folder
+from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
 
@@ -19,7 +20,8 @@ class Tables:
 
         Tables(spark, folder, executions=spark.table("sweeps").where("status = 'SUCCEEDED'"))
 
-    With `execution_ids`, only those executions, their updates and their jobs are seen.
+    With `execution_ids`, only those executions, their updates and their jobs are seen. With an
+    `archive`, the log lines come from there, and the analysis opens only the days that it needs.
     """
 
     def __init__(
@@ -27,6 +29,7 @@ class Tables:
         spark: SparkSession,
         folder: str | None = None,
         execution_ids: Sequence[int] | None = None,
+        archive: LogArchive | None = None,
         **given: DataFrame,
     ) -> None:
         unknown = sorted(given.keys() - TABLE_SCHEMAS.keys())
@@ -36,6 +39,7 @@ class Tables:
         self.spark = spark
         self._folder = folder
         self.execution_ids = execution_ids
+        self.archive = archive
         self._given = given
         self._tables = dict(given)
 
@@ -47,9 +51,24 @@ class Tables:
             return rows.where(rows["execution_id"].isin(*self.execution_ids))
         return rows
 
-    def reopened(self) -> Tables:
-        """The same tables, with the files that have come or gone since they were first read."""
-        return Tables(self.spark, self._folder, self.execution_ids, **self._given)
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables or (self._folder is not None and exists(self.spark, self._path(f"{name}.parquet")))
+
+    def reopened(self, **replaced: DataFrame) -> Tables:
+        """The same tables but those `replaced`, with the files that have come or gone since they were first read."""
+        archive = self.archive and LogArchive(self.spark, self.archive.path)
+        return Tables(self.spark, self._folder, self.execution_ids, archive, **{**self._given, **replaced})
+
+    def version(self, names: Sequence[str]) -> str | None:
+        """A text that changes whenever a file of these tables does, found without reading any of them.
+
+        There is none if a DataFrame stands in for one of the tables.
+        """
+        if self._given.keys() & set(names):
+            return None
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self._path(f"{name}.parquet") for name in names])
+        return f"{files.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}{self.execution_ids}"
 
     def empty(self, name: str) -> DataFrame:
         """No rows, with the table's schema."""
@@ -69,6 +88,8 @@ class Tables:
         return reader.parquet(path if is_folder(self.spark, path) else self._path(f"{{{name}.parquet}}"))
 
     def _read(self, name: str) -> DataFrame:
+        if name == "log_lines" and self.archive:
+            return self.archive.read().drop("log_day")
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(f"{name}.parquet"))
 
     def _path(self, child: str) -> str:

@@ -1,6 +1,9 @@
-"""Tables that follow a feed and are right whatever its order, its batch boundaries and its restarts.
+"""Tables that follow a feed and are right whatever its batch boundaries and its restarts.
 
-Log lines arrive weeks late and more than once. A watermark would drop rows depending on the order
-in which files happen to be processed, and state without one would grow for ever. So each
-micro-batch is merged into stored tables instead, by steps that can be repeated without harm.
+Log lines arrive weeks late and more than once. Where such rows must still count, a watermark would drop them, and
+state without one would grow for ever. So the tables of `live_table` merge each micro-batch into stored tables
+instead, by steps that can be repeated without harm, and take their feed in any order.
+
+Where the passing of time is the point, as for deadlines and sliding windows, the streams of `stateful` use Spark's
+state store, watermarks and timers. They need their feed in order of arrival.
 """

@@ -8,32 +8,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loadsweep.analysis import Analysis
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.brokers import BYTES_IN, BYTES_OUT, SKEW_LIMIT_MB, usable_samples
+from loadsweep.session import materialize
+from loadsweep.sources.pruning import everything, matching
 from loadsweep.sources.stored import AnnouncedTable
-from loadsweep.streaming.live_table import IncrementalTable, Progress, matching
+from loadsweep.streaming.cluster_clocks import Backlog
+from loadsweep.streaming.live_table import IncrementalTable, Progress
 
 logger = logging.getLogger(__name__)
 
 
-def _latest(*windows: int | None) -> int | None:
-    return max((window for window in windows if window is not None), default=None)
-
-
-def _from(horizon: int | None) -> str:
-    """Whether a window is still open at a horizon. Before there is one, all are."""
-    return "true" if horizon is None else f"window_no >= {horizon}"
-
-
 class BrokerWindows(IncrementalTable):
     """Reduces each broker's samples per window, and announces a window when it can no longer change.
 
-    A sample is late by its own arrival time, not by when it is processed. So once the feed shows
-    an arrival five minutes after a window's end, everything on time for that window has arrived,
-    and the window is written, once. The first window that is still open, the horizon, is stored and
-    never moves back. Should an old file turn up later, the windows that it changes get corrections.
+    A sample is late by its own arrival time, not by when it is processed. So once a cluster's clock
+    (see `cluster_clocks`) is five minutes past a window's end, everything on time for that window has
+    arrived, and the window is written, once. Should an old file turn up later, the windows that it
+    changes get corrections.
     """
 
     result_store = AnnouncedTable
@@ -44,6 +39,10 @@ class BrokerWindows(IncrementalTable):
     window_seconds: int
     broker_statistic: str
 
+    def __init__(self, analysis: Analysis, folder: str) -> None:
+        super().__init__(analysis, folder)
+        self.backlog = Backlog(self.spark, f"{folder}/backlog")
+
     @abstractmethod
     def combine_brokers(self, brokers: DataFrame) -> DataFrame:
         """The result rows, from one `value` per window, cluster, metric and broker."""
@@ -69,37 +68,22 @@ class BrokerWindows(IncrementalTable):
         )
 
     def settle(self, end_of_feed: bool = False) -> None:
-        """Announce the windows that the horizon has passed, and correct the earlier ones that got new samples."""
-        before = self.progress
-        horizon, corrected = before.horizon, None
-        if before.evidence < self.evidence.steps:
-            news = self.evidence.read_since(before.evidence)
-            first_open, oldest = self._extent(news)
-            horizon = _latest(horizon, first_open)
-            if None not in (before.horizon, oldest) and oldest < before.horizon:
-                behind = news.where(f"late_ts IS NULL AND window_no < {before.horizon}")
-                corrected = matching(behind.select(*self.scope).distinct())
-        if end_of_feed:
-            still_open = self.all_evidence().where(_from(horizon))
-            horizon = _latest(horizon, still_open.selectExpr("max(window_no) + 1").first()[0])
-
-        def select(rows: DataFrame) -> DataFrame:
-            closed = rows.where(f"{_from(before.horizon)} AND NOT {_from(horizon)}")
-            return closed.union(corrected(rows)) if corrected else closed
-
-        if (reached := Progress(self.evidence.steps, horizon=horizon)) != before:
-            self.results.refresh(reached.label, select, self.compute(self.evidence.read(select)))
-
-    def _extent(self, news: DataFrame) -> tuple[int | None, int | None]:
-        """The first window that new evidence leaves open, and the oldest that it adds to. Warns of late samples."""
-        first_open, oldest, late = news.selectExpr(
-            clock.period_no(clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS), self.window_seconds),
-            "min(window_no) FILTER (WHERE late_ts IS NULL)",
-            "count(late_ts)",
-        ).first()
-        if late:
+        """Announce the windows that their cluster has passed, and correct earlier ones that got new samples."""
+        before, reached = self.progress, Progress(self.evidence.steps, end_of_feed=end_of_feed)
+        if reached <= before:
+            return
+        news = self.new_evidence()
+        if late := news.where("late_ts IS NOT NULL").count():
             logger.warning("left out %d late samples", late)
-        return first_open, oldest
+        touched = news.where("late_ts IS NULL").select(*self.scope)
+        clocks, waiting = self.backlog.resume(self.results.labels, news, touched)
+        window_end = f"timestamp_seconds((window_no + 1) * {self.window_seconds})"
+        windows = clocks.with_horizon(waiting.union(touched).distinct())
+        judged = derive(windows, is_due=f"{end_of_feed} OR {window_end} <= horizon")
+        self.backlog.save(reached.label, clocks, judged.where("NOT is_due").select(*self.scope))
+        is_all_due = end_of_feed and not self.results.exists
+        select = everything if is_all_due else matching(materialize(judged.where("is_due").select(*self.scope)))
+        self.results.refresh(reached.label, select, self.compute(select(self.all_evidence())))
 
     def late_samples(self) -> DataFrame:
         """Per cluster, the number of distinct samples that were left out for arriving late."""

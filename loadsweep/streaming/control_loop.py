@@ -1,18 +1,25 @@
 """Live tables for the control loop: finished tests, met stop conditions, and credit depletions.
 
 Evidence is kept by log stream or cluster, so it does not matter whether a job is listed before or after it arrives.
+A batch reads the stored rows of the jobs that it touches, and no others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.functions import clock
+from loadsweep.analysis import Analysis
+from loadsweep.frames import summarize
 from loadsweep.operators import completion, depletion, job_results
 from loadsweep.operators.brokers import BYTES_IN, usable_samples
+from loadsweep.plans import specs
 from loadsweep.session import materialize
-from loadsweep.sources.stored import AnnouncedTable, everything
-from loadsweep.streaming.live_table import ListedTable, Progress, matching, within
+from loadsweep.sources.pruning import around, everything, matching
+from loadsweep.sources.stored import AnnouncedTable
+from loadsweep.streaming.cluster_clocks import Backlog
+from loadsweep.streaming.live_table import ListedTable, Progress
+
+_JOB_FACTS = ("job_id", "execution_id", "series_id", "requested_mb_per_sec", "num_producers")
 
 
 class _ClosingRecords(ListedTable):
@@ -20,8 +27,10 @@ class _ClosingRecords(ListedTable):
 
     source = "log_lines"
     owner = "job_id"
+    link = "log_stream"
+    listed_in = ("test_jobs", "job_attempts")
     keys = (owner,)
-    evidence_order = ("log_stream",)
+    evidence_order = (link,)
     result_store = AnnouncedTable
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -29,15 +38,17 @@ class _ClosingRecords(ListedTable):
 
     def list_owners(self) -> DataFrame:
         jobs, attempts = self.analysis.tables["test_jobs"], self.analysis.tables["job_attempts"]
-        facts = jobs.select("job_id", "execution_id", "series_id", "requested_mb_per_sec", "num_producers")
-        return job_results.producer_streams(jobs, attempts).join(facts, "job_id")
+        return job_results.producer_streams(jobs, attempts).join(jobs.select(*_JOB_FACTS), "job_id")
 
     def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
         return evidence.join(owners.select("job_id", "log_stream", "num_producers"), "log_stream")
 
 
 class CompletedTests(_ClosingRecords):
-    """Announces a test's result once all its producers have reported; reading adds the tests still missing."""
+    """Announces a test's result once all its producers have reported; reading adds the tests still missing.
+
+    `streaming.overdue` raises an alarm for those as soon as their deadline has passed.
+    """
 
     def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
         return completion.completed_tests(assigned)
@@ -50,62 +61,72 @@ class CompletedTests(_ClosingRecords):
 class SaturationAlerts(_ClosingRecords):
     """Announces each completed test that meets its sweep's stop condition."""
 
+    listed_in = (*_ClosingRecords.listed_in, "executions")
+
     def list_owners(self) -> DataFrame:
-        conditions = self.analysis.stop_conditions.selectExpr("execution_id", "xxhash64(terms) AS condition_hash")
-        return super().list_owners().join(conditions, "execution_id")
+        spec_hashes = self.analysis.tables["executions"].selectExpr("execution_id", "xxhash64(input) AS spec_hash")
+        return super().list_owners().join(spec_hashes, "execution_id")
 
     def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
-        return completion.saturation_alerts(
-            completion.completed_tests(assigned), self.analysis.tables["test_jobs"], self.analysis.stop_conditions
-        )
+        sweeps = matching(owners.select("execution_id"))(self.analysis.tables["executions"])
+        jobs, conditions = owners.select(*_JOB_FACTS).distinct(), specs.stop_condition_terms(sweeps)
+        return completion.saturation_alerts(completion.completed_tests(assigned), jobs, conditions)
 
 
 class DepletionWatch(ListedTable):
     """Keeps the transitions of every credit depletion current.
 
-    A transition is written once the feed has passed its poll by the five minutes within which
-    samples normally arrive. That also ends the jobs whose own cluster is silent. Samples that come
-    later still count, and correct what was written.
+    A transition is written once its cluster's clock (see `cluster_clocks`) has passed its poll by the
+    five minutes within which samples normally arrive. That also ends the jobs whose cluster is silent.
+    Samples that come later still count, and correct what was written.
     """
 
     source = "broker_metrics"
     owner = "job_id"
+    link = "cluster_name"
+    listed_in = ("test_jobs", "job_attempts", "executions", "stacks")
     keys = (owner, "event")
-    evidence_order = ("ts",)
+    evidence_order = (link, "ts")
+
+    def __init__(self, analysis: Analysis, folder: str) -> None:
+        super().__init__(analysis, folder)
+        self.backlog = Backlog(self.spark, f"{folder}/backlog")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        # One row without a sample records how far the feed has come.
-        settled_until = clock.plus_seconds("max(ingested_at)", -clock.ON_TIME_SECONDS)
-        horizon = batch.selectExpr(f"unix_micros({settled_until}) AS horizon")
+        # A row without a sample records how far each cluster has come.
+        arrivals = summarize(batch, ["cluster_name"], ingested_at="max(ingested_at)")
         samples = usable_samples(batch, [BYTES_IN]).select("cluster_name", "broker_id", "metric", "ts", "value")
-        return samples.unionByName(horizon, allowMissingColumns=True)
+        return samples.unionByName(arrivals, allowMissingColumns=True)
 
     def list_owners(self) -> DataFrame:
         return depletion.with_thresholds(self.analysis.depletion_jobs, self.analysis.depletion_settings)
 
+    def evidence_of(self, owners: DataFrame) -> DataFrame:
+        return around(owners, "created_at", depletion.LAST_POLL_TS)(super().evidence_of(owners))
+
     def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
-        return depletion.readings(owners, within(evidence, owners, "created_at", depletion.LAST_POLL_TS))
+        return depletion.readings(owners, evidence)
 
     def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
         return depletion.transitions(owners, assigned)
 
     def settle(self, end_of_feed: bool = False) -> None:
         """Work out afresh the jobs that have changed or are still running, and store the transitions that are due."""
-        jobs = self.relist()
-        horizon = self.all_evidence().where("horizon IS NOT NULL").selectExpr("max(horizon)").first()[0]
-        reached = Progress(self.evidence.steps, self.listing.steps, horizon)
-        if reached == self.progress and not end_of_feed:
+        self.relist()
+        reached = Progress(self.evidence.steps, self.listing.steps, end_of_feed)
+        if reached <= self.progress:
             return
-
-        def due(rows: DataFrame, ts: str) -> DataFrame:
-            passed = "false" if horizon is None else f"unix_micros({ts}) <= {horizon}"
-            return rows if end_of_feed else rows.where(passed)
-
+        unfinished = self.listing.read().select("job_id", "cluster_name", "created_at")
+        clocks, waiting = self.backlog.resume(self.results.labels, self.new_evidence(), unfinished)
         select = everything
         if self.results.exists:
-            ended = self.results.read().where("event != 'exceeded'")
-            running = due(jobs.join(ended, "job_id", "left_anti"), "created_at").select("job_id")
-            select = matching(materialize(running.union(self.unsettled(jobs)).distinct()))
-        chosen = select(jobs)
-        transitions = due(self.compute(self.assign(self.all_evidence(), chosen), chosen), "event_ts")
-        self.results.refresh(reached.label + ".end" * end_of_feed, select, transitions)
+            running = clocks.with_horizon(waiting).where(f"{end_of_feed} OR created_at <= horizon")
+            redone = materialize(running.select("job_id").union(self.unsettled()))
+            select, waiting = matching(redone), waiting.join(redone, "job_id", "left_anti")
+        jobs = materialize(clocks.with_horizon(self.listing.read(select)))
+        transitions = self.compute(self.assign(self.evidence_of(jobs), jobs), jobs)
+        timed = transitions.join(jobs.select("job_id", "horizon"), "job_id")
+        due = materialize(timed.where(f"{end_of_feed} OR event_ts <= horizon").drop("horizon"))
+        still_running = jobs.join(due.where("event != 'exceeded'"), "job_id", "left_anti")
+        self.backlog.save(reached.label, clocks, waiting.union(still_running.select(waiting.columns)))
+        self.results.refresh(reached.label, select, due)

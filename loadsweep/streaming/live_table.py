@@ -7,63 +7,90 @@ brings its results up to date with all evidence that they do not reflect yet. Ei
 from __future__ import annotations
 
 import re
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadsweep.analysis import Analysis
-from loadsweep.frames import look_up, summarize
 from loadsweep.session import materialize
-from loadsweep.sources.stored import AnnouncedTable, AppendTable, KeyedTable, Selection, everything
-
-
-def matching(keys: DataFrame) -> Selection:
-    """Selects the rows that agree with a row of `keys` in all its columns."""
-    # Ids rise over time, so their range lets Parquet statistics skip most stored files.
-    leading = keys.columns[0]
-    low, high = keys.selectExpr(f"min({leading})", f"max({leading})").first()
-    in_range = F.col(leading).between(F.lit(low), F.lit(high)) | F.col(leading).isNull()
-    return lambda rows: look_up(rows.where(in_range), keys, keys.columns, "left_semi")
+from loadsweep.sources.pruning import Selection, everything, matching
+from loadsweep.sources.stored import AnnouncedTable, AppendTable, KeyedTable
 
 
 class Progress(NamedTuple):
-    """What results reflect: so many steps of evidence and of the listing, and the feed up to a horizon.
+    """What results reflect: so many steps of evidence and of the listing, and whether the feed had ended there.
 
     It is the label of their step, and so is stored in the same atomic write as they are.
     """
 
     evidence: int = 0
     listing: int = 0
-    horizon: int | None = None
+    end_of_feed: bool = False
 
     @property
     def label(self) -> str:
         """The progress as the label of a step."""
-        return "upto_" + "_".join(str(number) for number in self if number is not None)
+        return f"upto_{self.evidence}_{self.listing}" + ".end" * self.end_of_feed
 
     @classmethod
     def of(cls, labels: Sequence[str]) -> Progress:
         """The progress of results with these labels."""
-        return cls(*map(int, re.findall(r"_(-?\d+)", labels[-1]))) if labels else cls()
+        if not labels:
+            return cls()
+        evidence, listing = re.match(r"upto_(\d+)_(\d+)", labels[-1]).groups()
+        return cls(int(evidence), int(listing), labels[-1].endswith(".end"))
 
 
-class LiveTable(ABC):
-    """A table in `folder` that follows the input table named by `source`.
+class Watcher(ABC):
+    """Something in `folder` that is kept current from input tables as they grow.
 
     The stream's checkpoint lies in the same folder, so a new instance resumes where the last one stopped.
     """
 
-    source: str
-
     def __init__(self, analysis: Analysis, folder: str) -> None:
         self.analysis = analysis
         self.spark = analysis.tables.spark
         self.folder = folder
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as it was last stored."""
+
+    @abstractmethod
+    def catch_up(self, files_per_batch: int | None = None, end_of_feed: bool = False) -> DataFrame:
+        """Take in all files that are there now, and return the result.
+
+        At the end of a feed, nothing is held back for rows that may still come.
+        """
+
+    def keep_up(self, seconds: float, files_per_batch: int | None = None) -> None:
+        """Take in what is new every so many `seconds`, until the process is stopped."""
+        while True:
+            time.sleep(seconds)
+            self.catch_up(files_per_batch)
+
+    def _run(
+        self, feed: DataFrame, step: Callable[[DataFrame, str], None], interval: str | None = None
+    ) -> StreamingQuery:
+        def on_batch(batch: DataFrame, batch_no: int) -> None:
+            # A new checkpoint counts its batches from 0 again; its id keeps them from passing as done.
+            step(batch, f"batch{batch_no}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}")
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return writer.trigger(**trigger).foreachBatch(on_batch).start()
+
+
+class LiveTable(Watcher):
+    """A table that follows the input table named by `source`, whose rows may come in any order."""
+
+    source: str
+
     @abstractmethod
     def collect(self, batch: DataFrame, label: str) -> None:
         """Store what matters of one delivery of source rows. Collecting it again changes nothing."""
@@ -71,10 +98,6 @@ class LiveTable(ABC):
     def settle(self, end_of_feed: bool = False) -> None:
         """Bring the results up to date. At the end of a feed, nothing is held back for rows that may still come."""
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The result as it was last settled."""
-
     def apply(self, batch: DataFrame, label: str) -> None:
         """Collect one delivery and settle."""
         self.collect(batch, label)
@@ -98,17 +121,6 @@ class LiveTable(ABC):
         self.settle(end_of_feed)
         return self.read()
 
-    def _run(
-        self, feed: DataFrame, step: Callable[[DataFrame, str], None], interval: str | None = None
-    ) -> StreamingQuery:
-        def on_batch(batch: DataFrame, batch_no: int) -> None:
-            # A new checkpoint counts its batches from 0 again; its id keeps them from passing as done.
-            step(batch, f"batch{batch_no}-{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}")
-
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = feed.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).foreachBatch(on_batch).start()
-
 
 class EvidenceTable(LiveTable):
     """A live table that shrinks each batch to the evidence that must be kept, and has one result row per `keys`.
@@ -145,6 +157,11 @@ class EvidenceTable(LiveTable):
         """The evidence so far; no rows before the first delivery."""
         return self.evidence.read() if self.evidence.exists else self.reduce(self.no_rows())
 
+    def new_evidence(self) -> DataFrame:
+        """The evidence that the results do not reflect yet."""
+        settled = self.progress.evidence
+        return self.evidence.read_since(settled) if settled < self.evidence.steps else self.all_evidence().limit(0)
+
     def no_rows(self) -> DataFrame:
         """An empty delivery."""
         return self.analysis.tables.empty(self.source)
@@ -174,26 +191,34 @@ class IncrementalTable(EvidenceTable):
         settled = self.progress.evidence
         if settled == self.evidence.steps:
             return
-        select = matching(self.evidence.read_since(settled).select(*self.scope).distinct()) if settled else everything
+        select = matching(self.new_evidence().select(*self.scope)) if settled else everything
         self.results.refresh(Progress(self.evidence.steps).label, select, self.compute(self.evidence.read(select)))
 
 
+def version_label(version: str) -> str:
+    """The end of the label of a step that reflects this version of some inputs."""
+    return "." + sha256(version.encode()).hexdigest()[:16]
+
+
 class ListedTable(EvidenceTable):
     """A table about owners, such as jobs, that other tables list and that change while the feed runs.
 
-    Those tables are read afresh whenever it settles, and a digest per `owner` is stored. So an owner is recomputed
-    both when it gets new evidence and when it appears, changes or disappears, whichever comes first.
+    A copy of the list is stored, and compared with the tables in `listed_in` whenever a file of theirs has changed.
+    So an owner is recomputed both when it gets new evidence and when it appears, changes or disappears, whichever
+    comes first. Evidence finds its owners, and they find their evidence, by looking up the column `link`.
     """
 
     owner: str
+    link: str
+    listed_in: Sequence[str]
 
     def __init__(self, analysis: Analysis, folder: str) -> None:
         super().__init__(analysis, folder)
-        self.listing = KeyedTable(self.spark, f"{folder}/listing", [self.owner])
+        self.listing = KeyedTable(self.spark, f"{folder}/owners", [self.owner, self.link])
 
     @abstractmethod
     def list_owners(self) -> DataFrame:
-        """Distinct rows that say all that results need to know about each owner."""
+        """One row per `owner` and `link`, with all that results need to know about the owner."""
 
     @abstractmethod
     def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
@@ -208,37 +233,53 @@ class ListedTable(EvidenceTable):
         return self.compute(self.assign(self.all_evidence(), owners), owners)
 
     def settle(self, end_of_feed: bool = False) -> None:
-        self.settle_with(self.relist())
+        self.relist()
+        self.settle_as_listed()
+
+    def inputs_version(self) -> str | None:
+        """A text that stays the same for as long as the list does, if there is a cheap way to tell."""
+        return self.analysis.tables.version(self.listed_in)
 
-    def relist(self) -> DataFrame:
-        """Read the owners as they are now, and record which have changed."""
+    def relist(self) -> None:
+        """Store what has changed in the list of owners."""
+        version = self.inputs_version()
         self.analysis = self.analysis.reopened()
-        owners = materialize(self.list_owners())
-        digests = summarize(owners, [self.owner], digest="bit_xor(xxhash64(string(struct(*))))")
-        total = F.bit_xor("digest")
-        if not self.listing.exists or self.listing.read().select(total).first() != digests.select(total).first():
-            self.listing.refresh(f"listing{self.listing.steps}", everything, digests)
-        return owners
-
-    def settle_with(self, owners: DataFrame) -> None:
-        """Settle against what `relist` has returned."""
+        version = version or str(self.list_owners().selectExpr("bit_xor(xxhash64(string(struct(*))))").first())
+        if not (self.listing.labels and self.listing.labels[-1].endswith(version_label(version))):
+            self.listing.refresh(f"listing{self.listing.steps}{version_label(version)}", everything, self.list_owners())
+
+    def settle_as_listed(self) -> None:
+        """Settle against the stored list."""
         reached = Progress(self.evidence.steps, self.listing.steps)
-        if reached != self.progress:
-            select = matching(materialize(self.unsettled(owners).distinct())) if self.results.exists else everything
-            chosen = select(owners)
-            self.results.refresh(reached.label, select, self.compute(self.assign(self.all_evidence(), chosen), chosen))
-
-    def unsettled(self, owners: DataFrame) -> DataFrame:
-        """The ids, some repeated, of the owners that have changed or got evidence since the results were written."""
-        progress, ids = self.progress, owners.select(self.owner).limit(0)
-        if progress.listing < self.listing.steps:
-            ids = ids.union(self.listing.read_since(progress.listing).select(self.owner))
-        if progress.evidence < self.evidence.steps:
-            ids = ids.union(self.assign(self.evidence.read_since(progress.evidence), owners).select(self.owner))
-        return ids
-
-
-def within(rows: DataFrame, intervals: DataFrame, start: str, end: str) -> DataFrame:
-    """The rows whose `ts` lies in the overall time range of `intervals`, by a filter that skips stored files."""
-    low, high = intervals.selectExpr(f"unix_seconds(min({start}))", f"unix_seconds(max({end})) + 1").first()
-    return rows.where(F.col("ts").between(F.timestamp_seconds(F.lit(low)), F.timestamp_seconds(F.lit(high))))
+        if not self.results.exists:
+            owners = self.listing.read()
+            rows = self.compute(self.assign(self.all_evidence(), owners), owners)
+            self.results.refresh(reached.label, everything, rows)
+        elif reached != self.progress:
+            self.results.refresh(reached.label, *self.recompute())
+
+    def recompute(self) -> tuple[Selection, DataFrame]:
+        """The part of the results that is out of date, and its new rows."""
+        select = matching(self.unsettled())
+        owners = materialize(self.listing.read(select))
+        return select, self.compute(self.assign(self.evidence_of(owners), owners), owners)
+
+    def unsettled(self) -> DataFrame:
+        """The ids of the owners that have changed or got evidence since the results were written."""
+        news = self.new_evidence()
+        touched = self.assign(news, self.owners_of(news)).select(self.owner)
+        return materialize(touched.union(self.relisted()).distinct())
+
+    def relisted(self) -> DataFrame:
+        """The ids, some repeated, of the owners that have come, changed or gone since the results were written."""
+        settled = self.progress.listing
+        changes = self.listing.read_since(settled) if settled < self.listing.steps else self.listing.read().limit(0)
+        return changes.select(self.owner)
+
+    def owners_of(self, evidence: DataFrame) -> DataFrame:
+        """The rows of the list to which some evidence may belong."""
+        return self.listing.read(matching(evidence.select(self.link)))
+
+    def evidence_of(self, owners: DataFrame) -> DataFrame:
+        """The evidence that may belong to some owners."""
+        return matching(owners.select(self.link))(self.all_evidence())

@@ -1,74 +1,51 @@
-"""Landing the log feed in a plain Parquet table, each line once."""
+"""Landing the log feed in a log archive, each line once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive
+from loadsweep.analysis import Analysis
 from loadsweep.functions import clock
 from loadsweep.operators import log_store
-from loadsweep.sources.filesystem import exists
-from loadsweep.sources.schemas import TABLE_SCHEMAS
+from loadsweep.sources.log_archive import LogArchive
+from loadsweep.sources.pruning import in_periods
+from loadsweep.sources.stored import FOLDERS_PER_MERGE
 from loadsweep.streaming.live_table import LiveTable
 
-_STORED_SCHEMA = f"{TABLE_SCHEMAS['log_lines']}, log_day date"
 _BUCKET_SECONDS = 5 * clock.MINUTE
-_MAX_RANGES = 32
-
-
-def _covering_ranges(buckets: Sequence[int]) -> list[tuple[int, int]]:
-    """A few ranges of seconds that hold all the sorted buckets, parted where the gaps between them are widest."""
-    after_gaps = [n for n in range(1, len(buckets)) if buckets[n] > buckets[n - 1] + 1]
-    cuts = sorted(sorted(after_gaps, key=lambda n: buckets[n - 1] - buckets[n])[: _MAX_RANGES - 1])
-    parts = pairwise([0, *cuts, len(buckets)] if buckets else [])
-    return [(buckets[start] * _BUCKET_SECONDS, (buckets[stop - 1] + 1) * _BUCKET_SECONDS) for start, stop in parts]
 
 
 class LogIngest(LiveTable):
-    """Appends the lines that `FOLDER/lines` lacks, however late they come, and reports on them per day.
+    """Adds the lines that the archive `FOLDER/lines` lacks, however late they come, and reports on them per day.
 
-    A batch that is replayed after a stop adds only what its first try did not get to. The table is
-    partitioned by day and sorted by time. Copies of a line share their time, so a batch is compared only
-    with the stored lines of the minutes that it touches, and Parquet statistics skip all others.
+    A batch that is replayed after a stop adds only what its first try did not get to. Each day is sorted by
+    time. Copies of a line share their time, so a batch is compared only with the stored lines of the minutes
+    that it touches, and Parquet statistics skip all others. The small files of a day are merged as they pile up.
     """
 
     source = "log_lines"
 
-    @property
-    def path(self) -> str:
-        """Where the lines are stored."""
-        return f"{self.folder}/lines"
-
-    def lines(self, days: Iterable[str] | None = None) -> DataFrame:
-        """The stored lines. Given some `days`, only their folders are listed."""
-        wanted = [self.path] if days is None else [f"{self.path}/log_day={day}" for day in sorted(days)]
-        folders = [folder for folder in wanted if exists(self.spark, folder)]
-        if not folders:
-            return self.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
-        return self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.path).parquet(*folders)
+    def __init__(self, analysis: Analysis, folder: str, folders_per_merge: int = FOLDERS_PER_MERGE) -> None:
+        super().__init__(analysis, folder)
+        self.archive = LogArchive(self.spark, f"{folder}/lines", order=["ts"])
+        self._folders_per_merge = folders_per_merge
 
     def lines_around(self, batch: DataFrame) -> DataFrame:
         """The stored lines among which copies of the batch's lines can be."""
         touched = batch.selectExpr(clock.period_no("ts", _BUCKET_SECONDS), f"string({clock.utc_day('ts')})").distinct()
         day_of_bucket = dict(touched.collect())
-        in_range = "ts >= timestamp_seconds({}) AND ts < timestamp_seconds({})".format
-        ranges = [in_range(*bounds) for bounds in _covering_ranges(sorted(day_of_bucket))]
-        return self.lines(set(day_of_bucket.values())).where(" OR ".join(ranges) or "false")
+        lines = self.archive.read(self.archive.folders_of(set(day_of_bucket.values())))
+        return lines.where(in_periods(((bucket, bucket) for bucket in day_of_bucket), _BUCKET_SECONDS))
 
     def collect(self, batch: DataFrame, label: str) -> None:
-        key = list(log_store.LINE_KEY)
-        fresh = batch.dropDuplicates(key)
-        if exists(self.spark, self.path):
+        key, fresh = list(log_store.LINE_KEY), log_store.distinct_lines(batch)
+        self.archive.reopen()
+        if self.archive.folders:
             # Probing the stored lines with the batch, which is usually small, spares them a shuffle.
             known = self.lines_around(batch).join(fresh.select(key), key, "left_semi")
             fresh = fresh.join(known, key, "left_anti")
-        dated = derive(fresh.select(batch.columns), log_day=clock.utc_day("ts"))
-        # Rebalancing gives a quiet day one file per batch, and splits a busy one over tasks.
-        in_order = dated.hint("rebalance", "log_day").sortWithinPartitions("log_day", "ts")
-        in_order.write.mode("append").partitionBy("log_day").parquet(self.path)
+        self.archive.write(fresh)
+        self.archive.merge_peers(self._folders_per_merge)
 
     def read(self) -> DataFrame:
-        return log_store.daily_intake(self.lines())
+        return log_store.daily_intake(self.archive.read())

@@ -10,23 +10,22 @@ from loadsweep.analysis import Analysis
 from loadsweep.frames import derive, look_up, summarize
 from loadsweep.operators import worker_files
 from loadsweep.session import materialize
-from loadsweep.sources import folders
-from loadsweep.sources.file_tree import FileTree
+from loadsweep.sources import file_tree, folders
+from loadsweep.sources.filesystem import names_in
 from loadsweep.streaming.live_table import IncrementalTable
 
 logger = logging.getLogger(__name__)
 
-_VERSION = ("path", "size", "modified_ns")
-_STATES = """run_id string, file_name string, modified_at int, path string, size bigint, modified_ns bigint,
-    content string"""
+_STATES = "run_id string, file_name string, modified_at timestamp, content string, path string, kind string"
+_IS_THERE = f"kind <=> '{file_tree.FILE}'"
 
 
 class ResultsFolder(IncrementalTable):
     """One row per test in the folders under `results_dir`: how many files it has and had rewritten, and its results.
 
-    Spark's file stream takes a name only once, so this table polls instead. It lists the folders, compares sizes and
-    times with those it has stored, and reads just the files that differ. Results are null for a test without a
-    parsed producer, and otherwise those that processing the folders in one go would give.
+    The folders are a stream of file states (see `sources.folder_changes`), and only the files that differ are read.
+    Results are null for a test without a parsed producer, and otherwise those that processing the folders in one go
+    would give.
     """
 
     source = "log_files"
@@ -34,23 +33,33 @@ class ResultsFolder(IncrementalTable):
 
     def __init__(self, analysis: Analysis, folder: str, results_dir: str) -> None:
         super().__init__(analysis, folder)
-        self._tree = FileTree.at(self.spark, results_dir)
+        self.results_dir = results_dir
+
+    def feed(self) -> DataFrame:
+        """The stream that this table follows."""
+        return folders.follow_log_files(self.spark, self.results_dir, f"{self.folder}/checkpoint/journal")
 
     def catch_up(self, files_per_batch: int | None = None, end_of_feed: bool = False) -> DataFrame:
         """Take in all changes since the last poll as one delivery, and return the result."""
-        changes = materialize(self._changed_files())
-        if not changes.isEmpty():
-            present, gone = changes.where("size IS NOT NULL"), changes.where("size IS NULL")
-            states = self._tree.read(present).unionByName(gone, allowMissingColumns=True)
-            # States are ordered by the poll that saw them, since a file can be replaced by one with an earlier time.
-            located = derive(folders.located(states, self._tree), run_id="folder", modified_at=str(self.evidence.steps))
-            label = f"poll{self.evidence.steps}"
-            self.collect(located, label)
-            if unreadable := self.evidence.read_step(label).where("is_unreadable").count():
-                logger.warning("%s: %d files are empty or unreadable", label, unreadable)
+        # A run is a single batch. If a stop has left one unfinished, that takes a run of its own.
+        for _ in range(2 if self._batches("offsets") > self._batches("commits") else 1):
+            self._run(self.feed(), self.collect).awaitTermination()
         self.settle()
         return self.read()
 
+    def keep_up(self, seconds: float, files_per_batch: int | None = None) -> None:
+        self.follow(self.feed(), f"{seconds} seconds").awaitTermination()
+
+    def collect(self, batch: DataFrame, label: str) -> None:
+        states = materialize(batch)
+        file_tree.warn_of_skipped(states, self.results_dir)
+        ours = states.where(worker_files.IS_WORKER_FILE)
+        changed, unreadable = ours.selectExpr("count(*)", f"count_if({_IS_THERE} AND content IS NULL)").first()
+        if changed:
+            super().collect(ours, label)
+        if unreadable:
+            logger.warning("%d files are empty or unreadable", unreadable)
+
     def unreadable_files(self) -> DataFrame:
         """The files that were empty or unreadable when they last changed."""
         return self._current(self.all_evidence()).where("is_unreadable").select(*worker_files.FILE_KEY)
@@ -59,14 +68,14 @@ class ResultsFolder(IncrementalTable):
         return self.spark.createDataFrame([], _STATES).limit(0)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        described = derive(batch, text_hash="xxhash64(content)", is_unreadable="size IS NOT NULL AND content IS NULL")
-        return worker_files.parsed_files(described, carried=[*_VERSION, "text_hash", "is_unreadable"])
+        described = derive(batch, text_hash="xxhash64(content)", is_there=_IS_THERE, is_unreadable="content IS NULL")
+        return worker_files.parsed_files(described, carried=["text_hash", "is_there", "is_unreadable"])
 
     def compute(self, evidence: DataFrame) -> DataFrame:
         per_file = summarize(
             evidence,
             [*self.keys, "file_name", "is_producer"],
-            is_there="max_by(size, modified_at) IS NOT NULL",
+            is_there="max_by(is_there, modified_at)",
             is_rewritten="min(text_hash) != max(text_hash)",
         )
         counts = summarize(
@@ -80,11 +89,9 @@ class ResultsFolder(IncrementalTable):
 
     @staticmethod
     def _current(evidence: DataFrame) -> DataFrame:
-        return worker_files.latest_states(evidence).where("size IS NOT NULL")
-
-    def _changed_files(self) -> DataFrame:
-        """The files that are new or differ from their stored state, and with a null size those that are gone."""
-        listed = folders.located(self._tree.list(self.spark, folders.LOG_FILES), self._tree)
-        now = listed.where(worker_files.IS_WORKER_FILE).select(*_VERSION)
-        before = self._current(self.all_evidence()).selectExpr("path", "struct(size, modified_ns) AS known")
-        return now.join(before, "path", "full").where("NOT known <=> struct(size, modified_ns)").drop("known")
+        return worker_files.latest_states(evidence).where("is_there")
+
+    def _batches(self, log: str) -> int:
+        """How many batches one of the checkpoint's logs has reached."""
+        entries = names_in(self.spark, f"{self.folder}/checkpoint/{log}", "[0-9]*")
+        return max((int(entry) + 1 for entry in entries), default=0)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 
+from loadsweep.analysis import Analysis
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
-from loadsweep.operators import console, worker_files, workers
+from loadsweep.operators import bursts, console, executions, worker_files, workers
 from loadsweep.plans import specs
-from loadsweep.streaming.live_table import IncrementalTable, ListedTable, within
+from loadsweep.session import materialize
+from loadsweep.sources.pruning import Selection, around, matching
+from loadsweep.streaming.live_table import IncrementalTable, ListedTable
 
 
 class ScrubCounters(IncrementalTable):
@@ -24,6 +29,28 @@ class ScrubCounters(IncrementalTable):
         return console.counters(console.merge_line_blocks(evidence))
 
 
+class ErrorBursts(IncrementalTable):
+    """Each worker's bursts of error lines, in which no pause is longer than `gap_seconds`.
+
+    A line counts however late it comes. It can lengthen a burst, move its start or join two into one, and the bursts
+    that it replaces are deleted in the same step. Each gap has a table of its own within the folder.
+    """
+
+    source = "log_lines"
+    scope = ("log_stream",)
+    keys = ("log_stream", "start_ts")
+
+    def __init__(self, analysis: Analysis, folder: str, gap_seconds: int = bursts.GAP_SECONDS) -> None:
+        super().__init__(analysis, f"{folder}/gap-{gap_seconds}")
+        self.gap_seconds = gap_seconds
+
+    def reduce(self, batch: DataFrame) -> DataFrame:
+        return bursts.error_slices(batch, self.gap_seconds)
+
+    def compute(self, evidence: DataFrame) -> DataFrame:
+        return bursts.merge_slices(evidence, self.gap_seconds)
+
+
 class LocalResults(IncrementalTable):
     """One row per local test from its files' latest states. A test that loses its last parsed producer is deleted."""
 
@@ -40,35 +67,56 @@ class LocalResults(IncrementalTable):
 class ProducerStats(ListedTable):
     """One row per producer of a cloud sweep.
 
-    A late line can add, replace or remove a row, and so can a change in its execution's time range or spec.
+    A late line can add, replace or remove a row, and so can a change in its execution's time range or spec. Only the
+    streams that got a line, or whose execution changed, are recomputed.
     """
 
     source = "log_lines"
     owner = "execution_id"
+    link = "log_group"
+    listed_in = ("executions", "stacks")
     keys = workers.STREAM_KEY
-    evidence_order = ("ts",)
+    evidence_order = ("log_stream", "log_group")
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         needed = ["log_group", "log_stream", "ts", "line_no", "role", "topic", "timeout_ms", "summary"]
         return workers.parse_lines(batch).select(*needed)
 
     def list_owners(self) -> DataFrame:
-        ranges = self.analysis.details.select("execution_id", "log_group", "start_ts", "end_ts")
+        details = executions.details(*(self.analysis.tables[name] for name in self.listed_in), self._running_until())
+        ranges = details.select("execution_id", "log_group", "start_ts", "end_ts")
         return ranges.join(specs.valid_options(self.analysis.specs_with_clusters), "execution_id")
 
+    def inputs_version(self) -> str | None:
+        files = super().inputs_version()
+        return files and f"{files} {self._running_until()}"
+
     def assign(self, evidence: DataFrame, owners: DataFrame) -> DataFrame:
-        return workers.worker_lines(within(evidence, owners, "start_ts", "end_ts"), owners)
+        return workers.worker_lines(evidence, owners)
 
     def compute(self, assigned: DataFrame, owners: DataFrame) -> DataFrame:
         return workers.producer_stats(workers.stream_ends(assigned), derive(owners, problem="NULL"))
 
+    def recompute(self) -> tuple[Selection, DataFrame]:
+        streams = self.new_evidence().select("log_stream")
+        if self.progress.listing < self.listing.steps:
+            changed = matching(self.relisted())
+            owners = self.listing.read(changed)
+            lines = self.assign(around(owners, "start_ts", "end_ts")(self.evidence_of(owners)), owners)
+            concerned = lines.select("log_stream").union(self.results.read(changed).select("log_stream"))
+            streams = materialize(streams.union(concerned).distinct())
+        select = matching(streams)
+        lines = select(self.all_evidence())
+        owners = self.owners_of(lines)
+        return select, self.compute(self.assign(lines, owners), owners)
+
     def deliver_by_quarter(self, log_lines: DataFrame) -> DataFrame:
         """Apply one delivery per UTC quarter of arrival, in order, passing over those that are done.
 
         A delivery is named after its quarter and its number of lines, so a quarter that has grown
         since it was last delivered is delivered again. Executions that have changed are redone in any case.
         """
-        executions = self.relist()
+        self.relist()
         arrivals = derive(log_lines, quarter=f"trunc({clock.utc_day('ingested_at')}, 'quarter')")
         deliveries = summarize(
             arrivals,
@@ -80,6 +128,11 @@ class ProducerStats(ListedTable):
         for quarter, lines, first, last in sorted(deliveries.collect()):
             batch = log_lines.where(f"ingested_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
             self.collect(batch, f"{quarter.year}Q{quarter.month // 3 + 1}-{lines}")
-            self.settle_with(executions)
-        self.settle_with(executions)
+            self.settle_as_listed()
+        self.settle_as_listed()
         return self.read()
+
+    def _running_until(self) -> datetime:
+        """Unless told otherwise, running sweeps end at the coming midnight, so that they change only once a day."""
+        today = datetime.now(timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0)
+        return self.analysis.as_of or today + timedelta(days=1)

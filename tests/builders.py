@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from loadsweep.analysis import Analysis
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 from loadsweep.sources.tables import Tables
+from loadsweep.streaming.live_table import LiveTable
 
 MB = 1048576
 STACK = "trial--3-m5large-800-t-331"
@@ -50,6 +53,20 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
     return spark.createDataFrame(arrow(TABLE_SCHEMAS.get(schema, schema), rows))
 
 
+def add_rows(folder: Path, **tables: list) -> None:
+    """Add one file of rows to each of some input tables in a data folder."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(exist_ok=True)
+        pq.write_table(arrow(TABLE_SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+def deliver(table: LiveTable, label: str, rows: list) -> DataFrame:
+    """What a live table holds after one more delivery."""
+    table.apply(frame(table.spark, table.source, rows), label)
+    return table.read()
+
+
 def analysis_of(spark: SparkSession, **rows: list) -> Analysis:
     """An analysis over the given rows, with one known stack."""
     rows.setdefault("stacks", [(STACK, "logs", "cluster", at(0))])

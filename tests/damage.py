@@ -101,6 +101,7 @@ _DAMAGE = {
         "value": _one_of(None, float("nan"), float("inf"), float("-inf"), -5.0, 0.0),
         "ingested_at": _shifted,
     },
+    "record_latencies": {"record_count": _one_of(None, 0, -3, 2**40), "job_id": _one_of(-1)},
     "console_lines": {"message": _text},
     "local_runs": {"spec": _json, "cpu_cores": _SMALL, "available_memory_mb": _SMALL, "num_brokers": _SMALL},
     "log_files": {"content": _text},

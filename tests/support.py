@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.queries import sql
 from loadsweep.sources.schemas import TABLE_SCHEMAS
@@ -17,6 +19,7 @@ _SPARK_TYPES = {
     "INTEGER": "int",
     "INTEGER[]": "array<int>",
     "DOUBLE": "double",
+    "DOUBLE[]": "array<double>",
     "VARCHAR": "string",
     "BOOLEAN": "boolean",
     "DATE": "date",
@@ -79,3 +82,37 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
             (column, _SPARK_TYPES[str(kind)]) for column, kind in zip(expected.columns, expected.types)
         ]
         assert_same_rows(actual, expected.to_arrow_table())
+
+
+def work_of(spark: SparkSession, folder: Path, action: Callable[[], object]) -> dict[str, int]:
+    """The `rows_read` and `bytes_shuffled` by the tasks of an action, from an event log kept in a new `folder`."""
+    context = spark.sparkContext._jsc.sc()
+    folder.mkdir()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = "work", context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri())
+    listener = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(*place, settings)
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "work").read_text().rstrip().split("\n"))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return {
+        "rows_read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        "bytes_shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+    }
+
+
+def stop_after(step: Callable[..., object]) -> Callable[..., None]:
+    """A step that does its work and then fails, as if the job had been stopped there."""
+
+    def stopping(*arguments: object) -> None:
+        step(*arguments)
+        raise RuntimeError("stopped on purpose")
+
+    return stopping

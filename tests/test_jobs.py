@@ -71,6 +71,10 @@ def documents(folder):
             "track-sweeps",
             {"test_results": "online_test_results", "progress": "sweep_progress", "resume_points": "sweep_resume"},
         ),
+        (
+            "study-latency",
+            {"test_percentiles": "exact_latency_percentiles", "progress_broker_state": "progress_broker_state"},
+        ),
         ("track-depletions", {"depletion_polls": "depletion_polls", "depletion_outcomes": "depletion_outcomes"}),
         ("study-tests", {"load_test_facts": "load_test_facts", "sustainable_throughput": "max_sustainable_throughput"}),
         (
@@ -78,7 +82,14 @@ def documents(folder):
             {"plan": "local_plan", "rejected_specs": "local_spec_rejects", "feasibility": "plan_feasibility"},
         ),
         ("chart-local-runs", {"chart_points": "local_chart_points", "file_problems": "missing_worker_files"}),
-        ("build-dashboards", {"cluster_series": "cluster_dashboard", "broker_series": "broker_dashboard"}),
+        (
+            "build-dashboards",
+            {
+                "cluster_series": "cluster_dashboard",
+                "broker_series": "broker_dashboard",
+                "load_and_latency": "stream_load_and_latency",
+            },
+        ),
     ],
 )
 def test_jobs_write_what_the_queries_return(spark, tiny_data_dir, out, job, expected):
@@ -316,7 +327,9 @@ def test_the_archive_holds_each_line_once_in_reading_order(spark, tiny_data_dir,
     run("archive-logs", "--data", tiny_data_dir, "--output", out)
     index = spark.read.parquet(str(out / "stream_index"))
     assert_matches_sql(index, "log_archive", tiny_data_dir)
-    lines = rows_in_file_order(out / "lines", "log_group, log_stream, epoch_us(ts), line_no")
+    assert_matches_sql(spark.read.parquet(str(out / "error_bursts")), "stream_error_bursts", tiny_data_dir)
+    days, order = sorted(out.glob("lines/*/log_day=*")), "log_group, log_stream, epoch_us(ts), line_no"
+    lines = [(day.name, *row) for day in days for row in rows_in_file_order(day, order)]
     assert lines == sorted(set(lines))
     assert len(lines) == index.selectExpr("sum(line_count)").first()[0]
 

@@ -13,10 +13,9 @@ from loadsweep.streaming.log_ingest import LogIngest
 from tests.builders import frame, line
 from tests.support import tuples
 
-# Live tables and the export have to write files before they can be read, so they cannot be planned without running.
-BATCH_QUERIES = [
-    name for name, query in QUERIES.items() if query.__module__ != live.__name__ and name != "suite_results_export"
-]
+# Live tables and these queries have to write files before they can be read, so they cannot be planned without running.
+WRITING = {"suite_results_export", "sweep_post_mortem", "log_retention", "follow_up_sweeps"}
+BATCH_QUERIES = [name for name, query in QUERIES.items() if query.__module__ != live.__name__ and name not in WRITING]
 NEVER = r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow"
 
 
@@ -72,7 +71,7 @@ def test_chosen_executions_narrow_the_scan_of_the_log_store(session, tiny_data_d
     all_producers = Analysis.of(session, tiny_data_dir).producers
     chosen = all_producers.first().execution_id
     producers = Analysis(Tables(session, tiny_data_dir, execution_ids=[chosen])).producers
-    assert re.search(r"PushedFilters: .*EqualTo\(log_group,.*LessThanOrEqual\(ts,", plan_of(producers, capsys))
+    assert re.search(r"PushedFilters: .*EqualTo\(log_group,.*LessThan\(ts,", plan_of(producers, capsys))
     keys = ["execution_id", "log_stream", "sent_mb_sec"]
     assert tuples(producers, *keys) == tuples(all_producers.where(f"execution_id = {chosen}"), *keys)
     assert Analysis(Tables(session, tiny_data_dir, execution_ids=[-1])).producers.isEmpty()
@@ -99,6 +98,10 @@ def test_summary_documents_read_the_result_files_once(session, tiny_data_dir, ca
     assert plan_of(QUERIES["flavor_summary_documents"](session, tiny_data_dir), capsys).count("FileScan") == 1
 
 
+def test_the_grids_three_rankings_share_one_ordering(session, tiny_data_dir, capsys):
+    assert plan_of(QUERIES["chart_facets"](session, tiny_data_dir), capsys).count("Exchange") <= 8
+
+
 def test_a_spec_is_parsed_once_however_often_it_is_used(session, tiny_data_dir, capsys):
     assert plan_of(QUERIES["plan_workers"](session, tiny_data_dir), capsys).count("parseJson") == 1
 

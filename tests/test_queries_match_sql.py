@@ -23,6 +23,13 @@ PARSING = [
     "throughput_timeline",
     "depletion_polls",
     "broker_load_per_test",
+    "progress_broker_state",
+    "exact_latency_percentiles",
+    "sweep_resource_usage",
+    "sweep_post_mortem",
+    "stream_overdue_tests",
+    "stream_load_and_latency",
+    "stream_error_bursts",
     "topic_cleanup",
     "worker_summary_records",
     "producer_file_metrics",

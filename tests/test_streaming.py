@@ -17,16 +17,17 @@ from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughp
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
 from loadsweep.streaming.log_ingest import LogIngest
 from loadsweep.streaming.results_folder import ResultsFolder
-from loadsweep.streaming.workers import LocalResults, ProducerStats, ScrubCounters
+from loadsweep.streaming.workers import ErrorBursts, LocalResults, ProducerStats, ScrubCounters
 from tests.builders import (
     BELOW_99_PERCENT,
     STACK,
+    add_rows,
     analysis_of,
-    arrow,
     at,
     attempt,
     closing_record,
     command,
+    deliver,
     execution,
     frame,
     job,
@@ -35,11 +36,12 @@ from tests.builders import (
     spec,
     summary,
 )
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, stop_after, tuples
 
 LIVE_TABLES = {
     "stream_log_ingest": LogIngest,
     "stream_scrub_counters": ScrubCounters,
+    "stream_error_bursts": ErrorBursts,
     "stream_cluster_throughput": ClusterThroughput,
     "stream_broker_skew_alerts": BrokerSkewAlerts,
     "stream_depletion_watch": DepletionWatch,
@@ -49,14 +51,6 @@ LIVE_TABLES = {
 }
 
 
-def stop_after(step):
-    def stopping(*arguments):
-        step(*arguments)
-        raise RuntimeError("stopped on purpose")
-
-    return stopping
-
-
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_a_shuffled_overlapping_feed_with_a_crash_gives_the_batch_result(spark, tiny_data_dir, tmp_path, name):
     kind = LIVE_TABLES[name]
@@ -103,11 +97,6 @@ def test_a_partitioned_feed_is_followed_even_after_its_checkpoint_is_lost(spark,
     assert catch_up("restored") == [("producer", 2)]
 
 
-def deliver(table, label, rows):
-    table.apply(frame(table.spark, table.source, rows), label)
-    return table.read()
-
-
 def test_a_stop_between_evidence_and_results_is_made_up_for(spark, tmp_path):
     rows = [(1, "producer", 1, "error", at(0))]
     crashing = ScrubCounters(analysis_of(spark), str(tmp_path))
@@ -143,6 +132,73 @@ def test_an_old_file_corrects_its_own_windows_at_once_and_in_a_table_apart(spark
     assert [evidence.count() for evidence in recomputed] == [2]
 
 
+def of_cluster(name, *samples):
+    return [(name, *row[1:]) for row in samples]
+
+
+def test_one_clusters_clock_closes_no_window_of_another(spark, tmp_path):
+    table, a_year = ClusterThroughput(analysis_of(spark), str(tmp_path)), 365 * 86400
+    assert deliver(table, "ahead", of_cluster("wrong clock", sample(1, a_year, 9))).isEmpty()
+    assert deliver(table, "a", [sample(1, 0, 1)]).isEmpty()
+    assert deliver(table, "b", [sample(2, 10, 5)]).isEmpty()
+    deliver(table, "c", [sample(1, 600, 1)])
+    assert tuples(table.results.announced.read(), "window_start", "brokers", "mb_in") == [(at(0), 2, 6)]
+    assert not table.results.corrections.exists
+
+
+def test_a_silent_clusters_windows_close_when_two_others_are_an_hour_ahead(spark, tmp_path):
+    def announced_after(label, rows):
+        table = ClusterThroughput(analysis_of(spark), str(tmp_path))
+        return tuples(deliver(table, label, rows), "cluster_name"), table
+
+    assert announced_after("a", [sample(1, 0, 1), *of_cluster("x", sample(1, 9000, 1))])[0] == []
+    assert announced_after("b", of_cluster("y", sample(1, 3600, 1)))[0] == []
+    names, table = announced_after("c", of_cluster("y", sample(1, 3601, 1)))
+    assert names == [("cluster",)]
+    assert set(tuples(table.backlog.snapshots.read_step(table.results.labels[-1]), "cluster_name")) == {("x",), ("y",)}
+
+
+def test_one_clusters_clock_times_out_no_depletion_of_another(spark, tmp_path):
+    text = spec(depletion_configuration={"upper_threshold": {"mb_per_sec": 50}})
+    jobs = [job(1, command="deplete-credits")]
+    analysis = analysis_of(spark, executions=[execution(input=text)], test_jobs=jobs, job_attempts=[])
+    watch = DepletionWatch(analysis, str(tmp_path))
+    assert deliver(watch, "a", [sample(1, 10, 5), *of_cluster("wrong clock", sample(1, 365 * 86400, 9))]).isEmpty()
+    assert deliver(watch, "b", [sample(1, 70, 60)]).isEmpty()
+    ended = deliver(watch, "c", [sample(1, 420, 0, metric="CpuIdle")])
+    assert tuples(ended, "event", "event_ts") == [("depleted", at(120)), ("exceeded", at(120))]
+
+
+def test_a_late_line_joins_two_bursts_and_only_the_joined_one_remains(spark, tmp_path):
+    table = ErrorBursts(analysis_of(spark), str(tmp_path))
+    columns = ["start_ts", "end_ts", "line_count", "first_message"]
+    no_errors = [line("s", 20 + n, text, 30) for n, text in enumerate([None, "Error", '{"error_count": "1"}', ""])]
+    apart = [line("s", 2, "an error", 0), line("s", 1, "TimeoutException", 0), line("s", 4, "error b", 60)]
+    apart.append(line("s", 5, "error c", 90.000001))
+    last = (at(90.000001), at(90.000001), 1, "error c")
+    bursts = [(at(0), at(0), 2, "TimeoutException"), (at(60), at(60), 1, "error b"), last]
+    assert tuples(deliver(table, "a", apart + no_errors), *columns) == bursts
+    weeks_late = line("s", 3, "error", 30, delay=3e6)
+    joined = [(at(0), at(60), 4, "TimeoutException"), last]
+    assert tuples(deliver(table, "b", [weeks_late, *apart[:2]]), *columns) == joined
+    wider = ErrorBursts(analysis_of(spark), str(tmp_path), gap_seconds=60)
+    assert tuples(deliver(wider, "a", apart), *columns) == [(at(0), at(90.000001), 4, "TimeoutException")]
+
+
+def test_a_flood_is_one_burst_and_leaves_little_evidence(spark, tmp_path):
+    flood = spark.range(200_000).selectExpr(
+        "'logs' AS log_group",
+        "'s' AS log_stream",
+        "timestamp_millis(id % 100000 * 10) AS ts",
+        "id % 100000 AS line_no",
+        "'TimeoutException' AS message",
+    )
+    table = ErrorBursts(analysis_of(spark), str(tmp_path))
+    table.apply(flood, "flood")
+    assert tuples(table.read(), "line_count") == [(100_000,)]
+    assert table.evidence.read().count() < 2000
+
+
 def test_a_skew_alert_is_withdrawn_and_restored_by_corrections(spark, tmp_path):
     table, columns = BrokerSkewAlerts(analysis_of(spark), str(tmp_path)), ["brokers", "mb_stddev", "slowest_broker"]
     exactly_at_the_limit = [sample(1, 60, 1), sample(2, 60, 2.5)]
@@ -155,13 +211,6 @@ def test_a_skew_alert_is_withdrawn_and_restored_by_corrections(spark, tmp_path):
     assert [tuples(corrections.read_step(label), "_deleted") for label in corrections.labels] == [[(True,)], [(False,)]]
 
 
-def add_rows(folder, **tables):
-    for name, rows in tables.items():
-        table = folder / f"{name}.parquet"
-        table.mkdir(exist_ok=True)
-        pq.write_table(arrow(TABLE_SCHEMAS[name], rows), table / f"{len(list(table.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize(
     ("kind", "column", "expected"),
     [
