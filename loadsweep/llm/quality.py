@@ -15,8 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsweep.frames import look_up
-from loadsweep.llm.joins import attach_summary
+from loadsweep.llm.joins import attach, attach_summary
 from loadsweep.llm.words import WORD, words_of
 from loadsweep.session import materialize
 
@@ -24,6 +23,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PASSAGE_WORDS = 5
 
+# Labelled ids are marked in a bitmap of 2^16 words of 64 bits, which bounds its broadcast at about 5 MB.
+_BITMAP_WORD_BITS = 16
+
 # Signals that grow as a text gets worse, as SQL over the columns of `text_counts`, each with its nominal limit.
 DEFAULT_RULES = {
     "try_divide(n_symbols, n_words)": 0.1,
@@ -170,8 +172,9 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
     sequence of tests and need no further correction. Of the certified cutoffs, the one that misjudges the fewest
     labelled documents is taken, and of several such the middle one.
 
-    Strata with under twice the labels needed are `pooled` and certified as one. A stratum without a certified
-    cutoff gets no row. Null labels are ignored, and a document labelled both ways counts as good.
+    Every stratum is certified on its own labels alone, and one without a certified cutoff gets no row. A stratum with
+    too few good documents to pass any test takes no share of the error level. Null labels are ignored, and a document
+    labelled both ways counts as good.
     """
     verdicts = labels.groupBy("doc_id").agg((F.max("quality") > 0).alias("good")).where("good IS NOT NULL")
     trials = measured.where("NOT base_failed").groupBy("doc_id", "stratum").agg(F.max("severity").alias("severity"))
@@ -186,28 +189,21 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: QualityPolicy) ->
             F.count_if(~good & ~rejected).alias("bad_kept"),
         )
     )
-    strata = max(1, tallies.count() // len(policy.cutoffs))
-    tallies = tallies.withColumn("pooled", F.col("good_docs") < 2 * policy.labels_needed(strata))
-    tallies = tallies.withColumn("test", F.struct("pooled", F.when(~F.col("pooled"), F.col("stratum")).alias("of")))
-    tests = max(1, tallies.select("test").distinct().count())
-
-    totals = tallies.groupBy("test", "cutoff").agg(
-        *(F.sum(name).alias(name) for name in ("good_docs", "good_rejected", "bad_kept"))
-    )
+    tallies = tallies.where(F.col("good_docs") >= policy.labels_needed(1))
+    tests = max(1, tallies.select("stratum").distinct().count())
     mistakes = F.col("good_rejected") + F.col("bad_kept")
-    best = (
+    return (
         # At or above the mean the chance is over a half, so the sum is not worth taking.
-        totals.where(F.col("good_rejected") < policy.max_false_rejection * F.col("good_docs"))
+        tallies.where(F.col("good_rejected") < policy.max_false_rejection * F.col("good_docs"))
         .withColumn("p_value", binomial_cdf(F.col("good_rejected"), F.col("good_docs"), policy.max_false_rejection))
         .where(F.col("p_value") <= (1 - policy.confidence) / tests)
-        .withColumn("place", F.rank().over(Window.partitionBy("test").orderBy(mistakes)))
+        .withColumn("place", F.rank().over(Window.partitionBy("stratum").orderBy(mistakes)))
         .where("place = 1")
-        .groupBy("test")
+        .groupBy("stratum")
         .agg(F.expr("sort_array(collect_list(struct(cutoff, good_docs, good_rejected, bad_kept, p_value))) AS tied"))
-        .selectExpr("test", "tied[size(tied) div 2] AS chosen")
+        .selectExpr("stratum", "tied[size(tied) div 2] AS chosen")
+        .select("stratum", "chosen.*")
     )
-    members = tallies.select("stratum", "pooled", "test").distinct()
-    return look_up(members, best, ["test"]).select("stratum", "pooled", "chosen.*")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -224,21 +220,36 @@ def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
 def assess(docs: DataFrame, labels: DataFrame, policy: QualityPolicy | None = None, **columns: str) -> DataFrame:
     """`measure`, `calibrate` and `judge` all documents. `columns` are the names that `measure` takes.
 
-    Null and empty texts have no words and fail the base rules. Repeated rows each get a verdict but count as one
-    trial. No documents give no rows, and other columns are ignored.
+    Null and empty texts have no words and fail the base rules, and very long ones are counted whole. Repeated rows each
+    get a verdict but count as one trial. No documents give no rows, and other columns are ignored.
     """
     policy = policy or QualityPolicy()
     measured = materialize(measure(docs, policy, **columns).drop("row"))
     return judge(measured, calibrate(measured, labels, policy))
 
 
+def _probably_labelled(docs: DataFrame, doc_id: Column, labels: DataFrame) -> DataFrame:
+    """All labelled documents, and the others whose id shares a bit with one. Beyond millions of labels, most do."""
+
+    def word_and_bit(value: Column) -> tuple[Column, Column]:
+        code = F.xxhash64(value.try_cast(labels.schema["doc_id"].dataType))
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+        return F.shiftright(code, 64 - _BITMAP_WORD_BITS), bit
+
+    word, bit = word_and_bit(F.col("doc_id"))
+    bitmap = labels.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    word, bit = word_and_bit(doc_id)
+    marked, match = attach(docs, F.broadcast(bitmap), {"word": word}, "inner")
+    return marked.where(F.col(match)["bits"].bitwiseAND(bit) != 0).drop(match)
+
+
 def drop_rejected(docs: DataFrame, labels: DataFrame, policy: QualityPolicy | None = None, **columns: str) -> DataFrame:
     """The rows of `docs` that `assess` would keep, with all their columns.
 
-    The labelled documents are measured first. All are then filtered in one pass, in which no text is shuffled.
+    The labelled documents are measured first, and all are then filtered in one pass. No text is shuffled, however
+    many labels there are.
     """
     policy = policy or QualityPolicy()
-    doc_id = F.col(columns.get("id_col", "doc_id"))
-    labelled, _ = attach_summary(docs, labels.select("doc_id").distinct(), {"doc_id": doc_id}, "left_semi")
+    labelled = _probably_labelled(docs, F.col(columns.get("id_col", "doc_id")), labels)
     cutoffs = calibrate(measure(labelled, policy, **columns), labels, policy)
     return judge(measure(docs, policy, **columns), cutoffs).where("kept").select("row.*")

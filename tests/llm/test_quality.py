@@ -13,7 +13,7 @@ from loadsweep.llm import quality, queries
 from loadsweep.llm.quality import QualityPolicy
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, table
-from tests.support import tuples
+from tests.support import tuples, work_of
 
 LABELS = "doc_id bigint, quality int"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -54,20 +54,65 @@ def calibrated(spark, **strata):
     schema = "doc_id bigint, stratum string, quality int, severity double, base_failed boolean"
     measured = frame(spark, schema, [(n, *doc, False) for n, doc in enumerate(docs)] * 2)
     cutoffs = quality.calibrate(measured, measured.select("doc_id", "quality"), QualityPolicy(cutoffs=(1, 2, 4)))
-    return tuples(cutoffs, "stratum", "cutoff", "pooled")
+    return tuples(cutoffs, "stratum", "cutoff")
 
 
 def test_a_cutoff_needs_enough_labels_to_be_certified(spark):
     # Without a single false rejection, 0.95^58 is still above 0.05 and 0.95^59 is below.
     assert calibrated(spark, a=[(58, 1, 0.5), (9, 0, 1.5), (9, None, 0.5)]) == []
-    assert calibrated(spark, a=[(30, 1, 0.5), (9, 0, 1.5)], b=[(29, 1, 1)]) == [("a", 1, True), ("b", 1, True)]
+    assert calibrated(spark, a=[(59, 1, 0.5), (9, 0, 1.5)], b=[(58, 1, 1)]) == [("a", 1)]
+
+
+def test_every_cutoff_is_that_of_a_plain_search_in_its_own_stratum(spark):
+    rng, severities = random.Random(4), (0.5, 1.5, 3, 9)
+
+    def stratum(good):
+        return [(good, 1, 0.5), *((rng.randrange(5), label, level) for label in (0, 1) for level in severities)]
+
+    def plain_cutoff(kinds, level):
+        def count(label, is_counted):
+            return sum(n for n, own, severity in kinds if own == label and is_counted(severity))
+
+        good, mistakes = count(1, bool), {}
+        for cutoff in (1, 2, 4):
+            rejected = count(1, lambda severity: severity > cutoff)
+            if Fraction(sum(comb(good, i) * 19 ** (good - i) for i in range(rejected + 1)), 20**good) <= level:
+                mistakes[cutoff] = rejected + count(0, lambda severity: severity <= cutoff)
+        tied = [cutoff for cutoff, made in mistakes.items() if made == min(mistakes.values())]
+        return tied and tied[len(tied) // 2]
+
+    strata = {f"s{n:02}": stratum(good) for n, good in enumerate([5, 30, *range(70, 500, 30)])}
+    expected = [(name, cutoff) for name, kinds in strata.items() if (cutoff := plain_cutoff(kinds, 0.05 / 15))]
+    assert 3 < len(expected) < 15 and len({cutoff for _, cutoff in expected}) > 1
+    assert calibrated(spark, **strata) == expected
+
+
+def test_a_rare_language_is_not_held_to_the_cutoffs_of_others(spark):
+    common = [(n, prose(n), f"x{n % 8}") for n in range(800)]
+    shouted = [(n, prose(n).upper(), "rare") for n in range(800, 820)]
+    docs = documents(spark, [*common, *shouted, (900, prose(0).upper(), "x0")])
+    labels = frame(spark, "doc_id int, quality int", [(n, 1) for n in range(820)])
+    kept = quality.drop_rejected(docs, labels, QualityPolicy(cutoffs=(1, 2)))
+    assert tuples(kept, "doc_id") == tuples(labels, "doc_id")
+
+
+def test_no_text_is_shuffled_however_many_labels_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    labels = session.range(400_000, numPartitions=1).selectExpr("id AS doc_id", "1 AS quality")
+
+    def shuffled(words):
+        docs = documents(session, [prose(n, words) for n in range(100)])
+        return work_of(spark, tmp_path / str(words), lambda: quality.drop_rejected(docs, labels).collect())
+
+    assert shuffled(2000)["bytes_shuffled"] - shuffled(20)["bytes_shuffled"] < 10_000
 
 
 def test_more_strata_need_stronger_evidence_in_each(spark):
     # Four rejections among 200 have the chance 0.026: below 0.05, but not below half of it.
     doubtful = [(196, 1, 0.5), (4, 1, 1.5), (50, 0, 1.5), (50, 0, 3)]
-    assert calibrated(spark, a=doubtful) == [("a", 1, False)]
-    assert calibrated(spark, a=doubtful, b=[(200, 1, 3), (9, 0, 9)]) == [("a", 2, False), ("b", 4, False)]
+    assert calibrated(spark, a=doubtful) == [("a", 1)]
+    assert calibrated(spark, a=doubtful, b=[(200, 1, 3), (9, 0, 9)]) == [("a", 2), ("b", 4)]
 
 
 def test_odd_rows_are_judged_and_clean_ones_stay(spark):
