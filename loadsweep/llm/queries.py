@@ -119,7 +119,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, and its source's size and target."""
     documents = read_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size")))
+    # A row without an id is drawn by its content, for which a hash stands in once the text is dropped.
+    content = F.when(F.isnull("doc_id"), F.xxhash64("text")).alias("content")
+    sized = materialize(documents.select("doc_id", "source", word_count("text").alias("size"), content))
     return mixing.with_copies(sized, F.col("size"), TRAINING_MIX).selectExpr(
         "doc_id", "size", "mix.source_size", "mix.target", "size * mix.copies AS taken", "source", "mix.copies"
     )

@@ -9,7 +9,7 @@ from loadsweep.frames import summarize
 from loadsweep.llm import mixing, queries
 from loadsweep.llm.words import word_count
 from tests.builders import frame
-from tests.llm.corpus import documents, keeps_clashing_columns, table
+from tests.llm.corpus import documents, keeps_clashing_columns, prose, table
 from tests.support import tuples
 
 
@@ -24,6 +24,21 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     assert targets(spark, sizes, queries.TRAINING_MIX) == pytest.approx({"B": 30, "a": 210, "é": 126, None: 634})
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_targets_match_plain_water_filling(spark, seed):
+    rng = random.Random(seed)
+    sizes = {f"s{n:02}": int(rng.lognormvariate(5, 2)) for n in range(25)}
+    weights, capped = {source: (5, 2, 1)[n % 3] for n, source in enumerate(sizes)}, {}
+    while True:
+        free = sizes.keys() - capped.keys()
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[source] for source in free)
+        if not (over := {source: 3 * sizes[source] for source in free if level * weights[source] > 3 * sizes[source]}):
+            break
+        capped |= over
+    expected = capped | {source: level * weights[source] for source in free}
+    assert capped and targets(spark, sizes, queries.TRAINING_MIX) == pytest.approx(expected)
+
+
 def test_unlisted_sources_get_nothing_and_a_budget_beyond_the_caps_is_left(spark):
     weights = mixing.listed_weights(frame(spark, "source string, weight int", [("a", 1), (None, 3), ("gone", 9)]))
     sizes = {"a": 10, None: 20, "unlisted": 70}
@@ -73,6 +88,13 @@ def test_rows_without_an_id_are_sampled_one_by_one(spark):
     assert worst_miss(spark, [(None, size, 1) for size in range(1, 300)], 0.5) < 0.005
 
 
+def test_the_query_meets_its_targets_with_equally_long_documents_without_ids(spark, tmp_path):
+    rows = [(None, prose(n), None, "ab"[n % 2]) for n in range(200)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    sources = summarize(queries.source_mix(spark, str(tmp_path)), ["source"], share="sum(taken) / max(target)")
+    assert tuples(sources, "share") == [(pytest.approx(1, abs=0.01),)] * 2
+
+
 def test_odd_rows_are_repeated_with_all_their_columns(spark):
     rows = [(1, "w w", None, "a"), (1, "w w", None, "a"), (2, None, None, "a"), (3, " ", None, "b")]
     docs = documents(spark, [*rows, (None, "w " * 200_000, None, None)])
