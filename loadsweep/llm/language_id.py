@@ -135,21 +135,23 @@ class LanguageNetwork:
 def train_language_network(
     labelled: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
+    excerpt_chars: int | None = EXCERPT_CHARS,
     filters: int = 24,
     steps: int = 800,
     seed: int = 0,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageNetwork:
-    """Fit a network with so many `filters` per width on `EXCERPT_CHARS` characters from each of `max_rows` rows.
+    """Fit a network with so many `filters` per width on `excerpt_chars` characters from each of `max_rows` rows.
 
+    These two bound the sample, which the driver holds; with `excerpt_chars` as None, it has the rows' whole texts.
     The sample is balanced by language and depends only on the texts and the seed. Rows without a language or a
     letter are not used; if none is left, the network knows no language.
     """
     text = readable(text_col)
     draw = F.xxhash64(F.lit(seed), text)
     usable = labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-    columns = [training.excerpt(text, draw, EXCERPT_CHARS)]
+    columns = [training.excerpt(text, draw, excerpt_chars)]
     examples = training.balanced_sample(usable, F.col(lang_col).cast("string"), draw, columns, max_rows)
     return LanguageNetwork.fit(examples, filters, steps, seed)
 
@@ -160,7 +162,8 @@ def identify_languages(
     """Add a struct of each whole text's likeliest `lang` and its probability, `score`, without a shuffle.
 
     Texts that are null or have no letter get `und` and 0, as do all if the network knows no language. Ties go to the
-    first language in code point order. Repeated rows stay, and a column named like the output is replaced.
+    first language in code point order. Every window of a very long text counts. Repeated rows stay, no rows give none,
+    and a column named like the output is replaced.
     """
     guess = map_texts(docs.sparkSession, network.predict, text_col, "lang string, score double", _BATCH_BYTES)
     return docs.withColumn(output_col, guess)

@@ -30,8 +30,10 @@ def balanced_sample(rows: DataFrame, label: Column, draw: Column, columns: Seque
     return [row[1:] for (row,) in drawn.distinct().orderBy("row").limit(limit).collect()]
 
 
-def excerpt(text: Column, draw: Column, length: int) -> Column:
-    """So many characters from a place in the text that `draw` picks; all of a shorter text."""
+def excerpt(text: Column, draw: Column, length: int | None) -> Column:
+    """So many characters from a place in the text that `draw` picks; all of a shorter text, or without a `length`."""
+    if length is None:
+        return text
     start = F.pmod(F.xxhash64(draw), F.greatest(F.length(text) - length + 1, F.lit(1)))
     return text.substr(start.cast("int") + 1, F.lit(length))
 

@@ -1,6 +1,7 @@
 """The byte network's gradients, and its accuracy on texts that it has not seen."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,39 @@ def test_gradients_match_finite_differences():
     assert_gradients(weights, network.gradients(windows, labels), loss)
 
 
+def plain_probabilities(weights, text):
+    """One window, one filter width and one place at a time."""
+    stride, codes, total = language_id.WINDOW - max(language_id.WIDTHS) + 1, list(text.encode()), 0
+    for start in range(0, len(codes), stride):
+        window = [weights["embedding"][:, code] for code in (codes[start:] + [256] * 999)[: language_id.WINDOW]]
+        peaks = [
+            np.max([weights[f"filters_{width}"] @ np.concatenate(window[at : at + width]) for at in range(stride)], 0)
+            for width in language_id.WIDTHS
+        ]
+        scores = weights["output"] @ np.maximum(np.concatenate(peaks), 0) + weights["bias"][:, 0]
+        total += scores * len(codes[start : start + stride]) / len(codes)
+    return np.exp(total) / np.exp(total).sum()
+
+
+def test_probabilities_match_a_plain_forward_pass():
+    untrained = LanguageNetwork.fit([("xa", "a"), ("xb", "b"), ("xc", "c")], filters=3, steps=0, seed=1)
+    texts = ["a", "é" * 62, prose(0, 99)[:125], prose(1, 1000, ALPHABETS["xc"])]
+    expected = np.array([plain_probabilities(untrained.weights, text) for text in texts]).T
+    assert untrained.probabilities(texts) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language():
+    tied = LanguageNetwork.fit([("xb", "b"), ("Xc", "c")], filters=3, steps=0, seed=0)
+    tied.weights["output"][:] = 0
+    assert tied.predict(pa.array(["text"])).to_pylist() == [{"lang": "Xc", "score": 0.5}]
+
+
+def test_training_can_take_whole_texts(spark, monkeypatch):
+    monkeypatch.setattr(LanguageNetwork, "fit", lambda examples, *settings: [len(text) for _, text in examples])
+    docs = documents(spark, [(1, "word " * 1000, "xa")])
+    assert [language_id.train_language_network(docs, excerpt_chars=chars) for chars in (50, None)] == [[50], [5000]]
+
+
 def test_the_sample_is_bounded_balanced_and_blind_to_partitioning(spark):
     rows = spark.range(20_000).withColumn("kind", F.when(F.col("id") < 30, "rare").otherwise("hot"))
 
