@@ -3,14 +3,18 @@
 Stripping the markup leaves a line of text per block, and blank lines where the layout sets parts of the page
 apart. Text lengths are summed over a sliding window of lines. A stretch of content begins at the foot of a surge in
 that sum, and ends where it dives to zero. The article runs from the first weighty stretch to the last.
+
+Classes, ids and the tags `article` and `main` remove nothing by themselves. They part the page into zones and give
+each a weight. The zone with the heaviest weighted stretch is the article's, and the boxes around it stay whatever they
+call themselves.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -47,13 +51,15 @@ _LINE_TAGS = _BOX_TAGS | frozenset(
 _SELF_ENDING_TAGS = frozenset("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 
-# Words in a class, id or role that mark page furniture. Within an article, a header holds the title and stays.
+# Words in a class, id or role that suggest page furniture. Within an article, a header holds the title and stays.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies share sidebar social sponsor "
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist "
+    "comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal "
+    "nav navbar navigation newsletter notice pagination popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
+# Words that suggest the content, or a wrapper around it.
+_CONTENT_WORDS = frozenset("article body content entry main page post site story wrap".split())
 # Ids of these elements are often made from a title, such as `related-work`. They mark furniture only if all their
 # other words just name a box.
 _TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
@@ -64,9 +70,11 @@ _BOX_WORDS = frozenset(
 # Labels that describe the page around an element, such as `has-sidebar` or `comments-open`, and not the element.
 _ABOUT_THE_PAGE = re.compile(r"^(?:has|with|no|tag|category|layout)[-_]|[-_](?:open|closed|enabled|layout)$")
 
-# How surely an element holds the article, and what text counts for when another part of the page is surer.
+# How surely an element holds the article, and what each step of certainty adds to its zone's weight.
 _CERTAINTY = {"main": 1, "article": 2}
-_LESS_SURE_WEIGHT = 0.05
+_WEIGHT_PER_CERTAINTY = 0.25
+# The factors for a box that calls itself furniture, for one that also calls itself content, and for a page's title.
+_FURNITURE_WEIGHT, _MIXED_WEIGHT, _TITLE_WEIGHT = 0.1, 0.4, 2.0
 _MAX_LINK_SHARE = 0.7
 
 
@@ -82,17 +90,41 @@ class LineBlocks:
     min_share: float = 0.3
 
 
+@dataclass(eq=False, slots=True)
+class _Doubt:
+    """A box that may be furniture: the weight of its text, and the next such box around it."""
+
+    weight: float = 1.0
+    outer: _Doubt | None = None
+
+
+@dataclass(eq=False, slots=True)
+class _Box:
+    """A box of the layout: the next around it, its number of lines, and whether it holds a menu or the like."""
+
+    outer: _Box | None = None
+    lines: int = 0
+    spans_the_page: bool = False
+
+
 class _Element(NamedTuple):
-    tag: str = ""
+    """An open element, with the innermost doubt, box and line-making tag that it lies in."""
+
+    tag: str
+    doubt: _Doubt
+    box: _Box
+    block: str = ""
     furniture: bool = False
     link: bool = False
     certainty: int = 0
 
 
 class _Line(NamedTuple):
+    """A line of text, or a blank one, with the element in which it stands."""
+
+    element: _Element
     text: str = ""
     length: int = 0
-    certainty: int = 0
 
 
 def _decode(text: str) -> str:
@@ -102,18 +134,24 @@ def _decode(text: str) -> str:
     return html.unescape(_LONG_NUMERIC_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text))
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element says of itself that it is hidden, or is a menu, advert, comment or the like."""
-    words = {"header"} if tag == "header" else set()
+def _own_weight(tag: str, attributes: str, certainty: int) -> float:
+    """What an element's text counts for: 0 if it is hidden or its tag is furniture, and little if its labels are."""
+    words = set()
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
-            return True
+            return 0
         if name in ("class", "id", "role"):
             labels = [label for label in value.strip("\"'").split() if not _ABOUT_THE_PAGE.search(label)]
             named = set(re.findall("[a-z]+", " ".join(labels)))
             if not (name == "id" and tag in _TITLED_TAGS and named - _FURNITURE_WORDS - _BOX_WORDS):
                 words |= named
-    return tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not in_article)
+    if tag in _FURNITURE_TAGS or (tag == "header" and not certainty):
+        return 0
+    # An article within an article is how HTML marks a reader's comment.
+    is_reply = tag == "article" and certainty == _CERTAINTY[tag]
+    if is_reply or not words.isdisjoint(_FURNITURE_WORDS) or ("header" in words and not certainty):
+        return _FURNITURE_WEIGHT if words.isdisjoint(_CONTENT_WORDS) else _MIXED_WEIGHT
+    return 1
 
 
 def _wraps_the_page(page: str, form_start: int) -> bool:
@@ -126,15 +164,16 @@ class _Stripper:
     """Turns a page into lines. Tags need not be closed, and stray closing tags are ignored."""
 
     def __init__(self, gap: int) -> None:
-        self._gap = [_Line()] * gap
-        self._lines = self._gap.copy()
-        self._open = [_Element()]
+        self._gap = gap
+        self._lines: list[_Line] = []
+        self._open = [_Element("", _Doubt(), _Box(spans_the_page=True))]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
+        self._least_doubted: _Element | None = None
 
     def strip(self, page: str) -> list[_Line]:
-        """The page's lines, with a full window of blank ones at both ends."""
+        """The page's lines."""
         position = 0
         for markup in _MARKUP.finditer(page):
             self._add_text(page[position : markup.start()])
@@ -146,45 +185,60 @@ class _Stripper:
                 self._start(tag, markup["attributes"])
         self._add_text(page[position:])
         self._end_line()
-        return self._lines + self._gap
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+        return self._lines
 
     def _add_text(self, text: str) -> None:
-        if text and not self._open[-1].furniture:
+        """A line is as little doubted as any of its words, so that a label within it removes none of them."""
+        element, least = self._open[-1], self._least_doubted
+        if text and not element.furniture:
             self._pieces.append(_decode(text))
-            if self._open[-1].link:
+            if element.link:
                 self._link_chars += len(self._pieces[-1].strip()) + 1
+            if not text.isspace() and (least is None or element.doubt.weight > least.doubt.weight):
+                self._least_doubted = element
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            certainty = self._open[-1].certainty
-            is_menu = not certainty and self._link_chars > _MAX_LINK_SHARE * len(text)
-            self._lines.append(_Line(text, 0 if is_menu else len(text), certainty))
-        self._pieces, self._link_chars = [], 0
+            element = self._least_doubted
+            is_menu = not element.certainty and self._link_chars > _MAX_LINK_SHARE * len(text)
+            self._lines.append(_Line(element, text, 0 if is_menu else len(text)))
+            element.box.lines += 1
+            element.box.spans_the_page |= is_menu and element.block != "p"
+        self._pieces, self._link_chars, self._least_doubted = [], 0, None
 
     def _cross(self, element: _Element, parent: _Element) -> None:
-        """Pass an element's start or end. Furniture leaves no gap, so that an advert does not cut an article."""
+        """Pass an element's start or end. Its gap goes if it does, so that an advert does not cut an article."""
         if element.tag not in _LINE_TAGS or (element.furniture and parent.furniture):
             return
         self._end_line()
         if element.furniture:
             return
-        if element.certainty != parent.certainty:
-            self._lines += self._gap
-        elif element.tag in _BOX_TAGS and not element.certainty:
-            self._lines.append(_Line())
+        is_doubted = element.doubt.weight <= _FURNITURE_WEIGHT
+        if element.certainty != parent.certainty or element.doubt is not parent.doubt:
+            self._lines += [_Line(element)] * self._gap
+        elif (element.tag in _BOX_TAGS and not element.certainty) or (element.tag == "li" and is_doubted):
+            self._lines.append(_Line(element))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag:
             self._close(tag)
         elif tag in _LINE_TAGS and tag != "br":
             self._close("p")
-        parent = self._open[-1]
+        parent, is_page = self._open[-1], tag in ("html", "body", "main")
         is_syntax = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
-        furniture = tag not in ("html", "body", "main") and (
-            parent.furniture or (not is_syntax and _is_furniture(tag, attributes, parent.certainty > 0))
+        weight = 1 if is_page or is_syntax else _own_weight(tag, attributes, parent.certainty)
+        parent.box.spans_the_page |= tag in ("nav", "header", "footer")
+        element = _Element(
+            tag,
+            _Doubt(parent.doubt.weight * weight, parent.doubt) if 0 < weight < 1 else parent.doubt,
+            _Box(parent.box, spans_the_page=is_page) if tag in _BOX_TAGS else parent.box,
+            tag if tag in _LINE_TAGS else parent.block,
+            not is_page and (parent.furniture or not weight),
+            parent.link or (tag == "a" and "href" in attributes.lower()),
+            max(parent.certainty, _CERTAINTY.get(tag, 0)),
         )
-        link = parent.link or (tag == "a" and "href" in attributes.lower())
-        element = _Element(tag, furniture, link, max(parent.certainty, _CERTAINTY.get(tag, 0)))
         self._cross(element, parent)
         if tag not in _EMPTY_TAGS and not (attributes.endswith("/") and tag != "a"):
             self._open.append(element)
@@ -193,34 +247,92 @@ class _Stripper:
     def _close(self, tag: str) -> None:
         while self._open_tags[tag]:
             self._cross(self._open[-1], self._open[-2])
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            self._open_tags[closed.tag] -= 1
+            if closed.tag in _BOX_TAGS:
+                closed.box.outer.lines += closed.box.lines
+                closed.box.outer.spans_the_page |= closed.box.spans_the_page
+            if closed.tag == tag:
                 break
 
 
-def _stretches(sums: list[float], surge: float) -> Iterator[tuple[int, int]]:
-    """The foot and the dive, both zero sums, around each run of sums that reaches `surge`."""
-    zeros = [start for start, total in enumerate(sums) if not total]
-    return ((foot, dive) for foot, dive in pairwise(zeros) if dive > foot + 1 and max(sums[foot:dive]) >= surge)
+def stretches(lengths: Sequence[int], window: int) -> Iterator[tuple[range, int]]:
+    """The lines between each foot and the next dive of the sums over a `window`, with the highest sum there."""
+    padded = [0] * window + list(lengths) + [0] * window
+    sums = [sum(padded[start : start + window]) for start in range(len(padded))]
+    zeros = (start for start, total in enumerate(sums) if not total)
+    return ((range(foot, dive - window), max(sums[foot:dive])) for foot, dive in pairwise(zeros) if dive > foot + 1)
+
+
+def _main_zone(lines: Sequence[_Line], blocks: LineBlocks) -> tuple[_Doubt | None, int]:
+    """The doubt and certainty of the heaviest stretch. One that surges or is marked as an article comes first."""
+    zones: dict[tuple[_Doubt, int], list[_Line]] = defaultdict(list)
+    for line in lines:
+        zones[line.element.doubt, line.element.certainty].append(line)
+    best, main = (False, 0.0), (None, 0)
+    for (doubt, certainty), own in zones.items():
+        is_credible = doubt.weight > _FURNITURE_WEIGHT
+        for stretch, peak in stretches([line.length for line in own], blocks.window):
+            title = _TITLE_WEIGHT if any(own[i].element.block == "h1" for i in stretch) else 1
+            weight = sum(own[i].length for i in stretch) * doubt.weight * (1 + _WEIGHT_PER_CERTAINTY * certainty)
+            rank = peak >= blocks.surge_chars or (is_credible and certainty > 0), weight * title
+            if rank > best and (rank[0] or is_credible):
+                best, main = rank, (doubt, certainty)
+    return main
+
+
+def _surroundings(line: _Line) -> _Box:
+    """The innermost box around a line that holds more than this line."""
+    box = line.element.box
+    while box.lines == 1 and box.outer:
+        box = box.outer
+    return box
+
+
+def _fringe(lines: Sequence[_Line], edge: _Line, outwards: range) -> Iterator[int]:
+    """The lines beyond one `edge` of the article that belong to it, although each has a box to itself.
+
+    Those are a title before it, paragraphs after it, and any in a box of the article that does not span the page.
+    """
+    inner = _surroundings(edge)
+    for index in (index for index in outwards if lines[index].text):
+        line = lines[index]
+        around, block = _surroundings(line), line.element.block
+        is_beside = around in (inner, inner.outer)
+        is_marked = is_beside and block == "p" if outwards.step > 0 else block == "h1" != edge.element.block
+        if not (line.length and (is_marked or (is_beside and not around.spans_the_page))):
+            return
+        yield index
+        if block == "h1":
+            return
 
 
 def main_text(page: str, blocks: LineBlocks = LineBlocks()) -> str:
-    """The lines of one page from the foot of its first weighty stretch to the dive of its last."""
-    window = blocks.window
-    lines = _Stripper(window).strip(page)
-    surest = max(line.certainty for line in lines)
-    lengths = [line.length * (1 if line.certainty == surest else _LESS_SURE_WEIGHT) for line in lines]
-    sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
-    weights = {ends: sum(lengths[slice(*ends)]) for ends in _stretches(sums, min(blocks.surge_chars, max(sums)))}
-    if not weights:
+    """The lines of the page's main zone from the foot of its first weighty stretch to the dive of its last."""
+    lines = _Stripper(blocks.window).strip(page)
+    doubt, certainty = _main_zone(lines, blocks)
+    cleared = set()
+    while doubt:
+        cleared.add(doubt)
+        doubt = doubt.outer
+    # The items of a doubted list were weighed one by one, like comments. Once cleared, they close up again.
+    lines = [line for line in lines if line.element.doubt in cleared and (line.text or line.element.tag != "li")]
+    lines = [line if line.element.certainty == certainty else _Line(line.element) for line in lines]
+    lengths = [line.length for line in lines]
+    peaks = dict(stretches(lengths, blocks.window))
+    if not peaks:
         return ""
+    surge = min(blocks.surge_chars, max(peaks.values()))
+    weights = {stretch: sum(lengths[i] for i in stretch) for stretch, peak in peaks.items() if peak >= surge}
     least = blocks.min_share * max(weights.values())
-    weighty = [ends for ends, weight in weights.items() if weight >= least]
-    (foot, _), (_, dive) = weighty[0], weighty[-1]
-    # A window that sums to zero although it holds text is a list of links.
-    kept = (lines[i].text for i in range(foot + window, dive) if all(sums[i - window + 1 : i + 1]))
-    return "\n".join(filter(None, kept))
+    weighty = [stretch for stretch, weight in weights.items() if weight >= least]
+    first, last = weighty[0][0], weighty[-1][-1]
+    # Lines that lie in no stretch, although they hold text, are lists of links.
+    kept = [index for stretch in peaks for index in stretch if first <= index <= last]
+    if not certainty:
+        kept += _fringe(lines, lines[first], range(first - 1, -1, -1))
+        kept += _fringe(lines, lines[last], range(last + 1, len(lines)))
+    return "\n".join(filter(None, (lines[index].text for index in sorted(kept))))
 
 
 def extract_main_text(

@@ -1,12 +1,13 @@
 """Main-text extraction on hand-written pages."""
 
 import html
+import random
 import re
 
 import pytest
 
 from loadsweep.llm import queries
-from loadsweep.llm.html_text import extract_main_text, main_text
+from loadsweep.llm.html_text import LineBlocks, extract_main_text, main_text
 from tests.builders import frame
 from tests.llm.corpus import keeps_clashing_columns, prose, table, with_clashing_columns
 from tests.support import tuples
@@ -22,6 +23,76 @@ def test_an_unmarked_article_is_found_by_its_surge_and_dive():
     assert main_text(page) == f"Title\n{FIRST}\nShort.\nA source\n{SECOND}\nThe end."
 
 
+def plain_line_blocks(lines, blocks):
+    """Walks along the sums of bare lines, where an empty one is blank."""
+    lines = [""] * blocks.window + lines + [""] * blocks.window
+    sums = [len("".join(lines[start : start + blocks.window])) for start in range(len(lines))]
+    found, foot = [], 0
+    for at, total in enumerate(sums):
+        if not total:
+            if max(sums[foot : at + 1]) >= max(1, min(blocks.surge_chars, max(sums))):
+                found.append((len("".join(lines[foot:at])), foot, at))
+            foot = at
+    weighty = [ends for size, *ends in found if size >= blocks.min_share * max(found)[0]]
+    return "\n".join(filter(None, lines[weighty[0][0] : weighty[-1][1]])) if weighty else ""
+
+
+@pytest.mark.parametrize("blocks", [LineBlocks(), LineBlocks(3, 200, 0.5), LineBlocks(5, 60, 0.1)])
+def test_unmarked_pages_give_what_plain_line_blocks_give(blocks):
+    rng = random.Random(0)
+    for _ in range(300):
+        lines = [prose(rng.random(), rng.choice([0, 0, 1, 4, 15, 60])) for _ in range(rng.randrange(25))]
+        page = "".join(f"{line}<br>" if line else "<div></div>" for line in lines)
+        bare = [text for line in lines for text in ([line] if line else ["", ""])]
+        assert main_text(page, blocks) == plain_line_blocks(bare, blocks)
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="site right-sidebar">{}</div>',
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<article class="post topic-social-policy">{}</article>',
+        '<div class="story ad-free">{}</div>',
+        '<div id="sidebar-left"><div class="modal">{}</div></div>',
+        "<article><article>{}</article></article>",
+    ],
+)
+def test_no_label_removes_a_box_around_the_main_surge(wrapper):
+    article = f'<h1>Title</h1><p>{FIRST}<div class="ad">{ASIDE}</div><p>{SECOND}<ul><li>One<li>Two</ul><p>End.</p>'
+    page = f"{MENU}<div>Welcome</div>{wrapper.format(article)}<div>All rights reserved.</div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}\nOne\nTwo\nEnd."
+
+
+def test_a_label_within_a_line_removes_nothing_unless_it_is_the_whole_line():
+    page = f'<p>{FIRST}<p>Its <span class="share-price">42 dollars</span> rose.<p> <b class="share">Share this</b>'
+    assert main_text(page) == f"{FIRST}\nIts 42 dollars rose."
+
+
+def test_a_teaser_marked_as_an_article_does_not_replace_a_longer_story():
+    page = f"<article><h2>Also new</h2><p>{prose(4, 55)}</article><div><p>{FIRST}<p>{SECOND}</div>"
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div>Title</div><div>{}</div><div>{}</div><div>The end.</div></div>",
+        "<div><div><h2>Title</h2></div><div><p>{}<p>{}</div><div><div>The end.</div></div></div>",
+        "<div><h1>Title</h1></div><div><p>{}<p>{}</div><div><p>The end.</div>",
+    ],
+)
+def test_a_title_and_a_last_paragraph_in_boxes_of_their_own_stay(layout):
+    page = f"<div>{MENU}<div>Site name</div>{layout.format(FIRST, SECOND)}<div>All rights reserved.</div></div>"
+    assert main_text(page) == f"Title\n{FIRST}\n{SECOND}\nThe end."
+
+
+@pytest.mark.parametrize("comments", ['<ol class="commentlist">{}</ol>', "<section><article>{}</article></section>"])
+def test_comments_in_a_list_or_a_nested_article_go(comments):
+    replies = "".join(f"<li><p>{prose(n, 40)}</li>" for n in range(12))
+    assert main_text(f"<article><h1>Title</h1><p>{FIRST}</p>{comments.format(replies)}</article>") == f"Title\n{FIRST}"
+
+
 def test_unmarked_comments_are_outweighed_by_the_article():
     comments = "".join(f"<div><div>Reader {n}</div><p>{prose(n, 40)}</p></div>" for n in range(4))
     page = f'<div class="has-sidebar"><div class="comments-open">{f"<p>{FIRST}" * 4}</div>{comments}</div>'
@@ -85,14 +156,16 @@ def test_anchors_made_from_titles_and_highlighted_code_are_no_furniture():
         ("</div></p><p>stray<a href='never closed", "stray"),
         ("<article><header><h1>Kept</h1></header>Hi</article><div>Not the article</div>", "Kept\nHi"),
         ("<nav>never closed<main>Still found</main>", "Still found"),
+        ('<div class="cookie-notice">We use cookies.</div>', ""),
+        ('<div class="story ad-free">Brief news.</div>', "Brief news."),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_small_and_broken_pages(page, expected):
     assert main_text(page) == expected
 
 
-@pytest.mark.parametrize("flood", ["<div>", "</b>", "<", "<a b='", "<!--", "<script ", "<form>", "&"])
+@pytest.mark.parametrize("flood", ["<div>", "</b>", "<", "<a b='", "<!--", "<script ", "<form>", "&", "<div id=ad>x"])
 def test_hostile_pages_take_linear_time(flood):
     assert main_text(f"<p>{FIRST}{flood * 100_000}").startswith(FIRST)
 
