@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -54,3 +56,21 @@ def packed_cells(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpacked_cells(cells: pa.Array | pa.ChunkedArray, dtype: str) -> list[np.ndarray]:
     """The numbers in each of the `packed_cells`."""
     return [np.frombuffer(cell, dtype) for cell in cells.to_pylist()]
+
+
+def matrix_of(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Some lists of one length, at least one, as the rows of a matrix."""
+    values = pc.list_flatten(vectors).to_numpy()
+    return values.reshape(len(vectors), len(values) // len(vectors))
+
+
+def blocks_of_vectors(
+    rows: pa.RecordBatch, limit: int, components: int = 1 << 18
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Runs of rows of one `dimension` with the matrix of their `vector`s, of at most `limit` rows and `components`."""
+    dimensions = rows["dimension"].to_numpy()
+    for start, stop in pairwise([*np.flatnonzero(run_starts(dimensions)), len(rows)]):
+        step = max(1, min(limit, components // max(1, int(dimensions[start]))))
+        for first in range(start, stop, step):
+            block = rows[first : min(first + step, stop)]
+            yield block, matrix_of(block["vector"])

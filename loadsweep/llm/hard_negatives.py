@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadsweep.llm import bit_planes
-from loadsweep.llm.arrays import cell_values, list_cell, offsets_of, run_starts, unpacked_cells
+from loadsweep.llm.arrays import blocks_of_vectors, cell_values, list_cell, offsets_of, unpacked_cells
 from loadsweep.llm.hosts import HOST_BYTES, hosts_needed, stream_past
 from loadsweep.llm.tasks import prepare_workers
 from loadsweep.session import materialize
@@ -29,7 +28,6 @@ from loadsweep.session import materialize
 PACK_ROWS = 512
 BLOCK_ANCHORS = 128
 
-_MAX_COMPONENTS = 1 << 18
 _PACKS = "ids array<bigint>, labels array<string>, planes int, bits binary"
 _BAND = "struct<low: bigint, high: bigint, positive_id: bigint, positive_score: bigint>"
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
@@ -88,18 +86,8 @@ def _quantised(rows: DataFrame, is_anchor: Column, scale: int, columns: tuple[st
     )
 
 
-def _blocks(rows: pa.RecordBatch, limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Runs of at most `limit` rows of one dimension, each with the matrix of its vectors."""
-    dimensions = rows["dimension"].to_numpy()
-    for start, stop in pairwise([*np.flatnonzero(run_starts(dimensions)), len(rows)]):
-        step = max(1, min(limit, _MAX_COMPONENTS // max(1, int(dimensions[start]))))
-        for first in range(start, stop, step):
-            block = rows[first : min(first + step, stop)]
-            yield block, block["vector"].flatten().to_numpy().reshape(len(block), dimensions[start])
-
-
 def _pack(pack_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, vectors in (block for batch in batches for block in _blocks(batch, pack_rows)):
+    for rows, vectors in (block for batch in batches for block in blocks_of_vectors(batch, pack_rows)):
         packed = bit_planes.pack(vectors)
         cells = [list_cell(rows["id"]), list_cell(rows["label"]), np.int32([len(packed)]), [packed.tobytes()]]
         yield pa.record_batch(cells, names=["ids", "labels", "planes", "bits"])
@@ -139,7 +127,7 @@ def _score(same_label: bool, k: int, packs: pa.Table, batches: Iterator[pa.Recor
     ]
     for batch in batches:
         coded = batch.append_column("code", pc.index_in(batch["label"], labels.dictionary).fill_null(-1))
-        for anchors, vectors in _blocks(coded, BLOCK_ANCHORS):
+        for anchors, vectors in blocks_of_vectors(coded, BLOCK_ANCHORS):
             tables, bands = bit_planes.subset_sums(vectors, max(planes)), anchors["bands"].flatten()
             owners = np.repeat(np.arange(len(anchors)), pc.list_value_length(anchors["bands"]).to_numpy())
             own_id, own_code = (anchors[name].to_numpy()[owners, None] for name in ("id", "code"))

@@ -1,58 +1,81 @@
 """Approximate nearest neighbours by inner product, with a vantage-point tree per shard.
 
-All vectors are dealt out to shards by id, and the queries to blocks, so neither copies nor clusters make a task
-large. Every block searches every shard's tree, and the shards' answers are trimmed before they are shuffled.
-The index is an ordinary DataFrame with one row per shard, which can be stored and searched again.
+Top-level vantage points cut the vectors into cells by direction, and a cell is dealt out by id to as many shards as
+it needs, so neither copies nor clusters make a task large. The index is an ordinary DataFrame with one row per shard,
+which can be stored and searched again.
+
+A query first searches its *home*, the shard whose direction is nearest. The k-th score found there rules out every
+shard that the triangle inequality puts too far away, and a second pass searches the rest. In each pass a tree moves
+once, to a task that holds several, and the queries stream past it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsweep.llm.arrays import cell_values, list_cell
+from loadsweep.llm.arrays import blocks_of_vectors, cell_values, list_cell, matrix_of, run_starts
+from loadsweep.llm.hosts import HOST_BYTES, Service, hosts_needed, stream_past
 from loadsweep.llm.joins import attach_summary
-from loadsweep.llm.vp_tree import VpTree
+from loadsweep.llm.tasks import prepare_workers
+from loadsweep.llm.vp_tree import Cone, VpTree, directions, spread_out
 from loadsweep.session import materialize
-from loadsweep.shipping import ship_library
 
 # Vector components per shard and per block of queries: 16384 and 4096 vectors of 64 dimensions.
 SHARD_COMPONENTS = 1 << 20
 BLOCK_COMPONENTS = 1 << 18
+# The top-level vantage points are picked from a sample of at most so many components, 16 MB on the driver.
+SAMPLE_COMPONENTS = 1 << 21
 LEAF_SIZE = 256
 RELAXATION = 2.0
 MIN_RECALL = 0.97
 TRIAL_QUERIES = 48
 
+_CELLS_PER_SHARD = 4
+_SAMPLED_PER_CELL = 16
+_PAIRS_AT_ONCE = 1 << 16
+_FOUND = "query_id bigint, vec_id bigint, score double"
+
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """One row per `id` with its `vector` and `dimension`, without the vectors that have no direction."""
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
-    return (
+    usable = (
         rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"))
         .where(F.col("id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
         .groupBy("id")
         .agg(F.min(vector).alias("vector"))
-        .withColumn("dimension", F.size(vector))
     )
+    return materialize(usable.withColumn("dimension", F.size(vector)), free_shuffles=True)
 
 
-def _deal_out(vectors: DataFrame, components: int) -> DataFrame:
-    """Add the `group` of each vector, out of as many as its dimension needs to hold `components` each."""
-    vectors = materialize(vectors)
-    needed = vectors.groupBy("dimension").agg(F.ceil(F.sum("dimension") / components).alias("groups"))
-    dealt, match = attach_summary(vectors, needed, {"dimension": F.col("dimension")})
-    return dealt.withColumn("group", F.pmod(F.xxhash64("id"), F.col(match)["groups"])).drop(match)
+def _top_vantage_points(vectors: DataFrame, shard_components: int, sample_components: int) -> dict[int, np.ndarray]:
+    """By dimension, directions that lie far apart in a bounded sample."""
+    components, widest = vectors.selectExpr("coalesce(sum(dimension), 0)", "coalesce(max(dimension), 1)").first()
+    cells = math.ceil(_CELLS_PER_SHARD * components / shard_components)
+    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(min(cells * _SAMPLED_PER_CELL, sample_components // widest))
+    by_dimension = defaultdict(list)
+    for vector in sample.select("vector").toArrow()["vector"]:
+        by_dimension[len(vector)].append(vector.values.to_numpy())
+    return {
+        dimension: spread_out(np.array(some), math.ceil(len(some) / _SAMPLED_PER_CELL))
+        for dimension, some in by_dimension.items()
+    }
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _with_cells(points: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, vectors in (block for batch in batches for block in blocks_of_vectors(batch, 1024)):
+        own = points.get(vectors.shape[1], vectors[:1])
+        yield rows.append_column("cell", pa.array((vectors @ own.T).argmax(axis=1)))
 
 
 def build_index(
@@ -61,63 +84,99 @@ def build_index(
     vector_col: str = "embedding",
     shard_components: int = SHARD_COMPONENTS,
     leaf_size: int = LEAF_SIZE,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """Index every row that has an integer id and a vector with a direction.
 
     Vectors that are null, empty or zero, or hold null, NaN or infinity, take no part. Of the rows that share an id,
-    the one with the smallest vector counts.
+    the one with the smallest vector counts. The sample only shapes the shards; every row is in one.
     """
-    ship_library(rows.sparkSession)
-    vectors = _deal_out(_usable(rows, id_col, vector_col), shard_components)
+    prepare_workers(rows.sparkSession)
+    vectors = _usable(rows, id_col, vector_col)
+    points = _top_vantage_points(vectors, shard_components, sample_components)
+    placed = materialize(vectors.mapInArrow(partial(_with_cells, points), f"{vectors.schema.toDDL()}, cell bigint"))
+    needed = placed.groupBy("dimension", "cell").agg(F.ceil(F.sum("dimension") / shard_components).alias("parts"))
+    dealt, match = attach_summary(placed, needed, {key: F.col(key) for key in ("dimension", "cell")})
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col(match)["parts"])).drop(match)
 
     def build(shard: pa.Table) -> pa.Table:
-        tree = VpTree.build(shard["id"].to_numpy(), _matrix(shard["vector"].combine_chunks()), leaf_size)
+        tree = VpTree.build(shard["id"].to_numpy(), matrix_of(shard["vector"]), leaf_size)
         arrays = {name: list_cell(part.ravel()) for name, part in tree._asdict().items()}
-        return pa.table({"dimension": shard["dimension"][:1], "shard": shard["group"][:1], **arrays})
+        axis, radius, longest = Cone.around(tree.vectors)
+        cone = {"axis": list_cell(axis), "radius": [radius], "longest": [longest]}
+        return pa.table({"dimension": shard["dimension"][:1], "shard": [tree.ids.min()], **cone, **arrays})
+
+    columns = f"""dimension int, shard bigint, axis array<double>, radius double, longest double, ids array<bigint>,
+        vectors {dict(vectors.dtypes)["vector"]}, vantage_points array<double>, shells array<double>"""
+    return materialize(dealt.groupBy("dimension", "cell", "part").applyInArrow(build, columns), free_shuffles=True)
+
+
+def _against_cones(
+    cones: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.Table, Cone]]:
+    """Blocks of queries with their vectors, each with the shards of its dimension in order of host, and their cones."""
+    known, ordered = {}, cones.sort_by([("tree_host", "ascending"), ("shard", "ascending")])
+    for dimension in ordered["dimension"].unique().to_pylist():
+        shards = ordered.filter(pc.equal(ordered["dimension"], dimension))
+        sizes = shards["radius"].to_numpy(), shards["longest"].to_numpy()
+        known[dimension] = shards, Cone(matrix_of(shards["axis"]), *sizes)
+    for batch in batches:
+        for queries, vectors in blocks_of_vectors(batch, _PAIRS_AT_ONCE // len(cones)):
+            if vectors.shape[1] in known:
+                yield queries, vectors, *known[vectors.shape[1]]
+
+
+def _nearest_shards(cones: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for queries, vectors, shards, cone in _against_cones(cones, batches):
+        cosines = directions(vectors) @ cone.axis.T
+        home = shards["shard"].to_numpy()[cosines.argmax(axis=1)]
+        yield pa.record_batch([queries["id"], home, cosines.max(axis=1)], names=["id", "home", "cosine"])
 
-    columns = (
-        f"dimension int, shard bigint, ids array<bigint>, vectors {vectors.schema['vector'].dataType.simpleString()}, "
-        "vantage_points array<double>, shells array<double>"
-    )
-    return materialize(vectors.groupBy("dimension", "group").applyInArrow(build, columns))
 
+def _visits(cones: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each query once per `host` that has `shards`, other than its home, in which it could reach its floor."""
+    for queries, vectors, shards, cone in _against_cones(cones, batches):
+        numbers, hosts = shards["shard"].to_numpy(), shards["tree_host"].to_numpy()
+        may_reach = cone.highest_scores(vectors) >= queries["floor"].to_numpy()[:, None]
+        rows, columns = np.nonzero(may_reach & (numbers != queries["home"].to_numpy()[:, None]))
+        starts = np.flatnonzero(run_starts(rows) | run_starts(hosts[columns]))
+        wanted = pa.ListArray.from_arrays(np.append(starts, len(rows)), numbers[columns])
+        visitors = queries.drop_columns("home").take(rows[starts])
+        yield visitors.append_column("shards", wanted).append_column("host", pa.array(hosts[columns[starts]]))
 
-def _tolerable(
-    tree: VpTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float, min_recall: float
-) -> float:
+
+def _tolerable(tree: VpTree, asked: tuple[np.ndarray, ...], k: int, relaxation: float, min_recall: float) -> float:
     """`relaxation`, or less of it if on a few of the queries it misses too many of their true neighbours here."""
     if relaxation == 1 or min_recall == 0:
         return relaxation
-    trial = np.argsort(ids)[:: -(-len(ids) // TRIAL_QUERIES)]
+    trial = np.argsort(asked[0])[:: -(-len(asked[0]) // TRIAL_QUERIES)]
+    ids, queries, floors = (values[trial] for values in asked)
 
     def found_with(factor: float) -> set[tuple[int, int]]:
-        return set(zip(*tree.search(ids[trial], queries[trial], k, factor)[:2]))
+        return set(zip(*tree.search(ids, queries, k, factor, floors)[:2]))
 
     true = found_with(1)
     factors = (relaxation ** (1 / root) for root in (1, 2, 4, 8))
     return next((factor for factor in factors if len(found_with(factor) & true) >= min_recall * len(true)), 1)
 
 
-def _search_shards(
-    k: int, relaxation: float, min_recall: float, batches: Iterator[pa.RecordBatch]
+def _search_trees(
+    k: int, relaxation: float, min_recall: float, components: int, shards: pa.Table, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, dimension in enumerate(batch["dimension"].to_pylist()):
-            ids, vectors, points, shells = (cell_values(batch, name, row) for name in VpTree._fields)
-            tree = VpTree(ids, vectors.reshape(-1, dimension), points.reshape(-1, dimension), shells.reshape(-1, 2))
-            query_ids, queries = batch["queries"][row].values.flatten()
-            asked = query_ids.to_numpy(), _matrix(queries), k
-            found = tree.search(*asked, _tolerable(tree, *asked, relaxation, min_recall))
+    trees = {}
+    for row, (shard, dimension) in enumerate(zip(shards["shard"].to_pylist(), shards["dimension"].to_pylist())):
+        ids, vectors, points, shells = (cell_values(shards, name, row) for name in VpTree._fields)
+        trees[shard] = VpTree(ids, vectors.reshape(-1, dimension), points.reshape(-1, dimension), shells.reshape(-1, 2))
+    for block, vectors in (block for batch in batches for block in blocks_of_vectors(batch, len(batch), components)):
+        wanted = block["shards"].flatten().to_numpy()
+        askers = np.repeat(np.arange(len(block)), pc.list_value_length(block["shards"]).to_numpy())
+        for shard in np.unique(wanted):
+            rows, tree = askers[wanted == shard], trees[shard]
+            asked = block["id"].to_numpy()[rows], vectors[rows], block["floor"].to_numpy()[rows]
+            found = tree.search(*asked[:2], k, _tolerable(tree, asked, k, relaxation, min_recall), asked[2])
             yield pa.record_batch(list(found), names=["query_id", "vec_id", "score"])
 
 
-def _once_for_each(rows: DataFrame, others: DataFrame, number: str) -> DataFrame:
-    """Repeat each row for every `number` that `others` has in its dimension."""
-    highest = others.groupBy("dimension").agg(F.max(number).alias("highest"))
-    repeated, match = attach_summary(rows, highest, {"dimension": F.col("dimension")}, "inner")
-    return repeated.withColumn(number, F.explode(F.sequence(F.lit(0), F.col(match)["highest"]))).drop(match)
-
-
 def search(
     index: DataFrame,
     queries: DataFrame,
@@ -127,32 +186,56 @@ def search(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_components: int = BLOCK_COMPONENTS,
+    host_bytes: int = HOST_BYTES,
 ) -> DataFrame:
     """Each query's `k` largest inner products found: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
     A `relaxation` of 1 gives the true neighbours; a higher one skips more of each tree. What that costs depends on
-    the vectors, above all on how their lengths vary. So each task first tries it on `TRIAL_QUERIES` of its queries,
+    the vectors, above all on how their lengths vary. So each block first tries it on `TRIAL_QUERIES` of its queries,
     and lowers it until they reach `min_recall`. With a `min_recall` of 0 it is used as given.
 
     A query never finds its own id, and only vectors of its own dimension. Ties go to the smaller id, and fewer
     candidates give fewer rows. Queries are sifted as in `build_index`. An empty side gives no rows, and other columns
-    are ignored.
+    are ignored. The last two parameters only shape the work.
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and relaxation must be at least 1")
-    spark = index.sparkSession
-    ship_library(spark)
-    dealt = _deal_out(_usable(queries, id_col, vector_col), block_components).withColumnRenamed("group", "block")
-    blocks = dealt.groupBy("dimension", "block").agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    # A meeting is small to move but long to compute, so adaptive execution must not merge these partitions.
-    meeting, tasks = ["dimension", "shard", "block"], int(spark.conf.get("spark.sql.shuffle.partitions"))
-    trees = _once_for_each(index, dealt, "block").repartition(tasks, *meeting)
-    meetings = trees.join(_once_for_each(blocks, index, "shard").repartition(tasks, *meeting), meeting)
-    found = meetings.mapInArrow(
-        partial(_search_shards, k, relaxation, min_recall), "query_id bigint, vec_id bigint, score double"
-    )
+    prepare_workers(index.sparkSession)
+    component_bytes = 8 if dict(index.dtypes)["vectors"] == "array<double>" else 4
+    hosts = hosts_needed(index, f"{component_bytes}L * size(vectors)", host_bytes)
+    # The cones of all shards are one part unless they outgrow a task. Copies of it in lanes share out the queries.
+    parts = max(1, math.ceil((index.select(F.sum(8 * F.col("dimension"))).first()[0] or 0) / host_bytes))
+    lanes = math.ceil(index.sparkSession.sparkContext.defaultParallelism / parts)
+
+    def host_of(shard: str) -> Column:
+        return F.pmod(F.xxhash64(shard), F.lit(hosts))
+
+    def past_cones(rows: DataFrame, serve: Service, returns: str) -> DataFrame:
+        cones = index.select("dimension", "shard", *Cone._fields, host_of("shard").alias("tree_host"))
+        every_lane = F.sequence(F.col("tree_host") % parts, F.lit(parts * lanes - 1), F.lit(parts))
+        first = F.pmod(F.xxhash64("id"), F.lit(lanes)) * parts
+        residents = cones.withColumn("host", F.explode(every_lane))
+        visitors = rows.withColumn("host", F.explode(F.sequence(first, first + parts - 1)))
+        return stream_past(residents, visitors, parts * lanes, serve, returns, ["dimension"])
+
+    def past_trees(visitors: DataFrame) -> DataFrame:
+        serve = partial(_search_trees, k, relaxation, min_recall, block_components)
+        trees = index.select("dimension", "shard", *VpTree._fields, host_of("shard").alias("host"))
+        return stream_past(trees, visitors, hosts, serve, _FOUND, ["dimension", "id"])
+
+    asked = _usable(queries, id_col, vector_col)
+    nearest = past_cones(asked, _nearest_shards, "id bigint, home bigint, cosine double")
+    homes = nearest.groupBy("id").agg(F.max(F.struct("cosine", "home"))["home"].alias("home"))
+    asked = materialize(asked.join(homes.hint("merge"), "id"))
+    no_floor = F.lit(-math.inf)
+    at_home = asked.withColumns({"floor": no_floor, "shards": F.array("home"), "host": host_of("home")})
+    found = materialize(past_trees(at_home), free_shuffles=True)
+    floors = found.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
+    bounded = asked.join(floors.hint("merge"), "id", "left").withColumn("floor", F.coalesce("floor", no_floor))
+    visitors = past_cones(bounded, _visits, f"{bounded.drop('home').schema.toDDL()}, shards array<bigint>, host bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = found.union(past_trees(visitors)).select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:

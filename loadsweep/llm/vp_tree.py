@@ -21,13 +21,51 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """Non-zero vectors scaled to length one."""
+    vectors = vectors.astype(np.float64)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def spread_out(vectors: np.ndarray, count: int) -> np.ndarray:
+    """So many of the vectors' directions, each as far as can be from those before it (Gonzalez, 1985)."""
+    candidates, chosen, nearest = directions(vectors), [], np.full(len(vectors), -np.inf)
+    for _ in range(count):
+        chosen.append(nearest.argmin())
+        nearest = np.maximum(nearest, candidates @ candidates[chosen[-1]])
+    return candidates[chosen]
+
+
+class Cone(NamedTuple):
+    """Vectors whose directions lie within `radius` of `axis`, and the length of the `longest`. Or many, in rows."""
+
+    axis: np.ndarray
+    radius: np.ndarray
+    longest: np.ndarray
+
+    @classmethod
+    def around(cls, vectors: np.ndarray) -> Cone:
+        """The cone about the mean direction of some vectors."""
+        own = directions(vectors)
+        mean = own.mean(axis=0, keepdims=True)
+        axis = directions(mean)[0] if np.linalg.norm(mean) > _DISTANCE_SLACK else own[0]
+        return cls(axis, _distance(own @ axis).max(), np.linalg.norm(vectors.astype(np.float64), axis=1).max())
+
+    def highest_scores(self, queries: np.ndarray) -> np.ndarray:
+        """By query and cone, an inner product that no vector of the cone exceeds."""
+        least = np.maximum(_distance(directions(queries) @ self.axis.T) - self.radius - _DISTANCE_SLACK, 0)
+        lengths = np.linalg.norm(queries.astype(np.float64), axis=1, keepdims=True)
+        return lengths * self.longest * (np.maximum(1 - least**2 / 2, 0) + _PRODUCT_SLACK)
+
+
 class _Best:
     """For each query, the k best candidates so far: highest score first, and of equal ones the smallest id."""
 
-    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float) -> None:
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, longest: float, floors: np.ndarray) -> None:
         self._query_ids, self._queries = query_ids, queries
         self.scale = np.linalg.norm(queries, axis=1) * longest
-        self.scores = np.full((len(queries), k), -np.inf)
+        # Places start out just below the floor, so that a candidate which ties with it still gets in.
+        self.scores = np.repeat(np.nextafter(floors, -np.inf)[:, None], k, axis=1)
         self.ids = np.full((len(queries), k), _NO_ID)
 
     def radius(self, asking: np.ndarray) -> np.ndarray:
@@ -97,17 +135,18 @@ class VpTree(NamedTuple):
         return cls(ids[order], vectors[order], vantage_points, shells)
 
     def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float, floors: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query ids, neighbour ids and scores: each query's best k, apart from the vector with its own id.
 
         A subtree is skipped if the least distance that it can hold, times `relaxation`, lies beyond the k-th best
-        so far. Every query first descends to its own leaf, so that this bound is tight from the start.
+        so far. Every query first descends to its own leaf, so that this bound is tight from the start. Given
+        `floors`, a query is only after scores that reach its own.
         """
         queries, vectors = queries.astype(np.float64), self.vectors.astype(np.float64)
-        best = _Best(query_ids, queries, k, np.linalg.norm(vectors, axis=1).max())
-        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        own_leaf = np.full(len(queries), -1)
+        floors = np.full(len(queries), -np.inf) if floors is None else floors
+        best = _Best(query_ids, queries, k, np.linalg.norm(vectors, axis=1).max(), floors)
+        headings, own_leaf = directions(queries), np.full(len(queries), -1)
 
         def visit(node: int, start: int, stop: int, asking: np.ndarray, descending: bool) -> None:
             if node >= len(self.vantage_points):
@@ -115,7 +154,7 @@ class VpTree(NamedTuple):
                 if descending:
                     own_leaf[asking] = node
                 return
-            distances = _distance(directions[asking] @ self.vantage_points[node])
+            distances = _distance(headings[asking] @ self.vantage_points[node])
             middle, inside = (start + stop) // 2, distances <= self.shells[2 * node + 1, 1]
             for child, span, home in ((2 * node + 1, (start, middle), inside), (2 * node + 2, (middle, stop), ~inside)):
                 nearest, farthest = self.shells[child]
@@ -126,5 +165,5 @@ class VpTree(NamedTuple):
 
         for descending in (True, False):
             visit(0, 0, len(self.ids), np.arange(len(queries)), descending)
-        rows, places = np.nonzero(best.scores > -np.inf)
+        rows, places = np.nonzero((best.scores > -np.inf) & (best.scores >= floors[:, None]))
         return query_ids[rows], best.ids[rows, places], best.scores[rows, places]

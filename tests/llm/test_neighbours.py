@@ -6,7 +6,7 @@ import pytest
 from loadsweep.llm import neighbours, queries, vp_tree
 from tests.builders import frame
 from tests.llm.corpus import table, with_clashing_columns
-from tests.support import tuples
+from tests.support import tuples, work_of
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
@@ -31,12 +31,31 @@ def test_factor_one_is_exact_over_many_shards_and_blocks(spark, kind):
     vectors = dict(enumerate(matrix.tolist(), -100))
     rows = frame(spark, EMBEDDINGS, list(vectors.items()))
     index = neighbours.build_index(rows, shard_components=800, leaf_size=8)
-    found = neighbours.search(index, rows.where("vec_id % 10 = 0"), 7, relaxation=1, block_components=100)
+    asking = rows.where("vec_id % 10 = 0")
+    found = neighbours.search(index, asking, 7, relaxation=1, block_components=100, host_bytes=300)
     expected = brute_force(vectors, range(-100, 500, 10), 7)
-    assert index.count() == 3
+    shards, largest, indexed = index.selectExpr("count(*)", "max(size(ids))", "sum(size(ids))").first()
+    assert shards >= 3 and largest <= 240 and indexed == 600
     assert tuples(found, "*") == [(*keys, pytest.approx(score, rel=1e-12)) for *keys, score in expected]
 
 
+def test_far_shards_are_skipped_and_trees_are_not_copied_for_blocks_of_queries(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(5)
+    matrix = (rng.normal(size=(20, 32))[np.arange(6000) % 20] + rng.normal(0, 0.1, (6000, 32))).astype(np.float32)
+    rows = frame(spark, EMBEDDINGS, list(enumerate(matrix.tolist())))
+    index, asking = neighbours.build_index(rows, shard_components=32_000), rows.where("vec_id % 21 = 0")
+    streamed, stream_past, found = [], neighbours.stream_past, []
+    monkeypatch.setattr(neighbours, "stream_past", lambda *given: streamed.append(given[1]) or stream_past(*given))
+
+    def search():
+        found.extend(tuples(neighbours.search(index, asking, 20, block_components=320), "query_id", "vec_id"))
+
+    assert work_of(spark, tmp_path / "events", search)["bytes_shuffled"] < 3.5 * matrix.nbytes
+    assert index.count() >= 20 and streamed[-1].selectExpr("sum(size(shards))").first()[0] < asking.count()
+    true = {(query, n) for query, _, n, _ in brute_force(dict(enumerate(matrix)), range(0, 6000, 210), 20)}
+    assert len(true.intersection(found)) >= 0.9 * len(true)
+
+
 def test_a_higher_factor_compares_less(monkeypatch):
     vectors = np.random.default_rng(2).normal(size=(4000, 5))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
