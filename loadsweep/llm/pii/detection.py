@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadsweep.llm.pii.examples import LOOK_ALIKE
 from loadsweep.llm.pii.patterns import PATTERN_KINDS, Span, digits_of, is_card, pattern_spans
 from loadsweep.llm.pii.tagger import Tagger
 from loadsweep.llm.tasks import map_texts
@@ -18,8 +19,10 @@ _BATCH_BYTES = 2 * 1024 * 1024
 _FINDINGS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 _FINDING = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
 
-# The fewest characters and digits that a span of these kinds needs for the tagger to be believed.
-_LEAST = {"email": (8, 0), "ip": (12, 4), "phone": (10, 9), "secret": (12, 1)}
+Sizes = Mapping[str, tuple[int, int]]
+"""By kind, the fewest characters and digits with which a span of the tagger is believed. Patterns need none."""
+
+MIN_SIZES: Sizes = {"email": (8, 0), "ip": (12, 4), "phone": (10, 9), "secret": (12, 1)}
 # Numbers and the signs between them. No IP address, card or phone number reaches beyond such a run.
 _NUMBER_RUN = re.compile(r"\+?[0-9][0-9 ().+-]*[0-9]")
 
@@ -33,11 +36,13 @@ class Finding(NamedTuple):
     by_pattern: bool
 
 
-def _is_plausible(kind: str, value: str) -> bool:
+def _is_plausible(kind: str, value: str, min_sizes: Sizes) -> bool:
+    if kind == LOOK_ALIKE:
+        return False
     # The network cannot compute a check digit, and would take every order number of that length for a card.
     if kind == "card":
         return is_card(value)
-    characters, digits = _LEAST.get(kind, (1, 0))
+    characters, digits = min_sizes.get(kind, (1, 0))
     has_sign = kind != "email" or any(sign in value.lower() for sign in ("@", "[at]", "(at)"))
     return len(value) >= characters and len(digits_of(value)) >= digits and has_sign
 
@@ -47,7 +52,7 @@ def _is_new(kind: str, taken: bytearray) -> bool:
     return 1 not in taken if kind in PATTERN_KINDS else 0 in taken
 
 
-def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str]) -> list[Finding]:
+def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str], min_sizes: Sizes) -> list[Finding]:
     """Every span of the patterns, and those of the tagger that are new and plausible."""
     findings = [Finding(*span, True) for span in pattern_spans(text)]
     if tagged:
@@ -57,14 +62,14 @@ def _combine(text: str, tagged: Sequence[Span], kinds: Sequence[str]) -> list[Fi
         findings += [
             Finding(kind, start, end, False)
             for kind, start, end in tagged
-            if _is_new(kind, taken[start:end]) and _is_plausible(kind, text[start:end])
+            if _is_new(kind, taken[start:end]) and _is_plausible(kind, text[start:end], min_sizes)
         ]
     return sorted(findings, key=lambda finding: (kinds.index(finding.kind), finding.start))
 
 
-def findings_in(texts: Sequence[str], tagger: Tagger) -> list[list[Finding]]:
+def findings_in(texts: Sequence[str], tagger: Tagger, min_sizes: Sizes = MIN_SIZES) -> list[list[Finding]]:
     """The personal data in each text, in the order of the tagger's kinds and then by start."""
-    return [_combine(text, tagged, tagger.kinds) for text, tagged in zip(texts, tagger.tag(texts))]
+    return [_combine(text, tagged, tagger.kinds, min_sizes) for text, tagged in zip(texts, tagger.tag(texts))]
 
 
 def _placeholder(kind: str) -> str:
@@ -90,26 +95,36 @@ def masked(text: str, findings: Sequence[Finding]) -> str:
     return _NUMBER_RUN.sub(_mask_if_personal, "".join([*pieces, text[position:]]))
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text", output_col: str = "spans") -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, tagger: Tagger, text_col: str = "text", output_col: str = "spans", min_sizes: Sizes = MIN_SIZES
+) -> DataFrame:
     """Add an array of each whole text's `Finding`s, in code points, ordered by the tagger's kinds and by start.
 
-    Null and empty texts have none. Spans of different kinds may overlap. Where a pattern and the tagger both find
-    something, the tagger's span stays only if it reaches further and its kind has no pattern. Repeated rows stay, no
-    rows give none, and a column named like the output is replaced.
+    Spans of different kinds may overlap. Where a pattern and the tagger both find something, the tagger's span stays
+    only if it reaches further and its kind has no pattern. With empty `min_sizes`, no span is too short to count.
+
+    Null and empty texts have none, and very long ones are read in windows. Repeated rows stay, no rows give none, and
+    a column named like the output is replaced.
     """
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array(findings_in(texts.to_pylist(), tagger), pa.list_(_FINDING))
+        return pa.array(findings_in(texts.to_pylist(), tagger, min_sizes), pa.list_(_FINDING))
 
     return docs.withColumn(output_col, map_texts(docs.sparkSession, find, text_col, _FINDINGS, _BATCH_BYTES))
 
 
-def mask_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> DataFrame:
-    """Replace what `find_personal_data` finds by placeholders. All rows stay, and other texts stay as they are."""
+def mask_personal_data(
+    docs: DataFrame, tagger: Tagger, text_col: str = "text", min_sizes: Sizes = MIN_SIZES
+) -> DataFrame:
+    """Replace what `find_personal_data` finds by placeholders, in texts of any length.
+
+    Texts without a finding stay as they are, null and empty ones too. All rows stay, also repeated ones, with all
+    their other columns, and no rows give none.
+    """
 
     def mask(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
-        found = zip(strings, findings_in(strings, tagger))
+        found = zip(strings, findings_in(strings, tagger, min_sizes))
         return pa.array([masked(text, findings) if findings else None for text, findings in found], pa.string())
 
     changed = map_texts(docs.sparkSession, mask, text_col, "string", _BATCH_BYTES)

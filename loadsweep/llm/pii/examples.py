@@ -16,11 +16,17 @@ from loadsweep.llm.pii.patterns import KINDS, Span
 from loadsweep.llm.tasks import readable
 
 EXAMPLE_CHARS = 80
-MAX_EXAMPLES = 12_000
+MAX_EXAMPLES = 48_000
 MAX_CARRIERS = 2_000
+CARRIER_CHARS = 256
 
-# Shapes of invented values. Only the part within «» is personal. # is a digit, {w} a word, {n} a name, {b} a number
-# up to 255, {t} a top-level domain, and {x8}, {u8} and {m8} are so many hex, upper-case or mixed letters and digits.
+# A kind for what resembles personal data and is none. With a tag of its own, the word before it decides all of it.
+LOOK_ALIKE = "look-alike"
+
+# Shapes of invented values. Only the part within «» is the value. # is a digit, {w} a word, {n} a name, {b} a number
+# up to 255, {t} a top-level domain, and {x8}, {u8}, {l8} and {m8} are so many hex, upper-case, lower-case or mixed
+# letters and digits. {k} names a credential, {h} a digest, and {s} stands between a name and its value. {c} only
+# resembles the name of a digest: after such a word a value must still count as a secret.
 _SHAPES = {
     "email": (
         "«{n}@{n}.{t}»",
@@ -30,7 +36,12 @@ _SHAPES = {
         "«{n} [at] {n} [dot] {t}»",
         "«{n}.{n}(at){n}.{t}»",
     ),
-    "ip": ("«{b}.{b}.{b}.{b}»", "«{b}.{b}.{b}.{b}»", "«{x4}:{x4}:{x3}:{x4}::{x4}»"),
+    "ip": (
+        "«{b}.{b}.{b}.{b}»",
+        "«{b}.{b}.{b}.{b}»",
+        "«{x4}:{x4}:{x3}:{x4}::{x4}»",
+        "«{x4}::{x3}:{x4}:{x4}:{x4}»",
+    ),
     "card": ("«################»", "«################»", "«#### #### #### ####»", "«####-####-####-####»"),
     "phone": (
         "«+# (###) ###-####»",
@@ -38,17 +49,48 @@ _SHAPES = {
         "«+###########»",
         "«(###) ###-####»",
         "«###-###-####»",
+        "«###.###.####»",
+        "«### ### ####»",
         "«0# ## ## ## ##»",
+        "«0## #### ####»",
+        "«0#### ######»",
     ),
     "secret": (
         'token = "«{x40}»"',
-        'api_key: "«{m32}»"',
-        "password=«{x18}»",
-        "password=«{m14}»",
+        '{k}{s}"«{m32}»"',
+        "{k}{s}«{x18}»",
+        "{k}{s}«{x40}»",
+        "{k}{s}«{m14}»",
+        "{k}{s}«{m32}»",
         "«AKIA{u16}»",
         "«{x32}»",
+        "{c} «{x32}»",
+        "{c} {c} «{x32}»",
+        "{c}{s}«{x32}»",
+    ),
+    LOOK_ALIKE: (
+        "«{h}{s}{x32}»",
+        "«{h}{s}{x40}»",
+        "«{h}{s}{x64}»",
+        "«commit {x40}»",
+        "«{x8}-{x4}-{x4}-{x4}-{x12}»",
+        "«https://{n}.{t}/{w}/{l14}/{n}»",
+        "«https://{n}.{n}.{t}/{n}/{x16}/{n}.{t}»",
+        "«http://{n}.{t}/{m20}»",
+        "«ISBN 97#-#-###-#####-#»",
+        "«ISBN #-##-######-#»",
+        "«97#-#-##-######-#»",
+        "«#.##############»",
+        "«10.####/###.20##.##.###»",
+        "«20##-##-##T##:##:##Z»",
     ),
 }
+_CHOICES = {
+    "t": ("com", "org", "net", "de", "fr", "io"),
+    "k": ("token", "TOKEN", "api_key", "API_KEY", "key", "password", "secret", "Bearer"),
+    "h": ("commit", "md5", "MD5", "md5 sum", "MD5 sum", "sha1", "sha256", "SHA-256", "checksum", "hash", "digest"),
+    "s": (" ", " ", ": ", "=", " = ", " is "),
+}
 
 # Shapes that hold digits or signs, but nothing personal.
 _DECOYS = (
@@ -56,11 +98,13 @@ _DECOYS = (
     "##%", "$##.##", "#,###", "#,###,###", "##:##", "##:##:##", "20##-##-##", "##/##/20##", "##.##.20##",
     "19##-20##", "(20##)", "[##]", "#th", "#, #, ##", "+##", "{w}=#", "{w}={w}", '{w} = "{w}"', "{w}-##", "@{w}",
     "{w}.{t}", "www.{n}.{t}", "https://{n}.{t}/{w}/###", "({w})", "{w}_{w}", "{w}:", "{w}!!", "{w}***", "{w} | {w}",
+    "########", "##.####", "##-##", "{u2}####", "{u3}-20##-#####", "{n}#_{n}##", "{n}/{n}-{n}",
 )
 
 _ALPHABETS = {
     "x": string.digits + "abcdef",
     "u": string.ascii_uppercase + "234567",
+    "l": string.ascii_lowercase + string.digits,
     "m": string.ascii_letters + string.digits,
 }
 _PLACEHOLDER = re.compile(r"#|\{([a-z])([0-9]*)\}")
@@ -121,20 +165,24 @@ class _Inventor:
                 return self._word()
             case "n":
                 return self._name()
+            case "c":
+                return "".join(self._random.choices("achimmssstu", k=self._random.randint(2, 5)))
             case "b":
                 return str(self._random.randrange(256))
-            case "t":
-                return self._random.choice(("com", "org", "net", "de", "fr", "io"))
+            case listed if listed in _CHOICES:
+                return self._random.choice(_CHOICES[listed])
             case alphabet:
                 return "".join(self._random.choices(_ALPHABETS[alphabet], k=int(placeholder[2])))
 
     def example(self) -> Example:
         """Words and decoys, and mostly a value or two that lie wholly within the passage."""
         text, spans = "", []
+        # Some passages are nearly all words, as most text is.
+        rarity = self._random.choice((1, 1, 1, 5))
         while len(text) < EXAMPLE_CHARS:
-            choice = self._random.random()
+            choice = rarity * self._random.random()
             if choice < 0.25:
-                kind = self._random.choice(KINDS)
+                kind = self._random.choice((*KINDS, "secret", LOOK_ALIKE, LOOK_ALIKE, LOOK_ALIKE))
                 parts = re.split("[«»]", self._random.choice(_SHAPES[kind]))
                 before, value, after = (_PLACEHOLDER.sub(self._fill, part) for part in parts)
                 start = len(text) + len(before)
@@ -144,7 +192,7 @@ class _Inventor:
                 text += before + value + after + self._random.choice(("", "", "", ",", "."))
             else:
                 text += _PLACEHOLDER.sub(self._fill, self._random.choice(_DECOYS) if choice < 0.45 else "{w}")
-            text += self._random.choices(" \n", (15, 1))[0]
+            text += self._random.choices((" ", "\n", " " * 24, " " * EXAMPLE_CHARS), (150, 10, 1, 1))[0]
         return Example(text[:EXAMPLE_CHARS], spans)
 
 
@@ -155,14 +203,21 @@ def invented_examples(words: Sequence[str], count: int = MAX_EXAMPLES, seed: int
 
 
 def planted_examples(
-    docs: DataFrame, count: int = MAX_EXAMPLES, max_carriers: int = MAX_CARRIERS, seed: int = 0, text_col: str = "text"
+    docs: DataFrame,
+    count: int = MAX_EXAMPLES,
+    max_carriers: int = MAX_CARRIERS,
+    carrier_chars: int | None = CARRIER_CHARS,
+    seed: int = 0,
+    text_col: str = "text",
 ) -> list[Example]:
     """`invented_examples` for a corpus that nobody has annotated, in words from at most `max_carriers` of its rows.
 
-    Words with a digit or an @ are not taken: they could be personal data, and would be learned as harmless.
+    Each row gives `carrier_chars` characters, or with None its whole text. Words with a digit or an @ are not taken:
+    they could be personal data, and would be learned as harmless.
     """
     text = readable(text_col)
     draw = F.xxhash64(F.lit(seed), text)
-    carriers = training.balanced_sample(docs, F.lit(""), draw, [training.excerpt(text, draw, 256)], max_carriers)
+    excerpt = training.excerpt(text, draw, carrier_chars)
+    carriers = training.balanced_sample(docs, F.lit(""), draw, [excerpt], max_carriers)
     words = [word for _, carrier in carriers for word in carrier.split() if not re.search("[0-9@]", word)]
     return invented_examples(words, count, seed)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -24,6 +25,9 @@ MARGIN = 24
 _CORE = WINDOW - 2 * MARGIN
 _WINDOWS_AT_ONCE = 768
 _EXAMPLES_PER_STEP = 32
+_MIN_STEPS = 600
+# Every so many steps, so many examples are joined into sequences about as long as a window.
+_LONG_STEP_EVERY, _EXAMPLES_PER_WINDOW = 10, 4
 # Tag 0 is text that is not personal, and tag i is the tagger's `kinds[i - 1]`.
 _OUTSIDE = 0
 
@@ -40,14 +44,16 @@ class Tagger:
     weights: training.Parameters
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], hidden: int = 12, steps: int = 600, seed: int = 0) -> Tagger:
+    def fit(cls, examples: Sequence[Example], hidden: int = 12, steps: int | None = None, seed: int = 0) -> Tagger:
         """Train a network with so many `hidden` units per direction. The same arguments give the same tagger.
 
-        It learns the usual `KINDS` and any others that the examples mark, such as names or customer numbers.
+        It learns the usual `KINDS` and any others that the examples mark, such as names or customer numbers. Without
+        a number of `steps`, it takes about one pass over many examples, or several over few.
         """
         if not examples or any(len(example.text) > EXAMPLE_CHARS for example in examples):
             raise ValueError(f"training needs examples, of {EXAMPLE_CHARS} characters at most")
-        codes = _codes("".join(example.text.ljust(EXAMPLE_CHARS) for example in examples)).reshape(-1, EXAMPLE_CHARS)
+        padded = "".join(example.text.ljust(EXAMPLE_CHARS + 1) for example in examples)
+        codes = _codes(padded).reshape(len(examples), -1)
         kinds = (*KINDS, *sorted({span.kind for example in examples for span in example.spans} - set(KINDS)))
         tags = np.zeros(codes.shape, np.int8)
         for row, example in enumerate(examples):
@@ -55,11 +61,14 @@ class Tagger:
                 tags[row, start:end] = kinds.index(kind) + 1
         random = np.random.default_rng(seed)
         weights = network.initial_weights(random, hidden, len(kinds) + 1)
+        joined = cycle([1] * (_LONG_STEP_EVERY - 1) + [_EXAMPLES_PER_WINDOW])
 
         def gradients() -> training.Parameters:
-            rows = random.integers(len(examples), size=_EXAMPLES_PER_STEP)
-            return network.gradients(weights, codes[rows].T, tags[rows].T)
+            # A network that has only seen short sequences lets its state drift over a whole window.
+            rows = random.integers(len(examples), size=(_EXAMPLES_PER_STEP, next(joined)))
+            return network.gradients(weights, *(table[rows].reshape(len(rows), -1).T for table in (codes, tags)))
 
+        steps = max(_MIN_STEPS, len(examples) // _EXAMPLES_PER_STEP) if steps is None else steps
         training.descend(weights, gradients, steps, rate=0.03)
         return cls(kinds, weights)
 

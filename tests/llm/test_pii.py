@@ -6,7 +6,7 @@ Every address, number and credential here is made up for the test.
 import random
 import re
 from hashlib import sha256
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pytest
@@ -17,6 +17,7 @@ from loadsweep.llm.pii.tagger import MARGIN, WINDOW, Tagger
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, table
 from tests.llm.gradients import assert_gradients
+from tests.llm.labelled_passages import PASSAGES, UNFAMILIAR_PASSAGES
 from tests.support import tuples
 
 UNCHECKABLE = {
@@ -93,6 +94,30 @@ def test_spans_in_unseen_examples_are_found_exactly(tagger):
     assert len(true & found) >= 0.9 * max(len(true), len(found))
 
 
+@pytest.mark.parametrize(("passages", "least"), [(PASSAGES, 0.9), (UNFAMILIAR_PASSAGES, 0.3)])
+def test_precision_and_recall_on_hand_labelled_passages(tagger, passages, least):
+    true = {(n, *span) for n, (_, spans) in enumerate(passages) for span in spans}
+    findings = detection.findings_in([text for text, _ in passages], tagger)
+    found = {(n, *finding[:3]) for n, own in enumerate(findings) for finding in own}
+    assert len(true & found) >= least * max(len(true), len(found))
+
+
+def test_reconciled_windows_give_what_decoding_the_whole_text_gives(tagger):
+    text = " ".join(f"{prose(n, 3 + n % 50)} {value}" for n, value in enumerate([*UNCHECKABLE.values()] * 15))
+    codes = np.frombuffer(text.center(len(text) + 2 * MARGIN).encode(), np.uint8)[:, None]
+    moves = tagger.weights["transitions"]
+    best = network.best_scores(network.emissions(tagger.weights, codes), moves)
+    tags = network.best_tags(best, moves, np.zeros(1, int))[MARGIN:-MARGIN, 0]
+    runs = [(tag, [at for at, _ in run]) for tag, run in groupby(enumerate(tags), key=lambda pair: pair[1]) if tag]
+    assert len(text) > 20 * WINDOW and len(runs) >= 60
+    assert tagger.tag([text]) == [[(tagger.kinds[tag - 1], run[0], run[-1] + 1) for tag, run in runs]]
+
+
+def test_the_least_sizes_of_tagged_spans_can_be_chosen(tagger):
+    texts = [f"call {UNCHECKABLE['phone']} today"]
+    assert [len(detection.findings_in(texts, tagger, sizes)[0]) for sizes in ({}, {"phone": (15, 0)})] == [1, 0]
+
+
 @pytest.mark.parametrize("kind", UNCHECKABLE)
 def test_a_span_is_whole_wherever_the_windows_meet(tagger, kind):
     value, seam = UNCHECKABLE[kind], WINDOW - 2 * MARGIN
