@@ -224,7 +224,9 @@ def encode(
 def decode(rows: DataFrame, tokenizer: Tokenizer, ids_col: str = "token_ids", output_col: str = "decoded") -> DataFrame:
     """Add the bytes that each list of ids stands for, which need not be whole UTF-8.
 
-    A list that is null, or holds null or an id outside the vocabulary, gives null.
+    A list that is null, or holds null or an id outside the vocabulary, gives null. An empty one gives no bytes, and a
+    very long one is decoded whole. Repeated rows stay, no rows give none, and a column named like the output is
+    replaced.
     """
     ship_library(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(tokenizer)

@@ -143,8 +143,8 @@ def judge_urls(rows: DataFrame, rules: DataFrame, default: str = ALLOW, url_col:
     its own. The longest rule wins, of equally long ones that of the deeper host, and a rule given with both
     verdicts blocks. Rules without a host or verdict are ignored, and a null path fits every path.
 
-    A null URL, or one without `://`, has an empty host and path and fits no rule. Repeated rows stay, no rows give
-    none, and columns named like the four outputs are replaced.
+    A null URL, or one without `://`, has an empty host and path and fits no rule. A very long one is compared whole.
+    Repeated rows stay, no rows give none, and columns named like the four outputs are replaced.
     """
     placed = rows.withColumns({"host": host_of(url_col), "path": path_of(url_col)})
     judged, match = attach(placed, match_rules(placed, rules), {"host": F.col("host"), "path": F.col("path")})
