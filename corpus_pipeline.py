@@ -25,7 +25,8 @@ from loadsweep.session import build_session, new_work_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, with cutoffs certified on the folder's labels.
 
-    Null and empty texts go. Repeated rows share their verdict, and a null language is a stratum like any other.
+    Null and empty texts go, and very long ones are measured whole. Repeated rows share their verdict. A null language
+    is a stratum like any other, and one with too few labels is held to the base rules alone.
     """
     return quality.drop_rejected(docs, read_table(spark, sf_dir, "labels"))
 
@@ -34,13 +35,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
     Of repeated rows one stays, and a null id ranks last. Null and wordless texts form one group, and unlike texts
-    that share an id all stay.
+    that share an id all stay. A very long text is fingerprinted whole.
     """
     return simhash.drop_near_duplicates(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and keep `n_chars` true to the text. Null texts stay null."""
+    """Replace personal data by placeholders, and keep `n_chars` true to the text.
+
+    Null and empty texts stay as they are, very long ones are searched to their end, and repeated rows are each masked.
+    """
     masked = mask_personal_data(docs, Tagger.fit(planted_examples(docs)))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
@@ -48,13 +52,17 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that each source has its target share of the words.
 
-    Repeats keep their id. Null is a source like any other, and a null text has no words.
+    Repeats keep their id, and rows that share one get the same number of copies. Null is a source like any other, and
+    a null text has no words. A very long text is taken whole or not at all.
     """
     return mixing.mix_sources(docs, word_count("text"), TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number. A null text has none, and repeated rows stay."""
+    """Replace each text by its `token_ids` and their number.
+
+    Null and empty texts have none, very long ones are encoded whole, and repeated rows stay.
+    """
     encoded = bpe.encode(docs, usual_tokenizer())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint")).drop("text")
 
