@@ -67,7 +67,7 @@ def used_topics(log_lines: DataFrame) -> DataFrame:
 
 
 def daily_intake(stored_lines: DataFrame) -> DataFrame:
-    """Per log group and UTC day of distinct lines: their number, streams, empty lines, late lines and the longest delay."""
+    """Per log group and UTC day: distinct lines, streams, empty lines, late lines and the longest delay."""
     per_stream = summarize(
         derive(stored_lines, log_day=clock.utc_day("ts")),
         ["log_group", "log_day", "log_stream"],

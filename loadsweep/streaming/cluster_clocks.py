@@ -51,7 +51,7 @@ class Backlog:
         self.snapshots = Snapshots(spark, path, ["cluster_name"])
 
     def resume(self, labels: Sequence[str], arrivals: DataFrame, like: DataFrame) -> tuple[ClusterClocks, DataFrame]:
-        """The clocks after new `arrivals`, and what results with these labels left waiting, in the columns of `like`."""
+        """The clocks after new `arrivals`, and the rows, shaped `like` others, that these results left waiting."""
         arrivals = arrivals.select("cluster_name", "ingested_at")
         if not labels:
             return ClusterClocks.of(arrivals), like.limit(0)
