@@ -77,7 +77,7 @@ def _quantised(rows: DataFrame, is_anchor: Column, scale: int, columns: tuple[st
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(scaled(x)) + 1, 2))
     usable = chosen.where(F.col("id").isNotNull() & F.col("label").isNotNull() & (squares < float(_HIGHEST)))
     once = usable.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"), F.max("is_anchor").alias("asks"))
-    return once.select(
+    return materialize(once, free_shuffles=True).select(
         "id",
         "row.label",
         F.transform("row.vector", lambda x: F.floor(scaled(x))).alias("vector"),
@@ -175,10 +175,10 @@ def mine(
     """
     prepare_workers(rows.sparkSession)
     quantised = _quantised(rows, is_anchor, mining.scale, (id_col, label_col, vector_col))
-    anchors = materialize(quantised.where("is_anchor").drop("is_anchor"), free_shuffles=True)
+    anchors = materialize(quantised.where("is_anchor").drop("is_anchor"))
     # Packs and blocks of few labels let the search for positives skip most of their meetings.
     candidates = quantised.drop("is_anchor").sortWithinPartitions("dimension", "label")
-    packs = materialize(candidates.mapInArrow(partial(_pack, pack_rows), _PACKS), free_shuffles=True)
+    packs = materialize(candidates.mapInArrow(partial(_pack, pack_rows), _PACKS))
     hosts = hosts_needed(packs, "length(bits) + 24 * size(ids)", host_bytes)
 
     any_score = F.struct(F.lit(_LOWEST), F.lit(_HIGHEST), F.lit(0), F.lit(0)).cast(_BAND)
