@@ -31,6 +31,17 @@ def initial_weights(random: np.random.Generator, hidden: int, tags: int) -> Para
     }
 
 
+def _squash(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Softsign, which serves as well as tanh and takes a fraction of its time (Glorot and Bengio, 2010)."""
+    divisor = np.abs(values)
+    divisor += 1
+    return np.divide(values, divisor, out=out)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    return (1 - np.abs(squashed)) ** 2
+
+
 def _both_ways(values: np.ndarray) -> np.ndarray:
     return np.stack([values, values[::-1]], axis=1)
 
@@ -38,9 +49,7 @@ def _both_ways(values: np.ndarray) -> np.ndarray:
 def _steps(weights: Parameters, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Per character, the inputs, gates, cell and hidden state of both directions. The next step overwrites them."""
     hidden, windows, dtype = weights["output"].shape[2], codes.shape[1], weights["gates"].dtype
-    # A sigmoid is a shifted tanh of half its argument, so one tanh serves all gates.
-    matrix = weights["gates"].copy()
-    matrix[:, : 3 * hidden] /= 2
+    matrix = weights["gates"]
     inputs = np.zeros((2, matrix.shape[2], windows), dtype)
     inputs[:, -1] = 1
     gates, cell = np.empty((2, 4, hidden, windows), dtype), np.zeros((2, hidden, windows), dtype)
@@ -48,12 +57,12 @@ def _steps(weights: Parameters, codes: np.ndarray) -> Iterator[tuple[np.ndarray,
     entering, keeping, showing, candidate = gates.swapaxes(0, 1)
     for characters in _both_ways(codes):
         inputs[:, :_EMBEDDING] = table.take(characters, axis=0).swapaxes(1, 2)
-        np.tanh(np.matmul(matrix, inputs, out=flat), out=flat)
+        _squash(np.matmul(matrix, inputs, out=flat), out=flat)
         sigmoids *= 0.5
         sigmoids += 0.5
         cell *= keeping
         cell += entering * candidate
-        output = np.tanh(cell)
+        output = _squash(cell)
         output *= showing
         yield inputs, gates, cell, output
         inputs[:, _EMBEDDING:-1] = output
@@ -116,14 +125,14 @@ def gradients(weights: Parameters, codes: np.ndarray, tags: np.ndarray) -> Param
 
     # How the cell, or for the output gate the state, changes with each gate's argument.
     entering, keeping, showing, candidate = np.moveaxis(gates, 2, 0)
-    squashed = np.tanh(cells)
-    d_gates = gates * (1 - gates)
+    squashed = _squash(cells)
+    d_gates = _slope(2 * gates - 1) / 2
     d_gates[:, :, 0] *= candidate
     d_gates[0, :, 1] = 0
     d_gates[1:, :, 1] *= cells[:-1]
     d_gates[:, :, 2] *= squashed
-    d_gates[:, :, 3] = entering * (1 - candidate**2)
-    through_cell = showing * (1 - squashed**2)
+    d_gates[:, :, 3] = entering * _slope(candidate)
+    through_cell = showing * _slope(squashed)
 
     flat, back = d_gates.reshape(len(codes), 2, -1, codes.shape[1]), weights["gates"].swapaxes(1, 2).copy()
     d_inputs, d_cell, d_carried = np.empty_like(inputs), np.zeros_like(cells[0]), 0
