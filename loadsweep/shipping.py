@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from pathlib import Path
 
@@ -27,3 +28,14 @@ def ship_library(spark: SparkSession) -> None:
     path = f"{new_work_folder(spark, _ARCHIVE_NAME)}.zip"
     write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
+
+
+def ship_for_streaming(spark: SparkSession) -> None:
+    """`ship_library`, and also reach the Python processes beside the driver that set up a stream's sources and state.
+
+    Those are not given the session's archives, only its environment.
+    """
+    ship_library(spark)
+    environment, own = spark.sparkContext.environment, str(Path(__file__).absolute().parents[1])
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), own]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-from loadsweep.shipping import ship_library
+from loadsweep.shipping import ship_for_streaming
 from loadsweep.sources.file_tree import ENTRIES, ENTRY_FIELDS, FOLDER, Entry, FileTree
 
 SHARDS = 16
@@ -134,7 +134,7 @@ def follow(spark: SparkSession, tree: FileTree, name_pattern: str, journal: str,
     an earlier time of its own. The `journal` is a folder that all executors reach. It belongs to one streaming query,
     which must keep its number of `shards` and run without speculative tasks.
     """
-    ship_library(spark)
+    ship_for_streaming(spark)
     spark.dataSource.register(FolderChanges)
     places = {"folder": tree.location, "journal": FileTree.at(spark, journal).location}
     reader = spark.readStream.format(FolderChanges.name()).options(**places, pattern=name_pattern, shards=shards)

@@ -18,7 +18,7 @@ from loadsweep.analysis import Analysis
 from loadsweep.frames import derive
 from loadsweep.operators import completion, job_results
 from loadsweep.session import materialize
-from loadsweep.shipping import ship_library
+from loadsweep.shipping import ship_for_streaming
 from loadsweep.sources.pruning import matching
 from loadsweep.sources.stored import AppendTable
 from loadsweep.streaming.live_table import version_label
@@ -114,7 +114,7 @@ class OverdueTests(StatefulStream):
         self.enrolled.append(label, tests.unionByName(arrived, allowMissingColumns=True))
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
-        ship_library(self.spark)
+        ship_for_streaming(self.spark)
         self.enrol()
         feed = self.analysis.tables.feed("log_lines", files_per_batch)
         records = job_results.records_in(feed).select("log_stream", "line_no", "ingested_at")

@@ -1,5 +1,10 @@
 """Deadlines and sliding windows in Spark's state store, through batch boundaries, stops and restarts."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -90,6 +95,26 @@ def test_a_test_may_be_listed_after_its_records_also_during_a_crash(spark, tmp_p
     assert tuples(opened(OverdueTests, spark, tmp_path).catch_up(), *columns) == [(2, 1, [1]), (3, 0, [0])]
 
 
+def test_streams_start_where_only_the_application_can_import_the_library(spark, tmp_path):
+    add_rows(tmp_path, test_jobs=[job(1)], job_attempts=[attempt(1)], log_lines=[tick(500)])
+    (tmp_path / "results").mkdir()
+    (tmp_path / "results" / "test-1-producer-0.log").write_text(full_report())
+    application = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from pyspark.sql import SparkSession
+from loadsweep.analysis import Analysis
+from loadsweep.streaming.overdue import OverdueTests
+from loadsweep.streaming.results_folder import ResultsFolder
+builder = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+analysis = Analysis.of(builder.config("spark.sql.shuffle.partitions", "2").getOrCreate(), ".")
+assert OverdueTests(analysis, "overdue").catch_up().count() == 1
+assert ResultsFolder(analysis, "folder", "results").catch_up().count() == 1
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", application], cwd=tmp_path, env=environment, check=True, timeout=300)
+
+
 def test_windows_close_by_the_slower_feed_and_late_and_dropped_rows_are_counted(spark, tmp_path):
     def after(end_of_feed=False, **feeds):
         add_rows(tmp_path, **feeds)
