@@ -83,7 +83,7 @@ class FileTree:
         """The folder's own name."""
         return self.location.rpartition("/")[2]
 
-    def survey(self, spark: SparkSession, name_pattern: str) -> DataFrame:
+    def walk(self, spark: SparkSession, name_pattern: str) -> DataFrame:
         """The `entries` of every folder that is not passed over. The folders of each level are listed side by side."""
         folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
         while not levels or not folders.isEmpty():
@@ -92,8 +92,8 @@ class FileTree:
         return reduce(lambda found, more: found.union(more), levels)
 
     def list(self, spark: SparkSession, name_pattern: str) -> DataFrame:
-        """The `path`, `size` and `modified_ns` of the files in the `survey`, with a warning of skipped folders."""
-        entries = self.survey(spark, name_pattern)
+        """The `path`, `size` and `modified_ns` of the files that `walk` finds, with a warning of skipped folders."""
+        entries = self.walk(spark, name_pattern)
         warn_of_skipped(entries, self.location)
         return entries.where(f"kind = '{FILE}'").drop("kind")
 
