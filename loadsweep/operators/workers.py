@@ -77,29 +77,26 @@ def stream_ends(parsed_lines: DataFrame) -> DataFrame:
 
 
 def stream_digests(parsed_lines: DataFrame, with_line_count: bool = False) -> DataFrame:
-    """`stream_ends` with the first line after the header per consumer metric. A `line_count` takes a second shuffle.
+    """`stream_ends` with the first line after the header per consumer metric. A `line_count` takes one more shuffle.
 
     Which line is the header is not known until a stream has been reduced. Only a command can be a usable header, so
-    the rare commands that name a metric are set apart, and all but the header are let back in afterwards.
+    the rare commands that name a metric are reduced apart, into two halves for each bit of their line numbers. All but
+    the header lie in some half without it, and only such halves count. So no stream has more than 129 parts to merge.
     """
-    flags = [f"names_{column}" for column in lines.CONSUMER_METRICS]
-    first_lines = {
-        f"first_{column}": f"min(struct(ts, line_no, value)) FILTER (WHERE names_{column} AND role IS NULL)"
-        for column in lines.CONSUMER_METRICS
-    }
-    commands = f"""collect_set(struct(struct(ts, line_no, value) AS line, {", ".join(flags)}))
-                   FILTER (WHERE role IS NOT NULL AND ({" OR ".join(flags)}))"""
-    reduced = {**_ENDS, **first_lines, "commands": commands}
+    metrics = {f"first_{column}": f"names_{column}" for column in lines.CONSUMER_METRICS}
+    bits = f"explode_outer(IF(role IS NOT NULL AND ({' OR '.join(metrics.values())}), sequence(0, 63), NULL))"
+    rows = derive(derive(parsed_lines, bit=bits), half="getbit(line_no, bit)", block=block_of("line_no"))
+    part_key = [*STREAM_KEY, "bit", "half"]
+    reduced = {first: f"min(struct(ts, line_no, value)) FILTER (WHERE {named})" for first, named in metrics.items()}
+    merged = {first: f"min({first}) FILTER (WHERE bit IS NULL OR NOT holds_header)" for first in metrics}
     if with_line_count:
-        in_blocks = derive(parsed_lines, block=block_of("line_no"))
-        blocks = summarize(in_blocks, [*STREAM_KEY, "block"], **reduced, seen=line_set("line_no"))
-        merged = {**{name: f"min({name})" for name in first_lines}, "commands": "flatten(collect_set(commands))"}
-        digests = summarize(blocks, STREAM_KEY, **_ENDS, **merged, line_count=count_lines("seen"))
-    else:
-        digests = summarize(parsed_lines, STREAM_KEY, **reduced)
-    later = "filter(commands, command -> command.names_{} AND command.line.line_no != header.line_no).line".format
-    earliest = {f"first_{name}": f"least(first_{name}, array_min({later(name)}))" for name in lines.CONSUMER_METRICS}
-    return derive(digests, **earliest).drop("commands")
+        seen = line_set("line_no", "bit IS NULL OR bit = 0")
+        rows = summarize(rows, [*part_key, "block"], **_ENDS, **reduced, seen=seen)
+        reduced = {**{first: f"min({first})" for first in metrics}, "line_count": count_lines("seen")}
+        merged["line_count"] = "sum(line_count)"
+    parts = summarize(rows, part_key, **_ENDS, **reduced)
+    holds_header = f"header = min(header) OVER (PARTITION BY {', '.join(STREAM_KEY)})"
+    return summarize(derive(parts, holds_header=holds_header), STREAM_KEY, **_ENDS, **merged)
 
 
 def _decode_headers(streams: DataFrame, specs: DataFrame) -> DataFrame:

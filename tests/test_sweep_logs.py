@@ -154,6 +154,21 @@ def test_only_the_header_is_barred_from_naming_a_metric(spark, with_line_count):
     assert tuples(consumers, "log_stream", "records_lag_max") == [("after", 4), ("before", 77), ("instead", 77)]
 
 
+def test_a_flood_of_commands_is_reduced_without_being_collected(spark, capsys):
+    def commands(name, *line_nos):
+        texts = (command("consumer", options=f"--show records-lag-max {place}") for place in range(len(line_nos)))
+        return [line(name, line_no, text, place) for place, (line_no, text) in enumerate(zip(line_nos, texts))]
+
+    # The second line differs from the header in many bits, in one high bit, and only in its sign.
+    lines = [*commands("flood", *range(512, 0, -1)), *commands("high", 1, 2**62 + 1, 2), *commands("sign", 0, -(2**63))]
+    analysis = analysis_of(spark, executions=[execution()], log_lines=lines * 2)
+    digests = workers.stream_digests(analysis.worker_lines, with_line_count=True)
+    digests.explain()
+    assert "collect_" not in capsys.readouterr().out
+    found = tuples(digests, "log_stream", "first_records_lag_max.value", "line_count")
+    assert found == [("flood", 1, 512), ("high", 1, 3), ("sign", 1, 2)]
+
+
 @pytest.fixture(scope="module")
 def two_durations(spark):
     later = execution(2, start_ts=at(4000), stop_ts=at(6000), input=spec_with(duration_sec=[120]))
