@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 from zlib import crc32
 
@@ -22,14 +23,39 @@ from pyspark.sql.types import StructType
 
 from loadsweep.shipping import ship_for_streaming
 from loadsweep.sources.file_tree import ENTRIES, ENTRY_FIELDS, FOLDER, Entry, FileTree
-
-SHARDS = 16
+from loadsweep.sources.filesystem import names_in
 
 # Every so many pages, a journal lists all current files, so that no poll reads further back than that.
 _PAGES_PER_FULL_LIST = 16
 _PAGE_FIELDS = ENTRY_FIELDS.append(pa.field("is_change", pa.bool_()))
 
 
+@dataclass(frozen=True)
+class Sharding:
+    """How a poll is shared out: the entries `depth` levels down go to so many `shards`, each with all below it.
+
+    Every shard lists the folders above that level. Choose the first level with many entries, such as 3 for
+    `YEAR/MONTH/RUN`, so that no large folder falls to one task.
+    """
+
+    shards: int = 16
+    depth: int = 1
+
+    def __post_init__(self) -> None:
+        if min(self.shards, self.depth) < 1:
+            raise ValueError("shards and depth must be at least 1")
+
+    def concerns(self, shard: int, entry: Entry) -> bool:
+        """Whether a shard that comes across an entry has to enter or report it."""
+        level = entry.path.count("/") + 1
+        is_dealt_out = level == self.depth or (level < self.depth and entry.kind != FOLDER)
+        return not is_dealt_out or crc32(entry.path.encode()) % self.shards == shard
+
+    def journal_of(self, shard: int) -> str:
+        """The name of the folder that holds a shard's journal."""
+        return f"{shard}-of-{self.shards}-at-{self.depth}"
+
+
 class _Page(NamedTuple):
     """A journal's record of one poll that found changes. `seen` is in microseconds, and rises from page to page."""
 
@@ -81,7 +107,8 @@ class _Journal:
 class _Reader(DataSourceStreamReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         self._tree, self._journal = FileTree(options["folder"]), options["journal"]
-        self._pattern, self._shards = options["pattern"], int(options["shards"])
+        self._pattern = options["pattern"]
+        self._sharding = Sharding(**{name: int(options[name]) for name in ("shards", "depth") if name in options})
 
     def initialOffset(self) -> dict:
         return {"poll": 0}
@@ -90,11 +117,11 @@ class _Reader(DataSourceStreamReader):
         return {"poll": time.time_ns()}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [InputPartition((shard, end["poll"])) for shard in range(self._shards)]
+        return [InputPartition((shard, end["poll"])) for shard in range(self._sharding.shards)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         shard, poll = partition.value
-        journal = _Journal(f"{self._journal}/{shard}-of-{self._shards}")
+        journal = _Journal(f"{self._journal}/{self._sharding.journal_of(shard)}")
         if page := journal.page_of(poll) or journal.record(poll, {entry.path: entry for entry in self._list(shard)}):
             rows = journal.read(page)
             changes = rows.filter(rows["is_change"]).drop_columns("is_change")
@@ -102,19 +129,16 @@ class _Reader(DataSourceStreamReader):
             yield from changes.append_column("seen_at", seen_at).to_batches()
 
     def _list(self, shard: int) -> Iterator[Entry]:
-        store = self._tree.open()
-        top = self._tree.entries(store, "", self._pattern)
-        pending = [entry for entry in top if crc32(entry.path.encode()) % self._shards == shard]
+        store, pending = self._tree.open(), [""]
         while pending:
-            entry = pending.pop()
-            if entry.kind == FOLDER:
-                pending += self._tree.entries(store, f"{entry.path}/", self._pattern)
-            else:
-                yield entry
+            listed = self._tree.entries(store, pending.pop(), self._pattern)
+            own = [entry for entry in listed if self._sharding.concerns(shard, entry)]
+            pending += (f"{entry.path}/" for entry in own if entry.kind == FOLDER)
+            yield from (entry for entry in own if entry.kind != FOLDER)
 
 
 class FolderChanges(DataSource):
-    """The format `folder_changes`, with the options `folder`, `journal`, `pattern` and `shards`."""
+    """The format `folder_changes`, with the options `folder`, `journal`, `pattern` and those of `Sharding`."""
 
     @classmethod
     def name(cls) -> str:
@@ -127,15 +151,19 @@ class FolderChanges(DataSource):
         return _Reader(self.options)
 
 
-def follow(spark: SparkSession, tree: FileTree, name_pattern: str, journal: str, shards: int = SHARDS) -> DataFrame:
+def follow(
+    spark: SparkSession, tree: FileTree, name_pattern: str, journal: str, sharding: Sharding = Sharding()
+) -> DataFrame:
     """A stream of the entries of `tree` as they change, each with its `content` and the time it was `seen_at`.
 
     An entry that has gone has a null `kind`. Order a file's states by `seen_at`, since it can be replaced by one with
     an earlier time of its own. The `journal` is a folder that all executors reach. It belongs to one streaming query,
-    which must keep its number of `shards` and run without speculative tasks.
+    which must keep its `sharding` and run without speculative tasks.
     """
+    if foreign := set(names_in(spark, journal, "*-of-*")).difference(map(sharding.journal_of, range(sharding.shards))):
+        raise ValueError(f"{journal} was begun with another sharding, as its folder {min(foreign)} shows")
     ship_for_streaming(spark)
     spark.dataSource.register(FolderChanges)
     places = {"folder": tree.location, "journal": FileTree.at(spark, journal).location}
-    reader = spark.readStream.format(FolderChanges.name()).options(**places, pattern=name_pattern, shards=shards)
+    reader = spark.readStream.format(FolderChanges.name()).options(**places, **asdict(sharding), pattern=name_pattern)
     return tree.read(reader.load())

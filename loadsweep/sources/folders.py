@@ -12,6 +12,7 @@ from loadsweep.frames import derive, summarize
 from loadsweep.functions.text import literal
 from loadsweep.sources import folder_changes
 from loadsweep.sources.file_tree import FileTree
+from loadsweep.sources.folder_changes import Sharding
 from loadsweep.sources.tables import Tables
 
 LOG_FILES = "test-*.log"
@@ -44,13 +45,13 @@ def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def follow_log_files(spark: SparkSession, folder: str, journal: str) -> DataFrame:
+def follow_log_files(spark: SparkSession, folder: str, journal: str, sharding: Sharding = Sharding()) -> DataFrame:
     """Worker logs as a stream of `log_files`, with each entry's `path` and `kind`; see `folder_changes.follow`.
 
     A state is dated when it is seen. A file that has gone, and a folder that is passed over, have no content.
     """
     tree = FileTree.at(spark, folder)
-    states = located(folder_changes.follow(spark, tree, LOG_FILES, journal), tree)
+    states = located(folder_changes.follow(spark, tree, LOG_FILES, journal, sharding), tree)
     return states.selectExpr("folder AS run_id", "file_name", "seen_at AS modified_at", "content", "path", "kind")
 
 

@@ -12,6 +12,7 @@ from loadsweep.operators import worker_files
 from loadsweep.session import materialize
 from loadsweep.sources import file_tree, folders
 from loadsweep.sources.filesystem import names_in
+from loadsweep.sources.folder_changes import Sharding
 from loadsweep.streaming.live_table import IncrementalTable
 
 logger = logging.getLogger(__name__)
@@ -31,13 +32,15 @@ class ResultsFolder(IncrementalTable):
     source = "log_files"
     scope = keys = worker_files.TEST_KEY
 
-    def __init__(self, analysis: Analysis, folder: str, results_dir: str) -> None:
+    def __init__(self, analysis: Analysis, folder: str, results_dir: str, sharding: Sharding = Sharding()) -> None:
         super().__init__(analysis, folder)
         self.results_dir = results_dir
+        self.sharding = sharding
 
     def feed(self) -> DataFrame:
         """The stream that this table follows."""
-        return folders.follow_log_files(self.spark, self.results_dir, f"{self.folder}/checkpoint/journal")
+        journal = f"{self.folder}/checkpoint/journal"
+        return folders.follow_log_files(self.spark, self.results_dir, journal, self.sharding)
 
     def catch_up(self, files_per_batch: int | None = None, end_of_feed: bool = False) -> DataFrame:
         """Take in all changes since the last poll as one delivery, and return the result."""

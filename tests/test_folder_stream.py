@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadsweep.sources.file_tree import FileTree
-from loadsweep.sources.folder_changes import FolderChanges
+from loadsweep.sources.folder_changes import FolderChanges, Sharding
 from loadsweep.sources.folders import follow_log_files, read_log_files
 from loadsweep.streaming.results_folder import ResultsFolder
 from tests.builders import analysis_of, summary
@@ -53,6 +53,33 @@ def test_polls_emit_each_change_once_and_replay_alike(spark, tmp_path):
     assert [n for n, page in enumerate(pages[:-1]) if len(pq.read_table(page)) > 1] == [0, 16, 32]
 
 
+@pytest.mark.parametrize(("depth", "busy_shards"), [(1, 1), (2, 1), (3, 4), (9, 4)])
+def test_a_deeper_level_spreads_one_large_folder_and_every_entry_comes_once(spark, tmp_path, depth, busy_shards):
+    results, runs = tmp_path / "results", [f"2025/march/run{number}" for number in range(40)]
+    for folder in (*runs, ".", "2025", "2025/_old"):
+        write_report(results / folder)
+    folder, journal = (FileTree.at(spark, str(place)).location for place in (results, tmp_path / "journal"))
+    options = {"folder": folder, "journal": journal, "pattern": "*.log", "shards": "4", "depth": str(depth)}
+    reader = FolderChanges(options).streamReader(None)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    shares = [[path for batch in reader.read(part) for path in batch["path"].to_pylist()] for part in parts]
+    files = [os.path.normpath(f"{folder}/test-1-producer-0.log") for folder in (*runs, ".", "2025")]
+    assert sorted(path for share in shares for path in share) == sorted([*files, "2025/_old"])
+    assert sum(len(share) > 3 for share in shares) == busy_shards
+
+
+def test_a_stream_resumes_only_with_its_own_sharding(spark, tmp_path):
+    def catch_up(sharding):
+        table = ResultsFolder(analysis_of(spark), str(tmp_path / "live"), str(tmp_path / "results"), sharding)
+        return tuples(table.catch_up(), "producer_files", "total_mb_per_sec")
+
+    for producer in range(6):
+        write_report(tmp_path / "results" / "run", 1.0, producer)
+    assert catch_up(Sharding(3, depth=2)) == [(6, 6)]
+    with pytest.raises(ValueError, match="another sharding"):
+        catch_up(Sharding(3))
+
+
 def test_a_running_query_gets_new_and_overwritten_files(spark, tmp_path):
     def contents_once_there_are(count):
         deadline = time.monotonic() + 90
