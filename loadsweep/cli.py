@@ -15,10 +15,12 @@ from loadsweep.analysis import HISTORY_ORIGINS, Analysis
 from loadsweep.jobs import archives, grid, local_runs, operations, sweeps
 from loadsweep.operators.bursts import GAP_SECONDS
 from loadsweep.operators.charts import ChartLayout
+from loadsweep.operators.completion import GRACE_SECONDS
 from loadsweep.operators.configurations import PARAMETERS
 from loadsweep.operators.worker_files import PICKS
 from loadsweep.queries import QUERIES
 from loadsweep.session import build_session
+from loadsweep.sources.folder_changes import Sharding
 from loadsweep.sources.folders import read_spec_files
 from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.output import Output
@@ -66,6 +68,9 @@ def watch(
     end_of_feed: bool = False,
     as_of: datetime | None = None,
     gap_seconds: int = GAP_SECONDS,
+    grace_seconds: int = GRACE_SECONDS,
+    shards: int = Sharding.shards,
+    shard_depth: int = Sharding.depth,
 ) -> None:
     """Keep a live table current, resuming where it last stopped.
 
@@ -75,9 +80,11 @@ def watch(
     if results_dir and LIVE_TABLES[live_table] is not LocalResults:
         raise ValueError("only local-results can follow a results folder")
     if results_dir:
-        table = ResultsFolder(analysis, f"{folder}-folder", results_dir)
+        table = ResultsFolder(analysis, f"{folder}-folder", results_dir, Sharding(shards, shard_depth))
     elif LIVE_TABLES[live_table] is ErrorBursts:
         table = ErrorBursts(analysis, folder, gap_seconds)
+    elif LIVE_TABLES[live_table] is OverdueTests:
+        table = OverdueTests(analysis, folder, grace_seconds)
     else:
         table = LIVE_TABLES[live_table](analysis, folder)
     table.catch_up(files_per_batch, end_of_feed).show(truncate=60)
@@ -165,6 +172,10 @@ _ARGUMENTS: dict[str, tuple[str, dict]] = {
     "pooled_by": ("--pooled-by", {"nargs": "+", "metavar": "COLUMN", "help": "columns of the test facts"}),
     "max_age_seconds": ("--max-age", {"type": float, "metavar": "SECONDS", "help": "oldest broker sample to take"}),
     "gap_seconds": ("--gap", {"type": int, "metavar": "SECONDS", "help": "longest pause within a burst of errors"}),
+    "grace_seconds": ("--grace", {"type": int, "metavar": "SECONDS", "help": "how long overdue-tests awaits records"}),
+    "grace_choices": ("--graces", {"nargs": "+", "type": int, "metavar": "SECONDS", "help": "waits to compare"}),
+    "shards": ("--shards", {"type": int, "help": "tasks that share each poll of --results"}),
+    "shard_depth": ("--shard-depth", {"type": int, "help": "level of --results whose entries are dealt out to them"}),
     "interval": ("--interval", {"type": float, "metavar": "SECONDS", "help": "keep running, and poll this often"}),
     "files_per_batch": ("--files-per-batch", {"type": int}),
     "end_of_feed": (

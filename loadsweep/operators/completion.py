@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, derive_once, summarize
@@ -10,8 +12,8 @@ from loadsweep.operators.job_results import closing_records, performance_tests,
 
 # How long the control loop waits for records after a test's last worker has stopped.
 GRACE_SECONDS = 30
+GRACE_CHOICES = (0, 10, GRACE_SECONDS, clock.MINUTE, 5 * clock.MINUTE, 15 * clock.MINUTE, clock.HOUR, clock.DAY)
 
-_DEADLINE = clock.plus_seconds("max(stopped_at)", GRACE_SECONDS)
 _ARRIVAL_ORDER = ["ingested_at", "log_stream", "line_no"]
 
 
@@ -39,7 +41,7 @@ def completed_tests(records: DataFrame) -> DataFrame:
 def timeliness(test_jobs: DataFrame, job_attempts: DataFrame, records: DataFrame, completed: DataFrame) -> DataFrame:
     """Every performance test as `ready` in time, `late`, or still `missing` records."""
     counts = summarize(records.distinct(), ["job_id"], summaries="count(*)")
-    deadlines = summarize(job_attempts, ["job_id"], deadline=_DEADLINE)
+    deadlines = summarize(job_attempts, ["job_id"], deadline=clock.plus_seconds("max(stopped_at)", GRACE_SECONDS))
     tests = performance_tests(test_jobs)
     for known in (counts, completed, deadlines):
         tests = tests.join(known, "job_id", "left")
@@ -53,16 +55,46 @@ def timeliness(test_jobs: DataFrame, job_attempts: DataFrame, records: DataFrame
     )
 
 
-def awaited_streams(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
-    """The tests whose workers have all stopped, with their `deadline` and the number of records `expected`.
+def finished_tests(test_jobs: DataFrame, job_attempts: DataFrame) -> DataFrame:
+    """The tests whose workers have all stopped: when the last `stopped_at`, and the number of records `expected`."""
+    ends = summarize(job_attempts, ["job_id"], is_over="count(stopped_at) = count(*)", stopped_at="max(stopped_at)")
+    tests = performance_tests(test_jobs).selectExpr("job_id", "execution_id", "num_producers AS expected")
+    return tests.join(ends.where("is_over").drop("is_over"), "job_id")
+
+
+def awaited_streams(test_jobs: DataFrame, job_attempts: DataFrame, grace_seconds: int = GRACE_SECONDS) -> DataFrame:
+    """The `finished_tests` with their `deadline`.
 
     There is a row per `log_stream` with the `producers` that write to it, or one with nulls if a test has none.
     """
-    ends = summarize(job_attempts, ["job_id"], deadline=_DEADLINE, is_over="count(stopped_at) = count(*)")
-    tests = performance_tests(test_jobs).selectExpr("job_id", "execution_id", "num_producers AS expected")
+    tests = derive(finished_tests(test_jobs, job_attempts), deadline=clock.plus_seconds("stopped_at", grace_seconds))
     attempts = producer_attempts(test_jobs, job_attempts)
-    streams = summarize(attempts, ["job_id", "log_stream"], producers="collect_list(idx)")
-    return tests.join(ends.where("is_over").drop("is_over"), "job_id").join(streams, "job_id", "left")
+    streams = summarize(attempts, ["job_id", "log_stream"], producers="sort_array(collect_list(idx))")
+    return tests.drop("stopped_at").join(streams, "job_id", "left")
+
+
+def grace_tradeoff(finished: DataFrame, records: DataFrame, choices: Sequence[int] = GRACE_CHOICES) -> DataFrame:
+    """For each choice of `grace_seconds`, how many `finished_tests` would lack records at their deadline.
+
+    Such an alarm is false if the records do come later. `mean_wait_sec` is how long a sweep would stand still after a
+    test, until its last record or else its deadline. `records` are `arrivals` with their test's `job_id`.
+    """
+    if not choices or min(choices) < 0:
+        raise ValueError("give at least one grace period, and none below 0")
+    awaiting = finished.where("expected > 0")
+    completed = completed_tests(records.join(awaiting.selectExpr("job_id", "expected AS num_producers"), "job_id"))
+    tried = awaiting.join(completed, "job_id", "left").selectExpr(
+        f"explode(array({', '.join(map(str, set(choices)))})) AS grace_seconds",
+        f"{clock.seconds_between('stopped_at', 'ready_at')} AS delay",
+    )
+    return summarize(
+        tried,
+        ["grace_seconds"],
+        tests="count(*)",
+        alarms="count_if(delay IS NULL OR delay > grace_seconds)",
+        false_alarms="count_if(delay > grace_seconds)",
+        mean_wait_sec="avg(greatest(least(delay, grace_seconds), 0))",
+    )
 
 
 def saturation_alerts(completed: DataFrame, test_jobs: DataFrame, conditions: DataFrame) -> DataFrame:

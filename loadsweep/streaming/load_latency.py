@@ -38,7 +38,12 @@ class LoadAndLatency(StatefulStream):
         super().__init__(analysis, folder)
         self.closed = AppendTable(self.spark, f"{folder}/closed", ["window_start", "cluster_name"])
         self.late = AppendTable(self.spark, f"{folder}/late", ["ts"])
-        self.dropped_rows = 0
+        self.dropped = AppendTable(self.spark, f"{folder}/dropped", ["batch_no"])
+
+    @property
+    def dropped_rows(self) -> int:
+        """How many lines and parts of windows Spark has dropped, in all runs so far."""
+        return self.dropped.read().selectExpr("sum(dropped_rows)").first()[0] if self.dropped.exists else 0
 
     def read(self) -> DataFrame:
         """The windows that have closed."""
@@ -110,12 +115,19 @@ class LoadAndLatency(StatefulStream):
         return load_latency.per_cluster(named.select("key.*", "value.*"), self.analysis.tables["stacks"])
 
     def _attend(self, query: StreamingQuery) -> None:
-        """Wait for the query to end. Spark remembers only its latest batches, so their drops are counted as it runs."""
-        counted, is_over = -1, False
+        """Wait for the query to end. Spark remembers only its latest batches, so their drops are stored as it runs."""
+        is_over = False
         while not is_over:
-            is_over = query.awaitTermination(5)
-            for progress in query.recentProgress:
-                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-                if dropped and progress.batchId > counted:
-                    counted, self.dropped_rows = progress.batchId, self.dropped_rows + dropped
-                    logger.warning("a feed is out of order: dropped %d lines and parts of closed windows", dropped)
+            try:
+                is_over = query.awaitTermination(5)
+            finally:
+                self._store_drops(query)
+
+    def _store_drops(self, query: StreamingQuery) -> None:
+        for progress in query.recentProgress:
+            label = f"batch{progress.batchId}-{progress.id}"
+            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and label not in self.dropped.labels:
+                counts = [f"{progress.batchId}L AS batch_no", f"{dropped}L AS dropped_rows"]
+                self.dropped.append(label, self.spark.range(1, numPartitions=1).selectExpr(*counts))
+                logger.warning("a feed is out of order: dropped %d lines and parts of closed windows", dropped)

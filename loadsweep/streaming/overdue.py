@@ -3,19 +3,24 @@
 A test is *enrolled* once all its workers have stopped. From then on it has a few values and an event-time timer in
 Spark's state store, whether or not it ever logs a line. The timer fires when the log feed passes the deadline, raises
 the alarm if records are missing, and clears the state. So state is held only for tests whose deadline is still ahead.
+
+A worker may be retried or listed late. Its test is then enrolled again under a higher *revision*, which replaces the
+state and moves the timer. While such a worker runs, the test's revision expects no records, and so raises nothing.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from loadsweep.analysis import Analysis
-from loadsweep.frames import derive
+from loadsweep.frames import derive, summarize
 from loadsweep.operators import completion, job_results
 from loadsweep.session import materialize
 from loadsweep.shipping import ship_for_streaming
@@ -34,57 +39,81 @@ _RECORDS = "log_stream string, line_no bigint, ingested_at timestamp"
 _SHORTFALLS = "job_id bigint, execution_id bigint, deadline bigint, expected int, found bigint, reported array<int>"
 
 
+@dataclass
+class _Test:
+    """One revision of a test: the distinct records in time, up to as many as are expected, and who sent them."""
+
+    SCHEMA: ClassVar[str] = """revision int, execution_id bigint, deadline bigint, expected int, enrolled boolean,
+        records array<string>, reported array<int>, timer bigint"""
+
+    revision: int
+    execution_id: int | None
+    deadline: int
+    expected: int
+    enrolled: bool = False
+    records: Sequence[str] = ()
+    reported: Sequence[int] = ()
+    timer: int | None = None
+
+    def take(self, row: Row) -> None:
+        self.enrolled |= row.enrols
+        record = f"{row.line_no} {row.log_stream}"
+        if row.line_no is not None and len(self.records) < self.expected and record not in self.records:
+            self.records, self.reported = [*self.records, record], sorted({*self.reported, *row.producers})
+
+
 class _Deadlines(StatefulProcessor):
-    """Per test, the distinct records that came in time, up to as many as are expected, and who sent them."""
+    """Keeps each test's latest revision, with a single timer."""
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._test = handle.getValueState(
-            "test",
-            "execution_id bigint, deadline bigint, expected int, enrolled boolean, records array<string>, "
-            "reported array<int>",
-        )
+        self._test = handle.getValueState("test", _Test.SCHEMA)
 
     def handleInputRows(self, key: tuple[int], rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        known = self._test.get()
-        was_enrolled, records, reported = (known[3], set(known[4]), set(known[5])) if known else (False, set(), set())
-        enrolled = was_enrolled
+        test = self._known()
+        old_timer = test and test.timer
         for row in rows:
-            enrolled |= row.enrols
-            if row.line_no is not None and len(records) < row.expected:
-                records.add(f"{row.line_no} {row.log_stream}")
-                reported.update(row.producers)
-        self._test.update((row.execution_id, row.deadline, row.expected, enrolled, sorted(records), sorted(reported)))
-        if enrolled and not was_enrolled:
-            self._handle.registerTimer(row.deadline + 1)
-        elif not known:
-            # A record can be one batch ahead of its test's enrolment, or behind its timer. This clears up the latter.
-            self._handle.registerTimer(max(row.deadline, timerValues.getCurrentWatermarkInMs()) + 1)
+            if not test or row.revision > test.revision:
+                test = _Test(row.revision, row.execution_id, row.deadline, row.expected)
+            if row.revision == test.revision:
+                test.take(row)
+        # A record can be one batch ahead of its enrolment, or behind its timer. It is kept until the feed moves on.
+        test.timer = max(test.deadline, 0 if test.enrolled else timerValues.getCurrentWatermarkInMs()) + 1
+        self._test.update(astuple(test))
+        if test.timer != old_timer:
+            self._handle.registerTimer(test.timer)
+            if old_timer:
+                self._handle.deleteTimer(old_timer)
         return iter(())
 
     def handleExpiredTimer(
         self, key: tuple[int], timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        if known := self._test.get():
-            execution_id, deadline, expected, enrolled, records, reported = known
-            self._test.clear()
-            if enrolled and len(records) < expected:
-                facts = {"execution_id": execution_id, "deadline": deadline, "expected": expected}
-                yield Row(job_id=key[0], **facts, found=len(records), reported=list(reported))
+        test = self._known()
+        self._test.clear()
+        if test and test.enrolled and len(test.records) < test.expected:
+            facts = {"execution_id": test.execution_id, "deadline": test.deadline, "expected": test.expected}
+            yield Row(job_id=key[0], **facts, found=len(test.records), reported=list(test.reported))
+
+    def _known(self) -> _Test | None:
+        return _Test(*known) if (known := self._test.get()) else None
 
 
 class OverdueTests(StatefulStream):
     """Appends one alarm to `alarms` as soon as any log line arrives after the deadline of a test that lacks records.
 
-    The log feed must come in order of arrival. An alarm is never changed or withdrawn, whatever comes later. All
-    closing records are kept in `records`, so a test may be listed after its records have gone by. Its deadline is
-    fixed when it is enrolled.
+    The log feed must come in order of arrival. An alarm is never changed, repeated or withdrawn, whatever comes later.
+    All closing records are kept in `records`, so a test may be listed after its records have gone by. Its deadline is
+    `grace_seconds` after the last stop of its workers, as they are listed when the stream starts.
     """
 
     listed_in = ("test_jobs", "job_attempts")
 
-    def __init__(self, analysis: Analysis, folder: str) -> None:
+    def __init__(self, analysis: Analysis, folder: str, grace_seconds: int = completion.GRACE_SECONDS) -> None:
+        if grace_seconds < 0:
+            raise ValueError("grace_seconds must not be negative")
         super().__init__(analysis, folder)
+        self.grace_seconds = grace_seconds
         self.enrolled = AppendTable(self.spark, f"{folder}/enrolled", ["deadline"])
         self.records = AppendTable(self.spark, f"{folder}/records", ["log_stream"])
         self.alarms = AppendTable(self.spark, f"{folder}/alarms", ["job_id"])
@@ -98,19 +127,17 @@ class OverdueTests(StatefulStream):
         return self.read()
 
     def enrol(self) -> None:
-        """Hand the stream the tests that have finished since the last call, with the records that they have by now."""
-        version = self.analysis.tables.version(self.listed_in)
-        if version and self.enrolled.labels and self.enrolled.labels[-1].endswith(version_label(version)):
+        """Hand the stream the tests that have finished or changed since the last call, with their records so far."""
+        files = self.analysis.tables.version(self.listed_in)
+        version = version_label(f"{files} {self.grace_seconds}")
+        if files and self.enrolled.labels and self.enrolled.labels[-1].endswith(version):
             return
         self.analysis = self.analysis.reopened()
-        awaited = completion.awaited_streams(*(self.analysis.tables[name] for name in self.listed_in))
-        tests, records = derive(awaited, deadline="unix_micros(deadline)"), self._no_rows(_RECORDS)
-        if self.enrolled.exists:
-            tests = materialize(tests.join(self.enrolled.read(), "job_id", "left_anti"))
+        tests, records = derive(self._revised_tests(), revision=str(self.enrolled.steps)), self._no_rows(_RECORDS)
         if self.records.exists:
             records = self.records.read(matching(tests.select("log_stream")))
         arrived = tests.join(records, "log_stream").where(_IN_TIME).drop("ingested_at")
-        label = f"enrolment{self.enrolled.steps}{version_label(version or '')}"
+        label = f"enrolment{self.enrolled.steps}{version}"
         self.enrolled.append(label, tests.unionByName(arrived, allowMissingColumns=True))
 
     def stream(self, files_per_batch: int | None) -> DataFrame:
@@ -131,10 +158,27 @@ class OverdueTests(StatefulStream):
         alarms, records = batch.selectExpr("count(job_id)", "count(line_no)").first()
         if records:
             self.records.append(label, batch.where("job_id IS NULL").select("log_stream", "line_no", "ingested_at"))
+        shortfalls = batch.where("job_id IS NOT NULL")
+        if alarms and self.alarms.exists:
+            raised = self.alarms.read(matching(shortfalls.select("job_id")))
+            shortfalls = materialize(shortfalls.join(raised, "job_id", "left_anti"))
+            alarms = shortfalls.count()
         if alarms:
-            self.alarms.append(label, self._as_alarms(batch.where("job_id IS NOT NULL")))
+            self.alarms.append(label, self._as_alarms(shortfalls))
             logger.warning("%d tests are overdue", alarms)
 
+    def _revised_tests(self) -> DataFrame:
+        """The awaited streams of the tests whose `terms` are not those last enrolled, and a row per reopened test."""
+        listing = (self.analysis.tables[name] for name in self.listed_in)
+        awaited = derive(completion.awaited_streams(*listing, self.grace_seconds), deadline="unix_micros(deadline)")
+        tests = derive(awaited, terms="bit_xor(xxhash64(*)) OVER (PARTITION BY job_id)")
+        if not self.enrolled.exists:
+            return tests
+        latest = summarize(self.enrolled.read(), ["job_id"], terms="max_by(terms, revision)").where("terms IS NOT NULL")
+        reopened = latest.join(tests, "job_id", "left_anti").selectExpr("job_id", "0L AS deadline", "0 AS expected")
+        changed = tests.join(latest, ["job_id", "terms"], "left_anti")
+        return materialize(changed.unionByName(reopened, allowMissingColumns=True))
+
     def _open_streams(self) -> DataFrame:
         """The producers' streams of the enrolled tests whose timer may not have fired yet."""
         streams = self.enrolled.read().where("line_no IS NULL").drop("line_no")

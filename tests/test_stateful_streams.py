@@ -3,6 +3,7 @@
 import os
 import subprocess
 import sys
+from functools import partial
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -11,9 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from loadsweep.analysis import Analysis
+from loadsweep.sources.schemas import TABLE_SCHEMAS
 from loadsweep.streaming.load_latency import LoadAndLatency
 from loadsweep.streaming.overdue import OverdueTests
-from tests.builders import STACK, add_rows, at, attempt, closing_record, full_report, job, line, sample
+from tests.builders import STACK, add_rows, arrow, at, attempt, closing_record, full_report, job, line, sample
 from tests.support import assert_matches_sql, stop_after, tuples
 
 
@@ -95,6 +97,39 @@ def test_a_test_may_be_listed_after_its_records_also_during_a_crash(spark, tmp_p
     assert tuples(opened(OverdueTests, spark, tmp_path).catch_up(), *columns) == [(2, 1, [1]), (3, 0, [0])]
 
 
+def test_a_retry_or_a_worker_listed_late_moves_the_deadline_but_repeats_no_alarm(spark, tmp_path):
+    def alarms_after(**rows):
+        add_rows(tmp_path, **rows)
+        return tuples(opened(OverdueTests, spark, tmp_path).catch_up(), "job_id", "deadline", "missing_producers")
+
+    def retry(job_id, stopped_at):
+        return attempt(job_id, attempt=1, log_stream=f"retry{job_id}", stopped_at=stopped_at)
+
+    jobs = [job(1), job(2, num_producers=2), job(3), job(4), job(5)]
+    attempts = [*map(attempt, (1, 2, 3, 4)), attempt(5, stopped_at=at(0))]
+    first = [(5, at(30), [0])]
+    assert alarms_after(test_jobs=jobs, job_attempts=attempts, log_lines=[record("s2-0", 61)]) == first
+
+    add_rows(tmp_path, job_attempts=[retry(4, None)])
+    later = [retry(1, at(200)), attempt(2, 1, stopped_at=at(200)), retry(3, at(200)), retry(5, at(200))]
+    assert alarms_after(job_attempts=later, log_lines=[record("s1-0", 100), tick(150)]) == first
+
+    stopped = arrow(TABLE_SCHEMAS["job_attempts"], [retry(4, at(300))])
+    pq.write_table(stopped, tmp_path / "job_attempts.parquet" / "1.parquet")
+    assert alarms_after(log_lines=[tick(400)]) == [(2, at(230), [1]), (3, at(230), [0]), (4, at(330), [0]), *first]
+    state = spark.read.format("statestore").option("stateVarName", "test").load(str(tmp_path / "live" / "checkpoint"))
+    assert state.isEmpty()
+
+
+def test_another_grace_period_takes_effect_also_during_a_crash(spark, tmp_path):
+    add_rows(tmp_path, test_jobs=[job(1), job(2)], job_attempts=[attempt(1), attempt(2)], log_lines=[tick(70)])
+    assert opened(OverdueTests, spark, tmp_path).catch_up().isEmpty()
+    add_rows(tmp_path, log_lines=[record("s1-0", 160), record("s2-0", 161)])
+    crash(opened(OverdueTests, spark, tmp_path), stored=False)
+    patient = opened(partial(OverdueTests, grace_seconds=100), spark, tmp_path)
+    assert tuples(patient.catch_up(), "job_id", "deadline") == [(2, at(160))]
+
+
 def test_streams_start_where_only_the_application_can_import_the_library(spark, tmp_path):
     add_rows(tmp_path, test_jobs=[job(1)], job_attempts=[attempt(1)], log_lines=[tick(500)])
     (tmp_path / "results").mkdir()
@@ -139,7 +174,7 @@ def test_windows_close_by_the_slower_feed_and_late_and_dropped_rows_are_counted(
 
     out_of_order = sample(4, 1, 10)
     table, windows = after(True, broker_metrics=[out_of_order, sample(9, 4000, 1, "CpuIdle")], log_lines=[tick(5002)])
-    assert table.dropped_rows == 2
+    assert table.dropped_rows == opened(LoadAndLatency, spark, tmp_path).dropped_rows == 2
     rest = [(at(start), 3, 17, 100, 2, 90) for start in (-120, -60, 0)] + [(at(60), 1, 4, 0, None, None)]
     ahead = [(at(a_year + start), 1, 7, 0, None, None) for start in range(-240, 60, 60)]
     assert tuples(windows, "*") == first_two + rest + ahead
