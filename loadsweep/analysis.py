@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadsweep.operators import (
     broker_state,
     brokers,
+    completion,
     configurations,
     control_loop,
     depletion,
@@ -167,6 +169,13 @@ class Analysis:
         """Plan, cluster and results of every finished test."""
         return facts.load_test_facts(self.measured_tests, self.specs_with_clusters)
 
+    def grace_tradeoff(self, choices: Sequence[int] = completion.GRACE_CHOICES) -> DataFrame:
+        """The alarms and the waiting that each of some grace periods would have meant for the finished tests."""
+        jobs, attempts = self.tables["test_jobs"], self.tables["job_attempts"]
+        streams = job_results.producer_streams(jobs, attempts)
+        records = completion.arrivals(self.producer_lines).join(streams, "log_stream")
+        return completion.grace_tradeoff(completion.finished_tests(jobs, attempts), records, choices)
+
     @cached_property
     def latency_histograms(self) -> DataFrame:
         """How many records of each producer had each latency."""

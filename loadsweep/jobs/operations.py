@@ -27,13 +27,16 @@ def store_lines(tables: Tables, path: str) -> LogArchive:
 def archive_logs(tables: Tables, output_dir: str, gap_seconds: int = bursts.GAP_SECONDS) -> None:
     """Preserve all distinct log lines by day in reading order, with lists of their streams, topics and error bursts.
 
-    Other jobs take the folder `lines` as their --archive.
+    Other jobs take the folder `lines` as their --archive. Where workers are listed, each job's bursts are also
+    joined into incidents.
     """
     output = Output(output_dir)
     lines = store_lines(tables, output.path("lines")).read()
     output.table("stream_index", log_store.stream_index(lines))
     output.table("topics", log_store.used_topics(lines))
-    output.table("error_bursts", bursts.error_bursts(lines, gap_seconds))
+    found = output.table("error_bursts", bursts.error_bursts(lines, gap_seconds))
+    if "job_attempts" in tables:
+        output.table("error_incidents", bursts.incidents(found, tables["job_attempts"], gap_seconds))
 
 
 def bundle_logs(

@@ -13,6 +13,7 @@ from loadsweep.operators import (
     bottlenecks,
     broker_state,
     charts,
+    completion,
     configurations,
     control_loop,
     depletion,
@@ -105,10 +106,11 @@ def report_sweeps(
     output.set_aside("chart_duplicate_points", charts.duplicate_points(configs, layout), by=None)
 
 
-def track_sweeps(tables: Tables, output_dir: str) -> None:
+def track_sweeps(tables: Tables, output_dir: str, grace_choices: Sequence[int] = completion.GRACE_CHOICES) -> None:
     """Write each test's result and decision, each sweep's progress and cost, where it must restart, and what failed.
 
-    Tests whose logs have not all arrived are incomplete; a later run fills them in.
+    Tests whose logs have not all arrived are incomplete; a later run fills them in. `grace_periods` shows how long
+    it pays to wait for them.
     """
     analysis, output = Analysis(tables), Output(output_dir)
     _check_specs(analysis, output)
@@ -124,6 +126,7 @@ def track_sweeps(tables: Tables, output_dir: str) -> None:
     output.set_aside("failed_tests", failures.report(*inputs), by="role")
     usage = resource_usage.sweep_usage(tables["executions"], tables["test_jobs"], tables["job_attempts"])
     output.table("resource_usage", usage)
+    output.table("grace_periods", analysis.grace_tradeoff(grace_choices))
 
 
 def track_depletions(tables: Tables, output_dir: str) -> None:

@@ -62,3 +62,27 @@ def merge_slices(slices: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame
 def error_bursts(log_lines: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """All bursts of a whole log at once. Repeated lines count once."""
     return merge_slices(error_slices(log_lines, gap_seconds), gap_seconds)
+
+
+def incidents(bursts: DataFrame, job_attempts: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """The bursts of each job's workers, joined wherever they overlap or are at most `gap_seconds` apart.
+
+    `stream_share` is the share of the job's streams, retries included, that took part. Near 1 it points to the
+    cluster, and near 0 to the worker behind `first_stream`. Bursts of streams that no job lists are left out.
+    """
+    listed = job_attempts.where("log_stream IS NOT NULL").select("job_id", "log_stream").distinct()
+    streams = derive(listed, job_streams="count(*) OVER (PARTITION BY job_id)")
+    # Each burst keeps its session open for as long as it lasts, and a gap more.
+    seconds = F.expr(f"{clock.micros_between('start_ts', 'end_ts')} * 0.000001BD + {gap_seconds}")
+    joined = derive(bursts.join(streams, "log_stream"), opening="struct(start_ts, log_stream, first_message)")
+    return summarize(
+        joined,
+        ["job_id", F.session_window("start_ts", F.make_interval(secs=seconds))],
+        start_ts="min(start_ts)",
+        end_ts="max(end_ts)",
+        streams="count(DISTINCT log_stream)",
+        stream_share="count(DISTINCT log_stream) / max(job_streams)",
+        line_count="sum(line_count)",
+        first_stream="min(opening).log_stream",
+        first_message="min(opening).first_message",
+    ).drop("session_window")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loadsweep.analysis import Analysis
-from loadsweep.operators import control_loop, depletion, failures, job_results, resource_usage
+from loadsweep.operators import bursts, control_loop, depletion, failures, job_results, resource_usage
 from loadsweep.queries.snapshot import snapshot
 from loadsweep.sources.tables import Tables
 
@@ -53,6 +53,23 @@ def failed_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.report(tables["test_jobs"], tables["job_attempts"], tables["executions"], tables["log_lines"])
 
 
+def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job's error bursts joined across its workers, with the share of them that an incident reached.
+
+    `jobs.operations.archive_logs` writes this table.
+    """
+    tables = Tables(spark, data_dir)
+    return bursts.incidents(bursts.error_bursts(tables["log_lines"]), tables["job_attempts"])
+
+
+def grace_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarms, false alarms and waiting that each of several grace periods for closing records would have meant.
+
+    `jobs.sweeps.track_sweeps` writes this table.
+    """
+    return Analysis.of(spark, data_dir).grace_tradeoff()
+
+
 def sweep_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each sweep cost: time spent testing, burning credits and idle, CPU hours, and its peak fleet.
 

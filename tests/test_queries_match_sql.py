@@ -30,6 +30,8 @@ PARSING = [
     "stream_overdue_tests",
     "stream_load_and_latency",
     "stream_error_bursts",
+    "error_incidents",
+    "grace_period_tradeoff",
     "topic_cleanup",
     "worker_summary_records",
     "producer_file_metrics",
