@@ -3,12 +3,15 @@
 A text is cut into short phrases, each phrase is named by a hash, and the sequence of names is parsed again until one
 name is left. Whether a phrase starts somewhere depends only on the five runs of symbols before and the one after.
 So wherever a passage stands, it is cut and named alike on every level, apart from a few phrases at its two ends.
+For the same reason, a text of any length can be parsed piece by piece, with a few runs carried along on each level.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -18,25 +21,22 @@ from loadsweep.llm.arrays import offsets_of, run_starts
 # Four tosses leave six colours of 64-bit symbols. Peaks then lie at most ten apart, and a text's ends add one each.
 COIN_TOSSES = 4
 MAX_PHRASE_RUNS = 12
+PIECE_CHARS = 512 * 1024
 
 _BASE = 0x9E3779B97F4A7C15
 _CODE_POINT_BITS = 21
 _PHRASES_AT_ONCE = 1 << 14
 
 
-class Level(NamedTuple):
-    """The phrases of one level: each one's name, the number of its text, and its span in the batch's code points."""
+class Phrases(NamedTuple):
+    """Some phrases of one `level`, from 1: each one's name, the number of its text, and its span in that text."""
 
+    level: int
     names: np.ndarray
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> Level:
-        """The phrases that a mask chooses."""
-        places = np.flatnonzero(chosen)
-        return Level(*(column[places] for column in self))
-
 
 def toss_coins(symbols: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Recolour symbols that differ from their neighbours with far fewer colours, so that they still do.
@@ -66,13 +66,13 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(np.full(_PHRASES_AT_ONCE * MAX_PHRASE_RUNS, base, np.uint64))
 
 
-def _names(symbols: np.ndarray, run_edges: np.ndarray, phrase_edges: np.ndarray) -> np.ndarray:
+def _names(symbols: np.ndarray, repeats: np.ndarray, phrase_edges: np.ndarray) -> np.ndarray:
     """Each phrase as a polynomial of its symbols and their run lengths, scrambled by the finaliser of SplitMix64."""
     names = np.empty(len(phrase_edges) - 1, np.uint64)
     for first in range(0, len(names), _PHRASES_AT_ONCE):
         edges = phrase_edges[first : first + _PHRASES_AT_ONCE + 1]
         start, stop = edges[0], edges[-1]
-        terms = (np.diff(run_edges[start : stop + 1]).view(np.uint64) << _CODE_POINT_BITS) + symbols[start:stop]
+        terms = (repeats[start:stop].view(np.uint64) << _CODE_POINT_BITS) + symbols[start:stop]
         sums = np.cumsum(terms * _powers(_BASE)[: stop - start])[edges[1:] - start - 1]
         to_own_start = _powers(pow(_BASE, -1, 1 << 64))[edges[:-1] - start]
         names[first : first + _PHRASES_AT_ONCE] = np.diff(sums, prepend=np.uint64(0)) * to_own_start
@@ -81,35 +81,66 @@ def _names(symbols: np.ndarray, run_edges: np.ndarray, phrase_edges: np.ndarray)
     return names ^ (names >> 31)
 
 
-def _shorten(symbols: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One step of parsing: the phrases' names, and their edges among the symbols. A run counts as one symbol."""
-    starts_run = run_starts(symbols)
-    starts_run[text_starts] = True
-    run_edges = np.flatnonzero(np.append(starts_run, True))
-    runs = symbols[run_edges[:-1]]
-    phrase_edges = np.append(_phrase_starts(runs, np.searchsorted(run_edges, text_starts)), len(runs))
-    return _names(runs, run_edges, phrase_edges), run_edges[phrase_edges]
-
+class _Step:
+    """One step of parsing, fed a piece at a time. A run counts as one symbol.
 
-def parse(texts: Sequence[str]) -> Iterator[Level]:
-    """The levels from the bottom up, each at most half as long as the last. A text ends with its single root phrase.
+    Symbols come with their `edges`, and texts begin at `borders`, both in code points from the start of the batch.
+    The last phrase of a piece may go on in the next, so its runs are held back with those that decide where it starts.
+    """
 
-    An empty text has no phrases. A text's phrases do not depend on the others in the batch.
+    def __init__(self, borders: np.ndarray) -> None:
+        self._borders = borders
+        self._held: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
+        self._named_runs = 0
+
+    def shorten(self, symbols: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The names and edges of the phrases that are complete by now, and which of them have several symbols."""
+        runs, repeats, edges = self._runs(symbols, edges)
+        cuts = _phrase_starts(runs, self._text_starts(edges))
+        cuts = cuts[np.searchsorted(cuts, self._named_runs) :]
+        if edges[-1] == self._borders[-1]:
+            cuts = np.append(cuts, len(runs))
+        first_held = max(cuts[-1] - COIN_TOSSES - 1, 0)
+        self._held = tuple(column[first_held : len(runs)].copy() for column in (runs, repeats, edges))
+        self._named_runs = cuts[-1] - first_held
+        return _names(runs, repeats, cuts), edges[cuts], np.diff(cuts) + repeats[cuts[:-1]] > 2
+
+    def _text_starts(self, edges: np.ndarray) -> np.ndarray:
+        within = self._borders[(self._borders > edges[0]) & (self._borders < edges[-1])]
+        return np.append(0, np.searchsorted(edges, within))
+
+    def _runs(self, symbols: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The symbol, the repeats and the edges of each run, beginning with those that were held back."""
+        surplus = np.zeros(0, np.int64)
+        if self._held:
+            runs, repeats, starts = self._held
+            symbols, edges, surplus = np.append(runs, symbols), np.append(starts, edges), repeats - 1
+        starts_run = run_starts(symbols)
+        starts_run[self._text_starts(edges)] = True
+        places = np.flatnonzero(np.append(starts_run, True))
+        repeats = np.diff(places)
+        repeats[: len(surplus)] += surplus
+        return symbols[places[:-1]], repeats, edges[places]
+
+
+def parse(texts: Sequence[str], piece_chars: int = PIECE_CHARS) -> Iterator[Phrases]:
+    """All phrases, those of each level in order. A level has at most half as many as the last, down to a single root.
+
+    An empty text has no phrases. A text's phrases depend neither on the others in the batch nor on `piece_chars`,
+    which bounds the memory that parsing needs beside the texts.
     """
-    code_points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    if not len(code_points):
-        return
-    offsets = offsets_of([len(text) for text in texts])
-    names, edges = _shorten(code_points, np.unique(offsets)[:-1])
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(np.searchsorted(edges, offsets)))
-    level = Level(names, owners, edges[:-1], edges[1:])
-    while True:
-        yield level
-        starts_text = run_starts(level.texts)
-        is_root = starts_text & np.roll(starts_text, -1)
-        if is_root.all():
-            return
-        if is_root.any():
-            level, starts_text = level.where(~is_root), starts_text[~is_root]
-        names, edges = _shorten(level.names, np.flatnonzero(starts_text))
-        level = Level(names, level.texts[edges[:-1]], level.starts[edges[:-1]], level.ends[edges[1:] - 1])
+    batch, borders = "".join(texts), offsets_of([len(text) for text in texts])
+    steps = defaultdict(partial(_Step, borders))
+    for start in range(0, len(batch), piece_chars):
+        names = np.frombuffer(batch[start : start + piece_chars].encode("utf-32-le"), np.uint32)
+        edges = np.arange(start, start + len(names) + 1)
+        for level in count(1):
+            names, edges, is_new = steps[level].shorten(names, edges)
+            # A root stays in the sequence while longer texts are parsed on. It is then a phrase of one symbol.
+            new = slice(None) if level == 1 or is_new.all() else is_new
+            starts, ends = edges[:-1][new], edges[1:][new]
+            owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, borders)))
+            origins = borders[owners]
+            yield Phrases(level, names[new], owners, starts - origins, ends - origins)
+            if not len(names) or (not len(starts) and level == len(steps)):
+                break

@@ -12,16 +12,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.llm.arrays import offsets_of, ranges, run_starts
+from loadsweep.llm.arrays import ranges, run_starts
 from loadsweep.llm.consistent_parsing import parse
 from loadsweep.llm.tasks import map_texts, prepare_workers, readable, text_slices
 
 FINGERPRINT = "struct<root: bigint, sketch: array<int>>"
 
 _BATCH_BYTES = 512 * 1024
+_PENDING_ENTRIES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class Fingerprinter:
         """Add each text's `FINGERPRINT`. Equal texts get equal ones, wherever and however often they occur.
 
         Null counts as the empty text, whose root is 0 and whose sketch is empty. Any other text has at least its
-        root in the sketch. A very long text is parsed whole and needs about 35 bytes per character in its task.
+        root in the sketch. A very long text is parsed whole, in pieces that need some 50 MB beside the text itself.
         No rows give none, other columns pass through, and one that is named like the output is replaced.
         """
         prints = map_texts(docs.sparkSession, self._of_texts, text_col, FINGERPRINT, _BATCH_BYTES)
@@ -72,36 +74,39 @@ class Fingerprinter:
         return texts.mapInArrow(self._phrases, f"doc_id {id_type}, level int, start long, end long, signature long")
 
     def _of_texts(self, texts: pa.Array) -> pa.Array:
-        roots, entries = np.zeros(len(texts), np.uint64), []
-
-        def enter(owners: np.ndarray, names: np.ndarray) -> None:
-            entries.append(owners.astype(np.uint64) << 32 | names >> 33)
+        """An *entry* holds the number of a text in its upper half, and 31 bits of a name in its lower."""
+        lengths, roots = pc.utf8_length(texts).to_numpy(), np.zeros(len(texts), np.uint64)
+        firsts = np.arange(len(texts) + 1, dtype=np.uint64) << 32
+        entries = [np.zeros(0, np.uint64)]
+        for _, names, owners, starts, ends in parse(texts.to_pylist()):
+            sizes = ends - starts
+            is_root = sizes == lengths[owners]
+            roots[owners[is_root]] = names[is_root]
+            counted = np.flatnonzero(is_root | (sizes >= self.min_chars))
+            entries.append(firsts[owners[counted]] | names[counted] >> 33)
+            if sum(map(len, entries)) > _PENDING_ENTRIES:
+                entries = [self._smallest(entries, firsts)]
+        kept = self._smallest(entries, firsts)
+        sketches = pa.ListArray.from_arrays(np.searchsorted(kept, firsts), kept.astype(np.int32))
+        return pa.StructArray.from_arrays([roots.view(np.int64), sketches], ["root", "sketch"])
 
-        for level in parse(texts.to_pylist()):
-            leading = level.where(run_starts(level.texts))
-            roots[leading.texts] = leading.names
-            long_enough = np.flatnonzero(level.ends - level.starts >= self.min_chars)
-            enter(level.texts[long_enough], level.names[long_enough])
-        enter(np.flatnonzero(roots), roots[roots != 0])
+    def _smallest(self, entries: list[np.ndarray], firsts: np.ndarray) -> np.ndarray:
+        """The `sketch_size` smallest distinct entries of each text, in order."""
         ordered = np.sort(np.concatenate(entries))
         ordered = ordered[run_starts(ordered)]
-        edges = np.searchsorted(ordered, np.arange(len(texts) + 1, dtype=np.uint64) << 32)
-        sizes = np.minimum(np.diff(edges), self.sketch_size)
-        sketches = pa.ListArray.from_arrays(offsets_of(sizes), ordered[ranges(edges[:-1], sizes)].astype(np.int32))
-        return pa.StructArray.from_arrays([roots.view(np.int64), sketches], ["root", "sketch"])
+        edges = np.searchsorted(ordered, firsts)
+        return ordered[ranges(edges[:-1], np.minimum(np.diff(edges), self.sketch_size))]
 
     def _phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], _BATCH_BYTES)):
-            texts = docs["text"].to_pylist()
-            offsets = offsets_of([len(text) for text in texts])
-            for height, level in enumerate(parse(texts), 1):
-                names, owners, starts, ends = level.where(level.ends - level.starts >= self.min_chars)
+            for level, names, owners, starts, ends in parse(docs["text"].to_pylist()):
+                counted = np.flatnonzero(ends - starts >= self.min_chars)
                 yield pa.record_batch(
                     {
-                        "doc_id": docs["doc_id"].take(owners),
-                        "level": np.full(len(names), height, np.int32),
-                        "start": starts - offsets[owners],
-                        "end": ends - offsets[owners],
-                        "signature": names.view(np.int64),
+                        "doc_id": docs["doc_id"].take(owners[counted]),
+                        "level": np.full(len(counted), level, np.int32),
+                        "start": starts[counted],
+                        "end": ends[counted],
+                        "signature": names[counted].view(np.int64),
                     }
                 )
