@@ -4,10 +4,11 @@ Every term is owned by one of a few stages. The items to search for travel throu
 carry sparse accumulators: the documents that they have met so far, with their partial scores. At each stage a cogroup
 brings a bundle together with the postings of the terms that the stage owns, and their contributions are added.
 
-Stages own terms from the rarest to the most frequent. Accumulators therefore stay small while they are shuffled, and
-fill up only in the last stage, which passes on nothing but each item's leaders. A stage works segment by segment of
-the index, so a task's share is bounded however frequent a term is. Scores are integers, and nothing is pruned: the
-result is exact and does not depend on how the work is divided.
+Stages own terms from the rarest to the most frequent. Their borders follow from what the items ask for, so that all
+accumulators that are shuffled have at most a third as many entries as the postings that the bundles meet. They fill
+up only in the last stage, which passes on nothing but each item's leaders. A stage works segment by segment of the
+index, so a task's share is bounded however frequent a term is. Scores are integers, and nothing is pruned: the result
+is exact and does not depend on how the work is divided.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadsweep.frames import broadcast_if_small
+from loadsweep.frames import broadcast_if_small, summarize
 from loadsweep.llm.arrays import cell_values, unpacked_cells
 from loadsweep.llm.inverted_index import FREQUENCY, PLACE, InvertedIndex, terms_of
 from loadsweep.llm.tasks import prepare_workers
@@ -35,8 +37,10 @@ from loadsweep.session import materialize
 STAGES = 4
 BUNDLE_ITEMS = 256
 
-# The terms of each stage are so many times as frequent as those of the stage before.
-_FREQUENCY_STEP = 8.0
+# Each stage may pass on so many times as many accumulators as the stage before.
+_GROWTH = 4
+# Terms are owned in classes of similar frequency, four to a doubling, so there are 253 classes at most.
+_FREQUENCY_CLASS = "int(4 * log2(df))"
 _SCORE = "<i8"
 _MEETING = ["segment", "bundle"]
 
@@ -127,19 +131,30 @@ def _item_terms(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return terms.groupBy("item_id", "term").agg(F.count("*").alias("repeats"))
 
 
+def _owners(routes: DataFrame, stages: int) -> Column:
+    """The stage of each route: the earliest whose allowance covers the accumulators of its class and all rarer ones.
+
+    A posting opens at most one accumulator for each item that asks for its term.
+    """
+    loads = summarize(routes, [F.expr(_FREQUENCY_CLASS)], met="sum(df)", opened="sum(df * size(askers))").collect()
+    met, opened = sum(load.met for load in loads), {load[0]: load.opened for load in loads}
+    so_far = accumulate(opened.get(number, 0) for number in range(max(opened, default=0) + 1))
+    owners = [sum(total * _GROWTH**ahead > met for ahead in range(1, stages)) for total in so_far]
+    return F.get(F.lit(owners), F.expr(_FREQUENCY_CLASS))
+
+
 def term_routes(
     asked: DataFrame, postings: DataFrame, documents: int, scoring: Bm25, stages: int, bundles: int
 ) -> DataFrame:
     """Per `term` and `bundle`: the `stage` that owns the term, and the `askers` with the weight that each gives it."""
-    df = F.sum("df")
-    stage = F.greatest(stages - 1 - F.floor(F.log(_FREQUENCY_STEP, documents / df)), F.lit(0))
-    owners = postings.groupBy("term").agg(stage.alias("stage"), scoring.weight(df, documents).alias("weight"))
+    terms = summarize(postings, ["term"], df="sum(df)").withColumn("weight", scoring.weight(F.col("df"), documents))
     asker = F.struct("item_id", (F.col("repeats") * F.col("weight")).alias("weight"))
-    return (
-        asked.join(owners.where("weight > 0"), "term")
-        .groupBy("term", "stage", F.pmod(F.xxhash64("item_id"), F.lit(bundles)).alias("bundle"))
+    routes = materialize(
+        asked.join(terms.where("weight > 0"), "term")
+        .groupBy("term", "df", F.pmod(F.xxhash64("item_id"), F.lit(bundles)).alias("bundle"))
         .agg(F.collect_list(asker).alias("askers"))
     )
+    return routes.withColumn("stage", _owners(routes, stages)).drop("df")
 
 
 def search(

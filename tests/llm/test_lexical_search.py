@@ -86,6 +86,17 @@ def test_each_term_has_one_owner_and_rare_terms_come_first(spark, corpus, capsys
     assert capsys.readouterr().out.count("FlatMapCoGroupsInArrow") == 3
 
 
+@pytest.mark.parametrize("item_count", [1, 30])
+def test_shuffled_accumulators_stay_within_a_third_of_the_postings(spark, corpus, item_count):
+    docs, index, _ = corpus
+    asked = index.postings.select("term").distinct()
+    asked = asked.selectExpr(f"explode(sequence(1, {item_count})) AS item_id", "term", "1 AS repeats")
+    owner = dict(term_routes(asked, index.postings, index.totals[0], Bm25(), 4, 1).select("term", "stage").collect())
+    stages_met = [[owner[term] for term in set(plain_terms(text))] for _, text in docs]
+    shuffled = item_count * sum(3 - min(stages) for stages in stages_met)
+    assert 0 < shuffled <= sum(map(len, stages_met)) / 3
+
+
 def test_odd_documents_and_items(spark):
     docs = [*enumerate(ODD_TEXTS), (None, "one two"), (7, "One_two"), (7, "One_two"), (8, prose(0, 30_000) + " İ")]
     items = [*enumerate(ODD_TEXTS), (7, "ONE one, unheard"), (8, "ärger İ"), (9, prose(0, 300))]
