@@ -6,40 +6,70 @@ Bloom filters and the statistics of files and pages. The filters here only ever
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import accumulate, pairwise
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from loadsweep.frames import look_up, summarize
+from loadsweep.frames import derive, look_up, summarize
 from loadsweep.functions import clock
 
 Selection = Callable[[DataFrame], DataFrame]
 
 MAX_LISTED_VALUES = 1000
+MAX_KEY_RANGES = 32
 MAX_TIME_RANGES = 32
 
+# Gaps between keys are looked for on a grid of so many cells, from the least key to the greatest.
+_GRID_CELLS = 4096
+
 
 def everything(rows: DataFrame) -> DataFrame:
     """The selection that keeps all rows."""
     return rows
 
 
+def _parted(starts: Sequence[int], ends: Sequence[int], max_parts: int) -> list[tuple[int, int]]:
+    """The first and last index of each of a few runs of ordered spans, which part where the gaps are widest."""
+    after_gaps = [n for n in range(1, len(starts)) if starts[n] > ends[n - 1]]
+    cuts = sorted(sorted(after_gaps, key=lambda n: ends[n - 1] - starts[n])[: max_parts - 1])
+    return [(first, stop - 1) for first, stop in pairwise([0, *cuts, len(starts)] if starts else [])]
+
+
+def _spelled(value: str, is_text: bool) -> str:
+    """Spark spells the literals itself, and texts in hex, so that no character needs an escape."""
+    return f"concat('CAST(X\\'', hex({value}), '\\' AS STRING)')" if is_text else f"string({value})"
+
+
+def _in_ranges(keys: DataFrame, column: str, is_text: bool) -> str:
+    """A condition that covers the values of `column` in a few ranges, so that a stray old key gets one to itself."""
+    values = keys.where(f"{column} IS NOT NULL")
+    place = f"double({column})"
+    if is_text:
+        # A text is placed by the first bits in which the texts differ.
+        shared = len(commonprefix(list(values.selectExpr(f"hex(min({column}))", f"hex(max({column}))").first())))
+        place = f"double(conv(rpad(substr(hex({column}), {shared + 1}), 12, '0'), 16, 10))"
+    low, high = values.selectExpr(f"min({place})", f"max({place})").first()
+    placed = derive(values, _cell=f"coalesce(width_bucket({place}, {low}D, {high}D, {_GRID_CELLS}), 0)")
+    bounds = {end: _spelled(f"{end}({column})", is_text) for end in ("min", "max")}
+    cells, least, greatest = zip(*sorted(summarize(placed, ["_cell"], **bounds).collect()))
+    runs = _parted(cells, [cell + 1 for cell in cells], MAX_KEY_RANGES)
+    return " OR ".join(f"{column} >= {least[first]} AND {column} <= {greatest[last]}" for first, last in runs)
+
+
 def matching(keys: DataFrame, max_listed: int = MAX_LISTED_VALUES) -> Selection:
     """Selects the rows that agree with a row of `keys` in all its columns, the first being an integer or a text.
 
-    Up to `max_listed` values of that column are named to the scan. Of more, it is told the range.
+    Up to `max_listed` values of that column are named to the scan. Of more, it is told the ranges in which they lie.
     """
     leading = keys.columns[0]
     is_text = isinstance(keys.schema[leading].dataType, StringType)
-    # Spark spells the literals itself, and texts in hex, so that no character needs an escape.
-    spelled = ("concat('CAST(X\\'', hex({}), '\\' AS STRING)')" if is_text else "string({})").format
-    found = keys.select(leading).distinct().limit(max_listed + 1).selectExpr(spelled(leading)).collect()
+    found = keys.select(leading).distinct().limit(max_listed + 1).selectExpr(_spelled(leading, is_text)).collect()
     values = [value or "NULL" for (value,) in found]
     if len(values) > max_listed:
-        low, high = keys.selectExpr(spelled(f"min({leading})"), spelled(f"max({leading})")).first()
-        near = f"{leading} >= {low} AND {leading} <= {high} OR {leading} IS NULL"
+        near = f"{_in_ranges(keys, leading, is_text)} OR {leading} IS NULL"
     else:
         near = f"{leading} IN ({', '.join(values) or 'NULL'})" + f" OR {leading} IS NULL" * ("NULL" in values)
         if keys.columns == [leading]:
@@ -54,11 +84,9 @@ def in_periods(spans: Iterable[tuple[int, int]], seconds: int, max_ranges: int =
     """
     ordered = sorted(spans)
     starts, ends = [first for first, _ in ordered], list(accumulate((last + 1 for _, last in ordered), max))
-    after_gaps = [n for n in range(1, len(ordered)) if starts[n] > ends[n - 1]]
-    cuts = sorted(sorted(after_gaps, key=lambda n: ends[n - 1] - starts[n])[: max_ranges - 1])
     ranges = [
-        f"ts >= timestamp_seconds({starts[first] * seconds}) AND ts < timestamp_seconds({ends[stop - 1] * seconds})"
-        for first, stop in pairwise([0, *cuts, len(ordered)] if ordered else [])
+        f"ts >= timestamp_seconds({starts[first] * seconds}) AND ts < timestamp_seconds({ends[last] * seconds})"
+        for first, last in _parted(starts, ends, max_ranges)
     ]
     return " OR ".join(ranges) or "false"
 
