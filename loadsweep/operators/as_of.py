@@ -1,13 +1,15 @@
-"""The as-of join: each timed row meets the latest sample that is not after it.
+"""The as-of join: each timed row meets the latest sample that is not after it, or the next or the nearest one.
 
 A sample holds from its own time until the next one of its series. The next one is found in ordered blocks, with one
 small row per block carried across their borders, and the rows then join the spans in which they lie by time bucket.
 So a key that has most of the rows or samples is spread over the cluster in both steps, and only samples are sorted.
+Looking forward mirrors the spans, and for the nearest sample they end halfway to the neighbour on either side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +18,17 @@ from loadsweep.functions import clock
 from loadsweep.operators.intervals import join_intervals
 from loadsweep.operators.ordering import with_previous
 
-_END_OF_TIME = "TIMESTAMP '9999-12-31 23:59:59Z'"
+# The spans in which a sample is taken. Each has the order that puts the neighbour on its side before the sample, and
+# its first and last microsecond from the sample's own. `_gap` is the time to that neighbour, and null without one.
+_SPANS = {
+    "backward": [("-unix_micros(ts)", "0", "least(_gap - 1, _reach)")],
+    "forward": [("unix_micros(ts)", "-least(_gap - 1, _reach)", "0")],
+    "nearest": [
+        ("-unix_micros(ts)", "0", "least(_gap - 1, _gap div 2, _reach)"),
+        ("unix_micros(ts)", "-least((_gap - 1) div 2, _reach)", "-1"),
+    ],
+}
+_FOR_EVER_SECONDS = 10_000 * 366 * clock.DAY
 
 
 def join_as_of(
@@ -27,23 +39,36 @@ def join_as_of(
     tolerance_seconds: float | None = None,
     how: str = "left",
     bucket_seconds: int = clock.MINUTE,
+    direction: str = "backward",
 ) -> DataFrame:
     """Give each row the latest sample of its `key` at or before its `ts`, with the sample's time as `sample_ts`.
 
-    The columns `series` split a key's samples, say by broker, and a row then meets one sample of each. A sample that
-    is more than `tolerance_seconds` older is not taken. Of a series' samples with the same time, the one that is
-    least in its other columns is taken, so copies count once. A null key or time matches nothing; `how` is `left`
-    to keep rows without a sample, or `inner`. Apart from `key` and `ts`, the two sides must not share a column.
-    Choose `bucket_seconds` near the usual time between two samples.
+    With `direction` as `forward` it is the earliest sample at or after `ts`, and with `nearest` the closer of the two,
+    or the earlier if they are equally close. A sample that is more than `tolerance_seconds` away is not taken.
+
+    The columns `series` split a key's samples, say by broker, and a row then meets one sample of each. Of a series'
+    samples with the same time, the one that is least in its other columns is taken, so copies count once. A null key
+    or time matches nothing; `how` is `left` to keep rows without a sample, or `inner`. Apart from `key` and `ts`, the
+    two sides must not share a column. Choose `bucket_seconds` near the usual time between two samples.
     """
+    if direction not in _SPANS:
+        raise ValueError(f"unknown direction {direction!r}; choose from {', '.join(_SPANS)}")
     values = [column for column in samples.columns if column not in (key, *series, "ts")]
     if shared := {*series, *values, "sample_ts"} & set(rows.columns):
         raise ValueError(f"both sides have the columns {', '.join(sorted(shared))}")
-    expiry = _END_OF_TIME
-    if tolerance_seconds is not None:
-        expiry = f"timestamp_micros(unix_micros(ts) + {round(tolerance_seconds * clock.MICROS_PER_SECOND) + 1})"
-    latest_first = derive(samples.where(f"{key} IS NOT NULL AND ts IS NOT NULL"), _age="-unix_micros(ts)")
-    spans = with_previous(latest_first, [key, *series], ["_age", *values], ["ts"]).selectExpr(
-        key, *series, "ts AS sample_ts", *values, f"least(previous.ts, {expiry}) AS _until"
-    )
-    return join_intervals(rows, spans, key, "sample_ts", "_until", bucket_seconds, how).drop("_until")
+    reach = round((_FOR_EVER_SECONDS if tolerance_seconds is None else tolerance_seconds) * clock.MICROS_PER_SECOND)
+    timed = samples.where(f"{key} IS NOT NULL AND ts IS NOT NULL")
+
+    def spans_of(order: str, first: str, last: str) -> DataFrame:
+        linked = with_previous(derive(timed, _order=order), [key, *series], ["_order", *values], ["ts"])
+        return derive(linked, _gap=f"abs({clock.micros_between('ts', 'previous.ts')})", _reach=f"{reach}L").selectExpr(
+            key,
+            *series,
+            "ts AS sample_ts",
+            *values,
+            f"timestamp_micros(unix_micros(ts) + {first}) AS _from",
+            f"timestamp_micros(unix_micros(ts) + {last} + 1) AS _until",
+        )
+
+    spans = reduce(lambda found, more: found.union(more), (spans_of(*span) for span in _SPANS[direction]))
+    return join_intervals(rows, spans, key, "_from", "_until", bucket_seconds, how).drop("_from", "_until")

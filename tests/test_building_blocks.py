@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadsweep.frames import RANGE_CHUNK, explode_range
 from loadsweep.operators.as_of import join_as_of
+from loadsweep.operators.distances import distribution_distances
 from loadsweep.operators.intervals import SLOTS, join_intervals
 from loadsweep.operators.ordering import nested_ranks, number_rows, with_previous, with_running_totals
 from loadsweep.operators.quantiles import weighted_quantiles
@@ -111,6 +112,43 @@ def test_the_as_of_join_matches_searching_all_samples(skewed, tolerance):
         join_as_of(right, right, "key")
 
 
+@pytest.mark.parametrize(("direction", "tolerance"), [("forward", None), ("nearest", None), ("nearest", 2)])
+def test_the_as_of_join_looks_forward_and_both_ways_to_the_microsecond(skewed, direction, tolerance):
+    rng = random.Random(3)
+    samples = [(rng.randrange(-60, 60), rng.randrange(3)) for _ in range(40)]
+
+    def taken(now):
+        allowed = [(abs(when - now), when, v) for when, v in samples if direction == "nearest" or when >= now]
+        return min((near for near in allowed if tolerance is None or near[0] <= tolerance), default=(None,) * 3)[1:]
+
+    timed = ["'hot' AS key", "timestamp_micros(id) AS ts"]
+    rows = skewed.sparkSession.range(-70, 70).selectExpr("id", *timed)
+    right = frame(skewed.sparkSession, "id bigint, v int", samples * 2).selectExpr(*timed, "v")
+    joined = join_as_of(rows, right, "key", tolerance_seconds=tolerance and tolerance / 1e6, direction=direction)
+    found = tuples(joined.selectExpr("id", "unix_micros(sample_ts)", "v"), "*")
+    assert found == [(now, *taken(now)) for now in range(-70, 70)]
+    with pytest.raises(ValueError, match="unknown direction"):
+        join_as_of(rows, right, "key", direction="sideways")
+
+
+def test_distribution_distances_match_walking_over_every_value(skewed):
+    rows = skewed.selectExpr(
+        "g", "IF(id % 97 = 0, NULL, hash(id) % 150) AS v", "nullif(id % 9 - 2, 3) AS a", "IF(g = 3, 0, id % 11) AS b"
+    )
+    known, expected = rows.where("v IS NOT NULL").collect(), []
+
+    def shares_up_to(g, side):
+        weights = [(row.v, row[side]) for row in known if row.g == g and (row[side] or 0) > 0]
+        total = sum(weight for _, weight in weights)
+        return [sum(weight for v, weight in weights if v <= limit) / total for limit in range(-150, 150)]
+
+    for g in (None, 0, 1, 2, 4, 5, 6):
+        lags = [before - after for before, after in zip(shares_up_to(g, "a"), shares_up_to(g, "b"))]
+        gaps = list(map(abs, lags))
+        expected.append(pytest.approx((g, max(gaps), gaps.index(max(gaps)) - 150, sum(gaps), sum(lags))))
+    assert tuples(distribution_distances(rows, ["g"], "v", "a", "b"), "*") == expected
+
+
 def test_the_as_of_join_spreads_a_single_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
