@@ -14,6 +14,7 @@ from loadsweep.operators import (
     completion,
     configurations,
     control_loop,
+    credits,
     depletion,
     exact_latency,
     execution_logs,
@@ -194,6 +195,11 @@ class Analysis:
             jobs, attempts, self.cluster_names, self.producer_lines, samples, max_age_seconds
         )
 
+    def credit_drain(self, max_distance_seconds: float = credits.MAX_DISTANCE_SECONDS) -> DataFrame:
+        """How fast each test used up its brokers' burst credits."""
+        jobs, attempts, samples = (self.tables[name] for name in ("test_jobs", "job_attempts", "broker_metrics"))
+        return credits.credit_drain(jobs, attempts, self.cluster_names, samples, max_distance_seconds)
+
     @cached_property
     def broker_load(self) -> DataFrame:
         """What the brokers reported during each test."""

@@ -130,12 +130,13 @@ def track_sweeps(tables: Tables, output_dir: str, grace_choices: Sequence[int] =
 
 
 def track_depletions(tables: Tables, output_dir: str) -> None:
-    """Write the polls and the outcome of every credit depletion."""
+    """Write the polls and the outcome of every credit depletion, and the credits that the tests still ran on."""
     analysis, output = Analysis(tables), Output(output_dir)
     analysis.keep("depletion_jobs", "depletion_readings")
     output.table("depletion_polls", depletion.polls(analysis.depletion_jobs, analysis.depletion_readings))
     jobs = depletion.with_thresholds(analysis.depletion_jobs, analysis.depletion_settings)
     output.table("depletion_outcomes", depletion.outcomes(jobs, analysis.depletion_readings))
+    output.table("credit_drain", analysis.credit_drain())
 
 
 def study_tests(tables: Tables, output_dir: str, targets_mb: Sequence[int] = facts.TARGET_LOADS_MB) -> None:
@@ -165,13 +166,16 @@ def study_latency(
     """Write exact latency percentiles from the raw histograms, and each progress line with its brokers' state.
 
     Percentiles are given per test, overall, and for the unsaturated tests by any columns of the test facts.
+    `tail_sources` shows whose records are the slowest, and `latency_shifts` how all of them move as the load rises.
     """
     analysis, output = Analysis(tables), Output(output_dir)
-    analysis.keep("reported_latencies")
+    analysis.keep("reported_latencies", "facts")
     latencies = analysis.latency_histograms, analysis.reported_latencies
     output.table("test_percentiles", exact_latency.per_test(*latencies))
     sustained = analysis.facts.where("NOT saturated")
     output.table("pooled_percentiles", exact_latency.per_group(*latencies, sustained, pooled_by))
+    output.table("tail_sources", exact_latency.tail_sources(analysis.latency_histograms))
+    output.table("latency_shifts", exact_latency.shifts_with_load(analysis.latency_histograms, analysis.facts))
     output.table("progress_broker_state", analysis.progress_with_brokers(max_age_seconds))
 
 

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, look_up, summarize
+from loadsweep.operators.distances import distribution_distances
+from loadsweep.operators.facts import SERIES_KEY
 from loadsweep.operators.job_results import closing_records, lines_of, producer_streams
 from loadsweep.operators.quantiles import weighted_quantiles
 from loadsweep.session import materialize
@@ -52,3 +54,57 @@ def per_group(bins: DataFrame, reported: DataFrame, tests: DataFrame, keys: Sequ
     """The same for any grouping of `tests`, which have a `job_id` and the `keys`. Other jobs are left out."""
     groups = materialize(tests.select("job_id", *keys))
     return _pooled(bins, reported, keys, lambda rows: rows.join(groups, "job_id"))
+
+
+def tail_sources(bins: DataFrame, share: float = SHARES["p99"]) -> DataFrame:
+    """Each producer's part in its test's records, and in its tail: those above the test's exact quantile `share`.
+
+    A slow cluster gives every producer about the same `tail_share` as `record_share`. One with far more was slow on
+    its own. `tail_share` is null if no record lies above the quantile.
+    """
+    borders = weighted_quantiles(bins, ["job_id"], "latency_ms", "record_count", {"tail_above_ms": share})
+    producers = summarize(
+        look_up(bins, borders, ["job_id"]),
+        ["job_id", "log_stream", "tail_above_ms"],
+        records="try_sum(record_count)",
+        tail_records="try_sum(IF(latency_ms > tail_above_ms, record_count, 0))",
+    )
+    # The windows hold one row per producer of a test.
+    return derive(
+        producers,
+        record_share="records / sum(double(records)) OVER (PARTITION BY job_id)",
+        tail_share="try_divide(tail_records, sum(double(tail_records)) OVER (PARTITION BY job_id))",
+    )
+
+
+def shifts(bins: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`pairs`, one per `job_id`, with the `distribution_distances` of its latencies from those of `previous_job_id`.
+
+    A pair in which either test has no histogram is left out.
+    """
+    pairs = materialize(pairs.where("previous_job_id IS NOT NULL"))
+    sides = pairs.selectExpr("job_id", "stack(2, previous_job_id, false, job_id, true) AS (side_id, is_after)")
+    both = derive(
+        sides.join(bins.withColumnRenamed("job_id", "side_id"), "side_id"),
+        before="IF(is_after, 0, record_count)",
+        after="IF(is_after, record_count, 0)",
+    )
+    distances = distribution_distances(both, ["job_id"], "latency_ms", "before", "after")
+    in_ms = {name: f"{name}_ms" for name in ("max_gap_at", "mean_move", "mean_shift")}
+    return pairs.join(distances.withColumnsRenamed(in_ms), "job_id")
+
+
+def shifts_with_load(bins: DataFrame, facts: DataFrame) -> DataFrame:
+    """The `shifts` from each finished test to the next one of its throughput series.
+
+    A `max_gap` near 1 means that all records moved. A small one with a large `mean_move_ms` means that only a tail did.
+    """
+    # A series holds one test per throughput option of its spec.
+    before = f"OVER (PARTITION BY {', '.join(SERIES_KEY)} ORDER BY ordinal)"
+    steps = facts.selectExpr(
+        "job_id",
+        f"lag(job_id) {before} AS previous_job_id",
+        "requested_mb_per_sec",
+        f"lag(requested_mb_per_sec) {before} AS previous_mb_per_sec",
+    )
+    return shifts(bins, steps)

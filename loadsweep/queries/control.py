@@ -94,6 +94,14 @@ def depletion_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return depletion.outcomes(jobs, analysis.depletion_readings)
 
 
+def burst_credit_drain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each test used up its brokers' burst credits, and how long the weakest of them would have lasted.
+
+    `jobs.sweeps.track_depletions` writes this table.
+    """
+    return Analysis.of(spark, data_dir).credit_drain()
+
+
 def saturation_or_straggler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and the slowest producer's share of each test's load, and which of them fell short."""
     return job_results.saturation_or_straggler(Analysis.of(spark, data_dir).measured_tests)

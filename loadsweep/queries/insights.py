@@ -49,6 +49,23 @@ def exact_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_latency.per_test(analysis.latency_histograms, analysis.reported_latencies)
 
 
+def tail_latency_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each producer's share of the records above its test's exact p99, beside its share of all records.
+
+    `jobs.sweeps.study_latency` writes this table.
+    """
+    return exact_latency.tail_sources(Analysis.of(spark, data_dir).latency_histograms)
+
+
+def latency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the whole distribution of record latencies moves from each load of a series to the next.
+
+    `jobs.sweeps.study_latency` writes this table.
+    """
+    analysis = Analysis.of(spark, data_dir)
+    return exact_latency.shifts_with_load(analysis.latency_histograms, analysis.facts)
+
+
 def broker_size_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sustainable throughput per broker across broker sizes, under like replication and consumer load."""
     return facts.broker_size_scaling(Analysis.of(spark, data_dir).facts)

@@ -73,9 +73,21 @@ def documents(folder):
         ),
         (
             "study-latency",
-            {"test_percentiles": "exact_latency_percentiles", "progress_broker_state": "progress_broker_state"},
+            {
+                "test_percentiles": "exact_latency_percentiles",
+                "tail_sources": "tail_latency_sources",
+                "latency_shifts": "latency_shifts",
+                "progress_broker_state": "progress_broker_state",
+            },
+        ),
+        (
+            "track-depletions",
+            {
+                "depletion_polls": "depletion_polls",
+                "depletion_outcomes": "depletion_outcomes",
+                "credit_drain": "burst_credit_drain",
+            },
         ),
-        ("track-depletions", {"depletion_polls": "depletion_polls", "depletion_outcomes": "depletion_outcomes"}),
         ("study-tests", {"load_test_facts": "load_test_facts", "sustainable_throughput": "max_sustainable_throughput"}),
         (
             "plan-local-runs",

@@ -25,6 +25,9 @@ PARSING = [
     "broker_load_per_test",
     "progress_broker_state",
     "exact_latency_percentiles",
+    "tail_latency_sources",
+    "latency_shifts",
+    "burst_credit_drain",
     "sweep_resource_usage",
     "sweep_post_mortem",
     "stream_overdue_tests",
