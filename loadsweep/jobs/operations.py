@@ -20,7 +20,7 @@ logger = logging.getLogger(__name__)
 def store_lines(tables: Tables, path: str) -> LogArchive:
     """Make all distinct log lines the content of the archive at `path`."""
     archive = LogArchive(tables.spark, path)
-    archive.write(log_store.distinct_lines(tables["log_lines"]), replacing=archive.folders)
+    archive.write(tables["log_lines"], replacing=archive.folders, distinct=log_store.distinct_lines)
     return archive
 
 

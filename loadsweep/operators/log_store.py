@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from loadsweep.frames import derive, summarize
@@ -17,9 +19,9 @@ _SKETCH_BITS = 14
 _TOPIC = f"IF({lines.is_command('message')}, {lines.command_topic('message')}, NULL)"
 
 
-def distinct_lines(log_lines: DataFrame) -> DataFrame:
-    """Each line once."""
-    return log_lines.dropDuplicates(list(LINE_KEY))
+def distinct_lines(log_lines: DataFrame, partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """Each line once. Copies agree in every column, so lines that are `partitioned_by` some need no further shuffle."""
+    return log_lines.dropDuplicates(list(dict.fromkeys([*partitioned_by, *LINE_KEY])))
 
 
 def stream_index(log_lines: DataFrame) -> DataFrame:

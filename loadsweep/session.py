@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# So much of a Parquet file of log lines takes some 200 MB as rows.
+SPLIT_BYTES = 16 * 1024 * 1024
+
 # Settings that the operators count on, and that can be applied to a running session.
 TUNING = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
@@ -70,6 +73,15 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, give no task more than `SPLIT_BYTES` of files, or one row group, so that it can sort them in memory.
+
+    It holds for what is run meanwhile, and for streams that are started. A lower limit of the session's owner stays.
+    """
+    chosen = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return settings_applied(spark, {"spark.sql.files.maxPartitionBytes": str(min(chosen, SPLIT_BYTES))})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
+from loadsweep.session import small_splits
 from loadsweep.sources import filesystem
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
 READING_ORDER = ("log_group", "log_stream", "ts", "line_no")
 
+# The lines that one task sorts and writes, by their size in memory.
+RANGE_BYTES = 128 * 1024 * 1024
+
+_LINE_BYTES = "96L + octet_length(concat_ws('', log_group, log_stream, message))"
 _LINES = f"{TABLE_SCHEMAS['log_lines']}, step string, log_day date"
 _STREAM_DAYS = "log_stream string, log_day date"
 
@@ -90,12 +95,24 @@ class LogArchive:
         stream_days = self._parquet([f"{self.path}/streams/{step}" for step in steps], _STREAM_DAYS)
         return self._on_days(stream_days.join(streams.select("log_stream"), "log_stream", "left_semi"))
 
-    def write(self, lines: DataFrame, replacing: Collection[DayFolder] = ()) -> None:
-        """Add `lines` and take the folders `replacing` away, in one atomic step."""
+    def write(
+        self,
+        lines: DataFrame,
+        replacing: Collection[DayFolder] = (),
+        distinct: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
+    ) -> None:
+        """Add `lines` and take the folders `replacing` away, in one atomic step.
+
+        The lines cross one shuffle. After it, `distinct` gets them with the columns by which they are about to be
+        sorted, and can drop copies in that same sort.
+        """
         step, rank = uuid.uuid4().hex[:16], max((folder.rank + 1 for folder in replacing), default=0)
         target = f"{self.path}/step={step}"
-        dated = derive(lines, log_day=clock.utc_day("ts")).select(self.read([]).columns)
-        dated.orderBy("log_day", *self.order).write.partitionBy("log_day").parquet(target)
+        columns, order = self.read([]).columns, ["log_day", *self.order]
+        with small_splits(lines.sparkSession):
+            ranges = _in_ranges(derive(lines, log_day=clock.utc_day("ts")).select(columns), order)
+            kept = distinct(ranges, order) if distinct else ranges
+            kept.sortWithinPartitions(order).write.parquet(target, partitionBy="log_day", compression="zstd")
         stream_days = self._parquet([target], _STREAM_DAYS).distinct()
         stream_days.sortWithinPartitions("log_stream").write.parquet(f"{self.path}/streams/{step}")
         days = (name.removeprefix("log_day=") for name in filesystem.names_in(self.spark, target, "log_day=*"))
@@ -150,6 +167,14 @@ class LogArchive:
         self.folders, self.version = folders, version
 
 
+def _in_ranges(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Shuffle lines into ranges of `order`; into more than the session would, if those were over `RANGE_BYTES`."""
+    needed = (lines.selectExpr(f"sum({_LINE_BYTES})").first()[0] or 0) // RANGE_BYTES + 1
+    if needed > int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return lines.repartitionByRange(needed, *order)
+    return lines.repartitionByRange(*order)
+
+
 def _in_large_groups(folders: Iterable[DayFolder], key: Callable[[DayFolder], Hashable], size: int) -> list[DayFolder]:
     groups = defaultdict(list)
     for folder in folders:

@@ -187,3 +187,16 @@ def metric_lines(lag: object = 4.0) -> list[str]:
         "records-lag-max": lag,
     }
     return [metric_line(name, value) for name, value in values.items()]
+
+
+def many_lines(spark, stop, start=0, message="concat('line ', id)"):
+    """Made-up lines of ten streams, one a second from `at(start)` on."""
+    ts = f"timestamp_seconds({int(at(0).timestamp())} + id)"
+    return spark.range(start, stop, numPartitions=8).selectExpr(
+        "'logs' AS log_group",
+        "concat('s', id % 10, '-0') AS log_stream",
+        f"{ts} AS ts",
+        "id div 10 + 1 AS line_no",
+        f"{message} AS message",
+        f"{ts} AS ingested_at",
+    )

@@ -85,7 +85,7 @@ def assert_matches_sql(actual: DataFrame, name: str, data_dir: str) -> None:
 
 
 def work_of(spark: SparkSession, folder: Path, action: Callable[[], object]) -> dict[str, int]:
-    """The `rows_read` and `bytes_shuffled` by the tasks of an action, from an event log kept in a new `folder`."""
+    """What the tasks of an action read, shuffled and held in memory, from an event log kept in a new `folder`."""
     context = spark.sparkContext._jsc.sc()
     folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -105,6 +105,9 @@ def work_of(spark: SparkSession, folder: Path, action: Callable[[], object]) ->
     return {
         "rows_read": sum(task["Input Metrics"]["Records Read"] for task in tasks),
         "bytes_shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
+        "rows_shuffled": sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        "most_rows_read": max((task["Input Metrics"]["Records Read"] for task in tasks), default=0),
+        "most_memory": max((task["Peak Execution Memory"] for task in tasks), default=0),
     }
 
 

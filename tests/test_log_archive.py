@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -24,9 +25,10 @@ from tests.builders import (
     frame,
     job,
     line,
+    many_lines,
     summary,
 )
-from tests.support import tuples
+from tests.support import assert_same_rows, tuples, work_of
 
 DAY = 86400
 
@@ -140,3 +142,20 @@ def test_a_failed_or_overtaken_rewrite_loses_and_doubles_nothing(spark, tmp_path
     with pytest.raises(RuntimeError, match="another job"):
         rival.write(rival.read(), replacing=rival.folders)
     assert tuples(LogArchive(spark, path).read(), "line_no") == [(2,), (3,)]
+
+
+def test_storing_drops_copies_and_orders_the_lines_in_one_shuffle(spark, tmp_path):
+    lines, path = many_lines(spark, 10_000), str(tmp_path / "archive")
+    tables = Tables(spark, log_lines=lines.union(many_lines(spark, 500)))
+    assert work_of(spark, tmp_path / "events", lambda: store_lines(tables, path))["rows_shuffled"] < 11_000
+    assert_same_rows(LogArchive(spark, path).read().drop("log_day"), lines)
+
+
+def test_a_large_day_is_sorted_in_as_many_ranges_as_its_size_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loadsweep.sources.log_archive.RANGE_BYTES", 100_000)
+    lines = many_lines(spark, 10_000)
+    store_lines(Tables(spark, log_lines=lines.union(lines)), str(tmp_path))
+    parts = [pq.read_table(part).to_pylist() for part in sorted(tmp_path.glob("*/log_day=*/part-*"))]
+    assert max(map(len, parts)) < 800
+    stored = [(row["log_stream"], row["line_no"]) for part in parts for row in part]
+    assert stored == tuples(lines, "log_stream", "line_no")
