@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from loadsweep.analysis import Analysis
+from loadsweep.frames import broadcast_if_small
 from loadsweep.functions import clock
 from loadsweep.operators import log_store
+from loadsweep.session import small_splits
 from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.pruning import in_periods
 from loadsweep.sources.stored import FOLDERS_PER_MERGE
@@ -38,14 +43,21 @@ class LogIngest(LiveTable):
         return lines.where(in_periods(((bucket, bucket) for bucket in day_of_bucket), _BUCKET_SECONDS))
 
     def collect(self, batch: DataFrame, label: str) -> None:
-        key, fresh = list(log_store.LINE_KEY), log_store.distinct_lines(batch)
+        key, fresh = list(log_store.LINE_KEY), batch
         self.archive.reopen()
         if self.archive.folders:
             # Probing the stored lines with the batch, which is usually small, spares them a shuffle.
-            known = self.lines_around(batch).join(fresh.select(key), key, "left_semi")
-            fresh = fresh.join(known, key, "left_anti")
-        self.archive.write(fresh)
+            known = self.lines_around(batch).join(batch.select(key), key, "left_semi")
+            fresh = batch.join(broadcast_if_small(known.select(key)), key, "left_anti")
+        self.archive.write(fresh, distinct=log_store.distinct_lines)
         self.archive.merge_peers(self._folders_per_merge)
 
     def read(self) -> DataFrame:
         return log_store.daily_intake(self.archive.read())
+
+    def _run(
+        self, feed: DataFrame, step: Callable[[DataFrame, str], None], interval: str | None = None
+    ) -> StreamingQuery:
+        """A batch is cut into tasks before it is handed over, by the settings under which its stream started."""
+        with small_splits(self.spark):
+            return super()._run(feed, step, interval)

@@ -23,6 +23,7 @@ from tests.builders import (
     frame,
     job,
     line,
+    many_lines,
     sample,
     spec,
     summary,
@@ -79,6 +80,14 @@ def test_ingested_files_are_merged_as_they_pile_up(spark, tmp_path):
     assert len(table.archive.superseded_folders()) == 6
 
 
+def test_ingested_lines_are_shuffled_once_in_the_first_batch_and_in_later_ones(spark, tmp_path):
+    table = LogIngest(analysis_of(spark), str(tmp_path / "live"))
+    for label, start in (("first", 0), ("overlapping", 9_900)):
+        batch = many_lines(spark, start + 10_000, start).union(many_lines(spark, start + 200, start))
+        assert work_of(spark, tmp_path / label, lambda: table.apply(batch, label))["rows_shuffled"] < 11_000
+    assert tuples(table.read(), "line_count", "stream_count") == [(19_900, 10)]
+
+
 @pytest.mark.parametrize("max_listed", [1, 100])
 @pytest.mark.parametrize("columns", [["name"], ["n"], ["name", "n"]])
 def test_listed_keys_and_their_range_select_the_same_rows(spark, columns, max_listed):
