@@ -36,12 +36,14 @@ def near_executions(log_lines: DataFrame, chosen_details: DataFrame) -> DataFram
     return around(chosen_details, "start_ts", "end_ts")(in_their_groups(log_lines))
 
 
-def assign_to_executions(log_lines: DataFrame, details: DataFrame) -> DataFrame:
+def assign_to_executions(log_lines: DataFrame, details: DataFrame, broadcast_bytes: int = 0) -> DataFrame:
     """Replace each line's `log_group` with the `execution_id` of every execution that it falls into.
 
-    Times are compared in whole seconds, both ends included.
+    Times are compared in whole seconds, both ends included. `broadcast_bytes` is as for `join_intervals`.
     """
-    assigned = join_intervals(log_lines, _ranges(details), "log_group", "from_ts", "to_ts", _BUCKET_SECONDS)
+    assigned = join_intervals(
+        log_lines, _ranges(details), "log_group", "from_ts", "to_ts", _BUCKET_SECONDS, broadcast_bytes=broadcast_bytes
+    )
     return assigned.drop("log_group", "from_ts", "to_ts")
 
 

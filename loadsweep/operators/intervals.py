@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import derive
+from loadsweep.frames import broadcast_if_small, derive
 from loadsweep.functions.clock import period_no
 
 SLOTS = 4096
 
 
 def join_intervals(
-    points: DataFrame, intervals: DataFrame, key: str, start: str, end: str, bucket_seconds: int, how: str = "inner"
+    points: DataFrame,
+    intervals: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    bucket_seconds: int,
+    how: str = "inner",
+    broadcast_bytes: int = 0,
 ) -> DataFrame:
     """Pair each point with the intervals of the same `key` for which `start <= ts < end`.
 
@@ -21,6 +28,8 @@ def join_intervals(
     the cluster. Buckets wrap around after `SLOTS`, so that no interval is copied more often than
     that, however long it is. Choose `bucket_seconds` near the usual length of an interval.
     With `how` as `left`, points that lie in no interval stay.
+
+    With `broadcast_bytes`, the intervals' copies are measured first. If they take no more, the points are not shuffled.
     """
     first, last = period_no(start, bucket_seconds), period_no(end, bucket_seconds)
     buckets = intervals.where(f"{start} < {end}").selectExpr(
@@ -28,5 +37,7 @@ def join_intervals(
     )
     slotted = derive(points, _slot=f"pmod({period_no('ts', bucket_seconds)}, {SLOTS})")
     spans = derive(buckets, _span_slot=f"pmod(_slot, {SLOTS})").drop("_slot").withColumnRenamed(key, "_span_key")
+    if broadcast_bytes:
+        spans = broadcast_if_small(spans, broadcast_bytes)
     lies_within = F.expr(f"{key} = _span_key AND _slot = _span_slot AND ts >= {start} AND ts < {end}")
     return slotted.join(spans, lies_within, how).drop("_slot", "_span_slot", "_span_key")

@@ -10,6 +10,8 @@ from loadsweep.sources.log_archive import LogArchive
 
 BROKE_OFF = "status IN ('FAILED', 'ABORTED', 'TIMED_OUT')"
 
+# The other side of the join is whole days of raw lines, which makes a larger broadcast than usual worth while.
+_BROADCAST_BYTES = 64 * 1024 * 1024
 _COUNTS = ("line_count", "stream_count", "message_bytes", "foreign_lines")
 
 
@@ -18,7 +20,7 @@ def bundles(archive: LogArchive, details: DataFrame) -> DataFrame:
 
     Only the days that these executions span are read. Executions that overlap each get the line.
     """
-    lines = assign_to_executions(archive.during(details, "start_ts", "end_ts"), details)
+    lines = assign_to_executions(archive.during(details, "start_ts", "end_ts"), details, _BROADCAST_BYTES)
     order = ["execution_id", "log_stream", "ts", "line_no"]
     return lines.select(*order, "message", "ingested_at", "log_day").orderBy(*order)
 

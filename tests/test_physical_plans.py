@@ -6,12 +6,14 @@ import pytest
 
 from loadsweep.analysis import Analysis
 from loadsweep.frames import look_up, summarize
+from loadsweep.jobs.operations import store_lines
+from loadsweep.operators import post_mortem
 from loadsweep.queries import QUERIES, live
 from loadsweep.session import TUNING, tune
 from loadsweep.sources.tables import Tables
 from loadsweep.streaming.log_ingest import LogIngest
-from tests.builders import frame, line
-from tests.support import tuples
+from tests.builders import at, frame, line, many_lines
+from tests.support import tuples, work_of
 
 # Live tables and these queries have to write files before they can be read, so they cannot be planned without running.
 WRITING = {"suite_results_export", "sweep_post_mortem", "log_retention", "follow_up_sweeps"}
@@ -94,6 +96,15 @@ def test_the_ingest_probe_pushes_its_days_and_minutes_to_the_scan(session, tmp_p
     assert re.search(pushed, plan_of(table.lines_around(batch), capsys))
 
 
+def test_only_the_lines_of_a_bundle_are_shuffled_and_not_all_of_its_days(session, tmp_path):
+    archive = store_lines(Tables(session, log_lines=many_lines(session, 10_000)), str(tmp_path / "archive"))
+    columns = "execution_id bigint, log_group string, start_ts timestamp, end_ts timestamp"
+    details, found = frame(session, columns, [(1, "logs", at(100), at(199))]), []
+    work = work_of(session, tmp_path / "events", lambda: found.extend(post_mortem.bundles(archive, details).collect()))
+    assert sorted(row.message for row in found) == [f"line {n}" for n in range(100, 200)]
+    assert work["rows_shuffled"] < 200
+
+
 def test_summary_documents_read_the_result_files_once(session, tiny_data_dir, capsys):
     assert plan_of(QUERIES["flavor_summary_documents"](session, tiny_data_dir), capsys).count("FileScan") == 1
 
