@@ -11,6 +11,7 @@ from loadsweep.functions import clock, lines, topics
 from loadsweep.functions.line_sets import block_of, count_lines, line_set
 from loadsweep.operators.brokers import QUANTILE_ACCURACY
 from loadsweep.operators.job_results import progress_reports
+from loadsweep.session import materialize, small_splits
 
 LINE_KEY = ("log_stream", "line_no")
 
@@ -25,7 +26,11 @@ def distinct_lines(log_lines: DataFrame, partitioned_by: Sequence[str] = ()) ->
 
 
 def stream_index(log_lines: DataFrame) -> DataFrame:
-    """Each stream's number of lines, the lines lost before its last one, and its first and last line."""
+    """Each stream's number of lines, the lines lost before its last one, and its first and last line.
+
+    To keep messages while it reduces its lines, a task has to sort them. So the index is computed at once, from
+    splits that are small however large the log store is.
+    """
     stream = ["log_group", "log_stream"]
     blocks = summarize(
         derive(log_lines, block=block_of("line_no")),
@@ -35,7 +40,7 @@ def stream_index(log_lines: DataFrame) -> DataFrame:
         first_line="min(struct(ts, line_no, message))",
         last_line="max(struct(ts, line_no, message))",
     )
-    return summarize(
+    index = summarize(
         blocks,
         stream,
         line_count=count_lines("seen"),
@@ -45,6 +50,8 @@ def stream_index(log_lines: DataFrame) -> DataFrame:
         first_message="min(first_line).message",
         last_message="max(last_line).message",
     )
+    with small_splits(log_lines.sparkSession):
+        return materialize(index)
 
 
 def used_topics(log_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from loadsweep import cli
 from loadsweep.analysis import Analysis
 from loadsweep.jobs.operations import bundle_logs, expire_logs, store_lines
-from loadsweep.operators import post_mortem
+from loadsweep.operators import log_store, post_mortem
 from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.tables import Tables
 from tests.builders import (
@@ -159,3 +159,15 @@ def test_a_large_day_is_sorted_in_as_many_ranges_as_its_size_needs(spark, tmp_pa
     assert max(map(len, parts)) < 800
     stored = [(row["log_stream"], row["line_no"]) for part in parts for row in part]
     assert stored == tuples(lines, "log_stream", "line_no")
+
+
+def test_a_task_of_the_stream_index_sorts_a_small_split_however_few_cores_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    lines = many_lines(session, 320_000, message="sha2(string(id), 512)")
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"), compression="none")
+    stored, index = Tables(session, str(tmp_path))["log_lines"], []
+    work = work_of(session, tmp_path / "events", lambda: index.extend(log_store.stream_index(stored).collect()))
+    assert work["most_rows_read"] < 120_000
+    assert [(row.line_count, row.missing_lines) for row in index] == [(32_000, 0)] * 10
+    assert session.conf.get("spark.sql.files.maxPartitionBytes", None) is None
