@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadsweep.frames import derive
 from loadsweep.functions import clock
@@ -40,6 +41,7 @@ def join_as_of(
     how: str = "left",
     bucket_seconds: int = clock.MINUTE,
     direction: str = "backward",
+    gather_as: str | None = None,
 ) -> DataFrame:
     """Give each row the latest sample of its `key` at or before its `ts`, with the sample's time as `sample_ts`.
 
@@ -50,6 +52,9 @@ def join_as_of(
     samples with the same time, the one that is least in its other columns is taken, so copies count once. A null key
     or time matches nothing; `how` is `left` to keep rows without a sample, or `inner`. Apart from `key` and `ts`, the
     two sides must not share a column. Choose `bucket_seconds` near the usual time between two samples.
+
+    With `gather_as`, a row is not repeated per series. It gets its samples as an array of structs in the column so
+    named, in the order of their series. What one key reports in one bucket must then fit in a row.
     """
     if direction not in _SPANS:
         raise ValueError(f"unknown direction {direction!r}; choose from {', '.join(_SPANS)}")
@@ -71,4 +76,10 @@ def join_as_of(
         )
 
     spans = reduce(lambda found, more: found.union(more), (spans_of(*span) for span in _SPANS[direction]))
-    return join_intervals(rows, spans, key, "_from", "_until", bucket_seconds, how).drop("_from", "_until")
+    longest = (reach + 1) / clock.MICROS_PER_SECOND
+    met = join_intervals(
+        rows, spans, key, "_from", "_until", bucket_seconds, how, longest_seconds=longest, gather_as=gather_as
+    )
+    if not gather_as:
+        return met.drop("_from", "_until")
+    return met.withColumn(gather_as, F.transform(gather_as, lambda span: span.dropFields("_from", "_until")))

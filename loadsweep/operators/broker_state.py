@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loadsweep.frames import derive, summarize
+from loadsweep.frames import derive
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.as_of import join_as_of
 from loadsweep.operators.brokers import BYTES_IN, usable_samples
@@ -33,14 +33,16 @@ def progress_with_brokers(
     line = ["job_id", "log_stream", "line_no", "ts", "mb_per_sec", "latency_ms_avg"]
     reports = progress_reports(log_lines).join(streams, "log_stream").select(*line, "cluster_name").distinct()
     samples = usable_samples(broker_metrics, [BYTES_IN, _CPU_IDLE]).drop("ingested_at")
-    # A series of a broker's samples of either metric counts the brokers, without a shuffle to tell them apart.
-    series = derive(samples, metric="explode(array(metric, 'either'))")
-    return summarize(
-        join_as_of(reports, series, "cluster_name", ["broker_id", "metric"], max_age_seconds),
-        line,
-        brokers="count_if(metric = 'either')",
-        sample_ts="max(sample_ts)",
-        broker_mb_in=megabytes(f"sum(value) FILTER (WHERE metric = '{BYTES_IN}')"),
-        cpu_idle_min=f"min(value) FILTER (WHERE metric = '{_CPU_IDLE}')",
-        busiest_broker=f"min_by(broker_id, struct(value, broker_id)) FILTER (WHERE metric = '{_CPU_IDLE}')",
+    # A line stays one row. Repeated per broker and metric, it would have to be sorted and shuffled together again.
+    met = join_as_of(reports, samples, "cluster_name", ["broker_id", "metric"], max_age_seconds, gather_as="taken")
+    intake, idle = (f"filter(taken, sample -> sample.metric = '{metric}')" for metric in (BYTES_IN, _CPU_IDLE))
+    busiest = f"array_min(transform({idle}, sample -> struct(sample.value, sample.broker_id)))"
+    bytes_in = f"aggregate({intake}, double(NULL), (total, sample) -> coalesce(total, 0D) + sample.value)"
+    return derive(met, busiest=busiest).selectExpr(
+        *line,
+        "bigint(size(array_distinct(taken.broker_id))) AS brokers",
+        "array_max(taken.sample_ts) AS sample_ts",
+        f"{megabytes(bytes_in)} AS broker_mb_in",
+        "busiest.value AS cpu_idle_min",
+        "busiest.broker_id AS busiest_broker",
     )

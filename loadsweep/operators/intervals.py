@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import broadcast_if_small, derive
+from loadsweep.frames import broadcast_if_small, derive, look_up, summarize
 from loadsweep.functions.clock import period_no
 
 SLOTS = 4096
@@ -20,6 +20,8 @@ def join_intervals(
     bucket_seconds: int,
     how: str = "inner",
     broadcast_bytes: int = 0,
+    longest_seconds: float | None = None,
+    gather_as: str | None = None,
 ) -> DataFrame:
     """Pair each point with the intervals of the same `key` for which `start <= ts < end`.
 
@@ -30,14 +32,31 @@ def join_intervals(
     With `how` as `left`, points that lie in no interval stay.
 
     With `broadcast_bytes`, the intervals' copies are measured first. If they take no more, the points are not shuffled.
+    If no interval is longer than `longest_seconds`, and that is less than a full turn, buckets do not wrap around.
+
+    With `gather_as`, a point stays one row, with its intervals as a sorted array of structs in the column so named.
+    The intervals of one key and bucket must then fit in a row.
     """
     first, last = period_no(start, bucket_seconds), period_no(end, bucket_seconds)
     buckets = intervals.where(f"{start} < {end}").selectExpr(
         "*", f"explode(sequence({first}, least({last}, {first} + {SLOTS - 1}))) AS _slot"
     )
-    slotted = derive(points, _slot=f"pmod({period_no('ts', bucket_seconds)}, {SLOTS})")
-    spans = derive(buckets, _span_slot=f"pmod(_slot, {SLOTS})").drop("_slot").withColumnRenamed(key, "_span_key")
+    wraps = longest_seconds is None or longest_seconds > (SLOTS - 1) * bucket_seconds
+
+    def slot_of(bucket: str) -> str:
+        return f"pmod({bucket}, {SLOTS})" if wraps else bucket
+
+    slotted = derive(points, _slot=slot_of(period_no("ts", bucket_seconds)))
+    spans = derive(buckets, _slot=slot_of("_slot"))
+    if gather_as:
+        members = f"sort_array(collect_list(struct({', '.join(name for name in intervals.columns if name != key)})))"
+        spans = summarize(spans.where(f"{key} IS NOT NULL"), [key, "_slot"], _near=members)
     if broadcast_bytes:
         spans = broadcast_if_small(spans, broadcast_bytes)
+    if gather_as:
+        holding = f"filter(coalesce(_near, array()), span -> ts >= span.{start} AND ts < span.{end})"
+        met = derive(look_up(slotted, spans, [key, "_slot"], how), **{gather_as: holding}).drop("_slot", "_near")
+        return met if how == "left" else met.where(f"size({gather_as}) > 0")
+    spans = spans.withColumnsRenamed({key: "_span_key", "_slot": "_span_slot"})
     lies_within = F.expr(f"{key} = _span_key AND _slot = _span_slot AND ts >= {start} AND ts < {end}")
     return slotted.join(spans, lies_within, how).drop("_slot", "_span_slot", "_span_key")

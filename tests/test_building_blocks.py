@@ -149,6 +149,23 @@ def test_distribution_distances_match_walking_over_every_value(skewed):
     assert tuples(distribution_distances(rows, ["g"], "v", "a", "b"), "*") == expected
 
 
+@pytest.mark.parametrize(("how", "tolerance"), [("left", 45), ("inner", 45), ("left", None)])
+def test_gathered_samples_are_those_that_the_as_of_join_pairs_with_a_row(spark, how, tolerance):
+    rng, keys, turn = random.Random(4), ["a", "b", None], 4096 * 60
+
+    def moment():
+        return at(rng.randrange(0, 900, 5) + rng.choice([0, turn]))
+
+    rows = [(n, rng.choice([*keys, "unknown"]), moment()) for n in range(200)] + [(-1, "a", None), (-2, None, None)]
+    samples = [(rng.choice(keys), n % 3, moment(), rng.randrange(3)) for n in range(150)]
+    left = frame(spark, "n int, key string, ts timestamp", rows)
+    right = frame(spark, "key string, broker int, ts timestamp, v int", samples * 2)
+    paired = join_as_of(left, right, "key", ["broker"], tolerance, how)
+    gathered = join_as_of(left, right, "key", ["broker"], tolerance, how, gather_as="taken")
+    assert tuples(gathered, "n") == tuples(paired.select("n").distinct(), "n")
+    assert tuples(gathered.selectExpr("n", "key", "ts", "inline_outer(taken)"), "*") == tuples(paired, "*")
+
+
 def test_the_as_of_join_spreads_a_single_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from loadsweep import cli
-from loadsweep.operators import exact_latency, resource_usage
+from loadsweep.operators import broker_state, exact_latency, resource_usage
 from loadsweep.plans import follow_ups
 from loadsweep.plans.specs import THROUGHPUT_KEY
 from loadsweep.queries import QUERIES, sql
@@ -23,10 +23,11 @@ from tests.builders import (
     full_report,
     job,
     line,
+    many_lines,
     sample,
     summary,
 )
-from tests.support import connect, records, tuples
+from tests.support import connect, records, tuples, work_of
 
 
 def combinations(parameters):
@@ -149,3 +150,23 @@ def test_a_progress_line_sees_each_brokers_latest_sample_of_the_last_five_minute
     unknown = (2, 0, None, None, None, None)
     assert tuples(analysis.progress_with_brokers(), *columns) == [(1, 4, at(300), 5, 20, 4), unknown]
     assert tuples(analysis.progress_with_brokers(60), *columns) == [(1, 1, at(300), 2, None, None), unknown]
+
+
+def test_progress_lines_take_no_more_memory_on_a_cluster_of_many_brokers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    lines = many_lines(session, 200_000, message=f"'{full_report()}'")
+    jobs, attempts = frame(session, "test_jobs", [job(1)]), frame(session, "job_attempts", [attempt(1)])
+    names = frame(session, "execution_id bigint, cluster_name string", [(1, "cluster")])
+
+    def memory_with(brokers):
+        series = list(product(range(brokers), ("BytesInPerSec", "CpuIdle")))
+        samples = [sample(broker, seconds, 1, metric) for broker, metric in series for seconds in (0, 100_000)]
+        samples, found = frame(session, "broker_metrics", samples), []
+        states = broker_state.progress_with_brokers(jobs, attempts, names, lines, samples, 100_000)
+        counted = states.groupBy("brokers", "broker_mb_in", "busiest_broker").count()
+        work = work_of(session, tmp_path / str(brokers), lambda: found.extend(tuples(counted, "*")))
+        assert found == [(brokers, brokers, 0, 20_000)]
+        return work["most_memory"]
+
+    assert memory_with(40) < 1.5 * memory_with(1)
