@@ -5,10 +5,12 @@ The steps take batches and streams alike, so the live table and its batch twin a
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadsweep.frames import summarize
+from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
 from loadsweep.functions.numbers import megabytes
 from loadsweep.operators.brokers import BYTES_IN, usable_samples
@@ -19,6 +21,9 @@ SLIDE_SECONDS = clock.MINUTE
 
 IS_LATE = clock.is_late("ts", "ingested_at")
 
+# A stream that floods its log is dealt out over the tasks in chunks of so many lines.
+_CHUNK_LINES = 4096
+
 # What is kept per window and broker, or per window and log group.
 PARTIAL_FIGURES = {
     "peak": "max(value)",
@@ -39,6 +44,19 @@ def on_time_reports(log_lines: DataFrame) -> DataFrame:
     return progress_reports(log_lines.where(f"NOT {IS_LATE}")).drop("mb_per_sec")
 
 
+def _gathered(reports: DataFrame, grid_seconds: int) -> DataFrame:
+    """What windows need of the reports, shuffled so that each hour of a log group lies together.
+
+    Dropping copies scatters a group's lines over all tasks, each of which would then send its own part of every
+    window: up to one row per line and window. Times are rounded down to the grid on which windows start and end, which
+    leaves each line in its windows and compresses well.
+    """
+    needed = derive(reports, ts=clock.period_start("ts", grid_seconds), chunk=f"line_no div {_CHUNK_LINES}").select(
+        "log_group", "ts", "chunk", "records", "latency_ms_avg", "latency_ms_max"
+    )
+    return needed.repartition("log_group", F.expr(clock.period_no("ts", clock.HOUR)), "chunk").drop("chunk")
+
+
 def window_parts(
     intake: DataFrame, reports: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
 ) -> DataFrame:
@@ -46,7 +64,8 @@ def window_parts(
 
     Lines are matched to clusters only after this, so a log group that many clusters share is reduced just once.
     """
-    both = intake.unionByName(reports.dropDuplicates(["log_stream", "line_no", "ts"]), allowMissingColumns=True)
+    distinct = reports.dropDuplicates(["log_stream", "line_no", "ts"])
+    both = intake.unionByName(_gathered(distinct, gcd(window_seconds, slide_seconds)), allowMissingColumns=True)
     window = F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds")
     return summarize(both, [window, "cluster_name", "broker_id", "log_group"], **PARTIAL_FIGURES)
 
