log_retention: read archived lines once per expiry pass

Symptom: Storing 4.1 million lines and expiring them twice read 38,471,980 rows.
Evidence: A pass scanned the lines up to five times: to count, size, sample, shuffle and index them. Re-sorting days that were in order already shuffled 199 MB.
Fix: The archive's lists of streams now hold line counts, so a pass counts from them and opens only the days within which a retention ends. Ordered days are copied file by file, and indexed from the same counts. Days in several folders, or that lose most lines, are still merged. Older archives stay readable.
Effect: at 1 GB of input CPU 1303 -> 931 s, shuffle 4.85 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.65 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4508 -> 3602 s, shuffle 29.02 -> 15.81 GB, spill 0.00 -> 0.00 GB, read 31.21 -> 21.75 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 445 MB; with hot keys, at 1 GB of input CPU 1286 -> 1202 s, shuffle 5.38 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.97 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -72,12 +72,12 @@ def expire_logs(
     if not archive or not archive.version:
         raise ValueError("name an existing archive to expire lines from")
     rule = retention.Retention.of(tables["stacks"], as_of or datetime.now(timezone.utc), test_days, other_days)
-    tallies = materialize(rule.tally(archive.read()))
+    tallies = materialize(rule.tally(archive.line_counts(apart_on=rule.cut_days()), weight="lines"))
     report = output.table("retention", retention.report(tallies))
-    keeps_lines = retention.affected_days(tallies)
-    if stale := {*archive.folders_of(keeps_lines), *archive.fragments()}:
-        rewritten = archive.read(sorted(folder for folder in stale if keeps_lines.get(folder.day, True)))
-        archive.write(rule.judge(rewritten).where("NOT is_expired"), replacing=stale)
+    share_kept = retention.affected_days(tallies)
+    if stale := {*archive.folders_of(share_kept), *archive.fragments()}:
+        shares = {folder: share_kept.get(folder.day, 1) for folder in stale}
+        archive.thin_out(rule.unexpired, shares, retention.kept_counts(tallies))
     if superseded := archive.superseded_folders():
         logger.warning("%d folders can be expired, listed in %s", len(superseded), output.path("superseded_folders"))
     output.text("superseded_folders", tables.spark.createDataFrame(zip(superseded), "folder string"), "folder")

@@ -15,6 +15,7 @@ TEST_OUTPUT_DAYS = 365
 OTHER_DAYS = 7
 
 _GROUP = ["as_of", "log_group", "retention_days"]
+_OLDEST_KEPT = clock.plus_seconds("as_of", f"-{clock.DAY}L * retention_days")
 
 
 @dataclass(frozen=True)
@@ -42,24 +43,44 @@ class Retention:
             lines.join(self.test_groups, "log_group", "left").withColumn("as_of", F.lit(self.as_of)),
             retention_days=f"IF(is_test_output, {self.test_days}, {self.other_days})",
         )
-        oldest_kept = clock.plus_seconds("as_of", f"-{clock.DAY}L * retention_days")
-        return derive(kept_for, is_expired=f"ts < {oldest_kept}").drop("is_test_output")
+        return derive(kept_for, is_expired=f"ts < {_OLDEST_KEPT}").drop("is_test_output")
 
-    def tally(self, lines: DataFrame) -> DataFrame:
-        """Per stream and `log_day`: its `expired` and `kept` lines, and the time of the oldest that is kept."""
+    def unexpired(self, lines: DataFrame) -> DataFrame:
+        """The lines that stay."""
+        return self.judge(lines).where("NOT is_expired").select(lines.columns)
+
+    def cut_days(self) -> list[str]:
+        """The UTC days within which a retention ends. On any other day, a log group keeps all its lines or none."""
+        periods = self.test_groups.sparkSession.sql(
+            f"SELECT * FROM VALUES ({self.test_days}), ({self.other_days}) AS periods(retention_days)"
+        )
+        days = periods.withColumn("as_of", F.lit(self.as_of)).selectExpr(f"string({clock.utc_day(_OLDEST_KEPT)})")
+        return [day for (day,) in days.collect()]
+
+    def tally(self, lines: DataFrame, weight: str = "1") -> DataFrame:
+        """Per stream and `log_day`: its `expired` and `kept` lines, and the time of the oldest that is kept.
+
+        Except on the `cut_days`, a row may stand for `weight` lines of a stream and day, and bear their earliest time.
+        """
         return summarize(
             self.judge(lines),
             [*_GROUP, "log_stream", "log_day"],
-            expired="count_if(is_expired)",
-            kept="count_if(NOT is_expired)",
+            expired=f"sum(IF(is_expired, {weight}, 0))",
+            kept=f"sum(IF(NOT is_expired, {weight}, 0))",
             oldest_ts="min(ts) FILTER (WHERE NOT is_expired)",
         )
 
 
-def affected_days(tallies: DataFrame) -> dict[str, bool]:
-    """The days that lose lines, each with whether it keeps any."""
+def affected_days(tallies: DataFrame) -> dict[str, float]:
+    """The days that lose lines, each with the share of its lines that it keeps."""
     days = summarize(tallies, ["log_day"], expired="sum(expired)", kept="sum(kept)")
-    return dict(days.where("expired > 0").selectExpr("string(log_day)", "kept > 0").collect())
+    return dict(days.where("expired > 0").selectExpr("string(log_day)", "kept / (kept + expired)").collect())
+
+
+def kept_counts(tallies: DataFrame) -> DataFrame:
+    """Per stream and `log_day` that keeps any: the number of `lines` kept, and their earliest `ts`."""
+    kept = tallies.where("kept > 0")
+    return kept.selectExpr("log_group", "log_stream", "log_day", "oldest_ts AS ts", "kept AS lines")
 
 
 def report(tallies: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return settings_applied(spark, {"spark.sql.files.maxPartitionBytes": str(min(chosen, SPLIT_BYTES))})
 
 
+def separate_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, give no task more than one file, by pricing the opening of a file as a whole split."""
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return settings_applied(spark, {"spark.sql.files.openCostInBytes": str(split)})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -3,6 +3,9 @@
 Every write makes new folders, and counts once a small list of the current folders names them. Readers therefore see
 lines added, deleted or merged all at once, and a job that stops midway leaves the archive as it was. Folders that
 have left the list are not removed: a reader may still be using them.
+
+Each write also lists the streams of its days, with their numbers of lines, so that jobs need not read lines to find or
+count them.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Collection, Hashable, Iterable, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from loadsweep.frames import derive, summarize
 from loadsweep.functions import clock
-from loadsweep.session import small_splits
+from loadsweep.functions.text import literal
+from loadsweep.session import separate_files, small_splits
 from loadsweep.sources import filesystem
 from loadsweep.sources.schemas import TABLE_SCHEMAS
 
@@ -29,15 +33,23 @@ RANGE_BYTES = 128 * 1024 * 1024
 
 _LINE_BYTES = "96L + octet_length(concat_ws('', log_group, log_stream, message))"
 _LINES = f"{TABLE_SCHEMAS['log_lines']}, step string, log_day date"
-_STREAM_DAYS = "log_stream string, log_day date"
+_STREAM_DAYS = "log_group string, log_stream string, log_day date, ts timestamp, lines bigint, step string"
+_STREAM_DAY_KEY = ["log_group", "log_stream", "log_day"]
+
+# A day as Spark spells it in the name of its folder.
+_DAY_NAME = "coalesce(string(log_day), '__HIVE_DEFAULT_PARTITION__')"
 
 
 class DayFolder(NamedTuple):
-    """The lines of one `day` that one `step` wrote. Its `rank` says through how many merges they have been."""
+    """The lines of one `day` that one `step` wrote. Its `rank` says through how many merges they have been.
+
+    It `is_counted` unless an earlier release wrote it, whose lists of streams had no numbers of lines.
+    """
 
     day: str
     rank: int
     step: str
+    is_counted: bool = False
 
     @property
     def name(self) -> str:
@@ -91,10 +103,19 @@ class LogArchive:
 
     def around_streams(self, streams: DataFrame) -> DataFrame:
         """The lines of the days on which one of the `log_stream`s has any. No file of another day is opened."""
-        steps = sorted({folder.step for folder in self.folders})
-        stream_days = self._parquet([f"{self.path}/streams/{step}" for step in steps], _STREAM_DAYS)
+        stream_days = self._stream_days(self.folders)
         return self._on_days(stream_days.join(streams.select("log_stream"), "log_stream", "left_semi"))
 
+    def line_counts(self, apart_on: Collection[str] = ()) -> DataFrame:
+        """The number of `lines` and their earliest `ts` per group, stream and `log_day`, in one or more parts.
+
+        On the days `apart_on`, each line is a part of its own. Of other days, the counted folders are not opened.
+        """
+        counted = {folder for folder in self.folders if folder.is_counted and folder.day not in apart_on}
+        is_current = _is_among(f"concat(step, '/', {_DAY_NAME})", (f"{f.step}/{f.day}" for f in counted))
+        single = self.read(sorted(set(self.folders) - counted)).selectExpr(*_STREAM_DAY_KEY, "ts", "1L AS lines")
+        return self._stream_days(counted).where(is_current).drop("step").unionByName(single)
+
     def write(
         self,
         lines: DataFrame,
@@ -106,17 +127,34 @@ class LogArchive:
         The lines cross one shuffle. After it, `distinct` gets them with the columns by which they are about to be
         sorted, and can drop copies in that same sort.
         """
-        step, rank = uuid.uuid4().hex[:16], max((folder.rank + 1 for folder in replacing), default=0)
-        target = f"{self.path}/step={step}"
-        columns, order = self.read([]).columns, ["log_day", *self.order]
-        with small_splits(lines.sparkSession):
-            ranges = _in_ranges(derive(lines, log_day=clock.utc_day("ts")).select(columns), order)
-            kept = distinct(ranges, order) if distinct else ranges
-            kept.sortWithinPartitions(order).write.parquet(target, partitionBy="log_day", compression="zstd")
-        stream_days = self._parquet([target], _STREAM_DAYS).distinct()
-        stream_days.sortWithinPartitions("log_stream").write.parquet(f"{self.path}/streams/{step}")
-        days = (name.removeprefix("log_day=") for name in filesystem.names_in(self.spark, target, "log_day=*"))
-        self._commit([DayFolder(day, rank, step) for day in days], replacing)
+        step = uuid.uuid4().hex[:16]
+        self._store_in_ranges(step, lines, distinct)
+        stored = self._parquet([f"{self.path}/step={step}"], _LINES)
+        self._finish(step, summarize(stored, _STREAM_DAY_KEY, ts="min(ts)", lines="count(*)"), replacing)
+
+    def thin_out(
+        self,
+        keep: Callable[[DataFrame], DataFrame],
+        shares_left: Mapping[DayFolder, float],
+        counts_left: DataFrame,
+    ) -> None:
+        """Replace all folders of some days by the lines that `keep` leaves of them, in one atomic step.
+
+        `shares_left` names the folders, each with the share of its day's lines that is left. `counts_left` are the
+        `line_counts` of what is left. A day that lies in one folder is in order already, so it is copied file by file,
+        in one scan and without a shuffle. One that lies in several, or loses most of its lines, is sorted anew, which
+        merges its small files.
+        """
+        step, scattered = uuid.uuid4().hex[:16], set(self.fragments())
+        left = {folder for folder, share in shares_left.items() if share}
+        merged = {folder for folder in left if folder in scattered or shares_left[folder] < 0.5}
+        if merged:
+            self._store_in_ranges(step, keep(self.read(sorted(merged))))
+        if copied := left - merged:
+            # A file holds one range at most, which bounds what a task sorts.
+            with separate_files(self.spark):
+                self._store(step, keep(self.read(sorted(copied))))
+        self._finish(step, counts_left, list(shares_left))
 
     def fragments(self, per_day: int = 2) -> list[DayFolder]:
         """The folders of the days that have at least so many."""
@@ -154,6 +192,32 @@ class LogArchive:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
+    def _stream_days(self, folders: Iterable[DayFolder]) -> DataFrame:
+        """The lists of the steps that wrote some folders. They also cover days that have been replaced since."""
+        steps = sorted({folder.step for folder in folders})
+        return self._parquet([f"{self.path}/streams/{step}" for step in steps], _STREAM_DAYS)
+
+    def _store_in_ranges(
+        self, step: str, lines: DataFrame, distinct: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    ) -> None:
+        columns, order = self.read([]).columns, ["log_day", *self.order]
+        with small_splits(lines.sparkSession):
+            ranges = _in_ranges(derive(lines, log_day=clock.utc_day("ts")).select(columns), order)
+            self._store(step, distinct(ranges, order) if distinct else ranges)
+
+    def _store(self, step: str, lines: DataFrame) -> None:
+        ordered = lines.select(self.read([]).columns).sortWithinPartitions("log_day", *self.order)
+        ordered.write.parquet(f"{self.path}/step={step}", "append", partitionBy="log_day", compression="zstd")
+
+    def _finish(self, step: str, counts: DataFrame, replacing: Collection[DayFolder]) -> None:
+        """List the streams of the days that a step has stored, and put its folders in place of others."""
+        names = filesystem.names_in(self.spark, f"{self.path}/step={step}", "log_day=*")
+        days = [name.removeprefix("log_day=") for name in names]
+        stream_days = derive(counts.where(_is_among(_DAY_NAME, days)), step=literal(step))
+        stream_days.sortWithinPartitions("log_stream").write.parquet(f"{self.path}/streams/{step}")
+        rank = max((folder.rank + 1 for folder in replacing), default=0)
+        self._commit([DayFolder(day, rank, step, is_counted=True) for day in days], replacing)
+
     def _commit(self, added: Sequence[DayFolder], removed: Collection[DayFolder]) -> None:
         """Apply a change to the latest list, so that lines which another job has added meanwhile stay."""
         self.reopen()
@@ -175,6 +239,10 @@ def _in_ranges(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     return lines.repartitionByRange(*order)
 
 
+def _is_among(text: str, values: Iterable[str]) -> str:
+    return f"{text} IN ({', '.join(map(literal, sorted(values))) or 'NULL'})"
+
+
 def _in_large_groups(folders: Iterable[DayFolder], key: Callable[[DayFolder], Hashable], size: int) -> list[DayFolder]:
     groups = defaultdict(list)
     for folder in folders:

@@ -1,5 +1,6 @@
 """The archive by day: what readers open of it, bundles of broken-off sweeps, and expiry."""
 
+import json
 import re
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import SparkRuntimeException
 from loadsweep import cli
 from loadsweep.analysis import Analysis
 from loadsweep.jobs.operations import bundle_logs, expire_logs, store_lines
-from loadsweep.operators import log_store, post_mortem
+from loadsweep.operators import log_store, post_mortem, retention
 from loadsweep.sources.log_archive import LogArchive
 from loadsweep.sources.tables import Tables
 from tests.builders import (
@@ -132,6 +133,65 @@ def test_expiry_rewrites_only_the_days_that_need_it_and_can_be_repeated(spark, t
     assert again.version == archive.version
 
 
+def test_expiry_reads_the_lines_that_it_rewrites_once_and_shuffles_none(spark, tmp_path):
+    def expire():
+        reports.append(expire_logs(tables, str(tmp_path / "out" / str(len(reports))), at(30 * DAY)))
+
+    lines, reports = many_lines(spark, 10_000), []
+    foreign = frame(spark, "log_lines", [("other", *line("b", 1, "x")[1:])])
+    archive = store_lines(Tables(spark, log_lines=lines.union(foreign)), str(tmp_path / "archive"))
+    tables = Tables(spark, archive=archive, stacks=frame(spark, "stacks", [(STACK, "logs", "cluster", at(0))]))
+    work = work_of(spark, tmp_path / "first", expire)
+    assert work["rows_read"] < 11_000 and work["rows_shuffled"] < 100
+    assert work_of(spark, tmp_path / "again", expire)["rows_read"] < 100
+    counts = [tuples(report, "log_group", "expired_lines", "kept_lines") for report in reports]
+    assert counts == [[("logs", 0, 10_000), ("other", 1, 0)], [("logs", 0, 10_000)]]
+    assert_same_rows(archive.read().drop("log_day"), lines)
+    assert archive.around_streams(lines).count() == 10_000 and archive.around_streams(foreign).isEmpty()
+
+
+def test_expiry_merges_the_files_of_a_day_that_loses_most_of_its_lines(spark, tmp_path, monkeypatch):
+    def files_after(seconds):
+        expire_logs(tables, str(tmp_path / "out"), at(7 * DAY + seconds))
+        return [pq.read_metadata(path.removeprefix("file://")).num_rows for path in archive.read().inputFiles()]
+
+    monkeypatch.setattr("loadsweep.sources.log_archive.RANGE_BYTES", 100_000)
+    lines = many_lines(spark, 10_000)
+    archive = store_lines(Tables(spark, log_lines=lines.union(lines)), str(tmp_path / "archive"))
+    tables = Tables(spark, archive=archive, stacks=frame(spark, "stacks", []))
+    assert len(archive.read().inputFiles()) > 20
+    sizes = files_after(100)
+    assert sum(sizes) == 9_900 and max(sizes) < 1_500
+    assert files_after(9_900) == [100]
+
+
+@pytest.mark.parametrize("is_counted", [True, False])
+def test_expiry_of_odd_lines_agrees_with_judging_every_line(spark, tmp_path, is_counted):
+    # Made-up lines, with nulls in every column and streams that lie in several groups.
+    times = [0, 1, DAY - 0.000001, DAY, 2 * DAY, 2 * DAY + 1, 3 * DAY]
+    places = [(group, name, time) for group in ("logs", "other", None) for name in ("a", None) for time in times]
+    lines = [(group, *line(name, n, None, time)[1:]) for n, (group, name, time) in enumerate(places)]
+    lines += [line("long", n, "", 2 * DAY + n) for n in range(9)] + [("logs", "untimed", None, None, "x", None)]
+    tables = archived(spark, tmp_path, log_lines=lines * 2)
+    tables.archive.write(frame(spark, "log_lines", [line("a", 99, "appended", 3 * DAY)]))
+    if not is_counted:
+        latest = max(tmp_path.glob("archive/_versions/*.json"))
+        listing = json.loads(latest.read_text())
+        listing |= {"version": listing["version"] + 1, "folders": [folder[:3] for folder in listing["folders"]]}
+        latest.with_name(f"{listing['version']:010d}.json").write_text(json.dumps(listing))
+
+    for as_of in (at(8 * DAY), at(10 * DAY), at(367 * DAY + 1), at(999 * DAY)):
+        tables = tables.reopened()
+        rule, before = retention.Retention.of(tables["stacks"], as_of), tables.archive.read()
+        assert_same_rows(expire_logs(tables, str(tmp_path / "out"), as_of), retention.report(rule.tally(before)))
+        left = rule.judge(before).where("is_expired IS NOT TRUE").select(before.columns)
+        assert_same_rows(tables.archive.read(), left)
+
+
+def test_an_archive_without_lines_has_nothing_to_expire(spark, tmp_path):
+    assert expire_logs(archived(spark, tmp_path, log_lines=[]), str(tmp_path / "out"), AS_OF).isEmpty()
+
+
 def test_a_failed_or_overtaken_rewrite_loses_and_doubles_nothing(spark, tmp_path):
     path = archived(spark, tmp_path, log_lines=[line("s", 1, "x"), line("s", 2, "x", DAY)]).archive.path
     keeper, rival, ingest = (LogArchive(spark, path) for _ in range(3))
