@@ -46,12 +46,13 @@ def _spelled(value: str, is_text: bool) -> str:
 def _in_ranges(keys: DataFrame, column: str, is_text: bool) -> str:
     """A condition that covers the values of `column` in a few ranges, so that a stray old key gets one to itself."""
     values = keys.where(f"{column} IS NOT NULL")
-    place = f"double({column})"
+    form, place = "hex" if is_text else "double", f"double({column})"
+    low, high = values.selectExpr(f"{form}(min({column}))", f"{form}(max({column}))").first()
     if is_text:
         # A text is placed by the first bits in which the texts differ.
-        shared = len(commonprefix(list(values.selectExpr(f"hex(min({column}))", f"hex(max({column}))").first())))
+        shared = len(commonprefix([low, high]))
         place = f"double(conv(rpad(substr(hex({column}), {shared + 1}), 12, '0'), 16, 10))"
-    low, high = values.selectExpr(f"min({place})", f"max({place})").first()
+        low, high = (int(end[shared:].ljust(12, "0")[:12], 16) for end in (low, high))
     placed = derive(values, _cell=f"coalesce(width_bucket({place}, {low}D, {high}D, {_GRID_CELLS}), 0)")
     bounds = {end: _spelled(f"{end}({column})", is_text) for end in ("min", "max")}
     cells, least, greatest = zip(*sorted(summarize(placed, ["_cell"], **bounds).collect()))

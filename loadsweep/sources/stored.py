@@ -105,6 +105,10 @@ class AppendTable:
         own = [folder for folder in self._steps.values() if folder.first >= step]
         return self._rows_of(own if len(own) == self.steps - step else [f for f in self._current if f.last >= step])
 
+    def read_before(self, step: int) -> DataFrame:
+        """The rows written before a step other than the first; also later ones that have been merged with them."""
+        return self._rows_of([folder for folder in self._current if folder.first < step])
+
     def _rows_of(self, folders: Sequence[_Folder], select: Selection = everything) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"nothing has been written to {self._path}")

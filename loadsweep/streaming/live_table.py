@@ -162,6 +162,11 @@ class EvidenceTable(LiveTable):
         settled = self.progress.evidence
         return self.evidence.read_since(settled) if settled < self.evidence.steps else self.all_evidence().limit(0)
 
+    def settled_evidence(self) -> DataFrame:
+        """The evidence that the results reflect. With the `new_evidence` it is all, some of it perhaps twice."""
+        settled = self.progress.evidence
+        return self.evidence.read_before(settled) if settled else self.all_evidence().limit(0)
+
     def no_rows(self) -> DataFrame:
         """An empty delivery."""
         return self.analysis.tables.empty(self.source)

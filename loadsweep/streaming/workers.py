@@ -98,17 +98,20 @@ class ProducerStats(ListedTable):
         return workers.producer_stats(workers.stream_ends(assigned), derive(owners, problem="NULL"))
 
     def recompute(self) -> tuple[Selection, DataFrame]:
-        streams = self.new_evidence().select("log_stream")
+        """Only settled evidence has to be searched for the touched streams, and only those found there have rows."""
+        stream, news = ["log_stream", "log_group"], self.new_evidence()
+        touched = materialize(news.select(stream).distinct())
+        streams = touched.select("log_stream")
         if self.progress.listing < self.listing.steps:
             changed = matching(self.relisted())
             owners = self.listing.read(changed)
             lines = self.assign(around(owners, "start_ts", "end_ts")(self.evidence_of(owners)), owners)
             concerned = lines.select("log_stream").union(self.results.read(changed).select("log_stream"))
             streams = materialize(streams.union(concerned).distinct())
-        select = matching(streams)
-        lines = select(self.all_evidence())
-        owners = self.owners_of(lines)
-        return select, self.compute(self.assign(lines, owners), owners)
+        earlier = materialize(matching(streams)(self.settled_evidence()))
+        owners = self.owners_of(touched.union(earlier.select(stream)))
+        rows = self.compute(self.assign(news.unionByName(earlier), owners), owners)
+        return matching(earlier.select("log_stream")), rows
 
     def deliver_by_quarter(self, log_lines: DataFrame) -> DataFrame:
         """Apply one delivery per UTC quarter of arrival, in order, passing over those that are done.

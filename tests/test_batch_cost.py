@@ -3,7 +3,7 @@
 import pytest
 
 from loadsweep.analysis import Analysis
-from loadsweep.sources.pruning import around, in_periods, matching
+from loadsweep.sources.pruning import MAX_LISTED_VALUES, around, in_periods, matching
 from loadsweep.sources.stored import ROWS_PER_PAGE
 from loadsweep.streaming.broker_windows import ClusterThroughput
 from loadsweep.streaming.control_loop import DepletionWatch, SaturationAlerts
@@ -26,6 +26,7 @@ from tests.builders import (
     many_lines,
     sample,
     spec,
+    stream,
     summary,
 )
 from tests.support import tuples, work_of
@@ -71,6 +72,19 @@ def test_a_small_batch_reads_as_little_after_fifty_deliveries_as_after_five(spar
     assert 0 < read[1] <= 1.2 * read[0] < 4 * ROWS_PER_PAGE
 
 
+def test_a_large_batch_of_producers_reads_its_evidence_twice_and_the_earlier_once(spark, tmp_path):
+    def batch(names):
+        return frame(spark, "log_lines", [row for name in names for row in stream(f"s{name}", command(), summary())])
+
+    streams = 2 * MAX_LISTED_VALUES
+    table = ProducerStats(analysis_of(spark, executions=[execution()]), str(tmp_path / "live"))
+    table.apply(batch(range(0, 2 * streams, 2)), "even")
+    table.collect(batch(range(1, 2 * streams, 2)), "odd")
+    lines_each = 2 * streams
+    assert work_of(spark, tmp_path / "events", table.settle_as_listed)["rows_read"] < 3.1 * lines_each
+    assert table.read().count() == 2 * streams
+
+
 def test_ingested_files_are_merged_as_they_pile_up(spark, tmp_path):
     table = LogIngest(analysis_of(spark), str(tmp_path), folders_per_merge=2)
     for n in range(1, 6):

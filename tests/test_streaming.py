@@ -12,7 +12,7 @@ from loadsweep.analysis import Analysis
 from loadsweep.operators import worker_files
 from loadsweep.sources.folders import read_log_files
 from loadsweep.sources.schemas import TABLE_SCHEMAS
-from loadsweep.sources.stored import AnnouncedTable
+from loadsweep.sources.stored import AnnouncedTable, AppendTable
 from loadsweep.streaming.broker_windows import BrokerSkewAlerts, ClusterThroughput
 from loadsweep.streaming.control_loop import CompletedTests, DepletionWatch, SaturationAlerts
 from loadsweep.streaming.log_ingest import LogIngest
@@ -360,6 +360,30 @@ def test_late_lines_add_replace_and_remove_a_producer(spark, tmp_path):
     assert deliver(table, "d", [line("s", 4, "7 records sent, cut short 99.9th")]).isEmpty()
 
 
+def test_producers_of_odd_streams_equal_the_batch_result_after_every_delivery(spark, tmp_path):
+    def moved(group, *row):
+        return (group, *line(*row)[1:])
+
+    # Made-up streams: one without a name, one in several log groups, and one that is delivered again.
+    deliveries = [
+        [line(None, 1, command()), line("both", 1, command()), line("both", 2, summary(1.0)), line("s", 1, command())],
+        [line(None, 2, summary(2.0)), moved("more", "both", 3, command()), line("s", 2, summary()), line("s", 3, None)],
+        [],
+        [moved("more", "both", 4, summary(3.0)), moved(None, "both", 5, summary()), line("s", 2, summary())],
+        [line(None, 3, command()), line("both", 6, summary(4.0))],
+    ]
+    stacks = [(STACK, "logs", "cluster", at(0)), ("next", "more", "cluster", at(0))]
+    static = {"stacks": stacks, "executions": [execution(1), execution(2), execution(3, "next")]}
+    table, so_far = ProducerStats(analysis_of(spark, **static), str(tmp_path)), []
+    table.evidence = AppendTable(spark, str(tmp_path / "evidence"), table.evidence_order, folders_per_merge=2)
+    assert table.flush().isEmpty()
+    for n, lines in enumerate(deliveries):
+        so_far += lines
+        expected = analysis_of(spark, log_lines=so_far, **static).producers
+        assert_same_rows(deliver(table, f"batch{n}", lines * 2), expected)
+    assert tuples(table.read().where("log_stream = 'both'"), "execution_id", "sent_mb_sec") == [(1, 4), (2, 4), (3, 3)]
+
+
 def test_quarters_are_delivered_once_unless_they_have_grown(spark, tmp_path):
     def deliver_all(lines):
         table = ProducerStats(analysis_of(spark, executions=[execution()]), str(tmp_path))
